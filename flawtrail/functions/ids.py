@@ -49,7 +49,7 @@ _REWRITES = {
 # about seven times faster. Both only pass over text that cannot match, and a new shape must pass both.
 # _OPENING holds the first two letters of the shapes, and a range for the non-ASCII letters that fold to them.
 # _HINT looks for a separator before a digit, or for the start of the two shapes that have none.
-_OPENING = r"(?=[BCEGIKMOSUVZbcegikmosuvzİ-K][BCDEHINOSUVbcdehinosuvİ-K])"
+_OPENING = r"(?=[BCEGIKMOSUVZbcegikmosuvz\u0130-\u212a][BCDEHINOSUVbcdehinosuv\u0130-\u212a])"
 _HINT = rf"[-_#/=,](?iUd:\d|(?={SPACE_CLASS}+.?\d)(?<=(?:BID|OSVDB).{{0,2}},)|(?<=GHSA.))"
 _WORD_CHARACTER = "[A-Za-z0-9]"
 

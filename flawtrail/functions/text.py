@@ -1,4 +1,4 @@
-"""White space and JSON helpers."""
+"""White space, words and JSON."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ def has_content(text: Column) -> Column:
     return text.rlike(f"(?U)[^{SPACE_CLASS}]")
 
 
+def words(text: Column | str) -> Column:
+    """The lower-cased runs of two or more letters in a text, in order; none for a null text."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}{2,}"), 0)
+
+
 def parse_whole_json(text: Column, data_type: T.DataType) -> Column:
     """The text as ``data_type``, or null unless it is exactly one complete JSON value of that type.
 

@@ -9,13 +9,15 @@ from flawtrail.functions.dates import seconds_between
 from flawtrail.graph.propagation import ANY_BIT, BLOCK_NODES, LARGEST, SMALLEST, Merge, propagate
 from flawtrail.operators.mining import COMMIT_KEY, occurrences
 from flawtrail.operators.skew import join_skewed, number_rows, with_running
+from flawtrail.operators.tags import REPO_REFERENCE
 from flawtrail.storage import materialize
 
 LAST_RUN_TAG = "last_run"
 
 _IS_HEAD = "ref_type = 'head' AND ref_name = 'HEAD'"
 _IS_RELEASE = "ref_type = 'tag' AND ref_name RLIKE '^v[0-9]'"
-_BRANCHES_PER_WORD = 63
+_TIPS_PER_WORD = 63
+_TIP = ["channel", "bit"]
 
 
 @dataclass(frozen=True)
@@ -122,48 +124,60 @@ def first_release(graph: CommitGraph, commits: DataFrame, git_refs: DataFrame) -
     return join_skewed(firsts, named, ["release"], "left").drop("release")
 
 
-def _side_reach(graph: CommitGraph, tips: DataFrame, main_line: DataFrame) -> DataFrame:
-    """(``node``, ``channel``, ``value``): a bit per tip that reaches the node without passing the main line."""
-    off_main = graph.edges.join(main_line.selectExpr("node AS child"), "child", "left_anti")
-    bits = tips.selectExpr(
-        "node",
-        f"tip div {_BRANCHES_PER_WORD} AS channel",
-        f"shiftleft(1L, int(tip % {_BRANCHES_PER_WORD})) AS value",
-    )
-    return materialize(graph.with_edges(off_main).to_ancestors(bits, ANY_BIT))
+@dataclass(frozen=True)
+class Reach:
+    """The ancestors of many commits, the *tips*, in far less room than tips times commits.
 
+    A tip contains all that had landed on the main line by its *base*, the newest main-line commit that it
+    reaches. Only its ancestors off the main line are listed, and those for 63 tips per row.
+
+    Attributes:
+        landings: (``node``, ``landing``) for every commit that HEAD reaches.
+        tips: ``repo_id``, ``node``, its ``base`` (-1 if it has none), and the ``channel`` and ``bit`` that mark it.
+        side: (``node``, ``channel``, ``value``): the bits of the tips that get to the node off the main line.
+    """
+
+    landings: DataFrame
+    tips: DataFrame
+    side: DataFrame
+
+    @classmethod
+    def of(cls, graph: CommitGraph, git_refs: DataFrame, located: DataFrame) -> "Reach":
+        """The reach of the commits that ``located`` names by ``repo_id`` and ``node``."""
+        graph = graph.with_edges(materialize(graph.edges))
+        landings = materialize(_landings(graph, git_refs))
+        main_line = landings.where("node = landing").select("node")
+        numbered, _ = number_rows(located.select("repo_id", "node").dropna().distinct(), ["node"], "tip")
+        tips = numbered.selectExpr(
+            "repo_id", "node", f"tip div {_TIPS_PER_WORD} AS channel", f"int(tip % {_TIPS_PER_WORD}) AS bit"
+        )
+        off_main = graph.with_edges(graph.edges.join(main_line.selectExpr("node AS child"), "child", "left_anti"))
+        side = materialize(off_main.to_ancestors(tips.withColumn("value", F.expr("shiftleft(1L, bit)")), ANY_BIT))
+        joined = _set_bits(join_skewed(side, main_line, ["node"]))
+        bases = joined.groupBy(*_TIP).agg(F.max("node").alias("base"))
+        return cls(landings, materialize(tips.join(bases, _TIP, "left").fillna({"base": -1})), side)
 
-def _per_tip(words: DataFrame) -> DataFrame:
-    """Unpack ``_side_reach`` words into one row per ``tip`` whose bit is set."""
-    return (
-        words.withColumn("bit", F.expr(f"explode(sequence(0, {_BRANCHES_PER_WORD - 1}))"))
-        .where("bit_get(value, bit) = 1")
-        .withColumn("tip", F.expr(f"channel * {_BRANCHES_PER_WORD} + bit"))
-    )
+
+def _set_bits(words: DataFrame) -> DataFrame:
+    """One row per ``bit`` that is set in ``value``."""
+    bits = words.withColumn("bit", F.expr(f"explode(sequence(0, {_TIPS_PER_WORD - 1}))"))
+    return bits.where("bit_get(value, bit) = 1")
 
 
 def branch_reference_gaps(graph: CommitGraph, commits: DataFrame, git_refs: DataFrame) -> DataFrame:
     """For every branch, how many IDs it holds, how many of HEAD's it lacks, and how many only it has.
 
-    Listing each branch's ancestors would cost branches times commits. But a branch holds all that had landed on
-    the main line by its *base*, the newest main-line commit that it reaches, and that is a running count. Only
-    its commits off the main line are followed one by one, to add the IDs that landed later or never.
+    The IDs that had landed by a branch's base are a running count along the main line. Only its commits off the
+    main line are looked at one by one, to add the IDs that landed later or never.
     """
-    graph = graph.with_edges(materialize(graph.edges))
-    landings = materialize(_landings(graph, git_refs))
-    main_line = landings.where("node = landing").select("node")
-    found = materialize(_mention_nodes(graph, commits))
-    landed = materialize(
-        join_skewed(found, landings, ["node"]).groupBy("repo_id", "reference").agg(F.min("landing").alias("landing"))
-    )
     branches = graph.locate(git_refs.where("ref_type = 'branch'"), "left")
-    tips, _ = number_rows(branches.select("repo_id", "node").dropna().distinct(), ["node"], "tip")
-    reach = _side_reach(graph, tips, main_line)
-    bases = _per_tip(join_skewed(reach, main_line, ["node"])).groupBy("tip").agg(F.max("node").alias("base"))
-    tips = materialize(tips.join(bases, "tip", "left").fillna({"base": -1}))
+    reach = Reach.of(graph, git_refs, branches)
+    found = materialize(_mention_nodes(graph, commits))
+    first_landing = F.min("landing").alias("landing")
+    landed = materialize(join_skewed(found, reach.landings, ["node"]).groupBy(*REPO_REFERENCE).agg(first_landing))
 
     timeline = landed.selectExpr("repo_id", "landing AS base", "1 AS gained").unionByName(
-        tips.selectExpr("repo_id", "base", "0 AS gained")
+        reach.tips.selectExpr("repo_id", "base", "0 AS gained")
     )
     by_base = with_running(
         timeline.groupBy("repo_id", "base").agg(F.sum("gained").alias("gained")),
@@ -174,18 +188,14 @@ def branch_reference_gaps(graph: CommitGraph, commits: DataFrame, git_refs: Data
         order=["base"],
         bucket=F.expr(f"base div {graph.block_nodes}"),
     )
-    side_words = (
-        join_skewed(found, reach, ["node"])
-        .groupBy("repo_id", "reference", "channel")
-        .agg(F.bit_or("value").alias("value"))
-    )
-    side_ids = _per_tip(join_skewed(side_words, landed, ["repo_id", "reference"], "left"))
+    words = join_skewed(found, reach.side, ["node"]).groupBy(*REPO_REFERENCE, "channel")
+    side_ids = _set_bits(join_skewed(words.agg(F.bit_or("value").alias("value")), landed, REPO_REFERENCE, "left"))
     beyond_base = (
-        join_skewed(side_ids, tips.select("tip", "base"), ["tip"])
-        .groupBy("tip")
+        join_skewed(side_ids, reach.tips.select(*_TIP, "base"), _TIP)
+        .groupBy(*_TIP)
         .agg(F.expr("count_if(landing > base) AS landed_later"), F.expr("count_if(landing IS NULL) AS ahead"))
     )
-    per_tip = join_skewed(tips, by_base, ["repo_id", "base"]).join(beyond_base, "tip", "left")
+    per_tip = join_skewed(reach.tips, by_base, ["repo_id", "base"]).join(beyond_base, _TIP, "left")
     on_head = landed.groupBy("repo_id").agg(F.count("*").alias("on_head"))
     counted = join_skewed(join_skewed(branches, per_tip, ["repo_id", "node"], "left"), on_head, ["repo_id"], "left")
     return counted.fillna(0).selectExpr(

@@ -1 +1,125 @@
-"""Origins."""
+"""Trace the lines that a fix deletes back to the commits that wrote them (after Sliwerski et al. 2005).
+
+Diffs cannot be replayed into files, so a line is recognised by its text within its file. Its origin is the newest
+ancestor of the fix that wrote this text into this file, under any of the file's names.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from flawtrail.functions.dates import day_number
+from flawtrail.functions.ids import VULNERABILITY_IDS
+from flawtrail.functions.paths import is_index_file
+from flawtrail.graph.ancestry import CommitGraph, Reach
+from flawtrail.graph.renames import with_file_origin
+from flawtrail.operators.diffs import diff_lines
+from flawtrail.operators.mining import COMMIT_KEY, occurrences
+from flawtrail.operators.skew import join_skewed, with_running
+from flawtrail.storage import materialize
+
+_COMMENT = r"\A\s*(?://|/\*|\*\s|#\s|--\s)"
+_LINE = ["repo_id", "original_path", "line"]
+
+
+def _line_events(commits: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The lines that fixes delete, and every writing of the same text in that repository, as 64-bit keys.
+
+    White space is ignored, and bare punctuation left out since it would match by accident. A line that a commit
+    deletes from a file and adds again has only moved, and is neither deleted nor written.
+    """
+    text = F.col("text")
+    is_write = F.col("kind") == "added"
+    lines = materialize(
+        diff_lines(commits, "commit_seq")
+        .withColumn("fpath", F.coalesce("new_path", "old_path"))
+        .where(F.isnotnull("fpath") & ~is_index_file("fpath") & text.rlike(r"[\p{L}\p{N}]"))
+        .select(
+            *COMMIT_KEY,
+            "commit_seq",
+            "fpath",
+            F.xxhash64(F.regexp_replace(text, r"\s+", "")).alias("line"),
+            is_write.alias("is_write"),
+            (~is_write & ~text.rlike(_COMMENT) & ~VULNERABILITY_IDS.occurs_in(text)).alias("is_code"),
+        )
+    )
+    erased = join_skewed(lines.where("NOT is_write"), fixes.select(*COMMIT_KEY).distinct(), COMMIT_KEY)
+    written = join_skewed(lines.where("is_write"), erased.select("repo_id", "line").distinct(), ["repo_id", "line"])
+    return (
+        erased.unionByName(written)
+        .groupBy(*COMMIT_KEY, "commit_seq", "fpath", "line")
+        .agg(
+            F.bool_or("is_write").alias("is_write"),
+            F.bool_and("is_write").alias("only_written"),
+            F.bool_or("is_code").alias("is_code"),
+        )
+        .where("is_write = only_written")
+        .drop("only_written")
+    )
+
+
+def _blame(events: DataFrame, graph: CommitGraph, git_refs: DataFrame) -> DataFrame:
+    """The nodes ``fix`` and ``origin`` for each deleted line that an ancestor of its fix wrote."""
+    writes = events.where("is_write").select(*_LINE, "node")
+    erased = join_skewed(events.where("NOT is_write").select(*_LINE, "node"), writes.select(*_LINE).distinct(), _LINE)
+    reach = Reach.of(graph, git_refs, erased)
+    asked = join_skewed(erased, reach.tips, ["repo_id", "node"]).withColumnRenamed("node", "fix")
+    landed = join_skewed(writes, reach.landings.withColumnRenamed("landing", "base"), ["node"])
+    via_main_line = with_running(
+        asked.unionByName(landed, allowMissingColumns=True),
+        "origin",
+        F.max,
+        F.col("node"),
+        keys=_LINE,
+        order=["base", F.asc_nulls_last("node")],
+        bucket=F.expr(f"base div {graph.block_nodes}"),
+    )
+    via_side = join_skewed(join_skewed(writes, reach.side, ["node"]), asked, [*_LINE, "channel"])
+    return (
+        via_main_line.select(*_LINE, "fix", "origin")
+        .union(via_side.where("bit_get(value, bit) = 1").select(*_LINE, "fix", "node"))
+        .where("origin < fix")
+        .groupBy(*_LINE, "fix")
+        .agg(F.max("origin").alias("origin"))
+    )
+
+
+def flaw_origins(graph: CommitGraph, commits: DataFrame, git_refs: DataFrame) -> DataFrame:
+    """One row per ID, commit that mentions it, file, and commit that wrote ``lines`` deleted from that file.
+
+    ``code_lines`` are those that are neither comments nor notes of an ID, and so the strong evidence.
+    ``is_earliest`` marks the origin that dates the flaw: the fix's oldest one with code lines, or else its oldest.
+    Lines that no exported ancestor wrote are counted in a row without an origin. Index files are left out.
+    ``git_refs`` only supplies the main line that keeps the search small; the result does not depend on it.
+    """
+    found = occurrences(commits).where(~is_index_file("fpath"))
+    fixes = materialize(found.select(*COMMIT_KEY, "reference").distinct())
+    events = with_file_origin(materialize(_line_events(commits, fixes)), commits, graph.block_nodes)
+    events = materialize(join_skewed(events.drop("commit_seq"), graph.nodes, COMMIT_KEY))
+    erased = events.where("NOT is_write").withColumnsRenamed({"node": "fix", "committer_date": "fixed_at"})
+    blamed = (
+        erased.join(_blame(events, graph, git_refs), [*_LINE, "fix"], "left")
+        .groupBy(*COMMIT_KEY, "fixed_at", "fpath", "origin")
+        .agg(F.count("*").alias("lines"), F.count_if("is_code").alias("code_lines"))
+    )
+    origins = graph.nodes.selectExpr("node AS origin", "hash AS origin_hash", "committer_date AS introduced_at")
+    oldest_first = Window.partitionBy(*COMMIT_KEY).orderBy(
+        F.isnull("origin"), F.col("code_lines") == 0, "introduced_at", "origin", "fpath"
+    )
+    return (
+        join_skewed(blamed, origins, ["origin"], "left")
+        .withColumn("is_earliest", F.isnotnull("origin") & (F.row_number().over(oldest_first) == 1))
+        .join(fixes, COMMIT_KEY)
+        .select(
+            "repo_id",
+            "reference",
+            F.col("hash").alias("fix_hash"),
+            "fixed_at",
+            "fpath",
+            "origin_hash",
+            "introduced_at",
+            "lines",
+            "code_lines",
+            (day_number("fixed_at") - day_number("introduced_at")).alias("days_latent"),
+            "is_earliest",
+        )
+    )

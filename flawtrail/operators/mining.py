@@ -25,6 +25,11 @@ MESSAGE_AND_ADDED_LINES = f"concat({MESSAGE}, {ADDED_LINES})"
 _HEADER = [name for name in SIGHTINGS.names if name not in ("data_source", "reference", "fpath")]
 
 
+def line_texts(kind: str) -> Column:
+    """The texts of all ``added`` or ``deleted`` lines of a commit, as one list."""
+    return F.expr(f"flatten(array_compact(modifications.{kind})).text")
+
+
 def searched_texts(commits: DataFrame, *carry: Column | str, places: str = MESSAGE_AND_ADDED_LINES) -> DataFrame:
     """One row per message and added line: the ``carry`` columns, ``fpath``, ``line_no`` and ``text``.
 
@@ -86,9 +91,9 @@ def mentions(commits: DataFrame, *carry: str, pattern: IdPattern = VULNERABILITY
     return found.withColumn("reftype", reference_type("reference"))
 
 
-def advisory_links(commits: DataFrame) -> DataFrame:
-    """The mentions that were written as links to advisory pages, resolved to the IDs they stand for."""
-    links = occurrences(commits).where(is_advisory_link(F.col("raw_id")))
+def advisory_links(texts: DataFrame) -> DataFrame:
+    """The links to advisory pages in ``searched_texts``, resolved to the IDs that they stand for."""
+    links = matches_in(texts).where(is_advisory_link(F.col("raw_id")))
     return links.select(*COMMIT_KEY, "fpath", "reference").distinct()
 
 
@@ -133,11 +138,10 @@ def sightings(commits: DataFrame, repos: DataFrame, pattern: IdPattern = VULNERA
 
 def commit_id_sets(commits: DataFrame) -> DataFrame:
     """Every commit with the sorted IDs of its message, of the whole commit, and of its added lines alone."""
-    added_texts = F.expr("flatten(array_compact(modifications.added)).text")
     found = commits.select(
         *COMMIT_KEY,
         VULNERABILITY_IDS.find(F.col("msg")).alias("msg_ids"),
-        VULNERABILITY_IDS.find_in_each(added_texts).alias("code_ids"),
+        VULNERABILITY_IDS.find_in_each(line_texts("added")).alias("code_ids"),
     )
     return found.distinct().selectExpr(
         *COMMIT_KEY,

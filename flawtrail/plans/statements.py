@@ -12,6 +12,10 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """The statement in ``<name>.sql``, with each ``{{other}}`` replaced by that statement in parentheses."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", text)
+    """The statement in ``<name>.sql``, ready to run on views named after the input tables."""
+    return expand(_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Replace each ``{{name}}`` by the statement of that name in parentheses."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", sql)

@@ -72,5 +72,5 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """Read back what ``write_csv`` wrote, with line breaks, lists, empty text and nulls intact."""
     as_written = T.StructType([T.StructField(f.name, T.StringType()) if _is_list(f) else f for f in schema])
     # An empty cell is null in any case; naming another null value keeps a quoted "" from becoming null too.
-    cells = spark.read.schema(as_written).options(**_CSV).csv(path, multiLine=True, nullValue="￿")
+    cells = spark.read.schema(as_written).options(**_CSV).csv(path, multiLine=True, nullValue=chr(0xFFFF))
     return cells.select(*(F.from_json(f.name, f.dataType).alias(f.name) if _is_list(f) else f.name for f in schema))

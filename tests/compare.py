@@ -1,33 +1,16 @@
 """Compare Spark results with the DuckDB statements that specify them."""
 
-import importlib
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from flawtrail import plans
 from flawtrail.sources.schemas import TABLES
 from flawtrail.sources.tables import table_path
 
 
-def all_queries() -> dict[str, Callable]:
-    """Every public function of the ``queries`` modules, by name."""
-    areas = [area.name for area in pkgutil.iter_modules(plans.__path__) if area.ispkg]
-    modules = [importlib.import_module(f"{plans.__name__}.{area}.queries") for area in areas]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
