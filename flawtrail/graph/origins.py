@@ -42,10 +42,10 @@ def _line_events(commits: DataFrame, fixes: DataFrame) -> DataFrame:
             (~is_write & ~text.rlike(_COMMENT) & ~VULNERABILITY_IDS.occurs_in(text)).alias("is_code"),
         )
     )
-    erased = join_skewed(lines.where("NOT is_write"), fixes.select(*COMMIT_KEY).distinct(), COMMIT_KEY)
-    written = join_skewed(lines.where("is_write"), erased.select("repo_id", "line").distinct(), ["repo_id", "line"])
-    return (
-        erased.unionByName(written)
+    fixing = fixes.selectExpr(*COMMIT_KEY, "true AS is_fix").distinct()
+    wanted = join_skewed(lines.where("NOT is_write"), fixing, COMMIT_KEY).select("repo_id", "line").distinct()
+    net = (
+        join_skewed(lines, wanted, ["repo_id", "line"])
         .groupBy(*COMMIT_KEY, "commit_seq", "fpath", "line")
         .agg(
             F.bool_or("is_write").alias("is_write"),
@@ -53,8 +53,8 @@ def _line_events(commits: DataFrame, fixes: DataFrame) -> DataFrame:
             F.bool_or("is_code").alias("is_code"),
         )
         .where("is_write = only_written")
-        .drop("only_written")
     )
+    return join_skewed(net, fixing, COMMIT_KEY, "left").where("is_write OR is_fix").drop("only_written", "is_fix")
 
 
 def _blame(events: DataFrame, graph: CommitGraph, git_refs: DataFrame) -> DataFrame:

@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators import catalogs as ops
 from flawtrail.sinks.exports import write_json, write_text
 from flawtrail.sinks.output_folder import OutputFolder, Run
 
 
 def _export(run: Run, catalogs: DataFrame) -> DataFrame:
-    mentions = run.write_table("module_mentions", ops.module_mentions(catalogs))
-    order = [F.asc_nulls_last("mod_time"), "reference", "path"]
-    write_json(mentions, run.path("module_json"), order, F.col("catalog_id").cast("string"), ops.MENTION_FIELDS)
-    problems = run.write_table("catalog_problems", ops.catalog_problems(catalogs))
-    run.write_table("problem_counts", ops.problem_counts(problems))
-    return mentions
+    def write_mentions() -> DataFrame:
+        mentions = run.write_table("module_mentions", ops.module_mentions(catalogs))
+        order = [F.asc_nulls_last("mod_time"), "reference", "path"]
+        write_json(mentions, run.path("module_json"), order, F.col("catalog_id").cast("string"), ops.MENTION_FIELDS)
+        return mentions
+
+    def write_problems() -> None:
+        problems = run.write_table("catalog_problems", ops.catalog_problems(catalogs))
+        run.write_table("problem_counts", ops.problem_counts(problems))
+
+    return side_by_side(run.spark, write_mentions, write_problems)[0]
 
 
 def export_module_mentions(catalogs: DataFrame, output_dir: str) -> DataFrame:

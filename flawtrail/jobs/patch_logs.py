@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators.patch_log import log_sightings, rejected_pieces
 from flawtrail.sinks.exports import write_json
 from flawtrail.sinks.output_folder import OutputFolder
@@ -15,8 +16,10 @@ def mine_patch_logs(pages: DataFrame, output_dir: str) -> DataFrame:
     that cannot be mined do not stop the job; they go to ``rejected_pieces`` with their reason and text.
     """
     with OutputFolder(pages.sparkSession, output_dir).new_run() as run:
-        found = run.write_table("log_sightings", log_sightings(pages))
-        name = F.concat(F.lit("parsed-"), "origin")
-        write_json(found, run.path("log_json"), ["commit_hash", "vul_id"], name)
-        run.write_table("rejected_pieces", rejected_pieces(pages))
+        found, _ = side_by_side(
+            run.spark,
+            lambda: run.write_table("log_sightings", log_sightings(pages)),
+            lambda: run.write_table("rejected_pieces", rejected_pieces(pages)),
+        )
+        write_json(found, run.path("log_json"), ["commit_hash", "vul_id"], F.concat(F.lit("parsed-"), "origin"))
     return found

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators import estimates, rollup
 from flawtrail.sinks.exports import write_csv
 from flawtrail.sinks.output_folder import OutputFolder
@@ -19,8 +20,11 @@ def export_rollup(sightings: DataFrame, output_dir: str) -> DataFrame:
     order = [F.asc_nulls_last("min_date"), "reference", "hash"]
     with OutputFolder(sightings.sparkSession, output_dir).new_run() as run:
         rolled = run.write_table("rollup", rollup.project_rollup(sightings))
-        write_csv(rolled, run.path("all"), order)
-        write_csv(rollup.of_type(rolled, "CVE"), run.path("cve"), order)
+        side_by_side(
+            run.spark,
+            lambda: write_csv(rolled, run.path("all"), order),
+            lambda: write_csv(rollup.of_type(rolled, "CVE"), run.path("cve"), order),
+        )
     return rolled
 
 

@@ -8,9 +8,13 @@ They share their output names, so ``update`` carries on in the folder where ``ba
 * ``ledger``: the commits that have been processed.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawtrail.jobs.steps import side_by_side
 from flawtrail.jobs.tagging import known_ledger, known_tags
 from flawtrail.operators import history, tags
 from flawtrail.operators.ledger import Batch
@@ -22,12 +26,17 @@ from flawtrail.sinks.output_folder import OutputFolder, Run
 from flawtrail.sources.schemas import SIGHTINGS
 
 
-def _publish_history(run: Run, rows: DataFrame, repos: DataFrame) -> DataFrame:
+def _publish_history(run: Run, rows: DataFrame, repos: DataFrame, *followers: Callable[[DataFrame], None]) -> DataFrame:
+    """Write the history table, and then from it the two exports and whatever the ``followers`` derive."""
     table = run.write_table("history", rows.select(*SIGHTINGS.names))
     named = history.with_basename(table, repos)
     order = [F.asc_nulls_last("author_date"), "reference", "hash", "fpath"]
-    write_json(named, run.path("history_json"), order, F.col("outfile_basename"), SIGHTINGS.names)
-    write_csv(named, run.path("history_csv"), order, F.col("outfile_basename"), SIGHTINGS.names)
+    side_by_side(
+        run.spark,
+        lambda: write_json(named, run.path("history_json"), order, F.col("outfile_basename"), SIGHTINGS.names),
+        lambda: write_csv(named, run.path("history_csv"), order, F.col("outfile_basename"), SIGHTINGS.names),
+        *(partial(follower, table) for follower in followers),
+    )
     return table
 
 
@@ -37,9 +46,12 @@ def backfill(repos: DataFrame, commits: DataFrame, output_dir: str) -> DataFrame
     The earliest commit of each ID is also written, as ``first_sighting``.
     """
     with OutputFolder(commits.sparkSession, output_dir).new_run() as run:
-        found = _publish_history(run, sightings(commits, repos), repos)
-        firsts = run.write_table("first_sighting", tags.first_sightings(found))
-        run.write_table("tags", firsts.selectExpr("repo_id", "reference AS ref_name", "hash"))
+
+        def write_firsts(written: DataFrame) -> None:
+            firsts = run.write_table("first_sighting", tags.first_sightings(written))
+            run.write_table("tags", firsts.selectExpr("repo_id", "reference AS ref_name", "hash"))
+
+        found = _publish_history(run, sightings(commits, repos), repos, write_firsts)
         scanned = join_skewed(commits.select(*COMMIT_KEY).distinct(), repos.select("repo_id"), ["repo_id"])
         run.write_table("ledger", scanned.withColumn("scanned_at", F.current_timestamp()))
     return found
@@ -68,8 +80,11 @@ def update(
         earlier.append(history.source_history(stored, repos))
     with folder.new_run() as run:
         new = run.write_table("new_sightings", batch.keep_own(sightings(batch.commits_to_search(), repos)))
-        merged = _publish_history(run, history.merge_sightings(new, *earlier), repos)
-        run.write_table("tags", tags.upsert_tags(known_tags(folder, git_refs), new, commits, policy))
+        merged, _ = side_by_side(
+            run.spark,
+            lambda: _publish_history(run, history.merge_sightings(new, *earlier), repos),
+            lambda: run.write_table("tags", tags.upsert_tags(known_tags(folder, git_refs), new, commits, policy)),
+        )
         run.write_table("ledger", batch.ledger_after())
     return merged
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators import tags
 from flawtrail.operators.ledger import Batch, ledger_status, with_scan_time
 from flawtrail.operators.mining import occurrences
@@ -37,9 +38,13 @@ def tag_new_references(
     found = batch.keep_own(occurrences(batch.commits_to_search(), "commit_seq"))
     with folder.new_run() as run:
         new = run.write_table("new_tags", tags.without_tag(tags.first_mentions(found), known))
-        run.write_table("tags", known.unionByName(new.selectExpr("repo_id", "reference AS ref_name", "hash")))
+        all_tags = known.unionByName(new.selectExpr("repo_id", "reference AS ref_name", "hash"))
         repository = F.col("repo_id").cast("string")
-        write_text(new, run.path("new_ids"), F.col("reference"), ["commit_seq", "reference"], repository)
+        side_by_side(
+            run.spark,
+            lambda: run.write_table("tags", all_tags),
+            lambda: write_text(new, run.path("new_ids"), F.col("reference"), ["commit_seq", "reference"], repository),
+        )
         if batch.size:
             run.write_table("ledger", batch.ledger_after())
     return new

@@ -22,7 +22,8 @@ MESSAGE = f"array(struct('{MESSAGE_PATH}' AS new_path, array(struct(int(NULL) AS
 ADDED_LINES = "coalesce(arrays_zip(modifications.new_path, modifications.added), array())"
 MESSAGE_AND_ADDED_LINES = f"concat({MESSAGE}, {ADDED_LINES})"
 
-_HEADER = [name for name in SIGHTINGS.names if name not in ("data_source", "reference", "fpath")]
+# The fields that a sighting copies from its commit.
+HEADER = [name for name in SIGHTINGS.names if name not in (*MENTION_KEY, "data_source")]
 
 
 def line_texts(kind: str) -> Column:
@@ -122,18 +123,18 @@ def flatten_people(commits: DataFrame) -> DataFrame:
 
 
 def sightings(commits: DataFrame, repos: DataFrame, pattern: IdPattern = VULNERABILITY_IDS) -> DataFrame:
-    """The mentions in the configured sources, each with its commit's fields; ``commits`` may be a stream.
+    """The mentions in the configured sources, each with its commit's fields and its source's ``data_source``.
 
-    A commit's message crosses the shuffle once and is only then copied to each of its mentions.
+    The fields ride along through the search, so commits are read once and not joined back. ``commits`` may be a
+    stream, whose state then holds only the keys.
     """
-    carry = [column for column in _HEADER if column not in COMMIT_KEY]
-    mined = mentioning_commits(flatten_people(commits), *carry, pattern=pattern)
+    found = occurrences(flatten_people(commits), *HEADER, pattern=pattern).select(*MENTION_KEY, *HEADER)
     sources = repos.selectExpr("repo_id", "clone_url AS data_source")
     if commits.isStreaming:
-        sourced = join_static(mined, sources, "repo_id", spread_by="hash")
+        sourced = join_static(found.dropDuplicates(MENTION_KEY), sources, "repo_id", spread_by="hash")
     else:
-        sourced = join_skewed(mined, sources, ["repo_id"])
-    return sourced.selectExpr("*", "inline(mentions)").select(*SIGHTINGS.names)
+        sourced = join_skewed(found.distinct(), sources, ["repo_id"])
+    return sourced.select(*SIGHTINGS.names)
 
 
 def commit_id_sets(commits: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from flawtrail.functions.ids import is_cve
 from flawtrail.functions.paths import is_index_file
 from flawtrail.operators.mining import occurrences
 from flawtrail.operators.skew import first_per_key, join_skewed, number_within
+from flawtrail.session import shuffle_tasks
 from flawtrail.storage import materialize
 
 PLACE = ["hash", "fpath"]
@@ -36,7 +37,7 @@ def _tiled_pairs(rows: DataFrame, group: str, group_size: str, member: str, tile
 
     A large group is cut into tiles of about ``tile_rows`` by ``tile_rows``, which go to different tasks.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     strips = f"ceil({group_size} / {tile_rows})"
     tile = [group, "strip_a", "strip_b"]
 

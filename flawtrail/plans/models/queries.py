@@ -1,4 +1,4 @@
-"""Queries that learn from the tables. Their quality is measured on held-out rows, so they have no SQL."""
+"""Queries that learn from the tables. Their quality is measured on held-out rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flawtrail.functions.paths import folder_name
+from flawtrail.session import shuffle_tasks
 
 Order = Sequence[Column | str]
 
+# On a local disk Hadoop would put a hidden checksum file beside every part. Other file systems ignore this.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _NAME = "name"
 _ISO_SECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
 _CSV = {
@@ -28,11 +32,12 @@ _CSV = {
 
 def _ordered_writer(rows: DataFrame, order: Order, named_by: Column | None, columns: Order) -> DataFrameWriter:
     if named_by is None:
-        return rows.orderBy(*order).select(*columns).write
+        return rows.orderBy(*order).select(*columns).write.options(**PLAIN_LOCAL_FILES)
     # Opening files, not bytes, is the cost of many small folders, so adaptive coalescing is kept out.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     ranges = rows.withColumn(_NAME, folder_name(named_by)).repartitionByRange(tasks, _NAME, *order)
-    return ranges.sortWithinPartitions(_NAME, *order).select(_NAME, *columns).write.partitionBy(_NAME)
+    in_order = ranges.sortWithinPartitions(_NAME, *order).select(_NAME, *columns)
+    return in_order.write.options(**PLAIN_LOCAL_FILES).partitionBy(_NAME)
 
 
 def _is_list(field: T.StructField) -> bool:

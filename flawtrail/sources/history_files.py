@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flawtrail import storage
 from flawtrail.operators.skew import first_per_key, join_skewed, number_rows
+from flawtrail.sources.files import source_name, source_path
 from flawtrail.sources.schemas import STORED_SIGHTINGS
 from flawtrail.sources.tables import empty_table
 
@@ -20,16 +22,17 @@ def read_history_files(spark: SparkSession, folder: str, repos: DataFrame | None
     """
     if not storage.exists(spark, folder):
         return empty_table(spark, STORED_SIGHTINGS)
-    records = (
-        spark.read.schema(STORED_SIGHTINGS)
-        .json(folder, multiLine=True, pathGlobFilter="*.json", mode="FAILFAST")
-        .withColumns(
-            {
-                "file_path": F.col("_metadata.file_path"),
-                "file_name": F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"),
-                "position": F.monotonically_increasing_id(),
-            }
-        )
+    # Writers that mix whole numbers with missing values store them as floats, such as -7200.0.
+    timezones = ("author_timezone", "committer_timezone")
+    as_written = T.StructType([T.StructField(f.name, T.DoubleType()) if f.name in timezones else f for f in STORED_SIGHTINGS])
+    records = spark.read.schema(as_written).json(folder, multiLine=True, pathGlobFilter="*.json", mode="FAILFAST")
+    records = records.withColumns(
+        {
+            **{name: F.col(name).cast("int") for name in timezones},
+            "file_path": source_path(),
+            "file_name": source_name(),
+            "position": F.monotonically_increasing_id(),
+        }
     )
     records, _ = number_rows(records, ["file_path", "position"], "record_id")
     if repos is not None:

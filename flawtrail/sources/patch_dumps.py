@@ -3,26 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawtrail.sources.files import position_in_file, source_path
+
 # The marker that opens every entry of a dump, and the ``git log --format`` value that writes the header.
 ENTRY_MARKER = "PEALENS|"
 LOG_FORMAT = ENTRY_MARKER + '%H,%cn,%aI,%cI,"%s"'
 
-_ROW_IN_PARTITION = "(monotonically_increasing_id() & (shiftleft(1L, 33) - 1))"
-
 
 def read_patch_dumps(spark: SparkSession, path: str) -> DataFrame:
     """Dump files, one per repository, as a ``patch_logs`` table with one page per entry.
 
     ``repo_path`` is the file's path without its ``.log`` or ``.txt`` ending. Spark cuts a file wherever a line
-    starts with the entry marker, so a dump of any size is read in parallel. ``page_no`` is the byte offset of
-    the file split plus a row count, which rises through the file because an entry is many bytes long.
+    starts with the entry marker, so a dump of any size is read in parallel.
     """
+    entry = F.col("value")
     return spark.read.text(path, lineSep="\n" + ENTRY_MARKER).select(
-        F.regexp_replace(
-            F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"), r"(\.log|\.txt)?(\.gz|\.bz2)?\z", ""
-        ).alias("repo_path"),
-        F.expr(f"_metadata.file_block_start + {_ROW_IN_PARTITION}").alias("page_no"),
-        F.when(F.col("value").startswith(ENTRY_MARKER), F.col("value"))
-        .otherwise(F.concat(F.lit(ENTRY_MARKER), "value"))
-        .alias("log_text"),
+        F.regexp_replace(source_path(), r"(\.log|\.txt)?(\.gz)?\z", "").alias("repo_path"),
+        position_in_file().alias("page_no"),
+        F.when(entry.startswith(ENTRY_MARKER), entry).otherwise(F.concat(F.lit(ENTRY_MARKER), entry)).alias("log_text"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flawtrail.sources.schemas import TABLES
+from flawtrail.storage import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """An input table that a data folder may lack."""
+    return read_table(spark, data_dir, name) if exists(spark, table_path(data_dir, name)) else None
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -1,6 +1,7 @@
 """Folders of arriving files as streams, and running a stream until it has caught up."""
 
 import math
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from flawtrail.session import shuffle_tasks
 from flawtrail.sources.schemas import TABLES
 from flawtrail.sources.tables import read_table, table_path
 from flawtrail.storage import scratch_folder
@@ -22,6 +24,7 @@ _STATE_SETTINGS = {
 }
 _REPLAY_FILE_ROWS = 50_000
 _ROWS_PER_STATE_PARTITION = 20_000
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
         rows.write.option("maxRecordsPerFile", min(math.ceil(row_count / batches), _REPLAY_FILE_ROWS)).parquet(folder)
         file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     needed = math.ceil(row_count / _ROWS_PER_STATE_PARTITION)
-    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = min(needed, shuffle_tasks(spark))
     return Feed(spark, folder, table, math.ceil(file_count / batches), partitions)
 
 
@@ -88,7 +91,7 @@ def drain(writer: DataStreamWriter, feed: Feed, output_dir: str) -> None:
     if feed.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(feed.state_partitions)
     # A stream copies the session's settings when it starts, so they are only changed for that moment.
-    with _settings(spark, settings):
+    with _STARTING, _settings(spark, settings):
         query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
