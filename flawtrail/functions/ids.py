@@ -156,6 +156,11 @@ def is_cve(reference: Column | str) -> Column:
     return F.startswith(reference, F.lit("CVE-"))
 
 
+def only_cves(references: Column) -> Column:
+    """The CVEs in a list of normalised IDs."""
+    return F.filter(references, is_cve)
+
+
 def reference_type(reference: Column | str) -> Column:
     """The first word of an ID, upper-cased, such as ``CVE``, ``VU`` or ``MS08``; null if it has none."""
     return F.upper(F.regexp_substr(reference, F.lit(r"[\p{L}\p{N}_']+")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flawtrail.functions.dates import seconds_between
 from flawtrail.graph.propagation import ANY_BIT, BLOCK_NODES, LARGEST, SMALLEST, Merge, propagate
 from flawtrail.operators.mining import COMMIT_KEY, occurrences
-from flawtrail.operators.skew import join_skewed, number_rows, with_running
+from flawtrail.operators.skew import first_per_key, join_skewed, number_rows, with_running
 from flawtrail.operators.tags import REPO_REFERENCE
 from flawtrail.storage import materialize
 
@@ -85,9 +85,12 @@ def revision_range(graph: CommitGraph, git_refs: DataFrame, marker: str = LAST_R
     return graph.nodes.join(only_head, "node").select(*COMMIT_KEY, "commit_seq")
 
 
-def _landings(graph: CommitGraph, git_refs: DataFrame) -> DataFrame:
-    """(``node``, ``landing``) for all that HEAD reaches: the oldest main-line commit that contains the commit."""
-    heads = graph.locate(git_refs.where(_IS_HEAD))
+def _heads(graph: CommitGraph, git_refs: DataFrame) -> DataFrame:
+    return graph.locate(git_refs.where(_IS_HEAD)).select("repo_id", "node")
+
+
+def _landings(graph: CommitGraph, heads: DataFrame) -> DataFrame:
+    """(``node``, ``landing``) for all that the heads reach: the oldest main-line commit that contains the commit."""
     main_line = graph.with_edges(graph.edges.where("is_first")).to_ancestors(_seeds(heads, "0"))
     return graph.to_ancestors(_seeds(main_line, "node")).selectExpr("node", "value AS landing")
 
@@ -96,7 +99,7 @@ def mainline_landing(graph: CommitGraph, commits: DataFrame, git_refs: DataFrame
     """When, and through which commit, each ID-mentioning commit reached HEAD's chain of first parents."""
     graph = graph.with_edges(materialize(graph.edges))
     mentioning = graph.nodes.join(occurrences(commits).select(*COMMIT_KEY).distinct(), COMMIT_KEY)
-    landed = mentioning.join(_landings(graph, git_refs), "node", "left")
+    landed = mentioning.join(_landings(graph, _heads(graph, git_refs)), "node", "left")
     targets = graph.nodes.selectExpr("node AS landing", "hash AS landing_hash", "committer_date AS landed_at")
     wait = seconds_between("committer_date", "landed_at").alias("wait_seconds")
     return join_skewed(landed, targets, ["landing"], "left").select(*COMMIT_KEY, "landing_hash", "landed_at", wait)
@@ -132,7 +135,7 @@ class Reach:
     reaches. Only its ancestors off the main line are listed, and those for 63 tips per row.
 
     Attributes:
-        landings: (``node``, ``landing``) for every commit that HEAD reaches.
+        landings: (``node``, ``landing``) for every commit that the main line contains.
         tips: ``repo_id``, ``node``, its ``base`` (-1 if it has none), and the ``channel`` and ``bit`` that mark it.
         side: (``node``, ``channel``, ``value``): the bits of the tips that get to the node off the main line.
     """
@@ -142,10 +145,10 @@ class Reach:
     side: DataFrame
 
     @classmethod
-    def of(cls, graph: CommitGraph, git_refs: DataFrame, located: DataFrame) -> "Reach":
-        """The reach of the commits that ``located`` names by ``repo_id`` and ``node``."""
+    def of(cls, graph: CommitGraph, located: DataFrame, heads: DataFrame) -> "Reach":
+        """The reach of the ``located`` commits, along main lines that end in ``heads``, one node per repository."""
         graph = graph.with_edges(materialize(graph.edges))
-        landings = materialize(_landings(graph, git_refs))
+        landings = materialize(_landings(graph, heads))
         main_line = landings.where("node = landing").select("node")
         numbered, _ = number_rows(located.select("repo_id", "node").dropna().distinct(), ["node"], "tip")
         tips = numbered.selectExpr(
@@ -168,10 +171,13 @@ def branch_reference_gaps(graph: CommitGraph, commits: DataFrame, git_refs: Data
     """For every branch, how many IDs it holds, how many of HEAD's it lacks, and how many only it has.
 
     The IDs that had landed by a branch's base are a running count along the main line. Only its commits off the
-    main line are looked at one by one, to add the IDs that landed later or never.
+    main line are looked at one by one, to add the IDs that landed later or never. Without a usable HEAD, which
+    then holds nothing, the newest branch supplies the main line.
     """
-    branches = graph.locate(git_refs.where("ref_type = 'branch'"), "left")
-    reach = Reach.of(graph, git_refs, branches)
+    refs = materialize(graph.locate(git_refs.where(f"ref_type = 'branch' OR ({_IS_HEAD})"), "left"))
+    branches = refs.where("ref_type = 'branch'")
+    heads = first_per_key(refs.dropna(), ["repo_id"], [F.expr("ref_type <> 'head'"), -F.col("node")])
+    reach = Reach.of(graph, branches, heads)
     found = materialize(_mention_nodes(graph, commits))
     first_landing = F.min("landing").alias("landing")
     landed = materialize(join_skewed(found, reach.landings, ["node"]).groupBy(*REPO_REFERENCE).agg(first_landing))
@@ -193,15 +199,13 @@ def branch_reference_gaps(graph: CommitGraph, commits: DataFrame, git_refs: Data
     beyond_base = (
         join_skewed(side_ids, reach.tips.select(*_TIP, "base"), _TIP)
         .groupBy(*_TIP)
-        .agg(F.expr("count_if(landing > base) AS landed_later"), F.expr("count_if(landing IS NULL) AS ahead"))
+        .agg(F.expr("count_if(landing > base) AS landed_later"), F.expr("count_if(landing IS NULL) AS never_landed"))
     )
     per_tip = join_skewed(reach.tips, by_base, ["repo_id", "base"]).join(beyond_base, _TIP, "left")
     on_head = landed.groupBy("repo_id").agg(F.count("*").alias("on_head"))
+    on_head = on_head.join(heads.where(_IS_HEAD), "repo_id", "left_semi")
     counted = join_skewed(join_skewed(branches, per_tip, ["repo_id", "node"], "left"), on_head, ["repo_id"], "left")
+    held, shared = "by_base + landed_later + never_landed", "if(on_head > 0, by_base + landed_later, 0)"
     return counted.fillna(0).selectExpr(
-        "repo_id",
-        "ref_name",
-        "by_base + landed_later + ahead AS held",
-        "on_head - by_base - landed_later AS behind",
-        "ahead",
+        "repo_id", "ref_name", f"{held} AS held", f"on_head - {shared} AS behind", f"{held} - {shared} AS ahead"
     )

@@ -84,7 +84,7 @@ def fork_families(commits: DataFrame) -> DataFrame:
 
 
 def _missing_ids(commits: DataFrame, members: DataFrame) -> DataFrame:
-    """The IDs that each member lacks. Only IDs that some relative lacks are handed round the family."""
+    """The IDs that each member lacks. Only IDs that some relative lacks are joined to the members."""
     found = occurrences(commits).select("repo_id", "reference").distinct()
     own = materialize(join_skewed(found, members, ["repo_id"]))
     uneven = own.groupBy("family_id", "family_size", "reference").count().where("count < family_size")

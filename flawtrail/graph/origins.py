@@ -14,7 +14,7 @@ from flawtrail.graph.ancestry import CommitGraph, Reach
 from flawtrail.graph.renames import with_file_origin
 from flawtrail.operators.diffs import diff_lines
 from flawtrail.operators.mining import COMMIT_KEY, occurrences
-from flawtrail.operators.skew import join_skewed, with_running
+from flawtrail.operators.skew import first_per_key, join_skewed, with_running
 from flawtrail.storage import materialize
 
 _COMMENT = r"\A\s*(?://|/\*|\*\s|#\s|--\s)"
@@ -57,11 +57,18 @@ def _line_events(commits: DataFrame, fixes: DataFrame) -> DataFrame:
     return join_skewed(net, fixing, COMMIT_KEY, "left").where("is_write OR is_fix").drop("only_written", "is_fix")
 
 
-def _blame(events: DataFrame, graph: CommitGraph, git_refs: DataFrame) -> DataFrame:
+def _likely_heads(graph: CommitGraph, commits: DataFrame) -> DataFrame:
+    """Each repository's newest commit on its main branch. It keeps the search small and does not affect results."""
+    candidates = commits.select(*COMMIT_KEY, "in_main_branch", "commit_seq")
+    order = [F.expr("in_main_branch IS NOT TRUE"), -F.col("commit_seq"), "hash"]
+    return graph.locate(first_per_key(candidates, ["repo_id"], order))
+
+
+def _blame(events: DataFrame, graph: CommitGraph, heads: DataFrame) -> DataFrame:
     """The nodes ``fix`` and ``origin`` for each deleted line that an ancestor of its fix wrote."""
     writes = events.where("is_write").select(*_LINE, "node")
     erased = join_skewed(events.where("NOT is_write").select(*_LINE, "node"), writes.select(*_LINE).distinct(), _LINE)
-    reach = Reach.of(graph, git_refs, erased)
+    reach = Reach.of(graph, erased, heads)
     asked = join_skewed(erased, reach.tips, ["repo_id", "node"]).withColumnRenamed("node", "fix")
     landed = join_skewed(writes, reach.landings.withColumnRenamed("landing", "base"), ["node"])
     via_main_line = with_running(
@@ -83,13 +90,12 @@ def _blame(events: DataFrame, graph: CommitGraph, git_refs: DataFrame) -> DataFr
     )
 
 
-def flaw_origins(graph: CommitGraph, commits: DataFrame, git_refs: DataFrame) -> DataFrame:
+def flaw_origins(graph: CommitGraph, commits: DataFrame) -> DataFrame:
     """One row per ID, commit that mentions it, file, and commit that wrote ``lines`` deleted from that file.
 
     ``code_lines`` are those that are neither comments nor notes of an ID, and so the strong evidence.
     ``is_earliest`` marks the origin that dates the flaw: the fix's oldest one with code lines, or else its oldest.
     Lines that no exported ancestor wrote are counted in a row without an origin. Index files are left out.
-    ``git_refs`` only supplies the main line that keeps the search small; the result does not depend on it.
     """
     found = occurrences(commits).where(~is_index_file("fpath"))
     fixes = materialize(found.select(*COMMIT_KEY, "reference").distinct())
@@ -97,7 +103,7 @@ def flaw_origins(graph: CommitGraph, commits: DataFrame, git_refs: DataFrame) ->
     events = materialize(join_skewed(events.drop("commit_seq"), graph.nodes, COMMIT_KEY))
     erased = events.where("NOT is_write").withColumnsRenamed({"node": "fix", "committer_date": "fixed_at"})
     blamed = (
-        erased.join(_blame(events, graph, git_refs), [*_LINE, "fix"], "left")
+        erased.join(_blame(events, graph, _likely_heads(graph, commits)), [*_LINE, "fix"], "left")
         .groupBy(*COMMIT_KEY, "fixed_at", "fpath", "origin")
         .agg(F.count("*").alias("lines"), F.count_if("is_code").alias("code_lines"))
     )

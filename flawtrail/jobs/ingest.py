@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators.mining import COMMIT_KEY
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.commit_files import read_commit_lines
 from flawtrail.sources.schemas import COMMITS, REJECTED_LINES
-from flawtrail.storage import materialize
 
 
 def ingest_commit_files(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
@@ -17,14 +17,18 @@ def ingest_commit_files(spark: SparkSession, export_path: str, output_dir: str)
     files again adds nothing and stored diffs are never rewritten. Rejected lines keep their text.
     """
     folder = OutputFolder(spark, output_dir)
-    lines = materialize(read_commit_lines(spark, export_path))
+    lines = read_commit_lines(spark, export_path)
     accepted = lines.where("reason IS NULL").select("commit.*").dropDuplicates(COMMIT_KEY)
     rejected = lines.where("reason IS NOT NULL").groupBy("file_path", "line", "reason").agg(F.count("*").alias("copies"))
     new_commits = accepted.join(ingested_commits(spark, output_dir), COMMIT_KEY, "left_anti")
     new_rejects = rejected.join(rejected_lines(spark, output_dir), ["file_path", "line"], "left_anti")
     with folder.new_run() as run:
-        run.append_table("commits", new_commits)
-        run.append_table("rejected_lines", new_rejects)
+        # Each output parses the files itself, which costs less than a scratch copy of all diffs.
+        side_by_side(
+            spark,
+            lambda: run.append_table("commits", new_commits),
+            lambda: run.append_table("rejected_lines", new_rejects),
+        )
     return ingested_commits(spark, output_dir)
 
 

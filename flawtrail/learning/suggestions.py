@@ -7,7 +7,7 @@ cosine of TF-IDF vectors. Rare words, above all product names, decide.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flawtrail.functions.ids import VULNERABILITY_IDS, is_cve
+from flawtrail.functions.ids import VULNERABILITY_IDS, only_cves
 from flawtrail.functions.text import computed_once, words
 from flawtrail.operators.exploits import MODULE_KEY, current_modules
 from flawtrail.operators.skew import join_skewed
@@ -18,7 +18,7 @@ _CVES_PER_PASSAGE = 4
 
 
 def _cves_in(text: str) -> Column:
-    return F.filter(VULNERABILITY_IDS.find(F.col(text)), lambda reference: is_cve(reference))
+    return only_cves(VULNERABILITY_IDS.find(F.col(text)))
 
 
 def _wording(text: Column) -> Column:

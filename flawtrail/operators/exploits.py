@@ -182,3 +182,26 @@ def exploit_known_at_commit(commits: DataFrame, catalogs: DataFrame) -> DataFram
         bucket=day_number("committer_date"),
     )
     return join_skewed(asked, in_force.drop("step"), moment)
+
+
+def exposure_windows(releases: DataFrame, catalogs: DataFrame) -> DataFrame:
+    """For each repository and CVE with a module, whether its first release with that CVE beat the first module.
+
+    ``releases`` are ``first_release`` rows. ``status`` is ``released_first``, ``exploited_first`` or
+    ``unreleased``, and ``days_exposed`` counts the UTC days for which there was a module and no release.
+    """
+    offered = listings(catalogs).where(is_cve("reference")).groupBy("reference")
+    status = (
+        "CASE WHEN released_at IS NULL THEN 'unreleased' WHEN released_at <= first_listed_at THEN 'released_first' "
+        "ELSE 'exploited_first' END"
+    )
+    days = day_number("released_at") - day_number(F.least("released_at", "first_listed_at"))
+    return releases.join(offered.agg(F.min("fetched_at").alias("first_listed_at")), "reference").select(
+        "repo_id",
+        "reference",
+        "first_listed_at",
+        "release_name",
+        "released_at",
+        F.expr(status).alias("status"),
+        days.alias("days_exposed"),
+    )

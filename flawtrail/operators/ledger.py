@@ -27,6 +27,24 @@ def with_scan_time(status: DataFrame) -> DataFrame:
     return status.withColumn("scanned_at", F.expr("if(status = 'new', current_timestamp(), first_scanned_at)"))
 
 
+def source_backlog(repos: DataFrame, commits: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each source, how far the runs are behind its export.
+
+    ``pending`` commits are not in the ledger. Those of them that were delivered before the source's last scan are
+    ``overlooked``: a run that only went by a marker or a date would never come back for them.
+    """
+    last_scans = ledger.groupBy("repo_id").agg(F.max("scanned_at").alias("last_scanned_at"))
+    sources = repos.select("repo_id").join(last_scans, "repo_id", "left")
+    exported = commits.select(*COMMIT_KEY, "exported_at").distinct()
+    waiting = exported.join(ledger.select(*COMMIT_KEY).distinct(), COMMIT_KEY, "left_anti")
+    counts = join_skewed(waiting, sources, ["repo_id"]).groupBy("repo_id").agg(
+        F.count("*").alias("pending"),
+        F.expr("count_if(exported_at < last_scanned_at) AS overlooked"),
+        F.min("exported_at").alias("waiting_since"),
+    )
+    return sources.join(counts, "repo_id", "left").fillna(0)
+
+
 @dataclass(frozen=True)
 class Batch:
     """The commits that no run has processed yet.

@@ -43,8 +43,8 @@ def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flaw_origin_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits that wrote the lines which a fix deletes, to date when each flaw came in."""
-    commits, git_refs = read_tables(spark, data_dir, "commits", "git_refs")
-    return origins.flaw_origins(CommitGraph.of(commits), commits, git_refs)
+    commits = read_table(spark, data_dir, "commits")
+    return origins.flaw_origins(CommitGraph.of(commits), commits)
 
 
 def alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

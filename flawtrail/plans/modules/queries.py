@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flawtrail.graph.ancestry import CommitGraph, first_release
 from flawtrail.jobs import modules
 from flawtrail.jobs.publishing import publish_table
-from flawtrail.operators import catalogs, exploits
+from flawtrail.operators import catalogs, exploits, weaknesses
 from flawtrail.sources.tables import read_table, read_tables
 from flawtrail.storage import scratch_folder
 
@@ -58,3 +59,14 @@ def module_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 def exploit_known_at_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sources offered a module for a CVE at the moment a commit mentioned it."""
     return exploits.exploit_known_at_commit(*read_tables(spark, data_dir, "commits", "module_catalogs"))
+
+
+def exposure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how long a module for a CVE was on offer before each repository released its work on that CVE."""
+    commits, git_refs, snapshots = read_tables(spark, data_dir, "commits", "git_refs", "module_catalogs")
+    return exploits.exposure_windows(first_release(CommitGraph.of(commits), commits, git_refs), snapshots)
+
+
+def cve_weakness_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weakness classes (CWE) that commit messages and modules give for each CVE."""
+    return weaknesses.weakness_classes(*read_tables(spark, data_dir, "commits", "module_catalogs"))

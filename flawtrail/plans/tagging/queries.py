@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail.jobs import tagging
 from flawtrail.operators import audits, mining, tags
+from flawtrail.operators import ledger as ledger_operators
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.sources.tables import read_table, read_tables
 from flawtrail.storage import scratch_folder
@@ -14,6 +15,11 @@ def first_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.first_sightings(mining.occurrences(read_table(spark, data_dir, "commits"), "author_date"))
 
 
+def first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first commit in export order that mentions each ID in each repository: its tag, if tagged from scratch."""
+    return tags.first_mentions(mining.occurrences(read_table(spark, data_dir, "commits"), "commit_seq"))
+
+
 def tag_new_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tagging run: tag the first unprocessed commit that mentions each unknown ID."""
     commits, ledger, git_refs = read_tables(spark, data_dir, "commits", "scan_ledger", "git_refs")
@@ -44,3 +50,8 @@ def advance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ID tag points at the first commit that mentions its ID."""
     return audits.audit_tags(*read_tables(spark, data_dir, "commits", "git_refs"))
+
+
+def source_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many commits of each source wait for a run, since when, and how many earlier runs overlooked."""
+    return ledger_operators.source_backlog(*read_tables(spark, data_dir, "repos", "commits", "scan_ledger"))

@@ -70,16 +70,30 @@ def stream_first_sightings(feed: Feed, output_dir: str) -> DataFrame:
 
 
 def stream_alerts(feed: Feed, git_refs: DataFrame, output_dir: str) -> DataFrame:
-    """Log one alert, in the batch that first shows it, when a repository mentions an ID that it has no tag for."""
-    firsts = occurrences(feed.read()).select(*REPO_REFERENCE, "hash").dropDuplicates(REPO_REFERENCE)
-    unknown = without_tag(firsts, tags_of(git_refs))
-    alerts = unknown.select(*REPO_REFERENCE, reference_type("reference").alias("reftype"), "hash")
-    return append_rows(alerts, feed, output_dir)
+    """Log one alert, in the batch that first shows it, when a repository mentions an ID that it has no tag for.
+
+    Dropping duplicates would send every mention of a hot ID to one task, whereas an aggregate combines them
+    first. It notes the first and last batch of each ID, and an ID is new while those are the same.
+    """
+    seen = (
+        occurrences(feed.read())
+        .withColumn("batch", F.current_timestamp())
+        .groupBy(*REPO_REFERENCE)
+        .agg(F.min("hash").alias("hash"), F.expr("min(batch) = max(batch) AS is_new"))
+    )
+    new = seen.where("is_new").select(*REPO_REFERENCE, reference_type("reference").alias("reftype"), "hash")
+    log = live_table(feed, output_dir, new.schema, REPO_REFERENCE)
+
+    def alert(references: DataFrame, batch_id: int) -> None:
+        log.replace(without_tag(references, tags_of(git_refs)), batch_id)
+
+    drain(new.writeStream.outputMode("update").foreachBatch(alert), feed, output_dir)
+    return log.read()
 
 
 def stream_daily_counts(feed: Feed, output_dir: str, late_hours: int = 168) -> DataFrame:
     """Keep mentions and commits per day and reference type, and how many were delivered over ``late_hours`` late."""
-    types = F.transform("mentions.reference", lambda reference: reference_type(reference))
+    types = F.transform("mentions.reference", reference_type)
     is_late = micros_between("committer_date", "exported_at") > late_hours * MICROS_PER_HOUR
     # One row per commit and type, so that commits are counted by a plain sum and no hashes enter the counts' state.
     per_commit = (

@@ -301,7 +301,7 @@ def _awkward_pages() -> list[dict]:
 
 
 def _awkward_catalogs() -> list[dict]:
-    plain = module("CVE-2020-1", "cve_2020_1", "URL-http://www.securityfocus.com/bid/3", None, "")
+    plain = module("CVE-2020-1", "cve_2020_1", "CWE-079", "URL-http://www.securityfocus.com/bid/3", None, "")
     odd = {
         "spaced": module("cve-2021-22", description=f"\n A{NO_BREAK_SPACE}{EM_SPACE}b\t", extra={"deep": [1, None]}),
         "nulls": dict.fromkeys(plain),

@@ -14,7 +14,7 @@ from flawtrail.plans.statements import statement
 from flawtrail.sources.tables import read_table, read_tables
 from tests import made_up
 from tests.compare import assert_matches_sql, rows_of, run_sql
-from tests.made_up import change, commit, ref
+from tests.made_up import change, commit
 
 
 def plain_propagation(edges, seeds, merge, step) -> list[tuple]:
@@ -106,7 +106,7 @@ def test_a_flaw_is_traced_through_a_rename_and_not_into_another_branch(table):
             commit("fix", 30, "CVE-2020-1", change("new.c", [], ["copy(a, b);", "}", "// fast", "old();"]), parents=["other"]),
         ],
     )
-    traced = origins.flaw_origins(CommitGraph.of(commits), commits, table("git_refs", [ref("head", "HEAD", "fix")]))
+    traced = origins.flaw_origins(CommitGraph.of(commits), commits)
     assert rows_of(traced, "reference", "fix_hash", "origin_hash", "lines", "code_lines", "days_latent", "is_earliest") == [
         ("CVE-2020-1", "fix", None, 1, 1, None, False),
         ("CVE-2020-1", "fix", "wrote", 2, 1, 30, True),
@@ -147,7 +147,7 @@ def plain_origins(commits: list[dict], fixes: set[str]) -> Counter:
 def test_origins_match_a_search_of_all_ancestors(history, awkward_dir):
     mentions = run_sql(statement("commit_mentions"), awkward_dir)[1]
     fixes = {name for _, name, _, fpath, _ in mentions if "db" not in (fpath or "").split("/")}
-    traced = set(rows_of(origins.flaw_origins(*history), "repo_id", "fix_hash", "fpath", "origin_hash", "lines"))
+    traced = set(rows_of(origins.flaw_origins(*history[:2]), "repo_id", "fix_hash", "fpath", "origin_hash", "lines"))
     for repo_id in (1, 2, 90817263):
         own = {row["hash"]: row for row in made_up.awkward_tables()["commits"] if row["repo_id"] == repo_id}
         expected = plain_origins(sorted(own.values(), key=lambda row: (row["commit_seq"], row["hash"])), fixes)
