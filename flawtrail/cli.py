@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail import storage
 from flawtrail.jobs import ingest, models, modules, patch_logs, publishing, shards, sightings, tagging
@@ -23,6 +23,10 @@ from flawtrail.streaming.feeds import Feed
 Arguments = argparse.Namespace
 
 
+def _commits(spark: SparkSession, args: Arguments) -> DataFrame:
+    return ingest.ingested_commits(spark, args.ingested) if args.ingested else read_table(spark, args.data, "commits")
+
+
 def convert(spark: SparkSession, args: Arguments) -> None:
     """Turn raw files into new tables of the data folder."""
     repos = read_optional_table(spark, args.data, "repos")
@@ -51,13 +55,14 @@ def ingest_files(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Mine the whole history of every source."""
-    sightings.backfill(*read_tables(spark, args.data, "repos", "commits"), args.output)
+    sightings.backfill(read_table(spark, args.data, "repos"), _commits(spark, args), args.output)
 
 
 def update(spark: SparkSession, args: Arguments) -> None:
     """Mine unprocessed commits and merge them into the history."""
     sightings.update(
-        *read_tables(spark, args.data, "repos", "commits"),
+        read_table(spark, args.data, "repos"),
+        _commits(spark, args),
         args.output,
         stored=read_optional_table(spark, args.data, "stored_sightings"),
         ledger=read_optional_table(spark, args.data, "scan_ledger"),
@@ -69,7 +74,7 @@ def update(spark: SparkSession, args: Arguments) -> None:
 def tag(spark: SparkSession, args: Arguments) -> None:
     """Tag the first commit that mentions each unknown ID, and list the new IDs."""
     tagging.tag_new_references(
-        read_table(spark, args.data, "commits"),
+        _commits(spark, args),
         args.output,
         ledger=read_optional_table(spark, args.data, "scan_ledger"),
         git_refs=read_optional_table(spark, args.data, "git_refs"),
@@ -167,21 +172,25 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("path")
     command("ingest", ingest_files, ["output"]).add_argument("path")
 
-    command("backfill", backfill)
-    command("update", update).add_argument(
+    runs = {action: command(action.__name__, action) for action in (backfill, update, tag)}
+    for options in runs.values():
+        options.add_argument("--ingested", help="take the commits from this output folder of 'ingest'")
+    runs[update].add_argument(
         "--tags",
         choices=[policy.value for policy in TagPolicy],
         default=TagPolicy.LATEST_BATCH.value,
         help="when a new commit takes over an existing tag",
     )
-    command("tag", tag)
     command("compact", compact)
     options = command("rollup", rollup, ["output"]).add_mutually_exclusive_group(required=True)
     options.add_argument("--data", help="roll up the stored sightings of this data folder")
     options.add_argument("--history", help="roll up what the mining runs published in this folder")
     command("patch-logs", mine_logs)
     command("modules", report_modules).add_argument(
-        "--days", type=int, default=catalogs.ALL_TIME, help="look back this far: 1 for today, 7 for this week, 0 for all"
+        "--days",
+        type=int,
+        default=catalogs.ALL_TIME,
+        help=f"look back this far: {catalogs.TODAY} for today, {catalogs.THIS_WEEK} for this week; all by default",
     )
     command("shard", shard)
     command("train", train).add_argument("model", choices=[models.SILENT_FIX, models.EXPLOIT])

@@ -19,7 +19,8 @@ def ingest_commit_files(spark: SparkSession, export_path: str, output_dir: str)
     folder = OutputFolder(spark, output_dir)
     lines = read_commit_lines(spark, export_path)
     accepted = lines.where("reason IS NULL").select("commit.*").dropDuplicates(COMMIT_KEY)
-    rejected = lines.where("reason IS NOT NULL").groupBy("file_path", "line", "reason").agg(F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    rejected = lines.where("reason IS NOT NULL").groupBy("file_path", "line", "reason").agg(copies)
     new_commits = accepted.join(ingested_commits(spark, output_dir), COMMIT_KEY, "left_anti")
     new_rejects = rejected.join(rejected_lines(spark, output_dir), ["file_path", "line"], "left_anti")
     with folder.new_run() as run:

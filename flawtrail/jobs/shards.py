@@ -7,8 +7,7 @@ from flawtrail import storage
 from flawtrail.functions.paths import folder_name, id_shard
 from flawtrail.operators.mining import MENTION_KEY
 from flawtrail.operators.skew import join_skewed
-from flawtrail.session import shuffle_tasks
-from flawtrail.sinks.exports import PLAIN_LOCAL_FILES
+from flawtrail.sinks.exports import PLAIN_LOCAL_FILES, ROWS_PER_FILE, writing_tasks
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.schemas import SHARDED_MENTIONS
 from flawtrail.sources.tables import empty_table
@@ -26,7 +25,7 @@ def _placement(reference: Column) -> dict[str, Column]:
     }
 
 
-def write_shards(mentions: DataFrame, output_dir: str, rows_per_file: int = 2_000_000) -> DataFrame:
+def write_shards(mentions: DataFrame, output_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Publish mentions with one folder per shard, in place of any earlier tree, and return what the tree holds.
 
     A shard is salted by its size, so one with a dominant ID is written by many tasks and a small one by one.
@@ -36,7 +35,7 @@ def write_shards(mentions: DataFrame, output_dir: str, rows_per_file: int = 2_00
     placed = storage.materialize(mentions.withColumns(_placement(F.col("reference"))))
     files = placed.groupBy("shard").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
     salt = F.pmod(F.xxhash64(*MENTION_KEY), F.col("files"))
-    spread = join_skewed(placed, files, ["shard"]).repartition(shuffle_tasks(spark), "shard", salt).drop("files")
+    spread = join_skewed(placed, files, ["shard"]).repartition(writing_tasks(placed), "shard", salt).drop("files")
     with OutputFolder(spark, output_dir).new_run() as run:
         spread.write.options(**PLAIN_LOCAL_FILES).partitionBy("family", "folder").json(run.path("shards"))
     return spark.read.schema(SHARDED_MENTIONS).json(run.path("shards"), recursiveFileLookup=True)

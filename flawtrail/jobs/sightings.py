@@ -74,7 +74,7 @@ def update(
     stop the next run mines the same commits again and nothing is lost or doubled.
     """
     folder = OutputFolder(commits.sparkSession, output_dir)
-    batch = Batch.unprocessed_in(repos, commits, known_ledger(folder, ledger))
+    batch = Batch.unprocessed(commits, known_ledger(folder, ledger), repos)
     earlier = [folder.read_table("history", SIGHTINGS)]
     if stored is not None:
         earlier.append(history.source_history(stored, repos))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators import tags
-from flawtrail.operators.ledger import Batch, ledger_status, with_scan_time
+from flawtrail.operators.ledger import Batch, ledger_rows, ledger_status
 from flawtrail.operators.mining import occurrences
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.sinks.exports import write_text
@@ -74,4 +74,4 @@ def advance_ledger(commits: DataFrame, state_dir: str, *, ledger: DataFrame | No
     folder = OutputFolder(commits.sparkSession, state_dir)
     status = ledger_status(commits, known_ledger(folder, ledger))
     with folder.new_run() as run:
-        return run.write_table("ledger", with_scan_time(status)).drop("scanned_at")
+        return run.write_table("ledger", ledger_rows(status)).drop("scanned_at")

@@ -47,7 +47,7 @@ def suggest_cves(commits: DataFrame, catalogs: DataFrame, places: int = 3, min_s
     Modules with the same text are scored once.
     """
     counts = materialize(_word_counts(commits))
-    cves = counts.select("reference").distinct().count()
+    cves = max(counts.select("reference").distinct().count(), 1)
     holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
     weight = F.expr(f"(1 + ln(count)) * pow(ln({cves + 1} / coalesce(holders, 1)), 2)")
 
@@ -62,7 +62,8 @@ def suggest_cves(commits: DataFrame, catalogs: DataFrame, places: int = 3, min_s
         .select(*MODULE_KEY, F.concat_ws(" ", "name", "description").alias("text"))
         .withColumn("text_id", F.md5("text"))
     )
-    terms = modules.select("text_id", "text").distinct().select("text_id", F.explode(_wording(F.col("text"))).alias("word"))
+    texts = modules.select("text_id", "text").distinct()
+    terms = texts.select("text_id", F.explode(_wording(F.col("text"))).alias("word"))
     one_text = Window.partitionBy("text_id")
     commonest_first = one_text.orderBy(F.desc_nulls_last("holders"), "word")
     square = F.sum(weight * weight)

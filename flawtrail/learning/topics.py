@@ -66,7 +66,7 @@ def _cluster(texts: DataFrame, vocabulary: list[str], topics: int) -> DataFrame:
 
 def _topic_terms(assigned: DataFrame) -> DataFrame:
     """The words that are both frequent in a topic and peculiar to it. Windows hold one row per topic or term."""
-    counts = assigned.select("topic", F.explode(F.array_distinct("terms")).alias("term")).groupBy("topic", "term").count()
+    counts = assigned.selectExpr("topic", "explode(array_distinct(terms)) AS term").groupBy("topic", "term").count()
     salience = F.pow("count", 2) / F.sum("count").over(Window.partitionBy("term"))
     return (
         counts.withColumn("salience", salience)

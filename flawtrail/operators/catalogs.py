@@ -155,5 +155,5 @@ def report_lines(records: DataFrame) -> DataFrame:
 
 def report_paragraph() -> Column:
     """One of the ``report_records`` as text: a line per field, with its padded name, a tab and its value."""
-    lines = (F.concat_ws("\t", F.lit(field.upper().ljust(20)), F.coalesce(field, F.lit(""))) for field in MENTION_FIELDS)
+    lines = (F.concat_ws("", F.lit(f"{field.upper():<20}\t"), field) for field in MENTION_FIELDS)
     return F.concat_ws("\n", *lines, F.lit(""))

@@ -11,20 +11,25 @@ from flawtrail.storage import materialize
 
 
 def ledger_status(commits: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per commit on either side: ``new``, ``done`` or ``gone``, and when it was first scanned."""
-    exported = commits.selectExpr(*COMMIT_KEY, "true AS exported")
+    """One row per commit on either side: ``new``, ``done`` or ``gone``, with its first scan and its delivery."""
+    exported = commits.selectExpr(*COMMIT_KEY, "true AS exported", "exported_at")
     scanned = ledger.selectExpr(*COMMIT_KEY, "false AS exported", "scanned_at")
     status = "CASE WHEN bool_and(exported) THEN 'new' WHEN bool_or(exported) THEN 'done' ELSE 'gone' END"
     return (
         exported.unionByName(scanned, allowMissingColumns=True)
         .groupBy(*COMMIT_KEY)
-        .agg(F.expr(status).alias("status"), F.min("scanned_at").alias("first_scanned_at"))
+        .agg(
+            F.expr(status).alias("status"),
+            F.min("scanned_at").alias("first_scanned_at"),
+            F.min("exported_at").alias("exported_at"),
+        )
     )
 
 
-def with_scan_time(status: DataFrame) -> DataFrame:
-    """Add the ``scanned_at`` to store for each ``ledger_status`` row; new commits are scanned now."""
-    return status.withColumn("scanned_at", F.expr("if(status = 'new', current_timestamp(), first_scanned_at)"))
+def ledger_rows(status: DataFrame) -> DataFrame:
+    """``ledger_status`` rows as they are stored, with a ``scanned_at``; new commits are scanned now."""
+    scanned_at = F.expr("if(status = 'new', current_timestamp(), first_scanned_at)")
+    return status.withColumn("scanned_at", scanned_at).drop("exported_at")
 
 
 def source_backlog(repos: DataFrame, commits: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -49,9 +54,10 @@ def source_backlog(repos: DataFrame, commits: DataFrame, ledger: DataFrame) -> D
 class Batch:
     """The commits that no run has processed yet.
 
-    Diffs are never shuffled to meet the ledger. The keys of a small batch are broadcast, and only its commits are
-    searched. With a large batch all commits are searched and the narrow findings are filtered afterwards.
-    So search ``commits_to_search()`` and pass what was found through ``keep_own()``.
+    Diffs are never shuffled to meet the ledger, and files delivered before the batch's oldest commit are skipped by
+    their statistics. The keys of a small batch are broadcast, so only its commits are searched. With a large batch
+    the narrow findings are filtered afterwards instead. So search ``commits_to_search()`` and pass what was found
+    through ``keep_own()``.
     """
 
     commits: DataFrame
@@ -60,22 +66,18 @@ class Batch:
     is_small: bool
 
     @classmethod
-    def unprocessed(cls, commits: DataFrame, ledger: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> "Batch":
-        """The batch of all commits that the ledger lacks."""
-        return cls._from_status(commits, ledger_status(commits, ledger), broadcast_rows)
-
-    @classmethod
-    def unprocessed_in(
-        cls, repos: DataFrame, commits: DataFrame, ledger: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+    def unprocessed(
+        cls, commits: DataFrame, ledger: DataFrame, repos: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS
     ) -> "Batch":
-        """Likewise for the configured sources only. Other commits stay unprocessed until their source is added."""
-        configured = join_skewed(commits.select(*COMMIT_KEY), repos.select("repo_id"), ["repo_id"], "left_semi")
-        return cls._from_status(commits, ledger_status(configured, ledger), broadcast_rows)
-
-    @classmethod
-    def _from_status(cls, commits: DataFrame, status: DataFrame, broadcast_rows: int) -> "Batch":
-        status = materialize(status)
-        size = status.where("status = 'new'").count()
+        """The commits that the ledger lacks. With ``repos``, those of other sources wait until theirs is added."""
+        keys = commits.select(*COMMIT_KEY, "exported_at")
+        if repos is not None:
+            keys = join_skewed(keys, repos.select("repo_id"), ["repo_id"], "left_semi")
+        status = materialize(ledger_status(keys, ledger))
+        new = status.where("status = 'new'")
+        size, dated, since = new.selectExpr("count(*)", "count(exported_at)", "unix_micros(min(exported_at))").first()
+        if size and dated == size:
+            commits = commits.where(f"exported_at >= timestamp_micros({since})")
         return cls(commits, status, size, is_small=size <= broadcast_rows)
 
     def _keys(self) -> DataFrame:
@@ -93,4 +95,4 @@ class Batch:
 
     def ledger_after(self) -> DataFrame:
         """The ledger with this batch recorded, one row per commit."""
-        return with_scan_time(self.status)
+        return ledger_rows(self.status)

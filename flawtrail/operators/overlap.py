@@ -108,8 +108,10 @@ def _similar_sets(members: DataFrame, threshold: Fraction, tile_rows: int) -> Da
 
     holders = members.groupBy("reference").agg(F.count("*").alias("holders"))
     # An ID with a single holder cannot be shared. These come first in the order, so only their number matters.
-    shareable = join_skewed(members, holders.where("holders > 1"), ["reference"]).withColumn("rarity", -F.col("holders"))
-    ordered = number_within(shareable, ["set_id"], ["rarity", "reference"], "after")
+    shareable = join_skewed(members, holders.where("holders > 1"), ["reference"])
+    # Numbering from the back gives each member the count of those that come ``after`` it.
+    from_the_back = shareable.withColumn("rarity", -F.col("holders"))
+    ordered = number_within(from_the_back, ["set_id"], ["rarity", "reference"], "after")
     fronts = materialize(ordered.where(f"(after + 1) * {whole} >= size * {part}").drop("rarity", "holders"))
     crowds = fronts.groupBy("reference").agg(F.count("*").alias("crowd")).where("crowd > 1")
     candidates = (

@@ -17,4 +17,5 @@ walk AS (
 )
 SELECT w.repo_id, w.hash, fpath, path AS original_path, renames, s.hash AS created_hash, committer_date AS created_at
 FROM (SELECT DISTINCT ON (repo_id, hash, fpath) * FROM walk ORDER BY renames DESC) w
-LEFT JOIN spans s ON s.repo_id = w.repo_id AND new_path = path AND s.commit_seq <= seq AND coalesce(seq < next_seq, true)
+LEFT JOIN spans s ON s.repo_id = w.repo_id AND new_path = path
+    AND s.commit_seq <= seq AND coalesce(seq < next_seq, true)

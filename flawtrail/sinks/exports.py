@@ -4,6 +4,7 @@ An export is a folder of part files whose names follow the row order, so even th
 written by many tasks. With ``named_by``, each value of that expression gets a subfolder ``name=<value>``.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flawtrail.functions.paths import folder_name
-from flawtrail.session import shuffle_tasks
 
 Order = Sequence[Column | str]
 
+ROWS_PER_FILE = 1_000_000
 # On a local disk Hadoop would put a hidden checksum file beside every part. Other file systems ignore this.
 PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -30,12 +31,20 @@ _CSV = {
 }
 
 
+def writing_tasks(stored: DataFrame) -> int:
+    """How many tasks should write stored rows into many folders.
+
+    The cost of small folders lies in opening files, which adaptive execution does not see. So all cores are used as
+    soon as each has a thousand rows, and more tasks only to keep files from growing too large.
+    """
+    rows, cores = stored.count(), stored.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(rows // 1_000, cores), math.ceil(rows / ROWS_PER_FILE))
+
+
 def _ordered_writer(rows: DataFrame, order: Order, named_by: Column | None, columns: Order) -> DataFrameWriter:
     if named_by is None:
         return rows.orderBy(*order).select(*columns).write.options(**PLAIN_LOCAL_FILES)
-    # Opening files, not bytes, is the cost of many small folders, so adaptive coalescing is kept out.
-    tasks = shuffle_tasks(rows.sparkSession)
-    ranges = rows.withColumn(_NAME, folder_name(named_by)).repartitionByRange(tasks, _NAME, *order)
+    ranges = rows.withColumn(_NAME, folder_name(named_by)).repartitionByRange(writing_tasks(rows), _NAME, *order)
     in_order = ranges.sortWithinPartitions(_NAME, *order).select(_NAME, *columns)
     return in_order.write.options(**PLAIN_LOCAL_FILES).partitionBy(_NAME)
 

@@ -24,7 +24,9 @@ def read_history_files(spark: SparkSession, folder: str, repos: DataFrame | None
         return empty_table(spark, STORED_SIGHTINGS)
     # Writers that mix whole numbers with missing values store them as floats, such as -7200.0.
     timezones = ("author_timezone", "committer_timezone")
-    as_written = T.StructType([T.StructField(f.name, T.DoubleType()) if f.name in timezones else f for f in STORED_SIGHTINGS])
+    as_written = T.StructType(
+        [T.StructField(field.name, T.DoubleType()) if field.name in timezones else field for field in STORED_SIGHTINGS]
+    )
     records = spark.read.schema(as_written).json(folder, multiLine=True, pathGlobFilter="*.json", mode="FAILFAST")
     records = records.withColumns(
         {

@@ -19,17 +19,17 @@ from flawtrail.operators.tags import REPO_REFERENCE, tags_of, without_tag
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.schemas import BURSTS, SIGHTINGS
 from flawtrail.streaming.feeds import Feed, drain
-from flawtrail.streaming.live_table import LiveTable
+from flawtrail.streaming.live_table import LiveTable, table_folder
 
 
 def live_table(feed: Feed, output_dir: str, schema: T.StructType, key: Sequence[str]) -> LiveTable:
     """The table that a job keeps under ``output_dir``."""
-    return LiveTable(OutputFolder(feed.spark, f"{output_dir}/table"), schema, key)
+    return LiveTable(OutputFolder(feed.spark, table_folder(output_dir)), schema, key)
 
 
 def append_rows(rows: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
     """Drain a stream into a Parquet table through Spark's file sink, which commits every batch exactly once."""
-    path = f"{output_dir}/table"
+    path = table_folder(output_dir)
     drain(rows.writeStream.format("parquet").option("path", path), feed, output_dir)
     return feed.spark.read.schema(rows.schema).parquet(path)
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,16 @@ _ROWS = "rows"
 _VERSION = "_version"
 
 
+def _parts(folder: OutputFolder) -> list[str]:
+    """The newest full copy and every batch since."""
+    parts = []
+    for run in folder.complete_runs():
+        if storage.exists(folder.spark, run.path(_ROWS)):
+            return [*parts, run.path(_ROWS)]
+        parts.append(run.path(_ROWS + ADDITION))
+    return parts
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A table in which each batch replaces all rows of the keys that it brings.
@@ -31,7 +41,7 @@ class LiveTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as of the last finished batch, or just the keys that occur in ``only``."""
-        rows = self._versions(self._parts())
+        rows = self._versions(_parts(self.folder))
         if only is not None:
             rows = rows.join(only.select(*self.key).distinct(), list(self.key), "left_semi")
         return self._newest(rows).select(*self.schema.names)
@@ -44,9 +54,10 @@ class LiveTable:
             # Stateful operators only commit their state when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        parts = self._parts()
+        parts = _parts(self.folder)
         with self.folder.new_run() as run:
-            versioned = rows.select(*self.schema.names, F.lit(run.number).alias(_VERSION))
+            version = F.lit(run.number).alias(_VERSION, metadata={"key": list(self.key)})
+            versioned = rows.select(*self.schema.names, version)
             if len(parts) < self.fold_after:
                 run.append_table(_ROWS, versioned)
             else:
@@ -57,15 +68,6 @@ class LiveTable:
         """Whether nothing has been written yet."""
         return next(self.folder.complete_runs(), None) is None
 
-    def _parts(self) -> list[str]:
-        """The newest full copy and every batch since."""
-        parts = []
-        for run in self.folder.complete_runs():
-            if storage.exists(self.folder.spark, run.path(_ROWS)):
-                return [*parts, run.path(_ROWS)]
-            parts.append(run.path(_ROWS + ADDITION))
-        return parts
-
     def _versions(self, parts: list[str]) -> DataFrame:
         spark = self.folder.spark
         stored = T.StructType([*self.schema.fields, T.StructField(_VERSION, T.IntegerType())])
@@ -74,3 +76,18 @@ class LiveTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def table_folder(output_dir: str) -> str:
+    """Where a streaming job keeps its table."""
+    return f"{output_dir}/table"
+
+
+def read_stream_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table of any streaming job as of its last finished batch, also while the job is running."""
+    folder = OutputFolder(spark, table_folder(output_dir))
+    parts = _parts(folder)
+    if not parts:
+        return spark.read.parquet(folder.root)
+    *fields, version = spark.read.parquet(parts[0]).schema
+    return LiveTable(folder, T.StructType(fields), version.metadata["key"]).read()

@@ -231,7 +231,8 @@ def _awkward_commits(rng: random.Random) -> list[dict]:
 
 def _awkward_refs(rng: random.Random, commits: list[dict]) -> list[dict]:
     refs = [ref("branch", "lonely", sha("gone"), 77)]
-    names = ["v1.0", "v1.0-rc1", "v2", "v10", "V3", "vNext", "CVE-2020-1", "cve_2021_22", "BID-3", "BID-3 x", "MS08-067"]
+    names = ["v1.0", "v1.0-rc1", "v2", "v10", "V3", "vNext"]
+    names += ["CVE-2020-1", "cve_2021_22", "BID-3", "BID-3 x", "MS08-067"]
     for repo_id in (1, 2, 908, 90817263, 5):
         own = sorted((row for row in commits if row["repo_id"] == repo_id), key=lambda row: row["commit_seq"])
         targets = [row["hash"] for row in own] + [sha("gone")] * 2
@@ -341,7 +342,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "patch_logs": _awkward_pages(),
         "module_catalogs": _awkward_catalogs(),
         "commit_labels": [
-            {"hash": row["hash"], "is_security_fix": rng.choice([True, False, None]), "labelled_at": day(rng.randrange(3))}
+            {**row, "is_security_fix": rng.choice([True, False, None]), "labelled_at": day(rng.randrange(3))}
             for row in rng.choices(commits, k=300)
         ],
     }

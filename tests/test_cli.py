@@ -22,7 +22,8 @@ def test_old_history_is_converted_updated_and_rolled_up(spark, tmp_path):
     data, out, old = tmp_path / "data", tmp_path / "out", tmp_path / "old"
     (data / "commits.parquet").mkdir(parents=True)
     old.mkdir()
-    pq.write_table(arrow_table("commits", [commit("new", 5, "CVE-2020-1 BID-2")]), data / "commits.parquet" / "0.parquet")
+    commits = arrow_table("commits", [commit("new", 5, "CVE-2020-1 BID-2")])
+    pq.write_table(commits, data / "commits.parquet" / "0.parquet")
     (tmp_path / "sources.jsonl").write_text(json.dumps(repo(1)))
     stored = {"hash": "old", "reference": "CVE-2020-1", "project_name": "kit", "author_date": "2020-01-01T00:00:00Z"}
     (old / "vul_sightings_1.json").write_text(json.dumps([stored]))

@@ -104,10 +104,11 @@ FRAGMENTS = st.one_of(
 def test_the_speed_ups_lose_no_match_of_the_plain_grammar(check, fragments):
     folded = str.maketrans("siIk", "ſıİ\N{KELVIN SIGN}")
     texts = [*fragments, *(part.translate(folded) for part in fragments), *map("".join, zip(fragments, fragments[1:]))]
-    check(
-        lambda value: F.when(VULNERABILITY_IDS.may_occur_in(value), VULNERABILITY_IDS.extract(value)).otherwise(F.array()),
-        {sample: PLAIN_GRAMMAR.findall(sample) for sample in texts},
-    )
+
+    def matches(value):
+        return F.when(VULNERABILITY_IDS.may_occur_in(value), VULNERABILITY_IDS.extract(value)).otherwise(F.array())
+
+    check(matches, {sample: PLAIN_GRAMMAR.findall(sample) for sample in texts})
 
 
 def test_very_long_lines_are_searched_to_the_end(check):
@@ -164,7 +165,8 @@ def test_path_helpers(check):
 
 def test_only_well_formed_possible_times_are_read(check):
     noon = datetime(2021, 5, 2, 12)
-    unreadable = dict.fromkeys([None, "", "NaT", "2021-02-30T00:00:00Z", "2021-05-02T12:00:00", "2021-05-02T12:00:00Z\n"])
+    texts = [None, "", "NaT", "2021-02-30T00:00:00Z", "2021-05-02T12:00:00", "2021-05-02T12:00:00Z\n"]
+    unreadable = dict.fromkeys(texts)
     check(dates.parse_iso_instant, {"2021-05-02T12:00:00.000Z": noon, "2021-05-02T17:30:00+05:30": noon, **unreadable})
     check(dates.parse_spaced_instant, {"2021-05-02 07:00:00 -0500": noon, "2021-05-02 25:00:00 +0000": None})
     check(dates.parse_day, {"2021-05-02": datetime(2021, 5, 2), "2021-5-2": None, "2021-02-29": None})
@@ -183,6 +185,7 @@ def test_white_space(check):
 
 
 def test_only_one_complete_json_value_is_parsed(check):
-    damaged = dict.fromkeys(['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}{}', "{'a': 1}", '{"a": 1, "b": tru}', "[]", ""])
+    texts = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}{}', "{'a': 1}", '{"a": 1, "b": tru}', "[]", ""]
+    damaged = dict.fromkeys(texts)
     record = T.StructType().add("a", "integer").add("b", "boolean")
     check(lambda value: text.parse_whole_json(value, record)["a"], {' {"a": 1, "c": []}\n': 1, **damaged})

@@ -96,18 +96,19 @@ def test_rank_is_the_same_without_broadcasts(spark, awkward_dir):
 
 
 def test_a_flaw_is_traced_through_a_rename_and_not_into_another_branch(table):
-    commits = table(
-        "commits",
-        [
-            commit("wrote", 0, "Start", change("old.c", ["copy(a, b);", "}", "// fast"], kind="ADD")),
-            commit("moved", 1, "Move", change("new.c", ["  copy(a,  b);"], ["copy(a, b);"], "RENAME", "old.c"), parents=["wrote"]),
-            commit("elsewhere", 2, "Try", change("new.c", ["copy(a, b);"]), parents=["moved"]),
-            commit("other", 3, "Add", change("other.c", ["copy(a, b);"], kind="ADD"), parents=["moved"]),
-            commit("fix", 30, "CVE-2020-1", change("new.c", [], ["copy(a, b);", "}", "// fast", "old();"]), parents=["other"]),
-        ],
-    )
+    flaw = "copy(a, b);"
+    reindented = change("new.c", ["  copy(a,  b);"], [flaw], "RENAME", "old.c")
+    rows = [
+        commit("wrote", 0, "Start", change("old.c", [flaw, "}", "// fast"], kind="ADD")),
+        commit("moved", 1, "Move", reindented, parents=["wrote"]),
+        commit("elsewhere", 2, "Try", change("new.c", [flaw]), parents=["moved"]),
+        commit("other", 3, "Add", change("other.c", [flaw], kind="ADD"), parents=["moved"]),
+        commit("fix", 30, "CVE-2020-1", change("new.c", [], [flaw, "}", "// fast", "old();"]), parents=["other"]),
+    ]
+    commits = table("commits", rows)
     traced = origins.flaw_origins(CommitGraph.of(commits), commits)
-    assert rows_of(traced, "reference", "fix_hash", "origin_hash", "lines", "code_lines", "days_latent", "is_earliest") == [
+    columns = "reference", "fix_hash", "origin_hash", "lines", "code_lines", "days_latent", "is_earliest"
+    assert rows_of(traced, *columns) == [
         ("CVE-2020-1", "fix", None, 1, 1, None, False),
         ("CVE-2020-1", "fix", "wrote", 2, 1, 30, True),
     ]

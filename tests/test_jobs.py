@@ -12,6 +12,7 @@ from flawtrail.operators import history, mining
 from flawtrail.operators.ledger import Batch
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.plans.statements import statement
+from flawtrail.sinks import exports
 from flawtrail.sinks.exports import read_csv_export, read_json_export
 from flawtrail.sinks.output_folder import OutputFolder, Run
 from flawtrail.sources.schemas import SIGHTINGS
@@ -46,6 +47,12 @@ def out(spark, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def small_files(monkeypatch):
+    """Spread even a few rows over several tasks and files, as happens to a large source."""
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 10)
+
+
 @pytest.fixture
 def stopped_at_the_ledger(monkeypatch):
     """Run a job that fails when it comes to write the ledger, and return what it had written by then."""
@@ -67,7 +74,7 @@ def stopped_at_the_ledger(monkeypatch):
     return run
 
 
-def test_backfill_exports_read_back_intact_and_in_order(spark, awkward_dir, out):
+def test_backfill_exports_read_back_intact_and_in_order(spark, awkward_dir, out, small_files):
     repos, commits = read_tables(spark, awkward_dir, "repos", "commits")
     found = sightings.backfill(repos, commits, out.root)
     to_the_second = rows_of(found.withColumn("committer_date", F.date_trunc("second", "committer_date")))
@@ -108,7 +115,8 @@ def test_update_survives_a_stop_and_a_rerun(spark, awkward_dir, out, stopped_at_
 def test_update_after_backfill_takes_late_commits_and_new_sources(table, out):
     early = [commit("b", 5, "BID-1"), commit("x", 0, "BID-9", repo_id=2)]
     sightings.backfill(table("repos", [repo(1)]), table("commits", early), out.root)
-    merged = sightings.update(table("repos", [repo(1), repo(2)]), table("commits", [*early, commit("a", 1, "BID-1")]), out.root)
+    commits = table("commits", [*early, commit("a", 1, "BID-1")])
+    merged = sightings.update(table("repos", [repo(1), repo(2)]), commits, out.root)
     assert rows_of(merged, "hash") == [("a",), ("b",), ("x",)]
     assert rows_of(out.read_table("new_sightings"), "hash") == [("a",), ("x",)]
     assert rows_of(out.read_table("tags")) == [(1, "BID-1", "a", "b", "moved"), (2, "BID-9", "x", None, "inserted")]
@@ -131,7 +139,8 @@ def test_compaction_writes_one_history_and_drops_nothing_the_second_time(table,
     ]
     for _ in range(2):
         report = sightings.compact(table("repos", [repo(1)]), table("stored_sightings", stored), out.root)
-        assert rows_of(report, "action", "records", "kept") == [("folded", 1, 1), ("ignored", 1, None), ("rewritten", 2, 1)]
+        files = rows_of(report, "action", "records", "kept")
+        assert files == [("folded", 1, 1), ("ignored", 1, None), ("rewritten", 2, 1)]
         written = json_rows(out.current("history_json") + "/name=vul_sightings_1")
         assert [(row["reference"], row["branches"]) for row in written] == [("BID-2", ["main"]), ("BID-1", ["first"])]
 
@@ -153,7 +162,8 @@ def test_tagging_lists_new_ids_once_even_after_a_stop(table, out, stopped_at_the
 
 
 @pytest.mark.parametrize(
-    ("policy", "final"), [(TagPolicy.KEEP_EXISTING, "middle"), (TagPolicy.EARLIEST, "early"), (TagPolicy.LATEST_BATCH, "late")]
+    ("policy", "final"),
+    [(TagPolicy.KEEP_EXISTING, "middle"), (TagPolicy.EARLIEST, "early"), (TagPolicy.LATEST_BATCH, "late")],
 )
 def test_tag_policies_over_batches_that_arrive_out_of_order(table, out, policy, final):
     arrivals = [commit("middle", 5, "BID-1"), commit("early", 1, "BID-1"), commit("late", 9, "BID-1")]
@@ -174,7 +184,8 @@ def test_ingest_quarantines_damaged_lines_and_adds_nothing_twice(spark, tmp_path
     assert rows_of(mining.mentions(first, "msg"), "reference", "msg") == [("BID-1", "größe\n")]
 
     (export / "2.jsonl").write_text('{"repo_id": 1, "hash": "b"}\n' + whole)
-    assert rows_of(ingest.ingest_commit_files(spark, str(export), out.root), "hash", "commit_seq") == [("a", 1), ("b", None)]
+    second = ingest.ingest_commit_files(spark, str(export), out.root)
+    assert rows_of(second, "hash", "commit_seq") == [("a", 1), ("b", None)]
     rejected = rows_of(ingest.rejected_lines(spark, out.root), "line", "copies")
     assert dict(rejected) == {line: damaged.count(line) for line in damaged}
     assert out.superseded_runs() == []
@@ -220,7 +231,7 @@ def test_the_report_looks_back_but_the_export_holds_everything(table, out, days,
     assert rows_of(out.read_table("problem_counts")) == [(1, False, 1, 0), (2, True, 0, 0)]
 
 
-def test_a_lookup_reads_one_shard_and_a_rerun_leaves_no_stale_one(spark, table, out):
+def test_a_lookup_reads_one_shard_and_a_rerun_leaves_no_stale_one(spark, table, out, small_files):
     hot = [commit(f"h{number}", number, "CVE-2020-1") for number in range(40)]
     commits = table("commits", [*hot, commit("a", 0, "CVE-2020-2 BID-７０1 BID1, 234")])
     shards.write_shards(mining.mentions(commits), out.root, rows_per_file=10)

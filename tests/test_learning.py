@@ -46,7 +46,8 @@ def test_exploits_are_predicted_for_later_cves(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "labelled"), [(queries.silent_fix_classifier, "labelled_commits"), (queries.exploit_likelihood, "labelled_cves")]
+    ("query", "labelled"),
+    [(queries.silent_fix_classifier, "labelled_commits"), (queries.exploit_likelihood, "labelled_cves")],
 )
 def test_every_example_has_its_label_and_a_score(spark, awkward_dir, query, labelled):
     scores = query(spark, awkward_dir)
@@ -72,7 +73,8 @@ def test_a_cve_is_described_only_by_its_early_commits_outside_publishers(table):
     early = [commit("a", 0, "Fix CVE-2020-1"), commit("b", 30, "Harden CVE-2020-1")]
     unseen = [commit("c", 31, "Exploit CVE-2020-1"), commit("d", -5, "Module CVE-2020-1", repo_id=2), early[0]]
     alone, both, with_unseen = (
-        rows_of(examples.exploit_examples(table("commits", rows), catalogs)) for rows in (early[:1], early, early + unseen)
+        rows_of(examples.exploit_examples(table("commits", rows), catalogs))
+        for rows in (early[:1], early, early + unseen)
     )
     assert alone != both == with_unseen
 
@@ -105,6 +107,7 @@ def test_skipping_common_words_loses_no_suggestion(table):
     assert [row[2] for row in unpruned] == [1, 2, 3] * 40
     assert pruned == [row for row in unpruned if row[4] >= 0.6]
     assert 0 < len(pruned) < len(unpruned)
+    assert suggestions.suggest_cves(commits.limit(0), catalogs).isEmpty()
 
 
 def test_topics_recover_the_flaw_classes_that_module_keys_name(spark, data_dir, tmp_path):

@@ -6,7 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from flawtrail import storage
+from flawtrail.operators.ledger import Batch
+from flawtrail.operators.mining import occurrences
 from flawtrail.plans.catalog import all_queries
+from flawtrail.sources.tables import read_tables
 
 QUERIES = all_queries()
 
@@ -48,6 +51,14 @@ def test_mining_reads_added_lines_once_and_deleted_lines_never(plan_of, name):
     assert "deleted:" not in read
 
 
+def test_an_incremental_run_pushes_its_oldest_delivery_into_the_scan(spark, awkward_dir, settings):
+    batch = Batch.unprocessed(*read_tables(spark, awkward_dir, "commits", "scan_ledger"))
+    with settings({"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(occurrences(batch.commits_to_search()))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(exported_at", plan)
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_a_catalog_is_parsed_once(plan_of):
     assert plan_of("module_records").count("from_json") == 1
 

@@ -23,8 +23,8 @@ def frame(spark, rows):
 
 def test_first_per_key_can_put_nulls_last(frame, rows):
     first = skew.first_per_key(frame, ["key"], [*skew.nulls_last("value"), "position"], size=F.count("*"))
-    groups = {key: [row for row in rows if row[0] == key] for key in ("hot", "cold", None)}
-    expected = [(*next(row for row in group if row[2] == min(r[2] or 0 for r in group)), len(group)) for group in groups.values()]
+    groups = [[row for row in rows if row[0] == key] for key in ("hot", "cold", None)]
+    expected = [(*min(group, key=lambda row: (row[2] is None, row[2], row[1])), len(group)) for group in groups]
     assert rows_of(first) == in_order(expected)
 
 
@@ -65,7 +65,8 @@ def test_null_keys_match_each_other(frame, rows):
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings):
-    facts = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "md5(string(id)) AS load")
+    numbers = spark.range(0, 200_000, numPartitions=8)
+    facts = numbers.selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "md5(string(id)) AS load")
     totals = facts.groupBy("key").count()
 
     def final_plan(joined) -> str:

@@ -116,7 +116,8 @@ def test_git_output_becomes_commits_and_refs(spark, table, git, tmp_path):
     assert headers[0][2:] == ("Start\n\nSee CVE-2020-1", [], False)
     assert headers[-1][2:] == ("Merge", [hashes["Delete"], hashes["Rename"]], True)
     people = ["author.name", "author_date", "author_timezone", "committer.email", "committer_timezone", "project_name"]
-    assert set(rows_of(commits, *people)) == {("Vale, Ada", datetime(2021, 5, 2, 12), -19800, "bo@mail.example", 12600, "42")}
+    noon = datetime(2021, 5, 2, 12)
+    assert set(rows_of(commits, *people)) == {("Vale, Ada", noon, -19800, "bo@mail.example", 12600, "42")}
 
     assert rows_of(commits.selectExpr("inline(modifications)"), "change_type", "old_path", "new_path") == [
         ("ADD", None, "a b.c"),

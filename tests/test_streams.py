@@ -14,7 +14,7 @@ from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.tables import read_table, read_tables
 from flawtrail.streaming import catalogs, commits
 from flawtrail.streaming.feeds import Feed, replay
-from flawtrail.streaming.live_table import LiveTable
+from flawtrail.streaming.live_table import LiveTable, read_stream_table
 from tests import made_up
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.made_up import catalog, commit, day, module, naive, ref
@@ -47,7 +47,13 @@ def catalog_feed(spark, tmp_path_factory) -> Feed:
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_sightings", "stream_history_merge", "stream_first_sighting", "stream_daily_counts", "stream_reference_bursts"],
+    [
+        "stream_sightings",
+        "stream_history_merge",
+        "stream_first_sighting",
+        "stream_daily_counts",
+        "stream_reference_bursts",
+    ],
 )
 def test_a_stream_resumes_after_a_crash_without_loss_or_doubles(spark, awkward_dir, feed, tmp_path, name):
     repos, stored = read_tables(spark, awkward_dir, "repos", "stored_sightings")
@@ -64,7 +70,8 @@ def test_a_stream_resumes_after_a_crash_without_loss_or_doubles(spark, awkward_d
     job()
     crash_before_the_last_commit(output)
     deliver(feed, rows[150:])
-    assert_matches_sql(job(), statement(name), awkward_dir)
+    job()
+    assert_matches_sql(read_stream_table(spark, output), statement(name), awkward_dir)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -93,9 +100,8 @@ def test_an_alert_is_raised_once_and_never_changed(table, feed, tmp_path):
 
 def test_alerts_cover_exactly_the_untagged_mentions(spark, awkward_dir):
     alerts = queries.stream_new_reference_alerts(spark, awkward_dir)
-    untagged = f"""
-        FROM ({statement("commit_mentions")})
-        ANTI JOIN (SELECT repo_id, ref_name AS reference FROM git_refs WHERE ref_type = 'tag') USING (repo_id, reference)"""
+    tags = "SELECT repo_id, ref_name AS reference FROM git_refs WHERE ref_type = 'tag'"
+    untagged = f"FROM ({statement('commit_mentions')}) ANTI JOIN ({tags}) USING (repo_id, reference)"
     assert_matches_sql(alerts.drop("hash"), f"SELECT DISTINCT repo_id, reference, reftype {untagged}", awkward_dir)
     assert set(rows_of(alerts)) <= set(run_sql(f"SELECT repo_id, reference, reftype, hash {untagged}", awkward_dir)[1])
 
