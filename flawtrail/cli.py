@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail import storage
-from flawtrail.jobs import ingest, models, modules, patch_logs, publishing, shards, sightings, tagging
+from flawtrail.jobs import ingest, mention_index, models, modules, patch_logs, publishing, shards, sightings, tagging
 from flawtrail.operators import catalogs, history, mining
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.plans.catalog import all_queries
@@ -53,6 +53,11 @@ def ingest_files(spark: SparkSession, args: Arguments) -> None:
     ingest.ingest_commit_files(spark, args.path, args.output)
 
 
+def index(spark: SparkSession, args: Arguments) -> None:
+    """Store the findings of a data folder, so that queries need not search its diffs again."""
+    mention_index.update_index(spark, args.data)
+
+
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Mine the whole history of every source."""
     sightings.backfill(read_table(spark, args.data, "repos"), _commits(spark, args), args.output)
@@ -107,7 +112,7 @@ def report_modules(spark: SparkSession, args: Arguments) -> None:
 
 def shard(spark: SparkSession, args: Arguments) -> None:
     """Write all mentions into a tree sharded by ID."""
-    shards.write_shards(mining.mentions(read_table(spark, args.data, "commits")), args.output)
+    shards.write_shards(mining.mentions(mention_index.read_findings(spark, args.data)), args.output)
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
@@ -171,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("kind", choices=["sources", "git", "history", "patch-logs", "catalogs"])
     options.add_argument("path")
     command("ingest", ingest_files, ["output"]).add_argument("path")
+    command("index", index, ["data"])
 
     runs = {action: command(action.__name__, action) for action in (backfill, update, tag)}
     for options in runs.values():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flawtrail.functions.dates import seconds_between
 from flawtrail.graph.propagation import ANY_BIT, BLOCK_NODES, LARGEST, SMALLEST, Merge, propagate
-from flawtrail.operators.mining import COMMIT_KEY, occurrences
+from flawtrail.operators.mining import COMMIT_KEY
 from flawtrail.operators.skew import first_per_key, join_skewed, number_rows, with_running
 from flawtrail.operators.tags import REPO_REFERENCE
 from flawtrail.storage import materialize
@@ -95,29 +95,28 @@ def _landings(graph: CommitGraph, heads: DataFrame) -> DataFrame:
     return graph.to_ancestors(_seeds(main_line, "node")).selectExpr("node", "value AS landing")
 
 
-def mainline_landing(graph: CommitGraph, commits: DataFrame, git_refs: DataFrame) -> DataFrame:
+def mainline_landing(graph: CommitGraph, found: DataFrame, git_refs: DataFrame) -> DataFrame:
     """When, and through which commit, each ID-mentioning commit reached HEAD's chain of first parents."""
     graph = graph.with_edges(materialize(graph.edges))
-    mentioning = graph.nodes.join(occurrences(commits).select(*COMMIT_KEY).distinct(), COMMIT_KEY)
+    mentioning = graph.nodes.join(found.select(*COMMIT_KEY).distinct(), COMMIT_KEY)
     landed = mentioning.join(_landings(graph, _heads(graph, git_refs)), "node", "left")
     targets = graph.nodes.selectExpr("node AS landing", "hash AS landing_hash", "committer_date AS landed_at")
     wait = seconds_between("committer_date", "landed_at").alias("wait_seconds")
     return join_skewed(landed, targets, ["landing"], "left").select(*COMMIT_KEY, "landing_hash", "landed_at", wait)
 
 
-def _mention_nodes(graph: CommitGraph, commits: DataFrame) -> DataFrame:
-    found = occurrences(commits).select(*COMMIT_KEY, "reference").distinct()
-    return graph.locate(found).select("repo_id", "reference", "node")
+def _mention_nodes(graph: CommitGraph, found: DataFrame) -> DataFrame:
+    return graph.locate(found.select(*COMMIT_KEY, "reference").distinct()).select(*REPO_REFERENCE, "node")
 
 
-def first_release(graph: CommitGraph, commits: DataFrame, git_refs: DataFrame) -> DataFrame:
+def first_release(graph: CommitGraph, found: DataFrame, git_refs: DataFrame) -> DataFrame:
     """For each repository and ID, the earliest ``v<digit>...`` tag that contains a commit mentioning the ID."""
     tagged = join_skewed(git_refs.where(_IS_RELEASE), graph.nodes, COMMIT_KEY)
     releases, _ = number_rows(tagged, ["repo_id", "commit_seq", "ref_name"], "release")
     earliest = F.min("release").alias("release")
     containing = graph.to_ancestors(_seeds(releases.groupBy("node").agg(earliest), "release"))
     firsts = (
-        join_skewed(_mention_nodes(graph, commits), containing.selectExpr("node", "value AS release"), ["node"], "left")
+        join_skewed(_mention_nodes(graph, found), containing.selectExpr("node", "value AS release"), ["node"], "left")
         .groupBy("repo_id", "reference")
         .agg(earliest)
     )
@@ -167,7 +166,7 @@ def _set_bits(words: DataFrame) -> DataFrame:
     return bits.where("bit_get(value, bit) = 1")
 
 
-def branch_reference_gaps(graph: CommitGraph, commits: DataFrame, git_refs: DataFrame) -> DataFrame:
+def branch_reference_gaps(graph: CommitGraph, found: DataFrame, git_refs: DataFrame) -> DataFrame:
     """For every branch, how many IDs it holds, how many of HEAD's it lacks, and how many only it has.
 
     The IDs that had landed by a branch's base are a running count along the main line. Only its commits off the
@@ -178,9 +177,9 @@ def branch_reference_gaps(graph: CommitGraph, commits: DataFrame, git_refs: Data
     branches = refs.where("ref_type = 'branch'")
     heads = first_per_key(refs.dropna(), ["repo_id"], [F.expr("ref_type <> 'head'"), -F.col("node")])
     reach = Reach.of(graph, branches, heads)
-    found = materialize(_mention_nodes(graph, commits))
+    named = materialize(_mention_nodes(graph, found))
     first_landing = F.min("landing").alias("landing")
-    landed = materialize(join_skewed(found, reach.landings, ["node"]).groupBy(*REPO_REFERENCE).agg(first_landing))
+    landed = materialize(join_skewed(named, reach.landings, ["node"]).groupBy(*REPO_REFERENCE).agg(first_landing))
 
     timeline = landed.selectExpr("repo_id", "landing AS base", "1 AS gained").unionByName(
         reach.tips.selectExpr("repo_id", "base", "0 AS gained")
@@ -194,7 +193,7 @@ def branch_reference_gaps(graph: CommitGraph, commits: DataFrame, git_refs: Data
         order=["base"],
         bucket=F.expr(f"base div {graph.block_nodes}"),
     )
-    words = join_skewed(found, reach.side, ["node"]).groupBy(*REPO_REFERENCE, "channel")
+    words = join_skewed(named, reach.side, ["node"]).groupBy(*REPO_REFERENCE, "channel")
     side_ids = _set_bits(join_skewed(words.agg(F.bit_or("value").alias("value")), landed, REPO_REFERENCE, "left"))
     beyond_base = (
         join_skewed(side_ids, reach.tips.select(*_TIP, "base"), _TIP)

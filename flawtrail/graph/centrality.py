@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawtrail.operators.mining import occurrences
 from flawtrail.operators.skew import BROADCAST_ROWS, join_skewed
 from flawtrail.storage import materialize
 
@@ -11,7 +10,7 @@ _STEPS_PER_TABLE = 5
 
 
 def reference_rank(
-    commits: DataFrame, iterations: int = 20, damping: float = 0.85, broadcast_rows: int = BROADCAST_ROWS
+    found: DataFrame, iterations: int = 20, damping: float = 0.85, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Each ID's ``score`` after a fixed number of iterations from equal scores, and its ``repo_count``.
 
@@ -19,7 +18,7 @@ def reference_rank(
     iteration earlier, those on the IDs' before, and so on. Only that half of each iteration is computed. Scores
     are broadcast while their side is small, and joined with hot nodes split beyond that.
     """
-    edges = materialize(occurrences(commits).select("repo_id", "reference").distinct())
+    edges = materialize(found.select("repo_id", "reference").distinct())
     sizes = edges.agg(*(F.count_distinct(side).alias(side) for side in edges.columns)).first().asDict()
     nodes = max(sum(sizes.values()), 1)
     side, other = ("reference", "repo_id") if iterations % 2 == 0 else ("repo_id", "reference")

@@ -7,18 +7,18 @@ from flawtrail.functions.ids import is_cve
 from flawtrail.functions.paths import is_index_file
 from flawtrail.graph.components import connected_components, with_root
 from flawtrail.operators.exploits import current_listings
-from flawtrail.operators.mining import COMMIT_KEY, occurrences
+from flawtrail.operators.mining import COMMIT_KEY
 from flawtrail.operators.skew import first_per_key, join_skewed
 from flawtrail.storage import materialize
 
 
-def alias_clusters(commits: DataFrame, catalogs: DataFrame) -> DataFrame:
+def alias_clusters(found: DataFrame, catalogs: DataFrame) -> DataFrame:
     """Group the IDs that stand for one vulnerability, and name each group by its smallest CVE or member.
 
     IDs are linked when one message, file change or current module names them beside at most one CVE. Index files
     link nothing. Each such list, which came from one input row, is tied to its smallest member and not in pairs.
     """
-    in_commits = occurrences(commits).select(
+    in_commits = found.select(
         F.col("hash").alias("owner"), F.col("fpath").alias("part"), ~is_index_file("fpath"), "reference"
     )
     in_modules = current_listings(catalogs).selectExpr("concat('source ', repo_id)", "module_key", "true", "reference")
@@ -65,7 +65,7 @@ def developer_identities(commits: DataFrame) -> DataFrame:
     return join_skewed(members, persons, ["root"]).drop("node", "root")
 
 
-def fork_families(commits: DataFrame) -> DataFrame:
+def fork_families(found: DataFrame, commits: DataFrame) -> DataFrame:
     """Group repositories that share commits into families, with the IDs that each lacks and a relative has."""
     held = materialize(commits.select(*COMMIT_KEY).distinct())
     shared = held.groupBy("hash").agg(F.min("repo_id").alias("relative"), F.count("*").alias("holders"))
@@ -77,16 +77,15 @@ def fork_families(commits: DataFrame) -> DataFrame:
     members = with_root(repos, roots, "repo_id").withColumnRenamed("root", "family_id")
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
     members = materialize(join_skewed(members, sizes, ["family_id"]))
-    missing = _missing_ids(commits, members.where("family_size > 1").drop("shared_commits"))
+    missing = _missing_ids(found, members.where("family_size > 1").drop("shared_commits"))
     return members.join(missing, "repo_id", "left").selectExpr(
         "repo_id", "family_id", "family_size", "shared_commits", "coalesce(missing_ids, array()) AS missing_ids"
     )
 
 
-def _missing_ids(commits: DataFrame, members: DataFrame) -> DataFrame:
+def _missing_ids(found: DataFrame, members: DataFrame) -> DataFrame:
     """The IDs that each member lacks. Only IDs that some relative lacks are joined to the members."""
-    found = occurrences(commits).select("repo_id", "reference").distinct()
-    own = materialize(join_skewed(found, members, ["repo_id"]))
+    own = materialize(join_skewed(found.select("repo_id", "reference").distinct(), members, ["repo_id"]))
     uneven = own.groupBy("family_id", "family_size", "reference").count().where("count < family_size")
     expected = join_skewed(uneven.select("family_id", "reference"), members.drop("family_size"), ["family_id"])
     lacking = expected.join(own, ["repo_id", "reference"], "left_anti")

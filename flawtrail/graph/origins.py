@@ -13,7 +13,7 @@ from flawtrail.functions.paths import is_index_file
 from flawtrail.graph.ancestry import CommitGraph, Reach
 from flawtrail.graph.renames import with_file_origin
 from flawtrail.operators.diffs import diff_lines
-from flawtrail.operators.mining import COMMIT_KEY, occurrences
+from flawtrail.operators.mining import COMMIT_KEY
 from flawtrail.operators.skew import first_per_key, join_skewed, with_running
 from flawtrail.storage import materialize
 
@@ -90,15 +90,14 @@ def _blame(events: DataFrame, graph: CommitGraph, heads: DataFrame) -> DataFrame
     )
 
 
-def flaw_origins(graph: CommitGraph, commits: DataFrame) -> DataFrame:
+def flaw_origins(graph: CommitGraph, found: DataFrame, commits: DataFrame) -> DataFrame:
     """One row per ID, commit that mentions it, file, and commit that wrote ``lines`` deleted from that file.
 
     ``code_lines`` are those that are neither comments nor notes of an ID, and so the strong evidence.
     ``is_earliest`` marks the origin that dates the flaw: the fix's oldest one with code lines, or else its oldest.
     Lines that no exported ancestor wrote are counted in a row without an origin. Index files are left out.
     """
-    found = occurrences(commits).where(~is_index_file("fpath"))
-    fixes = materialize(found.select(*COMMIT_KEY, "reference").distinct())
+    fixes = materialize(found.where(~is_index_file("fpath")).select(*COMMIT_KEY, "reference").distinct())
     events = with_file_origin(materialize(_line_events(commits, fixes)), commits, graph.block_nodes)
     events = materialize(join_skewed(events.drop("commit_seq"), graph.nodes, COMMIT_KEY))
     erased = events.where("NOT is_write").withColumnsRenamed({"node": "fix", "committer_date": "fixed_at"})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawtrail.graph.propagation import BLOCK_NODES, LARGEST, propagate
-from flawtrail.operators.mining import ADDED_LINES, COMMIT_KEY, occurrences
+from flawtrail.operators.mining import COMMIT_KEY, in_files
 from flawtrail.operators.skew import join_skewed, number_rows, with_running
 from flawtrail.storage import materialize
 
@@ -78,8 +78,7 @@ def with_file_origin(rows: DataFrame, commits: DataFrame, block_nodes: int = BLO
     )
 
 
-def file_lineage(commits: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
+def file_lineage(found: DataFrame, commits: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
     """For each file that gains an ID in a commit: its first name, its renames, and the commit that created it."""
-    found = occurrences(commits, "commit_seq", places=ADDED_LINES).where("fpath IS NOT NULL")
-    gains = materialize(found.select(*COMMIT_KEY, "fpath", "commit_seq").distinct())
+    gains = materialize(in_files(found).select(*COMMIT_KEY, "fpath", "commit_seq").distinct())
     return with_file_origin(gains, commits, block_nodes).drop("commit_seq")

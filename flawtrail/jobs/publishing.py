@@ -28,7 +28,7 @@ def export_rollup(sightings: DataFrame, output_dir: str) -> DataFrame:
     return rolled
 
 
-def summarize_months(commits: DataFrame, output_dir: str) -> DataFrame:
+def summarize_months(found: DataFrame, output_dir: str) -> DataFrame:
     """Write ``monthly_sketches``, and return the estimates by month, year and in total that they alone give."""
-    sketches = publish_table(estimates.monthly_sketches(commits), output_dir, "monthly_sketches")
+    sketches = publish_table(estimates.monthly_sketches(found), output_dir, "monthly_sketches")
     return estimates.period_estimates(sketches)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators import tags
 from flawtrail.operators.ledger import Batch, ledger_rows, ledger_status
-from flawtrail.operators.mining import occurrences
+from flawtrail.operators.mining import findings
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.sinks.exports import write_text
 from flawtrail.sinks.output_folder import OutputFolder
@@ -35,7 +35,7 @@ def tag_new_references(
     folder = OutputFolder(commits.sparkSession, state_dir)
     batch = Batch.unprocessed(commits, known_ledger(folder, ledger))
     known = known_tags(folder, git_refs)
-    found = batch.keep_own(occurrences(batch.commits_to_search(), "commit_seq"))
+    found = batch.keep_own(findings(batch.commits_to_search()))
     with folder.new_run() as run:
         new = run.write_table("new_tags", tags.without_tag(tags.first_mentions(found), known))
         all_tags = known.unionByName(new.selectExpr("repo_id", "reference AS ref_name", "hash"))
@@ -64,7 +64,7 @@ def upsert_first_sightings(
     """
     folder = OutputFolder(commits.sparkSession, state_dir)
     batch = Batch.unprocessed(commits, known_ledger(folder, ledger))
-    found = batch.keep_own(occurrences(batch.commits_to_search(), "author_date"))
+    found = batch.keep_own(findings(batch.commits_to_search()))
     with folder.new_run() as run:
         return run.write_table("tags", tags.upsert_tags(known_tags(folder, git_refs), found, commits, policy))
 

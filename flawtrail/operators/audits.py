@@ -47,18 +47,18 @@ def near_misses(commits: DataFrame) -> DataFrame:
     )
 
 
-def audit_tags(commits: DataFrame, git_refs: DataFrame) -> DataFrame:
+def audit_tags(found: DataFrame, commits: DataFrame, git_refs: DataFrame) -> DataFrame:
     """Whether each tag named like an ID points at the first commit that mentions that ID.
 
     ``status`` is ``dangling`` (no such commit), ``not_mentioned``, ``not_first`` or ``ok``.
     """
     name = F.col("ref_name")
     tags = tags_of(git_refs).where(is_id(name)).withColumn("reference", normalize_id(name))
-    found = materialize(occurrences(commits, "commit_seq").select(*COMMIT_KEY, "reference", "commit_seq").distinct())
+    named = materialize(found.select(*COMMIT_KEY, "reference", "commit_seq").distinct())
     lookups = [
         (commits.selectExpr(*COMMIT_KEY, "true AS present").distinct(), COMMIT_KEY),
-        (found.selectExpr(*COMMIT_KEY, "reference", "true AS mentioned"), [*COMMIT_KEY, "reference"]),
-        (first_mentions(found).selectExpr(*REPO_REFERENCE, "hash AS expected_hash"), REPO_REFERENCE),
+        (named.selectExpr(*COMMIT_KEY, "reference", "true AS mentioned"), [*COMMIT_KEY, "reference"]),
+        (first_mentions(named).selectExpr(*REPO_REFERENCE, "hash AS expected_hash"), REPO_REFERENCE),
     ]
     for lookup, keys in lookups:
         tags = join_skewed(tags, lookup, keys, "left")
@@ -69,13 +69,13 @@ def audit_tags(commits: DataFrame, git_refs: DataFrame) -> DataFrame:
     return tags.selectExpr("repo_id", "ref_name", "reference", "hash", "expected_hash", status)
 
 
-def reconcile_history(commits: DataFrame, stored: DataFrame) -> DataFrame:
+def reconcile_history(found: DataFrame, commits: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare stored sightings with a fresh mining of all commits.
 
     A mention is ``confirmed`` (on both sides), ``missing`` (only mined), ``stale`` (only stored, though its commit
     was mined) or ``orphaned`` (its commit is no longer in the export).
     """
-    mined = occurrences(commits).selectExpr(*MENTION_KEY, "true AS mined")
+    mined = found.selectExpr(*MENTION_KEY, "true AS mined")
     kept = all_stored(stored).where("hash IS NOT NULL AND reference IS NOT NULL")
     both = (
         mined.unionByName(kept.selectExpr(*MENTION_KEY, "false AS mined"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flawtrail.functions.dates import seconds_between
 from flawtrail.functions.ids import VULNERABILITY_IDS
-from flawtrail.operators.mining import ADDED_LINES, COMMIT_KEY, flatten_people, matches_in, occurrences
+from flawtrail.operators.mining import ADDED_LINES, COMMIT_KEY, flatten_people, in_files, matches_in
 from flawtrail.operators.skew import first_per_key, join_skewed
 from flawtrail.storage import materialize
 
@@ -50,7 +50,7 @@ def commit_summaries(commits: DataFrame) -> DataFrame:
     )
 
 
-def file_first_seen(commits: DataFrame) -> DataFrame:
+def file_first_seen(found: DataFrame, commits: DataFrame) -> DataFrame:
     """Date each file by the first commit that touched it and by the first that added an ID to it.
 
     "First" is by export order, which does not depend on anyone's clock. Renames are not followed.
@@ -58,7 +58,7 @@ def file_first_seen(commits: DataFrame) -> DataFrame:
     commit = F.struct("commit_seq", "hash", "author_date", "committer_date")
     paths = F.explode(F.array_union("modifications.old_path", "modifications.new_path"))
     touches = commits.select("repo_id", commit.alias("touch"), paths.alias("fpath"))
-    gains = occurrences(commits, commit.alias("gain"), places=ADDED_LINES).select("repo_id", "gain", "fpath")
+    gains = in_files(found).select("repo_id", commit.alias("gain"), "fpath")
     return (
         touches.unionByName(gains, allowMissingColumns=True)
         .where("fpath IS NOT NULL")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flawtrail.functions.dates import utc_date
 from flawtrail.functions.ids import reference_type
-from flawtrail.operators.mining import mentions, occurrences
+from flawtrail.operators.mining import mentions
 from flawtrail.operators.skew import join_skewed
 from flawtrail.operators.spread import first_dates, with_lag
 
@@ -17,11 +17,11 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def monthly_sketches(commits: DataFrame) -> DataFrame:
+def monthly_sketches(found: DataFrame) -> DataFrame:
     """Per month: the number of mentions, and mergeable HyperLogLog sketches of its IDs and commit hashes."""
     day = utc_date("committer_date")
     return (
-        mentions(commits, "committer_date")
+        mentions(found, "committer_date")
         .groupBy(F.year(day).alias("year"), F.month(day).alias("month"))
         .agg(
             F.count("*").alias("mentions"),
@@ -40,12 +40,12 @@ def period_estimates(sketches: DataFrame) -> DataFrame:
     return sketches.rollup("year", "month").agg(F.sum("mentions").alias("mentions"), *estimates)
 
 
-def lag_quantiles(commits: DataFrame) -> DataFrame:
+def lag_quantiles(found: DataFrame) -> DataFrame:
     """For each reference type, how long repositories take to pick up an ID that another one had first."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("lag_seconds", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
-        with_lag(first_dates(commits))
+        with_lag(first_dates(found))
         .where("first_date > earliest")
         .groupBy(reference_type("reference").alias("reftype"))
         .agg(F.count("*").alias("pickups"), quantiles.alias("lags"))
@@ -53,7 +53,7 @@ def lag_quantiles(commits: DataFrame) -> DataFrame:
     )
 
 
-def frequent_references(commits: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
+def frequent_references(found: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
     """The IDs with at least ``min_share`` of all mentions, from one frequent-items sketch of fixed size.
 
     Counts are off by at most ``tolerance`` of all mentions, and IDs that close below the share may be included.
@@ -65,20 +65,20 @@ def frequent_references(commits: DataFrame, min_share: float = 0.005, tolerance:
     cutoff = min_share - tolerance / 2
     top = F.expr(f"approx_top_k(reference, {math.ceil(1 / (min_share - tolerance))}, {tracked})")
     return (
-        mentions(commits)
+        mentions(found)
         .agg(top.alias("top"), F.count("*").alias("total_mentions"))
         .selectExpr("inline(top) AS (reference, mention_estimate)", "total_mentions")
         .where(F.col("mention_estimate") >= F.col("total_mentions") * cutoff)
     )
 
 
-def review_sample(commits: DataFrame, size: int = 20) -> DataFrame:
+def review_sample(found: DataFrame, size: int = 20) -> DataFrame:
     """A repeatable sample of (commit, ID) from every reference type, weighted to stand for the whole type.
 
     Units are drawn in the order of their SHA-256, so new data displaces few of those already checked. Spark keeps
     each task's first ``size`` rows before the window's shuffle.
     """
-    units = occurrences(commits).select("hash", "reference").distinct()
+    units = found.select("hash", "reference").distinct()
     units = units.withColumn("reftype", reference_type("reference"))
     draw_no = F.row_number().over(Window.partitionBy("reftype").orderBy("lot"))
     drawn = (

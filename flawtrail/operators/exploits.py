@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flawtrail.functions.dates import day_number
 from flawtrail.functions.ids import is_cve
 from flawtrail.operators.catalogs import CATALOG_HEADER, listed_ids, module_records
-from flawtrail.operators.mining import ADDED_LINES, COMMIT_KEY, occurrences
+from flawtrail.operators.mining import COMMIT_KEY, in_files
 from flawtrail.operators.skew import first_per_key, join_skewed, with_running
 from flawtrail.storage import materialize
 
@@ -103,9 +103,9 @@ def listing_changes(catalogs: DataFrame) -> DataFrame:
     return changes.selectExpr("catalog_id", "module_key", "reference", "repo_id", "fetched_at", change)
 
 
-def module_coverage(commits: DataFrame, catalogs: DataFrame) -> DataFrame:
+def module_coverage(found: DataFrame, catalogs: DataFrame) -> DataFrame:
     """For each CVE year, how many CVEs commits mention, how many of them have a module, and how many only that."""
-    mentioned = occurrences(commits).selectExpr("reference", "true AS mentioned", "false AS covered")
+    mentioned = found.selectExpr("reference", "true AS mentioned", "false AS covered")
     covered = current_listings(catalogs).selectExpr("reference", "false AS mentioned", "true AS covered")
     cve_year = F.regexp_extract("reference", "(?s)^CVE-([0-9]{4})-.", 1).try_cast("int")
     return (
@@ -123,7 +123,7 @@ def module_coverage(commits: DataFrame, catalogs: DataFrame) -> DataFrame:
     )
 
 
-def exploit_lag(commits: DataFrame, catalogs: DataFrame) -> DataFrame:
+def exploit_lag(found: DataFrame, catalogs: DataFrame) -> DataFrame:
     """For each CVE with a module, the days from its disclosure and from its first commit to that module."""
     listed = (
         listings(catalogs, "disclosure_date")
@@ -131,7 +131,6 @@ def exploit_lag(commits: DataFrame, catalogs: DataFrame) -> DataFrame:
         .groupBy("reference")
         .agg(F.min("fetched_at").alias("first_listed_at"), F.min("disclosure_date").alias("disclosed_at"))
     )
-    found = occurrences(commits, "committer_date")
     committed = found.groupBy("reference").agg(F.min("committer_date").alias("first_commit_at"))
     listed_on = day_number("first_listed_at")
     return listed.join(committed, "reference", "left").withColumns(
@@ -142,28 +141,23 @@ def exploit_lag(commits: DataFrame, catalogs: DataFrame) -> DataFrame:
     )
 
 
-def module_provenance(commits: DataFrame, catalogs: DataFrame) -> DataFrame:
+def module_provenance(found: DataFrame, catalogs: DataFrame) -> DataFrame:
     """For each ID that a module lists today, the commit and author that first wrote it into the module's file."""
     place = ["repo_id", "fpath", "reference"]
     commit = ["hash", "author_email", "committer_date"]
-    found = occurrences(
-        commits, "commit_seq", "committer_date", F.col("author.email").alias("author_email"), places=ADDED_LINES
-    )
-    written = found.where("fpath IS NOT NULL").select(*place, "commit_seq", *commit)
-    first = first_per_key(written, place, ["commit_seq", "hash"])
+    first = first_per_key(in_files(found).select(*place, "commit_seq", *commit), place, ["commit_seq", "hash"])
     listed = current_listings(catalogs, "path").withColumn("fpath", F.regexp_replace("path", "^/", ""))
     return join_skewed(listed, first, place, "left").select(*LISTING_KEY, "fpath", *commit)
 
 
-def exploit_known_at_commit(commits: DataFrame, catalogs: DataFrame) -> DataFrame:
+def exploit_known_at_commit(found: DataFrame, catalogs: DataFrame) -> DataFrame:
     """For each commit and CVE, how many sources offered a module for it when the commit was made.
 
     Commits are not joined to the sources of their CVE. Gains and losses of a listing go on one timeline with the
     commit times, and a running sum gives the number in force.
     """
     moment = ["reference", "committer_date"]
-    found = occurrences(commits, "committer_date").where(is_cve("reference"))
-    asked = materialize(found.select(*COMMIT_KEY, *moment).distinct())
+    asked = materialize(found.where(is_cve("reference")).select(*COMMIT_KEY, *moment).distinct())
     listed = materialize(_listings_and_blanks(catalogs).drop("module_key").distinct())
     steps = _changes(listed, ["reference"]).where(is_cve("reference"))
     timeline = materialize(
@@ -190,13 +184,14 @@ def exposure_windows(releases: DataFrame, catalogs: DataFrame) -> DataFrame:
     ``releases`` are ``first_release`` rows. ``status`` is ``released_first``, ``exploited_first`` or
     ``unreleased``, and ``days_exposed`` counts the UTC days for which there was a module and no release.
     """
-    offered = listings(catalogs).where(is_cve("reference")).groupBy("reference")
+    listed = listings(catalogs).where(is_cve("reference"))
+    offered = listed.groupBy("reference").agg(F.min("fetched_at").alias("first_listed_at"))
     status = (
         "CASE WHEN released_at IS NULL THEN 'unreleased' WHEN released_at <= first_listed_at THEN 'released_first' "
         "ELSE 'exploited_first' END"
     )
     days = day_number("released_at") - day_number(F.least("released_at", "first_listed_at"))
-    return releases.join(offered.agg(F.min("fetched_at").alias("first_listed_at")), "reference").select(
+    return join_skewed(releases, offered, ["reference"]).select(
         "repo_id",
         "reference",
         "first_listed_at",

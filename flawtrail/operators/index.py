@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from flawtrail.functions.paths import id_path
 from flawtrail.operators.exploits import listings
 from flawtrail.operators.history import all_stored
-from flawtrail.operators.mining import occurrences
 from flawtrail.operators.patch_log import file_occurrences
 
 
-def reference_index(commits: DataFrame, stored: DataFrame, pages: DataFrame, catalogs: DataFrame) -> DataFrame:
+def reference_index(found: DataFrame, stored: DataFrame, pages: DataFrame, catalogs: DataFrame) -> DataFrame:
     """One row per ID from any input, with its earliest date and its distinct commits or modules in each."""
     in_history = all_stored(stored).where("reference IS NOT NULL").withColumn("reference", F.upper("reference"))
     evidence = {
-        "mined_commits": (occurrences(commits, "committer_date"), "hash", "committer_date"),
+        "mined_commits": (found, "hash", "committer_date"),
         "stored_commits": (in_history, "hash", "committer_date"),
         "log_commits": (file_occurrences(pages), "commit_hash", "committer_date"),
         "modules": (listings(catalogs), "concat(repo_id, ':', module_key)", "fetched_at"),
@@ -35,7 +34,7 @@ def reference_index(commits: DataFrame, stored: DataFrame, pages: DataFrame, cat
     )
 
 
-def shard_paths(commits: DataFrame, stored: DataFrame, strict: bool = False) -> DataFrame:
+def shard_paths(found: DataFrame, stored: DataFrame, strict: bool = False) -> DataFrame:
     """The path of every mined or stored ID. With ``strict``, an ID without one fails the query and is named."""
-    known = occurrences(commits).select("reference").union(stored.select("reference").dropna()).distinct()
+    known = found.select("reference").union(stored.select("reference").dropna()).distinct()
     return known.withColumn("shard_path", id_path(F.col("reference"), strict))

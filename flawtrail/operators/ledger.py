@@ -76,7 +76,9 @@ class Batch:
         status = materialize(ledger_status(keys, ledger))
         new = status.where("status = 'new'")
         size, dated, since = new.selectExpr("count(*)", "count(exported_at)", "unix_micros(min(exported_at))").first()
-        if size and dated == size:
+        if size == 0:
+            commits = commits.limit(0)
+        elif dated == size:
             commits = commits.where(f"exported_at >= timestamp_micros({since})")
         return cls(commits, status, size, is_small=size <= broadcast_rows)
 

@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 from flawtrail.functions.ids import VULNERABILITY_IDS, IdPattern, is_advisory_link, normalize_id, reference_type
 from flawtrail.functions.text import computed_once
 from flawtrail.operators.skew import join_skewed, join_static
-from flawtrail.sources.schemas import SIGHTINGS
+from flawtrail.sources.schemas import FINDINGS, SIGHTINGS
 
 COMMIT_KEY = ["repo_id", "hash"]
 MENTION_KEY = [*COMMIT_KEY, "reference", "fpath"]
 # What stands in ``fpath`` when the place of a mention is the commit message.
 MESSAGE_PATH = "COMMIT_MSG"
 
-# Where to search: each is a list of (path, lines). Naming only these fields keeps deleted lines out of the scan.
-MESSAGE = f"array(struct('{MESSAGE_PATH}' AS new_path, array(struct(int(NULL) AS line_no, msg AS text)) AS added))"
+# Where to search, as lists of (path, lines). Naming only these fields keeps deleted lines out of the scan.
+_MESSAGE = f"array(struct('{MESSAGE_PATH}' AS new_path, array(struct(int(NULL) AS line_no, msg AS text)) AS added))"
 ADDED_LINES = "coalesce(arrays_zip(modifications.new_path, modifications.added), array())"
-MESSAGE_AND_ADDED_LINES = f"concat({MESSAGE}, {ADDED_LINES})"
+_PLACES = f"concat({_MESSAGE}, {ADDED_LINES})"
 
-# The fields that a sighting copies from its commit.
-HEADER = [name for name in SIGHTINGS.names if name not in (*MENTION_KEY, "data_source")]
+# The fields that a sighting, and those that a finding, copies from its commit.
+_HEADER = [name for name in SIGHTINGS.names if name not in (*MENTION_KEY, "data_source")]
+_FACTS = [name for name in FINDINGS.names if name not in (*MENTION_KEY, "in_message")]
 
 
 def line_texts(kind: str) -> Column:
@@ -31,12 +32,12 @@ def line_texts(kind: str) -> Column:
     return F.expr(f"flatten(array_compact(modifications.{kind})).text")
 
 
-def searched_texts(commits: DataFrame, *carry: Column | str, places: str = MESSAGE_AND_ADDED_LINES) -> DataFrame:
+def searched_texts(commits: DataFrame, *carry: Column | str) -> DataFrame:
     """One row per message and added line: the ``carry`` columns, ``fpath``, ``line_no`` and ``text``.
 
     ``place_no`` and ``text_no`` are its position in the commit, which tells equal lines from repeated deliveries.
     """
-    files = commits.select(*carry, F.posexplode(F.expr(places)).alias("place_no", "place"))
+    files = commits.select(*carry, F.posexplode(F.expr(_PLACES)).alias("place_no", "place"))
     kept = files.columns[:-1]
     lines = files.selectExpr(*kept, "place.new_path AS fpath", "posexplode(place.added) AS (text_no, line)")
     return lines.select(*kept, "fpath", "text_no", "line.line_no", "line.text")
@@ -53,17 +54,24 @@ def matches_in(texts: DataFrame, pattern: IdPattern = VULNERABILITY_IDS) -> Data
     )
 
 
-def occurrences(
-    commits: DataFrame,
-    *carry: Column | str,
-    places: str = MESSAGE_AND_ADDED_LINES,
-    pattern: IdPattern = VULNERABILITY_IDS,
-) -> DataFrame:
-    """Every match in every delivery of a commit, with the commit's key and ``carry`` columns.
+def occurrences(commits: DataFrame, *carry: Column | str, pattern: IdPattern = VULNERABILITY_IDS) -> DataFrame:
+    """Every match in every delivery of a commit, with its position, the commit's key and the ``carry`` columns."""
+    return matches_in(searched_texts(commits, *COMMIT_KEY, *carry), pattern)
 
-    There is no shuffle here, so a minimum or a distinct count on top of it needs only its own.
+
+def findings(commits: DataFrame, pattern: IdPattern = VULNERABILITY_IDS) -> DataFrame:
+    """The narrow facts behind all analyses, which take them as ``found``: mentions with their commit's order and dates.
+
+    A mention comes once per match and delivery. Leaving repeats in spares a shuffle, since most analyses take
+    minima or distinct counts anyway. Columns that an analysis does not use are pruned from the scan.
     """
-    return matches_in(searched_texts(commits, *COMMIT_KEY, *carry, places=places), pattern)
+    found = occurrences(flatten_people(commits), *_FACTS, pattern=pattern)
+    return found.withColumn("in_message", F.expr("place_no = 0")).select(*FINDINGS.names)
+
+
+def in_files(found: DataFrame) -> DataFrame:
+    """The findings in the added lines of a named file."""
+    return found.where("NOT in_message AND fpath IS NOT NULL")
 
 
 def once_per_commit(matches: DataFrame, *columns: Column | str) -> DataFrame:
@@ -86,10 +94,9 @@ def spellings(commits: DataFrame) -> DataFrame:
     )
 
 
-def mentions(commits: DataFrame, *carry: str, pattern: IdPattern = VULNERABILITY_IDS) -> DataFrame:
+def mentions(found: DataFrame, *carry: str) -> DataFrame:
     """One row per commit, normalised ID and place, with the ``carry`` columns and the ID's ``reftype``."""
-    found = occurrences(commits, *carry, pattern=pattern).select(*MENTION_KEY, *carry).distinct()
-    return found.withColumn("reftype", reference_type("reference"))
+    return found.select(*MENTION_KEY, *carry).distinct().withColumn("reftype", reference_type("reference"))
 
 
 def advisory_links(texts: DataFrame) -> DataFrame:
@@ -110,7 +117,7 @@ def mentioning_commits(commits: DataFrame, *carry: str, pattern: IdPattern = VUL
             lambda reference: F.struct(reference.alias("reference"), place["new_path"].alias("fpath")),
         )
 
-    found = F.array_distinct(F.flatten(F.transform(F.expr(MESSAGE_AND_ADDED_LINES), mentions_at)))
+    found = F.array_distinct(F.flatten(F.transform(F.expr(_PLACES), mentions_at)))
     mined = commits.select(*COMMIT_KEY, *carry, computed_once(found).alias("mentions"))
     return mined.where("size(mentions) > 0").dropDuplicates(COMMIT_KEY)
 
@@ -128,7 +135,7 @@ def sightings(commits: DataFrame, repos: DataFrame, pattern: IdPattern = VULNERA
     The fields ride along through the search, so commits are read once and not joined back. ``commits`` may be a
     stream, whose state then holds only the keys.
     """
-    found = occurrences(flatten_people(commits), *HEADER, pattern=pattern).select(*MENTION_KEY, *HEADER)
+    found = occurrences(flatten_people(commits), *_HEADER, pattern=pattern).select(*MENTION_KEY, *_HEADER)
     sources = repos.selectExpr("repo_id", "clone_url AS data_source")
     if commits.isStreaming:
         sourced = join_static(found.dropDuplicates(MENTION_KEY), sources, "repo_id", spread_by="hash")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from flawtrail.functions.ids import is_cve
 from flawtrail.functions.paths import is_index_file
-from flawtrail.operators.mining import occurrences
 from flawtrail.operators.skew import first_per_key, join_skewed, number_within
 from flawtrail.session import shuffle_tasks
 from flawtrail.storage import materialize
@@ -21,9 +20,9 @@ PLACE = ["hash", "fpath"]
 TILE_ROWS = 512
 
 
-def place_members(commits: DataFrame) -> DataFrame:
+def place_members(found: DataFrame) -> DataFrame:
     """The IDs of each place: a message or file change, counted once across forks, outside index files."""
-    return occurrences(commits).where(~is_index_file("fpath")).select(*PLACE, "reference").distinct()
+    return found.where(~is_index_file("fpath")).select(*PLACE, "reference").distinct()
 
 
 def _signatures(members: DataFrame, owner: Sequence[str]) -> DataFrame:
@@ -52,12 +51,12 @@ def _tiled_pairs(rows: DataFrame, group: str, group_size: str, member: str, tile
     return side("a", "b").join(side("b", "a"), tile).select("a", "b")
 
 
-def co_mention_pairs(commits: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+def co_mention_pairs(found: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The pairs of IDs that share a place, with the number of such places and their Jaccard index.
 
     Every pair that is formed here is a row of the result. A list that many places repeat is paired only once.
     """
-    members = materialize(place_members(commits))
+    members = materialize(place_members(found))
     shared_places = _signatures(members, PLACE).where("size > 1")
     lists = first_per_key(shared_places, ["signature", "size"], PLACE, copies=F.count("*"))
     listed = join_skewed(members, lists, PLACE).select("signature", "size", "copies", "reference")
@@ -75,7 +74,7 @@ def co_mention_pairs(commits: DataFrame, tile_rows: int = TILE_ROWS) -> DataFram
     return pairs.selectExpr("reference_a", "reference_b", "together", jaccard)
 
 
-def cve_alias_map(commits: DataFrame) -> DataFrame:
+def cve_alias_map(found: DataFrame) -> DataFrame:
     """The CVE that each other ID most likely stands for. Each place with exactly one CVE casts a vote.
 
     The window holds the IDs of one message or file change, which came from one input row.
@@ -83,7 +82,7 @@ def cve_alias_map(commits: DataFrame) -> DataFrame:
     place = Window.partitionBy(*PLACE)
     cve = F.when(is_cve("reference"), F.col("reference"))
     votes = (
-        place_members(commits)
+        place_members(found)
         .withColumns({"cve": F.min(cve).over(place), "cves": F.count(cve).over(place)})
         .where("cves = 1 AND reference <> cve")
         .groupBy("reference", "cve")
@@ -132,7 +131,7 @@ def _similar_sets(members: DataFrame, threshold: Fraction, tile_rows: int) -> Da
 
 
 def similar_sources(
-    commits: DataFrame, min_jaccard: float = 0.5, min_references: int = 5, tile_rows: int = TILE_ROWS
+    found: DataFrame, min_jaccard: float = 0.5, min_references: int = 5, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Every pair of repositories whose sets of IDs overlap by at least ``min_jaccard``, such as mirrors.
 
@@ -140,7 +139,7 @@ def similar_sources(
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1.")
-    members = materialize(occurrences(commits).select("repo_id", "reference").distinct())
+    members = materialize(found.select("repo_id", "reference").distinct())
     signed = _signatures(members, ["repo_id"]).where(F.col("size") >= min_references)
     sets = signed.groupBy("signature", "size").agg(F.min("repo_id").alias("set_id"), F.count("*").alias("owners"))
     owners = materialize(join_skewed(signed, sets, ["signature", "size"]).drop("signature"))

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawtrail.functions.dates import SECONDS_PER_DAY, day_number, seconds_between
-from flawtrail.operators.mining import occurrences
 from flawtrail.operators.skew import join_skewed, with_running
 from flawtrail.storage import materialize
 
 
-def first_dates(commits: DataFrame) -> DataFrame:
+def first_dates(found: DataFrame) -> DataFrame:
     """When each repository first committed a mention of each ID, as a stored table."""
-    found = occurrences(commits, "committer_date")
     return materialize(found.groupBy("reference", "repo_id").agg(F.min("committer_date").alias("first_date")))
 
 
@@ -22,9 +20,9 @@ def with_lag(arrivals: DataFrame) -> DataFrame:
     return join_skewed(arrivals, totals, ["reference"]).withColumn("lag_seconds", lag)
 
 
-def reference_spread(commits: DataFrame) -> DataFrame:
+def reference_spread(found: DataFrame) -> DataFrame:
     """The order in which repositories first mention each ID, and how far each lags. Ties share a rank."""
-    arrivals = first_dates(commits)
+    arrivals = first_dates(found)
     moment = ["reference", "first_date"]
     ranks = with_running(
         arrivals.groupBy(*moment).count(),
@@ -55,10 +53,10 @@ def _median_lag_days(lags: DataFrame) -> DataFrame:
     return middle.groupBy("repo_id").agg((F.avg("lag_seconds") / SECONDS_PER_DAY).alias("median_lag_days"))
 
 
-def source_scoreboard(repos: DataFrame, commits: DataFrame) -> DataFrame:
+def source_scoreboard(repos: DataFrame, found: DataFrame) -> DataFrame:
     """For each source: how many IDs it has, has alone and has first, and its median lag on the shared ones."""
     lags = materialize(
-        with_lag(first_dates(commits)).selectExpr(
+        with_lag(first_dates(found)).selectExpr(
             "repo_id", "lag_seconds", "repo_count > 1 AS shared", "first_date = earliest AS first"
         )
     )

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from flawtrail.functions.dates import utc_date, utc_month
 from flawtrail.functions.paths import enclosing_directories, is_index_file
-from flawtrail.operators.mining import ADDED_LINES, COMMIT_KEY, MENTION_KEY, MESSAGE_PATH, mentions, occurrences
+from flawtrail.operators.mining import COMMIT_KEY, MESSAGE_PATH, in_files, mentions
 from flawtrail.operators.skew import first_per_key, join_skewed
 from flawtrail.storage import materialize
 
 
-def known_reference_growth(commits: DataFrame) -> DataFrame:
+def known_reference_growth(found: DataFrame) -> DataFrame:
     """For every month of delivery, empty ones included: how many IDs were seen, were new, and are known so far.
 
     Both windows run over months, so the calendar bounds them.
     """
-    seen = occurrences(commits, "exported_at").select("reference", utc_month("exported_at").alias("month")).distinct()
+    seen = found.select("reference", utc_month("exported_at").alias("month")).distinct()
     by_month = Window.orderBy("month")
     months = (
         seen.withColumn("first_month", F.min("month").over(Window.partitionBy("reference")))
@@ -32,10 +32,10 @@ def known_reference_growth(commits: DataFrame) -> DataFrame:
     )
 
 
-def family_trend(commits: DataFrame) -> DataFrame:
+def family_trend(found: DataFrame) -> DataFrame:
     """Mentions, distinct IDs and distinct commits by reference type and month; a null stands for a subtotal."""
     return (
-        mentions(commits, "committer_date")
+        mentions(found, "committer_date")
         .withColumn("month", utc_month("committer_date"))
         .cube("reftype", "month")
         .agg(
@@ -47,15 +47,14 @@ def family_trend(commits: DataFrame) -> DataFrame:
     )
 
 
-def top_references(commits: DataFrame, places: int = 10) -> DataFrame:
+def top_references(found: DataFrame, places: int = 10) -> DataFrame:
     """The IDs that most repositories, then most commits, mention in each year, leaving out index files.
 
     Spark keeps each task's top rows before the window's shuffle, so a year is never sorted in one place.
     """
     ranking = Window.partitionBy("year").orderBy(F.desc("repo_count"), F.desc("commit_count"), "reference")
     return (
-        occurrences(commits, "committer_date")
-        .where(~is_index_file("fpath"))
+        found.where(~is_index_file("fpath"))
         .groupBy(F.year(utc_date("committer_date")).alias("year"), "reference")
         .agg(F.count_distinct("repo_id").alias("repo_count"), F.count_distinct("hash").alias("commit_count"))
         .select("year", F.row_number().over(ranking).alias("place"), "reference", "repo_count", "commit_count")
@@ -63,7 +62,7 @@ def top_references(commits: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def mention_spikes(commits: DataFrame, min_commits: int = 3, factor: int = 4, weeks: int = 12) -> DataFrame:
+def mention_spikes(found: DataFrame, min_commits: int = 3, factor: int = 4, weeks: int = 12) -> DataFrame:
     """The weeks in which at least ``factor`` times as many commits mention an ID as in the ``weeks`` before.
 
     The window holds one row per week of an ID, however many commits mention it.
@@ -71,8 +70,7 @@ def mention_spikes(commits: DataFrame, min_commits: int = 3, factor: int = 4, we
     before = Window.partitionBy("reference").orderBy(F.unix_date("week_start")).rangeBetween(-7 * weeks, -7)
     earlier, commit_count = F.col("earlier"), F.col("commit_count")
     return (
-        occurrences(commits, "committer_date")
-        .groupBy("reference", F.trunc(utc_date("committer_date"), "week").alias("week_start"))
+        found.groupBy("reference", F.trunc(utc_date("committer_date"), "week").alias("week_start"))
         .agg(F.count_distinct("hash").alias("commit_count"))
         .withColumn("earlier", F.coalesce(F.sum("commit_count").over(before), F.lit(0)))
         .where((commit_count >= min_commits) & (commit_count * weeks >= earlier * factor))
@@ -80,22 +78,19 @@ def mention_spikes(commits: DataFrame, min_commits: int = 3, factor: int = 4, we
     )
 
 
-def contributor_stats(commits: DataFrame) -> DataFrame:
+def contributor_stats(found: DataFrame) -> DataFrame:
     """Who writes the commits that mention IDs, by author email, and for how many IDs they were first anywhere."""
-    found = materialize(
-        occurrences(commits, "committer_date", "author.email")
-        .selectExpr(*COMMIT_KEY, "reference", "committer_date", "nullif(lower(trim(email)), '') AS contributor")
-        .distinct()
-    )
-    totals = found.groupBy("contributor").agg(
+    contributor = "nullif(lower(trim(author_email)), '') AS contributor"
+    authored = materialize(found.selectExpr(*COMMIT_KEY, "reference", "committer_date", contributor).distinct())
+    totals = authored.groupBy("contributor").agg(
         F.count_distinct("hash").alias("commit_count"),
         F.count_distinct("repo_id").alias("repo_count"),
         F.count_distinct("reference").alias("reference_count"),
         F.min("committer_date").alias("first_date"),
         F.max("committer_date").alias("last_date"),
     )
-    firsts = first_per_key(found, ["reference"], ["committer_date", "hash", "repo_id"]).groupBy("contributor").count()
-    return join_skewed(totals, firsts, ["contributor"], "left").selectExpr(
+    firsts = first_per_key(authored, ["reference"], ["committer_date", "hash", "repo_id"])
+    return join_skewed(totals, firsts.groupBy("contributor").count(), ["contributor"], "left").selectExpr(
         "contributor",
         "commit_count",
         "repo_count",
@@ -106,11 +101,11 @@ def contributor_stats(commits: DataFrame) -> DataFrame:
     )
 
 
-def directory_hotspots(commits: DataFrame) -> DataFrame:
+def directory_hotspots(found: DataFrame) -> DataFrame:
     """The files, IDs and commits with mentions at any depth below each directory; '' is the root."""
-    in_files = occurrences(commits, places=ADDED_LINES).where("fpath IS NOT NULL").select(*MENTION_KEY)
     return (
-        in_files.withColumn("directory", F.explode(enclosing_directories(F.col("fpath"))))
+        in_files(found)
+        .withColumn("directory", F.explode(enclosing_directories(F.col("fpath"))))
         .groupBy("repo_id", "directory")
         .agg(
             F.count_distinct("fpath").alias("file_count"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail.graph import ancestry, centrality, clusters, origins, renames
 from flawtrail.graph.ancestry import CommitGraph
+from flawtrail.jobs.mention_index import read_findings
 from flawtrail.sources.tables import read_table, read_tables
 
 
@@ -21,35 +22,35 @@ def commit_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 def mainline_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, and through which merge, each ID-mentioning commit reached the main line."""
     commits, git_refs = read_tables(spark, data_dir, "commits", "git_refs")
-    return ancestry.mainline_landing(CommitGraph.of(commits), commits, git_refs)
+    return ancestry.mainline_landing(CommitGraph.of(commits), read_findings(spark, data_dir), git_refs)
 
 
 def first_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first release of each repository that contains a mention of each ID."""
     commits, git_refs = read_tables(spark, data_dir, "commits", "git_refs")
-    return ancestry.first_release(CommitGraph.of(commits), commits, git_refs)
+    return ancestry.first_release(CommitGraph.of(commits), read_findings(spark, data_dir), git_refs)
 
 
 def branch_reference_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every branch, the IDs that it lacks against HEAD and those that only it has."""
     commits, git_refs = read_tables(spark, data_dir, "commits", "git_refs")
-    return ancestry.branch_reference_gaps(CommitGraph.of(commits), commits, git_refs)
+    return ancestry.branch_reference_gaps(CommitGraph.of(commits), read_findings(spark, data_dir), git_refs)
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file that gains an ID, followed back through its renames to its creation."""
-    return renames.file_lineage(read_table(spark, data_dir, "commits"))
+    return renames.file_lineage(read_findings(spark, data_dir), read_table(spark, data_dir, "commits"))
 
 
 def flaw_origin_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits that wrote the lines which a fix deletes, to date when each flaw came in."""
     commits = read_table(spark, data_dir, "commits")
-    return origins.flaw_origins(CommitGraph.of(commits), commits)
+    return origins.flaw_origins(CommitGraph.of(commits), read_findings(spark, data_dir), commits)
 
 
 def alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of IDs that stand for one vulnerability."""
-    return clusters.alias_clusters(*read_tables(spark, data_dir, "commits", "module_catalogs"))
+    return clusters.alias_clusters(read_findings(spark, data_dir), read_table(spark, data_dir, "module_catalogs"))
 
 
 def developer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +60,9 @@ def developer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fork_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories that share history, with the IDs that each lacks and a relative has."""
-    return clusters.fork_families(read_table(spark, data_dir, "commits"))
+    return clusters.fork_families(read_findings(spark, data_dir), read_table(spark, data_dir, "commits"))
 
 
 def reference_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each ID is in the network of repositories and IDs."""
-    return centrality.reference_rank(read_table(spark, data_dir, "commits"))
+    return centrality.reference_rank(read_findings(spark, data_dir))

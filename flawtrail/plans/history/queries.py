@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail.jobs import publishing, sightings
+from flawtrail.jobs.mention_index import read_findings
 from flawtrail.operators import audits, history, index, rollup
 from flawtrail.sources.tables import read_table, read_tables
 from flawtrail.storage import scratch_folder
@@ -41,7 +42,8 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history against a fresh mining: confirmed, missing, stale and orphaned sightings."""
-    return audits.reconcile_history(*read_tables(spark, data_dir, "commits", "stored_sightings"))
+    commits, stored = read_tables(spark, data_dir, "commits", "stored_sightings")
+    return audits.reconcile_history(read_findings(spark, data_dir), commits, stored)
 
 
 def rollup_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +58,6 @@ def rollup_earliest_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one index of the IDs in commits, stored history, patch logs and module catalogs."""
-    inputs = read_tables(spark, data_dir, "commits", "stored_sightings", "patch_logs", "module_catalogs")
-    return publishing.publish_table(index.reference_index(*inputs), scratch_folder(spark), "reference_index")
+    others = read_tables(spark, data_dir, "stored_sightings", "patch_logs", "module_catalogs")
+    known = index.reference_index(read_findings(spark, data_dir), *others)
+    return publishing.publish_table(known, scratch_folder(spark), "reference_index")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from flawtrail.functions.ids import WEAKNESS_CLASSES
 from flawtrail.functions.paths import repo_id_path
 from flawtrail.jobs import shards
+from flawtrail.jobs.mention_index import read_findings
 from flawtrail.jobs.publishing import publish_table
 from flawtrail.operators import audits, diffs, index, mining
-from flawtrail.sources.tables import read_table, read_tables
+from flawtrail.sources.tables import read_table
 from flawtrail.storage import scratch_folder
 
 
@@ -24,7 +25,7 @@ def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which commit mentions which normalised ID in which place."""
-    return mining.mentions(read_table(spark, data_dir, "commits"))
+    return mining.mentions(read_findings(spark, data_dir))
 
 
 def commit_id_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +35,13 @@ def commit_id_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions of weakness classes (CWE), mined with a pattern of their own."""
-    found = mining.mentions(read_table(spark, data_dir, "commits"), pattern=WEAKNESS_CLASSES)
-    return found.select("repo_id", "hash", "fpath", "reference")
+    found = mining.findings(read_table(spark, data_dir, "commits"), WEAKNESS_CLASSES)
+    return mining.mentions(found).select("repo_id", "hash", "fpath", "reference")
 
 
 def id_shard_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path under which each mined or stored ID is filed."""
-    return index.shard_paths(*read_tables(spark, data_dir, "commits", "stored_sightings"))
+    return index.shard_paths(read_findings(spark, data_dir), read_table(spark, data_dir, "stored_sightings"))
 
 
 def repo_shard_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def changed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each file was first touched, and when it first gained an ID."""
-    return diffs.file_first_seen(read_table(spark, data_dir, "commits"))
+    return diffs.file_first_seen(read_findings(spark, data_dir), read_table(spark, data_dir, "commits"))
 
 
 def withdrawn_references(spark: SparkSession, data_dir: str) -> DataFrame:

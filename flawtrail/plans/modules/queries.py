@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail.graph.ancestry import CommitGraph, first_release
 from flawtrail.jobs import modules
+from flawtrail.jobs.mention_index import read_findings
 from flawtrail.jobs.publishing import publish_table
 from flawtrail.operators import catalogs, exploits, weaknesses
 from flawtrail.sources.tables import read_table, read_tables
@@ -43,28 +44,30 @@ def module_reference_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def module_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """By CVE year, the share of mentioned CVEs that have an exploit module."""
-    return exploits.module_coverage(*read_tables(spark, data_dir, "commits", "module_catalogs"))
+    return exploits.module_coverage(read_findings(spark, data_dir), read_table(spark, data_dir, "module_catalogs"))
 
 
 def exploit_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from a CVE's disclosure and first commit to its first exploit module."""
-    return exploits.exploit_lag(*read_tables(spark, data_dir, "commits", "module_catalogs"))
+    return exploits.exploit_lag(read_findings(spark, data_dir), read_table(spark, data_dir, "module_catalogs"))
 
 
 def module_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit that first wrote each listed ID into its module's file."""
-    return exploits.module_provenance(*read_tables(spark, data_dir, "commits", "module_catalogs"))
+    return exploits.module_provenance(read_findings(spark, data_dir), read_table(spark, data_dir, "module_catalogs"))
 
 
 def exploit_known_at_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sources offered a module for a CVE at the moment a commit mentioned it."""
-    return exploits.exploit_known_at_commit(*read_tables(spark, data_dir, "commits", "module_catalogs"))
+    snapshots = read_table(spark, data_dir, "module_catalogs")
+    return exploits.exploit_known_at_commit(read_findings(spark, data_dir), snapshots)
 
 
 def exposure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For how long a module for a CVE was on offer before each repository released its work on that CVE."""
     commits, git_refs, snapshots = read_tables(spark, data_dir, "commits", "git_refs", "module_catalogs")
-    return exploits.exposure_windows(first_release(CommitGraph.of(commits), commits, git_refs), snapshots)
+    releases = first_release(CommitGraph.of(commits), read_findings(spark, data_dir), git_refs)
+    return exploits.exposure_windows(releases, snapshots)
 
 
 def cve_weakness_classes(spark: SparkSession, data_dir: str) -> DataFrame:

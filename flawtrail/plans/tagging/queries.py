@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail.jobs import tagging
-from flawtrail.operators import audits, mining, tags
+from flawtrail.jobs.mention_index import read_findings
+from flawtrail.operators import audits, tags
 from flawtrail.operators import ledger as ledger_operators
 from flawtrail.operators.tags import TagPolicy
-from flawtrail.sources.tables import read_table, read_tables
+from flawtrail.sources.tables import read_tables
 from flawtrail.storage import scratch_folder
 
 
 def first_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest-authored commit that mentions each ID in each repository."""
-    return tags.first_sightings(mining.occurrences(read_table(spark, data_dir, "commits"), "author_date"))
+    return tags.first_sightings(read_findings(spark, data_dir))
 
 
 def first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first commit in export order that mentions each ID in each repository: its tag, if tagged from scratch."""
-    return tags.first_mentions(mining.occurrences(read_table(spark, data_dir, "commits"), "commit_seq"))
+    return tags.first_mentions(read_findings(spark, data_dir))
 
 
 def tag_new_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def advance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ID tag points at the first commit that mentions its ID."""
-    return audits.audit_tags(*read_tables(spark, data_dir, "commits", "git_refs"))
+    return audits.audit_tags(read_findings(spark, data_dir), *read_tables(spark, data_dir, "commits", "git_refs"))
 
 
 def source_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,82 +2,83 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flawtrail.jobs.mention_index import read_findings
 from flawtrail.jobs.publishing import summarize_months
 from flawtrail.operators import estimates, overlap, spread, trends
-from flawtrail.sources.tables import read_table, read_tables
+from flawtrail.sources.tables import read_table
 from flawtrail.storage import scratch_folder
 
 
 def known_reference_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how many IDs were seen, were new, and are known."""
-    return trends.known_reference_growth(read_table(spark, data_dir, "commits"))
+    return trends.known_reference_growth(read_findings(spark, data_dir))
 
 
 def family_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions, IDs and commits by reference type and month, with subtotals."""
-    return trends.family_trend(read_table(spark, data_dir, "commits"))
+    return trends.family_trend(read_findings(spark, data_dir))
 
 
 def top_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most widely mentioned IDs of each year."""
-    return trends.top_references(read_table(spark, data_dir, "commits"))
+    return trends.top_references(read_findings(spark, data_dir))
 
 
 def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which an ID is mentioned far more than before."""
-    return trends.mention_spikes(read_table(spark, data_dir, "commits"))
+    return trends.mention_spikes(read_findings(spark, data_dir))
 
 
 def contributor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who writes the commits that mention IDs, and who names them first."""
-    return trends.contributor_stats(read_table(spark, data_dir, "commits"))
+    return trends.contributor_stats(read_findings(spark, data_dir))
 
 
 def directory_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions summed along each repository's directory tree."""
-    return trends.directory_hotspots(read_table(spark, data_dir, "commits"))
+    return trends.directory_hotspots(read_findings(spark, data_dir))
 
 
 def reference_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which repositories pick up each ID, and their lags."""
-    return spread.reference_spread(read_table(spark, data_dir, "commits"))
+    return spread.reference_spread(read_findings(spark, data_dir))
 
 
 def source_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many IDs each source has alone or first, and how late it is otherwise."""
-    return spread.source_scoreboard(*read_tables(spark, data_dir, "repos", "commits"))
+    return spread.source_scoreboard(read_table(spark, data_dir, "repos"), read_findings(spark, data_dir))
 
 
 def co_mention_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IDs that are named together, and how strongly they go together."""
-    return overlap.co_mention_pairs(read_table(spark, data_dir, "commits"))
+    return overlap.co_mention_pairs(read_findings(spark, data_dir))
 
 
 def cve_alias_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CVE that each other ID most likely stands for."""
-    return overlap.cve_alias_map(read_table(spark, data_dir, "commits"))
+    return overlap.cve_alias_map(read_findings(spark, data_dir))
 
 
 def similar_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of repositories that mention largely the same IDs."""
-    return overlap.similar_sources(read_table(spark, data_dir, "commits"))
+    return overlap.similar_sources(read_findings(spark, data_dir))
 
 
 def approx_distinct_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct IDs and commits per period, estimated from written monthly sketches."""
-    return summarize_months(read_table(spark, data_dir, "commits"), scratch_folder(spark))
+    return summarize_months(read_findings(spark, data_dir), scratch_folder(spark))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the time that repositories take to pick up an ID."""
-    return estimates.lag_quantiles(read_table(spark, data_dir, "commits"))
+    return estimates.lag_quantiles(read_findings(spark, data_dir))
 
 
 def approx_frequent_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IDs that make up at least half a percent of all mentions."""
-    return estimates.frequent_references(read_table(spark, data_dir, "commits"))
+    return estimates.frequent_references(read_findings(spark, data_dir))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of twenty mentions of each reference type, for checking precision by hand."""
-    return estimates.review_sample(read_table(spark, data_dir, "commits"))
+    return estimates.review_sample(read_findings(spark, data_dir))

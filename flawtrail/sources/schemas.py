@@ -95,6 +95,18 @@ MODULE_RECORD = _struct(
 
 # State that one run writes and the next one reads.
 SIGHTINGS = _struct(**_sighting_fields(date_type=_INSTANT))
+FINDINGS = _struct(
+    repo_id=_LONG,
+    hash=_TEXT,
+    reference=_TEXT,
+    fpath=_TEXT,
+    in_message=_FLAG,
+    commit_seq=_LONG,
+    author_email=_TEXT,
+    author_date=_INSTANT,
+    committer_date=_INSTANT,
+    exported_at=_INSTANT,
+)
 TAGS = _struct(repo_id=_LONG, ref_name=_TEXT, hash=_TEXT)
 REJECTED_LINES = _struct(file_path=_TEXT, line=_TEXT, reason=_TEXT, copies=_LONG)
 SHARDED_MENTIONS = _struct(repo_id=_LONG, hash=_TEXT, reference=_TEXT, fpath=_TEXT, reftype=_TEXT, shard=_TEXT)

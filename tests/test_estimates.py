@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from flawtrail.operators import overlap
+from flawtrail.operators.mining import findings
 from flawtrail.plans.statements import expand, statement
 from flawtrail.plans.trends import queries
 from flawtrail.sources.tables import read_table
@@ -76,10 +77,10 @@ def test_no_similar_pair_is_missed(table, threshold):
         for a, b in combinations(range(len(sets)), 2)
         if min(len(sets[a]), len(sets[b])) >= 5 and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
     ]
-    pairs = overlap.similar_sources(table("commits", commits), threshold, tile_rows=2)
+    pairs = overlap.similar_sources(findings(table("commits", commits)), threshold, tile_rows=2)
     assert rows_of(pairs, "repo_a", "repo_b", "shared") == expected
 
 
 def test_pairs_are_the_same_when_places_are_cut_into_tiles(spark, awkward_dir):
-    pairs = overlap.co_mention_pairs(read_table(spark, awkward_dir, "commits"), tile_rows=2)
+    pairs = overlap.co_mention_pairs(findings(read_table(spark, awkward_dir, "commits")), tile_rows=2)
     assert_matches_sql(pairs, statement("co_mention_pairs"), awkward_dir)

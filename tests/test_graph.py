@@ -10,6 +10,7 @@ import pytest
 from flawtrail.graph import ancestry, centrality, origins, propagation, renames
 from flawtrail.graph.ancestry import CommitGraph
 from flawtrail.graph.components import connected_components
+from flawtrail.operators.mining import findings
 from flawtrail.plans.statements import statement
 from flawtrail.sources.tables import read_table, read_tables
 from tests import made_up
@@ -69,19 +70,20 @@ def test_components_of_long_shuffled_chains_and_a_hub(spark):
 @pytest.fixture(scope="module")
 def history(spark, awkward_dir):
     commits, git_refs = read_tables(spark, awkward_dir, "commits", "git_refs")
-    return CommitGraph.of(commits, block_nodes=32), commits, git_refs
+    return CommitGraph.of(commits, block_nodes=32), findings(commits), git_refs, commits
 
 
 @pytest.mark.parametrize("query", [ancestry.mainline_landing, ancestry.first_release, ancestry.branch_reference_gaps])
 def test_ancestry_does_not_depend_on_the_block_size(history, awkward_dir, query):
-    assert_matches_sql(query(*history), statement(query.__name__), awkward_dir)
+    graph, found, git_refs, _ = history
+    assert_matches_sql(query(graph, found, git_refs), statement(query.__name__), awkward_dir)
 
 
 def test_depths_ranges_and_renames_do_not_depend_on_the_block_size(history, awkward_dir):
-    graph, commits, git_refs = history
+    graph, found, git_refs, commits = history
     assert_matches_sql(ancestry.generations(graph), statement("commit_generations"), awkward_dir)
     assert_matches_sql(ancestry.revision_range(graph, git_refs), statement("revision_range"), awkward_dir)
-    assert_matches_sql(renames.file_lineage(commits, block_nodes=32), statement("file_lineage"), awkward_dir)
+    assert_matches_sql(renames.file_lineage(found, commits, block_nodes=32), statement("file_lineage"), awkward_dir)
 
 
 def test_a_parent_exported_after_its_child_is_reported(table):
@@ -91,7 +93,7 @@ def test_a_parent_exported_after_its_child_is_reported(table):
 
 
 def test_rank_is_the_same_without_broadcasts(spark, awkward_dir):
-    ranked = centrality.reference_rank(read_table(spark, awkward_dir, "commits"), broadcast_rows=0)
+    ranked = centrality.reference_rank(findings(read_table(spark, awkward_dir, "commits")), broadcast_rows=0)
     assert_matches_sql(ranked, statement("reference_rank"), awkward_dir)
 
 
@@ -106,7 +108,7 @@ def test_a_flaw_is_traced_through_a_rename_and_not_into_another_branch(table):
         commit("fix", 30, "CVE-2020-1", change("new.c", [], [flaw, "}", "// fast", "old();"]), parents=["other"]),
     ]
     commits = table("commits", rows)
-    traced = origins.flaw_origins(CommitGraph.of(commits), commits)
+    traced = origins.flaw_origins(CommitGraph.of(commits), findings(commits), commits)
     columns = "reference", "fix_hash", "origin_hash", "lines", "code_lines", "days_latent", "is_earliest"
     assert rows_of(traced, *columns) == [
         ("CVE-2020-1", "fix", None, 1, 1, None, False),
@@ -148,7 +150,9 @@ def plain_origins(commits: list[dict], fixes: set[str]) -> Counter:
 def test_origins_match_a_search_of_all_ancestors(history, awkward_dir):
     mentions = run_sql(statement("commit_mentions"), awkward_dir)[1]
     fixes = {name for _, name, _, fpath, _ in mentions if "db" not in (fpath or "").split("/")}
-    traced = set(rows_of(origins.flaw_origins(*history[:2]), "repo_id", "fix_hash", "fpath", "origin_hash", "lines"))
+    graph, found, _, commits = history
+    columns = "repo_id", "fix_hash", "fpath", "origin_hash", "lines"
+    traced = set(rows_of(origins.flaw_origins(graph, found, commits), *columns))
     for repo_id in (1, 2, 90817263):
         own = {row["hash"]: row for row in made_up.awkward_tables()["commits"] if row["repo_id"] == repo_id}
         expected = plain_origins(sorted(own.values(), key=lambda row: (row["commit_seq"], row["hash"])), fixes)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from flawtrail.jobs import ingest, modules, patch_logs, publishing, shards, sightings, tagging
+from flawtrail.jobs import ingest, mention_index, modules, patch_logs, publishing, shards, sightings, tagging
 from flawtrail.operators import history, mining
 from flawtrail.operators.ledger import Batch
 from flawtrail.operators.tags import TagPolicy
@@ -18,7 +18,7 @@ from flawtrail.sinks.output_folder import OutputFolder, Run
 from flawtrail.sources.schemas import SIGHTINGS
 from flawtrail.sources.tables import read_table, read_tables
 from tests.compare import assert_matches_sql, rows_of
-from tests.made_up import catalog, change, commit, day, module, record, ref, repo
+from tests.made_up import catalog, change, commit, day, module, record, ref, repo, write_tables
 
 
 def text_of(folder: str | Path) -> str:
@@ -126,7 +126,22 @@ def test_a_batch_too_large_to_broadcast_finds_the_same(spark, awkward_dir):
     batch = Batch.unprocessed(*read_tables(spark, awkward_dir, "commits", "scan_ledger"), broadcast_rows=0)
     expected = f"SELECT * FROM ({statement('commit_mentions')}) ANTI JOIN scan_ledger USING (repo_id, hash)"
     assert not batch.is_small
-    assert_matches_sql(batch.keep_own(mining.mentions(batch.commits_to_search())), expected, awkward_dir)
+    found = batch.keep_own(mining.findings(batch.commits_to_search()))
+    assert_matches_sql(mining.mentions(found), expected, awkward_dir)
+
+
+def test_the_mention_index_spares_the_search_and_never_goes_stale(spark, tmp_path):
+    def references() -> list[str]:
+        return [reference for (reference,) in rows_of(mention_index.read_findings(spark, data_dir), "reference")]
+
+    data_dir = write_tables(tmp_path, commits=[commit("a", 5, "BID-1 bid-1"), commit("b", 6, "BID-2")])
+    mention_index.update_index(spark, data_dir)
+    assert references() == ["BID-1", "BID-2"]
+    write_tables(tmp_path, commits=[commit("b", 6, "BID-2"), commit("late", 1, "BID-3")])
+    assert references() == ["BID-2", "BID-3"]
+    mention_index.update_index(spark, data_dir)
+    assert references() == ["BID-2", "BID-3"]
+    assert not any("commits.parquet" in path for path in mention_index.read_findings(spark, data_dir).inputFiles())
 
 
 def test_compaction_writes_one_history_and_drops_nothing_the_second_time(table, out):
@@ -181,7 +196,7 @@ def test_ingest_quarantines_damaged_lines_and_adds_nothing_twice(spark, tmp_path
     export.mkdir()
     (export / "1.jsonl").write_text("\n".join([whole, *damaged, whole]))
     first = ingest.ingest_commit_files(spark, str(export), out.root)
-    assert rows_of(mining.mentions(first, "msg"), "reference", "msg") == [("BID-1", "größe\n")]
+    assert rows_of(mining.occurrences(first, "msg"), "reference", "msg") == [("BID-1", "größe\n")]
 
     (export / "2.jsonl").write_text('{"repo_id": 1, "hash": "b"}\n' + whole)
     second = ingest.ingest_commit_files(spark, str(export), out.root)
@@ -234,7 +249,7 @@ def test_the_report_looks_back_but_the_export_holds_everything(table, out, days,
 def test_a_lookup_reads_one_shard_and_a_rerun_leaves_no_stale_one(spark, table, out, small_files):
     hot = [commit(f"h{number}", number, "CVE-2020-1") for number in range(40)]
     commits = table("commits", [*hot, commit("a", 0, "CVE-2020-2 BID-７０1 BID1, 234")])
-    shards.write_shards(mining.mentions(commits), out.root, rows_per_file=10)
+    shards.write_shards(mining.mentions(mining.findings(commits)), out.root, rows_per_file=10)
     found = shards.look_up(spark, out.root, "CVE-2020-1")
     assert found.count() == 40
     assert len(found.inputFiles()) > 1
@@ -242,6 +257,7 @@ def test_a_lookup_reads_one_shard_and_a_rerun_leaves_no_stale_one(spark, table,
     assert rows_of(shards.look_up(spark, out.root, "BID-７０1"), "shard") == [("BID/７０",)]
     assert rows_of(shards.look_up(spark, out.root, "BID1, 234"), "shard") == [("unsharded",)]
 
-    rewritten = shards.write_shards(mining.mentions(table("commits", [commit("b", 0, "VU#123")])), out.root)
+    others = mining.findings(table("commits", [commit("b", 0, "VU#123")]))
+    rewritten = shards.write_shards(mining.mentions(others), out.root)
     assert rows_of(shards.shard_summary(rewritten)) == [("VU/12", 1, 1, 1)]
     assert shards.look_up(spark, out.root, "CVE-2020-1").isEmpty()
