@@ -1,6 +1,6 @@
 """The grammar of vulnerability IDs, and expressions that find and normalise them in any text column."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -44,6 +44,14 @@ _REWRITES = {
     ("KB",): [(r"\AKB\.CERT\.ORG/VULS/ID/", "VU#")],
     ("BU", "CO"): [(r"\A(?:BUGS\.CHROMIUM\.ORG|CODE\.GOOGLE\.COM)/.*\?ID=", "GPZ-")],
 }
+# The normal forms of the remaining families, for IDs that were not found by the grammar.
+_LOOSE_REWRITES = [
+    (r"\AVU\D+(\d+)\z", "VU#$1"),
+    (r"\AICSA\D+(\d+)\D+(\d+)\D+(\d+\w?)\z", "ICSA-$1-$2-$3"),
+    (r"\AMS(\d+)\D+(\d+)\z", "MS$1-$2"),
+    (r"\AZDI\D+CAN\D+(\d+)\z", "ZDI-CAN-$1"),
+    (r"\A(UVI|ZDI|ZSL)\D+(\d+)\D+(\d+)\z", "$1-$2-$3"),
+]
 
 # Java tries every alternative at every position, so two cheap tests come first; together they make a scan
 # about seven times faster. Both only pass over text that cannot match, and a new shape must pass both.
@@ -61,6 +69,12 @@ def _any_of(shapes: tuple[str, ...]) -> str:
 _GRAMMAR = _any_of(ID_SHAPES + LINK_SHAPES)
 
 
+def _rewritten(text: Column, rewrites: Sequence[tuple[str, str]]) -> Column:
+    for shape, replacement in rewrites:
+        text = F.regexp_replace(text, f"(?U){shape}", replacement)
+    return text
+
+
 def normalize_id(raw_id: Column) -> Column:
     """The normal form of a matched ID: ``cve_2020_1`` gives ``CVE-2020-1``, an advisory link its ID.
 
@@ -68,13 +82,13 @@ def normalize_id(raw_id: Column) -> Column:
     """
     upper = F.upper(raw_id)
     opening = F.substring(upper, 1, 2)
-    rewritten = []
-    for openings, rewrites in _REWRITES.items():
-        normal = upper
-        for shape, replacement in rewrites:
-            normal = F.regexp_replace(normal, f"(?U){shape}", replacement)
-        rewritten.append(F.when(opening.isin(*openings), normal))
-    return F.coalesce(*rewritten, upper)
+    by_family = (F.when(opening.isin(*letters), _rewritten(upper, steps)) for letters, steps in _REWRITES.items())
+    return F.coalesce(*by_family, upper)
+
+
+def respell_id(written: Column) -> Column:
+    """The normal form of an ID from elsewhere, which may have separators that the grammar does not accept."""
+    return _rewritten(normalize_id(written), _LOOSE_REWRITES)
 
 
 @dataclass(frozen=True)
@@ -119,6 +133,9 @@ class IdPattern:
 
 VULNERABILITY_IDS = IdPattern(_OPENING + _GRAMMAR, normalize_id, _HINT)
 
+# The same IDs, except where an ASCII letter or digit touches them, as in ``FORBID-12``.
+WHOLE_WORD_IDS = IdPattern(f"{_OPENING}(?<!{_WORD_CHARACTER})(?>{_GRAMMAR})(?!{_WORD_CHARACTER})", normalize_id, _HINT)
+
 WEAKNESS_CLASSES = IdPattern(
     regex="[Cc][Ww][Ee][-_ ]?[0-9]+",
     normalizer=lambda match: F.regexp_replace(match, "^[^0-9]+0*(?=[0-9])", "CWE-"),

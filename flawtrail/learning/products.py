@@ -50,7 +50,7 @@ def passages(commits: DataFrame, catalogs: DataFrame) -> DataFrame:
 def _words_in_context(texts: DataFrame) -> DataFrame:
     """Each ``word`` of each text with its ``context``, the two tokens before it, and any ``version`` after it."""
     plain = F.lower(F.regexp_replace("text", VULNERABILITY_IDS.regex, " "))
-    joined = F.regexp_replace(plain, f"(?:{_VERSION_LEAD})++(?={_VERSION})", "")
+    joined = F.regexp_replace(plain, f"(?:{_VERSION_LEAD}){{1,4}}+(?={_VERSION})", "")
     tokens = computed_once(F.regexp_extract_all(joined, F.lit(_TOKEN), 0))
     described = (
         "transform(tokens, (word, position) -> struct(word, position, get(tokens, position + 1) AS next, "

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawtrail.functions.ids import ID_LOOKALIKES, VULNERABILITY_IDS, ids_with_context, is_id, normalize_id
+from flawtrail.functions.ids import ID_LOOKALIKES, VULNERABILITY_IDS, ids_with_context, is_id, normalize_id, respell_id
+from flawtrail.functions.text import computed_once
 from flawtrail.operators.history import all_stored
 from flawtrail.operators.mining import COMMIT_KEY, MENTION_KEY, occurrences, once_per_commit, searched_texts
 from flawtrail.operators.skew import join_skewed
@@ -90,6 +91,17 @@ def reconcile_history(found: DataFrame, commits: DataFrame, stored: DataFrame) -
     return join_skewed(both, present, COMMIT_KEY, "left").selectExpr(*MENTION_KEY, status, "stored_copies")
 
 
+def outdated_spellings(stored: DataFrame) -> DataFrame:
+    """Stored references that are not in normal form, and so never merge with what is mined today."""
+    counted = all_stored(stored).groupBy(F.col("reference").alias("stored_as"))
+    return (
+        counted.agg(F.count("*").alias("records"), F.count_distinct("repo_id").alias("repo_count"))
+        .withColumn("reference", computed_once(respell_id(F.col("stored_as"))))
+        .where("reference <> stored_as")
+        .select("stored_as", "reference", "records", "repo_count")
+    )
+
+
 def audit_export(commits: DataFrame) -> DataFrame:
     """One row per commit and ``problem`` with its clocks, parents, author, diff or delivery."""
     headers = materialize(

@@ -78,7 +78,8 @@ def catalog_problems(catalogs: DataFrame) -> DataFrame:
     Records are read as plain maps here, because only these tell an absent field from a JSON null.
     """
     parsed = parse_catalogs(catalogs, T.MapType(T.StringType(), T.StringType()))
-    modules = parsed.selectExpr("catalog_id", "modules IS NULL AS unreadable", "inline_outer(modules)")
+    judged = parsed.withColumn("unreadable", F.isnull("modules"))
+    modules = judged.select("catalog_id", "unreadable", F.inline_outer("modules"))
     checked = F.when(F.isnotnull("module_key"), F.lit(MODULE_RECORD.names))
     text = F.expr("try_element_at(filter(map_entries(record), entry -> entry.key = field), -1).value")
     problem = F.when(F.col("unreadable"), "unreadable_catalog").when(

@@ -37,9 +37,11 @@ def searched_texts(commits: DataFrame, *carry: Column | str) -> DataFrame:
 
     ``place_no`` and ``text_no`` are its position in the commit, which tells equal lines from repeated deliveries.
     """
-    files = commits.select(*carry, F.posexplode(F.expr(_PLACES)).alias("place_no", "place"))
-    kept = files.columns[:-1]
-    lines = files.selectExpr(*kept, "place.new_path AS fpath", "posexplode(place.added) AS (text_no, line)")
+    places = commits.select(*carry, F.posexplode(F.expr(_PLACES)).alias("place_no", "place"))
+    kept = places.columns[:-1]
+    # Unpacked first, or each line would carry its whole file along for the sake of the path.
+    files = places.selectExpr(*kept, "inline(array(place)) AS (fpath, added)")
+    lines = files.selectExpr(*kept, "fpath", "posexplode(added) AS (text_no, line)")
     return lines.select(*kept, "fpath", "text_no", "line.line_no", "line.text")
 
 
@@ -117,9 +119,11 @@ def mentioning_commits(commits: DataFrame, *carry: str, pattern: IdPattern = VUL
             lambda reference: F.struct(reference.alias("reference"), place["new_path"].alias("fpath")),
         )
 
-    found = F.array_distinct(F.flatten(F.transform(F.expr(_PLACES), mentions_at)))
-    mined = commits.select(*COMMIT_KEY, *carry, computed_once(found).alias("mentions"))
-    return mined.where("size(mentions) > 0").dropDuplicates(COMMIT_KEY)
+    found = F.sort_array(F.flatten(F.transform(F.expr(_PLACES), mentions_at)))
+    mined = commits.select(*COMMIT_KEY, *carry, computed_once(found).alias("mentions")).where("size(mentions) > 0")
+    # Neighbours are compared because array_distinct takes quadratic time on structs.
+    distinct = F.expr("filter(mentions, (mention, i) -> mention IS DISTINCT FROM get(mentions, i - 1))")
+    return mined.withColumn("mentions", distinct).dropDuplicates(COMMIT_KEY)
 
 
 def flatten_people(commits: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ def history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_history(read_findings(spark, data_dir), commits, stored)
 
 
+def outdated_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored references in an older spelling, each with the normal form that it should have."""
+    return audits.outdated_spellings(read_table(spark, data_dir, "stored_sightings"))
+
+
 def rollup_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean-up job: export the earliest stored commit for each ID and project."""
     return publishing.export_rollup(load_stored_sightings(spark, data_dir), scratch_folder(spark))

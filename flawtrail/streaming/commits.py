@@ -7,7 +7,7 @@ only commits that mention an ID. No result depends on arrival order, batch borde
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,17 @@ def _keep_updated(aggregated: DataFrame, key: Sequence[str], feed: Feed, output_
     return table.read()
 
 
+def _first_arrivals(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key once, in the batch that first shows it; to be written in update mode.
+
+    Dropping duplicates would send every row of a hot key to one task, whereas an aggregate combines them first.
+    It notes the time of each key's first and last batch, and a key is new while those are the same.
+    """
+    is_new = F.expr("min(batch) = max(batch) AS is_new")
+    seen = rows.withColumn("batch", F.current_timestamp()).groupBy(*key).agg(is_new, *aggregates)
+    return seen.where("is_new").drop("is_new")
+
+
 def stream_sightings(feed: Feed, repos: DataFrame, output_dir: str) -> DataFrame:
     """Append the sightings of the configured sources. A commit that is delivered again adds nothing."""
     return append_rows(sightings(feed.read(), repos), feed, output_dir)
@@ -70,18 +81,9 @@ def stream_first_sightings(feed: Feed, output_dir: str) -> DataFrame:
 
 
 def stream_alerts(feed: Feed, git_refs: DataFrame, output_dir: str) -> DataFrame:
-    """Log one alert, in the batch that first shows it, when a repository mentions an ID that it has no tag for.
-
-    Dropping duplicates would send every mention of a hot ID to one task, whereas an aggregate combines them
-    first. It notes the first and last batch of each ID, and an ID is new while those are the same.
-    """
-    seen = (
-        occurrences(feed.read())
-        .withColumn("batch", F.current_timestamp())
-        .groupBy(*REPO_REFERENCE)
-        .agg(F.min("hash").alias("hash"), F.expr("min(batch) = max(batch) AS is_new"))
-    )
-    new = seen.where("is_new").select(*REPO_REFERENCE, reference_type("reference").alias("reftype"), "hash")
+    """Log one alert, in the batch that first shows it, when a repository mentions an ID that it has no tag for."""
+    firsts = _first_arrivals(occurrences(feed.read()), REPO_REFERENCE, F.min("hash").alias("hash"))
+    new = firsts.select(*REPO_REFERENCE, reference_type("reference").alias("reftype"), "hash")
     log = live_table(feed, output_dir, new.schema, REPO_REFERENCE)
 
     def alert(references: DataFrame, batch_id: int) -> None:
@@ -151,6 +153,6 @@ def stream_bursts(feed: Feed, output_dir: str, gap_hours: int = 720) -> DataFram
         finally:
             slots.unpersist()
 
-    events = occurrences(feed.read(), "committer_date").select("reference", "hash", "committer_date").distinct()
-    drain(events.writeStream.foreachBatch(extend), feed, output_dir)
+    events = _first_arrivals(occurrences(feed.read(), "committer_date"), ["reference", "hash", "committer_date"])
+    drain(events.writeStream.outputMode("update").foreachBatch(extend), feed, output_dir)
     return table.read()

@@ -88,6 +88,15 @@ def test_normal_forms_are_fixed_points(check):
     check(ids.normalize_id, {normal: normal for forms in NORMAL_FORMS.values() for normal in forms})
 
 
+def test_older_spellings_of_every_family_are_respelled(check):
+    normal = {form for forms in NORMAL_FORMS.values() for form in forms if "/" not in form}
+    check(ids.respell_id, {re.sub("[-#]", "_", form.lower()): form for form in normal if not form.startswith("GPZ")})
+
+
+def test_whole_word_ids_pass_over_matches_inside_words(check):
+    check(ids.WHOLE_WORD_IDS.find, {"FORBID-12 BID-34x _bid-5_ (MS08-067)": ["BID-5", "MS08-067"]})
+
+
 PLAIN_GRAMMAR = re.compile("|".join(ids.ID_SHAPES + ids.LINK_SHAPES), re.IGNORECASE)
 ALPHABET = "".join(map(chr, range(32, 127))) + "\n\r\t\x1c\x85\xa0７é🙂ſıİ\N{KELVIN SIGN}"
 FRAGMENTS = st.one_of(

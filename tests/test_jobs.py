@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flawtrail.jobs import ingest, mention_index, modules, patch_logs, publishing, shards, sightings, tagging
-from flawtrail.operators import history, mining
+from flawtrail.operators import audits, history, mining
 from flawtrail.operators.ledger import Batch
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.plans.statements import statement
@@ -160,6 +160,13 @@ def test_compaction_writes_one_history_and_drops_nothing_the_second_time(table,
         assert [(row["reference"], row["branches"]) for row in written] == [("BID-2", ["main"]), ("BID-1", ["first"])]
 
 
+def test_outdated_spellings_are_counted_with_their_normal_form(table):
+    spellings = ["ZDI_CAN_9", "ZDI_CAN_9", "ZDI-CAN-9", "cve-2020-1", "BID1, 234", None]
+    stored = [record(number, commit("a", 0, repo_id=number), written) for number, written in enumerate(spellings)]
+    outdated = audits.outdated_spellings(table("stored_sightings", stored))
+    assert rows_of(outdated) == [("ZDI_CAN_9", "ZDI-CAN-9", 2, 2), ("cve-2020-1", "CVE-2020-1", 1, 1)]
+
+
 def test_tagging_lists_new_ids_once_even_after_a_stop(table, out, stopped_at_the_ledger):
     commits = table("commits", [commit("b", 1, "BID-2 BID-7"), commit("a", 2, "BID-1 BID-2", author_date=day(0))])
 
