@@ -89,8 +89,10 @@ def test_normal_forms_are_fixed_points(check):
 
 
 def test_older_spellings_of_every_family_are_respelled(check):
-    normal = {form for forms in NORMAL_FORMS.values() for form in forms if "/" not in form}
-    check(ids.respell_id, {re.sub("[-#]", "_", form.lower()): form for form in normal if not form.startswith("GPZ")})
+    normal = "CVE-2020-1 VU#12 EUVD-2025-0007 GSD-2021-0007 BID-1 OSVDB-1 ICSA-14-035-01A UVI-2021-1 MS08-067".split()
+    normal += "ZDI-CAN-9 ZDI-13-051 ZSL-2020-5 CNVD-2020-12 CNNVD-202012-123 GHSA-289G-75HJ-MG9M".split()
+    respelled = {re.sub("[-#]", "_", form.lower()): form for form in normal}
+    check(ids.respell_id, {**respelled, "cve1, 2012_123": "CVE1, 2012_123", "other": "OTHER", None: None})
 
 
 def test_whole_word_ids_pass_over_matches_inside_words(check):
