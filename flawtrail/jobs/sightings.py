@@ -8,9 +8,6 @@ They share their output names, so ``update`` carries on in the folder where ``ba
 * ``ledger``: the commits that have been processed.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,32 +23,40 @@ from flawtrail.sinks.output_folder import OutputFolder, Run
 from flawtrail.sources.schemas import SIGHTINGS
 
 
-def _publish_history(run: Run, rows: DataFrame, repos: DataFrame, *followers: Callable[[DataFrame], None]) -> DataFrame:
-    """Write the history table, and then from it the two exports and whatever the ``followers`` derive."""
-    table = run.write_table("history", rows.select(*SIGHTINGS.names))
+def _export_history(run: Run, table: DataFrame, repos: DataFrame) -> None:
     named = history.with_basename(table, repos)
     order = [F.asc_nulls_last("author_date"), "reference", "hash", "fpath"]
     side_by_side(
         run.spark,
         lambda: write_json(named, run.path("history_json"), order, F.col("outfile_basename"), SIGHTINGS.names),
         lambda: write_csv(named, run.path("history_csv"), order, F.col("outfile_basename"), SIGHTINGS.names),
-        *(partial(follower, table) for follower in followers),
     )
+
+
+def _publish_history(run: Run, rows: DataFrame, repos: DataFrame) -> DataFrame:
+    table = run.write_table("history", rows.select(*SIGHTINGS.names))
+    _export_history(run, table, repos)
     return table
 
 
+def _publish_first_sightings(run: Run, found: DataFrame) -> None:
+    firsts = run.write_table("first_sighting", tags.first_sightings(found))
+    run.write_table("tags", firsts.selectExpr("repo_id", "reference AS ref_name", "hash"))
+
+
 def backfill(repos: DataFrame, commits: DataFrame, output_dir: str) -> DataFrame:
     """Mine the whole history of every source, publish it in place of any earlier one, and return the sightings.
 
-    The earliest commit of each ID is also written, as ``first_sighting``.
+    The earliest commit of each ID is also written, as ``first_sighting``. The ledger comes last, and nothing is in
+    force until it is written, so after a stop the job is simply run again.
     """
     with OutputFolder(commits.sparkSession, output_dir).new_run() as run:
-
-        def write_firsts(written: DataFrame) -> None:
-            firsts = run.write_table("first_sighting", tags.first_sightings(written))
-            run.write_table("tags", firsts.selectExpr("repo_id", "reference AS ref_name", "hash"))
-
-        found = _publish_history(run, sightings(commits, repos), repos, write_firsts)
+        found = run.write_table("history", sightings(commits, repos))
+        side_by_side(
+            run.spark,
+            lambda: _export_history(run, found, repos),
+            lambda: _publish_first_sightings(run, found),
+        )
         scanned = join_skewed(commits.select(*COMMIT_KEY).distinct(), repos.select("repo_id"), ["repo_id"])
         run.write_table("ledger", scanned.withColumn("scanned_at", F.current_timestamp()))
     return found

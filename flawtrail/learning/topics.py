@@ -85,7 +85,7 @@ def module_topics(catalogs: DataFrame, topics: int = 12, min_share: float = 0.01
     """
     modules = materialize(_latest_modules(catalogs))
     texts = materialize(modules.select("text_id", "terms").distinct().sortWithinPartitions("text_id"))
-    assigned = _cluster(texts, _vocabulary(texts, min_share, max_share), topics)
+    assigned = materialize(_cluster(texts, _vocabulary(texts, min_share, max_share), topics))
     labelled = join_skewed(modules.drop("terms"), assigned.drop("terms"), ["text_id"], "left")
     labelled = materialize(labelled.fillna({"topic": NO_TOPIC}))
     years = (

@@ -107,12 +107,13 @@ class OutputFolder:
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
     def superseded_runs(self) -> list[str]:
-        """The finished runs whose outputs have all been replaced, for a retention policy to expire."""
+        """The runs that a retention policy may expire: those that were wholly replaced, or stopped and made up for."""
         replaced: set[str] = set()
-        superseded = []
+        needed = []
         for run in self.complete_runs():
             outputs = run.outputs()
-            if all(name.removesuffix(ADDITION) in replaced for name in outputs):
-                superseded.append(run.folder)
+            if any(name.removesuffix(ADDITION) not in replaced for name in outputs):
+                needed.append(run.number)
             replaced |= outputs
-        return superseded
+        older = {number for number in self._run_numbers() if number < max(needed, default=0)}
+        return [Run(self.spark, self.root, number).folder for number in sorted(older.difference(needed))]

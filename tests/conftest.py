@@ -11,9 +11,10 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, with daylight saving, so that any dependence on its time zone shows."""
+    """A session that is far from UTC and refuses cross joins, so that any dependence on either shows."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -109,7 +109,7 @@ def test_update_survives_a_stop_and_a_rerun(spark, awkward_dir, out, stopped_at_
         assert_matches_sql(out.read_table("tags").where("repo_id <> 5").drop("old_hash", "action"), tags, awkward_dir)
         assert out.read_table("new_sightings").isEmpty() == is_rerun
     assert Path(out.current("ledger")).parent.name == "run-00000003"
-    assert [Path(run).name for run in out.superseded_runs()] == ["run-00000002"]
+    assert [Path(run).name for run in out.superseded_runs()] == ["run-00000001", "run-00000002"]
 
 
 def test_update_after_backfill_takes_late_commits_and_new_sources(table, out):
