@@ -20,7 +20,6 @@ ROWS_PER_FILE = 1_000_000
 PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 _MIN_ROWS_PER_TASK = 500
-_TASKS_PER_CORE = 2
 _NAME = "name"
 _ISO_SECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
 _CSV = {
@@ -36,11 +35,11 @@ _CSV = {
 def writing_tasks(stored: DataFrame) -> int:
     """How many tasks should write stored rows into many folders.
 
-    The cost of small folders lies in opening files, which adaptive execution does not see. So each core gets a few
-    tasks as soon as there are rows for them, and more are added only to keep files from growing too large.
+    The cost of small folders lies in opening files, which adaptive execution does not see. So each core gets a
+    task as soon as there are rows for it, and more are added only to keep files from growing too large.
     """
     rows, cores = stored.count(), stored.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(rows // _MIN_ROWS_PER_TASK, _TASKS_PER_CORE * cores), math.ceil(rows / ROWS_PER_FILE))
+    return max(1, min(rows // _MIN_ROWS_PER_TASK, cores), math.ceil(rows / ROWS_PER_FILE))
 
 
 def _ordered_writer(rows: DataFrame, order: Order, named_by: Column | None, columns: Order) -> DataFrameWriter:
