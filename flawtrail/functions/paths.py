@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INDEX_FOLDER = "db"
+_LONGEST_NAME = 200
 
 
 def has_segment(path: Column | str, segment: str) -> Column:
@@ -61,5 +62,10 @@ def repo_id_path(repo_id: Column) -> Column:
 
 
 def folder_name(text: Column) -> Column:
-    """Any text as an ASCII folder name that needs no escaping. Different texts keep different names."""
-    return F.translate(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), "%", "~")
+    """Any text as an ASCII folder name that needs no escaping. Different texts keep different names.
+
+    A name that would be too long for a file system ends in a digest of the whole text.
+    """
+    encoded = F.translate(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), "%", "~")
+    digested = F.concat(F.substring(encoded, 1, _LONGEST_NAME), F.lit("~~"), F.md5(text))
+    return F.when(F.length(encoded) <= _LONGEST_NAME, encoded).otherwise(digested)

@@ -45,6 +45,8 @@ def writing_tasks(stored: DataFrame) -> int:
 def _ordered_writer(rows: DataFrame, order: Order, named_by: Column | None, columns: Order) -> DataFrameWriter:
     if named_by is None:
         return rows.orderBy(*order).select(*columns).write.options(**PLAIN_LOCAL_FILES)
+    if _NAME in rows.columns:
+        raise ValueError(f"Rename the column '{_NAME}': it would clash with the folders of the export.")
     ranges = rows.withColumn(_NAME, folder_name(named_by)).repartitionByRange(writing_tasks(rows), _NAME, *order)
     in_order = ranges.sortWithinPartitions(_NAME, *order).select(_NAME, *columns)
     return in_order.write.options(**PLAIN_LOCAL_FILES).partitionBy(_NAME)

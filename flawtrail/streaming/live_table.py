@@ -74,7 +74,7 @@ class LiveTable:
         return spark.read.schema(stored).parquet(*parts) if parts else empty_table(spark, stored)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        """Each key's newest version. A key has at most ``fold_after`` of them, and each came from one task."""
+        """Each key's newest version. Folding bounds how many versions of a key the window can hold."""
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 

@@ -255,7 +255,8 @@ def test_the_report_looks_back_but_the_export_holds_everything(table, out, days,
 
 def test_a_lookup_reads_one_shard_and_a_rerun_leaves_no_stale_one(spark, table, out, small_files):
     hot = [commit(f"h{number}", number, "CVE-2020-1") for number in range(40)]
-    commits = table("commits", [*hot, commit("a", 0, "CVE-2020-2 BID-７０1 BID1, 234")])
+    overlong = f"ICSA-14-{'9' * 300}-1A"
+    commits = table("commits", [*hot, commit("a", 0, f"CVE-2020-2 BID-７０1 BID1, 234 {overlong}")])
     shards.write_shards(mining.mentions(mining.findings(commits)), out.root, rows_per_file=10)
     found = shards.look_up(spark, out.root, "CVE-2020-1")
     assert found.count() == 40
@@ -263,6 +264,7 @@ def test_a_lookup_reads_one_shard_and_a_rerun_leaves_no_stale_one(spark, table,
     assert all("/family=CVE/folder=CVE-2020/" in path for path in found.inputFiles())
     assert rows_of(shards.look_up(spark, out.root, "BID-７０1"), "shard") == [("BID/７０",)]
     assert rows_of(shards.look_up(spark, out.root, "BID1, 234"), "shard") == [("unsharded",)]
+    assert shards.look_up(spark, out.root, overlong).count() == 1
 
     others = mining.findings(table("commits", [commit("b", 0, "VU#123")]))
     rewritten = shards.write_shards(mining.mentions(others), out.root)
