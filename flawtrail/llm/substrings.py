@@ -51,12 +51,14 @@ def _repeated_spans(texts: DataFrame, min_words: int, anchor_words: int) -> Data
     anchors = store(map_slices(texts, winnow, f"{_PLACE}, end int, stretch long, length int, lead int, copies int"))
     shared = anchors.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
     seeds = store(anchors.join(store(shared.select("anchor")), "anchor", "left_semi"))
+    place = F.struct(*KEY, "start", "length", "lead")
+    recurs = (F.min(place) != F.max(place)) | (F.max("copies") > 1)
     stretches = store(
         seeds.groupBy("anchor", "stretch")
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*KEY, "start", "length", "lead")).alias("first"))
-        .select("anchor", "stretch", "copies", "first.*")
+        .agg(F.sum("copies").alias("copies"), recurs.alias("recurs"), F.min(place).alias("first"))
+        .select("anchor", "stretch", "copies", "recurs", "first.*")
     )
-    whole = seeds.join(stretches.where("copies > 1"), ["anchor", "stretch"], "left_semi")
+    whole = seeds.join(stretches.where("recurs"), ["anchor", "stretch"], "left_semi")
 
     flanked = _with_words(stretches, texts)
     pivots = flanked.where("is_pivot").select("anchor", F.struct(*KEY, "start", "lead", "text").alias("pivot"))
@@ -76,7 +78,7 @@ def _with_words(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     request = F.struct("anchor", "start", "length", "lead", "variants", "stretch", "commonest")
     wanted = join_skewed(stretches, contested, ["anchor"]).groupBy(*KEY).agg(F.collect_list(request).alias("wanted"))
     schema = f"{_PLACE}, lead int, variants long, is_pivot boolean, text string"
-    return store(map_slices(texts.join(wanted, KEY), _fetch, schema))
+    return store(map_slices(texts.join(wanted, KEY), _fetch, schema).distinct())
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
