@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawtrail.llm.frames import KEY, document_key, store
@@ -31,8 +31,9 @@ _PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[A-Za-z0-9+/=]{16,}+)*+"
     r"(?:\s++[A-Za-z0-9+/=]*+\s*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
 )
-_QUOTED_VALUE = r"""(?<=[=:] ?["'])[^\s"']{6,}+"""
-_BARE_VALUE = r"""(?<=[=:] ?)[^\s"'=:@/,;&][^\s"'@,;&]{5,}+"""
+# A value is neither a URL nor the name in a further assignment, since either may hold a candidate of its own.
+_QUOTED_VALUE = r"""(?<=[=:] ?["'])(?![\w+.-]++://)[^\s"']{6,}+"""
+_BARE_VALUE = r"""(?<=[=:] ?)(?![\w+.-]++(?::|=[^=\s]| =))[^\s"'=:@/,;&][^\s"'@,;&]{5,}+"""
 _TOKEN = (
     r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{16})(?=[A-Za-z+/-]*+[0-9_]|[A-Z+/-]*+[a-z][a-z+/-]*+[A-Z]|A[KS]IA)"
     r"[A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9_-]{10,}+){0,2}+(?:==?(?![^\s\"',;]))?"
