@@ -80,7 +80,10 @@ def fit_ranker(described: DataFrame, preferences: DataFrame, max_pairs: int = MA
     seen = np.concatenate([winners, losers]) if len(sample) else np.zeros((1, _STATISTICS))
     knots = np.quantile(seen, _KNOT_QUANTILES, axis=0).T.astype(np.float32)
     differences = _features(winners, knots) - _features(losers, knots)
-    return Ranker(knots, fit_logistic(differences, np.ones(len(sample)), ridge=1e-3 * len(sample) + 1e-3))
+    # Many pairs among few documents are little evidence, so the penalty goes by the documents on the scarcer side.
+    documents = min(len(sample[side].unique()) for side in ("winner", "loser"))
+    ridge = (len(sample) + 1) * (1e-3 + 2 / (documents + 1))
+    return Ranker(knots, fit_logistic(differences, np.ones(len(sample)), ridge))
 
 
 def rank(described: DataFrame, ranker: Ranker) -> DataFrame:
