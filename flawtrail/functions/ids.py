@@ -44,14 +44,10 @@ _REWRITES = {
     ("KB",): [(r"\AKB\.CERT\.ORG/VULS/ID/", "VU#")],
     ("BU", "CO"): [(r"\A(?:BUGS\.CHROMIUM\.ORG|CODE\.GOOGLE\.COM)/.*\?ID=", "GPZ-")],
 }
-# The normal forms of the remaining families, for IDs that were not found by the grammar.
-_LOOSE_REWRITES = [
-    (r"\AVU\D+(\d+)\z", "VU#$1"),
-    (r"\AICSA\D+(\d+)\D+(\d+)\D+(\d+\w?)\z", "ICSA-$1-$2-$3"),
-    (r"\AMS(\d+)\D+(\d+)\z", "MS$1-$2"),
-    (r"\AZDI\D+CAN\D+(\d+)\z", "ZDI-CAN-$1"),
-    (r"\A(UVI|ZDI|ZSL)\D+(\d+)\D+(\d+)\z", "$1-$2-$3"),
-]
+# Normal forms put a dash between a family's name and its numbers, except in these families.
+_AFTER_FAMILY_NAME = {"VU": "#", "MS": ""}
+# The one normal form that is no accepted spelling: what is left of a CNVD candidate.
+_NORMAL_ONLY = r"\ACNVD-[0-9]{4}-[0-9]+\z"
 
 # Java tries every alternative at every position, so two cheap tests come first; together they make a scan
 # about seven times faster. Both only pass over text that cannot match, and a new shape must pass both.
@@ -87,8 +83,17 @@ def normalize_id(raw_id: Column) -> Column:
 
 
 def respell_id(written: Column) -> Column:
-    """The normal form of an ID from elsewhere, which may have separators that the grammar does not accept."""
-    return _rewritten(normalize_id(written), _LOOSE_REWRITES)
+    """The normal form of an ID from elsewhere, which may have separators that the grammar does not accept.
+
+    The text is taken apart at everything but letters and digits, and put together as its first part's family is
+    written. If the grammar does not know the result as an ID, the text is only upper-cased.
+    """
+    parts = F.regexp_extract_all(F.upper(written), F.lit(r"[\p{L}\p{N}]+"), 0)
+    family, numbers = F.get(parts, 0), F.array_join(F.slice(parts, 2, F.size(parts)), "-")
+    joint = F.coalesce(*(F.when(family == name, own) for name, own in _AFTER_FAMILY_NAME.items()), F.lit("-"))
+    readings = F.array(written, F.concat(family, joint, numbers))
+    known = F.filter(readings, lambda reading: is_id(reading) | reading.rlike(_NORMAL_ONLY))
+    return F.coalesce(F.get(F.transform(known, normalize_id), 0), F.upper(written))
 
 
 @dataclass(frozen=True)

@@ -39,13 +39,18 @@ def words(text: Column | str) -> Column:
 def parse_whole_json(text: Column, data_type: T.DataType) -> Column:
     """The text as ``data_type``, or null unless it is exactly one complete JSON value of that type.
 
-    ``from_json`` alone ignores whatever follows the first value and returns parts of a damaged one. Here the
-    text is parsed inside an envelope, whose closing field is only reached after a sound value.
+    ``from_json`` alone ignores whatever follows the first value and returns parts of a damaged one. Here the text
+    is the first of two entries of a map. A sound value leaves exactly these two; anything after it adds an entry,
+    hides the second one or breaks the syntax.
     """
-    envelope = T.StructType().add("body", data_type).add("envelope_end", "boolean").add("damaged", "string")
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"envelope_end":true}'))
+    envelope = T.StructType().add("two entries", T.MapType(T.StringType(), data_type)).add("damaged", "string")
+    wrapped = F.concat(F.lit('{"two entries":{"body":'), text, F.lit(',"end of envelope":null}}'))
+
+    def is_intact(value: Column) -> Column:
+        return value["damaged"].isNull() & (F.map_keys(value["two entries"]) == F.lit(["body", "end of envelope"]))
+
     parsed = F.array(F.from_json(wrapped, envelope, _STRICT_JSON))
-    return F.get(F.filter(parsed, lambda value: value["envelope_end"] & value["damaged"].isNull()), 0)["body"]
+    return F.get(F.filter(parsed, is_intact), 0)["two entries"]["body"]
 
 
 def computed_once(value: Column) -> Column:

@@ -95,6 +95,10 @@ def test_older_spellings_of_every_family_are_respelled(check):
     check(ids.respell_id, {**respelled, "cve1, 2012_123": "CVE1, 2012_123", "other": "OTHER", None: None})
 
 
+def test_words_that_only_start_like_a_family_are_not_respelled(check):
+    check(ids.respell_id, {written: written for written in ("VULN-12", "VUPEN-2009", "BIDDER 7", "CVE-X-2020-1", "--")})
+
+
 def test_whole_word_ids_pass_over_matches_inside_words(check):
     check(ids.WHOLE_WORD_IDS.find, {"FORBID-12 BID-34x _bid-5_ (MS08-067)": ["BID-5", "MS08-067"]})
 
@@ -197,6 +201,6 @@ def test_white_space(check):
 
 def test_only_one_complete_json_value_is_parsed(check):
     texts = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}{}', "{'a': 1}", '{"a": 1, "b": tru}', "[]", ""]
-    damaged = dict.fromkeys(texts)
+    damaged = dict.fromkeys([*texts, '{"a": 1},"b": true', '{"a": 1},"b": {}', '{"a": 1}},"b": {"c": {}'])
     record = T.StructType().add("a", "integer").add("b", "boolean")
     check(lambda value: text.parse_whole_json(value, record)["a"], {' {"a": 1, "c": []}\n': 1, **damaged})
