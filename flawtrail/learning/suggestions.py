@@ -1,7 +1,9 @@
 """Suggest CVEs for exploit modules from their wording.
 
-Each CVE gets a profile from the commit messages that name it, and a module is compared with the profiles by the
-cosine of TF-IDF vectors. Rare words, above all product names, decide.
+A line of a commit message speaks of the CVEs that it names, or else of all that the message names. All lines that
+speak of the same CVEs make up the profile of that *subject*. A module is compared with the profiles by the cosine of
+TF-IDF vectors, divided by the root of the subject's number of CVEs, and a CVE scores as its best subject does. Rare
+words, above all product names, decide. Every word is stored once, however many CVEs it speaks of.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,49 +15,67 @@ from flawtrail.operators.exploits import MODULE_KEY, current_modules
 from flawtrail.operators.skew import join_skewed
 from flawtrail.storage import materialize
 
-# A message that names more CVEs is a list, such as release notes, in which each line speaks for its own.
-_CVES_PER_PASSAGE = 4
+_DIGITS = 9
 
 
 def _cves_in(text: str) -> Column:
-    return only_cves(VULNERABILITY_IDS.find(F.col(text)))
+    return computed_once(only_cves(VULNERABILITY_IDS.find(F.col(text)))).alias("cves")
 
 
 def _wording(text: Column) -> Column:
     return words(F.regexp_replace(text, VULNERABILITY_IDS.regex, " "))
 
 
-def _word_counts(commits: DataFrame) -> DataFrame:
-    """(``reference``, ``word``, ``count``): in how many different messages a word goes with a CVE."""
-    messages = commits.select("msg", computed_once(_cves_in("msg")).alias("cves")).where("size(cves) > 0").distinct()
-    passages = F.expr(f"if(size(cves) > {_CVES_PER_PASSAGE}, split(msg, '\\n'), array(msg))")
+def _word_counts(commits: DataFrame, places: int) -> DataFrame:
+    """(``subject``, ``word``, ``count``): in how many different messages a word goes with a subject.
+
+    The CVEs of a subject tie, so only its first ``places`` of them can ever be suggested through it.
+    """
+    subject = f"struct(xxhash64(cves) AS id, size(cves) AS size, slice(cves, 1, {places}) AS leaders)"
+    messages = commits.select("msg", _cves_in("msg")).where("size(cves) > 0").selectExpr("msg", f"{subject} AS whole")
     return (
-        messages.select(F.explode(passages).alias("passage"))
-        .withColumn("words", F.array_distinct(_wording(F.col("passage"))))
-        .select("words", F.explode(_cves_in("passage")).alias("reference"))
-        .select("reference", F.explode("words").alias("word"))
-        .groupBy("reference", "word")
-        .count()
+        messages.distinct()
+        .selectExpr("xxhash64(msg) AS message", "whole", "explode(split(msg, '\\n')) AS line")
+        .select("*", _cves_in("line"))
+        .withColumn("subject", F.expr(f"if(size(cves) > 0, {subject}, whole)"))
+        .select("message", "subject", F.explode(_wording(F.col("line"))).alias("word"))
+        .groupBy("subject", "word")
+        .agg(F.count_distinct("message").alias("count"))
     )
 
 
-def suggest_cves(commits: DataFrame, catalogs: DataFrame, places: int = 3, min_score: float = 0.3) -> DataFrame:
-    """The best CVEs for each current module, by its name and description, among those that score ``min_score``.
+def _best(products: DataFrame, places: int) -> DataFrame:
+    """The best CVEs for each text, from rows that pair its word ``weight`` with a subject's ``profile``."""
+    ranking = Window.partitionBy("text_id").orderBy(F.desc("score"), "reference")
+    return (
+        products.groupBy("text_id", "subject")
+        .agg(F.expr(f"round(sum(weight * profile), {_DIGITS}) AS score"))
+        .selectExpr("text_id", "score", "explode(subject.leaders) AS reference")
+        .groupBy("text_id", "reference")
+        .agg(F.max("score").alias("score"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+    )
+
 
-    Modules are not compared with all CVEs. A module's commonest words, as long as they cannot add up to
-    ``min_score`` on their own, raise no candidates; that loses nothing, and the candidates are scored in full.
-    Modules with the same text are scored once.
+def suggest_cves(commits: DataFrame, catalogs: DataFrame, places: int = 3, scouts: int = 5) -> DataFrame:
+    """The best CVEs for each current module, by its name and description, among all that share a word with it.
+
+    Modules are not compared with all CVEs. The ``scouts`` subjects that weigh each word most give a module a score that
+    its last place will reach at least. Its commonest words, as long as they cannot add up to that, raise no candidates.
+    This loses nothing, and the candidates are scored in full. Modules with the same text are scored once.
     """
-    counts = materialize(_word_counts(commits))
-    cves = max(counts.select("reference").distinct().count(), 1)
+    counts = materialize(_word_counts(commits, places))
+    subjects = counts.select("subject.id").distinct().count()
     holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
-    weight = F.expr(f"(1 + ln(count)) * pow(ln({cves + 1} / coalesce(holders, 1)), 2)")
+    weight = F.expr(f"(1 + ln(count)) * pow(ln({subjects + 2} / coalesce(holders, 1)), 2)")
 
-    weighted = join_skewed(counts, holders, ["word"]).select("reference", "word", weight.alias("weight"))
-    lengths = weighted.groupBy("reference").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    weighted = join_skewed(counts, holders, ["word"]).select("subject", "word", weight.alias("weight"))
+    lengths = weighted.groupBy("subject").agg(F.expr("sqrt(sum(weight * weight) * subject.size) AS length"))
     profiles = materialize(
-        join_skewed(weighted, lengths, ["reference"]).selectExpr("reference", "word", "weight / length AS profile")
+        join_skewed(weighted, lengths, ["subject"]).selectExpr("subject", "word", "weight / length AS profile")
     )
+    peaks = profiles.groupBy("word").agg(F.count("*").alias("holders"), F.max("profile").alias("peak"))
 
     modules = (
         current_modules(catalogs, "name", "description")
@@ -63,26 +83,19 @@ def suggest_cves(commits: DataFrame, catalogs: DataFrame, places: int = 3, min_s
         .withColumn("text_id", F.md5("text"))
     )
     texts = modules.select("text_id", "text").distinct()
-    terms = texts.select("text_id", F.explode(_wording(F.col("text"))).alias("word"))
+    terms = texts.select("text_id", F.explode(_wording(F.col("text"))).alias("word")).groupBy("text_id", "word").count()
     one_text = Window.partitionBy("text_id")
-    commonest_first = one_text.orderBy(F.desc_nulls_last("holders"), "word")
-    square = F.sum(weight * weight)
-    vectors = materialize(
-        join_skewed(terms.groupBy("text_id", "word").count(), holders, ["word"], "left").select(
-            "text_id",
-            "word",
-            (weight / F.sqrt(square.over(one_text))).alias("weight"),
-            (square.over(commonest_first) >= square.over(one_text) * min_score**2).alias("is_telling"),
-        )
-    )
-
-    candidates = join_skewed(vectors.where("is_telling"), profiles, ["word"]).select("text_id", "reference").distinct()
-    best = (
-        join_skewed(join_skewed(candidates, vectors, ["text_id"]), profiles, ["reference", "word"])
-        .groupBy("text_id", "reference")
-        .agg(F.expr("round(sum(weight * profile), 9) AS score"))
-        .where(F.col("score") >= min_score)
-        .withColumn("place", F.row_number().over(one_text.orderBy(F.desc("score"), "reference")))
-        .where(F.col("place") <= places)
-    )
+    vectors = join_skewed(terms, peaks, ["word"], "left")
+    vectors = materialize(vectors.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(one_text))))
+
+    strongest = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("profile"), "subject.id"))
+    scouted = join_skewed(vectors, profiles.withColumn("rank", strongest).where(F.col("rank") <= scouts), ["word"])
+    floors = _best(scouted, places).where(F.col("place") == places).selectExpr("text_id", "score AS floor")
+    so_far = one_text.orderBy(F.desc_nulls_last("holders"), "word")
+    at_most = F.least(F.expr("sum(weight * peak)").over(so_far), F.sqrt(F.expr("sum(weight * weight)").over(so_far)))
+    bounded = vectors.join(floors, "text_id", "left").withColumn("at_most", at_most)
+    telling = bounded.where(f"floor IS NULL OR at_most + 1e-{_DIGITS - 1} >= floor")
+
+    candidates = join_skewed(telling, profiles, ["word"]).select("text_id", "subject").distinct()
+    best = _best(join_skewed(join_skewed(candidates, vectors, ["text_id"]), profiles, ["subject", "word"]), places)
     return join_skewed(modules, best, ["text_id"]).select(*MODULE_KEY, "place", "reference", "score")

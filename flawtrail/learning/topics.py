@@ -1,12 +1,13 @@
 """Discover themes in module descriptions, and follow them over the years.
 
-Descriptions become TF-IDF vectors, are projected on their principal components (latent semantic analysis), which
-keeps the words that occur together and drops the incidental ones, and are then clustered.
+Descriptions become sparse vectors of hashed words, which are clustered by their direction. No word is left out: its
+weight falls smoothly both as it nears boilerplate and as it nears a one-off, such as most product names.
 """
 
-from pyspark.ml import Pipeline
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, PCA, CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +18,9 @@ from flawtrail.operators.exploits import CATALOG_ORDER, MODULE_KEY
 from flawtrail.operators.skew import join_skewed
 from flawtrail.storage import materialize
 
-# The topic of modules whose description has no word of the vocabulary.
+# The topic of modules whose description has nothing but stop words.
 NO_TOPIC = 0
-VOCABULARY_SIZE = 1_000
+WORD_BUCKETS = 1 << 15
 _TERMS_PER_TOPIC = 5
 _SEED = 7
 
@@ -39,33 +40,24 @@ def _latest_modules(catalogs: DataFrame) -> DataFrame:
     return content.drop("words").withColumn("text_id", F.md5(F.array_join("terms", " ")))
 
 
-def _vocabulary(texts: DataFrame, min_share: float, max_share: float) -> list[str]:
-    """The commonest words that are neither incidental, like most product names, nor boilerplate."""
-    total = texts.count()
-    holders = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    useful = holders.where(F.col("count").between(max(2, min_share * total), max(2, max_share * total)))
-    return [row.term for row in useful.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE).collect()]
-
-
-def _cluster(texts: DataFrame, vocabulary: list[str], topics: int) -> DataFrame:
-    """Add a ``topic`` from 1 up to the texts that have a word of the vocabulary."""
-    usable = texts.where(F.arrays_overlap("terms", F.split(F.lit(" ".join(vocabulary)), " ")))
-    if len(vocabulary) < 2:
+def _cluster(texts: DataFrame, topics: int) -> DataFrame:
+    """Add a ``topic`` from 1 up to the texts that have any word."""
+    usable = texts.where("size(terms) > 0")
+    if usable.isEmpty():
         return usable.withColumn("topic", F.lit(1))
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts", binary=True),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="unit"),
-        PCA(k=min(topics, len(vocabulary)), inputCol="unit", outputCol="latent"),
-        Normalizer(inputCol="latent", outputCol="features"),
-    ]
-    embedded = materialize(Pipeline(stages=stages).fit(usable).transform(usable).select(*texts.columns, "features"))
-    clusters = KMeans(k=topics, seed=_SEED, solver="row").fit(embedded).transform(embedded)
+    hashed = HashingTF(inputCol="terms", outputCol="present", numFeatures=WORD_BUCKETS, binary=True).transform(usable)
+    counted = IDF(inputCol="present", outputCol="unused").fit(hashed)
+    idf = counted.idf.toArray()
+    # The IDF of a word and the logarithm of its holders add up to that of all texts.
+    weights = ((idf + 1 / counted.numDocs) * (np.log1p(counted.numDocs) - idf)) ** 2
+    scaling = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="present", outputCol="features")
+    embedded = materialize(scaling.transform(hashed).drop("present"))
+    clusters = KMeans(k=topics, seed=_SEED, distanceMeasure="cosine", solver="row").fit(embedded).transform(embedded)
     return clusters.selectExpr(*texts.columns, "prediction + 1 AS topic")
 
 
 def _topic_terms(assigned: DataFrame) -> DataFrame:
-    """The words that are both frequent in a topic and peculiar to it. Windows hold one row per topic or term."""
+    """The words that are both frequent in a topic and peculiar to it."""
     counts = assigned.selectExpr("topic", "explode(array_distinct(terms)) AS term").groupBy("topic", "term").count()
     salience = F.pow("count", 2) / F.sum("count").over(Window.partitionBy("term"))
     return (
@@ -77,15 +69,15 @@ def _topic_terms(assigned: DataFrame) -> DataFrame:
     )
 
 
-def module_topics(catalogs: DataFrame, topics: int = 12, min_share: float = 0.01, max_share: float = 0.2) -> DataFrame:
+def module_topics(catalogs: DataFrame, topics: int = 12) -> DataFrame:
     """One row per module with its ``topic``, that topic's terms, and the topic's weight in the module's year.
 
-    Themes are learned from the words in ``min_share`` to ``max_share`` of the distinct descriptions, so a module
-    that many sources copy counts once. ``year_share`` is the topic's part of all modules of that year.
+    Themes are learned from the distinct descriptions, so a module that many sources copy counts once.
+    ``year_share`` is the topic's part of all modules of that year.
     """
     modules = materialize(_latest_modules(catalogs))
     texts = materialize(modules.select("text_id", "terms").distinct().sortWithinPartitions("text_id"))
-    assigned = materialize(_cluster(texts, _vocabulary(texts, min_share, max_share), topics))
+    assigned = materialize(_cluster(texts, topics))
     labelled = join_skewed(modules.drop("terms"), assigned.drop("terms"), ["text_id"], "left")
     labelled = materialize(labelled.fillna({"topic": NO_TOPIC}))
     years = (

@@ -41,8 +41,31 @@ def test_security_fixes_are_recognised_and_the_saved_model_agrees(spark, data_di
     assert rows_of(classifier.score(reloaded, examples.fix_examples(commits, labels))) == rows_of(scores)
 
 
-def test_exploits_are_predicted_for_later_cves(spark, data_dir):
-    assert area_under_roc(queries.exploit_likelihood(spark, data_dir)) >= 0.6
+def test_exploits_are_predicted_for_later_cves_and_the_saved_model_agrees(spark, data_dir, tmp_path):
+    inputs = read_tables(spark, data_dir, "commits", "module_catalogs")
+    scores = models.train_exploit_model(*inputs, str(tmp_path))
+    assert area_under_roc(scores) >= 0.6
+    reloaded = models.load_model(spark, str(tmp_path), models.EXPLOIT)
+    assert rows_of(classifier.score(reloaded, examples.exploit_examples(*inputs))) == rows_of(scores)
+
+
+def test_a_commit_with_many_ids_keeps_its_wording(table):
+    listed = " ".join(f"CVE-2020-{number}" for number in range(17))
+    commits = table("commits", [commit("a", 0, f"Harden parser {listed}"), commit("b", 0, "Harden parser CVE-2021-1")])
+    tokens = dict(rows_of(examples.exploit_examples(commits, table("module_catalogs", [])), "reference", "tokens"))
+    assert [token.replace("@-2", "@0") for token in tokens["CVE-2020-16"]] == tokens["CVE-2021-1"]
+
+
+def test_a_message_with_many_cves_keeps_its_wording_and_one_shared_word_is_enough(table):
+    notes = "\n".join(["Harden quillbox", *(f"CVE-2020-{number}" for number in range(4)), "CVE-2020-9 in marrowd"])
+    content = {"subject": module(name="Quillbox", description="Many other words " * 9), "line": module(name="Marrowd")}
+    suggested = suggestions.suggest_cves(
+        table("commits", [commit("a", 0, notes)]), table("module_catalogs", [catalog(1, 0, content)])
+    )
+    assert rows_of(suggested, "module_key", "reference") == [
+        ("line", "CVE-2020-9"),
+        *(("subject", f"CVE-2020-{number}") for number in range(3)),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -102,11 +125,9 @@ def test_skipping_common_words_loses_no_suggestion(table):
     commits = table("commits", [commit(str(number), number, f"{wording()} CVE-2020-{number}") for number in range(60)])
     content = {f"m{number}": module("CVE-2020-0", name=None, description=wording()) for number in range(40)}
     catalogs = table("module_catalogs", [catalog(1, 0, {**content, "blank": {}})])
-    unpruned = rows_of(suggestions.suggest_cves(commits, catalogs, min_score=0))
-    pruned = rows_of(suggestions.suggest_cves(commits, catalogs, min_score=0.6))
+    unpruned = rows_of(suggestions.suggest_cves(commits, catalogs, scouts=0))
     assert [row[2] for row in unpruned] == [1, 2, 3] * 40
-    assert pruned == [row for row in unpruned if row[4] >= 0.6]
-    assert 0 < len(pruned) < len(unpruned)
+    assert rows_of(suggestions.suggest_cves(commits, catalogs)) == unpruned
     assert suggestions.suggest_cves(commits.limit(0), catalogs).isEmpty()
 
 
