@@ -3,15 +3,30 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail import storage
-from flawtrail.jobs import ingest, mention_index, models, modules, patch_logs, publishing, shards, sightings, tagging
+from flawtrail.graph.ancestry import LAST_RUN_TAG
+from flawtrail.jobs import (
+    dumps,
+    ingest,
+    ledgers,
+    mention_index,
+    models,
+    modules,
+    patch_logs,
+    publishing,
+    shards,
+    sightings,
+    tagging,
+)
 from flawtrail.operators import catalogs, history, mining
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.plans.catalog import all_queries
 from flawtrail.session import build_session
+from flawtrail.sinks.history_store import HistoryStore
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources import catalog_files, git_dumps, history_files, patch_dumps
 from flawtrail.sources.schemas import REPOS
@@ -28,24 +43,62 @@ def _commits(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def convert(spark: SparkSession, args: Arguments) -> None:
-    """Turn raw files into new tables of the data folder."""
-    repos = read_optional_table(spark, args.data, "repos")
+    """Turn raw files into tables of the data folder. Git dumps and catalogs add to those that it already has."""
     match args.kind:
-        case "sources":
-            tables = {"repos": spark.read.schema(REPOS).json(args.path, mode="FAILFAST")}
         case "git":
-            tables = {
-                "commits": git_dumps.read_git_commits(spark, args.path, read_table(spark, args.data, "repos")),
-                "git_refs": git_dumps.read_git_refs(spark, args.path),
-            }
+            pages = git_dumps.read_dump_files(spark, args.path, read_table(spark, args.data, "repos"))
+            dumps.load_dumps(pages, _growing(spark, args.data, "commits"))
+            return
+        case "catalogs":
+            fetched = catalog_files.read_catalog_files(spark, args.path)
+            ingest.add_catalogs(fetched, _growing(spark, args.data, "module_catalogs"))
+            return
+        case "sources":
+            name, rows = "repos", spark.read.schema(REPOS).json(args.path, mode="FAILFAST")
         case "history":
-            tables = {"stored_sightings": history_files.read_history_files(spark, args.path, repos)}
-        case "patch-logs":
-            tables = {"patch_logs": patch_dumps.read_patch_dumps(spark, args.path)}
+            repos = read_optional_table(spark, args.data, "repos")
+            name, rows = "stored_sightings", history_files.read_history_files(spark, args.path, repos)
         case _:
-            tables = {"module_catalogs": catalog_files.read_catalog_files(spark, args.path)}
-    for name, rows in tables.items():
-        storage.write_table(rows, table_path(args.data, name))
+            name, rows = "patch_logs", patch_dumps.read_patch_dumps(spark, args.path)
+    storage.write_table(rows, table_path(args.data, name))
+
+
+def _growing(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The data folder, unless it holds the table in plain form, which would hide all that is added."""
+    if storage.exists(spark, table_path(data_dir, name)):
+        raise FileExistsError(f"{table_path(data_dir, name)} cannot be added to; convert into another data folder.")
+    return data_dir
+
+
+def refresh(spark: SparkSession, args: Arguments) -> None:
+    """Load new git dumps, and mine each from the last marker to its HEAD."""
+    repos = read_table(spark, args.data, "repos")
+    dumps.refresh(git_dumps.read_dump_files(spark, args.path, repos), args.output, repos)
+
+
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild every source's history from its JSON files, and list the files that are damaged."""
+    sightings.restore(read_table(spark, args.data, "repos"), args.path, args.output)
+    OutputFolder(spark, args.output).read_table("rejected_files").show(truncate=False)
+
+
+def seed(spark: SparkSession, args: Arguments) -> None:
+    """Record all commits that each repository's marker tag reaches as processed."""
+    ledgers.seed_ledger(
+        *read_tables(spark, args.data, "commits", "git_refs"),
+        args.output,
+        ledger=read_optional_table(spark, args.data, "scan_ledger"),
+        marker=args.marker,
+        job=ledgers.Ledger[args.job.upper()],
+    )
+
+
+def locate(spark: SparkSession, args: Arguments) -> None:
+    """Print where each source's history now lies as JSON or CSV, or which paths are obsolete and may be expired."""
+    if args.what == "obsolete":
+        print(*OutputFolder(spark, args.output).obsolete_paths(), sep="\n")
+    else:
+        print(*sightings.export_paths(spark, args.output, args.what).values(), sep="\n")
 
 
 def ingest_files(spark: SparkSession, args: Arguments) -> None:
@@ -94,7 +147,9 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 def rollup(spark: SparkSession, args: Arguments) -> None:
     """Export the earliest commit for each ID and project."""
     if args.history:
-        rows = OutputFolder(spark, args.history).read_table("history")
+        published = OutputFolder(spark, args.history)
+        published.require("history")
+        rows = HistoryStore(published).read()
     else:
         rows = history.all_stored(read_table(spark, args.data, "stored_sightings"))
     publishing.export_rollup(rows, args.output)
@@ -107,7 +162,13 @@ def mine_logs(spark: SparkSession, args: Arguments) -> None:
 
 def report_modules(spark: SparkSession, args: Arguments) -> None:
     """Export the references of exploit modules, and report their CVEs."""
-    modules.report_recent_cves(read_table(spark, args.data, "module_catalogs"), args.output, args.days)
+    modules.report_recent_cves(read_table(spark, args.data, "module_catalogs"), args.output, args.days, args.as_of)
+
+
+def digest(spark: SparkSession, args: Arguments) -> None:
+    """List the CVEs that were recently active in any source's commits or modules."""
+    found, snapshots = mention_index.read_findings(spark, args.data), read_table(spark, args.data, "module_catalogs")
+    modules.publish_cve_digest(found, snapshots, args.output, args.days, args.as_of)
 
 
 def shard(spark: SparkSession, args: Arguments) -> None:
@@ -187,17 +248,23 @@ def _parser() -> argparse.ArgumentParser:
         default=TagPolicy.LATEST_BATCH.value,
         help="when a new commit takes over an existing tag",
     )
+    command("refresh", refresh).add_argument("path", help="the folder of dump files")
+    command("restore", restore).add_argument("path", help="the folder of history files")
+    options = command("seed", seed)
+    options.add_argument("job", choices=[job.name.lower() for job in ledgers.Ledger])
+    options.add_argument("--marker", default=LAST_RUN_TAG, help="the tag that an earlier tool set after each run")
+    command("locate", locate, ["output"]).add_argument("what", choices=["json", "csv", "obsolete"])
     command("compact", compact)
     options = command("rollup", rollup, ["output"]).add_mutually_exclusive_group(required=True)
     options.add_argument("--data", help="roll up the stored sightings of this data folder")
     options.add_argument("--history", help="roll up what the mining runs published in this folder")
     command("patch-logs", mine_logs)
-    command("modules", report_modules).add_argument(
-        "--days",
-        type=int,
-        default=catalogs.ALL_TIME,
-        help=f"look back this far: {catalogs.TODAY} for today, {catalogs.THIS_WEEK} for this week; all by default",
-    )
+    for name, action, days in (("modules", report_modules, catalogs.ALL_TIME), ("digest", digest, catalogs.THIS_WEEK)):
+        options = command(name, action)
+        periods = f"{catalogs.TODAY} for today, {catalogs.THIS_WEEK} for this week, {catalogs.ALL_TIME} for all"
+        options.add_argument("--days", type=int, default=days, help=f"look back this far: {periods}")
+        today = datetime.now(UTC).date()
+        options.add_argument("--as-of", type=date.fromisoformat, default=today, help="from this day instead of today")
     command("shard", shard)
     command("train", train).add_argument("model", choices=[models.SILENT_FIX, models.EXPLOIT])
 

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from flawtrail.functions.dates import seconds_between
 from flawtrail.graph.propagation import ANY_BIT, BLOCK_NODES, LARGEST, SMALLEST, Merge, propagate
 from flawtrail.operators.mining import COMMIT_KEY
-from flawtrail.operators.skew import first_per_key, join_skewed, number_rows, with_running
+from flawtrail.operators.skew import first_per_key, join_skewed, number_rows, number_within, with_running
 from flawtrail.operators.tags import REPO_REFERENCE
 from flawtrail.storage import materialize
 
 LAST_RUN_TAG = "last_run"
+IS_RELEASE = "ref_type = 'tag' AND ref_name RLIKE '^v[0-9]'"
+# Sets of refs travel as the bits of non-negative 64-bit words.
+WORD_BITS = 63
 
 _IS_HEAD = "ref_type = 'head' AND ref_name = 'HEAD'"
-_IS_RELEASE = "ref_type = 'tag' AND ref_name RLIKE '^v[0-9]'"
-_TIPS_PER_WORD = 63
 _TIP = ["channel", "bit"]
 
 
@@ -85,6 +86,51 @@ def revision_range(graph: CommitGraph, git_refs: DataFrame, marker: str = LAST_R
     return graph.nodes.join(only_head, "node").select(*COMMIT_KEY, "commit_seq")
 
 
+def reached_by(graph: CommitGraph, located: DataFrame) -> DataFrame:
+    """The keys of the ``located`` commits and of all their ancestors."""
+    return graph.nodes.join(graph.to_ancestors(_seeds(located, "0")), "node").select(*COMMIT_KEY)
+
+
+def successive_ranges(graph: CommitGraph, runs: DataFrame) -> DataFrame:
+    """(``repo_id``, ``hash``, ``run_no``) for the commits of ``marker..head`` of each run, all in one pass.
+
+    ``run_no`` counts a repository's runs from 0. Each run has a pair of bits: one for its head, one for its marker.
+    """
+    pairs = WORD_BITS // 2
+    ends = graph.locate(runs.selectExpr("repo_id", "run_no", "stack(2, 1L, head, 2L, marker) AS (flag, hash)"))
+    flags = f"shiftleft(flag, int(run_no % {pairs}) * 2) AS value"
+    reached = graph.to_ancestors(ends.selectExpr("node", f"run_no div {pairs} AS channel", flags), ANY_BIT)
+    only_head = f"explode(filter(sequence(0, {pairs - 1}), pair -> shiftright(value, pair * 2) & 3 = 1)) AS pair"
+    ranges = reached.selectExpr("node", "channel", only_head)
+    return graph.nodes.join(ranges, "node").selectExpr(*COMMIT_KEY, f"int(channel * {pairs} + pair) AS run_no")
+
+
+def commit_branches(graph: CommitGraph, git_refs: DataFrame) -> DataFrame:
+    """Every commit with the sorted ``branches`` that reach it, and ``in_main_branch``: whether HEAD does.
+
+    A repository's names are numbered in order, with HEAD first, and handed down to all ancestors as bits.
+    """
+    refs = git_refs.where(f"ref_type = 'branch' OR ({_IS_HEAD})")
+    refs = materialize(graph.locate(refs.selectExpr(*COMMIT_KEY, "if(ref_type = 'branch', ref_name, NULL) AS name")))
+    names = number_within(refs.select("repo_id", "name").distinct(), ["repo_id"], ["name"], "place")
+    names = materialize(names.withColumn("channel", F.expr(f"place div {WORD_BITS}")))
+    seeds = join_skewed(refs, names, ["repo_id", "name"])
+    reached = graph.to_ancestors(seeds.withColumn("value", F.expr(f"shiftleft(1L, int(place % {WORD_BITS}))")), ANY_BIT)
+    in_order = F.expr("sort_array(collect_list(struct(place, name))).name AS names")
+    word_names = names.groupBy("repo_id", "channel").agg(in_order)
+    return (
+        join_skewed(graph.nodes.join(reached, "node", "left"), word_names, ["repo_id", "channel"], "left")
+        .withColumn("names", F.expr("filter(names, (name, bit) -> bit_get(value, bit) = 1)"))
+        .groupBy(*COMMIT_KEY)
+        .agg(F.flatten(F.collect_list("names")).alias("names"))
+        .selectExpr(
+            *COMMIT_KEY,
+            "sort_array(array_compact(names)) AS branches",
+            "exists(names, name -> name IS NULL) AS in_main_branch",
+        )
+    )
+
+
 def _heads(graph: CommitGraph, git_refs: DataFrame) -> DataFrame:
     return graph.locate(git_refs.where(_IS_HEAD)).select("repo_id", "node")
 
@@ -111,7 +157,7 @@ def _mention_nodes(graph: CommitGraph, found: DataFrame) -> DataFrame:
 
 def first_release(graph: CommitGraph, found: DataFrame, git_refs: DataFrame) -> DataFrame:
     """For each repository and ID, the earliest ``v<digit>...`` tag that contains a commit mentioning the ID."""
-    tagged = join_skewed(git_refs.where(_IS_RELEASE), graph.nodes, COMMIT_KEY)
+    tagged = join_skewed(git_refs.where(IS_RELEASE), graph.nodes, COMMIT_KEY)
     releases, _ = number_rows(tagged, ["repo_id", "commit_seq", "ref_name"], "release")
     earliest = F.min("release").alias("release")
     containing = graph.to_ancestors(_seeds(releases.groupBy("node").agg(earliest), "release"))
@@ -151,7 +197,7 @@ class Reach:
         main_line = landings.where("node = landing").select("node")
         numbered, _ = number_rows(located.select("repo_id", "node").dropna().distinct(), ["node"], "tip")
         tips = numbered.selectExpr(
-            "repo_id", "node", f"tip div {_TIPS_PER_WORD} AS channel", f"int(tip % {_TIPS_PER_WORD}) AS bit"
+            "repo_id", "node", f"tip div {WORD_BITS} AS channel", f"int(tip % {WORD_BITS}) AS bit"
         )
         off_main = graph.with_edges(graph.edges.join(main_line.selectExpr("node AS child"), "child", "left_anti"))
         side = materialize(off_main.to_ancestors(tips.withColumn("value", F.expr("shiftleft(1L, bit)")), ANY_BIT))
@@ -162,7 +208,7 @@ class Reach:
 
 def _set_bits(words: DataFrame) -> DataFrame:
     """One row per ``bit`` that is set in ``value``."""
-    bits = words.withColumn("bit", F.expr(f"explode(sequence(0, {_TIPS_PER_WORD - 1}))"))
+    bits = words.withColumn("bit", F.expr(f"explode(sequence(0, {WORD_BITS - 1}))"))
     return bits.where("bit_get(value, bit) = 1")
 
 

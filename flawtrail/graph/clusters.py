@@ -65,8 +65,8 @@ def developer_identities(commits: DataFrame) -> DataFrame:
     return join_skewed(members, persons, ["root"]).drop("node", "root")
 
 
-def fork_families(found: DataFrame, commits: DataFrame) -> DataFrame:
-    """Group repositories that share commits into families, with the IDs that each lacks and a relative has."""
+def _family_members(commits: DataFrame) -> DataFrame:
+    """Each repository with its ``shared_commits``, and the id and size of the family that they tie it to."""
     held = materialize(commits.select(*COMMIT_KEY).distinct())
     shared = held.groupBy("hash").agg(F.min("repo_id").alias("relative"), F.count("*").alias("holders"))
     ties = materialize(
@@ -76,7 +76,19 @@ def fork_families(found: DataFrame, commits: DataFrame) -> DataFrame:
     roots = connected_components(ties.select("repo_id", "relative"))
     members = with_root(repos, roots, "repo_id").withColumnRenamed("root", "family_id")
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    members = materialize(join_skewed(members, sizes, ["family_id"]))
+    return materialize(join_skewed(members, sizes, ["family_id"]))
+
+
+def family_references(found: DataFrame, commits: DataFrame) -> DataFrame:
+    """The gaps of ``fork_families`` in linear size: for each family and ID, how many members have it and lack it."""
+    own = join_skewed(found.select("repo_id", "reference").distinct(), _family_members(commits), ["repo_id"])
+    counted = own.groupBy("family_id", "reference", "family_size").agg(F.count("*").alias("holders"))
+    return counted.withColumn("lacking", F.expr("family_size - holders"))
+
+
+def fork_families(found: DataFrame, commits: DataFrame) -> DataFrame:
+    """Group repositories that share commits into families, with the IDs that each lacks and a relative has."""
+    members = _family_members(commits)
     missing = _missing_ids(found, members.where("family_size > 1").drop("shared_commits"))
     return members.join(missing, "repo_id", "left").selectExpr(
         "repo_id", "family_id", "family_size", "shared_commits", "coalesce(missing_ids, array()) AS missing_ids"

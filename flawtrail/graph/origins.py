@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from flawtrail.functions.dates import day_number
 from flawtrail.functions.ids import VULNERABILITY_IDS
 from flawtrail.functions.paths import is_index_file
-from flawtrail.graph.ancestry import CommitGraph, Reach
+from flawtrail.graph.ancestry import CommitGraph
+from flawtrail.graph.chains import ChainLabels
 from flawtrail.graph.renames import with_file_origin
 from flawtrail.operators.diffs import diff_lines
 from flawtrail.operators.mining import COMMIT_KEY
-from flawtrail.operators.skew import first_per_key, join_skewed, with_running
+from flawtrail.operators.skew import join_skewed
 from flawtrail.storage import materialize
 
 _COMMENT = r"\A\s*(?://|/\*|\*\s|#\s|--\s)"
@@ -57,40 +58,9 @@ def _line_events(commits: DataFrame, fixes: DataFrame) -> DataFrame:
     return join_skewed(net, fixing, COMMIT_KEY, "left").where("is_write OR is_fix").drop("only_written", "is_fix")
 
 
-def _likely_heads(graph: CommitGraph, commits: DataFrame) -> DataFrame:
-    """Each repository's newest commit on its main branch. It keeps the search small and does not affect results."""
-    candidates = commits.select(*COMMIT_KEY, "in_main_branch", "commit_seq")
-    order = [F.expr("in_main_branch IS NOT TRUE"), -F.col("commit_seq"), "hash"]
-    return graph.locate(first_per_key(candidates, ["repo_id"], order))
-
-
-def _blame(events: DataFrame, graph: CommitGraph, heads: DataFrame) -> DataFrame:
-    """The nodes ``fix`` and ``origin`` for each deleted line that an ancestor of its fix wrote."""
-    writes = events.where("is_write").select(*_LINE, "node")
-    erased = join_skewed(events.where("NOT is_write").select(*_LINE, "node"), writes.select(*_LINE).distinct(), _LINE)
-    reach = Reach.of(graph, erased, heads)
-    asked = join_skewed(erased, reach.tips, ["repo_id", "node"]).withColumnRenamed("node", "fix")
-    landed = join_skewed(writes, reach.landings.withColumnRenamed("landing", "base"), ["node"])
-    via_main_line = with_running(
-        asked.unionByName(landed, allowMissingColumns=True),
-        "origin",
-        F.max,
-        F.col("node"),
-        keys=_LINE,
-        order=["base", F.asc_nulls_last("node")],
-        bucket=F.expr(f"base div {graph.block_nodes}"),
-    )
-    via_side = join_skewed(join_skewed(writes, reach.side, ["node"]), asked, [*_LINE, "channel"])
-    return (
-        via_main_line.select(*_LINE, "fix", "origin")
-        .union(via_side.where("bit_get(value, bit) = 1").select(*_LINE, "fix", "node"))
-        .where("origin < fix")
-        .groupBy(*_LINE, "fix")
-        .agg(F.max("origin").alias("origin"))
-    )
-
-
-def flaw_origins(graph: CommitGraph, found: DataFrame, commits: DataFrame) -> DataFrame:
+def flaw_origins(
+    graph: CommitGraph, found: DataFrame, commits: DataFrame, labels: ChainLabels | None = None
+) -> DataFrame:
     """One row per ID, commit that mentions it, file, and commit that wrote ``lines`` deleted from that file.
 
     ``code_lines`` are those that are neither comments nor notes of an ID, and so the strong evidence.
@@ -100,9 +70,10 @@ def flaw_origins(graph: CommitGraph, found: DataFrame, commits: DataFrame) -> Da
     fixes = materialize(found.where(~is_index_file("fpath")).select(*COMMIT_KEY, "reference").distinct())
     events = with_file_origin(materialize(_line_events(commits, fixes)), commits, graph.block_nodes)
     events = materialize(join_skewed(events.drop("commit_seq"), graph.nodes, COMMIT_KEY))
-    erased = events.where("NOT is_write").withColumnsRenamed({"node": "fix", "committer_date": "fixed_at"})
+    erased = events.where("NOT is_write").withColumnRenamed("committer_date", "fixed_at")
+    writers = (labels or ChainLabels.of(graph)).last_ancestors(erased, events.where("is_write"), _LINE)
     blamed = (
-        erased.join(_blame(events, graph, _likely_heads(graph, commits)), [*_LINE, "fix"], "left")
+        erased.join(writers.withColumnRenamed("found", "origin"), [*_LINE, "node"], "left")
         .groupBy(*COMMIT_KEY, "fixed_at", "fpath", "origin")
         .agg(F.count("*").alias("lines"), F.count_if("is_code").alias("code_lines"))
     )

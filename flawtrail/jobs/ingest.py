@@ -1,13 +1,15 @@
-"""Load commit export files into a clean commit table."""
+"""Load commit exports and module catalogs into tables that grow with each delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators.mining import COMMIT_KEY
+from flawtrail.operators.skew import once_per_key
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.commit_files import read_commit_lines
-from flawtrail.sources.schemas import COMMITS, REJECTED_LINES
+from flawtrail.sources.schemas import COMMITS, MODULE_CATALOGS, REJECTED_LINES
+from flawtrail.storage import materialize
 
 
 def ingest_commit_files(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
@@ -17,14 +19,13 @@ def ingest_commit_files(spark: SparkSession, export_path: str, output_dir: str)
     files again adds nothing and stored diffs are never rewritten. Rejected lines keep their text.
     """
     folder = OutputFolder(spark, output_dir)
-    lines = read_commit_lines(spark, export_path)
-    accepted = lines.where("reason IS NULL").select("commit.*").dropDuplicates(COMMIT_KEY)
+    lines = materialize(read_commit_lines(spark, export_path))
+    accepted = lines.where("reason IS NULL").select("commit.*")
     copies = F.count("*").alias("copies")
     rejected = lines.where("reason IS NOT NULL").groupBy("file_path", "line", "reason").agg(copies)
-    new_commits = accepted.join(ingested_commits(spark, output_dir), COMMIT_KEY, "left_anti")
+    new_commits = once_per_key(accepted, COMMIT_KEY, seen=ingested_commits(spark, output_dir))
     new_rejects = rejected.join(rejected_lines(spark, output_dir), ["file_path", "line"], "left_anti")
     with folder.new_run() as run:
-        # Each output parses the files itself, which costs less than a scratch copy of all diffs.
         side_by_side(
             spark,
             lambda: run.append_table("commits", new_commits),
@@ -35,9 +36,18 @@ def ingest_commit_files(spark: SparkSession, export_path: str, output_dir: str)
 
 def ingested_commits(spark: SparkSession, output_dir: str) -> DataFrame:
     """All commits loaded so far, one row each."""
-    return OutputFolder(spark, output_dir).read_appended("commits", COMMITS)
+    return OutputFolder(spark, output_dir).read_table("commits", COMMITS)
 
 
 def rejected_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """All lines set aside so far, with their file, the reason, and how many ``copies`` the file had."""
-    return OutputFolder(spark, output_dir).read_appended("rejected_lines", REJECTED_LINES)
+    return OutputFolder(spark, output_dir).read_table("rejected_lines", REJECTED_LINES)
+
+
+def add_catalogs(catalogs: DataFrame, output_dir: str) -> DataFrame:
+    """Add the catalogs whose ids are new to the ``module_catalogs`` of ``output_dir``, and return the whole table."""
+    folder = OutputFolder(catalogs.sparkSession, output_dir)
+    new = once_per_key(catalogs, ["catalog_id"], seen=folder.read_table("module_catalogs", MODULE_CATALOGS))
+    with folder.new_run() as run:
+        run.append_table("module_catalogs", new.select(*MODULE_CATALOGS.names))
+    return folder.read_table("module_catalogs", MODULE_CATALOGS)

@@ -2,41 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flawtrail import storage
+from flawtrail.jobs.ledgers import Ledger
 from flawtrail.operators.ledger import Batch
 from flawtrail.operators.mining import COMMIT_KEY, findings
 from flawtrail.sinks.output_folder import OutputFolder
-from flawtrail.sources.schemas import FINDINGS, SCAN_LEDGER
-from flawtrail.sources.tables import read_table
+from flawtrail.sources.schemas import FINDINGS
+from flawtrail.sources.tables import read_table, table_paths
 
 
 def _index_folder(spark: SparkSession, data_dir: str) -> OutputFolder:
     return OutputFolder(spark, f"{data_dir}/mention_index")
 
 
-def _unindexed(folder: OutputFolder, commits: DataFrame) -> Batch:
-    return Batch.unprocessed(commits, folder.read_table("ledger", SCAN_LEDGER))
+def _receipt(spark: SparkSession, data_dir: str) -> str:
+    """The name of a marker which says that the index matches the commit files as they are now."""
+    return f"_MATCHES_{storage.files_checksum(spark, table_paths(spark, data_dir, 'commits'))}"
 
 
 def update_index(spark: SparkSession, data_dir: str) -> None:
     """Add the findings of the commits that the data folder's index does not cover yet."""
-    folder = _index_folder(spark, data_dir)
-    batch = _unindexed(folder, read_table(spark, data_dir, "commits"))
-    if batch.size:
-        with folder.new_run() as run:
+    folder, receipt = _index_folder(spark, data_dir), _receipt(spark, data_dir)
+    batch = Batch.unprocessed(read_table(spark, data_dir, "commits"), Ledger.UPDATE.read(folder))
+    with folder.new_run() as run:
+        if batch.size:
             run.append_table("findings", batch.keep_own(findings(batch.commits_to_search()).distinct()))
-            run.write_table("ledger", batch.ledger_after())
+            Ledger.UPDATE.record(run, batch)
+        if batch.status.where("status = 'gone'").isEmpty():
+            storage.create_marker(spark, run.path(receipt))
 
 
 def read_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings in a data folder's commits, taken from its index as far as there is one.
 
-    An index cannot go stale: commits that it lacks are searched now, and those that have left the table are dropped.
+    An index cannot go stale. If the commit files have changed since it was made, the commits that it lacks are
+    searched now, and those that have left the table are dropped.
     """
     folder, commits = _index_folder(spark, data_dir), read_table(spark, data_dir, "commits")
-    if folder.current("ledger") is None:
+    newest = next(folder.complete_runs(), None)
+    if newest is None:
         return findings(commits)
-    batch = _unindexed(folder, commits)
-    stored = folder.read_appended("findings", FINDINGS)
+    stored = folder.read_table("findings", FINDINGS)
+    if storage.exists(spark, newest.path(_receipt(spark, data_dir))):
+        return stored
+    batch = Batch.unprocessed(commits, Ledger.UPDATE.read(folder))
     gone = batch.status.where("status = 'gone'")
     if not gone.isEmpty():
         stored = stored.join(gone, COMMIT_KEY, "left_anti")

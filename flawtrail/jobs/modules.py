@@ -1,11 +1,14 @@
 """The metadata job: export the references of exploit modules, and report the recently changed CVEs."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators import catalogs as ops
-from flawtrail.sinks.exports import write_json, write_text
+from flawtrail.operators.digest import cve_digest
+from flawtrail.sinks.exports import write_csv, write_json, write_text
 from flawtrail.sinks.output_folder import OutputFolder, Run
 
 
@@ -32,14 +35,29 @@ def export_module_mentions(catalogs: DataFrame, output_dir: str) -> DataFrame:
         return _export(run, catalogs).drop("fetched_at")
 
 
-def report_recent_cves(catalogs: DataFrame, output_dir: str, days: int = ops.THIS_WEEK) -> DataFrame:
+def report_recent_cves(
+    catalogs: DataFrame, output_dir: str, days: int = ops.THIS_WEEK, as_of: date | None = None
+) -> DataFrame:
     """Write the full export, then the text ``cve_report`` of each catalog; return the report's fields and values.
 
-    The report holds the CVEs of modules changed within ``days`` of the fetch: 1 for today, 7 for this week, and
-    0 or less for all.
+    The report holds the CVEs of modules changed within ``days`` of ``as_of``, or else of the fetch: 1 for today, 7 for
+    this week, and 0 or less for all.
     """
     with OutputFolder(catalogs.sparkSession, output_dir).new_run() as run:
-        records = run.write_table("cve_records", ops.report_records(_export(run, catalogs), days))
+        records = run.write_table("cve_records", ops.report_records(_export(run, catalogs), days, as_of))
         catalog = F.col("catalog_id").cast("string")
         write_text(records, run.path("cve_report"), ops.report_paragraph(), ["record_no"], catalog)
     return ops.report_lines(records)
+
+
+def publish_cve_digest(
+    found: DataFrame, catalogs: DataFrame, output_dir: str, days: int = ops.THIS_WEEK, as_of: date | None = None
+) -> DataFrame:
+    """Write the CVEs that were active within ``days`` of ``as_of``, today by default, and return them.
+
+    The digest is written as the table ``cve_digest`` and, latest activity last, as ``cve_digest_csv``.
+    """
+    with OutputFolder(found.sparkSession, output_dir).new_run() as run:
+        digest = run.write_table("cve_digest", cve_digest(found, catalogs, as_of or datetime.now(UTC).date(), days))
+        write_csv(digest, run.path("cve_digest_csv"), ["last_activity", "reference"])
+    return digest

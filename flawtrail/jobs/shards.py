@@ -10,7 +10,6 @@ from flawtrail.operators.skew import join_skewed
 from flawtrail.sinks.exports import PLAIN_LOCAL_FILES, ROWS_PER_FILE, writing_tasks
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.schemas import SHARDED_MENTIONS
-from flawtrail.sources.tables import empty_table
 
 UNSHARDED = "unsharded"
 
@@ -55,5 +54,5 @@ def look_up(spark: SparkSession, output_dir: str, reference: str) -> DataFrame:
     place = spark.range(1).withColumns(_placement(F.lit(reference))).first()
     path = f"{OutputFolder(spark, output_dir).require('shards')}/family={place.family}/folder={place.folder}"
     if not storage.exists(spark, path):
-        return empty_table(spark, SHARDED_MENTIONS)
+        return storage.empty_table(spark, SHARDED_MENTIONS)
     return spark.read.schema(SHARDED_MENTIONS).json(path).where(F.col("reference") == reference)

@@ -1,42 +1,85 @@
 """The mining runs, and the upkeep of the history that they write.
 
-They share their output names, so ``update`` carries on in the folder where ``backfill`` left off:
+They share their output names, so ``update`` carries on in the folder where ``backfill`` or ``restore`` left off:
 
-* ``history``: the sightings of all sources as a table.
-* ``history_json`` and ``history_csv``: the same rows under each source's basename, ordered by author date.
+* ``history``: the sightings of all sources, read through ``HistoryStore``.
+* ``history_json`` and ``history_csv``: the same rows under each source's basename, ordered by author date. A run
+  writes only those of the sources that changed; ``export_paths`` tells where each source's files now are.
 * ``tags``: the commit that each ID of a repository points at.
 * ``ledger``: the commits that have been processed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawtrail.jobs.ledgers import Ledger
 from flawtrail.jobs.steps import side_by_side
-from flawtrail.jobs.tagging import known_ledger, known_tags
+from flawtrail.jobs.tagging import known_tags
 from flawtrail.operators import history, tags
 from flawtrail.operators.ledger import Batch
 from flawtrail.operators.mining import COMMIT_KEY, sightings
 from flawtrail.operators.skew import join_skewed
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.sinks.exports import write_csv, write_json
-from flawtrail.sinks.output_folder import OutputFolder, Run
+from flawtrail.sinks.history_store import HistoryStore
+from flawtrail.sinks.output_folder import REPLACEMENT, OutputFolder, Run
+from flawtrail.sources.history_files import scan_history_files
 from flawtrail.sources.schemas import SIGHTINGS
+from flawtrail.storage import empty_table, materialize
 
+_FILE = ["repo_id", "file_name"]
 
-def _export_history(run: Run, table: DataFrame, repos: DataFrame) -> None:
-    named = history.with_basename(table, repos)
+
+def export_paths(spark: SparkSession, output_dir: str, kind: str = "json") -> dict[str, str]:
+    """The folder that holds the current ``json`` or ``csv`` history of each source, by its name."""
+    pieces = OutputFolder(spark, output_dir).pieces(f"history_{kind}")
+    return {piece.removeprefix("name="): paths[0] for piece, paths in sorted(pieces.items())}
+
+
+def _export_history(run: Run, table: DataFrame, repos: DataFrame, suffix: str = "") -> None:
+    named, name = history.with_basename(table, repos), F.col("outfile_basename")
     order = [F.asc_nulls_last("author_date"), "reference", "hash", "fpath"]
     side_by_side(
         run.spark,
-        lambda: write_json(named, run.path("history_json"), order, F.col("outfile_basename"), SIGHTINGS.names),
-        lambda: write_csv(named, run.path("history_csv"), order, F.col("outfile_basename"), SIGHTINGS.names),
+        lambda: write_json(named, run.path(f"history_json{suffix}"), order, name, SIGHTINGS.names),
+        lambda: write_csv(named, run.path(f"history_csv{suffix}"), order, name, SIGHTINGS.names),
     )
 
 
-def _publish_history(run: Run, rows: DataFrame, repos: DataFrame) -> DataFrame:
-    table = run.write_table("history", rows.select(*SIGHTINGS.names))
-    _export_history(run, table, repos)
-    return table
+def _file_checksums(records: DataFrame) -> DataFrame:
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*SIGHTINGS.names))).cast("decimal(28, 0)"))
+    return records.groupBy(*_FILE).agg(checksum.alias("checksum"))
+
+
+def _not_yet_imported(run: Run, records: DataFrame) -> DataFrame | None:
+    """The records of the files that no run has merged with this content; None if there are no such files."""
+    files = _file_checksums(records)
+    files = materialize(files.subtract(run.earlier.read_table("imported_files", files.schema)))
+    if files.isEmpty():
+        return None
+    run.append_table("imported_files", files, fold=True)
+    return materialize(join_skewed(records, files.select(*_FILE), _FILE, "left_semi"))
+
+
+def publish_sightings(run: Run, repos: DataFrame, fresh: DataFrame | None, stored: DataFrame | None = None) -> None:
+    """Merge a stored table of ``fresh`` sightings and ``stored`` records into the history, and export what changed."""
+    store, nothing = HistoryStore(run.earlier), empty_table(run.spark, SIGHTINGS)
+    records = None if stored is None else history.source_history(stored, repos)
+    if store.is_new():
+        merged = history.merge_sightings(*(nothing if rows is None else rows for rows in (fresh, records)))
+        steps = [lambda: _export_history(run, store.replace(run, merged), repos)]
+        if records is not None:
+            steps.append(lambda: run.write_table("imported_files", _file_checksums(records)))
+        side_by_side(run.spark, *steps)
+        return
+    records = None if records is None else _not_yet_imported(run, records)
+    if fresh is None and records is None:
+        return
+    changes = store.merge(run, nothing if fresh is None else fresh, records)
+    if changes is not None:
+        names = repos.join(changes.select("repo_id").distinct(), "repo_id").select("outfile_basename")
+        sources = materialize(repos.join(names, "outfile_basename", "left_semi"))
+        _export_history(run, materialize(store.read_sources(sources, run)), sources, REPLACEMENT)
 
 
 def _publish_first_sightings(run: Run, found: DataFrame) -> None:
@@ -50,15 +93,18 @@ def backfill(repos: DataFrame, commits: DataFrame, output_dir: str) -> DataFrame
     The earliest commit of each ID is also written, as ``first_sighting``. The ledger comes last, and nothing is in
     force until it is written, so after a stop the job is simply run again.
     """
-    with OutputFolder(commits.sparkSession, output_dir).new_run() as run:
-        found = run.write_table("history", sightings(commits, repos))
+    folder = OutputFolder(commits.sparkSession, output_dir)
+    with folder.new_run() as run:
+        found = HistoryStore(folder).replace(run, sightings(commits, repos))
         side_by_side(
             run.spark,
             lambda: _export_history(run, found, repos),
             lambda: _publish_first_sightings(run, found),
         )
+        if folder.layers("imported_files"):
+            run.write_table("imported_files", folder.read_table("imported_files").limit(0))
         scanned = join_skewed(commits.select(*COMMIT_KEY).distinct(), repos.select("repo_id"), ["repo_id"])
-        run.write_table("ledger", scanned.withColumn("scanned_at", F.current_timestamp()))
+        run.write_table(Ledger.UPDATE.value, scanned.withColumn("scanned_at", F.current_timestamp()))
     return found
 
 
@@ -75,23 +121,40 @@ def update(
     """Mine the unprocessed commits of every source, merge them into the history, and return that history.
 
     The state is what earlier runs left in ``output_dir``, together with any ``stored`` sightings, ``ledger`` and
-    ``git_refs`` kept elsewhere; those are only read. History, tags and ledger take effect together, so after a
-    stop the next run mines the same commits again and nothing is lost or doubled.
+    ``git_refs`` kept elsewhere; those are only read. A run that finds nothing writes only its part of the ledger.
+    History, tags and ledger take effect together, so after a stop the next run mines the same commits again and
+    nothing is lost or doubled.
     """
     folder = OutputFolder(commits.sparkSession, output_dir)
-    batch = Batch.unprocessed(commits, known_ledger(folder, ledger), repos)
-    earlier = [folder.read_table("history", SIGHTINGS)]
-    if stored is not None:
-        earlier.append(history.source_history(stored, repos))
+    batch = Batch.unprocessed(commits, Ledger.UPDATE.read(folder, ledger), repos)
+    found = batch.keep_own(sightings(batch.commits_to_search(), repos))
+    found = materialize(found) if batch.size else found
+    has_news = batch.size > 0 and not found.isEmpty()
     with folder.new_run() as run:
-        new = run.write_table("new_sightings", batch.keep_own(sightings(batch.commits_to_search(), repos)))
-        merged, _ = side_by_side(
+        steps = [lambda: publish_sightings(run, repos, found if has_news else None, stored)]
+        if has_news or not folder.current("tags"):
+            upserted = tags.upsert_tags(known_tags(folder, git_refs), found, commits, policy)
+            steps.append(lambda: run.write_table("tags", upserted))
+        side_by_side(run.spark, *steps)
+        Ledger.UPDATE.record(run, batch)
+    return HistoryStore(folder).read()
+
+
+def restore(repos: DataFrame, files_dir: str, output_dir: str) -> DataFrame:
+    """Rebuild each source's history from its JSON files, for ``update`` to carry on from, and return the history.
+
+    Old arrays and this library's line-wise exports are both read. A file that is not wholly one or the other is
+    listed in ``rejected_files`` and left where it is. An absent folder is empty, and restoring again doubles nothing.
+    """
+    folder = OutputFolder(repos.sparkSession, output_dir)
+    stored, rejected = scan_history_files(folder.spark, files_dir, repos)
+    with folder.new_run() as run:
+        side_by_side(
             run.spark,
-            lambda: _publish_history(run, history.merge_sightings(new, *earlier), repos),
-            lambda: run.write_table("tags", tags.upsert_tags(known_tags(folder, git_refs), new, commits, policy)),
+            lambda: publish_sightings(run, repos, None, stored),
+            lambda: run.write_table("rejected_files", history.own_files(rejected, repos)),
         )
-        run.write_table("ledger", batch.ledger_after())
-    return merged
+    return HistoryStore(folder).read()
 
 
 def compact(repos: DataFrame, stored: DataFrame, output_dir: str) -> DataFrame:
@@ -101,10 +164,9 @@ def compact(repos: DataFrame, stored: DataFrame, output_dir: str) -> DataFrame:
     the folded files once it is complete; the returned report, written as ``compacted_files``, names them.
     """
     folder = OutputFolder(stored.sparkSession, output_dir)
+    store = HistoryStore(folder)
     with folder.new_run() as run:
-        survivors = run.write_table("surviving_records", history.surviving_records(stored, repos))
-        rows = survivors
-        if folder.current("history"):
-            rows = history.merge_sightings(folder.read_table("history", SIGHTINGS), survivors)
-        _publish_history(run, rows, repos)
+        survivors = materialize(history.surviving_records(stored, repos))
+        rows = survivors if store.is_new() else history.merge_sightings(store.read(), survivors)
+        _export_history(run, store.replace(run, rows), repos)
         return run.write_table("compacted_files", history.compaction_report(stored, repos, survivors))

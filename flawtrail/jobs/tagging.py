@@ -1,22 +1,17 @@
-"""Runs that keep the ``tags`` and ``ledger`` tables of a state folder up to date."""
+"""Runs that keep the ``tags`` table of a state folder up to date."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawtrail.jobs.ledgers import Ledger
 from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators import tags
-from flawtrail.operators.ledger import Batch, ledger_rows, ledger_status
+from flawtrail.operators.ledger import Batch
 from flawtrail.operators.mining import findings
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.sinks.exports import write_text
 from flawtrail.sinks.output_folder import OutputFolder
-from flawtrail.sources.schemas import SCAN_LEDGER, TAGS
-
-
-def known_ledger(folder: OutputFolder, ledger: DataFrame | None) -> DataFrame:
-    """The folder's ledger together with one kept elsewhere. An absent ledger is empty."""
-    own = folder.read_table("ledger", SCAN_LEDGER)
-    return own if ledger is None else own.unionByName(ledger.select(*SCAN_LEDGER.names))
+from flawtrail.sources.schemas import TAGS
 
 
 def known_tags(folder: OutputFolder, git_refs: DataFrame | None) -> DataFrame:
@@ -31,9 +26,10 @@ def tag_new_references(
     """Tag the first unprocessed commit, in export order, that mentions each unknown ID; return the new tags.
 
     Existing tags never move. ``new_ids`` lists each repository's new IDs as text and replaces the last list.
+    The run has a ledger of its own, so it hides no commit from a mining run in the same folder.
     """
     folder = OutputFolder(commits.sparkSession, state_dir)
-    batch = Batch.unprocessed(commits, known_ledger(folder, ledger))
+    batch = Batch.unprocessed(commits, Ledger.TAG.read(folder, ledger))
     known = known_tags(folder, git_refs)
     found = batch.keep_own(findings(batch.commits_to_search()))
     with folder.new_run() as run:
@@ -46,7 +42,7 @@ def tag_new_references(
             lambda: write_text(new, run.path("new_ids"), F.col("reference"), ["commit_seq", "reference"], repository),
         )
         if batch.size:
-            run.write_table("ledger", batch.ledger_after())
+            Ledger.TAG.record(run, batch)
     return new
 
 
@@ -63,15 +59,7 @@ def upsert_first_sightings(
     The ledger is left for the mining run to advance; applying the same batch again changes no tag.
     """
     folder = OutputFolder(commits.sparkSession, state_dir)
-    batch = Batch.unprocessed(commits, known_ledger(folder, ledger))
+    batch = Batch.unprocessed(commits, Ledger.UPDATE.read(folder, ledger))
     found = batch.keep_own(findings(batch.commits_to_search()))
     with folder.new_run() as run:
         return run.write_table("tags", tags.upsert_tags(known_tags(folder, git_refs), found, commits, policy))
-
-
-def advance_ledger(commits: DataFrame, state_dir: str, *, ledger: DataFrame | None = None) -> DataFrame:
-    """Record every exported commit as processed, and return each commit's status before this run."""
-    folder = OutputFolder(commits.sparkSession, state_dir)
-    status = ledger_status(commits, known_ledger(folder, ledger))
-    with folder.new_run() as run:
-        return run.write_table("ledger", ledger_rows(status)).drop("scanned_at")

@@ -3,6 +3,8 @@
 A catalog is one JSON object from module key to record, held in one input row.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,19 +127,23 @@ def cve_mentions(mentions: DataFrame) -> DataFrame:
     return mentions.where("startswith(lower(reference), 'cve-')")
 
 
-def recently_changed(mentions: DataFrame, days: int, as_of: Column | str = "fetched_at") -> DataFrame:
-    """The mentions of modules changed since UTC midnight ``days`` before ``as_of``; all for 0 days or less."""
-    return mentions.where(day_number("mod_time") >= day_number(as_of) - days) if days > 0 else mentions
+def recently_changed(mentions: DataFrame, days: int, as_of: date | None = None) -> DataFrame:
+    """The mentions of modules changed since UTC midnight ``days`` before ``as_of``, by default the day of the fetch.
+
+    For 0 days or less, all mentions.
+    """
+    last_day = F.unix_date(F.lit(as_of)) if as_of else day_number("fetched_at")
+    return mentions.where(day_number("mod_time") >= last_day - days) if days > 0 else mentions
 
 
-def report_records(mentions: DataFrame, days: int = THIS_WEEK) -> DataFrame:
+def report_records(mentions: DataFrame, days: int = THIS_WEEK, as_of: date | None = None) -> DataFrame:
     """The CVEs of recently changed modules, numbered within each catalog, with every field as report text.
 
     The window holds what one catalog, and thus one input row, gave.
     """
     order = map(F.asc_nulls_last, ["mod_time", "reference", "path", "description", "disclosure_date"])
     record_no = F.row_number().over(Window.partitionBy("catalog_id").orderBy(*order))
-    return cve_mentions(recently_changed(mentions, days)).select(
+    return cve_mentions(recently_changed(mentions, days, as_of)).select(
         "catalog_id",
         record_no.cast("long").alias("record_no"),
         "reference",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flawtrail.functions.dates import seconds_between
 from flawtrail.functions.ids import VULNERABILITY_IDS
 from flawtrail.operators.mining import ADDED_LINES, COMMIT_KEY, flatten_people, in_files, matches_in
-from flawtrail.operators.skew import first_per_key, join_skewed
+from flawtrail.operators.skew import first_per_key, join_skewed, once_per_key
 from flawtrail.storage import materialize
 
 
@@ -25,7 +25,7 @@ def diff_lines(commits: DataFrame, *carry: str) -> DataFrame:
 
 def changed_lines(commits: DataFrame) -> DataFrame:
     """The long table of all added and deleted lines, with each commit taken once."""
-    return diff_lines(commits.select(*COMMIT_KEY, "modifications").dropDuplicates(["hash", "repo_id"]))
+    return diff_lines(once_per_key(commits.select(*COMMIT_KEY, "modifications"), COMMIT_KEY))
 
 
 def commit_summaries(commits: DataFrame) -> DataFrame:

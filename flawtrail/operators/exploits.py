@@ -45,6 +45,14 @@ def current_listings(catalogs: DataFrame, *fields: str) -> DataFrame:
     return in_current_catalogs(rows).where("reference IS NOT NULL")
 
 
+def flagged_listings(catalogs: DataFrame, *fields: str) -> DataFrame:
+    """All ``listings``, with ``is_current`` for those of each source's newest readable catalog."""
+    rows = materialize(_listings_and_blanks(catalogs, *fields))
+    newest = current_catalogs(rows).withColumnRenamed("catalog_id", "current_id")
+    flagged = join_skewed(rows.where("reference IS NOT NULL"), newest, ["repo_id"])
+    return flagged.withColumn("is_current", F.expr("catalog_id = current_id")).drop("current_id")
+
+
 def current_modules(catalogs: DataFrame, *fields: str) -> DataFrame:
     """The modules of each source's newest readable catalog, with their ``fields``."""
     records = module_records(catalogs, keep_empty=True).select(*CATALOG_HEADER, "module_key", *fields)

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawtrail.functions.dates import parse_iso_instant
@@ -37,9 +37,14 @@ def with_basename(rows: DataFrame, repos: DataFrame, how: str = "inner") -> Data
     return join_skewed(rows, repos.select("repo_id", "outfile_basename"), ["repo_id"], how)
 
 
+def own_files(rows: DataFrame, repos: DataFrame) -> DataFrame:
+    """The rows whose ``file_name`` is that of a JSON file under the basename of their configured source."""
+    return with_basename(rows, repos).where(_IS_OWN_FILE).drop("outfile_basename")
+
+
 def source_history(stored: DataFrame, repos: DataFrame) -> DataFrame:
     """The typed records that each configured source keeps in JSON files under its own basename."""
-    return with_parsed_dates(with_basename(stored, repos).where(_IS_OWN_FILE).drop("outfile_basename"))
+    return with_parsed_dates(own_files(stored, repos))
 
 
 def merge_sightings(*histories: DataFrame) -> DataFrame:
@@ -48,13 +53,24 @@ def merge_sightings(*histories: DataFrame) -> DataFrame:
     ``branches`` and ``parents`` come from the first history that has the sighting, and within stored records from
     the lowest ``record_id``. Dates compare as instants, so merging the same rows again changes nothing.
     """
+    return _first_versions(*histories).select(*SIGHTINGS.names)
+
+
+def sighting_changes(fresh: DataFrame, kept: DataFrame, older: DataFrame) -> DataFrame:
+    """The rows by which merging the three, in this order, differs from ``kept``, and whether each ``replaces`` one."""
+    lists = F.struct("branches", "parents")
+    merged = _first_versions(fresh, kept, older, kept_lists=F.max(F.when(F.col("rank") == 1, lists)))
+    changed = merged.where(~lists.eqNullSafe(F.col("kept_lists")))
+    return changed.select(*SIGHTINGS.names, F.isnotnull("kept_lists").alias("replaces"))
+
 
+def _first_versions(*histories: DataFrame, **aggregates: Column) -> DataFrame:
     def ranked(rank: int, history: DataFrame) -> DataFrame:
         record_id = "record_id" if "record_id" in history.columns else "0L AS record_id"
         return history.selectExpr(*SIGHTINGS.names, f"{rank} AS rank", record_id)
 
     together = reduce(DataFrame.unionByName, (ranked(*entry) for entry in enumerate(histories)))
-    return first_per_key(together, SIGHTING_IDENTITY, ["rank", "record_id"]).select(*SIGHTINGS.names)
+    return first_per_key(together, SIGHTING_IDENTITY, ["rank", "record_id"], **aggregates)
 
 
 def surviving_records(stored: DataFrame, repos: DataFrame) -> DataFrame:

@@ -73,7 +73,16 @@ class Batch:
         keys = commits.select(*COMMIT_KEY, "exported_at")
         if repos is not None:
             keys = join_skewed(keys, repos.select("repo_id"), ["repo_id"], "left_semi")
-        status = materialize(ledger_status(keys, ledger))
+        return cls._of(commits, materialize(ledger_status(keys, ledger)), broadcast_rows)
+
+    @classmethod
+    def listed(cls, commits: DataFrame, keys: DataFrame) -> "Batch":
+        """The commits with these keys, for runs that know what is new without a ledger."""
+        exported = commits.select(*COMMIT_KEY, "exported_at").join(keys, COMMIT_KEY, "left_semi")
+        return cls._of(commits, materialize(exported.distinct().withColumn("status", F.lit("new"))), BROADCAST_ROWS)
+
+    @classmethod
+    def _of(cls, commits: DataFrame, status: DataFrame, broadcast_rows: int) -> "Batch":
         new = status.where("status = 'new'")
         size, dated, since = new.selectExpr("count(*)", "count(exported_at)", "unix_micros(min(exported_at))").first()
         if size == 0:

@@ -133,12 +133,15 @@ def flatten_people(commits: DataFrame) -> DataFrame:
     return commits.withColumns(flat).drop(*roles)
 
 
-def sightings(commits: DataFrame, repos: DataFrame, pattern: IdPattern = VULNERABILITY_IDS) -> DataFrame:
+def sightings(commits: DataFrame, repos: DataFrame | None, pattern: IdPattern = VULNERABILITY_IDS) -> DataFrame:
     """The mentions in the configured sources, each with its commit's fields and its source's ``data_source``.
 
     The fields ride along through the search, so commits are read once and not joined back. ``commits`` may be a
-    stream, whose state then holds only the keys.
+    stream, whose state then holds only the keys. Without ``repos``, the commits bring their own ``data_source``.
     """
+    if repos is None:
+        found = occurrences(flatten_people(commits), *_HEADER, "data_source", pattern=pattern)
+        return found.select(*SIGHTINGS.names).distinct()
     found = occurrences(flatten_people(commits), *_HEADER, pattern=pattern).select(*MENTION_KEY, *_HEADER)
     sources = repos.selectExpr("repo_id", "clone_url AS data_source")
     if commits.isStreaming:

@@ -51,15 +51,40 @@ def _tiled_pairs(rows: DataFrame, group: str, group_size: str, member: str, tile
     return side("a", "b").join(side("b", "a"), tile).select("a", "b")
 
 
+def _distinct_lists(members: DataFrame) -> DataFrame:
+    """The members of the first place that holds each distinct set of two or more IDs, with its ``copies``."""
+    shared_places = _signatures(members, PLACE).where("size > 1")
+    lists = first_per_key(shared_places, ["signature", "size"], PLACE, copies=F.count("*"))
+    return join_skewed(members, lists, PLACE)
+
+
+def co_mention_groups(found: DataFrame) -> DataFrame:
+    """All that ``co_mention_pairs`` says, in linear size: one row per ID of each distinct set named together.
+
+    A set is identified by the first place that holds it, and ``places`` counts all that do.
+    """
+    lists = _distinct_lists(materialize(place_members(found)))
+    return lists.selectExpr(*PLACE, "reference", "size AS group_size", "copies AS places")
+
+
+def mirror_groups(members: DataFrame) -> DataFrame:
+    """One row per repository of distinct (``repo_id``, ``reference``) rows, with the group of those whose IDs are equal.
+
+    ``mirror_id`` is the group's smallest repository and ``mirror_count`` its size.
+    """
+    signed = _signatures(members, ["repo_id"])
+    groups = signed.groupBy("signature", "size").agg(F.expr("min(repo_id) AS mirror_id"), F.expr("count(*) AS mirror_count"))
+    grouped = join_skewed(signed, groups, ["signature", "size"])
+    return grouped.selectExpr("repo_id", "size AS reference_count", "mirror_id", "mirror_count")
+
+
 def co_mention_pairs(found: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The pairs of IDs that share a place, with the number of such places and their Jaccard index.
 
     Every pair that is formed here is a row of the result. A list that many places repeat is paired only once.
     """
     members = materialize(place_members(found))
-    shared_places = _signatures(members, PLACE).where("size > 1")
-    lists = first_per_key(shared_places, ["signature", "size"], PLACE, copies=F.count("*"))
-    listed = join_skewed(members, lists, PLACE).select("signature", "size", "copies", "reference")
+    listed = _distinct_lists(members).select("signature", "size", "copies", "reference")
     pairs = (
         _tiled_pairs(listed, "signature", "size", "reference", tile_rows)
         .where("a.reference < b.reference")
@@ -140,9 +165,8 @@ def similar_sources(
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1.")
     members = materialize(found.select("repo_id", "reference").distinct())
-    signed = _signatures(members, ["repo_id"]).where(F.col("size") >= min_references)
-    sets = signed.groupBy("signature", "size").agg(F.min("repo_id").alias("set_id"), F.count("*").alias("owners"))
-    owners = materialize(join_skewed(signed, sets, ["signature", "size"]).drop("signature"))
+    owners = mirror_groups(members).toDF("repo_id", "size", "set_id", "owners")
+    owners = materialize(owners.where(F.col("size") >= min_references))
 
     equal = (
         _tiled_pairs(owners.where("owners > 1"), "set_id", "owners", "repo_id", tile_rows)

@@ -110,15 +110,15 @@ def _entries(pages: DataFrame) -> DataFrame:
     """The entries with a sound header: their position, typed header fields and whole text in ``entry``."""
     cuts = F.split(F.concat(F.lit("\n"), "log_text"), "\n" + _MARKER)
     entries = pages.select(*PAGE_KEY, F.posexplode(cuts).alias("entry_no", "entry")).where("entry_no > 0")
-    first_line = _first_line("entry")
+    # One match yields all fields, separated by line feeds, which no line can hold.
+    parts = F.split(F.regexp_replace(_first_line("entry"), _ENTRY_HEADER, "$1\n$2\n$3\n$4\n$5"), "\n")
     fields = [
-        F.regexp_extract(first_line, _ENTRY_HEADER, group)
-        .try_cast("timestamp" if field.endswith("_date") else "string")
-        .alias(field)
-        for group, field in enumerate(HEADER_FIELDS, start=1)
+        F.get("parts", index).try_cast("timestamp" if field.endswith("_date") else "string").alias(field)
+        for index, field in enumerate(HEADER_FIELDS)
     ]
     return (
-        entries.select("*", computed_once(F.struct(*fields)).alias("header"))
+        entries.select("*", computed_once(parts).alias("parts"))
+        .select("*", computed_once(F.struct(*fields)).alias("header"))
         .where("header.author_date IS NOT NULL AND header.committer_date IS NOT NULL")
         .select(*entries.columns, "header.*")
     )

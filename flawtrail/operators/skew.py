@@ -51,6 +51,34 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(right, F.expr(condition), how).drop(*right_keys)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast, if counting shows that it is small enough."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
+def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be among the rows of ``listed``, and those whose keys surely are not, without a shuffle.
+
+    The keys are hashed into a bitmap of fixed size, so any number of them can be broadcast. The more there are, the
+    more other rows come along in the first part: about one in thirty per million keys.
+    """
+    hashed = f"xxhash64({', '.join(listed.columns)})"
+    word, bit = f"pmod(shiftright({hashed}, 6), {BROADCAST_ROWS})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = materialize(listed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    is_set = F.expr(f"_word = {word} AND _bits & {bit} <> 0")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
+
+
+def once_per_key(rows: DataFrame, keys: Sequence[str], seen: DataFrame | None = None) -> DataFrame:
+    """One of the wide rows for each key that is not in ``seen``. Only keys, and rows that may be repeats, are shuffled."""
+    all_keys = rows.select(*keys) if seen is None else rows.select(*keys).union(seen.select(*keys))
+    doubtful, single = split_by_keys(rows, all_keys.groupBy(*keys).count().where("count > 1").drop("count"))
+    doubtful = doubtful.dropDuplicates(keys)
+    if seen is not None:
+        doubtful = doubtful.join(seen.select(*keys), list(keys), "left_anti")
+    return single.unionByName(doubtful)
+
+
 def join_static(
     stream: DataFrame, lookup: DataFrame, key: str, spread_by: str, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:

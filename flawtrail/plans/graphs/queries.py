@@ -2,10 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flawtrail.graph import ancestry, centrality, clusters, origins, renames
+from flawtrail.graph import ancestry, centrality, clusters, origins, releases, renames, reverts
 from flawtrail.graph.ancestry import CommitGraph
+from flawtrail.graph.chains import ChainLabels
 from flawtrail.jobs.mention_index import read_findings
-from flawtrail.sources.tables import read_table, read_tables
+from flawtrail.operators.mining import findings
+from flawtrail.sources.schemas import CODE_COMMITS
+from flawtrail.sources.tables import read_optional_table, read_table, read_tables
+from flawtrail.storage import empty_table
+
+
+def _code_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = read_optional_table(spark, data_dir, "code_commits")
+    return empty_table(spark, CODE_COMMITS) if table is None else table
+
+
+def _all_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "commits").unionByName(_code_commits(spark, data_dir).drop("tags"))
+
+
+def _all_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_findings(spark, data_dir).unionByName(findings(_code_commits(spark, data_dir)))
 
 
 def revision_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +36,12 @@ def commit_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ancestry.generations(CommitGraph.of(read_table(spark, data_dir, "commits")))
 
 
+def commit_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branches that contain each commit, and whether HEAD does, worked out from the refs."""
+    commits, git_refs = read_tables(spark, data_dir, "commits", "git_refs")
+    return ancestry.commit_branches(CommitGraph.of(commits), git_refs)
+
+
 def mainline_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, and through which merge, each ID-mentioning commit reached the main line."""
     commits, git_refs = read_tables(spark, data_dir, "commits", "git_refs")
@@ -44,8 +67,23 @@ def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flaw_origin_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits that wrote the lines which a fix deletes, to date when each flaw came in."""
-    commits = read_table(spark, data_dir, "commits")
-    return origins.flaw_origins(CommitGraph.of(commits), read_findings(spark, data_dir), commits)
+    commits = _all_commits(spark, data_dir)
+    return origins.flaw_origins(CommitGraph.of(commits), _all_findings(spark, data_dir), commits)
+
+
+def affected_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each traced flaw, the releases that contain its origin but no fix."""
+    commits = _all_commits(spark, data_dir)
+    graph = CommitGraph.of(commits)
+    labels = ChainLabels.of(graph)
+    traced = origins.flaw_origins(graph, _all_findings(spark, data_dir), commits, labels)
+    code_tags = _code_commits(spark, data_dir).selectExpr("repo_id", "'tag'", "explode(tags)", "hash")
+    return releases.affected_releases(graph, labels, traced, read_table(spark, data_dir, "git_refs").union(code_tags))
+
+
+def reverted_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixes whose change a later commit takes back, and whether they were applied again."""
+    return reverts.reverted_fixes(_all_commits(spark, data_dir))
 
 
 def alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +101,11 @@ def fork_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.fork_families(read_findings(spark, data_dir), read_table(spark, data_dir, "commits"))
 
 
+def family_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each family of forks and ID, how many members mention it and how many do not."""
+    return clusters.family_references(read_findings(spark, data_dir), read_table(spark, data_dir, "commits"))
+
+
 def reference_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each ID is in the network of repositories and IDs."""
     return centrality.reference_rank(read_findings(spark, data_dir))

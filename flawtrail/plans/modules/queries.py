@@ -1,5 +1,7 @@
 """Queries on exploit-module catalogs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail.graph.ancestry import CommitGraph, first_release
@@ -32,6 +34,12 @@ def recent_cve_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return modules.report_recent_cves(read_table(spark, data_dir, "module_catalogs"), scratch_folder(spark))
 
 
+def cve_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CVEs that were active in commits or modules in the last week of 2025, and which of them were new."""
+    found, snapshots = read_findings(spark, data_dir), read_table(spark, data_dir, "module_catalogs")
+    return modules.publish_cve_digest(found, snapshots, scratch_folder(spark), days=7, as_of=date(2025, 12, 31))
+
+
 def module_reference_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which module has listed which ID, since when, and whether it still does."""
     return exploits.listing_index(read_table(spark, data_dir, "module_catalogs"))

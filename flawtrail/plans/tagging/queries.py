@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flawtrail.jobs import tagging
+from flawtrail.jobs import ledgers, tagging
 from flawtrail.jobs.mention_index import read_findings
 from flawtrail.operators import audits, tags
 from flawtrail.operators import ledger as ledger_operators
@@ -45,7 +45,13 @@ def first_sighting_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def advance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the commits that no run has processed in the ledger."""
     commits, ledger = read_tables(spark, data_dir, "commits", "scan_ledger")
-    return tagging.advance_ledger(commits, scratch_folder(spark), ledger=ledger)
+    return ledgers.advance_ledger(commits, scratch_folder(spark), ledger=ledger)
+
+
+def seed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each repository's last-run marker into ledger entries, so that old commits are not mined again."""
+    commits, git_refs, ledger = read_tables(spark, data_dir, "commits", "git_refs", "scan_ledger")
+    return ledgers.seed_ledger(commits, git_refs, scratch_folder(spark), ledger=ledger)
 
 
 def tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail.jobs.mention_index import read_findings
 from flawtrail.jobs.publishing import summarize_months
-from flawtrail.operators import estimates, overlap, spread, trends
+from flawtrail.operators import containment, estimates, overlap, spread, trends
 from flawtrail.sources.tables import read_table
 from flawtrail.storage import scratch_folder
 
@@ -54,6 +54,11 @@ def co_mention_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.co_mention_pairs(read_findings(spark, data_dir))
 
 
+def co_mention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct set of IDs that are named together, one row per member, with how often it occurs."""
+    return overlap.co_mention_groups(read_findings(spark, data_dir))
+
+
 def cve_alias_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CVE that each other ID most likely stands for."""
     return overlap.cve_alias_map(read_findings(spark, data_dir))
@@ -64,6 +69,16 @@ def similar_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.similar_sources(read_findings(spark, data_dir))
 
 
+def mirror_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository with the representative of all that mention exactly the same IDs."""
+    return overlap.mirror_groups(read_findings(spark, data_dir).select("repo_id", "reference").distinct())
+
+
+def redundant_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources can be dropped without losing an ID, each with the kept source that covers it."""
+    return containment.redundant_sources(read_findings(spark, data_dir))
+
+
 def approx_distinct_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct IDs and commits per period, estimated from written monthly sketches."""
     return summarize_months(read_findings(spark, data_dir), scratch_folder(spark))

@@ -1,24 +1,30 @@
 """An output folder in which each run appears as a whole or not at all.
 
 A run writes into a new subfolder ``run-<number>`` and finishes by creating a marker file there. Readers take
-each output from the newest marked run that has it. So a rerun replaces the output, a stop at any point leaves
-the previous output in force, and a job can read the state that it is about to replace. Nothing is overwritten,
-renamed or deleted, which also suits object stores. One job at a time may write to a folder.
+each output from the newest marked run that has all of it, together with what later runs added to it or replaced in
+it. So a stop at any point leaves the previous output in force, and a job can read the state that it is about to
+change. Nothing is overwritten, renamed or deleted, which also suits object stores. One job at a time may write to a
+folder.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flawtrail import storage
-from flawtrail.sources.tables import empty_table
 
-# Ends the name of an output that adds to earlier ones.
+# Ends the name of an output whose rows add to earlier ones.
 ADDITION = ".added"
+# Ends the name of an output whose ``key=value`` subfolders, its *pieces*, replace the earlier ones of the same name.
+REPLACEMENT = ".replaced"
+# A table is written afresh when this many additions have gathered, so that no read has to list more.
+FOLD_AFTER = 32
 
 _STARTED = "_STARTED"
 _COMPLETE = "_COMPLETE"
@@ -38,6 +44,11 @@ class Run:
         """The path of the run itself."""
         return f"{self.root}/run-{self.number:08d}"
 
+    @property
+    def earlier(self) -> "OutputFolder":
+        """The folder that this run belongs to, which shows the run only once it is complete."""
+        return OutputFolder(self.spark, self.root)
+
     def path(self, name: str) -> str:
         """The path of one output of this run."""
         return f"{self.folder}/{name}"
@@ -50,8 +61,13 @@ class Run:
         """Write a Parquet table into this run and return it as written."""
         return storage.write_table(rows, self.path(name))
 
-    def append_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows that add to those of earlier runs instead of replacing them."""
+    def append_table(self, name: str, rows: DataFrame, fold: bool = False) -> DataFrame:
+        """Write rows that add to those of earlier runs, and return what was written.
+
+        With ``fold``, for narrow tables, the whole table is written instead once it has too many parts.
+        """
+        if fold and len(self.earlier.layers(name)) >= FOLD_AFTER:
+            return self.write_table(name, self.earlier.read_table(name, rows.schema).unionByName(rows))
         return self.write_table(name + ADDITION, rows)
 
 
@@ -81,8 +97,35 @@ class OutputFolder:
         yield run
         storage.create_marker(self.spark, run.path(_COMPLETE))
 
+    def layers(self, name: str, pending: Run | None = None) -> list[str]:
+        """The paths that make up an output, newest first: the changes to it, then its last whole copy.
+
+        A job passes its own unfinished run as ``pending`` to see the output as it is about to become.
+        """
+        paths = []
+        for run in chain([pending] if pending else [], self.complete_runs()):
+            outputs = run.outputs()
+            paths += [run.path(own) for own in (name + ADDITION, name + REPLACEMENT, name) if own in outputs]
+            if name in outputs:
+                break
+        return paths
+
+    def pieces(self, name: str, pending: Run | None = None) -> dict[str, list[str]]:
+        """The paths in force for each piece of an output, such as ``name=vul_sightings_kit`` of an export."""
+        paths, settled = defaultdict(list), set()
+        for layer in self.layers(name, pending):
+            own = set(self._piece_names(layer)) - settled
+            for piece in own:
+                paths[piece].append(f"{layer}/{piece}")
+            if not layer.endswith(ADDITION):
+                settled |= own
+        return dict(paths)
+
+    def _piece_names(self, layer: str) -> list[str]:
+        return [name for name in storage.child_names(self.spark, layer) if "=" in name]
+
     def current(self, name: str) -> str | None:
-        """The path of an output as it is now in force; None if no finished run wrote it."""
+        """The path of the newest whole copy of an output; None if no finished run wrote one."""
         paths = (run.path(name) for run in self.complete_runs())
         return next((path for path in paths if storage.exists(self.spark, path)), None)
 
@@ -94,26 +137,31 @@ class OutputFolder:
         return path
 
     def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A table as it is now in force. With a ``schema``, a table that is absent reads as empty."""
+        """A table with all that was appended to it. With a ``schema``, a table that is absent reads as empty."""
+        paths = self.layers(name)
         if schema is None:
-            return self.spark.read.parquet(self.require(name))
-        path = self.current(name)
-        return self.spark.read.schema(schema).parquet(path) if path else empty_table(self.spark, schema)
-
-    def read_appended(self, name: str, schema: StructType) -> DataFrame:
-        """The rows that all finished runs added with ``Run.append_table``."""
-        parts = (run.path(name + ADDITION) for run in self.complete_runs())
-        paths = [path for path in parts if storage.exists(self.spark, path)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+            return self.spark.read.parquet(*paths or [self.require(name)])
+        return self.spark.read.schema(schema).parquet(*paths) if paths else storage.empty_table(self.spark, schema)
+
+    def obsolete_paths(self) -> list[str]:
+        """What a retention policy may expire: replaced outputs and pieces, and runs of which nothing is in force."""
+        outputs = {run.number: sorted(run.outputs()) for run in self.complete_runs()}
+        names = {name.removesuffix(ADDITION).removesuffix(REPLACEMENT) for own in outputs.values() for name in own}
+        replaced_within = {}
+        for name in names:
+            in_force = set(chain.from_iterable(self.pieces(name).values()))
+            for layer in self.layers(name):
+                replaced_within[layer] = {f"{layer}/{piece}" for piece in self._piece_names(layer)} - in_force
+        paths = []
+        for number in sorted(number for number in self._run_numbers() if number < max(outputs, default=0)):
+            run = Run(self.spark, self.root, number)
+            layers = [run.path(name) for name in outputs.get(number, [])]
+            if replaced_within.keys().isdisjoint(layers):
+                paths.append(run.folder)
+            else:
+                paths += [path for layer in layers for path in sorted(replaced_within.get(layer, [layer]))]
+        return paths
 
     def superseded_runs(self) -> list[str]:
-        """The runs that a retention policy may expire: those that were wholly replaced, or stopped and made up for."""
-        replaced: set[str] = set()
-        needed = []
-        for run in self.complete_runs():
-            outputs = run.outputs()
-            if any(name.removesuffix(ADDITION) not in replaced for name in outputs):
-                needed.append(run.number)
-            replaced |= outputs
-        older = {number for number in self._run_numbers() if number < max(needed, default=0)}
-        return [Run(self.spark, self.root, number).folder for number in sorted(older.difference(needed))]
+        """The whole runs among the ``obsolete_paths``."""
+        return [path for path in self.obsolete_paths() if _RUN_NAME.fullmatch(path.rpartition("/")[2])]

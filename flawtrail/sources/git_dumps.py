@@ -1,80 +1,138 @@
-"""Turn plain ``git log`` output into the ``commits`` and ``git_refs`` tables, with no exporter in between.
+"""Raw ``git log`` output as rows, with no exporter in between.
 
-Run ``DUMP_COMMAND`` in each clone and store what it prints as ``<repo_id>.log``. Spark cuts a dump between commits,
-so one of any size is parsed in parallel.
+Run ``DUMP_COMMAND`` in each clone and store what it prints as ``<repo_id>.<dump_no>.log``. For a later dump, append
+``--not`` and the commits that the last one ended at. Spark cuts a dump between commits, so one of any size is parsed
+in parallel, inside the scan.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawtrail.functions.paths import last_segment
-from flawtrail.operators.skew import join_skewed
+from flawtrail.functions.text import computed_once
+from flawtrail.operators.skew import broadcast_if_small, join_skewed
 from flawtrail.sources.files import position_in_file, source_name
-from flawtrail.sources.schemas import COMMITS
-
-# The fields of a record with their git placeholders. NUL separates them, since none of them can hold it.
-_PLACEHOLDERS = {
-    "hash": "%H",
-    "parents": "%P",
-    "refs": "%D",
-    "author_name": "%an",
-    "author_email": "%ae",
-    "author_time": "%ad",
-    "committer_name": "%cn",
-    "committer_email": "%ce",
-    "committer_time": "%cd",
-    "msg": "%B",
-}
-_RECORD_START = "\x00\x1ecommit\x1e"
-_FORMAT = "%x00%x1ecommit%x1e" + "".join(f"{placeholder}%x00" for placeholder in _PLACEHOLDERS.values())
+from flawtrail.sources.schemas import GIT_DUMPS
 
 DUMP_COMMAND = (
-    "git -c core.quotePath=false log --all --topo-order --reverse --decorate=full --date=raw --patch --unified=0 "
-    "--inter-hunk-context=0 --find-renames --no-prefix --no-color --no-ext-diff --no-textconv --no-show-signature "
-    f"--format={_FORMAT}"
+    "git log --all --reverse --date-order --format=raw --decorate=full --patch -M "
+    "--src-prefix=a/ --dst-prefix=b/ --no-color --no-ext-diff --no-textconv --no-notes --no-show-signature"
 )
+DUMP_KEY = ["repo_id", "dump_no"]
+ENTRY_KEY = [*DUMP_KEY, "page_no", "entry_no"]
 
+_ROLES = ("author", "committer")
+_COMMIT_LINE = r"\Acommit ([0-9a-f]{40})(?: \(([^\n]*)\))?(?![^\n])"
+_PERSON_LINE = r"\n{} (?:([^\n]*) )?<([^<>\n]*)> (-?[0-9]{{1,11}}) ([+-][0-9]{{4}})(?![^\n])"
+# The letters that follow a backslash in a quoted path, and the characters that they stand for.
+_ESCAPE_LETTERS, _ESCAPED = "abfnrtv", "\a\b\f\n\r\t\v"
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    fields = [*_PLACEHOLDERS, "patch"]
-    parts = F.split("value", r"\x00", len(fields))
-    return (
-        spark.read.text(path, lineSep=_RECORD_START)
-        .where("value <> ''")
-        .select(
-            F.substring_index(source_name(), ".", 1).cast("long").alias("repo_id"),
-            position_in_file().alias("commit_seq"),
-            F.col("_metadata.file_modification_time").alias("exported_at"),
-            *(F.get(parts, index).alias(field) for index, field in enumerate(fields)),
-        )
+
+def read_dump_files(spark: SparkSession, path: str, repos: DataFrame) -> DataFrame:
+    """The dump files of the sources in ``repos`` as a ``git_dumps`` table, with a page for each entry.
+
+    A file that is only named ``<repo_id>.log`` is numbered by the time of its last change.
+    """
+    name_parts, changed_at = F.split(source_name(), "[.]"), F.col("_metadata.file_modification_time")
+    pages = spark.read.text(path, lineSep="\ncommit ").select(
+        F.get(name_parts, 0).try_cast("long").alias("repo_id"),
+        F.coalesce(F.get(name_parts, 1).try_cast("long"), F.unix_millis(changed_at)).alias("dump_no"),
+        position_in_file().alias("page_no"),
+        changed_at.alias("dumped_at"),
+        "value",
+    )
+    pages = pages.withColumn("dump_text", F.regexp_replace("value", r"\A(?!commit )", "commit "))
+    return join_skewed(pages, broadcast_if_small(repos), ["repo_id"]).select(*GIT_DUMPS.names)
+
+
+def parse_entries(pages: DataFrame) -> DataFrame:
+    """One row per entry of every page, repeated pages included, with the fields of its commit and its ``refs``.
+
+    An entry without a well-formed commit, author and committer line keeps its whole text in ``rejected_text``.
+    """
+    cuts = F.posexplode(F.split(F.concat(F.lit("\n"), "dump_text"), "\n(?=commit )")).alias("entry_no", "entry")
+    entries = pages.select("*", cuts).where("entry_no > 0").drop("dump_text")
+    entries = entries.select("*", computed_once(F.substring_index("entry", "\n\n", 1)).alias("header"))
+    header, entry = F.col("header"), F.col("entry")
+    is_valid = header.rlike(_COMMIT_LINE)
+    for role in _ROLES:
+        is_valid &= header.rlike(_PERSON_LINE.format(role))
+    parents = F.regexp_extract_all(header, F.lit(r"\nparent ([0-9a-f]{40})(?![^\n])"), 1)
+    before_diffs = F.substr(F.substring_index(entry, "\ndiff --git ", 1), F.length(header) + 1)
+    return entries.select(
+        *ENTRY_KEY,
+        F.when(~is_valid, entry).alias("rejected_text"),
+        F.regexp_extract(header, _COMMIT_LINE, 1).alias("hash"),
+        F.array_remove(F.split(F.regexp_extract(header, _COMMIT_LINE, 2), ", | -> "), "").alias("refs"),
+        F.array_join(F.regexp_extract_all(before_diffs, F.lit(r"\n    ([^\n]*)"), 1), "\n").alias("msg"),
+        *(column for role in _ROLES for column in _person(header, role)),
+        (F.size(parents) > 1).alias("merge"),
+        F.transform(_after_each(entry, "\ndiff --git "), _modification).alias("modifications"),
+        parents.alias("parents"),
+        last_segment("repo_path").alias("project_name"),
+        F.rtrim("repo_path", F.lit("/")).alias("project_path"),
+        F.col("dumped_at").alias("exported_at"),
+        F.col("clone_url").alias("data_source"),
     )
 
 
+def _person(header: Column, role: str) -> list[Column]:
+    """A role's name and email, its instant, and its zone in seconds west of UTC."""
+    name, email, seconds, zone = (F.regexp_extract(header, _PERSON_LINE.format(role), group) for group in (1, 2, 3, 4))
+    east = zone.try_cast("int")
+    return [
+        F.struct(name.alias("name"), email.alias("email")).alias(role),
+        F.timestamp_seconds(seconds.try_cast("long")).alias(f"{role}_date"),
+        (-(east / 100).cast("int") * 3600 - east % 100 * 60).alias(f"{role}_timezone"),
+    ]
+
+
 def _after_each(text: Column, marker: str) -> Column:
     return F.filter(F.split(text, marker), lambda part, index: index > 0)
 
 
 def _lines(section: Column, sign: str) -> Column:
-    """The numbered lines with one sign. Without context lines, they count on from the number in the hunk's head."""
+    """The numbered lines with one sign. Each hunk counts on from its head, over these lines and those of context."""
 
     def numbered(hunk: Column) -> Column:
-        texts = F.regexp_extract_all(hunk, F.lit(rf"\n[{sign}]([^\n]*)"), 1)
-        start = F.regexp_extract(hunk, f"[{sign}]([0-9]+)", 1).cast("int")
-        numbers = F.slice(F.sequence(start, start + F.size(texts)), 1, F.size(texts))
-        return F.zip_with(numbers, texts, lambda number, text: F.struct(number.alias("line_no"), text.alias("text")))
+        counted = F.regexp_extract_all(hunk["text"], F.lit(rf"\n([ {sign}][^\n]*)"), 1)
+        return F.array_compact(F.transform(counted, lambda line, index: changed(line, hunk["start"] + index)))
+
+    def changed(line: Column, number: Column) -> Column:
+        return F.when(line.startswith(sign), F.struct(number.alias("line_no"), F.substr(line, F.lit(2)).alias("text")))
 
-    return F.flatten(F.transform(_after_each(section, "\n@@ "), numbered))
+    def with_start(text: Column) -> Column:
+        start = F.regexp_extract(text, f"[{sign}]([0-9]+)", 1).try_cast("int")
+        return F.struct(start.alias("start"), text.alias("text"))
+
+    return F.flatten(F.transform(F.transform(_after_each(section, "\n@@ "), with_start), numbered))
+
+
+def _unquoted(path: Column) -> Column:
+    """A path without the quotes, backslashes and octal bytes in which git writes unusual characters."""
+
+    def as_hex(piece: Column) -> Column:
+        escaped = F.substr(piece, F.lit(2))
+        return (
+            F.when(~piece.startswith("\\"), F.hex(piece))
+            .when(F.length(escaped) == 3, F.lpad(F.conv(escaped, 8, 16), 2, "0"))
+            .otherwise(F.hex(F.translate(escaped, _ESCAPE_LETTERS, _ESCAPED)))
+        )
+
+    pieces = F.regexp_extract_all(F.substr(path, F.lit(2), F.length(path) - 2), F.lit(r"\\[0-7]{3}|\\.|[^\\]+"), 0)
+    spelled_out = F.make_valid_utf8(F.unhex(F.array_join(F.transform(pieces, as_hex), "")).cast("string"))
+    return F.when(path.startswith('"'), spelled_out).otherwise(path)
 
 
 def _modification(section: Column) -> Column:
     head = F.substring_index(section, "\n@@ ", 1)
     # Unless the file is renamed, the section opens with its path twice.
     both = F.substring_index(section, "\n", 1)
-    unrenamed = F.left(both, (F.length(both) / 2).cast("int"))
+    unrenamed = F.regexp_replace(F.left(both, (F.length(both) / 2).cast("int")), r'\A("?)a/', "$1")
 
     def path(direction: str) -> Column:
-        renamed = F.get(F.regexp_extract_all(head, F.lit(rf"\nrename {direction} ([^\n]*)"), 1), 0)
-        return F.regexp_replace(F.coalesce(renamed, unrenamed), r'\A"|\\(["\\])|"\z', "$1")
+        renamed = F.regexp_extract_all(head, F.lit(rf"\nrename {direction} ([^\n]*)"), 1)
+        return F.get(F.transform(F.array(F.coalesce(F.get(renamed, 0), unrenamed)), _unquoted), 0)
 
     kind = (
         F.when(head.contains("\nnew file mode "), "ADD")
@@ -89,52 +147,3 @@ def _modification(section: Column) -> Column:
         _lines(section, "+").alias("added"),
         _lines(section, "-").alias("deleted"),
     )
-
-
-def _person(role: str) -> dict[str, Column]:
-    """A role's struct, instant and seconds west of UTC, from a time such as ``1619960841 -0500``."""
-    east = f"int(split_part({role}_time, ' ', 2))"
-    return {
-        role: F.expr(f"struct({role}_name AS name, {role}_email AS email)"),
-        f"{role}_date": F.expr(f"timestamp_seconds(bigint(split_part({role}_time, ' ', 1)))"),
-        f"{role}_timezone": F.expr(f"-int({east} div 100 * 3600 + {east} % 100 * 60)"),
-    }
-
-
-def read_git_commits(spark: SparkSession, path: str, repos: DataFrame) -> DataFrame:
-    """The dumps of the sources in ``repos`` as a ``commits`` table.
-
-    A log does not say which branches hold a commit, so ``branches`` and ``in_main_branch`` are null; the ancestry
-    queries answer that from the refs.
-    """
-    parents = F.array_remove(F.split("parents", " "), "")
-    parsed = _records(spark, path).withColumns(
-        {
-            **_person("author"),
-            **_person("committer"),
-            "msg": F.rtrim("msg", F.lit("\n")),
-            "parents": parents,
-            "merge": F.size(parents) > 1,
-            "branches": F.lit(None).cast("array<string>"),
-            "in_main_branch": F.lit(None).cast("boolean"),
-            "modifications": F.transform(_after_each(F.col("patch"), "\ndiff --git "), _modification),
-        }
-    )
-    projects = repos.select(
-        "repo_id", last_segment("repo_path").alias("project_name"), F.col("repo_path").alias("project_path")
-    )
-    return join_skewed(parsed, projects, ["repo_id"]).select(*COMMITS.names)
-
-
-def read_git_refs(spark: SparkSession, path: str) -> DataFrame:
-    """The HEAD, branches and tags that the dumps name, as a ``git_refs`` table."""
-    kind = (
-        "CASE WHEN ref = 'HEAD' THEN 'head' WHEN ref LIKE 'tag: %' THEN 'tag' "
-        "WHEN ref RLIKE '^refs/(heads|remotes)/' AND ref NOT LIKE '%/HEAD' THEN 'branch' END AS ref_type"
-    )
-    return (
-        _records(spark, path)
-        .selectExpr("repo_id", "hash", "explode(split(refs, ', | -> ')) AS ref")
-        .selectExpr("repo_id", kind, "regexp_replace(ref, '^(tag: )?refs/[^/]+/', '') AS ref_name", "hash")
-        .where("ref_type IS NOT NULL")
-    )

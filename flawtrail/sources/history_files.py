@@ -1,55 +1,108 @@
-"""Sighting histories that earlier tools left as JSON files, each holding one array of records."""
+"""Sighting histories in JSON files: one array of records, as earlier tools wrote, or one record per line."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flawtrail import storage
+from flawtrail.functions.text import has_content, parse_whole_json
 from flawtrail.operators.skew import first_per_key, join_skewed, number_rows
-from flawtrail.sources.files import source_name, source_path
+from flawtrail.sources.files import position_in_file, source_path
 from flawtrail.sources.schemas import STORED_SIGHTINGS
-from flawtrail.sources.tables import empty_table
 
+# Writers that mix whole numbers with missing values store them as floats, such as -7200.0.
+_TIMEZONES = ("author_timezone", "committer_timezone")
+_RECORD = T.StructType(
+    [
+        T.StructField(field.name, T.DoubleType()) if field.name in _TIMEZONES else field
+        for field in STORED_SIGHTINGS
+        if field.name not in ("record_id", "file_name")
+    ]
+)
+_REJECTED = T.StructType().add("repo_id", "long").add("file_name", "string").add("file_path", "string")
+_EXPORT_PART = r"/name=([^/]+)/part-[^/]*\z"
 
-def read_history_files(spark: SparkSession, folder: str, repos: DataFrame | None = None) -> DataFrame:
-    """The records of a folder's ``*.json`` files as a ``stored_sightings`` table; empty without the folder.
 
-    Fields are matched by name, and those that a file lacks are null. ``record_id`` follows file path and
-    position. A damaged file fails the read, because merging on without it would silently lose history.
+def scan_history_files(spark: SparkSession, folder: str, repos: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The ``*.json`` files under a folder as a ``stored_sightings`` table, and the files that had to be rejected.
+
+    A file's form is told from its content, and it is taken whole or not at all: it must be exactly one array of
+    objects, or hold one object on every line that is not blank. Fields are matched by name, and those that a file
+    lacks are null. ``record_id`` follows file name and position. An absent folder is empty.
 
-    ``repo_id`` comes from the record or from a subfolder ``repo_id=<number>``. Where neither has it and
-    ``repos`` is given, a file belongs to the source with the longest ``outfile_basename`` that starts its name.
+    The parts of an export of this library count as ``<its name>.json``. ``repo_id`` comes from a subfolder
+    ``repo_id=<number>`` or from the record. Where neither has it and ``repos`` is given, a file belongs to the source
+    with the longest ``outfile_basename`` that starts its name.
     """
     if not storage.exists(spark, folder):
-        return empty_table(spark, STORED_SIGHTINGS)
-    # Writers that mix whole numbers with missing values store them as floats, such as -7200.0.
-    timezones = ("author_timezone", "committer_timezone")
-    as_written = T.StructType(
-        [T.StructField(field.name, T.DoubleType()) if field.name in timezones else field for field in STORED_SIGHTINGS]
-    )
-    records = spark.read.schema(as_written).json(folder, multiLine=True, pathGlobFilter="*.json", mode="FAILFAST")
-    records = records.withColumns(
-        {
-            **{name: F.col(name).cast("int") for name in timezones},
-            "file_path": source_path(),
-            "file_name": source_name(),
-            "position": F.monotonically_increasing_id(),
-        }
-    )
-    records, _ = number_rows(records, ["file_path", "position"], "record_id")
-    if repos is not None:
-        records = join_skewed(records, _file_owners(records, repos), ["file_name"], "left")
-        records = records.withColumn("repo_id", F.coalesce("repo_id", "owner"))
-    return records.select(*STORED_SIGHTINGS.names)
-
-
-def _file_owners(records: DataFrame, repos: DataFrame) -> DataFrame:
-    """The source of each file name. Listing a name's prefixes turns the prefix match into an equi-join."""
-    prefixes = (
-        records.select("file_name")
-        .distinct()
-        .selectExpr("file_name", "explode(sequence(1, length(file_name))) AS width")
-        .withColumn("outfile_basename", F.expr("left(file_name, width)"))
+        return storage.empty_table(spark, STORED_SIGHTINGS), storage.empty_table(spark, _REJECTED)
+    readings = _readings(spark, folder)
+    files = storage.materialize(_judged_files(readings, repos))
+    records = (
+        join_skewed(readings.where("record IS NOT NULL"), files.where("is_sound"), ["file_path"])
+        .selectExpr("* EXCEPT (record)", "record.*")
+        .withColumns({name: F.col(name).try_cast("int") for name in _TIMEZONES})
+        .withColumn("repo_id", F.coalesce("folder_owner", "repo_id", "name_owner"))
     )
-    matches = prefixes.join(repos, "outfile_basename").selectExpr("file_name", "width", "repo_id AS owner")
-    return first_per_key(matches, ["file_name"], [-F.col("width"), "owner"]).drop("width")
+    records, _ = number_rows(records, ["file_name", "file_path", "piece_no", "record_no"], "record_id")
+    rejected = files.where("NOT is_sound").withColumn("repo_id", F.coalesce("folder_owner", "name_owner"))
+    return records.select(*STORED_SIGHTINGS.names), rejected.select(*_REJECTED.names)
+
+
+def read_history_files(spark: SparkSession, folder: str, repos: DataFrame | None = None) -> DataFrame:
+    """The records of ``scan_history_files``. A damaged file fails the read, as going on would silently lose history."""
+    records, rejected = scan_history_files(spark, folder, repos)
+    if damaged := rejected.first():
+        raise ValueError(f"{damaged.file_path} is neither one JSON array of records nor one record per line.")
+    return records
+
+
+def _readings(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored row for each ``record`` of each file, and one that ``is_damaged`` for each text that holds none.
+
+    Files are cut before every line that opens an object. That cuts line-wise files into records, which any number of
+    tasks can read, and leaves an indented array in one piece. The rare array that it does cut is read again whole.
+    """
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    columns = source_path().alias("file_path"), "_metadata.file_size", position_in_file().alias("piece_no"), "value"
+    # All pieces but a file's first have lost their opening brace to the cut.
+    restored = F.regexp_replace("value", r"\A(?=\s*+[^\[{])", "{")
+    pieces = reader.text(folder, lineSep="\n{").select(*columns).withColumn("value", restored)
+    readings = storage.materialize(_parsed(pieces))
+    is_cut = F.expr("bool_or(is_array) AND max(piece_no) > min(piece_no) AS is_cut")
+    cut_arrays = readings.groupBy("file_path").agg(is_cut).where("is_cut").select("file_path")
+    if cut_arrays.isEmpty():
+        return readings
+    wholes = reader.text(folder, wholetext=True).select(*columns)
+    reread = _parsed(join_skewed(wholes, cut_arrays, ["file_path"], "left_semi"))
+    return storage.materialize(join_skewed(readings, cut_arrays, ["file_path"], "left_anti").unionByName(reread))
+
+
+def _parsed(pieces: DataFrame) -> DataFrame:
+    text = F.col("value")
+    is_array = text.rlike(r"\A\s*+\[")
+    line_wise = F.transform(F.filter(F.split(text, "\n"), has_content), lambda line: parse_whole_json(line, _RECORD))
+    records = F.when(is_array, parse_whole_json(text, T.ArrayType(_RECORD))).otherwise(line_wise)
+    each = F.posexplode_outer(F.coalesce(records, F.array(F.lit(None)))).alias("record_no", "record")
+    facts = F.octet_length(text).alias("piece_size"), is_array.alias("is_array")
+    parsed = pieces.select("*", *facts).select("*", each).drop("value")
+    return parsed.withColumn("is_damaged", F.expr("record IS NULL AND record_no IS NOT NULL"))
+
+
+def _judged_files(readings: DataFrame, repos: DataFrame | None) -> DataFrame:
+    """Each file's name, whether it ``is_sound``, and the sources that its folder and its name point to."""
+    export = F.try_url_decode(F.translate(F.regexp_extract("file_path", _EXPORT_PART, 1), "~", "%"))
+    name = F.when(export != "", F.concat(export, F.lit(".json"))).otherwise(F.substring_index("file_path", "/", -1))
+    owner = F.regexp_extract("file_path", ".*/repo_id=(-?[0-9]+)/", 1).try_cast("long")
+    # The pieces and the line breaks between them add up to the file only if each got back just what it lost.
+    is_complete = "sum(if(record_no > 0, 0, piece_size + 1)) = max(file_size) + 1"
+    files = readings.groupBy("file_path").agg(F.expr(f"NOT bool_or(is_damaged) AND {is_complete} AS is_sound"))
+    files = files.withColumns({"file_name": name, "folder_owner": owner})
+    if repos is None:
+        return files.withColumn("name_owner", F.lit(None).cast("long"))
+    # Listing a name's prefixes turns the prefix match into an equi-join.
+    prefixes = files.selectExpr("file_path", "file_name", "explode(sequence(1, length(file_name))) AS width")
+    matches = prefixes.join(repos, F.expr("left(file_name, width) = outfile_basename"))
+    matches = matches.selectExpr("file_path", "width", "repo_id AS name_owner")
+    owners = first_per_key(matches, ["file_path"], [-F.col("width"), "name_owner"]).drop("width")
+    return files.join(owners, "file_path", "left")

@@ -64,6 +64,10 @@ COMMITS = _struct(
     project_path=_TEXT,
     exported_at=_INSTANT,
 )
+CODE_COMMITS = T.StructType([*COMMITS.fields, T.StructField("tags", _TEXTS)])
+GIT_DUMPS = _struct(
+    repo_id=_LONG, dump_no=_LONG, page_no=_LONG, dumped_at=_INSTANT, repo_path=_TEXT, clone_url=_TEXT, dump_text=_TEXT
+)
 GIT_REFS = _struct(repo_id=_LONG, ref_type=_TEXT, ref_name=_TEXT, hash=_TEXT)
 SCAN_LEDGER = _struct(repo_id=_LONG, hash=_TEXT, scanned_at=_INSTANT)
 STORED_SIGHTINGS = _struct(record_id=_LONG, file_name=_TEXT, **_sighting_fields(date_type=_TEXT))
@@ -74,6 +78,8 @@ COMMIT_LABELS = _struct(hash=_TEXT, reviewer=_TEXT, is_security_fix=_FLAG, label
 TABLES = {
     "repos": REPOS,
     "commits": COMMITS,
+    "code_commits": CODE_COMMITS,
+    "git_dumps": GIT_DUMPS,
     "git_refs": GIT_REFS,
     "scan_ledger": SCAN_LEDGER,
     "stored_sightings": STORED_SIGHTINGS,
@@ -108,6 +114,9 @@ FINDINGS = _struct(
     exported_at=_INSTANT,
 )
 TAGS = _struct(repo_id=_LONG, ref_name=_TEXT, hash=_TEXT)
+DUMPED_COMMITS = T.StructType([*COMMITS.fields, T.StructField("data_source", _TEXT)])
+# A dump with the commit that HEAD pointed at; the same for the last dump that was mined, which is the marker.
+DUMP_HEADS = _struct(repo_id=_LONG, dump_no=_LONG, hash=_TEXT)
 REJECTED_LINES = _struct(file_path=_TEXT, line=_TEXT, reason=_TEXT, copies=_LONG)
 SHARDED_MENTIONS = _struct(repo_id=_LONG, hash=_TEXT, reference=_TEXT, fpath=_TEXT, reftype=_TEXT, shard=_TEXT)
 BURSTS = _struct(reference=_TEXT, started_at=_INSTANT, ended_at=_INSTANT, commit_count=_LONG)

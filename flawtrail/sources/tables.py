@@ -1,32 +1,37 @@
-"""The input tables, stored as ``<name>.parquet`` files or folders inside one data folder."""
+"""The input tables of a data folder: ``<name>.parquet`` files or folders, or what the loading jobs published there."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.schemas import TABLES
 from flawtrail.storage import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
+    """Where a plain table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table with its declared schema. Columns that the files lack are null."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The paths that hold a table: the plain one, or else the parts that loading jobs have published."""
+    plain = table_path(data_dir, name)
+    return [plain] if exists(spark, plain) else OutputFolder(spark, data_dir).layers(name)
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """An input table that a data folder may lack."""
-    return read_table(spark, data_dir, name) if exists(spark, table_path(data_dir, name)) else None
+    """One input table with its declared schema; None if the folder lacks it. Columns that the files lack are null."""
+    paths = table_paths(spark, data_dir, name)
+    return spark.read.schema(TABLES[name]).parquet(*paths) if paths else None
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that must be there."""
+    table = read_optional_table(spark, data_dir, name)
+    if table is None:
+        raise FileNotFoundError(f"There is no table '{name}' in {data_dir}.")
+    return table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so unions and joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -57,6 +58,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def files_checksum(spark: SparkSession, paths: list[str]) -> int:
+    """A number that changes whenever a file under ``paths`` is added, removed or rewritten. No file is opened."""
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    return files.selectExpr("coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so unions and joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet to a path that does not exist yet, and return the written table."""
     rows.write.parquet(path)

@@ -46,17 +46,21 @@ def stream_current_modules(feed: Feed, output_dir: str) -> DataFrame:
     return table.read().where("module_key IS NOT NULL").drop("fetched_at")
 
 
-def stream_module_matches(commits: Feed, catalogs: Feed, output_dir: str, within_hours: int = 720) -> DataFrame:
+def stream_module_matches(
+    commits: Feed, catalogs: Feed, output_dir: str, within_hours: int = 720, salts: int = 4
+) -> DataFrame:
     """Append a match when a catalog of the same repository lists an ID ``within_hours`` after a commit names it.
 
     Either side may arrive first. The join key includes a slot of the calendar as wide as the period, so a commit
-    meets only the catalogs of its own and the next slot, and a much-mentioned ID is spread over many keys.
+    meets only the catalogs of its own and the next slot, and a much-mentioned ID is spread over many keys. The commits
+    of one key are further shared among ``salts`` tasks, each with a copy of the listings; do not change it on a restart.
     """
     period = within_hours * MICROS_PER_HOUR
     written = mentioning_commits(commits.read(), "committer_date").select(
         *COMMIT_KEY,
         "committer_date",
         F.floor(F.unix_micros("committer_date") / period).alias("slot"),
+        F.pmod(F.hash("hash"), F.lit(salts)).alias("salt"),
         F.explode(F.array_distinct("mentions.reference")).alias("reference"),
     )
     references = F.expr("flatten(array_compact(modules.record.references))")
@@ -67,10 +71,11 @@ def stream_module_matches(commits: Feed, catalogs: Feed, output_dir: str, within
         .dropDuplicates(["catalog_id"])
         .select(*CATALOG_HEADER, F.explode("ids").alias("reference"))
         .withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     )
     delay = seconds_between("committer_date", "fetched_at").alias("delay_seconds")
     matches = (
-        written.join(listed, ["repo_id", "reference", "slot"])
+        written.join(listed, ["repo_id", "reference", "slot", "salt"])
         .where(micros_between("committer_date", "fetched_at").between(0, period))
         .select(*COMMIT_KEY, "reference", "catalog_id", delay)
     )

@@ -7,17 +7,20 @@ only commits that mention an ID. No result depends on arrival order, batch borde
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flawtrail.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from flawtrail.functions.ids import reference_type
-from flawtrail.operators.history import SIGHTING_IDENTITY, merge_sightings, source_history
+from flawtrail.operators.history import merge_sightings, source_history
 from flawtrail.operators.mining import mentioning_commits, occurrences, sightings
+from flawtrail.operators.skew import STREAM_SALTS
 from flawtrail.operators.tags import REPO_REFERENCE, tags_of, without_tag
+from flawtrail.sinks.history_store import HistoryStore
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.schemas import BURSTS, SIGHTINGS
+from flawtrail.storage import empty_table, materialize
 from flawtrail.streaming.feeds import Feed, drain
 from flawtrail.streaming.live_table import LiveTable, table_folder
 
@@ -40,15 +43,14 @@ def _keep_updated(aggregated: DataFrame, key: Sequence[str], feed: Feed, output_
     return table.read()
 
 
-def _first_arrivals(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Each key once, in the batch that first shows it; to be written in update mode.
+def _first_arrivals(rows: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """One row for each key, in the batch that first shows it.
 
-    Dropping duplicates would send every row of a hot key to one task, whereas an aggregate combines them first.
-    It notes the time of each key's first and last batch, and a key is new while those are the same.
+    Dropping duplicates at once would send every row of a hot key to one task. They are first dropped within each of
+    several shares of the key, by the ``spread_by`` column, so that one row per share is left to meet.
     """
-    is_new = F.expr("min(batch) = max(batch) AS is_new")
-    seen = rows.withColumn("batch", F.current_timestamp()).groupBy(*key).agg(is_new, *aggregates)
-    return seen.where("is_new").drop("is_new")
+    shared_out = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(STREAM_SALTS)))
+    return shared_out.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(key)
 
 
 def stream_sightings(feed: Feed, repos: DataFrame, output_dir: str) -> DataFrame:
@@ -57,16 +59,23 @@ def stream_sightings(feed: Feed, repos: DataFrame, output_dir: str) -> DataFrame
 
 
 def stream_history(feed: Feed, repos: DataFrame, output_dir: str, stored: DataFrame | None = None) -> DataFrame:
-    """Merge each batch's sightings into a history, which starts from the ``stored`` records if there are any."""
-    table = live_table(feed, output_dir, SIGHTINGS, SIGHTING_IDENTITY)
-    if stored is not None and table.is_new():
-        table.replace(merge_sightings(source_history(stored, repos)), batch_id=-1)
+    """Merge each batch's sightings into a history, which starts from the ``stored`` records if there are any.
+
+    Merging the same rows again changes nothing, so a batch that is replayed after a restart does no harm.
+    """
+    store = HistoryStore(OutputFolder(feed.spark, table_folder(output_dir)))
+    if store.is_new():
+        records = empty_table(feed.spark, SIGHTINGS) if stored is None else source_history(stored, repos)
+        with store.folder.new_run() as run:
+            store.replace(run, merge_sightings(records))
 
     def merge(commits: DataFrame, batch_id: int) -> None:
-        table.replace(sightings(commits, repos), batch_id)
+        found = materialize(sightings(commits, repos))
+        with store.folder.new_run() as run:
+            store.merge(run, found)
 
     drain(feed.read().writeStream.foreachBatch(merge), feed, output_dir)
-    return table.read()
+    return store.read()
 
 
 def stream_first_sightings(feed: Feed, output_dir: str) -> DataFrame:
@@ -82,14 +91,14 @@ def stream_first_sightings(feed: Feed, output_dir: str) -> DataFrame:
 
 def stream_alerts(feed: Feed, git_refs: DataFrame, output_dir: str) -> DataFrame:
     """Log one alert, in the batch that first shows it, when a repository mentions an ID that it has no tag for."""
-    firsts = _first_arrivals(occurrences(feed.read()), REPO_REFERENCE, F.min("hash").alias("hash"))
+    firsts = _first_arrivals(occurrences(feed.read()).select(*REPO_REFERENCE, "hash"), REPO_REFERENCE, "hash")
     new = firsts.select(*REPO_REFERENCE, reference_type("reference").alias("reftype"), "hash")
     log = live_table(feed, output_dir, new.schema, REPO_REFERENCE)
 
     def alert(references: DataFrame, batch_id: int) -> None:
         log.replace(without_tag(references, tags_of(git_refs)), batch_id)
 
-    drain(new.writeStream.outputMode("update").foreachBatch(alert), feed, output_dir)
+    drain(new.writeStream.foreachBatch(alert), feed, output_dir)
     return log.read()
 
 
@@ -153,6 +162,7 @@ def stream_bursts(feed: Feed, output_dir: str, gap_hours: int = 720) -> DataFram
         finally:
             slots.unpersist()
 
-    events = _first_arrivals(occurrences(feed.read(), "committer_date"), ["reference", "hash", "committer_date"])
-    drain(events.writeStream.outputMode("update").foreachBatch(extend), feed, output_dir)
+    event = ["reference", "hash", "committer_date"]
+    events = _first_arrivals(occurrences(feed.read(), "committer_date").select(*event, "repo_id"), event, "repo_id")
+    drain(events.writeStream.foreachBatch(extend), feed, output_dir)
     return table.read()

@@ -3,28 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flawtrail import storage
-from flawtrail.sinks.output_folder import ADDITION, OutputFolder
-from flawtrail.sources.tables import empty_table
+from flawtrail.operators.skew import join_skewed
+from flawtrail.sinks.history_store import HistoryStore
+from flawtrail.sinks.output_folder import OutputFolder
 
 _ROWS = "rows"
 _VERSION = "_version"
 
 
-def _parts(folder: OutputFolder) -> list[str]:
-    """The newest full copy and every batch since."""
-    parts = []
-    for run in folder.complete_runs():
-        if storage.exists(folder.spark, run.path(_ROWS)):
-            return [*parts, run.path(_ROWS)]
-        parts.append(run.path(_ROWS + ADDITION))
-    return parts
-
-
 @dataclass(frozen=True)
 class LiveTable:
     """A table in which each batch replaces all rows of the keys that it brings.
@@ -41,7 +32,7 @@ class LiveTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as of the last finished batch, or just the keys that occur in ``only``."""
-        rows = self._versions(_parts(self.folder))
+        rows = self._versions(self.folder.layers(_ROWS))
         if only is not None:
             rows = rows.join(only.select(*self.key).distinct(), list(self.key), "left_semi")
         return self._newest(rows).select(*self.schema.names)
@@ -54,14 +45,14 @@ class LiveTable:
             # Stateful operators only commit their state when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        parts = _parts(self.folder)
+        parts = self.folder.layers(_ROWS)
         with self.folder.new_run() as run:
             version = F.lit(run.number).alias(_VERSION, metadata={"key": list(self.key)})
             versioned = rows.select(*self.schema.names, version)
             if len(parts) < self.fold_after:
                 run.append_table(_ROWS, versioned)
             else:
-                run.write_table(_ROWS, self._newest(versioned.unionByName(self._versions(parts))))
+                run.write_table(_ROWS, self._newest(storage.materialize(versioned).unionByName(self._versions(parts))))
             storage.create_marker(self.folder.spark, run.path(receipt))
 
     def is_new(self) -> bool:
@@ -71,12 +62,12 @@ class LiveTable:
     def _versions(self, parts: list[str]) -> DataFrame:
         spark = self.folder.spark
         stored = T.StructType([*self.schema.fields, T.StructField(_VERSION, T.IntegerType())])
-        return spark.read.schema(stored).parquet(*parts) if parts else empty_table(spark, stored)
+        return spark.read.schema(stored).parquet(*parts) if parts else storage.empty_table(spark, stored)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        """Each key's newest version. Folding bounds how many versions of a key the window can hold."""
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        """The rows of each key's newest version. A key may have any number of rows, so they meet in no window."""
+        newest = rows.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
+        return join_skewed(rows, newest, [*self.key, _VERSION], "left_semi")
 
 
 def table_folder(output_dir: str) -> str:
@@ -87,7 +78,9 @@ def table_folder(output_dir: str) -> str:
 def read_stream_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table of any streaming job as of its last finished batch, also while the job is running."""
     folder = OutputFolder(spark, table_folder(output_dir))
-    parts = _parts(folder)
+    if not (history := HistoryStore(folder)).is_new():
+        return history.read()
+    parts = folder.layers(_ROWS)
     if not parts:
         return spark.read.parquet(folder.root)
     *fields, version = spark.read.parquet(parts[0]).schema

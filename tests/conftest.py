@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from flawtrail.session import build_session
+from flawtrail.sinks.output_folder import OutputFolder, Run
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.compare")
@@ -14,6 +15,8 @@ def spark():
     """A session that is far from UTC and refuses cross joins, so that any dependence on either shows."""
     settings = {
         "spark.driver.memory": "6g",
+        # Without its native library, Hadoop starts a chmod process for every local file; vfork makes that cheaper.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -26,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -56,3 +61,29 @@ def settings(spark):
                 spark.conf.set(key, value)
 
     return changed
+
+
+@pytest.fixture
+def out(spark, tmp_path) -> OutputFolder:
+    return OutputFolder(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Run a job that fails when it comes to write a table, and return what its run had written by then."""
+
+    def run(table_name: str, job) -> set[str]:
+        write_table, written = Run.write_table, set()
+
+        def failing(self, name, rows):
+            if name.startswith(table_name):
+                written.update(self.outputs())
+                raise InterruptedError
+            return write_table(self, name, rows)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Run, "write_table", failing)
+            job()
+        return written
+
+    return run

@@ -315,6 +315,8 @@ def _awkward_catalogs() -> list[dict]:
     repeated_key = f'{{"a": {json.dumps(plain)}, "b": {{}}, "a": {json.dumps(module("OSVDB-7"))}}}'
     whole = json.dumps({"a": plain})
     unreadable = [None, "", "[]", "null", "<html>", whole[:-1], whole[:40], whole + "x", whole + whole, "{'a': {}}"]
+    unreadable.append(f'{whole},"b": {json.dumps(plain)}')
+    year_end = {"mod_time": "2025-12-23 19:00:00 -0500"}
     return [
         catalog(1, 7.9, {"a": plain, "alias": plain, "renamed": {**plain, "name": "Other"}, **odd}),
         catalog(2, 8, {"a": plain, **odd}),
@@ -324,6 +326,7 @@ def _awkward_catalogs() -> list[dict]:
         catalog(6, 30, {"a": plain}, repo_id=2),
         catalog(7, 100, {}, repo_id=2),
         catalog(8, 50, {"a": plain}, repo_id=77),
+        catalog(9, 1460, {"a": module("CVE-2020-1", "CVE-2023-9", "CVE-2025-1", **year_end), "b": plain}, repo_id=78),
         *(catalog(20 + number, 200, text) for number, text in enumerate(unreadable)),
     ]
 

@@ -7,15 +7,17 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from flawtrail.graph import ancestry, centrality, origins, propagation, renames
+from flawtrail.graph import ancestry, centrality, origins, propagation, releases, renames, reverts
 from flawtrail.graph.ancestry import CommitGraph
+from flawtrail.graph.chains import ChainLabels
 from flawtrail.graph.components import connected_components
+from flawtrail.operators.containment import redundant_sources
 from flawtrail.operators.mining import findings
 from flawtrail.plans.statements import statement
 from flawtrail.sources.tables import read_table, read_tables
 from tests import made_up
 from tests.compare import assert_matches_sql, rows_of, run_sql
-from tests.made_up import change, commit
+from tests.made_up import change, commit, day, naive, ref
 
 
 def plain_propagation(edges, seeds, merge, step) -> list[tuple]:
@@ -158,3 +160,74 @@ def test_origins_match_a_search_of_all_ancestors(history, awkward_dir):
         expected = plain_origins(sorted(own.values(), key=lambda row: (row["commit_seq"], row["hash"])), fixes)
         assert any(origin for _, _, origin in expected)
         assert {row[1:4]: row[4] for row in traced if row[0] == repo_id} == expected
+
+
+def maintained_history(repo_id: int, fixes: int) -> list[dict]:
+    """A main line, and a maintenance branch that takes each fix in from a topic branch."""
+    links = {"root": []}
+    for number in range(fixes):
+        tip = f"merge{number - 1}" if number else "root"
+        links |= {f"fix{number}": [tip], f"merge{number}": [tip, f"fix{number}"]}
+    links |= {f"main{number}": [f"main{number - 1}" if number else "root"] for number in range(fixes + 1)}
+    return [commit(name, seq, parents=links[name], repo_id=repo_id) for seq, name in enumerate(links)]
+
+
+def test_labels_grow_in_proportion_to_a_long_maintenance_branch(table):
+    graph = CommitGraph.of(table("commits", maintained_history(1, 500) + maintained_history(2, 2000)))
+    labels = ChainLabels.of(graph)
+    rows = dict(labels.landings.union(labels.bases).join(graph.nodes, "node").groupBy("repo_id").count().collect())
+    assert rows[2] <= 4.1 * rows[1]
+    assert sum(rows.values()) < 4 * graph.size
+
+
+def test_affected_releases_match_whole_sets_of_ancestors(spark, table):
+    rng, contained, rows = random.Random(3), {}, []
+    for seq in range(300):
+        parents = rng.sample(range(max(0, seq - 9), seq), min(seq, rng.choice([1, 1, 1, 1, 2])))
+        contained[seq] = {seq}.union(*(contained[parent] for parent in parents))
+        rows.append(commit(str(seq), seq, parents=[*map(str, parents)]))
+    tags = sorted((rng.randrange(300), f"v{number}") for number in range(140))
+    flaws = {f"BID-{n}": [(rng.choice([None, *range(200)]), rng.randrange(300)) for _ in range(n % 3 + 1)] for n in range(60)}
+    flaws["BID-99"] = [(None, 299)]
+
+    expected = []
+    for reference, pairs in flaws.items():
+        fixed = [name for seq, name in tags if any(fix in contained[seq] for _, fix in pairs)]
+        hit = [name for seq, name in tags if name not in fixed and any(origin in contained[seq] for origin, _ in pairs)]
+        expected.append((1, reference, len(hit), *([hit[0], hit[-1]] if hit else [None] * 2), next(iter(fixed), None)))
+    traced = [(1, name, None if origin is None else str(origin), str(fix)) for name in flaws for origin, fix in flaws[name]]
+    traced = spark.createDataFrame(traced, "repo_id long, reference string, origin_hash string, fix_hash string")
+    git_refs = [ref("tag", name, str(seq)) for seq, name in [*tags, tags[0], (299, "vendor-1"), (999, "v999")]]
+    graph = CommitGraph.of(table("commits", rows))
+    found = releases.affected_releases(graph, ChainLabels.of(graph, long_chain=4), traced, table("git_refs", git_refs))
+    assert rows_of(found) == sorted(expected)
+
+
+def test_a_fix_is_reverted_by_its_first_descendant_with_the_opposite_change(table):
+    fix, undo = change("a.c", ["safe", "safe", None], ["unsafe"]), change("a.c", ["unsafe"], ["safe"])
+    rows = [
+        commit("before", 0, "Start", undo),
+        commit("fix", 1, "Fix CVE-2020-1 and bid-2", fix, parents=["before"]),
+        commit("sibling", 2, "Tidy up", undo, parents=["before"]),
+        commit("elsewhere", 3, "Revert it", change("b.c", ["unsafe"], ["safe"]), parents=["fix"]),
+        commit("revert", 4, "Revert CVE-2020-1", undo, None, parents=["sibling", "elsewhere"]),
+        commit("unrelated", 5, None, fix, parents=["fix"]),
+        commit("again", 6, "CVE-2020-1 again", fix, parents=["revert"]),
+        commit("quiet", 7, None, undo, parents=["again"]),
+        commit("moved", 8, "BID-3", change("a.c", ["x"], ["x"]), parents=["quiet"]),
+        commit("empty", 9, "BID-4", parents=["moved"], modifications=None),
+    ]
+    commits = table("commits", [*rows, rows[1], {**rows[1], "repo_id": 2}])
+    assert rows_of(reverts.reverted_fixes(commits)) == [
+        (1, "again", ["CVE-2020-1"], "quiet", naive(day(7)), None),
+        (1, "fix", ["BID-2", "CVE-2020-1"], "revert", naive(day(4)), "again"),
+    ]
+
+
+def test_covers_that_take_several_passes_to_find(spark):
+    rng = random.Random(4)
+    sets = {repo_id: frozenset(rng.sample("abcdefghijkl", rng.randint(1, 6))) for repo_id in range(120)}
+    found = spark.createDataFrame([(own, name) for own in sets for name in sets[own]], "repo_id long, reference string")
+    largest_first = sorted(sets, key=lambda own: -len(sets[own]))
+    expected = [(own, next(other for other in largest_first if sets[own] <= sets[other])) for own in sets]
+    assert rows_of(redundant_sources(found, first_tries=1), "repo_id", "covered_by") == expected

@@ -2,23 +2,25 @@
 
 import csv
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from flawtrail.jobs import ingest, mention_index, modules, patch_logs, publishing, shards, sightings, tagging
+from flawtrail.jobs import ingest, ledgers, mention_index, modules, patch_logs, publishing, shards, sightings, tagging
+from flawtrail.jobs.ledgers import Ledger
 from flawtrail.operators import audits, history, mining
 from flawtrail.operators.ledger import Batch
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.plans.statements import statement
-from flawtrail.sinks import exports
+from flawtrail.sinks import exports, output_folder
 from flawtrail.sinks.exports import read_csv_export, read_json_export
-from flawtrail.sinks.output_folder import OutputFolder, Run
+from flawtrail.sinks.history_store import HistoryStore
 from flawtrail.sources.schemas import SIGHTINGS
 from flawtrail.sources.tables import read_table, read_tables
 from tests.compare import assert_matches_sql, rows_of
-from tests.made_up import catalog, change, commit, day, module, record, ref, repo, write_tables
+from tests.made_up import catalog, change, commit, day, module, naive, record, ref, repo, write_tables
 
 
 def text_of(folder: str | Path) -> str:
@@ -42,38 +44,12 @@ def is_ordered(times: list[str | None]) -> bool:
     return times == sorted(times, key=lambda time: time or "last")
 
 
-@pytest.fixture
-def out(spark, tmp_path) -> OutputFolder:
-    return OutputFolder(spark, str(tmp_path / "out"))
-
-
 @pytest.fixture
 def small_files(monkeypatch):
     """Spread even a few rows over several tasks and files, as happens to a large source."""
     monkeypatch.setattr(exports, "ROWS_PER_FILE", 10)
 
 
-@pytest.fixture
-def stopped_at_the_ledger(monkeypatch):
-    """Run a job that fails when it comes to write the ledger, and return what it had written by then."""
-
-    def run(job) -> set[str]:
-        write_table, written = Run.write_table, set()
-
-        def failing(self, name, rows):
-            if name == "ledger":
-                written.update(self.outputs())
-                raise InterruptedError
-            return write_table(self, name, rows)
-
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(Run, "write_table", failing)
-            job()
-        return written
-
-    return run
-
-
 def test_backfill_exports_read_back_intact_and_in_order(spark, awkward_dir, out, small_files):
     repos, commits = read_tables(spark, awkward_dir, "repos", "commits")
     found = sightings.backfill(repos, commits, out.root)
@@ -94,32 +70,97 @@ def test_backfill_exports_read_back_intact_and_in_order(spark, awkward_dir, out,
     assert_matches_sql(out.read_table("ledger").select("repo_id", "hash"), scanned, awkward_dir)
 
 
-def test_update_survives_a_stop_and_a_rerun(spark, awkward_dir, out, stopped_at_the_ledger):
+def test_update_survives_a_stop_and_a_rerun_writes_only_its_ledger_part(spark, awkward_dir, out, stopped_at):
     names = "repos", "commits", "stored_sightings", "scan_ledger", "git_refs"
     repos, commits, stored, ledger, git_refs = read_tables(spark, awkward_dir, *names)
 
     def update():
         return sightings.update(repos, commits, out.root, stored=stored, ledger=ledger, git_refs=git_refs)
 
-    assert stopped_at_the_ledger(update) == {"new_sightings", "history", "history_json", "history_csv", "tags"}
+    assert stopped_at("ledger", update) == {"imported_files", "history", "history_json", "history_csv", "tags"}
     assert out.current("history") is None
     tags = f"SELECT repo_id, ref_name, hash FROM ({statement('first_sighting_overwrite')}) WHERE repo_id <> 5"
-    for is_rerun in (False, True):
+    for _ in range(2):
         assert_matches_sql(update(), statement("update_sightings"), awkward_dir)
         assert_matches_sql(out.read_table("tags").where("repo_id <> 5").drop("old_hash", "action"), tags, awkward_dir)
-        assert out.read_table("new_sightings").isEmpty() == is_rerun
-    assert Path(out.current("ledger")).parent.name == "run-00000003"
-    assert [Path(run).name for run in out.superseded_runs()] == ["run-00000001", "run-00000002"]
-
-
-def test_update_after_backfill_takes_late_commits_and_new_sources(table, out):
-    early = [commit("b", 5, "BID-1"), commit("x", 0, "BID-9", repo_id=2)]
-    sightings.backfill(table("repos", [repo(1)]), table("commits", early), out.root)
-    commits = table("commits", [*early, commit("a", 1, "BID-1")])
-    merged = sightings.update(table("repos", [repo(1), repo(2)]), commits, out.root)
-    assert rows_of(merged, "hash") == [("a",), ("b",), ("x",)]
-    assert rows_of(out.read_table("new_sightings"), "hash") == [("a",), ("x",)]
-    assert rows_of(out.read_table("tags")) == [(1, "BID-1", "a", "b", "moved"), (2, "BID-9", "x", None, "inserted")]
+    assert next(out.complete_runs()).outputs() == {"ledger.added"}
+    assert spark.read.parquet(out.layers("ledger")[0]).isEmpty()
+    assert [Path(run).name for run in out.superseded_runs()] == ["run-00000001"]
+
+
+def test_update_takes_late_commits_and_new_sources_and_leaves_the_others_alone(spark, table, out):
+    early = [commit("b", 5, "BID-1"), commit("x", 0, "BID-9", repo_id=2), commit("q", 0, "BID-5", repo_id=3)]
+    sightings.backfill(table("repos", [repo(1), repo(3)]), table("commits", early), out.root)
+    commits = table("commits", [*early, commit("a", 1, "BID-1"), commit("plain", 1, repo_id=3)])
+    merged = sightings.update(table("repos", [repo(1), repo(2), repo(3)]), commits, out.root)
+    assert rows_of(merged, "hash") == [("a",), ("b",), ("q",), ("x",)]
+    assert rows_of(spark.read.parquet(out.layers("history")[0]), "hash") == [("a",), ("x",)]
+    assert rows_of(out.read_table("tags"), "hash", "action") == [("a", "moved"), ("q", "kept"), ("x", "inserted")]
+
+    exports_now = sightings.export_paths(spark, out.root)
+    assert [Path(path).parts[-3][-1] for path in exports_now.values()] == ["2", "2", "1"]
+    assert [row["hash"] for row in json_rows(exports_now["vul_sightings_1"])] == ["a", "b"]
+    obsolete = [path.partition("run-00000001/")[2] for path in out.obsolete_paths()]
+    assert obsolete == ["history_csv/name=vul_sightings_1", "history_json/name=vul_sightings_1", "tags"]
+
+
+def test_only_a_bucket_whose_rows_change_or_whose_parts_pile_up_is_rewritten(table, out):
+    store = HistoryStore(out, fold_after=2)
+
+    def found(*commits: dict):
+        return mining.sightings(table("commits", list(commits)), table("repos", [repo(1), repo(2)]))
+
+    def merged(fresh, older=None) -> set[str]:
+        with out.new_run() as run:
+            store.merge(run, fresh, older)
+        return run.outputs()
+
+    assert merged(found(commit("a", 0, "BID-1"), commit("x", 0, "BID-9", repo_id=2))) == {"history.added"}
+    assert merged(found(commit("a", 0, "BID-1", branches=["moved"]))) == {"history.replaced"}
+    assert merged(found(commit("b", 1, "BID-2")), older=found(commit("a", 0, "BID-1"))) == {"history.added"}
+    assert merged(found(commit("c", 2, "BID-3"))) == {"history.replaced"}
+    assert dict(rows_of(store.read(), "hash", "branches")) == {"a": ["moved"], **dict.fromkeys("bcx", ["main"])}
+    assert store.read().count() == 4
+    assert sorted(Path(path).parts[-3] for (path,) in out.pieces("history").values()) == ["run-00000001", "run-00000004"]
+
+
+def test_a_ledger_of_many_parts_is_folded(table, out, monkeypatch):
+    monkeypatch.setattr(output_folder, "FOLD_AFTER", 2)
+    for name in "abcd":
+        with out.new_run() as run:
+            run.append_table("ledger", table("scan_ledger", [commit(name, 0)]), fold=True)
+    assert rows_of(Ledger.UPDATE.read(out), "hash") == [(name,) for name in "abcd"]
+    assert len(out.layers("ledger")) == len(out.superseded_runs()) == 2
+
+
+def test_tagging_hides_no_commit_from_a_later_update(table, out):
+    commits = table("commits", [commit("a", 0, "BID-1")])
+    assert tagging.tag_new_references(commits, out.root).count() == 1
+    assert rows_of(sightings.update(table("repos", [repo(1)]), commits, out.root), "reference") == [("BID-1",)]
+
+
+def test_a_marker_seeds_the_ledger_of_one_job_in_its_own_repository(table, out):
+    line = [commit("a", 0, "BID-1"), commit("aside", 1, "BID-2", parents=["a"]), commit("b", 2, "BID-3", parents=["a"])]
+    commits = table("commits", [*line, *({**line[0], "repo_id": fork} for fork in (2, 3))])
+    git_refs = table("git_refs", [ref("tag", "done", "b"), ref("tag", "done", "gone", 2), ref("branch", "done", "a", 3)])
+    for known_from in ("marker", "both"):
+        seeded = ledgers.seed_ledger(commits, git_refs, out.root, marker="done", job=Ledger.TAG)
+        assert rows_of(seeded) == [(1, "a", known_from, None), (1, "b", known_from, None)]
+    assert rows_of(out.read_table("marker_problems")) == [(2, "dangling", "gone"), (3, "missing", None)]
+    assert rows_of(tagging.tag_new_references(commits, out.root), "repo_id", "hash") == [(1, "aside"), (2, "a"), (3, "a")]
+    assert Ledger.UPDATE.read(out).isEmpty()
+
+
+def test_a_history_is_restored_from_its_own_exports_and_old_files(spark, table, out, tmp_path, small_files):
+    repos, files = table("repos", [repo(1, "vul_sightings_a b")]), tmp_path / "files"
+    commits = table("commits", [commit(f"h{number}", number, f'BID-{number} "größe"\n') for number in range(25)])
+    mined = rows_of(sightings.backfill(repos, commits, str(files)))
+    for name in ("vul_sightings_a b_2019.json", "scratch.json"):
+        (files / name).write_text('{"reference": "BID-99"}\n{"reference": ')
+    for _ in range(2):
+        assert rows_of(sightings.restore(repos, str(files), out.root)) == mined
+    assert rows_of(out.read_table("rejected_files"), "repo_id", "file_name") == [(1, "vul_sightings_a b_2019.json")]
+    assert rows_of(sightings.update(repos, commits, out.root)) == mined
 
 
 def test_a_batch_too_large_to_broadcast_finds_the_same(spark, awkward_dir):
@@ -167,19 +208,19 @@ def test_outdated_spellings_are_counted_with_their_normal_form(table):
     assert rows_of(outdated) == [("ZDI_CAN_9", "ZDI-CAN-9", 2, 2), ("cve-2020-1", "CVE-2020-1", 1, 1)]
 
 
-def test_tagging_lists_new_ids_once_even_after_a_stop(table, out, stopped_at_the_ledger):
+def test_tagging_lists_new_ids_once_even_after_a_stop(table, out, stopped_at):
     commits = table("commits", [commit("b", 1, "BID-2 BID-7"), commit("a", 2, "BID-1 BID-2", author_date=day(0))])
 
     def tag():
         return tagging.tag_new_references(commits, out.root, git_refs=table("git_refs", [ref("tag", "BID-7", "z")]))
 
-    assert stopped_at_the_ledger(tag) == {"new_tags", "tags", "new_ids"}
+    assert stopped_at("tag_ledger", tag) == {"new_tags", "tags", "new_ids"}
     assert rows_of(tag()) == [(1, "BID-1", "a", 2), (1, "BID-2", "b", 1)]
     assert text_of(out.current("new_ids") + "/name=1") == "BID-2\nBID-1\n"
-    ledger = out.current("ledger")
+    ledger = out.layers("tag_ledger")
     assert tag().isEmpty()
     assert text_of(out.current("new_ids") + "/name=1") == ""
-    assert out.current("ledger") == ledger
+    assert out.layers("tag_ledger") == ledger
     assert rows_of(out.read_table("tags")) == [(1, "BID-1", "a"), (1, "BID-2", "b"), (1, "BID-7", "z")]
 
 
@@ -192,13 +233,13 @@ def test_tag_policies_over_batches_that_arrive_out_of_order(table, out, policy,
     for count in (1, 2, 3):
         commits = table("commits", arrivals[:count])
         tags = tagging.upsert_first_sightings(commits, out.root, policy)
-        assert tagging.advance_ledger(commits, out.root).where("status = 'new'").count() == 1
+        assert ledgers.advance_ledger(commits, out.root).where("status = 'new'").count() == 1
     assert rows_of(tags, "hash") == [(final,)]
 
 
 def test_ingest_quarantines_damaged_lines_and_adds_nothing_twice(spark, tmp_path, out):
     whole = json.dumps(commit("a", 1, "größe\n", change("x.c", ["BID-1"])), default=lambda time: time.isoformat())
-    damaged = [whole[:-10], whole[:-10], whole + "}", "", '{"repo_id": 1}', f"[{whole}]"]
+    damaged = [whole[:-10], whole[:-10], whole + "}", "", '{"repo_id": 1}', f"[{whole}]", whole + ',"msg":"x"']
     export = tmp_path / "export"
     export.mkdir()
     (export / "1.jsonl").write_text("\n".join([whole, *damaged, whole]))
@@ -253,6 +294,26 @@ def test_the_report_looks_back_but_the_export_holds_everything(table, out, days,
     assert rows_of(out.read_table("problem_counts")) == [(1, False, 1, 0), (2, True, 0, 0)]
 
 
+def test_the_digest_and_the_report_look_back_from_a_given_day_over_added_catalogs(table, out):
+    changed = {"mod_time": "2022-01-09 00:00:00 +0000"}
+    old = catalog(1, 0, {"a": module("CVE-2020-1")})
+    new = catalog(2, 9, {"a": module("CVE-2020-1", **changed), "b": module("CVE-2020-2", "BID-1", **changed)})
+    for fetched in ([old], [old, new, new], [new]):
+        catalogs = ingest.add_catalogs(table("module_catalogs", fetched), out.root)
+    assert rows_of(catalogs, "catalog_id") == [(1,), (2,)]
+
+    commits = [commit("a", 7.99, "CVE-2020-2 CVE-2020-4"), commit("b", 8, "CVE-2020-2 CVE-2020-3")]
+    found = mining.findings(table("commits", [*commits, {**commits[1], "repo_id": 2}, commit("c", 99, "CVE-2020-3")]))
+    assert rows_of(modules.publish_cve_digest(found, catalogs, out.root, days=2, as_of=date(2022, 1, 11))) == [
+        ("CVE-2020-1", "known", 0, 1, 0, naive(day(8))),
+        ("CVE-2020-2", "new_exploit", 1, 1, 1, naive(day(8))),
+        ("CVE-2020-3", "new_id", 2, 0, 2, naive(day(99))),
+    ]
+    assert is_ordered([row["last_activity"] for row in csv_rows(out.current("cve_digest_csv"))])
+    assert modules.publish_cve_digest(found, catalogs, out.root, days=0).count() == 4
+    assert modules.report_recent_cves(catalogs, out.root, days=2, as_of=date(2022, 1, 12)).isEmpty()
+
+
 def test_a_lookup_reads_one_shard_and_a_rerun_leaves_no_stale_one(spark, table, out, small_files):
     hot = [commit(f"h{number}", number, "CVE-2020-1") for number in range(40)]
     overlong = f"ICSA-14-{'9' * 300}-1A"

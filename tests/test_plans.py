@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from flawtrail import storage
+from flawtrail.operators.diffs import changed_lines
 from flawtrail.operators.ledger import Batch
 from flawtrail.operators.mining import occurrences
 from flawtrail.plans.catalog import all_queries
-from flawtrail.sources.tables import read_tables
+from flawtrail.sources.tables import read_table, read_tables
 
 QUERIES = all_queries()
 
@@ -59,6 +60,14 @@ def test_an_incremental_run_pushes_its_oldest_delivery_into_the_scan(spark, awkw
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_commits_that_were_delivered_once_reach_the_changed_lines_without_a_shuffle(spark, awkward_dir):
+    plan = final_plan(changed_lines(read_table(spark, awkward_dir, "commits")))
+    to_first_scan = plan.split("FileScan")[0]
+    assert "LeftAnti" in to_first_scan and "Exchange" not in to_first_scan
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 def test_a_catalog_is_parsed_once(plan_of):
     assert plan_of("module_records").count("from_json") == 1
 

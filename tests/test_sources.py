@@ -8,12 +8,15 @@ from datetime import datetime
 
 import pytest
 
+from flawtrail.cli import main
 from flawtrail.operators import catalogs, diffs, history, patch_log
+from flawtrail.sinks.history_store import HistoryStore
 from flawtrail.sources import git_dumps
 from flawtrail.sources.catalog_files import read_catalog_files
-from flawtrail.sources.history_files import read_history_files
+from flawtrail.sources.history_files import read_history_files, scan_history_files
 from flawtrail.sources.patch_dumps import LOG_FORMAT, read_patch_dumps
 from flawtrail.sources.schemas import COMMITS, STORED_SIGHTINGS
+from flawtrail.sources.tables import read_table
 from tests.compare import rows_of
 from tests.made_up import log_entry, module, patch, repo, sha
 
@@ -51,6 +54,23 @@ def test_an_absent_history_folder_is_empty_and_a_damaged_file_fails(spark, tmp_p
         read_history_files(spark, str(tmp_path))
 
 
+def test_a_history_file_of_either_form_is_taken_whole_or_not_at_all(spark, settings, tmp_path):
+    records = [json.dumps({"reference": f"BID-{number}", "msg": "a\n{b"}) for number in range(50)]
+    lines, array = "\n".join(records), "[\n" + ",\n".join(records) + "\n]\n"
+    sound = {"lines": lines, "spaced": " " + lines.replace("\n", "\r\n\n", 3), "array": array, "flat": f"[{','.join(records)}]"}
+    (tmp_path / "none.json").write_text("[]")
+    damaged = {"cut": lines[:-1], "twice": array * 2, "mixed": f"[]\n{lines}", "tail": lines + " x", "gap": "[null]"}
+    damaged |= {"headless": lines[1:], "opened": lines + "\n{"}
+    damaged |= {"joined": records[0] * 2, "indented": json.dumps({"reference": "BID-1"}, indent=2)}
+    for name, text in (sound | damaged).items():
+        (tmp_path / f"{name}.json").write_text(text)
+    with settings({"spark.sql.files.maxPartitionBytes": "999", "spark.sql.files.openCostInBytes": "1"}):
+        stored, rejected = scan_history_files(spark, str(tmp_path))
+    loaded = [row[1:] for row in rows_of(stored, "record_id", "file_name", "reference", "msg")]
+    assert loaded == [(f"{name}.json", f"BID-{number}", "a\n{b") for name in sorted(sound) for number in range(50)]
+    assert rows_of(rejected, "file_name") == [(f"{name}.json",) for name in sorted(damaged)]
+
+
 def test_a_dump_read_in_many_splits_gives_what_its_text_gives_as_one_page(spark, table, settings, tmp_path):
     entries = [log_entry(n, patch(f"f{n % 7}.c", f"+BID-{n}", "+see PEALENS|x"), on=n * 37 % 100) for n in range(200)]
     (tmp_path / "my kit.log").write_text("\n".join(entries))
@@ -94,12 +114,12 @@ def git(tmp_path_factory):
         run(f"git commit -m {shlex.quote(message)}")
 
     run("git init -b main")
-    save("Start\n\nSee CVE-2020-1", {"a b.c": "one\ntwo\nthree\nfour\nfive\nsix\n", 'q"x': "größe", "blob": "\0"})
+    save("Start\n\nSee CVE-2020-1", {"a b.c": "one\ntwo\nthree\nfour\nfive\nsix\n", 'q"ö': "größe", "blob": "\0"})
     run("git checkout -b topic")
     run("git mv 'a b.c' moved.c")
     save("Rename", {"moved.c": "one\nthree\nfour\nfive\n++ BID-2\n\nsix\n"})
     run("git checkout main")
-    run("git rm 'q\"x'")
+    run("git rm 'q\"ö'")
     save("Delete", {})
     run("git merge topic -m Merge")
     run("git tag -a v1.0 -m Release")
@@ -107,11 +127,21 @@ def git(tmp_path_factory):
 
 
 def test_git_output_becomes_commits_and_refs(spark, table, git, tmp_path):
-    (tmp_path / "42.log").write_bytes(git(git_dumps.DUMP_COMMAND))
-    commits = git_dumps.read_git_commits(spark, str(tmp_path), table("repos", [repo(42)]))
+    data, logs = str(tmp_path / "data"), tmp_path / "logs"
+    table("repos", [repo(42)]).write.parquet(f"{data}/repos.parquet")
+    logs.mkdir()
+    for number, revisions in enumerate(["topic", "--all --not topic"]):
+        (logs / f"42.{number}.log").write_bytes(git(git_dumps.DUMP_COMMAND.replace("--all", revisions)))
+        main(["convert", "git", str(logs), "--data", data])
+    commits = read_table(spark, data, "commits")
     assert commits.schema.simpleString() == COMMITS.simpleString()
 
     headers = rows_of(commits, "commit_seq", "hash", "msg", "parents", "merge")
+    assert [row[0] for row in headers] == [0, 1, 2, 3]
+    assert rows_of(commits.where("commit_seq % 2 = 1"), "branches", "in_main_branch") == [
+        (["main"], True),
+        (["topic"], False),
+    ]
     hashes = {msg: name for _, name, msg, _, _ in headers}
     assert headers[0][2:] == ("Start\n\nSee CVE-2020-1", [], False)
     assert headers[-1][2:] == ("Merge", [hashes["Delete"], hashes["Rename"]], True)
@@ -122,8 +152,8 @@ def test_git_output_becomes_commits_and_refs(spark, table, git, tmp_path):
     assert rows_of(commits.selectExpr("inline(modifications)"), "change_type", "old_path", "new_path") == [
         ("ADD", None, "a b.c"),
         ("ADD", None, "blob"),
-        ("ADD", None, 'q"x'),
-        ("DELETE", 'q"x', None),
+        ("ADD", None, 'q"ö'),
+        ("DELETE", 'q"ö', None),
         ("RENAME", "a b.c", "moved.c"),
     ]
     assert rows_of(diffs.changed_lines(commits).where("change_type <> 'ADD'"), "kind", "line_no", "text") == [
@@ -132,7 +162,7 @@ def test_git_output_becomes_commits_and_refs(spark, table, git, tmp_path):
         ("deleted", 1, "größe"),
         ("deleted", 2, "two"),
     ]
-    assert rows_of(git_dumps.read_git_refs(spark, str(tmp_path))) == [
+    assert rows_of(read_table(spark, data, "git_refs")) == [
         (42, "branch", "main", hashes["Merge"]),
         (42, "branch", "topic", hashes["Rename"]),
         (42, "head", "HEAD", hashes["Merge"]),
@@ -140,6 +170,25 @@ def test_git_output_becomes_commits_and_refs(spark, table, git, tmp_path):
     ]
 
 
+def test_migrating_a_stored_history_doubles_no_sighting(spark, table, git, tmp_path, out):
+    data, logs, old = str(tmp_path / "data"), tmp_path / "42.log", tmp_path / "vul_sightings_42.json"
+    table("repos", [repo(42)]).write.parquet(f"{data}/repos.parquet")
+    logs.write_bytes(git(git_dumps.DUMP_COMMAND))
+    stored = {
+        **{"hash": git("git rev-list --max-parents=0 HEAD").decode().strip(), "msg": "Start\n\nSee CVE-2020-1"},
+        **{"author_name": "Vale, Ada", "author_email": "ada@mail.example", "author_timezone": -19800},
+        **{"committer_name": "Bo", "committer_email": "bo@mail.example", "committer_timezone": 12600},
+        **{"author_date": "2021-05-02T12:00:00Z", "committer_date": "2021-05-02T13:00:00Z", "merge": False},
+        **{"project_name": "42", "project_path": "/clones/42", "data_source": repo(42)["clone_url"]},
+        **{"branches": ["main"], "in_main_branch": True, "reference": "CVE-2020-1", "fpath": "COMMIT_MSG"},
+    }
+    old.write_text(json.dumps([stored]))
+    for command in (f"convert history {old}", f"convert git {logs}", f"update --output {out.root}"):
+        main([*command.split(), "--data", data])
+    both = ["main", "topic"]
+    assert rows_of(HistoryStore(out).read(), "reference", "branches") == [("BID-2", both), ("CVE-2020-1", both)]
+
+
 def test_the_patch_log_format_is_what_git_writes(spark, git, tmp_path):
     (tmp_path / "kit.log").write_bytes(git(f"git log --all --patch --text {shlex.quote('--format=' + LOG_FORMAT)}"))
     pages = read_patch_dumps(spark, str(tmp_path))
