@@ -28,6 +28,7 @@ from flawtrail.llm.batches import map_slices, rows_in
 from flawtrail.llm.frames import broadcast_if_small, store
 from flawtrail.operators.skew import join_skewed
 from flawtrail.session import shuffle_tasks
+from flawtrail.storage import exists
 
 INDEX_SUFFIX = ".index.jsonl"
 _INDEXED_FIELDS = ["record_type", "record_id", "target_uri"]
@@ -77,12 +78,14 @@ def write_pages(
 
 
 def normalize_archives(spark: SparkSession, source: str, target: str, level: int = 3) -> DataFrame:
-    """Rewrite each ``*.gz`` archive under ``source`` into ``target``, record by record, with its index.
+    """Rewrite each ``*.gz`` archive under ``source`` into the new folder ``target``, a member per record, with an index.
 
     Returns one row per archive: ``source``, the new ``archive`` name, its ``records`` and the ``damage`` that stopped
     the reading, if any; the whole records before the damage are kept. Each archive is streamed by one task in constant
     memory, and appears under its final name only when complete, so a task can be lost or run twice.
     """
+    if exists(spark, target):
+        raise FileExistsError(f"{target} is there already.")
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.gz", recursiveFileLookup=True).load(source)
 
     def rewrite(batch: pa.RecordBatch) -> list[tuple]:

@@ -6,6 +6,7 @@ import json
 from base64 import b32encode
 
 import pyarrow as pa
+import pytest
 
 from flawtrail.llm import warc
 from tests.compare import in_order, rows_of
@@ -61,8 +62,9 @@ def test_a_foreign_archive_becomes_one_member_per_record_up_to_its_damage(spark,
     for name, content in {"sound": gzip.compress(whole), "cut": gzip.compress(whole[:-50]), "plain": whole}.items():
         (tmp_path / "in" / f"{name}.warc.gz").write_bytes(content)
 
-    for _ in range(2):
-        report = rows_of(warc.normalize_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out").drop("source"))
+    report = rows_of(warc.normalize_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out").drop("source"))
+    with pytest.raises(FileExistsError):
+        warc.normalize_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert [(count, damage is None) for _, count, damage in report] == [(2, False), (0, False), (3, True)]
     assert len(list((tmp_path / "out").iterdir())) == 6
     for name, count, _ in report:
