@@ -14,7 +14,8 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawtrail.llm.frames import KEY, broadcast_if_small, keyed_texts, match_documents, store
+from flawtrail.llm.frames import KEY, keyed_texts, match_documents, store
+from flawtrail.operators.skew import broadcast_if_small
 
 SHINGLE_WORDS = 3
 _BITS = 64

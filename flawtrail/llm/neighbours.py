@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawtrail.llm.batches import cut_bytes, flat_bytes, map_slices, run_starts
-from flawtrail.llm.frames import broadcast_if_small, store
+from flawtrail.llm.frames import store
+from flawtrail.operators.skew import broadcast_if_small
 from flawtrail.session import shuffle_tasks
 
 # A block holds about this many vector components or code bits, whichever is wider.
