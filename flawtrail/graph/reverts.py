@@ -50,4 +50,6 @@ def reverted_fixes(commits: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFr
     for role in ("revert", "restored"):
         named = graph.nodes.selectExpr(f"node AS {role}", f"hash AS {role}_hash", f"committer_date AS {role}_date")
         rows = join_skewed(rows, named, [role], "left")
-    return rows.selectExpr("repo_id", "hash AS fix_hash", "ids", "revert_hash", "revert_date AS reverted_at", "restored_hash")
+    return rows.selectExpr(
+        "repo_id", "hash AS fix_hash", "ids", "revert_hash", "revert_date AS reverted_at", "restored_hash"
+    )

@@ -68,13 +68,14 @@ def co_mention_groups(found: DataFrame) -> DataFrame:
 
 
 def mirror_groups(members: DataFrame) -> DataFrame:
-    """One row per repository of distinct (``repo_id``, ``reference``) rows, with the group of those whose IDs are equal.
+    """One row per repository of distinct (``repo_id``, ``reference``) rows, with the group of all with equal IDs.
 
     ``mirror_id`` is the group's smallest repository and ``mirror_count`` its size.
     """
     signed = _signatures(members, ["repo_id"])
-    groups = signed.groupBy("signature", "size").agg(F.expr("min(repo_id) AS mirror_id"), F.expr("count(*) AS mirror_count"))
-    grouped = join_skewed(signed, groups, ["signature", "size"])
+    same_set = ["signature", "size"]
+    groups = signed.groupBy(*same_set).agg(F.min("repo_id").alias("mirror_id"), F.count("*").alias("mirror_count"))
+    grouped = join_skewed(signed, groups, same_set)
     return grouped.selectExpr("repo_id", "size AS reference_count", "mirror_id", "mirror_count")
 
 

@@ -70,7 +70,7 @@ def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFr
 
 
 def once_per_key(rows: DataFrame, keys: Sequence[str], seen: DataFrame | None = None) -> DataFrame:
-    """One of the wide rows for each key that is not in ``seen``. Only keys, and rows that may be repeats, are shuffled."""
+    """One of the wide rows for each key that is not in ``seen``. Only keys and possible repeats are shuffled."""
     all_keys = rows.select(*keys) if seen is None else rows.select(*keys).union(seen.select(*keys))
     doubtful, single = split_by_keys(rows, all_keys.groupBy(*keys).count().where("count > 1").drop("count"))
     doubtful = doubtful.dropDuplicates(keys)

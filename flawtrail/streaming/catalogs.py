@@ -53,7 +53,7 @@ def stream_module_matches(
 
     Either side may arrive first. The join key includes a slot of the calendar as wide as the period, so a commit
     meets only the catalogs of its own and the next slot, and a much-mentioned ID is spread over many keys. The commits
-    of one key are further shared among ``salts`` tasks, each with a copy of the listings; do not change it on a restart.
+    of one key are further shared among ``salts`` tasks, each with a copy of the listings. A restart must keep it.
     """
     period = within_hours * MICROS_PER_HOUR
     written = mentioning_commits(commits.read(), "committer_date").select(

@@ -57,10 +57,11 @@ def test_tag_audit(result):
 
 
 def test_file_first_seen(result):
+    deletion = change("gone.c", [], ["BID-3"], "DELETE")
     commits = [
         commit("b", 1, "BID-1", change("old.c")),
         commit("a", 1, None, change("new.c", kind="RENAME", old="old.c"), change(None), author_date=day(9)),
-        commit("c", 2, None, change("new.c", ["BID-2"]), change("gone.c", [], ["BID-3"], "DELETE"), committer_date=day(0)),
+        commit("c", 2, None, change("new.c", ["BID-2"]), deletion, committer_date=day(0)),
     ]
     assert result("file_first_seen", commits=commits) == [
         (1, "gone.c", "c", on(2), on(0), None),
@@ -122,7 +123,8 @@ def test_exploit_known_at_commit(result):
 
 def test_mention_spikes(result):
     days = {"BID-1": [1.9] * 9 + [2, 5, 8.9], "BID-2": [1] * 10 + [2] * 3, "BID-3": [-83] * 2 + [-82] + [2] * 3}
-    commits = [commit(f"{name} {n}", 0, name, committer_date=day(at)) for name in days for n, at in enumerate(days[name])]
+    mentions = [(reference, at) for reference in days for at in days[reference]]
+    commits = [commit(str(n), 0, own, committer_date=day(at)) for n, (own, at) in enumerate(mentions)]
     commits += [commit("forked", 2, "BID-4", repo_id=fork) for fork in (1, 2, 3)]
     assert result("mention_spikes", commits=commits) == [
         ("BID-1", date(2021, 12, 27), 9, 0.0),
@@ -145,7 +147,8 @@ def test_source_scoreboard(result):
 def test_alias_clusters(result):
     commits = [commit("a", 0, "CVE-2020-2 BID-1"), commit("b", 1, "CVE-2020-3 CVE-2020-2 BID-4")]
     commits.append(commit("c", 2, "VU#10 BID-4", change("db/index", ["BID-4 BID-1"])))
-    catalogs = [catalog(1, 0, {"a": module("CVE-2020-3", "BID-1")}), catalog(2, 1, {"a": module("CVE-2020-10", "BID-1")})]
+    catalogs = [catalog(1, 0, {"a": module("CVE-2020-3", "BID-1")})]
+    catalogs.append(catalog(2, 1, {"a": module("CVE-2020-10", "BID-1")}))
     assert result("alias_clusters", commits=commits, module_catalogs=catalogs) == [
         ("BID-1", "CVE-2020-10", 3, 2),
         ("BID-4", "BID-4", 2, 0),
@@ -165,7 +168,8 @@ def test_fork_families_and_their_references(result):
         (3, 1, 3, 2, []),
         (4, 4, 1, 0, []),
     ]
-    assert result("family_references", commits=commits) == [(1, "BID-1", 3, 2, 1), (1, "BID-2", 3, 2, 1), (4, "BID-9", 1, 1, 0)]
+    held = [(1, "BID-1", 3, 2, 1), (1, "BID-2", 3, 2, 1), (4, "BID-9", 1, 1, 0)]
+    assert result("family_references", commits=commits) == held
 
 
 def test_co_mention_and_mirror_groups(result):

@@ -49,7 +49,8 @@ def plain_entry(text: str) -> dict | None:
         return None
     parents = [line[7:] for line in header if line.startswith("parent ")]
     message = re.split("(?m)^diff --git ", body)[0].split("\n")
-    entry = {"hash": opening[1], "refs": re.split(", | -> ", opening[2] or ""), "parents": parents, "merge": len(parents) > 1}
+    entry = {"hash": opening[1], "refs": re.split(", | -> ", opening[2] or "")}
+    entry |= {"parents": parents, "merge": len(parents) > 1}
     for role, name, email, seconds, zone in (person.groups() for person in people if person):
         entry |= {role: {"name": name, "email": email}, f"{role}_date": datetime.fromtimestamp(int(seconds), UTC)}
         entry[f"{role}_timezone"] = -int(datetime.strptime(zone, "%z").utcoffset().total_seconds())
@@ -74,7 +75,8 @@ def plain_replay(pages: list[dict]) -> tuple[list[dict], list[tuple]]:
         texts = [(page, text) for page in own for text in re.split("\n(?=commit )", f"\n{page['dump_text'] or ''}")[1:]]
         entries = [(page, entry) for page, text in texts if (entry := plain_entry(text))]
         shown, commits = {entry["hash"]: entry for _, entry in entries}, known.setdefault(repo_id, {})
-        refs = [(ref, entry["hash"], reach(shown, entry["hash"])) for _, entry in entries for ref in entry.pop("refs") if ref]
+        tips = [(ref, entry["hash"]) for _, entry in entries for ref in entry.pop("refs") if ref]
+        refs = [(ref, name, reach(shown, name)) for ref, name in tips]
         for page, entry in entries:
             holders, path = {ref for ref, _, held in refs if entry["hash"] in held}, page["repo_path"].rstrip("/")
             placed = {"repo_id": repo_id, "commit_seq": len(commits), "exported_at": page["dumped_at"]}
@@ -82,7 +84,8 @@ def plain_replay(pages: list[dict]) -> tuple[list[dict], list[tuple]]:
             placed["branches"] = sorted(ref[11:] for ref in holders if ref.startswith("refs/heads/"))
             commits.setdefault(entry["hash"], entry | placed | {"in_main_branch": "HEAD" in holders})
         if heads := [name for ref, name, _ in refs if ref == "HEAD"]:
-            mined += [(repo_id, name, dump_no) for name in reach(commits, heads[-1]) - reach(commits, markers.get(repo_id))]
+            batch = reach(commits, heads[-1]) - reach(commits, markers.get(repo_id))
+            mined += [(repo_id, name, dump_no) for name in batch]
             markers[repo_id] = heads[-1]
     return [row for commits in known.values() for row in commits.values()], mined
 
@@ -92,7 +95,8 @@ def test_sample_dumps_give_what_a_replay_gives(spark, table, data_root, out, tmp
     pages = pq.read_table(f"{data_root}/sf0.01/git_dumps.parquet").to_pylist()
     if calls == 2:
         firsts = {page["repo_id"]: page["dump_no"] for page in sorted(pages, key=lambda page: -page["dump_no"])}
-        dumps.refresh(table("git_dumps", [page for page in pages if firsts[page["repo_id"]] == page["dump_no"]]), out.root)
+        early = [page for page in pages if firsts[page["repo_id"]] == page["dump_no"]]
+        dumps.refresh(table("git_dumps", early), out.root)
     history = dumps.refresh(table("git_dumps", pages), out.root)
 
     commits, mined = plain_replay(table("git_dumps", pages).toArrow().to_pylist())
@@ -110,7 +114,8 @@ def test_sample_dumps_give_what_a_replay_gives(spark, table, data_root, out, tmp
 
 def entry(name: str, message: str, *parents: str, head: bool = False) -> str:
     lines = [f"commit {sha(name)}" + " (HEAD -> refs/heads/main)" * head, *(f"parent {sha(own)}" for own in parents)]
-    return "\n".join([*lines, "author  <> 1 +0000", "committer Bo <bo@mail.example> 2 -0130", "", f"    {message}", "", ""])
+    lines += ["author  <> 1 +0000", "committer Bo <bo@mail.example> 2 -0130"]
+    return "\n".join([*lines, "", f"    {message}", "", ""])
 
 
 def dump(number: int, *entries: str, repo_id: int = 1) -> dict:

@@ -187,7 +187,10 @@ def test_affected_releases_match_whole_sets_of_ancestors(spark, table):
         contained[seq] = {seq}.union(*(contained[parent] for parent in parents))
         rows.append(commit(str(seq), seq, parents=[*map(str, parents)]))
     tags = sorted((rng.randrange(300), f"v{number}") for number in range(140))
-    flaws = {f"BID-{n}": [(rng.choice([None, *range(200)]), rng.randrange(300)) for _ in range(n % 3 + 1)] for n in range(60)}
+    flaws = {
+        f"BID-{number}": [(rng.choice([None, *range(200)]), rng.randrange(300)) for _ in range(number % 3 + 1)]
+        for number in range(60)
+    }
     flaws["BID-99"] = [(None, 299)]
 
     expected = []
@@ -195,7 +198,7 @@ def test_affected_releases_match_whole_sets_of_ancestors(spark, table):
         fixed = [name for seq, name in tags if any(fix in contained[seq] for _, fix in pairs)]
         hit = [name for seq, name in tags if name not in fixed and any(origin in contained[seq] for origin, _ in pairs)]
         expected.append((1, reference, len(hit), *([hit[0], hit[-1]] if hit else [None] * 2), next(iter(fixed), None)))
-    traced = [(1, name, None if origin is None else str(origin), str(fix)) for name in flaws for origin, fix in flaws[name]]
+    traced = [(1, reference, *pair) for reference in flaws for pair in flaws[reference]]
     traced = spark.createDataFrame(traced, "repo_id long, reference string, origin_hash string, fix_hash string")
     git_refs = [ref("tag", name, str(seq)) for seq, name in [*tags, tags[0], (299, "vendor-1"), (999, "v999")]]
     graph = CommitGraph.of(table("commits", rows))

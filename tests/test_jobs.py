@@ -121,7 +121,8 @@ def test_only_a_bucket_whose_rows_change_or_whose_parts_pile_up_is_rewritten(tab
     assert merged(found(commit("c", 2, "BID-3"))) == {"history.replaced"}
     assert dict(rows_of(store.read(), "hash", "branches")) == {"a": ["moved"], **dict.fromkeys("bcx", ["main"])}
     assert store.read().count() == 4
-    assert sorted(Path(path).parts[-3] for (path,) in out.pieces("history").values()) == ["run-00000001", "run-00000004"]
+    in_force = sorted(Path(path).parts[-3] for (path,) in out.pieces("history").values())
+    assert in_force == ["run-00000001", "run-00000004"]
 
 
 def test_a_ledger_of_many_parts_is_folded(table, out, monkeypatch):
@@ -142,12 +143,13 @@ def test_tagging_hides_no_commit_from_a_later_update(table, out):
 def test_a_marker_seeds_the_ledger_of_one_job_in_its_own_repository(table, out):
     line = [commit("a", 0, "BID-1"), commit("aside", 1, "BID-2", parents=["a"]), commit("b", 2, "BID-3", parents=["a"])]
     commits = table("commits", [*line, *({**line[0], "repo_id": fork} for fork in (2, 3))])
-    git_refs = table("git_refs", [ref("tag", "done", "b"), ref("tag", "done", "gone", 2), ref("branch", "done", "a", 3)])
+    git_refs = [ref("tag", "done", "b"), ref("tag", "done", "gone", 2), ref("branch", "done", "a", 3)]
     for known_from in ("marker", "both"):
-        seeded = ledgers.seed_ledger(commits, git_refs, out.root, marker="done", job=Ledger.TAG)
+        seeded = ledgers.seed_ledger(commits, table("git_refs", git_refs), out.root, marker="done", job=Ledger.TAG)
         assert rows_of(seeded) == [(1, "a", known_from, None), (1, "b", known_from, None)]
     assert rows_of(out.read_table("marker_problems")) == [(2, "dangling", "gone"), (3, "missing", None)]
-    assert rows_of(tagging.tag_new_references(commits, out.root), "repo_id", "hash") == [(1, "aside"), (2, "a"), (3, "a")]
+    tagged = tagging.tag_new_references(commits, out.root)
+    assert rows_of(tagged, "repo_id", "hash") == [(1, "aside"), (2, "a"), (3, "a")]
     assert Ledger.UPDATE.read(out).isEmpty()
 
 

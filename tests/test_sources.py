@@ -57,7 +57,8 @@ def test_an_absent_history_folder_is_empty_and_a_damaged_file_fails(spark, tmp_p
 def test_a_history_file_of_either_form_is_taken_whole_or_not_at_all(spark, settings, tmp_path):
     records = [json.dumps({"reference": f"BID-{number}", "msg": "a\n{b"}) for number in range(50)]
     lines, array = "\n".join(records), "[\n" + ",\n".join(records) + "\n]\n"
-    sound = {"lines": lines, "spaced": " " + lines.replace("\n", "\r\n\n", 3), "array": array, "flat": f"[{','.join(records)}]"}
+    sound = {"lines": lines, "spaced": " " + lines.replace("\n", "\r\n\n", 3)}
+    sound |= {"array": array, "flat": f"[{','.join(records)}]"}
     (tmp_path / "none.json").write_text("[]")
     damaged = {"cut": lines[:-1], "twice": array * 2, "mixed": f"[]\n{lines}", "tail": lines + " x", "gap": "[null]"}
     damaged |= {"headless": lines[1:], "opened": lines + "\n{"}
