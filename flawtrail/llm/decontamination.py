@@ -57,7 +57,8 @@ def find_leaks(
         .select("*", _simhash("words"))
     )
     item_shingles = items.select("item", "item_id", F.col("shingles").alias("item_shingles"))
-    compared = _within_radius(windows, items, radius, blocks).join(item_shingles, "item").select("*", _shingles("words"))
+    compared = _within_radius(windows, items, radius, blocks).join(item_shingles, "item")
+    compared = compared.select("*", _shingles("words"))
     shared = _weight(F.array_intersect("shingles", "item_shingles"))
     similarity = shared / _weight(F.array_union("shingles", "item_shingles"))
     best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start")).alias("earliness"), "start", "distance"))
@@ -104,7 +105,7 @@ def _weight(shingles: Column) -> Column:
 def _simhash(words: str) -> Column:
     """Each bit is the majority of that bit in the hashes of the words, in which a word has a vote per character."""
     votes = f"transform({words}, word -> struct(xxhash64(word) AS hash, bigint(length(word)) AS weight))"
-    balance = "aggregate(votes, 0L, (sum, vote) -> if(getbit(vote.hash, bit) = 1, sum + vote.weight, sum - vote.weight))"
+    balance = "aggregate(votes, 0L, (sum, vote) -> sum + if(getbit(vote.hash, bit) = 1, vote.weight, -vote.weight))"
     bits = f"aggregate(sequence(0, {_BITS - 1}), 0L, (bits, bit) -> bits | shiftleft(bigint({balance} > 0), bit))"
     return F.expr(f"transform(array({votes}), votes -> {bits})[0] AS simhash")
 
@@ -120,7 +121,8 @@ def _possible_windows(texts: DataFrame, items: DataFrame, min_similarity: float)
     shares = shares.groupBy(F.xxhash64("shingle").alias("hash"), "size")
     shares = store(shares.agg(F.max(F.length("shingle") / F.col("total")).alias("share")))
     enough = min_similarity - 1e-9
-    held = f"aggregate(hits, 0D, (sum, hit) -> sum + if(hit.place - start BETWEEN 0 AND size - {SHINGLE_WORDS}, hit.share, 0))"
+    is_inside = f"hit.place - start BETWEEN 0 AND size - {SHINGLE_WORDS}"
+    held = f"aggregate(hits, 0D, (sum, hit) -> sum + if({is_inside}, hit.share, 0))"
     return (
         texts.select(*KEY, _words("text"))
         .select(*KEY, "words", F.posexplode_outer("words").alias("place", "word"))
@@ -150,8 +152,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: in
 
     block_values = F.posexplode(F.array(*cut(F.col("simhash")))).alias("block", "value")
     nearby = F.expr(f"explode(array({', '.join(masks(high - low) for low, high in pairwise(edges))})[block])")
-    index = items.select("item", "size", F.col("simhash").alias("item_simhash"), block_values).withColumn("mask", nearby)
-    index = store(index.withColumn("value", F.expr("value ^ mask")).drop("mask"))
+    index = items.select("item", "size", F.col("simhash").alias("item_simhash"), block_values)
+    index = store(index.withColumn("mask", nearby).withColumn("value", F.expr("value ^ mask")).drop("mask"))
     difference = F.expr("simhash ^ item_simhash")
     first_close_block = F.array_position(F.array(*(F.bit_count(own) <= flips for own in cut(difference))), True) - 1
     return (

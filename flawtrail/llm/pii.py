@@ -81,7 +81,8 @@ def _labelled_proposals(batch: pa.RecordBatch) -> list[tuple]:
     for text, spans, source in rows_in(batch, "text", "spans", "source"):
         truth = {(span["start"], span["kind"], span["end"]) for span in spans or () if span}
         for span in proposed_spans(text):
-            rows.append((source, span.start, [*map(float, features(text, span))], span._replace(kind=KINDS[span.kind]) in truth))
+            is_true = (span.start, KINDS[span.kind], span.end) in truth
+            rows.append((source, span.start, [*map(float, features(text, span))], is_true))
     return rows
 
 
@@ -100,7 +101,8 @@ def _find(batch: pa.RecordBatch, model: SpanModel) -> dict:
     accepted = []
     for proposals in batched(((row, span) for row in texts for span in proposed_spans(texts[row])), _SCORED_AT_ONCE):
         chances = model.chances(np.array([features(texts[row], span) for row, span in proposals], np.float32))
-        accepted += [(*own, chance) for own, chance in zip(proposals, chances) if chance >= model.thresholds[own[1].kind]]
+        passed = np.flatnonzero(chances >= model.thresholds[[span.kind for _, span in proposals]])
+        accepted += [(*proposals[index], chances[index]) for index in passed]
     by_row = {row: {span: chance for _, span, chance in own} for row, own in groupby(accepted, itemgetter(0))}
 
     spans, redacted = [[]] * len(batch), []

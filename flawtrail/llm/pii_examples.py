@@ -30,7 +30,8 @@ _FORMS = [
     (None, "number|card", "################|################|#### #### #### ####|##############"),
     (None, "ISBN", "978-#-##-######-#|978##########|#-###-#####-#"),
     (None, "on|since|at", "20##-0#-1#|1#.0#.20##|19##-20##|20##-0#-2# 1#:##:##|19## 19## 20##|20##0#1#|1#:##:##"),
-    (None, "total|price|$|about", "%## ### ###|%.###.###|%####.##|#.########|## ## ## ## ##|### ### ### ###|#.# #.# #.# #.#"),
+    (None, "total|price|$|about", "%## ### ###|%.###.###|%####.##|#.########"),
+    (None, "scores|sizes", "## ## ## ## ##|### ### ### ###|#.# #.# #.# #.#"),
     (None, "version|build", "#.##.###.####|#.#.%###.##|#.#.#.#.#|%##.%##.%##.9##"),
     (None, "see|install|follow", "~@2x.png|~@#.#.#|~ @~|~@~|~ @~.~|&:&:&|~::~"),
 ]

@@ -32,7 +32,14 @@ _MAX_GROUPS = 6
 _DIGITS_OF = {CARD: range(13, 20), PHONE: range(7, 16), SSN: range(9, 10)}
 
 # Words before a span that speak for each kind, and against all of them.
-_CUES = ["mail|contact|write", r"\bip|host|server", "card|visa|amex|pay", "phone|tel|call|fax|mobile", "ssn|social", "iban"]
+_CUES = {
+    EMAIL: "mail|contact|write",
+    IP: r"\bip|host|server",
+    CARD: "card|visa|amex|pay",
+    PHONE: "phone|tel|call|fax|mobile",
+    SSN: "ssn|social",
+    IBAN: "iban",
+}
 _COUNTER_CUES = r"order|invoice|isbn|serial|version|build|ticket|sku|total|price|\bid\b|\bref|\bno\.|[$€£#]"
 _CONTEXT_CHARS = 24
 
@@ -135,5 +142,6 @@ def _is_well_formed(kind: int, value: str) -> bool:
         return not luhn_remainder("".join(_GROUP.findall(value)))
     if kind == IBAN:
         return iban_remainder(value.replace(" ", "")) == 1
-    shape = r"(?!000|666|9)\d{3}[ -]\d\d[ -]\d{4}" if kind == SSN else r"(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-    return bool(re.fullmatch(shape, value))
+    if kind == SSN:
+        return bool(re.fullmatch(r"(?!000|666|9)\d{3}[ -]\d\d[ -]\d{4}", value))
+    return bool(re.fullmatch(r"(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", value))

@@ -99,7 +99,8 @@ def rank(described: DataFrame, ranker: Ranker) -> DataFrame:
 
 def separating_share(ranked: DataFrame, labels: DataFrame) -> float:
     """The share of the corpus whose removal from the bottom contradicts the fewest labels; 0 without labels."""
-    cells = _histogram(join_skewed(ranked, labels, ["doc_id"], "left"), F.expr("count_if(is_good) - count_if(!is_good)"))
+    labelled = join_skewed(ranked, labels, ["doc_id"], "left")
+    cells = _histogram(labelled, F.expr("count_if(is_good) - count_if(NOT is_good)"))
     removed, mistakes = offsets_of(cells[:, 1]), offsets_of(cells[:, 2])
     best = np.flatnonzero(mistakes == mistakes.min())
     if best[0] == 0:

@@ -3,8 +3,6 @@
 Every value here is derived from a hash of a row number; none is or ever was a credential.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail.llm.secrets import CONTEXT_CHARS, DICTIONARY, literal

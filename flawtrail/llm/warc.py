@@ -78,7 +78,7 @@ def write_pages(
 
 
 def normalize_archives(spark: SparkSession, source: str, target: str, level: int = 3) -> DataFrame:
-    """Rewrite each ``*.gz`` archive under ``source`` into the new folder ``target``, a member per record, with an index.
+    """Rewrite each ``*.gz`` archive under ``source`` into the new folder ``target``, a member per record.
 
     Returns one row per archive: ``source``, the new ``archive`` name, its ``records`` and the ``damage`` that stopped
     the reading, if any; the whole records before the damage are kept. Each archive is streamed by one task in constant

@@ -33,8 +33,8 @@ def test_all_windows_within_the_radius_and_the_similarity_are_found(spark, radiu
     random = Random(3)
     benchmark = [prose(random, length) for length in (8, 14, 14, 25, 40)]
     texts = [
-        prose(random, random.randrange(30)) + edited(random, random.choice(benchmark), edits % 9) + prose(random, edits % 4)
-        for edits in range(90)
+        prose(random, random.randrange(30)) + edited(random, random.choice(benchmark), n % 9) + prose(random, n % 4)
+        for n in range(90)
     ]
     expected = []
     for doc_id, words in enumerate(texts):
@@ -44,7 +44,8 @@ def test_all_windows_within_the_radius_and_the_similarity_are_found(spark, radiu
             close = [(*best, int((simhash(own) != simhash(item)).sum())) for *best, own in close if best[0] >= 0.5]
             if best := max((own for own in close if own[2] <= radius), default=None):
                 expected.append((doc_id, item_id, -best[1], best[0], best[2]))
-    docs, listed = documents(spark, [*enumerate(map(" ".join, texts))]), items(spark, [*enumerate(map(" ".join, benchmark))])
+    docs = documents(spark, [*enumerate(map(" ".join, texts))])
+    listed = items(spark, [*enumerate(map(" ".join, benchmark))])
     assert any(distance for *_, distance in expected) and len(expected) < len(texts)
     assert rows_of(find_leaks(docs, listed, radius=radius, blocks=blocks).drop("doc", "version")) == expected
 
@@ -52,7 +53,8 @@ def test_all_windows_within_the_radius_and_the_similarity_are_found(spark, radiu
 def test_odd_rows_are_reported_and_clean_ones_kept_without_python(spark):
     random = Random(4)
     item = " ".join(prose(random, 20))
-    leaked = [(None, item), (20, f"Q: {item.upper().replace(' ', ', ')}?"), (21, " ".join(prose(random, 200_000)) + f" {item}")]
+    leaked = [(None, item), (20, f"Q: {item.upper().replace(' ', ', ')}?")]
+    leaked.append((21, " ".join([*prose(random, 200_000), item])))
     clean = [*enumerate(ODD_TEXTS), (20, " ".join(prose(random, 500))), (None, "other")]
     docs = documents(spark, [*leaked, leaked[1], *clean])
     leaks = find_leaks(docs, items(spark, [(None, item), (None, item), (1, None), (2, ""), (3, "one")]))

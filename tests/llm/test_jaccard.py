@@ -21,7 +21,8 @@ def plain_join(texts: list[str | None], size: int, threshold: str) -> tuple[list
     roots, links = list(range(len(sets))), []
     for left, right in combinations(range(len(sets)), 2):
         shared = len(sets[left] & sets[right])
-        if shared and (similarity := Fraction(shared, len(sets[left]) + len(sets[right]) - shared)) >= Fraction(threshold):
+        union = len(sets[left]) + len(sets[right]) - shared
+        if shared and (similarity := Fraction(shared, union)) >= Fraction(threshold):
             low, high = sorted((roots[left], roots[right]))
             roots = [low if root == high else root for root in roots]
             if sets.index(sets[left]) == left and sets.index(sets[right]) == right:

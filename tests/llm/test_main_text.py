@@ -11,6 +11,7 @@ from tests.compare import rows_of
 from tests.llm.corpus import frame
 
 LONG = "Many more words than the story has. " * 20
+FRAGMENTS = [*'<>"=/ x', "<p>", "</p>", "<div>", "</div>", "<svg>", "</svg>", "<b class=ad>", "</b>", "<li>", "<!--"]
 
 
 def pages(spark, rows):
@@ -25,25 +26,26 @@ def own_text(html: str) -> str:
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<article><h1>A &amp; B</h1><p><b>one\n two<br><p>th<i>re</i>e&nbsp;&#233;&am</article>", "A & B\none two\nthree é&am"),
+        ("<article><h1>Title</h1><p><b>one\n two<br><p>th<i>re</i>e</article>", "Title\none two\nthree"),
+        ("<p>A &amp; B&nbsp;&#233;&am", "A & B é&am"),
         ('<title>T</title><script>x="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', "1 < 2"),
         (f"<header>{LONG}</header><nav>{LONG}</nav><div>Story</div><aside>{LONG}</aside><footer>{LONG}", "Story"),
         (f'<div class="post">Story<div class="ad-slot">{LONG}</div></div><div id="userComments">{LONG}</div>', "Story"),
         (f'<article>Story<form><label>{LONG}</label></form><p class="cookie-notice">{LONG}<p>End', "Story\nEnd"),
         ('<p>Read <span class="ad">buy <span>it</span> now</span>on <button>Like</button>here', "Read on here"),
-        (f"<article><header><h1>Title</h1></header><section>{LONG}</section><section>End", f"Title\n{LONG.strip()}\nEnd"),
+        (f"<article><header><h1>T</h1></header><section>{LONG}</section><section>End", f"T\n{LONG.strip()}\nEnd"),
         ('<form><div class="sidebar-layout"><main><ul><li>a<li>b</ul></main></div></form>', "a\nb"),
         ('<div><a href="/">Home and many other links</a></div><div>Short story</div><p hidden>No', "Short story"),
         ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", "deep �"),
         ("<nav>Only a menu</nav>", ""),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_blocks_of_one_page(html, text):
     assert own_text(html) == text
 
 
-@given(st.lists(st.sampled_from([*"<>\"=/ x", "<p>", "</p>", "<div>", "</div>", "<svg>", "</svg>", "<b class=ad>", "</b>", "<li>", "<!--"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_breaks_the_reader(pieces):
     assert "\n\n" not in own_text("".join(pieces))
 
@@ -54,8 +56,8 @@ def test_the_host_outvotes_a_page_that_would_choose_wrongly(spark):
 
     misleading = page(9, "Brief.", LONG)
     rows = [(number, f"https://News.example/{number}", page(number, LONG, "Hi")) for number in range(4)]
-    rows += [(4, "http://me@news.example:80/x", misleading), (5, "https://alone.example/", misleading), (6, None, misleading)]
-    rows += [(7, "https://news.example/other", "<main>Another template</main>")]
+    rows += [(4, "http://me@news.example:80/x", misleading), (5, "https://alone.example/", misleading)]
+    rows += [(6, None, misleading), (7, "https://news.example/other", "<main>Another template</main>")]
     assert rows_of(extract_main_text(pages(spark, rows)).where("page_id > 3").drop("url")) == [
         (4, "Brief.", "div.c-#.left", True),
         (5, LONG.strip(), "div.right", False),

@@ -14,6 +14,7 @@ from tests.compare import in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents
 
 CARD = "4111111111111111"
+FRAGMENTS = [*"@.+- ()aé٣", "a@b.c", "@d.e", "1.2", "0255", "256", "10.0.0.1", "+1 555 0100", CARD]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -30,8 +31,12 @@ def plain_spans(text: str) -> list[tuple]:
         (r"[0-9]([ -]?[0-9])+", is_card),
         (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
     ]
-    matches = ((kind, match) for kind, (shape, check) in enumerate(kinds) for match in re.finditer(shape, text) if check(match[0]))
-    return sorted((match.start(), kind, match.end()) for kind, match in matches)
+    return sorted(
+        (match.start(), kind, match.end())
+        for kind, (shape, check) in enumerate(kinds)
+        for match in re.finditer(shape, text)
+        if check(match[0])
+    )
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +45,7 @@ def model(spark):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"@.+- ()aé٣", "a@b.c", "@d.e", "1.2", "0255", "256", "10.0.0.1", "+1 555 0100", CARD]), max_size=14))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14))
 def test_certain_spans_are_those_of_the_plain_patterns(pieces):
     assert certain_spans("".join(pieces)) == plain_spans("".join(pieces))
 
@@ -52,7 +57,8 @@ def test_the_model_adds_what_patterns_miss_and_leaves_look_alikes(spark, model):
         "her SSN 123-45-6789, IBAN GB82WEST12345698765432, host 2001:db8::1f": "her SSN <SSN>, IBAN <IBAN>, host <IP>",
         "ada@mail.example from 10.0.0.1 on +1 (509) 555-6973": "<EMAIL> from <IP> on <PHONE>",
     }
-    harmless = ["order 4111111111111112 of 2021-03-14 12:30:45", "version 2.0, kit@latest, in 1999 2000 2001, total 1 250 000"]
+    harmless = ["order 4111111111111112 of 2021-03-14 12:30:45"]
+    harmless.append("version 2.0, kit@latest, in 1999 2000 2001, total 1 250 000")
     expected |= {text: text for text in harmless}
     found = find_personal_data(documents(spark, [*enumerate(expected)]), model)
     assert rows_of(found, "doc_id", "redacted") == [*enumerate(expected.values())]

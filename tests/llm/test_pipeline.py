@@ -6,7 +6,6 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flawtrail.llm.frames import store
@@ -27,7 +26,7 @@ def data_dir(tmp_path) -> str:
 
 
 def corpus(spark, rows):
-    return documents(spark, rows).withColumns({"source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")})
+    return documents(spark, rows).selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars")
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):

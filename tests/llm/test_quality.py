@@ -21,7 +21,8 @@ def test_strengths_follow_graded_preferences_and_a_quantile_cuts_them(spark):
     random = Random(0)
     described = quality.describe(documents(spark, [(grade, spoiled(random, grade / 200)) for grade in range(200)]))
     pairs = [sorted(random.sample(range(0, 200, 2), 2)) for _ in range(2000)]
-    ranked = quality.rank(described, quality.fit_ranker(described, frame(spark, pairs, winner=pa.int64(), loser=pa.int64())))
+    preferences = frame(spark, pairs, winner=pa.int64(), loser=pa.int64())
+    ranked = quality.rank(described, quality.fit_ranker(described, preferences))
     strengths = dict(rows_of(ranked, "doc_id", "strength"))
     assert all(strengths[grade] > strengths[grade + 40] for grade in range(1, 160, 2))
     for share in (0.0, 0.25, 1.0):

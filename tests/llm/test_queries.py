@@ -91,7 +91,8 @@ def test_nearest_neighbours(spark, data_root):
 
 def test_personal_data(spark, data_dir, texts):
     kinds = ["email", "ip", "card", "phone"]
-    for text, (_, *counts, base_digest, spans) in zip(texts, rows_of(queries.personal_data(spark, data_dir)), strict=True):
+    rows = rows_of(queries.personal_data(spark, data_dir))
+    for text, (_, *counts, base_digest, spans) in zip(texts, rows, strict=True):
         base = [f"{kinds[kind]}:{start}:{end}" for start, kind, end in plain_spans(text)]
         assert counts == [sum(span.startswith(kind) for span in base) for kind in kinds]
         assert base_digest == sha256(",".join(base))

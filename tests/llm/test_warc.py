@@ -38,8 +38,8 @@ def test_every_page_reads_back_and_equal_payloads_are_stored_once(spark, tmp_pat
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
     revisits = {1: 6, 3: 6, None: 6, 2: 4}
     assert rows_of(warc.resolve_revisits(records)) == in_order(
-        (page_id, len(payload), digest(payload), "revisit" if page_id in revisits else "response", revisits.get(page_id))
-        for page_id, payload in payloads
+        (page_id, len(own), digest(own), "revisit" if page_id in revisits else "response", revisits.get(page_id))
+        for page_id, own in payloads
     )
     stored = [(page_id, b"" if page_id in revisits else payload) for page_id, payload in payloads]
     assert rows_of(records, "page_id", "payload") == in_order(stored)
