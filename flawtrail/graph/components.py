@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flawtrail.graph.kernels import link_to_roots
 from flawtrail.operators.skew import join_skewed
-from flawtrail.storage import materialize
+from flawtrail.storage import Passes
 
 TASK_LINKS = 500_000
 
@@ -20,9 +20,9 @@ def connected_components(pairs: DataFrame, task_links: int = TASK_LINKS) -> Data
     each task shortens the chains in its own share of the links, which saves most of the passes.
     """
     ordered = pairs.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = ordered.distinct()
+    links, passes = ordered.distinct(), Passes()
     while True:
-        links = materialize(links.mapInArrow(lambda batches: link_to_roots(batches, task_links), links.schema))
+        links = passes.store(links.mapInArrow(lambda batches: link_to_roots(batches, task_links), links.schema))
         link_count, unsettled = (
             links.selectExpr("stack(2, node, 1, root, 0) AS (id, is_leaf)")
             .groupBy("id")

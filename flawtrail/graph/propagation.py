@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flawtrail.graph import kernels
 from flawtrail.graph.kernels import BLOCK_COLUMNS, EDGE, ENTRY, EXIT, SEED
 from flawtrail.operators.skew import join_skewed
-from flawtrail.storage import materialize
+from flawtrail.storage import Passes, materialize
 
 BLOCK_NODES = 32_768
 # Contracted blocks are joined into wider ones of at most this many rows per node of a first-level block.
@@ -107,11 +107,13 @@ class _Solver:
         """Sweep and hand values across borders until nothing changes, for graphs too tangled to contract."""
         inner, crossing = rows.where(f"role = {EDGE}").where(~_crosses(width)), rows.where(_crosses(width))
         known = rows.where(f"role = {SEED}").selectExpr("node", "other AS channel", "value")
+        passes = Passes()
         while True:
             values = self._sweep(inner.unionByName(_seed_rows(known)), width)
             leaving = join_skewed(crossing.selectExpr("node", "other", "value AS weight"), values, ["node"])
-            offered = known.unionByName(leaving.selectExpr("other AS node", "channel", "value + weight AS value"))
-            merged = materialize(offered.groupBy("node", "channel").agg(self.merge.aggregate("value").alias("value")))
-            if merged.join(known, known.columns, "left_anti").isEmpty():
-                return values
-            known = merged
+            arriving = leaving.selectExpr("other AS node", "channel", "value + weight AS value", "NULL AS before")
+            offered = known.selectExpr("node", "channel", "value", "value AS before").unionByName(arriving)
+            merged = (self.merge.aggregate(name).alias(name) for name in ("value", "before"))
+            known = passes.store(offered.groupBy("node", "channel").agg(*merged))
+            if known.where("value IS DISTINCT FROM before").isEmpty():
+                return self._sweep(inner.unionByName(_seed_rows(known)), width)

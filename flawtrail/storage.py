@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -55,9 +60,28 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, hadoop_path = _resolve(spark, folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
+    file_system.cancelDeleteOnExit(hadoop_path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as the block ends."""
+    token = _made_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            _remove_scratch(spark, folder)
+
+
 def files_checksum(spark: SparkSession, paths: list[str]) -> int:
     """A number that changes whenever a file under ``paths`` is added, removed or rewritten. No file is opened."""
     files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
@@ -81,3 +105,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     Compared with ``checkpoint()``, later readers get column pruning and a true size for join planning.
     """
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+class Passes:
+    """The state of a loop as a scratch table. Storing one pass removes the table of the pass before."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the next pass, which may read the last one."""
+        last, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        stored = write_table(rows, f"{self._folder}/rows")
+        if last:
+            _remove_scratch(rows.sparkSession, last)
+        return stored

@@ -20,7 +20,7 @@ from flawtrail.operators.tags import REPO_REFERENCE, tags_of, without_tag
 from flawtrail.sinks.history_store import HistoryStore
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.schemas import BURSTS, SIGHTINGS
-from flawtrail.storage import empty_table, materialize
+from flawtrail.storage import empty_table, materialize, scratch_scope
 from flawtrail.streaming.feeds import Feed, drain
 from flawtrail.streaming.live_table import LiveTable, table_folder
 
@@ -70,9 +70,8 @@ def stream_history(feed: Feed, repos: DataFrame, output_dir: str, stored: DataFr
             store.replace(run, merge_sightings(records))
 
     def merge(commits: DataFrame, batch_id: int) -> None:
-        found = materialize(sightings(commits, repos))
-        with store.folder.new_run() as run:
-            store.merge(run, found)
+        with scratch_scope(feed.spark), store.folder.new_run() as run:
+            store.merge(run, materialize(sightings(commits, repos)))
 
     drain(feed.read().writeStream.foreachBatch(merge), feed, output_dir)
     return store.read()

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide the cost at scale."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -85,3 +86,16 @@ def test_scratch_tables_go_to_the_configured_shared_folder():
     assert storage.shared_folder(session("hdfs:///shared/")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(session(None))
+
+
+def test_scratch_tables_are_removed_with_their_scope_or_their_pass(spark):
+    def file_of(table) -> Path:
+        return Path(table.inputFiles()[0].removeprefix("file://"))
+
+    passes = storage.Passes()
+    first = passes.store(spark.range(3))
+    with storage.scratch_scope(spark):
+        scoped = file_of(storage.materialize(first))
+    assert file_of(first).exists() and not scoped.exists()
+    assert passes.store(first.where("id > 0")).count() == 2
+    assert not file_of(first).exists()
