@@ -123,7 +123,7 @@ def encode_documents(
     place = "doc long, version int"
     cut = partial(_chunks, chunk_bytes=chunk_bytes)
     chunks = store(map_slices(texts.drop("doc_id"), cut, f"{place}, chunk binary, start int, length int"))
-    packed = map_slices(texts, _compress, f"doc_id long, {place}, text binary")
+    packed = map_slices(texts, _compress, f"doc_id long, {place}, text binary, size int")
 
     first_places = (
         chunks.groupBy("chunk")
@@ -134,11 +134,12 @@ def encode_documents(
         .agg(F.collect_list(F.struct("chunk", "start", "length")).alias("wanted"))
     )
     encode_shared = partial(_encode_shared, vocabulary=vocabulary)
-    shared = store(map_slices(packed.join(store(first_places), KEY), encode_shared, "chunk binary, ids binary"))
+    owners = packed.join(store(first_places), KEY)
+    shared = store(map_slices(owners, encode_shared, "chunk binary, ids binary", sized_by="size"))
     reused = chunks.join(shared, "chunk").groupBy(*KEY)
     reused = reused.agg(F.sort_array(F.collect_list(F.struct("start", "length", "ids"))).alias("reused"))
-    assemble = partial(_assemble, vocabulary=vocabulary)
-    return map_slices(packed.join(reused, KEY, "left"), assemble, "doc_id long, ids array<int>, reused_bytes long")
+    assemble, schema = partial(_assemble, vocabulary=vocabulary), "doc_id long, ids array<int>, reused_bytes long"
+    return map_slices(packed.join(reused, KEY, "left"), assemble, schema, sized_by="size")
 
 
 def decode_documents(
@@ -196,7 +197,7 @@ def _compress(batch: pa.RecordBatch) -> dict:
     """Texts cross the shuffle in Zstandard, which makes them a third smaller than Spark's default codec does."""
     compress = zstandard.ZstdCompressor(level=1).compress
     texts = [compress(text) for text in batch["text"].cast(pa.large_binary()).to_pylist()]
-    return {**{name: batch[name] for name in ("doc_id", *KEY)}, "text": texts}
+    return {**{name: batch[name] for name in ("doc_id", *KEY)}, "text": texts, "size": pc.binary_length(batch["text"])}
 
 
 def _decompress(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

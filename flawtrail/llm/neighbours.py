@@ -135,16 +135,12 @@ def _search_tile(asked: pa.Table, indexed: pa.Table, k: int, confidence: float,
     estimators = (signs / (corrections * np.float32(np.sqrt(bits)))[:, None]).T
     errors = confidence * np.sqrt(np.maximum(1 - corrections**2, 1e-6) / (bits - 1)) / corrections
 
-    def best(asking: np.ndarray, found: np.ndarray) -> pa.Table:
-        """The ``k`` best of the given pairs for each query id, by exact cosine."""
+    def reranked(asking: np.ndarray, found: np.ndarray) -> pa.Table:
         step = max(1, _ESTIMATES_AT_ONCE // queries.shape[1])
         parts = (slice(start, start + step) for start in range(0, len(asking) + 1, step))
         dots = np.concatenate([(queries[asking[part]] * vectors[found[part]]).sum(axis=1) for part in parts])
-        pairs = pa.table([query_ids[asking], ids[found], dots / (query_norms[asking] * norms[found])], schema=_RESULT)
-        pairs = pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
-        pairs = pairs.sort_by([("query_id", "ascending"), ("score_max", "descending"), ("vec_id", "ascending")])
-        owners = pairs["query_id"].to_numpy()
-        return pairs.filter(np.arange(len(owners)) - np.searchsorted(owners, owners) < k).rename_columns(_RESULT.names)
+        scores = dots / (query_norms[asking] * norms[found])
+        return _best(pa.table([query_ids[asking], ids[found], scores], schema=_RESULT), k)
 
     results = []
     for rows in np.array_split(np.arange(len(queries)), -(-len(queries) * len(ids) // _ESTIMATES_AT_ONCE)):
@@ -152,10 +148,18 @@ def _search_tile(asked: pa.Table, indexed: pa.Table, k: int, confidence: float,
         is_other = query_ids[rows, None] != ids
         likeliest = np.partition(np.where(is_other, estimates, -np.inf), -min(k, len(ids)))[:, -min(k, len(ids))]
         asking, found = np.nonzero(is_other & (estimates >= likeliest[:, None]))
-        bars = _kth_scores(best(rows[asking], found), query_ids[rows], k)
+        bars = _kth_scores(reranked(rows[asking], found), query_ids[rows], k)
         asking, found = np.nonzero(is_other & (estimates + errors >= bars[:, None]))
-        results.append((rows[asking], found))
-    return best(*map(np.concatenate, zip(*results)))
+        results.append(reranked(rows[asking], found))
+    return _best(pa.concat_tables(results), k)
+
+
+def _best(pairs: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best different ids for each query, in order."""
+    pairs = pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    pairs = pairs.sort_by([("query_id", "ascending"), ("score_max", "descending"), ("vec_id", "ascending")])
+    owners = pairs["query_id"].to_numpy()
+    return pairs.filter(np.arange(len(owners)) - np.searchsorted(owners, owners) < k).rename_columns(_RESULT.names)
 
 
 def _kth_scores(best: pa.Table, query_ids: np.ndarray, k: int) -> np.ndarray:
