@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawtrail.llm import bpe, decontamination, quality, secrets
-from flawtrail.llm.frames import store
 from flawtrail.llm.jaccard import JaccardJoin
 from flawtrail.llm.queries import read_corpus_table, standard_vocabulary, training_labels
 from flawtrail.llm.secret_examples import starter_findings
+from flawtrail.storage import scratch_folder, scratch_scope, write_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +31,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker, and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
-    redacted = secrets.redact_secrets(docs, secrets.train_forest(starter_findings(spark)), path_column="source")
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Replace credentials by a marker, and adjust ``n_chars`` to match. Every row stays, and nulls stay null."""
+    forest, length = secrets.train_forest(starter_findings(spark)), F.coalesce(F.length("text"), F.lit(0))
+    uncounted = docs.withColumn("n_chars", F.col("n_chars") - length)
+    redacted = secrets.redact_secrets(uncounted, forest, path_column="source")
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +57,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
