@@ -13,17 +13,17 @@ from flawtrail.sinks.output_folder import OutputFolder, Run
 
 
 def _export(run: Run, catalogs: DataFrame) -> DataFrame:
-    def write_mentions() -> DataFrame:
-        mentions = run.write_table("module_mentions", ops.module_mentions(catalogs))
-        order = [F.asc_nulls_last("mod_time"), "reference", "path"]
-        write_json(mentions, run.path("module_json"), order, F.col("catalog_id").cast("string"), ops.MENTION_FIELDS)
-        return mentions
-
-    def write_problems() -> None:
-        problems = run.write_table("catalog_problems", ops.catalog_problems(catalogs))
-        run.write_table("problem_counts", ops.problem_counts(problems))
-
-    return side_by_side(run.spark, write_mentions, write_problems)[0]
+    rows = run.write_table("mentions_and_problems", ops.mentions_and_problems(catalogs))
+    mentions = rows.where("problem IS NULL").select("catalog_id", "fetched_at", *ops.MENTION_FIELDS)
+    problems = rows.where("problem IS NOT NULL").select(*ops.PROBLEM_FIELDS)
+    order, catalog = [F.asc_nulls_last("mod_time"), "reference", "path"], F.col("catalog_id").cast("string")
+    side_by_side(
+        run.spark,
+        lambda: write_json(mentions, run.path("module_json"), order, catalog, ops.MENTION_FIELDS),
+        lambda: run.write_table("catalog_problems", problems),
+        lambda: run.write_table("problem_counts", ops.problem_counts(problems)),
+    )
+    return mentions
 
 
 def export_module_mentions(catalogs: DataFrame, output_dir: str) -> DataFrame:

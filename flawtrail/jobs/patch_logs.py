@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawtrail.jobs.steps import side_by_side
-from flawtrail.operators.patch_log import log_sightings, rejected_pieces
+from flawtrail.operators.patch_log import sightings_and_rejects
 from flawtrail.sinks.exports import write_json
 from flawtrail.sinks.output_folder import OutputFolder
 
@@ -15,11 +15,12 @@ def mine_patch_logs(pages: DataFrame, output_dir: str) -> DataFrame:
     Writes them as the table ``log_sightings`` and as JSON named ``parsed-<origin>`` under ``log_json``. Pieces
     that cannot be mined do not stop the job; they go to ``rejected_pieces`` with their reason and text.
     """
+    sightings, rejects = sightings_and_rejects(pages)
     with OutputFolder(pages.sparkSession, output_dir).new_run() as run:
         found, _ = side_by_side(
             run.spark,
-            lambda: run.write_table("log_sightings", log_sightings(pages)),
-            lambda: run.write_table("rejected_pieces", rejected_pieces(pages)),
+            lambda: run.write_table("log_sightings", sightings),
+            lambda: run.write_table("rejected_pieces", rejects),
         )
         write_json(found, run.path("log_json"), ["commit_hash", "vul_id"], F.concat(F.lit("parsed-"), "origin"))
     return found

@@ -16,6 +16,7 @@ from flawtrail.sources.schemas import MODULE_RECORD
 
 CATALOG_HEADER = ["catalog_id", "repo_id", "fetched_at"]
 MENTION_FIELDS = ["reference", "disclosure_date", "mod_time", "path", "description"]
+PROBLEM_FIELDS = ["catalog_id", "module_key", "field", "problem"]
 
 # Look-back periods of the report, in days.
 ALL_TIME = 0
@@ -74,26 +75,34 @@ def listed_ids() -> Column:
     return VULNERABILITY_IDS.find_in_each(F.col("refs"))
 
 
-def catalog_problems(catalogs: DataFrame) -> DataFrame:
-    """One row per ``unreadable_catalog``, ``missing_field`` and ``bad_date``.
+def _plain_records(catalogs: DataFrame) -> DataFrame:
+    """One row per module with its fields as text and its ``problems``; a catalog without modules leaves one row too.
 
     Records are read as plain maps here, because only these tell an absent field from a JSON null.
     """
     parsed = parse_catalogs(catalogs, T.MapType(T.StringType(), T.StringType()))
     judged = parsed.withColumn("unreadable", F.isnull("modules"))
-    modules = judged.select("catalog_id", "unreadable", F.inline_outer("modules"))
-    checked = F.when(F.isnotnull("module_key"), F.lit(MODULE_RECORD.names))
-    text = F.expr("try_element_at(filter(map_entries(record), entry -> entry.key = field), -1).value")
-    problem = F.when(F.col("unreadable"), "unreadable_catalog").when(
-        F.expr("NOT array_contains(coalesce(map_keys(record), array()), field)"), "missing_field"
-    )
-    for field, parse in _DATE_PARSERS.items():
-        problem = problem.when((F.col("field") == field) & text.isNotNull() & parse(text).isNull(), "bad_date")
-    return (
-        modules.select("*", F.explode_outer(checked).alias("field"))
-        .select("catalog_id", "module_key", "field", problem.alias("problem"))
-        .where("problem IS NOT NULL")
+    modules = judged.select(*CATALOG_HEADER, "unreadable", F.inline_outer("modules"))
+    last_value = "get(reverse(map_values(record)), int(array_position(reverse(map_keys(record)), '{0}')) - 1) AS `{0}`"
+    fields = modules.selectExpr("*", *map(last_value.format, MODULE_RECORD.names))
+
+    def report(applies: Column, problem: str, field: str | None = None) -> Column:
+        return F.when(applies, F.struct(F.lit(field).cast("string").alias("field"), F.lit(problem).alias("problem")))
+
+    dates = {field: parse(F.col(field)) for field, parse in _DATE_PARSERS.items()}
+    present = F.when(F.isnotnull("module_key"), F.coalesce(F.map_keys("record"), F.array()))
+    problems = F.array(
+        report(F.col("unreadable"), "unreadable_catalog"),
+        *(report(~F.array_contains(present, field), "missing_field", field) for field in MODULE_RECORD.names),
+        *(report(F.isnotnull(field) & dates[field].isNull(), "bad_date", field) for field in dates),
     )
+    return fields.withColumn("problems", F.array_compact(problems)).drop("record", "unreadable")
+
+
+def catalog_problems(catalogs: DataFrame) -> DataFrame:
+    """One row per ``unreadable_catalog``, ``missing_field`` and ``bad_date``."""
+    problems = _plain_records(catalogs).select("catalog_id", "module_key", F.inline_outer("problems"))
+    return problems.where("problem IS NOT NULL")
 
 
 def problem_counts(problems: DataFrame) -> DataFrame:
@@ -105,20 +114,31 @@ def problem_counts(problems: DataFrame) -> DataFrame:
     )
 
 
-def module_mentions(catalogs: DataFrame) -> DataFrame:
-    """One row per module and reference, both as written and as each normalised ID found in it.
+def mentions_and_problems(catalogs: DataFrame) -> DataFrame:
+    """From one parse of each catalog, the rows of ``catalog_problems`` and, without a ``problem``, its mentions.
 
-    Modules that differ only in their names give equal rows; the same module under two keys counts once.
+    There is a mention per module and reference, both as written and as each normalised ID found in it. Modules that
+    differ only in their names give equal rows; the same module under two keys counts once.
     """
-    modules = module_records(catalogs).withColumns(
+    references = F.from_json("references", MODULE_RECORD["references"].dataType)
+    modules = _plain_records(catalogs).select("*", computed_once(references).alias("refs"))
+    modules = modules.withColumns(
         {
+            **{field: parse(F.col(field)) for field, parse in _DATE_PARSERS.items()},
             "description": squeeze_space(F.col("description")),
-            "refs": F.array_union(F.array_compact("refs"), listed_ids()),
+            "refs": F.array_union(F.coalesce(F.array_compact("refs"), F.array()), listed_ids()),
         }
     )
+    mentions = "transform(refs, ref -> struct(ref AS reference, NULL AS fault))"
+    problems = "transform(problems, own -> struct(NULL AS reference, own AS fault))"
     # Exploding the outer way keeps Spark from computing the list a second time in order to skip empty ones.
-    rows = modules.select("*", F.explode_outer("refs").alias("reference")).where("reference IS NOT NULL")
-    columns = ["catalog_id", "fetched_at", *MENTION_FIELDS]
+    rows = (
+        modules.selectExpr("*", f"inline_outer(concat({mentions}, {problems}))")
+        .where("reference IS NOT NULL OR fault IS NOT NULL")
+        .select("*", "fault.*")
+        .withColumn("module_key", F.expr("if(problem IS NULL, NULL, module_key)"))
+    )
+    columns = [*PROBLEM_FIELDS, "fetched_at", *MENTION_FIELDS]
     return rows.select(*columns, "name", "fullname").distinct().select(*columns)
 
 

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawtrail.functions.dates import ISO_INSTANT
+from flawtrail.functions.ids import VULNERABILITY_IDS
 from flawtrail.functions.paths import last_segment
 from flawtrail.functions.text import SPACE_CLASS, computed_once, has_content, strip_space
 from flawtrail.operators.mining import matches_in
 from flawtrail.operators.skew import first_per_key, join_skewed
 from flawtrail.sources.patch_dumps import ENTRY_MARKER
+from flawtrail.storage import materialize
 
 PAGE_KEY = ["repo_path", "page_no"]
 HEADER_FIELDS = ["commit_hash", "committer_name", "author_date", "committer_date", "subject"]
@@ -28,15 +30,28 @@ _MARKER = re.escape(ENTRY_MARKER)
 _PLUS_LINE = rf"(?U)\n[{SPACE_CLASS}&&[^\n]]*+(\+[^\n]*)"
 _ENTRY_HEADER = rf'(?s)\A([0-9a-f]{{40}}),(.*?),({ISO_INSTANT}),({ISO_INSTANT}),"(.*)"\z'
 _SECTION_START = "\ndiff --git "
+_STRUCTURE_LINE = r"\n(diff --git |@@|(?:\+\+\+ b/|rename to )[^\n]*)"
 
 
 def _first_line(text: str) -> Column:
     return F.substring_index(text, "\n", 1)
 
 
+def _piece_texts() -> Column:
+    return F.split("log_text", _MARKER)
+
+
+def _entry_texts() -> Column:
+    return F.split(F.concat(F.lit("\n"), "log_text"), "\n" + _MARKER)
+
+
 def _pieces(pages: DataFrame) -> DataFrame:
-    """The non-blank pieces with their ``header``, their first plus line, and any ``reason`` to reject them."""
-    cut = pages.select(*PAGE_KEY, F.posexplode(F.split("log_text", _MARKER)).alias("piece_no", "piece"))
+    cut = pages.select(*PAGE_KEY, F.posexplode(_piece_texts()).alias("piece_no", "piece"))
+    return _judged(cut.where(has_content(F.col("piece"))))
+
+
+def _judged(cut: DataFrame) -> DataFrame:
+    """Pieces with their ``header``, their first plus line, and any ``reason`` to reject them."""
     first_lines = F.struct(
         strip_space(_first_line("piece")).alias("header"),
         strip_space(F.regexp_extract("piece", _PLUS_LINE, 1)).alias("file_line"),
@@ -48,8 +63,7 @@ def _pieces(pages: DataFrame) -> DataFrame:
              WHEN NOT (startswith(file_line, '+++') AND contains(file_line, ' ')) THEN 'no_file_header'
         END"""
     return (
-        cut.where(has_content(F.col("piece")))
-        .select("*", computed_once(first_lines).alias("first_lines"))
+        cut.select("*", computed_once(first_lines).alias("first_lines"))
         .selectExpr(*cut.columns, "first_lines.*", "split(first_lines.header, ',') AS parts")
         .withColumn("reason", F.expr(reason))
     )
@@ -57,16 +71,18 @@ def _pieces(pages: DataFrame) -> DataFrame:
 
 def rejected_pieces(pages: DataFrame) -> DataFrame:
     """The pieces that cannot be mined, each with its ``reason``, its ``header`` and its full text in ``piece``."""
-    rejected = _pieces(pages).where("reason IS NOT NULL")
-    return rejected.select(*PAGE_KEY, "piece_no", "reason", "header", "piece").distinct()
+    return _rejected(_pieces(pages))
+
+
+def _rejected(pieces: DataFrame) -> DataFrame:
+    return pieces.where("reason IS NOT NULL").select(*PAGE_KEY, "piece_no", "reason", "header", "piece").distinct()
 
 
-def piece_matches(pages: DataFrame) -> DataFrame:
+def _piece_matches(pieces: DataFrame) -> DataFrame:
     """One row per plus line and distinct upper-cased match in it, with the piece's header parts and first file."""
     position = ["page_no", "piece_no", "plus_line_no"]
     pieces = (
-        _pieces(pages)
-        .where("reason IS NULL")
+        pieces.where("reason IS NULL")
         .selectExpr(
             *PAGE_KEY,
             "piece_no",
@@ -85,9 +101,38 @@ def piece_matches(pages: DataFrame) -> DataFrame:
 
 
 def log_sightings(pages: DataFrame) -> DataFrame:
-    """``piece_matches`` with the name of the repository and the dates on which each file first appeared."""
+    """The matches in plus lines, with the name of the repository and the dates on which each file first appeared."""
+    return _sightings(_pieces(pages), _entries(pages))
+
+
+def sightings_and_rejects(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``log_sightings`` and ``rejected_pieces`` from one scan, which stores only the few lines that they depend on."""
+    readings = F.stack(F.lit(2), F.lit(True), _piece_texts(), F.lit(False), _entry_texts()).alias("is_piece", "texts")
+    cuts = (
+        pages.select(*PAGE_KEY, readings)
+        .selectExpr(*PAGE_KEY, "is_piece", "posexplode(texts) AS (number, text)")
+        .where(has_content(F.col("text")))
+        .selectExpr(*PAGE_KEY, "number", "if(is_piece, text, NULL) AS piece", "if(is_piece, NULL, text) AS entry")
+    )
+
+    def thinned(name: str, lines: Column) -> Column:
+        return F.concat(_first_line(name), F.lit("\n"), F.array_join(lines, "\n"))
+
+    plus_lines = F.regexp_extract_all("piece", F.lit(_PLUS_LINE), 1)
+    telling = F.filter(plus_lines, lambda line, index: (index == 0) | VULNERABILITY_IDS.may_occur_in(line))
+    piece = F.when(F.isnotnull("reason"), F.col("piece")).otherwise(thinned("piece", telling))
+    entry = thinned("entry", F.regexp_extract_all("entry", F.lit(_STRUCTURE_LINE), 1))
+    kept = materialize(_judged(cuts).select(*PAGE_KEY, "number", piece.alias("piece"), entry.alias("entry")))
+    pieces, entries = (
+        kept.where(F.isnotnull(name)).selectExpr(*PAGE_KEY, f"number AS {name}_no", name) for name in ("piece", "entry")
+    )
+    pieces = _judged(pieces)
+    return _sightings(pieces, _with_headers(entries)), _rejected(pieces)
+
+
+def _sightings(pieces: DataFrame, entries: DataFrame) -> DataFrame:
     dates = (
-        file_dates(pages)
+        _file_dates(entries)
         .where("fpath <> '/dev/null'")
         .selectExpr(
             "repo_path",
@@ -96,7 +141,7 @@ def log_sightings(pages: DataFrame) -> DataFrame:
             "committer_date AS file_committer_init_date",
         )
     )
-    return join_skewed(piece_matches(pages), dates, ["repo_path", "fpath"], "left").select(
+    return join_skewed(_piece_matches(pieces), dates, ["repo_path", "fpath"], "left").select(
         *HEADER_FIELDS,
         "fpath",
         "file_author_init_date",
@@ -107,9 +152,12 @@ def log_sightings(pages: DataFrame) -> DataFrame:
 
 
 def _entries(pages: DataFrame) -> DataFrame:
+    return _with_headers(pages.select(*PAGE_KEY, F.posexplode(_entry_texts()).alias("entry_no", "entry")))
+
+
+def _with_headers(entries: DataFrame) -> DataFrame:
     """The entries with a sound header: their position, typed header fields and whole text in ``entry``."""
-    cuts = F.split(F.concat(F.lit("\n"), "log_text"), "\n" + _MARKER)
-    entries = pages.select(*PAGE_KEY, F.posexplode(cuts).alias("entry_no", "entry")).where("entry_no > 0")
+    entries = entries.where("entry_no > 0")
     # One match yields all fields, separated by line feeds, which no line can hold.
     parts = F.split(F.regexp_replace(_first_line("entry"), _ENTRY_HEADER, "$1\n$2\n$3\n$4\n$5"), "\n")
     fields = [
@@ -130,14 +178,12 @@ def log_commits(pages: DataFrame) -> DataFrame:
     return _entries(pages).select(*PAGE_KEY, "entry_no", *HEADER_FIELDS, files).distinct()
 
 
-def _sections(pages: DataFrame) -> DataFrame:
+def _sections(entries: DataFrame) -> DataFrame:
     """Entries cut at each ``diff --git`` line, with the ``fpath`` that a section writes to and its ``hunks``.
 
     Section 0 is the text before the first file; like a deletion or a pure rename, it has no ``fpath``.
     """
-    sections = _entries(pages).select(
-        "*", F.posexplode(F.split("entry", _SECTION_START)).alias("section_no", "section")
-    )
+    sections = entries.select("*", F.posexplode(F.split("entry", _SECTION_START)).alias("section_no", "section"))
     head = F.substring_index("section", "\n@@", 1)
     target = F.get(F.regexp_extract_all(head, F.lit(r"(?md)\n\+\+\+ b/(.*?)\t?$"), 1), 0)
     hunks = F.get(F.split("section", "\n@@", 2), 1)
@@ -147,7 +193,7 @@ def _sections(pages: DataFrame) -> DataFrame:
 def file_occurrences(pages: DataFrame) -> DataFrame:
     """Every match in an added line, with the entry's header and the file that gained it; repeats included."""
     added = F.explode(F.regexp_extract_all("hunks", F.lit(r"\n(\+[^\n]*)"), 1)).alias("text")
-    return matches_in(_sections(pages).where("fpath IS NOT NULL").select("*", added))
+    return matches_in(_sections(_entries(pages)).where("fpath IS NOT NULL").select("*", added))
 
 
 def file_mentions(pages: DataFrame) -> DataFrame:
@@ -157,10 +203,14 @@ def file_mentions(pages: DataFrame) -> DataFrame:
 
 def file_dates(pages: DataFrame) -> DataFrame:
     """The oldest entry that writes to, or renames to, each path. A log lists the newest commit first."""
+    return _file_dates(_entries(pages))
+
+
+def _file_dates(entries: DataFrame) -> DataFrame:
     renamed = F.regexp_extract_all("section", F.lit(r"\nrename to ([^\n]*)"), 1)
     commit = ["commit_hash", "author_date", "committer_date"]
     touches = (
-        _sections(pages)
+        _sections(entries)
         .select(*PAGE_KEY, "entry_no", *commit, F.explode(F.concat(F.array("fpath"), renamed)).alias("fpath"))
         .where("fpath IS NOT NULL")
     )
