@@ -7,7 +7,7 @@ from flawtrail import storage
 from flawtrail.functions.paths import folder_name, id_shard
 from flawtrail.operators.mining import MENTION_KEY
 from flawtrail.operators.skew import join_skewed
-from flawtrail.sinks.exports import PLAIN_LOCAL_FILES, ROWS_PER_FILE, writing_tasks
+from flawtrail.sinks.exports import ROWS_PER_FILE, writing_tasks
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.schemas import SHARDED_MENTIONS
 
@@ -36,7 +36,7 @@ def write_shards(mentions: DataFrame, output_dir: str, rows_per_file: int = ROWS
     salt = F.pmod(F.xxhash64(*MENTION_KEY), F.col("files"))
     spread = join_skewed(placed, files, ["shard"]).repartition(writing_tasks(placed), "shard", salt).drop("files")
     with OutputFolder(spark, output_dir).new_run() as run:
-        spread.write.options(**PLAIN_LOCAL_FILES).partitionBy("family", "folder").json(run.path("shards"))
+        spread.write.options(**storage.PLAIN_LOCAL_FILES).partitionBy("family", "folder").json(run.path("shards"))
     return spark.read.schema(SHARDED_MENTIONS).json(run.path("shards"), recursiveFileLookup=True)
 
 

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flawtrail.functions.paths import folder_name
+from flawtrail.storage import PLAIN_LOCAL_FILES
 
 Order = Sequence[Column | str]
 
 ROWS_PER_FILE = 1_000_000
-# On a local disk Hadoop would put a hidden checksum file beside every part. Other file systems ignore this.
-PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 _MIN_ROWS_PER_TASK = 500
 _NAME = "name"

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from flawtrail.operators.history import SIGHTING_IDENTITY, sighting_changes
 from flawtrail.operators.mining import COMMIT_KEY
 from flawtrail.operators.skew import broadcast_if_small, join_skewed
-from flawtrail.sinks.exports import PLAIN_LOCAL_FILES
 from flawtrail.sinks.output_folder import ADDITION, FOLD_AFTER, REPLACEMENT, OutputFolder, Run
 from flawtrail.sources.schemas import SIGHTINGS
-from flawtrail.storage import empty_table, materialize
+from flawtrail.storage import PLAIN_LOCAL_FILES, empty_table, materialize
 
 # Part of the layout on disk: a history must be read with the number that it was written with.
 BUCKETS = 32

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# On a local disk Hadoop would put a hidden checksum file beside every part. Other file systems ignore this.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
 
@@ -95,7 +97,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet to a path that does not exist yet, and return the written table."""
-    rows.write.parquet(path)
+    rows.write.options(**PLAIN_LOCAL_FILES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
