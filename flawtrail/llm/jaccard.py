@@ -27,7 +27,7 @@ from flawtrail.graph.components import connected_components, with_root
 from flawtrail.llm.batches import byte_slices, map_slices, rows_in
 from flawtrail.llm.frames import KEY, keyed_texts, match_documents, store
 from flawtrail.llm.shingles import RarityOrder, Shingles, overlap, rarity_order
-from flawtrail.operators.skew import join_skewed
+from flawtrail.operators.skew import broadcast_if_small, join_skewed
 
 TILE_NODES = 256
 BITMAP_BITS = 1024
@@ -57,16 +57,14 @@ class JaccardJoin:
         self._docs, self._columns = docs, (id_column, text_column)
         self._shingle_words, self._tile_nodes = shingle_words, tile_nodes
         self._threshold = Fraction(threshold).limit_denominator(10**6)
-        texts = keyed_texts(docs, id_column, text_column)
-        sets = self._summaries(texts)
+        self._texts = keyed_texts(docs, id_column, text_column)
+        sets = self._summaries()
         nodes = sets.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"))
         members = join_skewed(sets.drop("prefix", "bitmap"), nodes, ["digest"], "left")
         self._members = store(members.select("doc_id", *KEY, "size", "row", F.coalesce("node", "row").alias("node")))
-        self._bitmaps = sets.select(F.col("row").alias("node"), "bitmap")
-        leaders = self._members.where("row = node")
-        self._postings = self._shared_prefixes(sets.join(leaders.select("row", "node"), "row"))
-        involved = leaders.join(self._postings.select("node").distinct(), "node").select(*KEY, "node")
-        self._texts = store(texts.join(involved, KEY).select("node", "text"))
+        self._sets = sets.withColumnRenamed("row", "node")
+        copies = self._members.where("row <> node").select(F.col("row").alias("node"))
+        self._postings = self._shared_prefixes(self._sets.join(broadcast_if_small(copies), "node", "left_anti"))
 
     def classes(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
@@ -111,11 +109,11 @@ class JaccardJoin:
         firsts = members.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min(place).alias("first"))
         return join_skewed(members, firsts, ["root"]).withColumn("is_first", place == F.col("first"))
 
-    def _summaries(self, texts: DataFrame) -> DataFrame:
-        order = rarity_order(texts, self._shingle_words)
+    def _summaries(self) -> DataFrame:
+        order = rarity_order(self._texts, self._shingle_words)
         kernel = partial(_summarize, shingle_words=self._shingle_words, threshold=self._threshold, order=order)
         schema = "doc_id long, doc long, version int, size long, digest binary, bitmap array<long>, prefix array<long>"
-        return store(map_slices(texts, kernel, schema).withColumn("row", F.monotonically_increasing_id()))
+        return store(map_slices(self._texts, kernel, schema).withColumn("row", F.monotonically_increasing_id()))
 
     def _is_enough(self, shared: Column, both_sizes: Column) -> Column:
         """Whether sets whose sizes add up to ``both_sizes`` reach the threshold with this many shared shingles."""
@@ -140,9 +138,9 @@ class JaccardJoin:
             .agg(F.max(F.struct("holders", "centre")).alias("best"))
             .select("node", "size", "best.*")
         )
-        sizes = self._members.select(F.col("row").alias("node"), "size")
-        others = self._bitmaps.join(sizes, "node").toDF("centre", "other_bitmap", "other_size")
-        passed = choices.join(self._bitmaps, "node").join(others, "centre").where(self._bitmaps_allow())
+        others = self._sets.selectExpr("node AS centre", "bitmap AS other_bitmap", "size AS other_size")
+        pairs = choices.join(self._sets.select("node", "bitmap"), "node").join(others, "centre")
+        passed = pairs.where(self._bitmaps_allow())
         tile = F.xxhash64("centre", F.pmod(F.xxhash64("node"), self._blocks("holders")))
         return passed.select(tile.alias("tile"), _end("node", "node", "left"), _end("centre", "centre", "right"))
 
@@ -160,7 +158,7 @@ class JaccardJoin:
             .where("outsiders > 0")
         )
         rows = store(join_skewed(placed.select("bucket", "node", "root", "size", "rest"), mixed, ["bucket"]))
-        rows = rows.join(self._bitmaps, "node")
+        rows = rows.join(self._sets.select("node", "bitmap"), "node")
 
         def dealt(side: DataFrame, own: str, across: str) -> DataFrame:
             """Put each row in one block of its own side, and copy it to every block of the other."""
@@ -169,7 +167,8 @@ class JaccardJoin:
             tile = F.xxhash64("bucket", "outsiders", "everyone").alias("tile")
             return side.select(tile, "node", "root", "size", "rest", "bitmap", F.expr("root = major AS is_major"))
 
-        probes, others = dealt(rows.where("root <> major"), "outsiders", "everyone"), dealt(rows, "everyone", "outsiders")
+        probes = dealt(rows.where("root <> major"), "outsiders", "everyone")
+        others = dealt(rows, "everyone", "outsiders")
         others = others.toDF(*(f"other_{name}" for name in others.columns))
         meet = F.expr("tile = other_tile AND root <> other_root AND (other_is_major OR node < other_node)")
         in_reach = self._is_enough(F.least("rest", "other_rest"), F.col("size") + F.col("other_size"))
@@ -191,12 +190,14 @@ class JaccardJoin:
     def _verified(self, candidates: DataFrame, every: bool = False) -> DataFrame:
         """The candidates that really link: ``every`` one, or only enough of each tile's to connect the same nodes."""
         ends = "stack(2, greatest(left, right), least(left, right).node, least(left, right), NULL) AS (own, partner)"
-        wanted = (
+        wanted = store(
             candidates.selectExpr("tile", ends)
             .groupBy("tile", "own.node", "own.root")
             .agg(F.collect_list("partner").alias("partners"))
+            .join(self._sets.select("node", *KEY), "node")
         )
-        tiles = wanted.join(self._texts, "node").repartition("tile").sortWithinPartitions("tile", "node")
+        texts = self._texts.join(broadcast_if_small(wanted.select(KEY)), KEY, "left_semi")
+        tiles = wanted.join(texts, KEY).drop("doc_id", *KEY).repartition("tile").sortWithinPartitions("tile", "node")
         kernel = partial(_intersect, shingle_words=self._shingle_words, threshold=self._threshold, every=every)
         return store(tiles.mapInArrow(kernel, ", ".join(f"{name} long" for name in _LINK_COLUMNS)))
 
