@@ -229,6 +229,15 @@ def _awkward_commits(rng: random.Random) -> list[dict]:
     return rng.sample(rows, len(rows)) + rng.choices(rows, k=25)
 
 
+def _awkward_code_commits(rng: random.Random) -> list[dict]:
+    """A tangled history in which a few lines are added and deleted over and over."""
+    rows = _random_history(rng, 600, 60, [])
+    for row in rows:
+        row["modifications"] = [change(rng.choice(["a.c", None]), *rng.sample([[], ["x", None], ["x", "y", "x"]], 2))]
+        row["tags"] = rng.choice([None, [], [None, f"v{row['commit_seq']}.{row['hash']}"]])
+    return rows + rows[:5]
+
+
 def _awkward_refs(rng: random.Random, commits: list[dict]) -> list[dict]:
     refs = [ref("branch", "lonely", sha("gone"), 77)]
     names = ["v1.0", "v1.0-rc1", "v2", "v10", "V3", "vNext"]
@@ -348,4 +357,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {**row, "is_security_fix": rng.choice([True, False, None]), "labelled_at": day(rng.randrange(3))}
             for row in rng.choices(commits, k=300)
         ],
+        "code_commits": _awkward_code_commits(rng),
     }

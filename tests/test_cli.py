@@ -8,7 +8,7 @@ from flawtrail.cli import main
 from flawtrail.plans.catalog import all_queries
 from flawtrail.sinks.output_folder import OutputFolder
 from tests.compare import rows_of
-from tests.made_up import arrow_table, commit, repo
+from tests.made_up import arrow_table, commit, module, ref, repo
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -42,3 +42,28 @@ def test_old_history_is_converted_updated_and_rolled_up(spark, tmp_path):
     assert rows_of(published.read_table("rollup"), "reference", "hash") == [("BID-2", "new"), ("CVE-2020-1", "old")]
     assert published.read_table("commit_mentions").count() == 2
     assert spark.read.parquet(f"{tmp_path}/live/table").count() == 2
+
+
+def test_an_installation_is_taken_over_and_its_exports_are_located(spark, tmp_path, out, capsys):
+    data, old, fetched = tmp_path / "data", tmp_path / "old", tmp_path / "fetched"
+    for folder in (data, old, fetched):
+        folder.mkdir()
+    commits = [commit("marked", 0, "BID-1"), commit("new", 5, "CVE-2020-1", parents=["marked"])]
+    for name, rows in {"repos": [repo(1)], "commits": commits, "git_refs": [ref("tag", "last_run", "marked")]}.items():
+        pq.write_table(arrow_table(name, rows), data / f"{name}.parquet")
+    (old / "vul_sightings_1.json").write_text(json.dumps({"hash": "old", "reference": "BID-9"}))
+    (fetched / "modules.json").write_text(json.dumps({"a": module("CVE-2020-2", mod_time="2022-01-06 00:00:00 +0000")}))
+
+    for _ in range(2):
+        main(f"convert catalogs {fetched} --data {data}".split())
+    for command in (f"restore {old}", "seed update", "update", "digest --as-of 2022-01-07 --days 1"):
+        main(f"{command} --data {data} --output {out.root}".split())
+    digest = rows_of(out.read_table("cve_digest"), "reference", "recent_commits", "recent_modules")
+    assert digest == [("CVE-2020-1", 1, 0), ("CVE-2020-2", 0, 1)]
+    assert OutputFolder(spark, str(data)).read_table("module_catalogs").count() == 1
+
+    capsys.readouterr()
+    main(f"locate json --output {out.root}".split())
+    assert rows_of(spark.read.json(capsys.readouterr().out.split()), "hash") == [("new",), ("old",)]
+    main(f"locate obsolete --output {out.root}".split())
+    assert f"{out.root}/run-00000001/history_json/name=vul_sightings_1" in capsys.readouterr().out.split()
