@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
@@ -26,6 +27,23 @@ def byte_slices(values: pa.Array) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(values)])
 
 
+def map_batches(rows: DataFrame, task: Callable[[Iterable[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` with small batches, in workers that give their free memory back when a task ends.
+
+    Each batch is held several times outside the heap, so its default of 64 MB is lowered unless the session sets one.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_BYTES_SETTING, None) is None:
+        conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_slices(rows: DataFrame, kernel: Kernel, schema: str, sized_by: str = "text") -> DataFrame:
     """Apply ``kernel`` to slices of bounded size, so that a task's memory does not depend on the size of batches.
 
@@ -40,7 +58,7 @@ def map_slices(rows: DataFrame, kernel: Kernel, schema: str, sized_by: str = "te
                     columns = output if isinstance(output, Mapping) else dict(zip(arrow_schema.names, zip(*output)))
                     yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def rows_in(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:

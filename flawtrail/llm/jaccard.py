@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from flawtrail.graph.components import connected_components, with_root
-from flawtrail.llm.batches import byte_slices, map_slices, rows_in
+from flawtrail.llm.batches import byte_slices, map_batches, map_slices, rows_in
 from flawtrail.llm.frames import KEY, keyed_texts, match_documents, store
 from flawtrail.llm.shingles import RarityOrder, Shingles, overlap, rarity_order
 from flawtrail.operators.skew import broadcast_if_small, join_skewed
@@ -199,7 +199,7 @@ class JaccardJoin:
         texts = self._texts.join(broadcast_if_small(wanted.select(KEY)), KEY, "left_semi")
         tiles = wanted.join(texts, KEY).drop("doc_id", *KEY).repartition("tile").sortWithinPartitions("tile", "node")
         kernel = partial(_intersect, shingle_words=self._shingle_words, threshold=self._threshold, every=every)
-        return store(tiles.mapInArrow(kernel, ", ".join(f"{name} long" for name in _LINK_COLUMNS)))
+        return store(map_batches(tiles, kernel, ", ".join(f"{name} long" for name in _LINK_COLUMNS)))
 
 
 def _end(node: str, root: str, name: str) -> Column:

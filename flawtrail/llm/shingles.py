@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from flawtrail.llm.batches import Words, byte_slices, offsets_of, rows_in
+from flawtrail.llm.batches import Words, byte_slices, map_batches, offsets_of, rows_in
 
 # Words and shingles are each counted in this many hashed counters, whatever the size of the corpus.
 COUNTERS = 1 << 18
@@ -72,7 +72,7 @@ def rarity_order(texts: DataFrame, size: int) -> RarityOrder:
         yield _counter_batch(totals)
 
     schema = "block int, counts binary"
-    summed = texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+    summed = map_batches(map_batches(texts.select("text"), count, schema).repartition("block"), add, schema)
     counters = np.zeros((_BLOCKS, 2 * COUNTERS // _BLOCKS), np.int64)
     for block, counts in summed.collect():
         counters[block] = np.frombuffer(counts, np.int64)
