@@ -40,8 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, its ids as 32-bit integers and a digest of what they decode to. A null text has no tokens."""
-    vocabulary = standard_vocabulary()
-    return bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.round_trip(docs, standard_vocabulary()).selectExpr(
         "doc_id", "length(packed_ids) DIV 4 AS n_tokens", "packed_ids", "sha2(text, 256) AS decoded_sha256"
     )
 

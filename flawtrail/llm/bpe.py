@@ -23,11 +23,13 @@ from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from flawtrail.llm.batches import cut_bytes, flat_bytes, map_slices, offsets_of, ranges, run_starts, struct_fields
 from flawtrail.llm.frames import KEY, keyed_texts, store
+from flawtrail.operators.skew import broadcast_if_small
 
 CHUNK_BYTES = 512
 # A task remembers the tokens of this many words, then starts afresh.
 REMEMBERED_WORDS = 300_000
 _WINDOW_BYTES = 16
+_DECODED = "doc_id long, text string, packed_ids binary"
 _BYTE_HASHES = np.array([xxh32_intdigest(bytes([value])) for value in range(256)], np.uint32)
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 # The last byte but one of every white-space character beyond ASCII.
@@ -118,14 +120,46 @@ def encode_documents(
     and broken UTF-8 is read as U+FFFD. Null ids and repeated rows are encoded like any other row. ``chunk_bytes`` is
     the mean size of a chunk, and does not affect the tokens.
     """
+    prepared = _with_shared_tokens(docs, vocabulary, chunk_bytes, id_column, text_column)
+    schema = "doc_id long, ids array<int>, reused_bytes long"
+    return map_slices(prepared, partial(_assemble, vocabulary=vocabulary), schema, sized_by="size")
+
+
+def decode_documents(
+    encoded: DataFrame, vocabulary: ByteBpe, id_column: str = "doc_id", ids_column: str = "ids"
+) -> DataFrame:
+    """One row per input row: ``doc_id``, the ``text`` of its ids with special tokens, and ``packed_ids``.
+
+    ``packed_ids`` holds the ids as little-endian 32-bit integers, the form that training loaders map into memory.
+    A null list is empty, and null ids are skipped.
+    """
+    rows = encoded.select(F.col(id_column).cast("long").alias("doc_id"), F.col(ids_column).alias("ids"))
+    return map_slices(rows, partial(_decode, vocabulary=vocabulary), _DECODED, sized_by="ids")
+
+
+def round_trip(
+    docs: DataFrame,
+    vocabulary: ByteBpe,
+    chunk_bytes: int = CHUNK_BYTES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python worker per task instead of two."""
+    prepared = _with_shared_tokens(docs, vocabulary, chunk_bytes, id_column, text_column)
+    return map_slices(prepared, lambda batch: _decode(_assemble(batch, vocabulary), vocabulary), _DECODED, "size")
+
+
+def _with_shared_tokens(
+    docs: DataFrame, vocabulary: ByteBpe, chunk_bytes: int, id_column: str, text_column: str
+) -> DataFrame:
+    """Every row's compressed text, with the places and tokens of its chunks that can be ``reused``."""
     valid = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(text_column).alias("text"))
     texts = keyed_texts(valid, "id", "text")
     place = "doc long, version int"
     cut = partial(_chunks, chunk_bytes=chunk_bytes)
     chunks = store(map_slices(texts.drop("doc_id"), cut, f"{place}, chunk binary, start int, length int"))
-    packed = map_slices(texts, _compress, f"doc_id long, {place}, text binary, size int")
 
-    first_places = (
+    first_places = store(
         chunks.groupBy("chunk")
         .agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "length")).alias("first"))
         .where("copies > 1")
@@ -134,33 +168,12 @@ def encode_documents(
         .agg(F.collect_list(F.struct("chunk", "start", "length")).alias("wanted"))
     )
     encode_shared = partial(_encode_shared, vocabulary=vocabulary)
-    owners = packed.join(store(first_places), KEY)
-    shared = store(map_slices(owners, encode_shared, "chunk binary, ids binary", sized_by="size"))
+    owners = texts.join(broadcast_if_small(first_places.select(KEY)), KEY, "left_semi").join(first_places, KEY)
+    shared = store(map_slices(owners, encode_shared, "chunk binary, ids binary"))
     reused = chunks.join(shared, "chunk").groupBy(*KEY)
     reused = reused.agg(F.sort_array(F.collect_list(F.struct("start", "length", "ids"))).alias("reused"))
-    assemble, schema = partial(_assemble, vocabulary=vocabulary), "doc_id long, ids array<int>, reused_bytes long"
-    return map_slices(packed.join(reused, KEY, "left"), assemble, schema, sized_by="size")
-
-
-def decode_documents(
-    encoded: DataFrame, vocabulary: ByteBpe, id_column: str = "doc_id", ids_column: str = "ids"
-) -> DataFrame:
-    """One row per input row: ``doc_id``, the ``text`` of its ids with special tokens, and ``packed_ids``.
-
-    ``packed_ids`` holds the ids as little-endian 32-bit integers, the form that training loaders map into memory.
-    A null list is empty, and null ids are skipped.
-    """
-
-    def decode(batch: pa.RecordBatch) -> dict:
-        ids = batch["ids"].flatten()
-        lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-        bounds = offsets_of(ids.is_valid().to_numpy(zero_copy_only=False))[offsets_of(lengths)]
-        ids = ids.drop_null().to_numpy()
-        packed = cut_bytes(ids.astype("<u4").view(np.uint8), 4 * bounds)
-        return {"doc_id": batch["doc_id"], "text": vocabulary.decode(ids, bounds), "packed_ids": packed}
-
-    rows = encoded.select(F.col(id_column).cast("long").alias("doc_id"), F.col(ids_column).alias("ids"))
-    return map_slices(rows, decode, "doc_id long, text string, packed_ids binary", sized_by="ids")
+    packed = map_slices(texts, _compress, f"doc_id long, {place}, text binary, size int")
+    return packed.join(reused, KEY, "left")
 
 
 def _fixed_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -209,7 +222,7 @@ def _pieces(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
 
 
 def _encode_shared(batch: pa.RecordBatch, vocabulary: ByteBpe) -> dict:
-    data, bounds = _decompress(batch["text"])
+    data, bounds = flat_bytes(batch["text"])
     rows, starts, lengths = struct_fields(batch["wanted"], "start", "length")
     ids = vocabulary.encode(_pieces(data, bounds[rows] + starts, lengths))
     return {"chunk": batch["wanted"].flatten().field("chunk"), "ids": vocabulary.pack(ids, offsets_of(lengths))}
@@ -246,3 +259,12 @@ def _repair(ids: np.ndarray, joins: np.ndarray, data: np.ndarray, bounds: np.nda
     places = first - offsets_of(last - first)[:-1]
     counts = np.diff(vocabulary.token_bounds(mended, offsets_of(ends - starts)))
     return np.insert(np.delete(ids, ranges(first, last - first)), np.repeat(places, counts), mended)
+
+
+def _decode(encoded: pa.RecordBatch | dict, vocabulary: ByteBpe) -> dict:
+    ids = encoded["ids"].flatten()
+    lengths = pc.list_value_length(encoded["ids"]).fill_null(0).to_numpy()
+    bounds = offsets_of(ids.is_valid().to_numpy(zero_copy_only=False))[offsets_of(lengths)]
+    ids = ids.drop_null().to_numpy()
+    packed = cut_bytes(ids.astype("<u4").view(np.uint8), 4 * bounds)
+    return {"doc_id": encoded["doc_id"], "text": vocabulary.decode(ids, bounds), "packed_ids": packed}

@@ -68,9 +68,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).selectExpr(
+    return bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), standard_vocabulary()).selectExpr(
         "doc_id",
         "length(packed_ids) DIV 4 AS n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",
