@@ -31,6 +31,7 @@ from flawtrail.operators.skew import broadcast_if_small, join_skewed
 
 TILE_NODES = 256
 BITMAP_BITS = 1024
+_NARROWEST_BAND = 1.05
 _LINK_COLUMNS = ["left", "right", "n_shared", "n_union"]
 _LINKS_PER_BATCH = 10_000
 
@@ -146,9 +147,7 @@ class JaccardJoin:
 
     def _tile_candidates(self, postings: DataFrame) -> DataFrame:
         """The pairs from different components that no bound rules out, each in one of the tiles that proposed it."""
-        largest_partner = f"size * {self._threshold.denominator} DIV {self._threshold.numerator}"
-        bands = F.expr(f"explode(sequence(length(bin(size)), length(bin({largest_partner}))))")
-        placed = postings.withColumn("band", bands).withColumn("bucket", F.xxhash64("token", "band"))
+        placed = postings.withColumn("band", F.explode(self._bands())).withColumn("bucket", F.xxhash64("token", "band"))
         mixed = (
             placed.groupBy("bucket", "root")
             .count()
@@ -179,6 +178,16 @@ class JaccardJoin:
             .agg(F.min("tile").alias("tile"))
         )
 
+    def _bands(self) -> Column:
+        """The size bands from a node's own to that of the largest set that the ``rest`` of its shingles could match.
+
+        Two nodes meet in the band of the larger. A band is as wide as linked sets can differ in size.
+        """
+        numerator, denominator = self._threshold.as_integer_ratio()
+        largest_partner = F.expr(f"greatest(size, rest * {numerator + denominator} DIV {numerator} - size)")
+        ratio = max(denominator / numerator, _NARROWEST_BAND)
+        return F.sequence(F.floor(F.log(ratio, "size")), F.floor(F.log(ratio, largest_partner)))
+
     def _blocks(self, count: str) -> Column:
         return F.ceil(F.col(count) / self._tile_nodes)
 
