@@ -3,8 +3,9 @@
 Equal sets are folded into one *node*. Two similar sets share one of their rarest shingles and have similar sizes, so
 nodes meet in buckets of (rare shingle, size band), which are cut into tiles of bounded size. Each node carries a
 bitmap in which every shingle flips one bit. Bitmaps differ in no more bits than their sets differ in shingles (Sandes
-et al. 2020), so a bit count bounds the overlap from above. Only the pairs that pass have their sorted arrays
-intersected, and a text travels once per tile rather than once per pair.
+et al. 2020), so a bit count bounds the overlap from above. Long texts saturate that bitmap, so their pairs are bounded
+again by one whose width grows with the set. Only the pairs that pass have their sorted arrays intersected, and a text
+travels once per tile rather than once per pair.
 
 Classes do not need every link. Each node is first tried against one central neighbour, which connects a large group
 of near copies in linear time; the tiles then hold only pairs that are not connected yet.
@@ -32,6 +33,10 @@ from flawtrail.operators.skew import broadcast_if_small, join_skewed
 TILE_NODES = 256
 BITMAP_BITS = 1024
 _NARROWEST_BAND = 1.05
+_SUMMARY = (
+    "doc_id long, doc long, version int, size long, digest binary, "
+    "bitmap array<long>, wide_bitmap array<long>, prefix array<long>"
+)
 _LINK_COLUMNS = ["left", "right", "n_shared", "n_union"]
 _LINKS_PER_BATCH = 10_000
 
@@ -61,7 +66,7 @@ class JaccardJoin:
         self._texts = keyed_texts(docs, id_column, text_column)
         sets = self._summaries()
         nodes = sets.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"))
-        members = join_skewed(sets.drop("prefix", "bitmap"), nodes, ["digest"], "left")
+        members = join_skewed(sets, nodes, ["digest"], "left")
         self._members = store(members.select("doc_id", *KEY, "size", "row", F.coalesce("node", "row").alias("node")))
         self._sets = sets.withColumnRenamed("row", "node")
         copies = self._members.where("row <> node").select(F.col("row").alias("node"))
@@ -113,8 +118,7 @@ class JaccardJoin:
     def _summaries(self) -> DataFrame:
         order = rarity_order(self._texts, self._shingle_words)
         kernel = partial(_summarize, shingle_words=self._shingle_words, threshold=self._threshold, order=order)
-        schema = "doc_id long, doc long, version int, size long, digest binary, bitmap array<long>, prefix array<long>"
-        return store(map_slices(self._texts, kernel, schema).withColumn("row", F.monotonically_increasing_id()))
+        return store(map_slices(self._texts, kernel, _SUMMARY).withColumn("row", F.monotonically_increasing_id()))
 
     def _is_enough(self, shared: Column, both_sizes: Column) -> Column:
         """Whether sets whose sizes add up to ``both_sizes`` reach the threshold with this many shared shingles."""
@@ -172,12 +176,36 @@ class JaccardJoin:
         meet = F.expr("tile = other_tile AND root <> other_root AND (other_is_major OR node < other_node)")
         in_reach = self._is_enough(F.least("rest", "other_rest"), F.col("size") + F.col("other_size"))
         ends = _end("node", "root", "left"), _end("other_node", "other_root", "right")
-        return (
+        return self._passing_wide_bitmaps(
             probes.join(others, meet & in_reach & self._bitmaps_allow())
             .groupBy(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
             .agg(F.min("tile").alias("tile"))
         )
 
+    def _passing_wide_bitmaps(self, candidates: DataFrame) -> DataFrame:
+        """The candidates, less the pairs of large sets whose wide bitmaps differ in too many bits.
+
+        Widths are powers of two, so folding both bitmaps onto the narrower width by XOR leaves their difference.
+        """
+        large = self._sets.where("wide_bitmap IS NOT NULL").select("node", F.struct("size", "wide_bitmap"))
+        pairs = candidates
+        for side in ("left", "right"):
+            pairs = pairs.withColumn("node", F.col(f"{side}.node"))
+            pairs = join_skewed(pairs, large.toDF("node", f"{side}_set"), ["node"], "left")
+        left, right = F.col("left_set.wide_bitmap"), F.col("right_set.wide_bitmap")
+        width, zero = F.least(F.size(left), F.size(right)), F.lit(0).cast("long")
+
+        def folded(bitmap: Column, word: Column) -> Column:
+            places = F.sequence(word, F.size(bitmap) - 1, width)
+            return F.aggregate(places, zero, lambda bits, place: bits.bitwiseXOR(bitmap[place]))
+
+        def add_word(total: Column, word: Column) -> Column:
+            return total + F.bit_count(folded(left, word).bitwiseXOR(folded(right, word)))
+
+        differing = F.aggregate(F.sequence(F.lit(0), width - 1), zero, add_word)
+        allowed = self._difference_allows(differing, F.col("left_set.size") + F.col("right_set.size"))
+        return pairs.where(F.when(left.isNull() | right.isNull(), True).otherwise(allowed)).select(candidates.columns)
+
     def _bands(self) -> Column:
         """The size bands from a node's own to that of the largest set that the ``rest`` of its shingles could match.
 
@@ -193,8 +221,11 @@ class JaccardJoin:
 
     def _bitmaps_allow(self) -> Column:
         words = (F.expr(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])") for word in range(BITMAP_BITS // 64))
-        both_sizes = F.col("size") + F.col("other_size")
-        return self._is_enough(F.shiftright(both_sizes - reduce(add, words), 1), both_sizes)
+        return self._difference_allows(reduce(add, words), F.col("size") + F.col("other_size"))
+
+    def _difference_allows(self, differing: Column, both_sizes: Column) -> Column:
+        """Whether two sets can reach the threshold if at least this many shingles are in only one of them."""
+        return self._is_enough(F.shiftright(both_sizes - differing, 1), both_sizes)
 
     def _verified(self, candidates: DataFrame, every: bool = False) -> DataFrame:
         """The candidates that really link: ``every`` one, or only enough of each tile's to connect the same nodes."""
@@ -226,10 +257,22 @@ def _summarize(batch: pa.RecordBatch, shingle_words: int, threshold: Fraction, o
         "size": sizes,
         "digest": [xxh3_128_digest(own) for own in sets],
         "bitmap": pa.FixedSizeListArray.from_arrays(np.packbits(flipped).view(np.int64), BITMAP_BITS // 64),
+        "wide_bitmap": _wide_bitmaps(sets, threshold),
         "prefix": [own[: len(own) - ceil(len(own) * threshold) + 1] for own in sets],
     }
 
 
+def _wide_bitmaps(sets: list[np.ndarray], threshold: Fraction) -> list[np.ndarray | None]:
+    """Bitmaps with four bits for each shingle in which linked sets may differ; None where the usual one has as many."""
+    bits_per_shingle = float(8 * (1 - threshold) / (1 + threshold))
+
+    def bitmap(own: np.ndarray) -> np.ndarray:
+        width = 1 << int(len(own) * bits_per_shingle).bit_length()
+        return np.packbits(np.bincount(own & (width - 1), minlength=width).astype(np.uint8) & 1).view(np.int64)
+
+    return [bitmap(own) if len(own) * bits_per_shingle > BITMAP_BITS else None for own in sets]
+
+
 def _intersect(
     batches: Iterable[pa.RecordBatch], shingle_words: int, threshold: Fraction, every: bool
 ) -> Iterator[pa.RecordBatch]:

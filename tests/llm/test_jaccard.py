@@ -62,15 +62,38 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert sorted(rows_of(kept, "doc_id", "text"), key=repr) == sorted(rows[3:], key=repr)
 
 
-def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
-    random = Random(0)
-    base, compared, verified = prose(random, 300), [], JaccardJoin._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs that each step hands to the exact intersection."""
+    counts, verified = [], JaccardJoin._verified
 
     def counting(self, candidates, every=False):
-        compared.append(candidates.count())
+        counts.append(candidates.count())
         return verified(self, candidates, every)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    return counts
+
+
+def test_long_texts_are_compared_only_if_they_may_link(spark, compared):
+    def words(name: str, count: int) -> list[str]:
+        return [f"{name}{number}" for number in range(count)]
+
+    # Each pair is exactly at the threshold, and its two sets get bitmaps of different widths.
+    sizes = {"a": (1000, 1250), "b": (2000, 2500), "c": (8000, 10_000)}
+    groups = [words(name, size + 4) for name, pair in sizes.items() for size in pair]
+    # These share their rarest third and little else.
+    groups += [words("rare", 3000) + prose(Random(seed), 6000, vocabulary=50) for seed in range(5)]
+    texts = [*map(" ".join, groups)]
+
+    _, links = plain_join(texts, 5, "0.8")
+    assert rows_of(JaccardJoin(documents(spark, [*enumerate(texts)])).links()) == links
+    assert compared == [len(links)] == [len(sizes)]
+
+
+def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, compared):
+    random = Random(0)
+    base = prose(random, 300)
     rows = [(number, " ".join([*edited(random, base, 2), f"copy{number}"])) for number in range(1000)]
     assert set(rows_of(JaccardJoin(documents(spark, rows)).classes(), "component_id")) == {(0,)}
     assert sum(compared) < 2 * len(rows)
