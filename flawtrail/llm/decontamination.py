@@ -1,21 +1,22 @@
-"""Find benchmark items inside documents with SimHash, in Spark expressions only.
+"""Find benchmark items inside documents, in Spark expressions only.
 
-A document is read through windows as long as the items. Each window gets a 64-bit SimHash of its words (Charikar
-2002), and multi-index hashing (Norouzi et al. 2012) finds every item within the Hamming radius: fingerprints are cut
-into blocks, and if two differ in at most ``radius`` bits, one block differs in at most ``radius // blocks``. The exact
-weighted Jaccard similarity of their shingles then decides; a shingle weighs as much as it has characters.
+A document is read through windows as long as the items. The exact weighted Jaccard similarity of their shingles
+decides; a shingle weighs as much as it has characters. A window can only pass that test if enough of its shingles occur
+in the benchmark at all, and only with an item of whose rarer shingles it holds one. All other windows and pairs are
+skipped, which changes no result.
 
-Fingerprinting each window of each size would cost thousands of operations per word. But a window can only pass the
-exact test if enough of its shingles occur in the benchmark at all, so the others are skipped, which changes no result.
+Each remaining window gets a 64-bit SimHash of its words (Charikar 2002). If a Hamming radius is asked for, multi-index
+hashing (Norouzi et al. 2012) pairs windows and items instead: fingerprints are cut into blocks, and if two differ in at
+most ``radius`` bits, one block differs in at most ``radius // blocks``.
 """
 
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawtrail.llm.frames import KEY, keyed_texts, match_documents, store
-from flawtrail.operators.skew import broadcast_if_small
+from flawtrail.operators.skew import broadcast_if_small, join_skewed
 
 SHINGLE_WORDS = 3
 _BITS = 64
@@ -25,7 +26,7 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = 0.5,
-    radius: int = 14,
+    radius: int | None = None,
     blocks: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -38,6 +39,9 @@ def find_leaks(
     earliest. A window that would run past the end of a text stops there. Words are runs of letters and digits, in
     lower case. Null texts, and texts and items with fewer words than a shingle, match nothing. Repeated rows of either
     table count once, and null ids are returned as they are.
+
+    Every window that reaches ``min_similarity`` counts, unless a ``radius`` also limits its distance. Similarity puts
+    no bound on that distance, so a radius loses matches, above all partial quotations.
     """
     if not (0 < min_similarity <= 1 and 2 <= blocks <= _BITS):
         raise ValueError("min_similarity must lie in (0, 1], and blocks between 2 and 64")
@@ -56,9 +60,12 @@ def find_leaks(
         .withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
         .select("*", _simhash("words"))
     )
+    if radius is None:
+        pairs = _sharing_a_rare_shingle(windows, items, min_similarity)
+    else:
+        pairs = _within_radius(windows, items, radius, blocks)
     item_shingles = items.select("item", "item_id", F.col("shingles").alias("item_shingles"))
-    compared = _within_radius(windows, items, radius, blocks).join(item_shingles, "item")
-    compared = compared.select("*", _shingles("words"))
+    compared = pairs.join(item_shingles, "item").select("*", _shingles("words"))
     shared = _weight(F.array_intersect("shingles", "item_shingles"))
     similarity = shared / _weight(F.array_union("shingles", "item_shingles"))
     best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start")).alias("earliness"), "start", "distance"))
@@ -139,6 +146,31 @@ def _possible_windows(texts: DataFrame, items: DataFrame, min_similarity: float)
     )
 
 
+def _sharing_a_rare_shingle(windows: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
+    """Each window with the ``item`` and ``distance`` of every item of its size that it could be similar to, once.
+
+    An item is not indexed by its commonest shingles as long as they weigh less than ``min_similarity`` of it, because a
+    similar window must hold one more. So a phrase that many items share does not pair a window with all of them.
+    """
+    hashed = F.xxhash64("size", "shingle").alias("hash")
+    shingles = items.select("*", _weight(F.col("shingles")).alias("total"), F.explode("shingles").alias("shingle"))
+    shingles = shingles.select("item", "simhash", "total", hashed, F.length("shingle").alias("weight"))
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("count"), "hash")
+    index = store(
+        join_skewed(shingles, shingles.groupBy("hash").count(), ["hash"])
+        .withColumn("share", F.sum("weight").over(commonest_first) / F.col("total"))
+        .where(F.col("share") >= min_similarity)
+        .select("hash", "item", F.col("simhash").alias("item_simhash"))
+    )
+    return (
+        windows.select("*", F.explode(_shingles("words")).alias("shingle"))
+        .select("*", hashed)
+        .join(broadcast_if_small(index), "hash")
+        .select(*windows.columns, "item", F.expr("bit_count(simhash ^ item_simhash) AS distance"))
+        .distinct()
+    )
+
+
 def _within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
     """Each window with the ``item`` and ``distance`` of every item of its size within the radius, once."""
     flips, edges = radius // blocks, [_BITS * block // blocks for block in range(blocks + 1)]

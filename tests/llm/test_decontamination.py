@@ -50,6 +50,30 @@ def test_all_windows_within_the_radius_and_the_similarity_are_found(spark, radiu
     assert rows_of(find_leaks(docs, listed, radius=radius, blocks=blocks).drop("doc", "version")) == expected
 
 
+@pytest.mark.parametrize("min_similarity", [0.3, 0.5])
+def test_no_similar_window_is_lost_to_its_fingerprint(spark, min_similarity):
+    random = Random(5)
+    opening = prose(random, 14)
+    benchmark = [prose(random, length) for length in (3, 10, 25, 46)] + [opening + prose(random, 6) for _ in range(3)]
+    texts = [
+        prose(random, random.randrange(20)) + item[: len(item) * percent // 100] + prose(random, after)
+        for item in benchmark
+        for percent in (50, 70, 75, 80, 100)
+        for after in (0, 10, 20)
+    ]
+    expected = []
+    for doc_id, words in enumerate(texts):
+        for item_id, item in enumerate(benchmark):
+            windows = [words[start : start + len(item)] for start in range(len(words))]
+            score, earliness, own = max((similarity(own, item), -start, own) for start, own in enumerate(windows))
+            if score >= min_similarity:
+                expected.append((doc_id, item_id, -earliness, score, int((simhash(own) != simhash(item)).sum())))
+    docs = documents(spark, [*enumerate(map(" ".join, texts))])
+    listed = items(spark, [*enumerate(map(" ".join, benchmark))])
+    assert any(distance > 14 for *_, distance in expected)
+    assert rows_of(find_leaks(docs, listed, min_similarity).drop("doc", "version")) == expected
+
+
 def test_odd_rows_are_reported_and_clean_ones_kept_without_python(spark):
     random = Random(4)
     item = " ".join(prose(random, 20))
