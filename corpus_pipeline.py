@@ -25,8 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, with all their repeated rows. Null and empty texts stay."""
-    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold half a benchmark item or more, with their repeated rows. Null and empty texts stay."""
+    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"), containment=True)
     return decontamination.without_leaks(docs, leaks)
 
 

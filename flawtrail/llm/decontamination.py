@@ -1,9 +1,9 @@
 """Find benchmark items inside documents, in Spark expressions only.
 
-A document is read through windows as long as the items. The exact weighted Jaccard similarity of their shingles
-decides; a shingle weighs as much as it has characters. A window can only pass that test if enough of its shingles occur
-in the benchmark at all, and only with an item of whose rarer shingles it holds one. All other windows and pairs are
-skipped, which changes no result.
+A document is read through windows as long as the items. The exact weighted similarity of their shingles, Jaccard or
+containment, decides; a shingle weighs as much as it has characters. A window can only pass that test if enough of its
+shingles occur in the benchmark at all, and only with an item of whose rarer shingles it holds one. All other windows
+and pairs are skipped, which changes no result.
 
 Each remaining window gets a 64-bit SimHash of its words (Charikar 2002). If a Hamming radius is asked for, multi-index
 hashing (Norouzi et al. 2012) pairs windows and items instead: fingerprints are cut into blocks, and if two differ in at
@@ -32,6 +32,7 @@ def find_leaks(
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_text_column: str = "text",
+    containment: bool = False,
 ) -> DataFrame:
     """One row per document and item found in it: ``doc_id``, the key, ``item_id``, and its best window.
 
@@ -40,6 +41,9 @@ def find_leaks(
     lower case. Null texts, and texts and items with fewer words than a shingle, match nothing. Repeated rows of either
     table count once, and null ids are returned as they are.
 
+    Similarity is the shared weight divided by that of the union, so a fragment in running text needs about two thirds
+    of an item to reach 0.5. With ``containment`` it is divided by the item's weight, and words around it do not count.
+
     Every window that reaches ``min_similarity`` counts, unless a ``radius`` also limits its distance. Similarity puts
     no bound on that distance, so a radius loses matches, above all partial quotations.
     """
@@ -67,7 +71,7 @@ def find_leaks(
     item_shingles = items.select("item", "item_id", F.col("shingles").alias("item_shingles"))
     compared = pairs.join(item_shingles, "item").select("*", _shingles("words"))
     shared = _weight(F.array_intersect("shingles", "item_shingles"))
-    similarity = shared / _weight(F.array_union("shingles", "item_shingles"))
+    similarity = shared / _weight(F.col("item_shingles") if containment else F.array_union("shingles", "item_shingles"))
     best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start")).alias("earliness"), "start", "distance"))
     leaks = compared.groupBy("doc_id", *KEY, "item_id").agg(best.alias("best"))
     leaks = leaks.select("doc_id", *KEY, "item_id", "best.start", "best.similarity", "best.distance")

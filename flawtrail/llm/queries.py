@@ -108,7 +108,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, how many, and how closely."""
+    """Whether each document holds half or more of a benchmark item, of how many, and the largest share."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"), containment=True)
     return decontamination.contamination_report(docs, leaks)

@@ -8,7 +8,9 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
+from corpus_pipeline import drop_contaminated
 from flawtrail.llm.decontamination import contamination_report, find_leaks, without_leaks
+from flawtrail.llm.queries import benchmark_contamination
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, frame, prose
 
@@ -74,6 +76,25 @@ def test_no_similar_window_is_lost_to_its_fingerprint(spark, min_similarity):
     assert rows_of(find_leaks(docs, listed, min_similarity).drop("doc", "version")) == expected
 
 
+def test_half_of_an_item_is_found_whatever_surrounds_it(spark, tmp_path):
+    random = Random(6)
+    # Words of one length give 40 shingles of one weight, and 22 words hold half of them.
+    item = [f"w{number}" for number in range(10, 52)]
+    fragments = [item[:21], item[:22], item[10:33], item[17:], item]
+    texts = [" ".join(prose(random, 50) + fragment + prose(random, 50)) for fragment in fragments]
+    docs = documents(spark, [*enumerate(texts)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    items(spark, [(1, " ".join(item))]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert rows_of(benchmark_contamination(spark, str(tmp_path))) == [
+        (0, False, 0, 0.0),
+        (1, True, 1, 20 / 40),
+        (2, True, 1, 21 / 40),
+        (3, True, 1, 23 / 40),
+        (4, True, 1, 1.0),
+    ]
+    assert rows_of(drop_contaminated(spark, docs, str(tmp_path)), "doc_id") == [(0,)]
+
+
 def test_odd_rows_are_reported_and_clean_ones_kept_without_python(spark):
     random = Random(4)
     item = " ".join(prose(random, 20))
