@@ -32,8 +32,9 @@ def extract_main_text(
 
     The text has one line per block, without menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     comments. A page that has no URL, or none of the paths that got ``min_votes`` on its host, keeps its own best
-    container. Null or empty HTML gives empty text and a null path. Repeated rows each vote and each get a row, null
-    ids are returned as they are, and ties between paths go by their hash.
+    container. One whose winning paths are all empty keeps it if it is marked as content, else its best ``article`` or
+    ``main``, else no text. Null or empty HTML gives empty text and a null path. Repeated rows each vote and each get a
+    row, null ids are returned as they are, and ties between paths go by their hash.
     """
     host = F.nullif(F.lower(F.regexp_extract(url_column, _HOST, 1)), F.lit(""))
     rows = pages.select(
@@ -70,13 +71,16 @@ def _extract(batch: pa.RecordBatch) -> dict:
 
 
 def _cuts(page: Outline, paths: list[int]) -> Iterator[tuple[str, str | None, bool]]:
-    """The ways to cut a page, best first: a winning path with text, one without, the page's own choice, nothing."""
+    """A page's cuts, best first: a winner with text, marked content, an empty winner, its own best, nothing."""
     present = [nodes for path in paths if (nodes := [node for node in page.containers if node.path == path])]
     for nodes in present:
         if text := page.text(nodes):
             yield text, nodes[0].path_text(), True
-    for nodes in present:
-        yield "", nodes[0].path_text(), True
-    if best := page.best():
+    best = page.best()
+    if present:
+        if content := best if best and best.is_content else page.best(tags=("article", "main")):
+            yield page.text([content]), content.path_text(), False
+        yield "", present[0][0].path_text(), True
+    if best:
         yield page.text([best]), best.path_text(), False
     yield "", None, False

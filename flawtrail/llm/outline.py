@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from html import unescape
 
@@ -79,8 +79,11 @@ class Outline:
         self._read(html)
         self._free_wrappers()
 
-    def best(self) -> Container | None:
-        """The container with the most unlinked text close beneath it, or the article around that; None without text."""
+    def best(self, tags: Collection[str] = ()) -> Container | None:
+        """The container with the most unlinked text close beneath it, or the article around that; None without text.
+
+        If ``tags`` are given, only containers with one of them compete.
+        """
         hidden = set()
         for node in self.containers:
             if node.is_furniture or node.parent in hidden:
@@ -89,6 +92,8 @@ class Outline:
         for node in reversed(scores):
             if node.parent:
                 scores[node.parent] += _SHARE_FOR_PARENT * scores[node]
+        if tags:
+            scores = {node: score if node.tag in tags else 0 for node, score in scores.items()}
         best = max(scores, key=lambda node: scores[node] * (_CONTENT_BONUS if node.is_content else 1))
         return (best.article or best) if scores[best] else None
 

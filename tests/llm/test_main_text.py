@@ -66,6 +66,27 @@ def test_the_host_outvotes_a_page_that_would_choose_wrongly(spark):
     ]
 
 
+def test_an_empty_winning_path_hides_no_marked_content(spark):
+    others = [
+        "<article>Rare template</article>",
+        '<div class="post">Marked by class</div>',
+        "<main><div><div><div>Deep inside</div></div></div></main>",
+        f'<article>Brief.</article><div class="right">{LONG}</div>',
+        f'<div class="right">{LONG}</div><aside><article>Teaser</article></aside>',
+        "",
+    ]
+    htmls = [f'<div class="left"></div>{other}' for other in others] + [f'<div class="left">{LONG}</div>'] * 20
+    rows = [(number, f"https://news.example/{number}", html) for number, html in enumerate(htmls)]
+    assert rows_of(extract_main_text(pages(spark, rows)).where("page_id < 6").drop("url")) == [
+        (0, "Rare template", "article", False),
+        (1, "Marked by class", "div.post", False),
+        (2, "Deep inside", "main", False),
+        (3, "Brief.", "article", False),
+        (4, "", "div.left", True),
+        (5, "", "div.left", True),
+    ]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long = "<article>" + "<p>word</p>" * 200_000
     rows = [(None, None, None), (1, "", ""), (2, "a.example", "text"), (2, "a.example", "text"), (3, "::", long)]
