@@ -18,12 +18,12 @@ _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 Kernel = Callable[[pa.RecordBatch], Mapping | list[tuple]]
 
 
-def byte_slices(values: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold about ``SLICE_BYTES``, for texts, lists of numbers or sizes. No row is ever cut."""
+def byte_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows that hold about ``limit`` bytes, for texts, lists of numbers or sizes. No row is ever cut."""
     if pa.types.is_list(values.type):
         values = pc.multiply(pc.list_value_length(values), 4)
     sizes = values if pa.types.is_integer(values.type) else pc.binary_length(values)
-    firsts = run_starts(offsets_of(sizes.fill_null(0).to_numpy())[:-1] // SLICE_BYTES).tolist()
+    firsts = run_starts(offsets_of(sizes.fill_null(0).to_numpy())[:-1] // limit).tolist()
     return map(slice, firsts, [*firsts[1:], len(values)])
 
 

@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawtrail.llm import bpe, decontamination, main_text, neighbours, pii, quality, secrets, substrings, warc
+from flawtrail.llm.alignment import PairCounts, align
 from flawtrail.llm.jaccard import JaccardJoin
+from flawtrail.llm.licence_templates import FAMILY_NAMES, standard_templates
+from flawtrail.llm.licences import scan_licences
+from flawtrail.llm.negatives import integer_vectors, mine_hard_negatives
 from flawtrail.llm.pii_examples import starter_examples
 from flawtrail.llm.secret_examples import starter_findings
+from flawtrail.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
 from flawtrail.sources.tables import table_path
 from flawtrail.storage import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 # The pages table does not say when it was crawled.
 UNKNOWN_CRAWL_TIME = "1970-01-01T00:00:00Z"
 
@@ -37,6 +43,12 @@ def standard_vocabulary(folder: str | None = None) -> bpe.ByteBpe:
     return bpe.ByteBpe(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def vocabulary_pair(folder: str | None = None) -> tuple[ByteLevelVocabulary, PieceVocabulary]:
+    """That vocabulary and the 32k SentencePiece model beside it, for aligning their tokens."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return ByteLevelVocabulary(f"{folder}/{VOCABULARY_FILE}"), PieceVocabulary(f"{folder}/{PIECE_MODEL_FILE}")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated runs of 35 words, and a digest of what is left."""
     cleaned = substrings.remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=35)
@@ -112,3 +124,33 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"), containment=True)
     return decontamination.contamination_report(docs, leaks)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, where it names a licence family, the labels of all its notices, and the best score."""
+    scanned = scan_licences(read_corpus_table(spark, data_dir, "documents"), standard_templates())
+    labels = "array_join(array_sort(array_distinct({}.label)), ',')"
+    return scanned.withColumn("base", F.filter("matches", lambda own: own.template < len(FAMILY_NAMES))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        f"{labels.format('base')} AS base_labels",
+        f"{labels.format('matches')} AS labels",
+        "coalesce(array_max(matches.score), 0D) AS score",
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual its links between their tokens are in the corpus."""
+    aligned = align(read_corpus_table(spark, data_dir, "documents"), *vocabulary_pair())
+    digested = aligned.withColumn("groups", F.expr("if(groups = '', '', sha2(groups, 256))"))
+    return PairCounts(digested).by_document().selectExpr("* EXCEPT (groups)", "groups AS groups_sha256")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for five positives of every hundredth vector, with every seventh label moved on as noise."""
+    noisy = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
+    rows = integer_vectors(read_corpus_table(spark, data_dir, "embeddings").withColumn("label", noisy), scale=256)
+    return mine_hard_negatives(rows, rows.where("id % 100 = 0"), positives=5, negatives=5, window=(0.8, 1.0))

@@ -12,7 +12,10 @@ from tokenizers import Tokenizer
 
 from flawtrail.llm import queries
 from tests.compare import rows_of
+from tests.llm.test_alignment import plain_report
 from tests.llm.test_jaccard import plain_join
+from tests.llm.test_licences import licence_words
+from tests.llm.test_negatives import plain_negatives
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_substrings import plain_removal
 from tests.llm.test_warc import digest
@@ -114,3 +117,33 @@ def test_benchmark_contamination(spark, data_dir, texts):
         holds_a_part = any(item[start : start + 30] in text for item in items for start in range(0, len(item) - 30, 10))
         assert any(item in text for item in items) <= flagged[doc_id] <= holds_a_part
     assert any(flagged.values())
+
+
+def test_licence_scan(spark, data_dir, texts):
+    names = {"mit": b"mit license", "apache": b"apache license", "gpl": b"general public license"}
+    rows = rows_of(queries.licence_scan(spark, data_dir))
+    for text, (_, *base, labels, score) in zip(texts, rows, strict=True):
+        words = licence_words(text)
+        places = {
+            start: label
+            for label, name in names.items()
+            for start in range(len(words))
+            if words[start : start + len(name.split())] == name.split()
+        }
+        first, last, families = min(places, default=None), max(places, default=None), sorted(set(places.values()))
+        assert base == [len(words), len(places), first, last, ",".join(families)]
+        assert set(families) <= set(labels.split(",")) and (score > 0) == bool(labels)
+        assert ("cc-by-nc-4.0" in labels) == ("cc by-nc 4.0" in " ".join(text.lower().split()))
+
+
+def test_token_alignment(spark, data_dir, texts):
+    report, _ = plain_report([*enumerate(texts)])
+    expected = [(*row[:5], *row[6:], row[5] and sha256(row[5])) for row in report]
+    assert rows_of(queries.token_alignment(spark, data_dir)) == expected
+
+
+def test_hard_negatives(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    rows = zip(*(column(folder, "embeddings", name) for name in ("vec_id", "embedding", "label")))
+    noisy = [(row_id, vector, label if row_id % 7 else (label + 1) % 10) for row_id, vector, label in rows]
+    assert rows_of(queries.hard_negatives(spark, folder)) == plain_negatives(noisy, 100) != []
