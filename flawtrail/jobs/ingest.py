@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators.mining import COMMIT_KEY
-from flawtrail.operators.skew import once_per_key
+from flawtrail.operators.skew import broadcast_if_small, once_per_key
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.commit_files import read_commit_lines
 from flawtrail.sources.schemas import COMMITS, MODULE_CATALOGS, REJECTED_LINES
@@ -47,7 +47,9 @@ def rejected_lines(spark: SparkSession, output_dir: str) -> DataFrame:
 def add_catalogs(catalogs: DataFrame, output_dir: str) -> DataFrame:
     """Add the catalogs whose ids are new to the ``module_catalogs`` of ``output_dir``, and return the whole table."""
     folder = OutputFolder(catalogs.sparkSession, output_dir)
-    new = once_per_key(catalogs, ["catalog_id"], seen=folder.read_table("module_catalogs", MODULE_CATALOGS))
+    known = folder.read_table("module_catalogs", MODULE_CATALOGS).select("catalog_id")
+    new = catalogs.join(broadcast_if_small(known), "catalog_id", "left_anti")
+    new = once_per_key(new.withColumn("page", F.xxhash64("json_text")), ["catalog_id", "page"])
     with folder.new_run() as run:
         run.append_table("module_catalogs", new.select(*MODULE_CATALOGS.names))
     return folder.read_table("module_catalogs", MODULE_CATALOGS)

@@ -1,6 +1,7 @@
 """Exploit-module catalogs: parsing, validating, and listing the references of each module.
 
-A catalog is one JSON object from module key to record, held in one input row.
+A catalog is one JSON object from module key to record. It is held in one input row, or if it was read from a
+large file, in several rows of one ``catalog_id`` that share out its keys.
 """
 
 from datetime import date
@@ -159,7 +160,7 @@ def recently_changed(mentions: DataFrame, days: int, as_of: date | None = None)
 def report_records(mentions: DataFrame, days: int = THIS_WEEK, as_of: date | None = None) -> DataFrame:
     """The CVEs of recently changed modules, numbered within each catalog, with every field as report text.
 
-    The window holds what one catalog, and thus one input row, gave.
+    The window holds the recent CVEs of one catalog.
     """
     order = map(F.asc_nulls_last, ["mod_time", "reference", "path", "description", "disclosure_date"])
     record_no = F.row_number().over(Window.partitionBy("catalog_id").orderBy(*order))

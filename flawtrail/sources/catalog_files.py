@@ -2,20 +2,80 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from flawtrail.functions.text import computed_once, parse_whole_json
+from flawtrail.operators.skew import join_skewed
+from flawtrail.sources.files import source_path
+from flawtrail.sources.json_records import JSON_SPACE, RECORD_END, cut_records
+from flawtrail.sources.schemas import MODULE_CATALOGS, MODULE_RECORD
+from flawtrail.storage import materialize, materialize_if_any
 
-def read_catalog_files(spark: SparkSession, path: str, repo_id: int = 0) -> DataFrame:
-    """Each ``*.json`` file under ``path`` as one row of a ``module_catalogs`` table.
+PAGE_BYTES = 4 << 20
+
+
+def read_catalog_files(spark: SparkSession, path: str, repo_id: int = 0, page_bytes: int = PAGE_BYTES) -> DataFrame:
+    """The ``*.json`` files under ``path`` as a ``module_catalogs`` table.
 
     A file belongs to the source that a subfolder ``repo_id=<number>`` names, or else to ``repo_id``. It counts
     as fetched when it was last modified; that time and its path give its ``catalog_id``.
+
+    A file of more than ``page_bytes`` is read by many tasks and becomes several rows, each a JSON object with its own
+    share of the modules. If it is not one complete object of module records, it becomes one row without text.
     """
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
-    owner = F.col("repo_id") if "repo_id" in files.columns else F.lit(repo_id)
-    identity = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
-    return files.select(
-        F.shiftrightunsigned(identity, 1).alias("catalog_id"),
-        owner.cast("long").alias("repo_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("json_text"),
+
+    def read(is_large: bool, **options) -> DataFrame:
+        files = spark.read.load(path, pathGlobFilter="*.json", **options)
+        return files.where((F.col("_metadata.file_size") > page_bytes) == is_large)
+
+    def headers(files: DataFrame, *columns) -> DataFrame:
+        owner = F.col("repo_id") if "repo_id" in files.columns else F.lit(repo_id)
+        identity = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
+        return files.select(
+            F.shiftrightunsigned(identity, 1).alias("catalog_id"),
+            owner.cast("long").alias("repo_id"),
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
+            *columns,
+        )
+
+    whole = headers(read(False, format="text", wholetext=True), F.col("value").alias("json_text"))
+    pages = F.ceil(F.col("length") / page_bytes).alias("pages")
+    large = materialize_if_any(headers(read(True, format="binaryFile"), source_path().alias("file_path"), pages))
+    if large is None:
+        return whole
+    members = materialize(_members(cut_records(read(True, format="text", lineSep=RECORD_END), depth=1)))
+    return whole.union(large.join(_pages(members, large), "file_path", "left").select(*MODULE_CATALOGS.names))
+
+
+def _members(texts: DataFrame) -> DataFrame:
+    """What each text is: a ``member`` with its ``key``, the end of the object, white space after that, or none."""
+    text, is_first = F.col("text"), F.col("is_first")
+    lead = F.when(is_first, rf"\A{JSON_SPACE}\{{").otherwise(rf"\A{JSON_SPACE},")
+    record_type = T.MapType(T.StringType(), MODULE_RECORD)
+    keys = F.map_keys(parse_whole_json(F.concat(F.lit("{"), "member", F.lit("}")), record_type))
+    ending = F.when(is_first, rf"\A{JSON_SPACE}\{{{JSON_SPACE}\}}\z").otherwise(rf"\A{JSON_SPACE}\}}\z")
+    return (
+        texts.withColumn("member", F.when(F.rlike(text, lead), F.regexp_replace(text, lead, "")))
+        .withColumn("keys", computed_once(keys))
+        .select(
+            "file_path",
+            "position",
+            "member",
+            F.when(F.size("keys") == 1, F.get("keys", 0)).alias("key"),
+            F.rlike(text, ending).alias("is_end"),
+            (F.col("is_last") & text.rlike(rf"\A{JSON_SPACE}\z")).alias("is_blank"),
+        )
+    )
+
+
+def _pages(members: DataFrame, files: DataFrame) -> DataFrame:
+    """The sound files in pages. A key that is repeated stays on one page and in order, so its last record counts."""
+    filled = members.where("is_blank IS NOT TRUE")
+    is_sound = F.expr("count(key) = count(*) - 1 AND max_by(is_end, position) AS is_sound")
+    sound = files.join(filled.groupBy("file_path").agg(is_sound).where("is_sound"), "file_path")
+    in_order = F.sort_array(F.collect_list(F.expr("if(is_end, NULL, struct(position, member))"))).member
+    return (
+        join_skewed(filled, sound.select("file_path", "pages"), ["file_path"])
+        .groupBy("file_path", F.pmod(F.xxhash64("key"), "pages"))
+        .agg(F.concat(F.lit("{"), F.array_join(in_order, ","), F.lit("}")).alias("json_text"))
     )

@@ -1,12 +1,14 @@
 """Paths on any file system that Spark can reach, and scratch tables that outlive lost executors."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -41,6 +43,34 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, text: str, draft: str, path: str) -> None:
+    """Write a new small file as ``draft`` and then move it to ``path``, so that no reader sees a part of it."""
+    (file_system, draft_path), (_, final_path) = _resolve(spark, draft), _resolve(spark, path)
+    with closing(file_system.create(draft_path, False)) as stream:
+        stream.write(text.encode())
+    file_system.mkdirs(final_path.getParent())
+    if file_system.exists(final_path) or not file_system.rename(draft_path, final_path):
+        raise OSError(f"Could not create {path}.")
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, for readers and writers that do not know Spark's default file system."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """Paths in which Spark's readers see no wildcards."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -95,6 +125,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read_parts(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The Parquet files and folders at ``paths`` as one table, which is empty if there are none."""
+    return spark.read.schema(schema).parquet(*literal_paths(paths)) if paths else empty_table(spark, schema)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet to a path that does not exist yet, and return the written table."""
     rows.write.options(**PLAIN_LOCAL_FILES).parquet(path)
@@ -109,6 +144,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def materialize_observed(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """``materialize``, with the values of some SQL aggregates of the rows. They are taken on the same pass."""
+    observation, names = Observation(), [f"value_{number}" for number in range(len(aggregates))]
+    stored = materialize(rows.observe(observation, *(F.expr(own).alias(name) for own, name in zip(aggregates, names))))
+    values = observation.get
+    return stored, [values[name] for name in names]
+
+
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """``materialize``, but None if there turn out to be no rows."""
+    stored, (count,) = materialize_observed(rows, "count(*)")
+    return stored if count else None
+
+
 class Passes:
     """The state of a loop as a scratch table. Storing one pass removes the table of the pass before."""
 
