@@ -38,12 +38,16 @@ class CommitGraph:
     block_nodes: int
 
     @classmethod
-    def of(cls, commits: DataFrame, block_nodes: int = BLOCK_NODES) -> "CommitGraph":
-        """The graph of a commit table in which every parent has a lower ``commit_seq`` than its child."""
+    def of(cls, commits: DataFrame, block_nodes: int = BLOCK_NODES, strict: bool = True) -> "CommitGraph":
+        """The graph of a commit table in which every parent has a lower ``commit_seq`` than its child.
+
+        Any other parent is an error, or without ``strict`` counts as absent.
+        """
         headers = commits.select(*COMMIT_KEY, "commit_seq", "committer_date", "parents").distinct()
         nodes, size = number_rows(headers, ["repo_id", "commit_seq", "hash"], "node")
         named = nodes.selectExpr("repo_id", "node AS child", "posexplode(parents) AS (position, hash)")
         resolved = join_skewed(named, nodes.selectExpr(*COMMIT_KEY, "node AS parent"), COMMIT_KEY)
+        resolved = resolved if strict else resolved.where("parent < child")
         out_of_order = "raise_error(concat('Commit ', hash, ' is not exported before its child.'))"
         edges = resolved.selectExpr(
             "child", f"if(parent < child, parent, {out_of_order}) AS parent", "position = 0 AS is_first"

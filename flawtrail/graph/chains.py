@@ -59,6 +59,23 @@ class ChainLabels:
         """(``keys``, ``node``, ``found``): for each asker, its last ancestor among the candidates with its keys."""
         return self._nearest(askers, candidates, keys, self.bases, self.landings, 1)
 
+    def last_ancestors_before(
+        self, askers: DataFrame, candidates: DataFrame, keys: Sequence[str], size: int
+    ) -> DataFrame:
+        """``last_ancestors`` among the nodes below each asker's ``bound``, in a graph of ``size`` nodes.
+
+        The numbers below a bound form one aligned range for each of its set bits, and that range becomes one more key.
+        """
+        spans = f"sequence(0, {size.bit_length()})"
+        # All ancestors lie below the asker itself, so the widest range serves for that bound.
+        needed = f"if(bound < node, filter({spans}, span -> bit_get(bound, span) = 1), array({size.bit_length()}))"
+        asking = askers.select(*keys, "node", "bound", F.explode(F.expr(needed)).alias("span"))
+        asking = materialize(asking.withColumn("range", F.expr("greatest(shiftright(bound, span) - 1, 0)")))
+        offered = join_skewed(candidates.select(*keys, "node"), asking.select(*keys, "span").distinct(), keys)
+        offered, ranged = offered.withColumn("range", F.expr("shiftright(node, span)")), [*keys, "span", "range"]
+        answered = join_skewed(asking, self.last_ancestors(asking, offered, ranged), [*ranged, "node"])
+        return answered.groupBy(*keys, "node", "bound").agg(F.max("found").alias("found"))
+
     def first_descendants(self, askers: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
         """(``keys``, ``node``, ``found``): for each asker, its first descendant among the candidates with its keys."""
         return self._nearest(askers, candidates, keys, self.landings, self.bases, -1)

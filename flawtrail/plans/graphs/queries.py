@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flawtrail.graph import ancestry, centrality, clusters, origins, releases, renames, reverts
+from flawtrail.graph import ancestry, blame, centrality, clusters, origins, releases, renames, reverts
 from flawtrail.graph.ancestry import CommitGraph
 from flawtrail.graph.chains import ChainLabels
 from flawtrail.jobs.mention_index import read_findings
@@ -68,6 +68,12 @@ def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def flaw_origin_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits that wrote the lines which a fix deletes, to date when each flaw came in."""
     commits = _all_commits(spark, data_dir)
+    return blame.line_origins(CommitGraph.of(commits), _all_findings(spark, data_dir), commits)
+
+
+def flaw_origin_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely origin of each flaw, looking past reformatting and moved lines and weighing code above comments."""
+    commits = _all_commits(spark, data_dir)
     return origins.flaw_origins(CommitGraph.of(commits), _all_findings(spark, data_dir), commits)
 
 
@@ -76,7 +82,7 @@ def affected_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = _all_commits(spark, data_dir)
     graph = CommitGraph.of(commits)
     labels = ChainLabels.of(graph)
-    traced = origins.flaw_origins(graph, _all_findings(spark, data_dir), commits, labels)
+    traced = blame.line_origins(graph, _all_findings(spark, data_dir), commits, labels)
     code_tags = _code_commits(spark, data_dir).selectExpr("repo_id", "'tag'", "explode(tags)", "hash")
     return releases.affected_releases(graph, labels, traced, read_table(spark, data_dir, "git_refs").union(code_tags))
 

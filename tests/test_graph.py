@@ -4,10 +4,12 @@ import operator
 import random
 import re
 from collections import Counter, defaultdict
+from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
 
-from flawtrail.graph import ancestry, centrality, origins, propagation, releases, renames, reverts
+from flawtrail.graph import ancestry, blame, centrality, origins, propagation, releases, renames, reverts
 from flawtrail.graph.ancestry import CommitGraph
 from flawtrail.graph.chains import ChainLabels
 from flawtrail.graph.components import connected_components
@@ -16,7 +18,7 @@ from flawtrail.operators.mining import findings
 from flawtrail.plans.statements import statement
 from flawtrail.sources.tables import read_table, read_tables
 from tests import made_up
-from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.compare import assert_matches_sql, in_order, rows_of, run_sql
 from tests.made_up import change, commit, day, naive, ref
 
 
@@ -162,6 +164,53 @@ def test_origins_match_a_search_of_all_ancestors(history, awkward_dir):
         assert {row[1:4]: row[4] for row in traced if row[0] == repo_id} == expected
 
 
+def plain_blame(commits: list[dict], mentions: list[tuple]) -> list[tuple]:
+    """``line_origins`` by walking through every ancestor of every fix."""
+    rows, ancestors, counts = {(row["repo_id"], row["hash"]): row for row in commits}, {}, Counter()
+    for key, row in sorted(rows.items(), key=lambda item: item[1]["commit_seq"]):
+        parents = {(key[0], parent) for parent in row["parents"]} & ancestors.keys()
+        ancestors[key] = parents.union(*(ancestors[parent] for parent in parents))
+
+    def origin(earlier: list[dict], path: str | None, text: str) -> str | None:
+        for row in earlier:
+            file = next((own for own in row["modifications"] or [] if own and own["new_path"] == path), None)
+            if path is not None and file:
+                if text in [line and line["text"] for line in file["added"] or []]:
+                    return row["hash"]
+                path = {"ADD": None, "RENAME": file["old_path"]}.get(file["change_type"], path)
+        return None
+
+    for repo_id, name, reference in {mention[:3] for mention in mentions}:
+        fix = rows[repo_id, name]
+        earlier = sorted(map(rows.get, ancestors[repo_id, name]), key=itemgetter("commit_seq", "hash"), reverse=True)
+        for file in filter(None, [] if (fix["msg"] or "").startswith("Revert ") else fix["modifications"] or []):
+            for line in file["deleted"] or []:
+                if line and (line["text"] or "").encode().strip():
+                    found = origin(earlier, file["old_path"], line["text"])
+                    counts[repo_id, reference, name, file["old_path"], found] += 1
+    return in_order((*key, count) for key, count in counts.items())
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+def test_exact_origins_match_a_walk_through_all_ancestors(spark, data_root, tmp_path, tables):
+    rows = pq.read_table(f"{data_root}/sf0.01/code_commits.parquet").to_pylist()
+    if tables == "awkward":
+        # The side branch writes under the old name after the rename, which the search must not come back to.
+        history = [
+            commit("made", 0, "Start", change("a", ["x"], kind="ADD"), change("a", ["y"])),
+            commit("moved", 1, "Move", change("b", kind="RENAME", old="a"), parents=["made"]),
+            commit("aside", 2, "Edit", change("a", ["x", "y"]), parents=["made"]),
+            commit("fix", 3, "BID-1", change("b", [], ["x", "x", "y", " "]), parents=["moved", "aside"]),
+        ]
+        rows = made_up.awkward_tables()["commits"] + [{**row, "repo_id": 7} for row in history]
+    data_dir = made_up.write_tables(tmp_path, commits=rows)
+    commits = read_table(spark, data_dir, "commits")
+    traced = blame.line_origins(CommitGraph.of(commits), findings(commits), commits)
+    expected = plain_blame(rows, run_sql(statement("commit_mentions"), data_dir)[1])
+    assert rows_of(traced.drop("fixed_at", "introduced_at")) == expected
+    assert any(row[4] for row in expected)
+
+
 def maintained_history(repo_id: int, fixes: int) -> list[dict]:
     """A main line, and a maintenance branch that takes each fix in from a topic branch."""
     links = {"root": []}
