@@ -8,7 +8,7 @@ from flawtrail.graph.ancestry import CommitGraph, first_release
 from flawtrail.jobs import modules
 from flawtrail.jobs.mention_index import read_findings
 from flawtrail.jobs.publishing import publish_table
-from flawtrail.operators import catalogs, exploits, weaknesses
+from flawtrail.operators import catalogs, exploits, survival, weaknesses
 from flawtrail.sources.tables import read_table, read_tables
 from flawtrail.storage import scratch_folder
 
@@ -60,6 +60,12 @@ def exploit_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploits.exploit_lag(read_findings(spark, data_dir), read_table(spark, data_dir, "module_catalogs"))
 
 
+def exploit_availability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of CVEs that have an exploit module a given number of days after their first mention."""
+    snapshots = read_table(spark, data_dir, "module_catalogs")
+    return survival.availability_curve(survival.days_to_exploit(read_findings(spark, data_dir), snapshots))
+
+
 def module_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit that first wrote each listed ID into its module's file."""
     return exploits.module_provenance(read_findings(spark, data_dir), read_table(spark, data_dir, "module_catalogs"))
