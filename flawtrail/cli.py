@@ -11,6 +11,7 @@ from flawtrail import storage
 from flawtrail.graph.ancestry import LAST_RUN_TAG
 from flawtrail.jobs import (
     dumps,
+    history_arrays,
     ingest,
     ledgers,
     mention_index,
@@ -18,21 +19,24 @@ from flawtrail.jobs import (
     modules,
     patch_logs,
     publishing,
+    scheduled,
     shards,
     sightings,
     tagging,
 )
 from flawtrail.operators import catalogs, history, mining
+from flawtrail.operators.journal import COUNTS
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.plans.catalog import all_queries
 from flawtrail.session import build_session
-from flawtrail.sinks.history_store import HistoryStore
+from flawtrail.sinks.history_store import HISTORY, HistoryStore
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources import catalog_files, git_dumps, history_files, patch_dumps
 from flawtrail.sources.schemas import REPOS
 from flawtrail.sources.tables import read_optional_table, read_table, read_tables, table_path
 from flawtrail.streaming import catalogs as catalog_streams
 from flawtrail.streaming import commits as commit_streams
+from flawtrail.streaming.dumps import stream_dumps
 from flawtrail.streaming.feeds import Feed
 
 Arguments = argparse.Namespace
@@ -42,12 +46,18 @@ def _commits(spark: SparkSession, args: Arguments) -> DataFrame:
     return ingest.ingested_commits(spark, args.ingested) if args.ingested else read_table(spark, args.data, "commits")
 
 
+def _mined_history(spark: SparkSession, args: Arguments) -> DataFrame:
+    published = OutputFolder(spark, args.history)
+    published.require(HISTORY)
+    return HistoryStore(published).read()
+
+
 def convert(spark: SparkSession, args: Arguments) -> None:
     """Turn raw files into tables of the data folder. Git dumps and catalogs add to those that it already has."""
     match args.kind:
         case "git":
-            pages = git_dumps.read_dump_files(spark, args.path, read_table(spark, args.data, "repos"))
-            dumps.load_dumps(pages, _growing(spark, args.data, "commits"))
+            repos = read_table(spark, args.data, "repos")
+            dumps.load_dump_files(spark, args.path, repos, _growing(spark, args.data, "commits"))
             return
         case "catalogs":
             fetched = catalog_files.read_catalog_files(spark, args.path)
@@ -73,7 +83,8 @@ def _growing(spark: SparkSession, data_dir: str, name: str) -> str:
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Load new git dumps, and mine each from the last marker to its HEAD."""
     repos = read_table(spark, args.data, "repos")
-    dumps.refresh(git_dumps.read_dump_files(spark, args.path, repos), args.output, repos)
+    dumps.load_dump_files(spark, args.path, repos, args.output)
+    dumps.mine_loaded_dumps(spark, args.output, repos)
 
 
 def restore(spark: SparkSession, args: Arguments) -> None:
@@ -94,11 +105,16 @@ def seed(spark: SparkSession, args: Arguments) -> None:
 
 
 def locate(spark: SparkSession, args: Arguments) -> None:
-    """Print where each source's history now lies as JSON or CSV, or which paths are obsolete and may be expired."""
-    if args.what == "obsolete":
-        print(*OutputFolder(spark, args.output).obsolete_paths(), sep="\n")
-    else:
-        print(*sightings.export_paths(spark, args.output, args.what).values(), sep="\n")
+    """Print where each source's exported history now lies, or which paths are obsolete and may be expired."""
+    match args.what:
+        case "obsolete":
+            paths = OutputFolder(spark, args.output).obsolete_paths()
+        case "arrays":
+            paths = (row.path for row in history_arrays.array_folders(spark, args.output).toLocalIterator())
+        case kind:
+            paths = (row.path for row in sightings.export_paths(spark, args.output, kind).toLocalIterator())
+    for path in paths:
+        print(path)
 
 
 def ingest_files(spark: SparkSession, args: Arguments) -> None:
@@ -118,6 +134,9 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def update(spark: SparkSession, args: Arguments) -> None:
     """Mine unprocessed commits and merge them into the history."""
+    if not args.ingested:
+        scheduled.update_from_tables(spark, args.data, args.output, TagPolicy(args.tags))
+        return
     sightings.update(
         read_table(spark, args.data, "repos"),
         _commits(spark, args),
@@ -129,8 +148,45 @@ def update(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def deliveries(spark: SparkSession, args: Arguments) -> None:
+    """Give each new delivery of commits an update run of its own."""
+    scheduled.run_deliveries(
+        read_table(spark, args.data, "repos"),
+        args.path,
+        args.output,
+        stored=read_optional_table(spark, args.data, "stored_sightings"),
+        ledger=read_optional_table(spark, args.data, "scan_ledger"),
+        git_refs=read_optional_table(spark, args.data, "git_refs"),
+    )
+
+
+def journal(spark: SparkSession, args: Arguments) -> None:
+    """Show what the last update runs counted, summed over their sources."""
+    runs = sightings.journal(OutputFolder(spark, args.output)).read().groupBy("run", "delivery")
+    runs.sum(*COUNTS).toDF("run", "delivery", *COUNTS).orderBy("run", ascending=False).show(args.rows)
+
+
+def remine(spark: SparkSession, args: Arguments) -> None:
+    """Mine processed commits again after the ID rules have changed, and respell the other sightings."""
+    sightings.remine(
+        read_table(spark, args.data, "repos"),
+        _commits(spark, args),
+        args.output,
+        stored=read_optional_table(spark, args.data, "stored_sightings"),
+        ledger=read_optional_table(spark, args.data, "scan_ledger"),
+    )
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish each source's history as plainly named JSON arrays and CSV files."""
+    history_arrays.publish_arrays(read_table(spark, args.data, "repos"), _mined_history(spark, args), args.output)
+
+
 def tag(spark: SparkSession, args: Arguments) -> None:
     """Tag the first commit that mentions each unknown ID, and list the new IDs."""
+    if not args.ingested:
+        scheduled.tag_from_tables(spark, args.data, args.output)
+        return
     tagging.tag_new_references(
         _commits(spark, args),
         args.output,
@@ -147,9 +203,7 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 def rollup(spark: SparkSession, args: Arguments) -> None:
     """Export the earliest commit for each ID and project."""
     if args.history:
-        published = OutputFolder(spark, args.history)
-        published.require("history")
-        rows = HistoryStore(published).read()
+        rows = _mined_history(spark, args)
     else:
         rows = history.all_stored(read_table(spark, args.data, "stored_sightings"))
     publishing.export_rollup(rows, args.output)
@@ -185,10 +239,9 @@ def train(spark: SparkSession, args: Arguments) -> None:
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
-    """Process the commit and catalog files that have arrived in the data folder since the last call."""
-    commits, snapshots = (
-        Feed(spark, table_path(args.data, name), name, args.files_per_batch) for name in ("commits", "module_catalogs")
-    )
+    """Process the files of commits, catalogs or dump pages that have arrived since the last call."""
+    names = "commits", "module_catalogs", "git_dumps"
+    commits, snapshots, pages = (Feed(spark, table_path(args.data, name), name, args.files_per_batch) for name in names)
     match args.job:
         case "sightings":
             commit_streams.stream_sightings(commits, read_table(spark, args.data, "repos"), args.output)
@@ -207,6 +260,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
             catalog_streams.stream_current_modules(snapshots, args.output)
         case "matches":
             catalog_streams.stream_module_matches(commits, snapshots, args.output)
+        case "dumps":
+            stream_dumps(pages, args.output, read_optional_table(spark, args.data, "repos"))
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -239,7 +294,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", ingest_files, ["output"]).add_argument("path")
     command("index", index, ["data"])
 
-    runs = {action: command(action.__name__, action) for action in (backfill, update, tag)}
+    runs = {action: command(action.__name__, action) for action in (backfill, update, remine, tag)}
     for options in runs.values():
         options.add_argument("--ingested", help="take the commits from this output folder of 'ingest'")
     runs[update].add_argument(
@@ -248,12 +303,15 @@ def _parser() -> argparse.ArgumentParser:
         default=TagPolicy.LATEST_BATCH.value,
         help="when a new commit takes over an existing tag",
     )
+    command("deliveries", deliveries).add_argument("path", help="the folder of the subfolders delivery=<number>")
+    command("journal", journal, ["output"]).add_argument("--rows", type=int, default=20, help="how many runs to show")
+    command("publish", publish).add_argument("--history", required=True, help="the output folder of the mining runs")
     command("refresh", refresh).add_argument("path", help="the folder of dump files")
     command("restore", restore).add_argument("path", help="the folder of history files")
     options = command("seed", seed)
     options.add_argument("job", choices=[job.name.lower() for job in ledgers.Ledger])
     options.add_argument("--marker", default=LAST_RUN_TAG, help="the tag that an earlier tool set after each run")
-    command("locate", locate, ["output"]).add_argument("what", choices=["json", "csv", "obsolete"])
+    command("locate", locate, ["output"]).add_argument("what", choices=["json", "csv", "arrays", "obsolete"])
     command("compact", compact)
     options = command("rollup", rollup, ["output"]).add_mutually_exclusive_group(required=True)
     options.add_argument("--data", help="roll up the stored sightings of this data folder")
@@ -270,7 +328,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("stream", stream)
     streams = ["sightings", "history", "first-sightings", "alerts", "daily-counts", "bursts", "modules", "matches"]
-    options.add_argument("job", choices=streams)
+    options.add_argument("job", choices=[*streams, "dumps"])
     options.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
 
     options = command("query", query, ["data"])

@@ -1,96 +1,173 @@
-"""The refresh cycle from raw clones: take in new git dumps, and mine what they bring to HEAD.
+"""The refresh cycle from raw clones: take in the pages of git dumps, and mine what each dump brings to HEAD.
+
+Pages may arrive in any order. What follows from a dump depends only on its own and earlier pages, so a new page
+*reopens* its repository from its dump on: those dumps are worked out again from their stored entries, without parsing
+any page twice, and only what comes out differently is rewritten. Usually that is just the new dump.
 
 Besides the outputs of the mining runs, the state folder holds:
 
 * ``commits`` and ``git_refs``, so that it serves as a data folder for all other jobs and queries.
-* ``dumps``: the dumps that have been loaded, each with its head. ``rejected_entries``: invalid entries with their text.
-* ``mined_commits``: the first dump whose head reached each commit. ``markers``: each repository's last mined head.
+* ``dump_pages`` and ``dump_entries``: every page taken in, and the outline of its valid entries.
+* ``dumps``: each dump with its head. ``rejected_entries``: invalid entries with their text.
+* ``mined_mentions``: what was mined for each dump. ``markers``: each repository's last mined head.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawtrail.jobs.sightings import publish_sightings
+from flawtrail.jobs.inbox import Inbox, list_files
+from flawtrail.jobs.sightings import renew_exports
 from flawtrail.jobs.steps import side_by_side
-from flawtrail.jobs.tagging import known_tags
-from flawtrail.operators import dumps, tags
+from flawtrail.jobs.tagging import tag_table
+from flawtrail.operators import dumps
 from flawtrail.operators.history import HISTORY_FILE_PREFIX, with_basename
 from flawtrail.operators.ledger import Batch
-from flawtrail.operators.mining import COMMIT_KEY, sightings
+from flawtrail.operators.mining import COMMIT_KEY, MENTION_KEY, sightings
 from flawtrail.operators.skew import broadcast_if_small, first_per_key, join_skewed
+from flawtrail.operators.tags import REPO_REFERENCE, TAG_KEY
 from flawtrail.sinks.history_store import HistoryStore
-from flawtrail.sinks.output_folder import OutputFolder
-from flawtrail.sources.git_dumps import DUMP_KEY, ENTRY_KEY, parse_entries
-from flawtrail.sources.schemas import DUMP_HEADS, DUMPED_COMMITS, GIT_REFS, REPOS, SIGHTINGS
-from flawtrail.storage import empty_table, materialize
+from flawtrail.sinks.keyed_table import KeyedTable
+from flawtrail.sinks.output_folder import OutputFolder, Run
+from flawtrail.sources import schemas
+from flawtrail.sources.git_dumps import DUMP_KEY, ENTRY_KEY, PAGE_KEY, dump_owner, parse_entries, read_dump_files
+from flawtrail.storage import empty_table, literal_paths, materialize, materialize_if_any, scratch_scope
+
+
+class _State:
+    """The tables that the cycle keeps in a folder."""
+
+    def __init__(self, folder: OutputFolder):
+        self.pages = KeyedTable(folder, "dump_pages", schemas.LOADED_PAGES, "dump_no")
+        self.entries = KeyedTable(folder, "dump_entries", schemas.LISTED_ENTRIES, "dump_no")
+        self.commits = KeyedTable(folder, "commits", schemas.PLACED_COMMITS, "dump_no")
+        self.refs = KeyedTable(folder, "git_refs", schemas.GIT_REFS, "ref_name")
+        self.mined = KeyedTable(folder, "mined_mentions", schemas.MINED_MENTIONS, "dump_no")
+        self.dumps = _newest_dumps(folder.read_table("dumps", schemas.LOADED_DUMPS))
 
 
 def load_dumps(pages: DataFrame, state_dir: str) -> DataFrame:
-    """Add the commits of the dumps that have not been loaded yet to the commit table, and return the whole table.
+    """Take in the pages that have not been loaded yet, and return the whole commit table.
 
-    A dump must be complete when it is first seen, as it is never parsed again. Stored commits never change.
+    A dump may come in parts, also after later dumps, and leaves the same commits as if it had come whole and in turn.
+    A dump that follows all loaded ones changes no stored commit.
     """
     folder = OutputFolder(pages.sparkSession, state_dir)
-    loaded = folder.read_table("dumps", DUMP_HEADS)
-    unseen = materialize(pages.select(*DUMP_KEY).distinct().join(loaded, DUMP_KEY, "left_anti"))
-    if not unseen.isEmpty():
-        entries = materialize(parse_entries(pages.join(broadcast_if_small(unseen), DUMP_KEY, "left_semi")))
-        known, refs = folder.read_table("commits", DUMPED_COMMITS), dumps.latest_refs(entries)
-        refs = refs.unionByName(folder.read_table("git_refs", GIT_REFS).join(refs, dumps.REF_KEY, "left_anti"))
-        rejected = entries.select(*ENTRY_KEY, "rejected_text").where("rejected_text IS NOT NULL").distinct()
-        with folder.new_run() as run:
-            side_by_side(
-                run.spark,
-                lambda: run.append_table("commits", dumps.new_commits(entries, known)),
-                lambda: run.append_table("rejected_entries", rejected),
-                lambda: run.append_table("dumps", dumps.dump_heads(unseen, entries), fold=True),
-                lambda: run.write_table("git_refs", refs),
-            )
-    return folder.read_table("commits", DUMPED_COMMITS)
+    with scratch_scope(folder.spark):
+        offered = pages.select(*PAGE_KEY)
+        unseen = materialize_if_any(offered.subtract(_State(folder).pages.rows_for(offered).select(*PAGE_KEY)))
+        if unseen is not None:
+            entries = materialize(parse_entries(pages.join(broadcast_if_small(unseen), PAGE_KEY, "left_semi")))
+            with folder.new_run() as run:
+                _take_in(run, unseen, entries)
+    return folder.read_table("commits", schemas.DUMPED_COMMITS)
+
+
+def load_dump_files(spark: SparkSession, path: str, repos: DataFrame, state_dir: str) -> None:
+    """``load_dumps`` for the files under ``path`` that are new or have changed, such as one that was still growing."""
+    inbox = Inbox(OutputFolder(spark, state_dir), "dumps")
+    with scratch_scope(spark):
+        owned = list_files(spark, [path]).withColumn("repo_id", dump_owner(F.col("path")))
+        if (files := inbox.unread(owned.join(repos, "repo_id", "left_semi"))) is not None:
+            paths = literal_paths(file.path for file in files.collect())
+            load_dumps(read_dump_files(spark, paths, repos), state_dir)
+            with inbox.folder.new_run() as run:
+                inbox.acknowledge(run, files)
 
 
 def refresh(pages: DataFrame, state_dir: str, repos: DataFrame | None = None) -> DataFrame:
-    """Load new dumps, mine each from the marker to its head, and return the history with the ``dump_no`` of each row.
+    """``load_dumps``, and then ``mine_loaded_dumps``."""
+    load_dumps(pages, state_dir)
+    return mine_loaded_dumps(pages.sparkSession, state_dir, repos)
+
+
+def mine_loaded_dumps(spark: SparkSession, state_dir: str, repos: DataFrame | None = None) -> DataFrame:
+    """Mine each new or reopened dump from the marker to its head; return the history with each row's ``dump_no``.
 
     A commit counts once HEAD reaches it, and stays in the history if a forced push drops it. Several dumps in one call
     give what they would one by one. Sources that ``repos`` gives no basename export as ``vul_sightings_<repo_id>``.
     The markers are written last, and a run counts only when it is complete, so after a stop just call again.
     """
-    folder = OutputFolder(pages.sparkSession, state_dir)
-    commits, markers = load_dumps(pages, state_dir), folder.read_table("markers", DUMP_HEADS)
-    waiting = materialize(
-        folder.read_table("dumps", DUMP_HEADS)
-        .join(markers.selectExpr("repo_id", "dump_no AS mined_no"), "repo_id", "left")
-        .where("hash IS NOT NULL AND (dump_no <= mined_no) IS NOT TRUE")
-        .drop("mined_no")
+    folder = OutputFolder(spark, state_dir)
+    with scratch_scope(spark), folder.new_run() as run:
+        state, mined_in = _State(run.earlier), run.base.written_in("markers")
+        if run.base.written_in("dumps") > mined_in:
+            _mine(run, state, materialize(state.dumps.where(F.col("run") > mined_in).drop("run")))
+            renew_exports(run, _named_sources(state.dumps, repos))
+        run.write_table("markers", dumps.last_heads(state.dumps))
+    firsts = _State(folder).mined.read().groupBy(*COMMIT_KEY).agg(F.min("dump_no").alias("dump_no"))
+    return HistoryStore(folder).read().join(firsts, COMMIT_KEY, "left").select(*schemas.SIGHTINGS.names, "dump_no")
+
+
+def page_receipts(spark: SparkSession, state_dir: str, sources: DataFrame | None = None) -> DataFrame:
+    """What became of each page taken in, for all sources or a table of ``repo_id``.
+
+    The counts are its ``invalid_entries``, its ``new_commits`` with their ``sightings``, and its ``repeated_entries``.
+    """
+    state = _State(OutputFolder(spark, state_dir))
+    tables = state.pages, state.commits, state.mined
+    return dumps.page_receipts(*(own.read() if sources is None else own.rows_for(sources) for own in tables))
+
+
+def _take_in(run: Run, pages: DataFrame, entries: DataFrame) -> None:
+    state, valid = _State(run.earlier), entries.where("rejected_text IS NULL")
+    opened = materialize(dumps.reopened(pages, state.dumps))
+    outlines = valid.select(*schemas.LISTED_ENTRIES.names).distinct()
+    listed = materialize(outlines.union(state.entries.rows_for(opened)))
+    rejected = entries.select(*ENTRY_KEY, "rejected_text").where("rejected_text IS NOT NULL").distinct()
+    heads = dumps.dump_heads(opened, listed).withColumn("run", F.lit(run.number))
+
+    def store_commits() -> None:
+        settled = state.commits.rows_for(opened.select("repo_id")).join(opened, DUMP_KEY, "left_anti")
+        before, after = state.commits.rows_for(opened), materialize(dumps.placements(listed, settled))
+        moved = dumps.placed_commits(after.subtract(before.select(after.columns)), valid, before)
+        state.commits.change(run, moved, materialize_if_any(before.select(after.columns).subtract(after)))
+
+    def store_refs() -> None:
+        refs = materialize(dumps.latest_refs(listed))
+        state.refs.change(run, refs, refs.select(*dumps.REF_KEY))
+
+    side_by_side(
+        run.spark,
+        store_commits,
+        store_refs,
+        lambda: state.entries.change(run, outlines),
+        lambda: state.pages.change(run, dumps.entry_counts(pages, entries)),
+        lambda: run.append_table("rejected_entries", rejected, fold=DataFrame.distinct),
+        lambda: run.append_table("dumps", heads, fold=_newest_dumps),
     )
-    with folder.new_run() as run:
-        if not waiting.isEmpty():
-            ranges = materialize(dumps.commits_to_mine(commits, waiting, markers))
-            batch = Batch.listed(commits, ranges)
-            found = materialize(batch.keep_own(sightings(batch.commits_to_search(), repos=None)))
-            firsts = ranges.groupBy(*COMMIT_KEY).agg(F.min("dump_no").alias("dump_no"))
-            firsts = firsts.join(folder.read_table("mined_commits", DUMP_HEADS), COMMIT_KEY, "left_anti")
-            side_by_side(
-                run.spark,
-                lambda: publish_sightings(run, _named_sources(waiting, repos), found),
-                lambda: run.write_table("tags", _tags_after(folder, found, ranges, commits)),
-                lambda: run.append_table("mined_commits", firsts, fold=True),
-            )
-        run.write_table("markers", first_per_key(waiting.unionByName(markers), ["repo_id"], [-F.col("dump_no")]))
-    mined = folder.read_table("mined_commits", DUMP_HEADS)
-    return HistoryStore(folder).read().join(mined, COMMIT_KEY, "left").select(*SIGHTINGS.names, "dump_no")
-
-
-def _named_sources(waiting: DataFrame, repos: DataFrame | None) -> DataFrame:
-    repos = empty_table(waiting.sparkSession, REPOS) if repos is None else repos
-    sources = with_basename(waiting.select("repo_id").union(repos.select("repo_id")).distinct(), repos, "left")
-    name = F.coalesce("outfile_basename", F.format_string(f"{HISTORY_FILE_PREFIX}%d", "repo_id"))
-    return materialize(sources.withColumn("outfile_basename", name))
 
 
-def _tags_after(folder: OutputFolder, found: DataFrame, ranges: DataFrame, commits: DataFrame) -> DataFrame:
-    """Each dump's earliest commit takes over a tag, so only the last dump that mentions an ID matters."""
-    mentions = join_skewed(found.select(*COMMIT_KEY, "reference", "author_date"), ranges, COMMIT_KEY)
-    deciding = first_per_key(mentions, tags.REPO_REFERENCE, [-F.col("dump_no"), "author_date", "hash"])
-    return tags.upsert_tags(known_tags(folder, None), deciding, commits, tags.TagPolicy.LATEST_BATCH)
+def _mine(run: Run, state: _State, opened: DataFrame) -> None:
+    """Mine the opened dumps, in place of whatever was mined for them before."""
+    sources = opened.select("repo_id")
+    commits, earlier = state.commits.rows_for(sources).drop("dump_no"), state.mined.rows_for(sources)
+    markers = dumps.last_heads(state.dumps.join(opened, DUMP_KEY, "left_anti"))
+    ranges = materialize(dumps.commits_to_mine(commits, opened.where("hash IS NOT NULL"), markers))
+    batch = Batch.listed(commits, ranges)
+    found = materialize(batch.keep_own(sightings(batch.commits_to_search(), repos=None)))
+    mined = materialize(join_skewed(found, ranges, COMMIT_KEY).select(*schemas.MINED_MENTIONS.names))
+    standing, undone = (earlier.join(opened, DUMP_KEY, how) for how in ("left_anti", "left_semi"))
+
+    def store_history() -> None:
+        store = HistoryStore(run.earlier)
+        lapsed = materialize_if_any(undone.select(*MENTION_KEY).subtract(standing.select(*MENTION_KEY)))
+        store.merge(run, found, withdrawn=None if lapsed is None else materialize(store.rows_for(lapsed)))
+
+    def store_tags() -> None:
+        table, named = tag_table(run.earlier), materialize(mined.union(undone).select(*REPO_REFERENCE).distinct())
+        before = table.rows_for(named.toDF(*TAG_KEY))
+        after = materialize(dumps.tags_after(mined.union(standing).join(named, REPO_REFERENCE, "left_semi")))
+        table.change(run, after.subtract(before), materialize_if_any(before.subtract(after)))
+
+    side_by_side(run.spark, store_history, store_tags, lambda: state.mined.change(run, mined, opened.select(*DUMP_KEY)))
+
+
+def _newest_dumps(loaded: DataFrame) -> DataFrame:
+    return first_per_key(loaded, DUMP_KEY, [-F.col("run")])
+
+
+def _named_sources(loaded: DataFrame, repos: DataFrame | None) -> DataFrame:
+    repos = empty_table(loaded.sparkSession, schemas.REPOS) if repos is None else repos
+    sources = with_basename(loaded.select("repo_id").union(repos.select("repo_id")).distinct(), repos, "left")
+    name = F.coalesce("outfile_basename", F.format_string(f"{HISTORY_FILE_PREFIX}%d", "repo_id"))
+    return materialize(sources.withColumn("outfile_basename", name))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawtrail.graph.ancestry import LAST_RUN_TAG, CommitGraph, reached_by
-from flawtrail.operators.ledger import Batch, ledger_rows, ledger_status
+from flawtrail.operators.ledger import Batch
 from flawtrail.operators.mining import COMMIT_KEY
 from flawtrail.operators.tags import tags_of
+from flawtrail.sinks.keyed_table import KeyedTable
 from flawtrail.sinks.output_folder import OutputFolder, Run
 from flawtrail.sources.schemas import SCAN_LEDGER
+from flawtrail.storage import materialize
 
 
 class Ledger(Enum):
@@ -19,17 +21,35 @@ class Ledger(Enum):
     UPDATE = "ledger"
     TAG = "tag_ledger"
 
+    def table(self, folder: OutputFolder) -> KeyedTable:
+        """The folder's own ledger, with one row per commit."""
+        return KeyedTable(folder, self.value, SCAN_LEDGER, "hash")
+
     def read(self, folder: OutputFolder, elsewhere: DataFrame | None = None) -> DataFrame:
-        """The folder's ledger together with one kept ``elsewhere``. An absent ledger is empty."""
-        own = folder.read_table(self.value, SCAN_LEDGER)
-        return own if elsewhere is None else own.unionByName(elsewhere.select(*SCAN_LEDGER.names))
+        """The folder's whole ledger together with one kept ``elsewhere``. An absent ledger is empty."""
+        return _together(self.table(folder).read(), elsewhere)
+
+    def unprocessed(
+        self,
+        folder: OutputFolder,
+        commits: DataFrame,
+        elsewhere: DataFrame | None = None,
+        repos: DataFrame | None = None,
+    ) -> Batch:
+        """The commits that neither ledger has. Of the folder's, only the files that could hold them are opened."""
+        keys = commits.select(*COMMIT_KEY)
+        own = self.table(folder).rows_for(keys if elsewhere is None else keys.union(elsewhere.select(*COMMIT_KEY)))
+        return Batch.unprocessed(commits, _together(own, elsewhere), repos)
 
     def record(self, run: Run, batch: Batch) -> None:
-        """Append a batch's commits. The first run also takes over all that a ledger kept elsewhere knew."""
-        rows = batch.ledger_after()
-        if run.earlier.layers(self.value):
-            rows = rows.where("status = 'new'")
-        run.append_table(self.value, rows.select(*SCAN_LEDGER.names), fold=True)
+        """Add a batch's commits, and those that only a ledger kept elsewhere knew. Without any, nothing is written."""
+        if batch.unrecorded:
+            self.table(run.earlier).change(run, batch.ledger_after().where("NOT is_recorded"))
+
+
+def _together(own: DataFrame, elsewhere: DataFrame | None) -> DataFrame:
+    own = own.withColumn("is_recorded", F.lit(True))
+    return own if elsewhere is None else own.union(elsewhere.select(*SCAN_LEDGER.names, F.lit(False)))
 
 
 def advance_ledger(
@@ -37,9 +57,10 @@ def advance_ledger(
 ) -> DataFrame:
     """Record every exported commit as processed by ``job``, and return each commit's status before this run."""
     folder = OutputFolder(commits.sparkSession, state_dir)
-    status = ledger_status(commits, job.read(folder, ledger))
     with folder.new_run() as run:
-        return run.write_table(job.value, ledger_rows(status)).drop("scanned_at")
+        batch = Batch.unprocessed(commits, job.read(run.earlier, ledger))
+        job.record(run, batch)
+    return batch.status.select(*COMMIT_KEY, "status", "first_scanned_at")
 
 
 def seed_ledger(
@@ -61,7 +82,7 @@ def seed_ledger(
     reached = reached_by(graph, markers.dropna()).withColumn("is_marked", F.lit(True))
     scanned = job.read(folder, ledger).withColumn("is_marked", F.lit(False))
     known_from = "CASE WHEN bool_and(is_marked) THEN 'marker' WHEN bool_or(is_marked) THEN 'both' ELSE 'ledger' END"
-    seeded = (
+    seeded = materialize(
         reached.unionByName(scanned, allowMissingColumns=True)
         .groupBy(*COMMIT_KEY)
         .agg(F.expr(known_from).alias("known_from"), F.min("scanned_at").alias("scanned_at"))
@@ -71,4 +92,5 @@ def seed_ledger(
     problem = "if(hash IS NULL, 'missing', 'dangling') AS problem"
     with folder.new_run() as run:
         run.write_table("marker_problems", unmarked.selectExpr("repo_id", problem, "hash"))
-        return run.write_table(job.value, seeded).withColumnRenamed("scanned_at", "first_scanned_at")
+        job.table(folder).replace(run, seeded)
+    return seeded.withColumnRenamed("scanned_at", "first_scanned_at")

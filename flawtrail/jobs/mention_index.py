@@ -39,7 +39,7 @@ def read_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     searched now, and those that have left the table are dropped.
     """
     folder, commits = _index_folder(spark, data_dir), read_table(spark, data_dir, "commits")
-    newest = next(folder.complete_runs(), None)
+    newest = folder.last_run()
     if newest is None:
         return findings(commits)
     stored = folder.read_table("findings", FINDINGS)

@@ -6,85 +6,122 @@ They share their output names, so ``update`` carries on in the folder where ``ba
 * ``history_json`` and ``history_csv``: the same rows under each source's basename, ordered by author date. A run
   writes only those of the sources that changed; ``export_paths`` tells where each source's files now are.
 * ``tags``: the commit that each ID of a repository points at.
+* ``journal``: what each update run counted for each source.
 * ``ledger``: the commits that have been processed.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawtrail.functions.paths import folder_name
+from flawtrail.jobs.inbox import Inbox
 from flawtrail.jobs.ledgers import Ledger
 from flawtrail.jobs.steps import side_by_side
-from flawtrail.jobs.tagging import known_tags
+from flawtrail.jobs.tagging import tag_table, upsert_tags
 from flawtrail.operators import history, tags
+from flawtrail.operators.journal import COUNTS, run_counts
 from flawtrail.operators.ledger import Batch
 from flawtrail.operators.mining import COMMIT_KEY, sightings
 from flawtrail.operators.skew import join_skewed
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.sinks.exports import write_csv, write_json
-from flawtrail.sinks.history_store import HistoryStore
+from flawtrail.sinks.history_store import HISTORY, HistoryStore
+from flawtrail.sinks.keyed_table import KeyedTable
 from flawtrail.sinks.output_folder import REPLACEMENT, OutputFolder, Run
 from flawtrail.sources.history_files import scan_history_files
-from flawtrail.sources.schemas import SIGHTINGS
-from flawtrail.storage import empty_table, materialize
+from flawtrail.sources.schemas import JOURNAL, SIGHTINGS, STORED_SIGHTINGS
+from flawtrail.storage import empty_table, materialize, materialize_if_any, materialize_observed, scratch_scope
 
+JOURNAL_TABLE = "journal"
+_EXPORTS = "history_exports"
 _FILE = ["repo_id", "file_name"]
 
+logger = logging.getLogger(__name__)
+
+
+def journal(folder: OutputFolder) -> KeyedTable:
+    """The counts of every update run in a folder, with a row for each source that the run saw anything of."""
+    return KeyedTable(folder, JOURNAL_TABLE, JOURNAL, "run")
+
+
+def export_paths(spark: SparkSession, output_dir: str, kind: str = "json") -> DataFrame:
+    """The ``name`` of each source's export, and the ``path`` of the folder that now holds it as ``json`` or ``csv``."""
+    pieces = OutputFolder(spark, output_dir).pieces(_EXPORTS).where(F.col("output") == f"history_{kind}")
+    return pieces.selectExpr("substring_index(piece, '=', -1) AS name", "path")
+
 
-def export_paths(spark: SparkSession, output_dir: str, kind: str = "json") -> dict[str, str]:
-    """The folder that holds the current ``json`` or ``csv`` history of each source, by its name."""
-    pieces = OutputFolder(spark, output_dir).pieces(f"history_{kind}")
-    return {piece.removeprefix("name="): paths[0] for piece, paths in sorted(pieces.items())}
+def exports_are_behind(folder: OutputFolder) -> bool:
+    """Whether the history has changed since it was last exported. The manifest alone tells."""
+    return folder.manifest().written_in(HISTORY) > folder.pieces_written_in(_EXPORTS)
 
 
-def _export_history(run: Run, table: DataFrame, repos: DataFrame, suffix: str = "") -> None:
+def renew_exports(run: Run, repos: DataFrame) -> None:
+    """Export the sources whose history has changed since their last export, in this run or in an earlier one."""
+    folder = run.so_far
+    store, exported_in = HistoryStore(folder), folder.pieces_written_in(_EXPORTS)
+    if not exported_in:
+        _export(run, store.read(), repos)
+    elif exports_are_behind(folder):
+        changed = repos.join(store.sizes().where(F.col("changed_in") > exported_in), "repo_id")
+        sources = materialize(repos.join(changed.select("outfile_basename"), "outfile_basename", "left_semi"))
+        _export(run, materialize(store.rows_for(sources.select("repo_id"))), sources, REPLACEMENT)
+
+
+def _export(run: Run, table: DataFrame, repos: DataFrame, suffix: str = "") -> None:
     named, name = history.with_basename(table, repos), F.col("outfile_basename")
     order = [F.asc_nulls_last("author_date"), "reference", "hash", "fpath"]
+    sizes = repos.join(HistoryStore(run.so_far).sizes(), "repo_id")
+    pieces = sizes.groupBy(F.concat(F.lit("name="), folder_name(name)).alias("piece"))
+    pieces = pieces.agg(F.expr("if(sum(stored_rows) > 0, max(changed_in), NULL) AS version"))
+    as_json, as_csv = f"history_json{suffix}", f"history_csv{suffix}"
     side_by_side(
         run.spark,
-        lambda: write_json(named, run.path(f"history_json{suffix}"), order, name, SIGHTINGS.names),
-        lambda: write_csv(named, run.path(f"history_csv{suffix}"), order, name, SIGHTINGS.names),
+        lambda: write_json(named, run.path(as_json), order, name, SIGHTINGS.names),
+        lambda: write_csv(named, run.path(as_csv), order, name, SIGHTINGS.names),
+        lambda: run.list_pieces(_EXPORTS, [as_json, as_csv], pieces),
     )
 
 
 def _file_checksums(records: DataFrame) -> DataFrame:
-    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*SIGHTINGS.names))).cast("decimal(28, 0)"))
-    return records.groupBy(*_FILE).agg(checksum.alias("checksum"))
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*SIGHTINGS.names), {"timeZone": "UTC"})).cast("decimal(28, 0)"))
+    return records.groupBy(*_FILE).agg(checksum.alias("checksum"), F.count("*").alias("records"))
 
 
-def _not_yet_imported(run: Run, records: DataFrame) -> DataFrame | None:
-    """The records of the files that no run has merged with this content; None if there are no such files."""
+def _not_yet_imported(run: Run, records: DataFrame) -> tuple[DataFrame, DataFrame] | tuple[None, None]:
+    """The files that no run has merged with this content, which now count as imported, and their records."""
     files = _file_checksums(records)
-    files = materialize(files.subtract(run.earlier.read_table("imported_files", files.schema)))
-    if files.isEmpty():
-        return None
-    run.append_table("imported_files", files, fold=True)
-    return materialize(join_skewed(records, files.select(*_FILE), _FILE, "left_semi"))
+    files = materialize_if_any(files.subtract(run.earlier.read_table("imported_files", files.schema)))
+    if files is None:
+        return None, None
+    run.append_table("imported_files", files, fold=DataFrame.distinct)
+    return files, materialize(join_skewed(records, files.select(*_FILE), _FILE, "left_semi"))
 
 
-def publish_sightings(run: Run, repos: DataFrame, fresh: DataFrame | None, stored: DataFrame | None = None) -> None:
-    """Merge a stored table of ``fresh`` sightings and ``stored`` records into the history, and export what changed."""
+def merge_into_history(
+    run: Run, repos: DataFrame, fresh: DataFrame | None, stored: DataFrame | None
+) -> DataFrame | None:
+    """Merge a stored table of ``fresh`` sightings and ``stored`` records in; return the files that were imported."""
     store, nothing = HistoryStore(run.earlier), empty_table(run.spark, SIGHTINGS)
     records = None if stored is None else history.source_history(stored, repos)
     if store.is_new():
         merged = history.merge_sightings(*(nothing if rows is None else rows for rows in (fresh, records)))
-        steps = [lambda: _export_history(run, store.replace(run, merged), repos)]
-        if records is not None:
-            steps.append(lambda: run.write_table("imported_files", _file_checksums(records)))
-        side_by_side(run.spark, *steps)
-        return
-    records = None if records is None else _not_yet_imported(run, records)
-    if fresh is None and records is None:
-        return
-    changes = store.merge(run, nothing if fresh is None else fresh, records)
-    if changes is not None:
-        names = repos.join(changes.select("repo_id").distinct(), "repo_id").select("outfile_basename")
-        sources = materialize(repos.join(names, "outfile_basename", "left_semi"))
-        _export_history(run, materialize(store.read_sources(sources, run)), sources, REPLACEMENT)
+        _, files = side_by_side(
+            run.spark,
+            lambda: store.replace(run, merged),
+            lambda: None if records is None else run.write_table("imported_files", _file_checksums(records)),
+        )
+        return files
+    files, records = (None, None) if records is None else _not_yet_imported(run, records)
+    if fresh is not None or records is not None:
+        store.merge(run, fresh, records)
+    return files
 
 
 def _publish_first_sightings(run: Run, found: DataFrame) -> None:
     firsts = run.write_table("first_sighting", tags.first_sightings(found))
-    run.write_table("tags", firsts.selectExpr("repo_id", "reference AS ref_name", "hash"))
+    tag_table(run.earlier).replace(run, firsts.withColumnRenamed("reference", "ref_name"))
 
 
 def backfill(repos: DataFrame, commits: DataFrame, output_dir: str) -> DataFrame:
@@ -96,15 +133,11 @@ def backfill(repos: DataFrame, commits: DataFrame, output_dir: str) -> DataFrame
     folder = OutputFolder(commits.sparkSession, output_dir)
     with folder.new_run() as run:
         found = HistoryStore(folder).replace(run, sightings(commits, repos))
-        side_by_side(
-            run.spark,
-            lambda: _export_history(run, found, repos),
-            lambda: _publish_first_sightings(run, found),
-        )
-        if folder.layers("imported_files"):
-            run.write_table("imported_files", folder.read_table("imported_files").limit(0))
+        side_by_side(run.spark, lambda: _export(run, found, repos), lambda: _publish_first_sightings(run, found))
+        run.declare("imported_files", [])
+        Inbox(folder, Ledger.UPDATE.value).forget(run)
         scanned = join_skewed(commits.select(*COMMIT_KEY).distinct(), repos.select("repo_id"), ["repo_id"])
-        run.write_table(Ledger.UPDATE.value, scanned.withColumn("scanned_at", F.current_timestamp()))
+        Ledger.UPDATE.table(folder).replace(run, scanned.withColumn("scanned_at", F.current_timestamp()))
     return found
 
 
@@ -120,26 +153,54 @@ def update(
 ) -> DataFrame:
     """Mine the unprocessed commits of every source, merge them into the history, and return that history.
 
-    The state is what earlier runs left in ``output_dir``, together with any ``stored`` sightings, ``ledger`` and
-    ``git_refs`` kept elsewhere; those are only read. A run that finds nothing writes only its part of the ledger.
-    History, tags and ledger take effect together, so after a stop the next run mines the same commits again and
-    nothing is lost or doubled.
+    The state is what earlier runs left in ``output_dir``; any ``stored`` sightings, ``ledger`` and ``git_refs`` kept
+    elsewhere are only read, and taken into it. Of that state, only the files that the given rows concern are opened.
+    So pass only what has arrived, or let ``scheduled.update_from_tables`` work that out. History, tags, journal and
+    ledger take effect together, so after a stop the next run mines the same commits again and nothing is doubled.
     """
     folder = OutputFolder(commits.sparkSession, output_dir)
-    batch = Batch.unprocessed(commits, Ledger.UPDATE.read(folder, ledger), repos)
-    found = batch.keep_own(sightings(batch.commits_to_search(), repos))
-    found = materialize(found) if batch.size else found
-    has_news = batch.size > 0 and not found.isEmpty()
-    with folder.new_run() as run:
-        steps = [lambda: publish_sightings(run, repos, found if has_news else None, stored)]
-        if has_news or not folder.current("tags"):
-            upserted = tags.upsert_tags(known_tags(folder, git_refs), found, commits, policy)
-            steps.append(lambda: run.write_table("tags", upserted))
-        side_by_side(run.spark, *steps)
-        Ledger.UPDATE.record(run, batch)
+    with scratch_scope(folder.spark), folder.new_run() as run:
+        mine_batch(run, repos, commits, stored=stored, ledger=ledger, git_refs=git_refs, policy=policy)
     return HistoryStore(folder).read()
 
 
+def mine_batch(
+    run: Run,
+    repos: DataFrame,
+    commits: DataFrame,
+    *,
+    stored: DataFrame | None = None,
+    ledger: DataFrame | None = None,
+    git_refs: DataFrame | None = None,
+    policy: TagPolicy = TagPolicy.LATEST_BATCH,
+    dated_by: DataFrame | None = None,
+    delivery: int | None = None,
+    export: bool = True,
+) -> None:
+    """The work of ``update`` within a run, which is entered in the journal under ``delivery``.
+
+    ``dated_by`` holds the commits that existing tags point at, if ``commits`` does not and the policy needs their
+    dates. Without ``export``, the exports wait for a later ``renew_exports``.
+    """
+    batch = Ledger.UPDATE.unprocessed(run.earlier, commits, ledger, repos)
+    found = materialize_if_any(batch.keep_own(sightings(batch.commits_to_search(), repos))) if batch.size else None
+    imported, tag_changes = side_by_side(
+        run.spark,
+        lambda: merge_into_history(run, repos, found, stored),
+        lambda: upsert_tags(run, found, commits if dated_by is None else dated_by, policy, git_refs),
+    )
+    counts = run_counts(run.number, batch.status, HistoryStore(run.so_far).growth(), found, imported, tag_changes)
+    side_by_side(run.spark, lambda: _enter(run, counts, delivery), lambda: export and renew_exports(run, repos))
+    Ledger.UPDATE.record(run, batch)
+
+
+def _enter(run: Run, counts: DataFrame, delivery: int | None) -> None:
+    rows = counts.withColumns({"run": F.lit(run.number), "delivery": F.lit(delivery).cast("int")})
+    rows, (sources, *totals) = materialize_observed(rows, "count(*)", *(f"sum({name})" for name in COUNTS))
+    journal(run.earlier).change(run, rows)
+    logger.info("Run %d, %d sources: %s", run.number, sources, dict(zip(COUNTS, (own or 0 for own in totals))))
+
+
 def restore(repos: DataFrame, files_dir: str, output_dir: str) -> DataFrame:
     """Rebuild each source's history from its JSON files, for ``update`` to carry on from, and return the history.
 
@@ -147,13 +208,15 @@ def restore(repos: DataFrame, files_dir: str, output_dir: str) -> DataFrame:
     listed in ``rejected_files`` and left where it is. An absent folder is empty, and restoring again doubles nothing.
     """
     folder = OutputFolder(repos.sparkSession, output_dir)
-    stored, rejected = scan_history_files(folder.spark, files_dir, repos)
-    with folder.new_run() as run:
-        side_by_side(
-            run.spark,
-            lambda: publish_sightings(run, repos, None, stored),
-            lambda: run.write_table("rejected_files", history.own_files(rejected, repos)),
-        )
+    with scratch_scope(folder.spark):
+        stored, rejected = scan_history_files(folder.spark, files_dir, repos)
+        with folder.new_run() as run:
+            side_by_side(
+                run.spark,
+                lambda: merge_into_history(run, repos, None, stored),
+                lambda: run.write_table("rejected_files", history.own_files(rejected, repos)),
+            )
+            renew_exports(run, repos)
     return HistoryStore(folder).read()
 
 
@@ -168,5 +231,39 @@ def compact(repos: DataFrame, stored: DataFrame, output_dir: str) -> DataFrame:
     with folder.new_run() as run:
         survivors = materialize(history.surviving_records(stored, repos))
         rows = survivors if store.is_new() else history.merge_sightings(store.read(), survivors)
-        _export_history(run, store.replace(run, rows), repos)
+        _export(run, store.replace(run, rows), repos)
         return run.write_table("compacted_files", history.compaction_report(stored, repos, survivors))
+
+
+def remine(
+    repos: DataFrame,
+    commits: DataFrame,
+    output_dir: str,
+    *,
+    stored: DataFrame | None = None,
+    ledger: DataFrame | None = None,
+) -> DataFrame:
+    """Bring the history up to the present ID rules, and return it with the ``action`` that each row comes from.
+
+    The old rows are the history in ``output_dir`` and any ``stored`` files that it has not taken in yet. Exported
+    commits that were processed or have old rows are mined again, and what is found replaces their rows. In the other
+    rows of the configured sources, a reference that is an ID takes its normal form. Old rows that are not in the new
+    history are added to ``superseded_sightings`` as they were. The ledger and the tags stay as they are.
+    """
+    folder = OutputFolder(commits.sparkSession, output_dir)
+    with scratch_scope(folder.spark), folder.new_run() as run:
+        store = HistoryStore(run.earlier)
+        given = history.source_history(empty_table(run.spark, STORED_SIGHTINGS) if stored is None else stored, repos)
+        _, records = _not_yet_imported(run, given)
+        old = store.read().unionByName(given.limit(0) if records is None else records, allowMissingColumns=True)
+        known = Ledger.UPDATE.read(run.earlier, ledger).select(*COMMIT_KEY).union(old.select(*COMMIT_KEY)).distinct()
+        batch = Batch.listed(commits, join_skewed(known, repos.select("repo_id"), ["repo_id"], "left_semi"))
+        mined = batch.keep_own(sightings(batch.commits_to_search(), repos))
+        outcome = run.write_table("remined_sightings", history.remined(old, mined, batch.keys(), repos))
+        superseded = join_skewed(old, outcome.drop("action"), SIGHTINGS.names, "left_anti")
+        side_by_side(
+            run.spark,
+            lambda: _export(run, store.replace(run, outcome), repos),
+            lambda: run.append_table("superseded_sightings", superseded.withColumn("run", F.lit(run.number))),
+        )
+    return outcome

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import SparkSession
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit the steps' Spark jobs together, so one fills the cores that another leaves idle.
 
-    Returns their results in order once all have ended, or raises the first error.
+    Returns their results in order once all have ended, or raises the first error. The caller's scratch scope applies.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -1,4 +1,7 @@
-"""Runs that keep the ``tags`` table of a state folder up to date."""
+"""Runs that keep the ``tags`` table of a state folder up to date.
+
+A run looks up only the tags that its commits name, adds the new ones, and rewrites a file only if a tag in it moves.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,18 +9,45 @@ from pyspark.sql import functions as F
 from flawtrail.jobs.ledgers import Ledger
 from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators import tags
-from flawtrail.operators.ledger import Batch
 from flawtrail.operators.mining import findings
-from flawtrail.operators.tags import TagPolicy
+from flawtrail.operators.tags import TAG_KEY, TagPolicy
 from flawtrail.sinks.exports import write_text
-from flawtrail.sinks.output_folder import OutputFolder
-from flawtrail.sources.schemas import TAGS
+from flawtrail.sinks.keyed_table import KeyedTable
+from flawtrail.sinks.output_folder import OutputFolder, Run
+from flawtrail.sources.schemas import FINDINGS, TAGS
+from flawtrail.storage import empty_table, materialize, materialize_if_any, materialize_observed
+
+
+def tag_table(folder: OutputFolder) -> KeyedTable:
+    """The tags of a state folder."""
+    return KeyedTable(folder, "tags", TAGS, "ref_name")
+
+
+def _known_tags(table: KeyedTable, found: DataFrame, git_refs: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The stored tags that ``found`` or ``git_refs`` name, and the tags of ``git_refs`` that are not stored yet."""
+    foreign = empty_table(found.sparkSession, TAGS) if git_refs is None else tags.tags_of(git_refs)
+    own = table.rows_for(foreign.select(*TAG_KEY).union(found.select(*tags.REPO_REFERENCE)))
+    return own, foreign.join(own, TAG_KEY, "left_anti")
+
 
+def upsert_tags(
+    run: Run, found: DataFrame | None, commits: DataFrame, policy: TagPolicy, git_refs: DataFrame | None = None
+) -> DataFrame | None:
+    """Upsert the earliest commit of each ID in a stored table ``found``, after taking over the tags of ``git_refs``.
 
-def known_tags(folder: OutputFolder, git_refs: DataFrame | None) -> DataFrame:
-    """The folder's tags, and those of ``git_refs`` that it has no tag of the same name for."""
-    own = folder.read_table("tags", TAGS)
-    return own if git_refs is None else tags.overlay_tags(own, tags.tags_of(git_refs))
+    Returns the tags that were written, each with its ``old_hash`` and ``action``; None if there was nothing to look at.
+    """
+    table = tag_table(run.earlier)
+    if found is None and git_refs is None and not table.is_new():
+        return None
+    found = empty_table(run.spark, FINDINGS) if found is None else found
+    own, foreign = _known_tags(table, found, git_refs)
+    known = own.withColumn("is_stored", F.lit(True)).unionByName(foreign, allowMissingColumns=True)
+    changes = tags.upsert_tags(known, found, commits, policy).where("action <> 'kept' OR is_stored IS NULL")
+    changes, (count, stale) = materialize_observed(changes, "count(*)", "count(is_stored)")
+    if count or table.is_new():
+        table.change(run, changes, changes.where("is_stored").select(*TAG_KEY) if stale else None)
+    return changes.drop("is_stored")
 
 
 def tag_new_references(
@@ -28,21 +58,27 @@ def tag_new_references(
     Existing tags never move. ``new_ids`` lists each repository's new IDs as text and replaces the last list.
     The run has a ledger of its own, so it hides no commit from a mining run in the same folder.
     """
-    folder = OutputFolder(commits.sparkSession, state_dir)
-    batch = Batch.unprocessed(commits, Ledger.TAG.read(folder, ledger))
-    known = known_tags(folder, git_refs)
-    found = batch.keep_own(findings(batch.commits_to_search()))
-    with folder.new_run() as run:
-        new = run.write_table("new_tags", tags.without_tag(tags.first_mentions(found), known))
-        all_tags = known.unionByName(new.selectExpr("repo_id", "reference AS ref_name", "hash"))
-        repository = F.col("repo_id").cast("string")
-        side_by_side(
-            run.spark,
-            lambda: run.write_table("tags", all_tags),
-            lambda: write_text(new, run.path("new_ids"), F.col("reference"), ["commit_seq", "reference"], repository),
-        )
-        if batch.size:
-            Ledger.TAG.record(run, batch)
+    with OutputFolder(commits.sparkSession, state_dir).new_run() as run:
+        return tag_batch(run, commits, ledger, git_refs)
+
+
+def tag_batch(
+    run: Run, commits: DataFrame, ledger: DataFrame | None = None, git_refs: DataFrame | None = None
+) -> DataFrame:
+    """The work of ``tag_new_references`` within a run."""
+    batch, table = Ledger.TAG.unprocessed(run.earlier, commits, ledger), tag_table(run.earlier)
+    firsts = tags.first_mentions(batch.keep_own(findings(batch.commits_to_search())))
+    firsts = firsts if table.is_new() else materialize(firsts)
+    own, foreign = _known_tags(table, firsts, git_refs)
+    new = run.write_table("new_tags", tags.without_tag(firsts, own.unionByName(foreign)))
+    added = foreign.union(new.select("repo_id", "reference", "hash"))
+    repository = F.col("repo_id").cast("string")
+    side_by_side(
+        run.spark,
+        lambda: (table.is_new() or not added.isEmpty()) and table.change(run, added),
+        lambda: write_text(new, run.path("new_ids"), F.col("reference"), ["commit_seq", "reference"], repository),
+    )
+    Ledger.TAG.record(run, batch)
     return new
 
 
@@ -56,10 +92,14 @@ def upsert_first_sightings(
 ) -> DataFrame:
     """Upsert the earliest-authored unprocessed commit of each ID into the tag table, and return that table.
 
-    The ledger is left for the mining run to advance; applying the same batch again changes no tag.
+    Each tag comes with its ``old_hash`` and this run's ``action``. The ledger is left for the mining run to advance;
+    applying the same batch again changes no tag.
     """
     folder = OutputFolder(commits.sparkSession, state_dir)
-    batch = Batch.unprocessed(commits, Ledger.UPDATE.read(folder, ledger))
-    found = batch.keep_own(findings(batch.commits_to_search()))
     with folder.new_run() as run:
-        return run.write_table("tags", tags.upsert_tags(known_tags(folder, git_refs), found, commits, policy))
+        batch = Ledger.UPDATE.unprocessed(run.earlier, commits, ledger)
+        found = batch.keep_own(findings(batch.commits_to_search()))
+        firsts = materialize_if_any(tags.first_mentions(found, by="author_date"))
+        changes = upsert_tags(run, firsts, commits, policy, git_refs)
+    kept = tag_table(folder).read().withColumns({"old_hash": F.col("hash"), "action": F.lit("kept")})
+    return kept if changes is None else tags.overlay_tags(changes, kept)

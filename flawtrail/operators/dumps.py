@@ -1,67 +1,108 @@
-"""From the parsed entries of git dumps to commits, refs, and the commits that each dump brings to HEAD."""
+"""From the parsed entries of git dumps to commits, refs, and the commits that each dump brings to HEAD.
+
+While pages are still missing, a parent may seem to come after its child. It counts as unknown until they arrive.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawtrail.graph.ancestry import CommitGraph, commit_branches, successive_ranges
-from flawtrail.operators.mining import COMMIT_KEY
+from flawtrail.operators.mining import COMMIT_KEY, MENTION_KEY
 from flawtrail.operators.skew import first_per_key, join_skewed, number_within
-from flawtrail.sources.git_dumps import DUMP_KEY, ENTRY_KEY
-from flawtrail.sources.schemas import DUMPED_COMMITS, GIT_REFS
+from flawtrail.operators.tags import REPO_REFERENCE
+from flawtrail.sources.git_dumps import DUMP_KEY, ENTRY_KEY, PAGE_KEY
+from flawtrail.sources.schemas import DUMP_HEADS, GIT_REFS, PLACED_COMMITS, TAGS
 from flawtrail.storage import materialize
 
 REF_KEY = ["repo_id", "ref_type", "ref_name"]
 _POSITION = ["dump_no", "page_no", "entry_no"]
 
 
-def shown_refs(entries: DataFrame) -> DataFrame:
-    """Each HEAD, local branch and tag that a valid entry shows, with the entry's position and ``hash``."""
+def reopened(pages: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The dumps of new pages, and all ``loaded`` dumps of the same repository that come after one of them."""
+    firsts = pages.groupBy("repo_id").agg(F.min("dump_no").alias("since"))
+    later = join_skewed(loaded, firsts, ["repo_id"]).where("dump_no > since")
+    return pages.select(*DUMP_KEY).union(later.select(*DUMP_KEY)).distinct()
+
+
+def entry_counts(pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each page with its ``invalid_entries`` and ``valid_entries``. A repeated page counts once."""
+    verdicts = entries.select(*ENTRY_KEY, F.isnull("rejected_text").alias("is_valid")).distinct()
+    counts = F.expr("count_if(NOT is_valid) AS invalid_entries"), F.expr("count_if(is_valid) AS valid_entries")
+    return pages.join(verdicts, PAGE_KEY, "left").groupBy(*PAGE_KEY).agg(*counts)
+
+
+def shown_refs(listed: DataFrame) -> DataFrame:
+    """Each HEAD, local branch and tag that some valid entries show, with the entry's position and ``hash``."""
     kind = (
         "CASE WHEN ref = 'HEAD' THEN 'head' WHEN startswith(ref, 'refs/heads/') THEN 'branch' "
         "WHEN startswith(ref, 'tag: ') THEN 'tag' END AS ref_type"
     )
     return (
-        entries.where("rejected_text IS NULL")
-        .selectExpr(*ENTRY_KEY, "hash", "explode(refs) AS ref")
+        listed.selectExpr(*ENTRY_KEY, "hash", "explode(refs) AS ref")
         .selectExpr(*ENTRY_KEY, "hash", kind, "regexp_replace(ref, '^(tag: )?refs/[^/]+/', '') AS ref_name")
         .where("ref_type IS NOT NULL")
     )
 
 
-def latest_refs(entries: DataFrame) -> DataFrame:
+def latest_refs(listed: DataFrame) -> DataFrame:
     """A ``git_refs`` table with the last commit at which each ref was shown."""
     last = F.max_by("hash", F.struct(*_POSITION)).alias("hash")
-    return shown_refs(entries).groupBy(*REF_KEY).agg(last).select(*GIT_REFS.names)
+    return shown_refs(listed).groupBy(*REF_KEY).agg(last).select(*GIT_REFS.names)
 
 
-def dump_heads(dumps: DataFrame, entries: DataFrame) -> DataFrame:
+def dump_heads(dumps: DataFrame, listed: DataFrame) -> DataFrame:
     """Each dump with the ``hash`` of the last entry in it that HEAD points at; null if it does not show HEAD."""
-    heads = shown_refs(entries).where("ref_type = 'head'").groupBy(*DUMP_KEY)
+    heads = shown_refs(listed).where("ref_type = 'head'").groupBy(*DUMP_KEY)
     return dumps.join(heads.agg(F.max_by("hash", F.struct(*_POSITION)).alias("hash")), DUMP_KEY, "left")
 
 
-def new_commits(entries: DataFrame, known: DataFrame) -> DataFrame:
-    """The commits of stored entries that ``known`` lacks, each from its first valid entry.
+def last_heads(heads: DataFrame) -> DataFrame:
+    """Each repository's last dump that shows HEAD."""
+    return first_per_key(heads.select(*DUMP_HEADS.names).where("hash IS NOT NULL"), ["repo_id"], [-F.col("dump_no")])
+
+
+def placements(listed: DataFrame, known: DataFrame) -> DataFrame:
+    """For each commit of stored valid entries that ``known`` lacks, its first entry and all that depends on others.
 
     ``commit_seq`` goes on from each repository's last known commit. ``branches`` and ``in_main_branch`` say which refs
-    reach the commit within its dump. All that is worked out on keys, and the diffs are shuffled once to meet it.
+    reach the commit within its dump.
     """
-    valid = entries.where("rejected_text IS NULL")
-    listed = first_per_key(valid.select(*ENTRY_KEY, "hash", "parents"), [*DUMP_KEY, "hash"], ["page_no", "entry_no"])
-    listed = materialize(listed)
-    known = join_skewed(known.select(*COMMIT_KEY, "commit_seq"), listed.select("repo_id").distinct(), ["repo_id"])
-    firsts = first_per_key(listed.drop("parents"), COMMIT_KEY, _POSITION).join(known, COMMIT_KEY, "left_anti")
+    once = first_per_key(listed.select(*ENTRY_KEY, "hash", "parents"), [*DUMP_KEY, "hash"], ["page_no", "entry_no"])
+    once, known = materialize(once), known.select(*COMMIT_KEY, "commit_seq")
+    firsts = first_per_key(once.drop("parents"), COMMIT_KEY, _POSITION).join(known, COMMIT_KEY, "left_anti")
     taken = known.groupBy("repo_id").agg(F.expr("max(commit_seq) + 1 AS taken"))
     numbered = join_skewed(number_within(firsts, ["repo_id"], _POSITION, "place"), taken, ["repo_id"], "left")
     numbered = materialize(numbered.selectExpr(*ENTRY_KEY, "hash", "place + coalesce(taken, 0) AS commit_seq"))
 
     # For ancestry within a dump, each dump counts as a repository of its own.
     as_repository = {"repo_id": F.struct(*DUMP_KEY)}
-    ordered = listed.join(known.union(numbered.select(*known.columns)), COMMIT_KEY)
-    graph = CommitGraph.of(ordered.withColumns({**as_repository, "committer_date": F.lit(None).cast("timestamp")}))
-    labels = commit_branches(graph, shown_refs(entries).withColumns(as_repository))
-    labelled = numbered.join(labels.selectExpr("repo_id.*", "* EXCEPT (repo_id)"), [*DUMP_KEY, "hash"])
-    return valid.dropDuplicates(ENTRY_KEY).join(labelled.drop("hash"), ENTRY_KEY).select(*DUMPED_COMMITS.names)
+    ordered = once.join(known.union(numbered.select(*known.columns)), COMMIT_KEY)
+    ordered = ordered.withColumns({**as_repository, "committer_date": F.lit(None).cast("timestamp")})
+    labels = commit_branches(CommitGraph.of(ordered, strict=False), shown_refs(listed).withColumns(as_repository))
+    return numbered.join(labels.selectExpr("repo_id.*", "* EXCEPT (repo_id)"), [*DUMP_KEY, "hash"])
+
+
+def placed_commits(placed: DataFrame, entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Whole commits for some ``placements``, from new ``entries`` or ``stored`` commits. Diffs are shuffled once."""
+    columns = [*ENTRY_KEY, *(name for name in PLACED_COMMITS.names if name not in placed.columns)]
+    return entries.select(columns).union(stored.select(columns)).dropDuplicates(ENTRY_KEY).join(placed, ENTRY_KEY)
+
+
+def tags_after(mined: DataFrame) -> DataFrame:
+    """Each dump's earliest commit takes over a tag, so only the last dump for which an ID was mined matters."""
+    deciding = first_per_key(mined, REPO_REFERENCE, [-F.col("dump_no"), "author_date", "hash"])
+    return deciding.select(*REPO_REFERENCE, "hash").toDF(*TAGS.names)
+
+
+def page_receipts(pages: DataFrame, commits: DataFrame, mined: DataFrame) -> DataFrame:
+    """``entry_counts``, with the valid entries told into ``new_commits`` and repeats, and the former's sightings."""
+    mentions = mined.select(*MENTION_KEY).distinct().groupBy(*COMMIT_KEY).count()
+    firsts = commits.select(*PAGE_KEY, "hash").join(mentions, COMMIT_KEY, "left").groupBy(*PAGE_KEY)
+    counts = firsts.agg(F.count("*").alias("new_commits"), F.sum("count").alias("sightings"))
+    return pages.join(counts, PAGE_KEY, "left").fillna(0).selectExpr(
+        *PAGE_KEY, "invalid_entries", "new_commits", "valid_entries - new_commits AS repeated_entries", "sightings"
+    )
 
 
 def commits_to_mine(commits: DataFrame, heads: DataFrame, markers: DataFrame) -> DataFrame:
@@ -77,6 +118,5 @@ def commits_to_mine(commits: DataFrame, heads: DataFrame, markers: DataFrame) ->
         F.coalesce(F.lag("hash").over(in_order), "stored").alias("marker"),
     )
     runs = materialize(runs)
-    graph = CommitGraph.of(join_skewed(commits, runs.select("repo_id").distinct(), ["repo_id"], "left_semi"))
-    ranges = join_skewed(successive_ranges(graph, runs), runs, ["repo_id", "run_no"])
+    ranges = join_skewed(successive_ranges(CommitGraph.of(commits, strict=False), runs), runs, ["repo_id", "run_no"])
     return ranges.select(*COMMIT_KEY, "dump_no")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawtrail.functions.dates import parse_iso_instant
+from flawtrail.functions.ids import is_id, normalize_id
 from flawtrail.operators.ledger import Batch
-from flawtrail.operators.mining import sightings
+from flawtrail.operators.mining import COMMIT_KEY, sightings
 from flawtrail.operators.skew import first_per_key, join_skewed
 from flawtrail.sources.schemas import SIGHTINGS
 
@@ -56,12 +57,45 @@ def merge_sightings(*histories: DataFrame) -> DataFrame:
     return _first_versions(*histories).select(*SIGHTINGS.names)
 
 
-def sighting_changes(fresh: DataFrame, kept: DataFrame, older: DataFrame) -> DataFrame:
-    """The rows by which merging the three, in this order, differs from ``kept``, and whether each ``replaces`` one."""
+def sighting_changes(fresh: DataFrame, kept: DataFrame, older: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The rows by which merging the first three, in this order, differs from ``kept``, each with its ``growth``.
+
+    That is 1 for a new sighting and 0 for one with other lists. It is -1 for a kept one that is ``withdrawn`` and that
+    neither of the others brings again.
+    """
     lists = F.struct("branches", "parents")
-    merged = _first_versions(fresh, kept, older, kept_lists=F.max(F.when(F.col("rank") == 1, lists)))
-    changed = merged.where(~lists.eqNullSafe(F.col("kept_lists")))
-    return changed.select(*SIGHTINGS.names, F.isnotnull("kept_lists").alias("replaces"))
+    merged = _first_versions(
+        fresh,
+        kept,
+        older,
+        withdrawn,
+        kept_lists=F.max(F.when(F.col("rank") == 1, lists)),
+        is_gone=F.expr("bool_or(rank = 3) AND bool_and(rank IN (1, 3))"),
+    )
+    is_kept, is_gone = F.isnotnull("kept_lists"), F.col("is_gone")
+    changed = merged.where(F.when(is_gone, is_kept).otherwise(~lists.eqNullSafe(F.col("kept_lists"))))
+    return changed.select(*SIGHTINGS.names, F.when(is_gone, -1).when(is_kept, 0).otherwise(1).alias("growth"))
+
+
+def remined(old: DataFrame, mined: DataFrame, redone: DataFrame, repos: DataFrame) -> DataFrame:
+    """The history in which ``mined`` replaces the ``old`` rows of the commits ``redone``, with each row's ``action``.
+
+    In the other old rows of ``repos``, a reference that is one ID takes its normal form. A row is ``kept`` if an old
+    one was the same sighting, and else ``mined`` or ``respelled``. Of old rows that fall together, the lowest
+    ``record_id`` gives the lists, and a row without one comes first.
+    """
+    flagged = join_skewed(old, redone.withColumn("is_redone", F.lit(True)), COMMIT_KEY, "left")
+    flagged = join_skewed(flagged, repos.selectExpr("repo_id", "true AS is_configured"), ["repo_id"], "left")
+    written, stays = F.col("reference"), F.isnull("is_redone")
+    spelling = F.when(stays & F.col("is_configured") & is_id(written), normalize_id(written)).otherwise(written)
+    # Mined rows come first and the old rows that stay next; the rows that are replaced only witness what there was.
+    versions = flagged.withColumns(
+        {"reference": spelling, "was_there": spelling.eqNullSafe(written), "rank": F.when(stays, 1).otherwise(2)}
+    ).select(*SIGHTINGS.names, "was_there", "rank", "record_id")
+    versions = versions.union(mined.selectExpr(*SIGHTINGS.names, "false", "0", "NULL"))
+    firsts = first_per_key(versions, SIGHTING_IDENTITY, ["rank", "record_id"], is_kept=F.bool_or("was_there"))
+    action = "CASE WHEN is_kept THEN 'kept' WHEN rank = 0 THEN 'mined' ELSE 'respelled' END AS action"
+    return firsts.where("rank < 2").selectExpr(*SIGHTINGS.names, action)
 
 
 def _first_versions(*histories: DataFrame, **aggregates: Column) -> DataFrame:

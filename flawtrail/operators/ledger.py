@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from flawtrail.operators.mining import COMMIT_KEY
 from flawtrail.operators.skew import BROADCAST_ROWS, join_skewed
-from flawtrail.storage import materialize
+from flawtrail.storage import materialize_observed
 
 
 def ledger_status(commits: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per commit on either side: ``new``, ``done`` or ``gone``, with its first scan and its delivery."""
-    exported = commits.selectExpr(*COMMIT_KEY, "true AS exported", "exported_at")
-    scanned = ledger.selectExpr(*COMMIT_KEY, "false AS exported", "scanned_at")
+    """One row per commit on either side: ``new``, ``done`` or ``gone``, with its first scan and its delivery.
+
+    A ledger may mark the rows that need not be written again by ``is_recorded``, which is passed on.
+    """
+    is_recorded = "is_recorded" if "is_recorded" in ledger.columns else "false AS is_recorded"
+    exported = commits.selectExpr(*COMMIT_KEY, "true AS exported", "exported_at", "false AS is_recorded")
+    scanned = ledger.selectExpr(*COMMIT_KEY, "false AS exported", "scanned_at", is_recorded)
     status = "CASE WHEN bool_and(exported) THEN 'new' WHEN bool_or(exported) THEN 'done' ELSE 'gone' END"
     return (
         exported.unionByName(scanned, allowMissingColumns=True)
@@ -22,6 +26,7 @@ def ledger_status(commits: DataFrame, ledger: DataFrame) -> DataFrame:
             F.expr(status).alias("status"),
             F.min("scanned_at").alias("first_scanned_at"),
             F.min("exported_at").alias("exported_at"),
+            F.bool_or("is_recorded").alias("is_recorded"),
         )
     )
 
@@ -57,12 +62,13 @@ class Batch:
     Diffs are never shuffled to meet the ledger, and files delivered before the batch's oldest commit are skipped by
     their statistics. The keys of a small batch are broadcast, so only its commits are searched. With a large batch
     the narrow findings are filtered afterwards instead. So search ``commits_to_search()`` and pass what was found
-    through ``keep_own()``.
+    through ``keep_own()``. ``unrecorded`` counts the rows of ``status`` that the stored ledger lacks.
     """
 
     commits: DataFrame
     status: DataFrame
     size: int
+    unrecorded: int
     is_small: bool
 
     @classmethod
@@ -73,36 +79,40 @@ class Batch:
         keys = commits.select(*COMMIT_KEY, "exported_at")
         if repos is not None:
             keys = join_skewed(keys, repos.select("repo_id"), ["repo_id"], "left_semi")
-        return cls._of(commits, materialize(ledger_status(keys, ledger)), broadcast_rows)
+        return cls._of(commits, ledger_status(keys, ledger), broadcast_rows)
 
     @classmethod
     def listed(cls, commits: DataFrame, keys: DataFrame) -> "Batch":
         """The commits with these keys, for runs that know what is new without a ledger."""
         exported = commits.select(*COMMIT_KEY, "exported_at").join(keys, COMMIT_KEY, "left_semi")
-        return cls._of(commits, materialize(exported.distinct().withColumn("status", F.lit("new"))), BROADCAST_ROWS)
+        status = exported.distinct().withColumns({"status": F.lit("new"), "is_recorded": F.lit(False)})
+        return cls._of(commits, status, BROADCAST_ROWS)
 
     @classmethod
     def _of(cls, commits: DataFrame, status: DataFrame, broadcast_rows: int) -> "Batch":
-        new = status.where("status = 'new'")
-        size, dated, since = new.selectExpr("count(*)", "count(exported_at)", "unix_micros(min(exported_at))").first()
+        delivery = "if(status = 'new', unix_micros(exported_at), NULL)"
+        status, (size, unrecorded, dated, since) = materialize_observed(
+            status, "count_if(status = 'new')", "count_if(NOT is_recorded)", f"count({delivery})", f"min({delivery})"
+        )
         if size == 0:
             commits = commits.limit(0)
         elif dated == size:
             commits = commits.where(f"exported_at >= timestamp_micros({since})")
-        return cls(commits, status, size, is_small=size <= broadcast_rows)
+        return cls(commits, status, size, unrecorded, is_small=size <= broadcast_rows)
 
-    def _keys(self) -> DataFrame:
+    def keys(self) -> DataFrame:
+        """The key of each commit of the batch."""
         return self.status.where("status = 'new'").select(*COMMIT_KEY)
 
     def commits_to_search(self) -> DataFrame:
         """At least the commits of the batch."""
         if self.is_small:
-            return self.commits.join(F.broadcast(self._keys()), COMMIT_KEY, "left_semi")
+            return self.commits.join(F.broadcast(self.keys()), COMMIT_KEY, "left_semi")
         return self.commits
 
     def keep_own(self, findings: DataFrame) -> DataFrame:
         """Those findings from ``commits_to_search()`` that belong to the batch."""
-        return findings if self.is_small else join_skewed(findings, self._keys(), COMMIT_KEY)
+        return findings if self.is_small else join_skewed(findings, self.keys(), COMMIT_KEY)
 
     def ledger_after(self) -> DataFrame:
         """The ledger with this batch recorded, one row per commit."""

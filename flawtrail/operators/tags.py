@@ -73,5 +73,6 @@ def upsert_tags(
     return (
         old.join(candidates, TAG_KEY, "full")
         .withColumn("action", action)
-        .selectExpr(*TAG_KEY, "if(action = 'kept', old_hash, new_hash) AS hash", "old_hash", "action")
+        .withColumn("hash", F.expr("if(action = 'kept', old_hash, new_hash)"))
+        .select(*tags.columns, "old_hash", "action")
     )

@@ -1,8 +1,10 @@
 """Queries on mining runs, stored history and its rollup."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawtrail.jobs import publishing, sightings
+from flawtrail.functions.dates import utc_date
+from flawtrail.jobs import history_arrays, publishing, scheduled, sightings
 from flawtrail.jobs.mention_index import read_findings
 from flawtrail.operators import audits, history, index, rollup
 from flawtrail.sources.tables import read_table, read_tables
@@ -16,15 +18,32 @@ def backfill_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental run: mine unprocessed commits and merge them into the stored history."""
-    return sightings.update(
-        *read_tables(spark, data_dir, "repos", "commits"),
-        scratch_folder(spark),
-        stored=read_table(spark, data_dir, "stored_sightings"),
-        ledger=read_table(spark, data_dir, "scan_ledger"),
-        git_refs=read_table(spark, data_dir, "git_refs"),
+    return scheduled.update_from_tables(spark, data_dir, scratch_folder(spark))
+
+
+def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journal of one update run for each year in which commits were delivered."""
+    names = "repos", "commits", "stored_sightings", "scan_ledger", "git_refs"
+    (repos, commits, stored, ledger, git_refs), folder = read_tables(spark, data_dir, *names), scratch_folder(spark)
+    scheduled.write_deliveries(commits, f"{folder}/deliveries", F.year(utc_date("exported_at")))
+    return scheduled.run_deliveries(
+        repos, f"{folder}/deliveries", f"{folder}/state", stored=stored, ledger=ledger, git_refs=git_refs
     )
 
 
+def remine_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upgrade run: mine processed commits again, and respell the sightings whose commits are gone."""
+    repos, commits, stored, ledger = read_tables(spark, data_dir, "repos", "commits", "stored_sightings", "scan_ledger")
+    return sightings.remine(repos, commits, scratch_folder(spark), stored=stored, ledger=ledger)
+
+
+def publish_history_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the updated history as plainly named JSON arrays and CSV files, and read the arrays back."""
+    folder = scratch_folder(spark)
+    history_arrays.publish_arrays(read_table(spark, data_dir, "repos"), update_sightings(spark, data_dir), folder)
+    return history_arrays.read_arrays(spark, folder)
+
+
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the incremental run skips, processes, finds and stores for each source."""
     return history.run_metrics(*read_tables(spark, data_dir, "repos", "commits", "scan_ledger", "stored_sightings"))

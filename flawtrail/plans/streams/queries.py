@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail.sources.tables import read_table, read_tables
 from flawtrail.storage import scratch_folder
-from flawtrail.streaming import catalogs, commits
+from flawtrail.streaming import catalogs, commits, dumps
 from flawtrail.streaming.feeds import replay
 
 
@@ -50,3 +50,8 @@ def stream_commit_module_matches(spark: SparkSession, data_dir: str) -> DataFram
     """Confirm when an ID written in a commit shows up in the same repository's catalog."""
     feeds = replay(spark, data_dir, "commits"), replay(spark, data_dir, "module_catalogs")
     return catalogs.stream_module_matches(*feeds, scratch_folder(spark))
+
+
+def stream_dump_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and mine git dumps page by page as they arrive, with a receipt for every page."""
+    return dumps.stream_dumps(replay(spark, data_dir, "git_dumps"), scratch_folder(spark))

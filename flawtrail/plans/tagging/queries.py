@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flawtrail.jobs import ledgers, tagging
+from flawtrail.jobs import ledgers, scheduled, tagging
 from flawtrail.jobs.mention_index import read_findings
 from flawtrail.operators import audits, tags
 from flawtrail.operators import ledger as ledger_operators
@@ -23,8 +23,7 @@ def first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_new_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tagging run: tag the first unprocessed commit that mentions each unknown ID."""
-    commits, ledger, git_refs = read_tables(spark, data_dir, "commits", "scan_ledger", "git_refs")
-    return tagging.tag_new_references(commits, scratch_folder(spark), ledger=ledger, git_refs=git_refs)
+    return scheduled.tag_from_tables(spark, data_dir, scratch_folder(spark))
 
 
 def _upsert(spark: SparkSession, data_dir: str, policy: TagPolicy) -> DataFrame:

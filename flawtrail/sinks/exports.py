@@ -17,12 +17,9 @@ from flawtrail.storage import PLAIN_LOCAL_FILES
 Order = Sequence[Column | str]
 
 ROWS_PER_FILE = 1_000_000
-
-_MIN_ROWS_PER_TASK = 500
-_NAME = "name"
-_ISO_SECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
-_CSV = {
-    **_ISO_SECONDS,
+ISO_SECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
+CSV_OPTIONS = {
+    **ISO_SECONDS,
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
@@ -30,6 +27,9 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_MIN_ROWS_PER_TASK = 500
+_NAME = "name"
+
 
 def writing_tasks(stored: DataFrame) -> int:
     """How many tasks should write stored rows into many folders.
@@ -55,23 +55,25 @@ def _is_list(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.ArrayType)
 
 
+def csv_cells(schema: T.StructType) -> list[Column]:
+    """The columns of a schema, with lists as JSON text."""
+    return [F.to_json(field.name).alias(field.name) if _is_list(field) else F.col(field.name) for field in schema]
+
+
 def write_json(
     rows: DataFrame, path: str, order: Order, named_by: Column | None = None, columns: Sequence[str] = ()
 ) -> None:
     """Write ``columns`` (all by default) as JSON Lines, with explicit nulls and ISO dates to the second."""
     writer = _ordered_writer(rows, order, named_by, columns or rows.columns)
-    writer.options(**_ISO_SECONDS).json(path, ignoreNullFields=False)
+    writer.options(**ISO_SECONDS).json(path, ignoreNullFields=False)
 
 
 def write_csv(
     rows: DataFrame, path: str, order: Order, named_by: Column | None = None, columns: Sequence[str] = ()
 ) -> None:
     """Write ``columns`` (all by default) as RFC 4180 CSV with a header. Lists are written as JSON text."""
-    cells = [
-        F.to_json(column).alias(column) if _is_list(rows.schema[column]) else column
-        for column in columns or rows.columns
-    ]
-    _ordered_writer(rows, order, named_by, cells).options(**_CSV).csv(path)
+    cells = csv_cells(rows.select(*columns or rows.columns).schema)
+    _ordered_writer(rows, order, named_by, cells).options(**CSV_OPTIONS).csv(path)
 
 
 def write_text(rows: DataFrame, path: str, line: Column, order: Order, named_by: Column | None = None) -> None:
@@ -81,12 +83,12 @@ def write_text(rows: DataFrame, path: str, line: Column, order: Order, named_by:
 
 def read_json_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back what ``write_json`` wrote."""
-    return spark.read.schema(schema).options(**_ISO_SECONDS).json(path).select(*schema.names)
+    return spark.read.schema(schema).options(**ISO_SECONDS).json(path).select(*schema.names)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote, with line breaks, lists, empty text and nulls intact."""
     as_written = T.StructType([T.StructField(f.name, T.StringType()) if _is_list(f) else f for f in schema])
     # An empty cell is null in any case; naming another null value keeps a quoted "" from becoming null too.
-    cells = spark.read.schema(as_written).options(**_CSV).csv(path, multiLine=True, nullValue=chr(0xFFFF))
+    cells = spark.read.schema(as_written).options(**CSV_OPTIONS).csv(path, multiLine=True, nullValue=chr(0xFFFF))
     return cells.select(*(F.from_json(f.name, f.dataType).alias(f.name) if _is_list(f) else f.name for f in schema))

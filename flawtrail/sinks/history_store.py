@@ -1,11 +1,10 @@
 """The table of all sightings, stored so that a run costs what it brings and not what is there already.
 
-Sources are spread over buckets. A run compares its sightings only with the stored rows of the same commits, and adds
-a part to the buckets that gain rows. A bucket is rewritten only if one of its rows changes or it has too many parts.
-All other buckets stay in force where earlier runs left them, and reading the table needs no shuffle.
+The history is keyed by commit. A run compares its sightings only with the stored rows of the same commits, adds those
+that are new, and rewrites a file only if one of its rows changes. Each run also notes by how many rows each source
+grew, so sizes and the sources that have changed are known without opening the history.
 """
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,18 +12,13 @@ from pyspark.sql import functions as F
 
 from flawtrail.operators.history import SIGHTING_IDENTITY, sighting_changes
 from flawtrail.operators.mining import COMMIT_KEY
-from flawtrail.operators.skew import broadcast_if_small, join_skewed
-from flawtrail.sinks.output_folder import ADDITION, FOLD_AFTER, REPLACEMENT, OutputFolder, Run
-from flawtrail.sources.schemas import SIGHTINGS
-from flawtrail.storage import PLAIN_LOCAL_FILES, empty_table, materialize
+from flawtrail.sinks.keyed_table import KeyedTable
+from flawtrail.sinks.output_folder import OutputFolder, Run
+from flawtrail.sources.schemas import HISTORY_GROWTH, SIGHTINGS
+from flawtrail.storage import empty_table, materialize_observed
 
-# Part of the layout on disk: a history must be read with the number that it was written with.
-BUCKETS = 32
-_NAME = "history"
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("repo_id"), F.lit(BUCKETS)).alias("bucket")
+HISTORY = "history"
+_GROWTH = "history_growth"
 
 
 @dataclass(frozen=True)
@@ -32,55 +26,59 @@ class HistoryStore:
     """The ``history`` of an output folder."""
 
     folder: OutputFolder
-    fold_after: int = FOLD_AFTER
+
+    @property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.folder, HISTORY, SIGHTINGS, "hash")
 
     def is_new(self) -> bool:
         """Whether no finished run has written a history."""
-        return not self.folder.layers(_NAME)
+        return self._table.is_new()
+
+    def read(self) -> DataFrame:
+        """All sightings."""
+        return self._table.read()
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The sightings of some sources, commits or mentions. Only the files that could hold them are opened."""
+        return self._table.rows_for(wanted)
 
-    def read(self, pending: Run | None = None) -> DataFrame:
-        """All sightings, with those of an unfinished run if it is given."""
-        return self._read(range(BUCKETS), pending)
+    def growth(self) -> DataFrame:
+        """(``repo_id``, ``run``, ``growth``) for the runs that changed a source. Older runs may be summed into one."""
+        return self.folder.read_table(_GROWTH, HISTORY_GROWTH)
 
-    def read_sources(self, sources: DataFrame, pending: Run | None = None) -> DataFrame:
-        """The sightings of a stored table of ``repo_id``. Only the buckets of these sources are opened."""
-        buckets = [bucket for (bucket,) in sources.select(_bucket()).distinct().collect()]
-        return self._read(buckets, pending).join(broadcast_if_small(sources.select("repo_id")), "repo_id", "left_semi")
+    def sizes(self) -> DataFrame:
+        """(``repo_id``, ``changed_in``, ``stored_rows``) for each source that has ever had a sighting."""
+        return _summed(self.growth()).toDF("repo_id", "changed_in", "stored_rows")
 
     def replace(self, run: Run, rows: DataFrame) -> DataFrame:
         """Write a whole new history, and return it as written."""
-        _write(run, _NAME, rows)
-        return self.read(run)
+        written = self._table.replace(run, rows)
+        run.write_table(_GROWTH, _growth_in(run, written, F.lit(1)))
+        return written
 
-    def merge(self, run: Run, fresh: DataFrame, older: DataFrame | None = None) -> DataFrame | None:
-        """Merge stored tables of sightings in, and return the rows that were added or changed; None if there are none.
+    def merge(
+        self, run: Run, fresh: DataFrame | None, older: DataFrame | None = None, withdrawn: DataFrame | None = None
+    ) -> None:
+        """Merge stored tables of sightings in. If that changes nothing, nothing is written.
 
         ``fresh`` rows bring their ``branches`` and ``parents`` to a sighting that is there already; ``older`` do not.
+        ``withdrawn`` sightings leave the history, unless one of the other two brings them again.
         """
-        older = fresh.limit(0) if older is None else older
-        commits = materialize(fresh.select(*COMMIT_KEY).union(older.select(*COMMIT_KEY)).distinct())
-        touched = self._read([bucket for (bucket,) in commits.select(_bucket()).distinct().collect()])
-        twins = join_skewed(touched, broadcast_if_small(commits), COMMIT_KEY, "left_semi")
-        changes = materialize(sighting_changes(fresh, twins, older))
-
-        parts = self.folder.pieces(_NAME)
-        altered = dict(changes.groupBy(_bucket()).agg(F.bool_or("replaces")).collect())
-        rewritten = [own for own in altered if altered[own] or len(parts.get(f"bucket={own}", ())) >= self.fold_after]
-        if len(rewritten) < len(altered):
-            _write(run, _NAME + ADDITION, changes.where(~_bucket().isin(rewritten)))
-        if rewritten:
-            kept = join_skewed(self._read(rewritten), changes.where("replaces"), SIGHTING_IDENTITY, "left_anti")
-            brought = changes.where(_bucket().isin(rewritten)).drop("replaces")
-            _write(run, _NAME + REPLACEMENT, kept.unionByName(brought))
-        return changes if altered else None
-
-    def _read(self, buckets: Collection[int], pending: Run | None = None) -> DataFrame:
-        spark, pieces = self.folder.spark, self.folder.pieces(_NAME, pending)
-        paths = [path for bucket in buckets for path in pieces.get(f"bucket={bucket}", ())]
-        return spark.read.schema(SIGHTINGS).parquet(*paths) if paths else empty_table(spark, SIGHTINGS)
-
-
-def _write(run: Run, name: str, rows: DataFrame) -> None:
-    """Rebalancing gives each bucket few files, and lets Spark split the bucket of a large source among tasks."""
-    bucketed = rows.select(*SIGHTINGS.names, _bucket()).hint("rebalance", "bucket")
-    bucketed.write.options(**PLAIN_LOCAL_FILES).partitionBy("bucket").parquet(run.path(name))
+        nothing = empty_table(run.spark, SIGHTINGS)
+        fresh, older, withdrawn = (nothing if rows is None else rows for rows in (fresh, older, withdrawn))
+        commits = fresh.select(*COMMIT_KEY).union(older.select(*COMMIT_KEY)).union(withdrawn.select(*COMMIT_KEY))
+        changes = sighting_changes(fresh, self.rows_for(commits), older, withdrawn)
+        changes, (count, stale) = materialize_observed(changes, "count(*)", "count_if(growth < 1)")
+        if count:
+            removed = changes.where("growth < 1").select(*SIGHTING_IDENTITY) if stale else None
+            self._table.change(run, changes.where("growth >= 0"), removed)
+            run.append_table(_GROWTH, _growth_in(run, changes, F.col("growth")), fold=_summed)
+
+
+def _growth_in(run: Run, rows: DataFrame, growth: Column) -> DataFrame:
+    return rows.groupBy("repo_id").agg(F.lit(run.number).alias("run"), F.sum(growth).alias("growth"))
+
+
+def _summed(growth: DataFrame) -> DataFrame:
+    return growth.groupBy("repo_id").agg(F.max("run").alias("run"), F.sum("growth").alias("growth"))

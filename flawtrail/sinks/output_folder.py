@@ -1,53 +1,62 @@
 """An output folder in which each run appears as a whole or not at all.
 
-A run writes into a new subfolder ``run-<number>`` and finishes by creating a marker file there. Readers take
-each output from the newest marked run that has all of it, together with what later runs added to it or replaced in
-it. So a stop at any point leaves the previous output in force, and a job can read the state that it is about to
-change. Nothing is overwritten, renamed or deleted, which also suits object stores. One job at a time may write to a
-folder.
+A run writes into a new subfolder ``run-<number>`` and finishes by publishing a manifest, which lists what it wrote
+and what stays in force from earlier runs. Readers go by the newest manifest alone. So a stop at any point leaves the
+previous output in force, and a job can read the state that it is about to change. Nothing is overwritten or deleted,
+which also suits object stores. One job at a time may write to a folder; a run that another has overtaken fails.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import chain
+from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flawtrail import storage
+from flawtrail.operators.skew import first_per_key
+from flawtrail.sinks.manifest import RUN_NAME, Layer, Manifest, run_folder
 
 # Ends the name of an output whose rows add to earlier ones.
 ADDITION = ".added"
 # Ends the name of an output whose ``key=value`` subfolders, its *pieces*, replace the earlier ones of the same name.
 REPLACEMENT = ".replaced"
-# A table is written afresh when this many additions have gathered, so that no read has to list more.
+# Ends the name of a table that says in which run each piece of some outputs now lies.
+PIECE_INDEX = ".pieces"
+# A narrow table is written afresh when this many additions have gathered, so that no read has to open more.
 FOLD_AFTER = 32
 
 _STARTED = "_STARTED"
-_COMPLETE = "_COMPLETE"
-_RUN_NAME = re.compile("run-([0-9]{8})")
+_PIECES = T.StructType().add("output", "string").add("piece", "string").add("version", "long")
+_PIECES = _PIECES.add("run", "integer").add("layer", "string")
 
 
 @dataclass(frozen=True)
 class Run:
-    """The subfolder of one run."""
+    """The subfolder of one run, and the manifest that the run starts from."""
 
     spark: SparkSession
     root: str
     number: int
+    base: Manifest = field(default_factory=Manifest)
+    _declared: dict[str, list[Layer]] = field(default_factory=dict)
 
     @property
     def folder(self) -> str:
         """The path of the run itself."""
-        return f"{self.root}/run-{self.number:08d}"
+        return run_folder(self.root, self.number)
 
     @property
     def earlier(self) -> "OutputFolder":
-        """The folder that this run belongs to, which shows the run only once it is complete."""
-        return OutputFolder(self.spark, self.root)
+        """The folder as it was when this run began."""
+        return OutputFolder(self.spark, self.root, self.base)
+
+    @property
+    def so_far(self) -> "OutputFolder":
+        """The folder as it would be if this run ended now."""
+        return OutputFolder(self.spark, self.root, self.manifest())
 
     def path(self, name: str) -> str:
         """The path of one output of this run."""
@@ -61,73 +70,96 @@ class Run:
         """Write a Parquet table into this run and return it as written."""
         return storage.write_table(rows, self.path(name))
 
-    def append_table(self, name: str, rows: DataFrame, fold: bool = False) -> DataFrame:
+    def append_table(
+        self, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Write rows that add to those of earlier runs, and return what was written.
 
-        With ``fold``, for narrow tables, the whole table is written instead once it has too many parts.
+        Once a narrow table has too many parts, what ``fold`` makes of all its rows is written instead.
         """
-        if fold and len(self.earlier.layers(name)) >= FOLD_AFTER:
-            return self.write_table(name, self.earlier.read_table(name, rows.schema).unionByName(rows))
+        if fold and len(self.base.layers(name)) >= FOLD_AFTER:
+            return self.write_table(name, fold(self.earlier.read_table(name, rows.schema).unionByName(rows)))
         return self.write_table(name + ADDITION, rows)
 
+    def declare(self, name: str, layers: Sequence[Layer]) -> None:
+        """Say which layers make up an output after this run, whatever was written. With none, the output is gone."""
+        self._declared[name] = list(layers)
+
+    def list_pieces(self, index: str, layers: Sequence[str], pieces: DataFrame) -> None:
+        """Note in an index that these layers of the run hold each ``piece``; one with a null ``version`` is gone.
+
+        Unless the layers are replacements, all other pieces are gone too.
+        """
+        rows = pieces.withColumn("layer", F.explode(F.lit(list(layers)))).withColumns(
+            {"output": F.replace("layer", F.lit(REPLACEMENT)), "run": F.lit(self.number)}
+        )
+        if layers[0].endswith(REPLACEMENT):
+            self.append_table(index + PIECE_INDEX, rows.to(_PIECES), fold=_newest_pieces)
+        else:
+            self.write_table(index + PIECE_INDEX, rows.to(_PIECES))
+
+    def manifest(self) -> Manifest:
+        """The base manifest with what this run has written."""
+        outputs = dict(self.base.outputs)
+        for written in sorted(own for own in self.outputs() if not own.endswith(REPLACEMENT)):
+            name = written.removesuffix(ADDITION)
+            outputs[name] = [Layer(self.number, written), *([] if name == written else outputs.get(name, []))]
+        return Manifest(self.number, {name: layers for name, layers in (outputs | self._declared).items() if layers})
+
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """All runs under one root path."""
+    """All runs under one root path, as of the newest one or of a ``pinned`` manifest."""
 
     spark: SparkSession
     root: str
+    pinned: Manifest | None = None
 
-    def _run_numbers(self) -> list[int]:
-        matches = map(_RUN_NAME.fullmatch, storage.child_names(self.spark, str(self.root)))
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
+    def manifest(self) -> Manifest:
+        """What is in force."""
+        return self.pinned or Manifest.newest(self.spark, self.root)
 
-    def complete_runs(self) -> Iterator[Run]:
-        """The finished runs, newest first."""
-        for number in self._run_numbers():
-            run = Run(self.spark, self.root, number)
-            if storage.exists(self.spark, run.path(_COMPLETE)):
-                yield run
+    def last_run(self) -> Run | None:
+        """The newest finished run, if there is one."""
+        number = self.manifest().run
+        return Run(self.spark, self.root, number) if number else None
 
     @contextmanager
     def new_run(self) -> Iterator[Run]:
         """Open a run. Its outputs become visible together when the block ends without an error."""
-        run = Run(self.spark, self.root, max(self._run_numbers(), default=0) + 1)
+        base = self.manifest()
+        number = next(own for own in count(base.run + 1) if not storage.exists(self.spark, run_folder(self.root, own)))
+        run = Run(self.spark, self.root, number, base)
         storage.create_marker(self.spark, run.path(_STARTED))
         yield run
-        storage.create_marker(self.spark, run.path(_COMPLETE))
-
-    def layers(self, name: str, pending: Run | None = None) -> list[str]:
-        """The paths that make up an output, newest first: the changes to it, then its last whole copy.
-
-        A job passes its own unfinished run as ``pending`` to see the output as it is about to become.
-        """
-        paths = []
-        for run in chain([pending] if pending else [], self.complete_runs()):
-            outputs = run.outputs()
-            paths += [run.path(own) for own in (name + ADDITION, name + REPLACEMENT, name) if own in outputs]
-            if name in outputs:
-                break
-        return paths
-
-    def pieces(self, name: str, pending: Run | None = None) -> dict[str, list[str]]:
-        """The paths in force for each piece of an output, such as ``name=vul_sightings_kit`` of an export."""
-        paths, settled = defaultdict(list), set()
-        for layer in self.layers(name, pending):
-            own = set(self._piece_names(layer)) - settled
-            for piece in own:
-                paths[piece].append(f"{layer}/{piece}")
-            if not layer.endswith(ADDITION):
-                settled |= own
-        return dict(paths)
-
-    def _piece_names(self, layer: str) -> list[str]:
-        return [name for name in storage.child_names(self.spark, layer) if "=" in name]
+        if Manifest.newest(self.spark, self.root).run != base.run:
+            raise RuntimeError(f"Another job has written to {self.root} meanwhile, so run {number} does not count.")
+        run.manifest().publish(self.spark, self.root)
+
+    def layers(self, name: str) -> list[str]:
+        """The paths that make up an output, newest first."""
+        layers = self.manifest().layers(name)
+        # A keyed table without rows lists no file, but its folder still tells its columns.
+        return [path for own in layers for path in own.paths(self.root)] or [own.folder(self.root) for own in layers]
+
+    def pieces(self, index: str) -> DataFrame:
+        """(``output``, ``piece``, ``version``, ``path``) for the pieces in force, such as each source's export."""
+        path = F.format_string("%s/run-%08d/%s/%s", F.lit(str(self.root)), "run", "layer", "piece").alias("path")
+        return _newest_pieces(self.read_table(index + PIECE_INDEX, _PIECES)).select("output", "piece", "version", path)
+
+    def pieces_written_in(self, index: str) -> int:
+        """The last run that listed pieces in an index, or 0."""
+        return self.manifest().written_in(index + PIECE_INDEX)
+
+    def piece_paths(self) -> list[str]:
+        """The paths of the pieces in force in all indexes."""
+        indexes = [name.removesuffix(PIECE_INDEX) for name in self.manifest().outputs if name.endswith(PIECE_INDEX)]
+        return [path for index in indexes for (path,) in self.pieces(index).select("path").toLocalIterator()]
 
     def current(self, name: str) -> str | None:
-        """The path of the newest whole copy of an output; None if no finished run wrote one."""
-        paths = (run.path(name) for run in self.complete_runs())
-        return next((path for path in paths if storage.exists(self.spark, path)), None)
+        """The path of the newest whole copy of an output; None if no finished run wrote the output."""
+        layers = self.manifest().layers(name)
+        return layers[-1].folder(self.root) if layers else None
 
     def require(self, name: str) -> str:
         """The path of an output that must be there."""
@@ -136,32 +168,39 @@ class OutputFolder:
             raise FileNotFoundError(f"No finished run in {self.root} has written '{name}'.")
         return path
 
-    def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read_table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """A table with all that was appended to it. With a ``schema``, a table that is absent reads as empty."""
         paths = self.layers(name)
         if schema is None:
             return self.spark.read.parquet(*paths or [self.require(name)])
-        return self.spark.read.schema(schema).parquet(*paths) if paths else storage.empty_table(self.spark, schema)
-
-    def obsolete_paths(self) -> list[str]:
-        """What a retention policy may expire: replaced outputs and pieces, and runs of which nothing is in force."""
-        outputs = {run.number: sorted(run.outputs()) for run in self.complete_runs()}
-        names = {name.removesuffix(ADDITION).removesuffix(REPLACEMENT) for own in outputs.values() for name in own}
-        replaced_within = {}
-        for name in names:
-            in_force = set(chain.from_iterable(self.pieces(name).values()))
-            for layer in self.layers(name):
-                replaced_within[layer] = {f"{layer}/{piece}" for piece in self._piece_names(layer)} - in_force
-        paths = []
-        for number in sorted(number for number in self._run_numbers() if number < max(outputs, default=0)):
-            run = Run(self.spark, self.root, number)
-            layers = [run.path(name) for name in outputs.get(number, [])]
-            if replaced_within.keys().isdisjoint(layers):
-                paths.append(run.folder)
-            else:
-                paths += [path for layer in layers for path in sorted(replaced_within.get(layer, [layer]))]
-        return paths
+        return storage.read_parts(self.spark, schema, paths)
+
+    def obsolete_paths(self) -> Iterator[str]:
+        """What a retention policy may expire: the runs, outputs, pieces and files of which nothing is in force.
+
+        This is the only call that walks the folder.
+        """
+        manifest = self.manifest()
+        in_force = {path for layers in manifest.outputs.values() for own in layers for path in own.paths(self.root)}
+        in_force |= {own.folder(self.root) for layers in manifest.outputs.values() for own in layers if not own.files}
+        in_force |= set(OutputFolder(self.spark, self.root, manifest).piece_paths())
+        holders = {path.rsplit("/", up)[0] for path in in_force for up in (1, 2)}
+
+        def obsolete_within(path: str) -> Iterator[str]:
+            if path in holders:
+                for name in sorted(storage.child_names(self.spark, path)):
+                    yield from () if name.startswith("_") else obsolete_within(f"{path}/{name}")
+            elif path not in in_force:
+                yield path
+
+        for name in sorted(storage.child_names(self.spark, str(self.root))):
+            if (match := RUN_NAME.fullmatch(name)) and int(match[1]) < manifest.run:
+                yield from obsolete_within(f"{self.root}/{name}")
 
     def superseded_runs(self) -> list[str]:
         """The whole runs among the ``obsolete_paths``."""
-        return [path for path in self.obsolete_paths() if _RUN_NAME.fullmatch(path.rpartition("/")[2])]
+        return [path for path in self.obsolete_paths() if RUN_NAME.fullmatch(path.rpartition("/")[2])]
+
+
+def _newest_pieces(listed: DataFrame) -> DataFrame:
+    return first_per_key(listed, ["output", "piece"], [-F.col("run")]).where("version IS NOT NULL")

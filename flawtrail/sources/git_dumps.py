@@ -5,21 +5,23 @@ Run ``DUMP_COMMAND`` in each clone and store what it prints as ``<repo_id>.<dump
 in parallel, inside the scan.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flawtrail.functions.paths import last_segment
 from flawtrail.functions.text import computed_once
-from flawtrail.operators.skew import broadcast_if_small, join_skewed
-from flawtrail.sources.files import position_in_file, source_name
+from flawtrail.operators.skew import broadcast_if_small
+from flawtrail.sources.files import source_name, source_path
 from flawtrail.sources.schemas import GIT_DUMPS
+from flawtrail.storage import materialize
 
 DUMP_COMMAND = (
     "git log --all --reverse --date-order --format=raw --decorate=full --patch -M "
     "--src-prefix=a/ --dst-prefix=b/ --no-color --no-ext-diff --no-textconv --no-notes --no-show-signature"
 )
 DUMP_KEY = ["repo_id", "dump_no"]
-ENTRY_KEY = [*DUMP_KEY, "page_no", "entry_no"]
+PAGE_KEY = [*DUMP_KEY, "page_no"]
+ENTRY_KEY = [*PAGE_KEY, "entry_no"]
 
 _ROLES = ("author", "committer")
 _COMMIT_LINE = r"\Acommit ([0-9a-f]{40})(?: \(([^\n]*)\))?(?![^\n])"
@@ -28,21 +30,34 @@ _PERSON_LINE = r"\n{} (?:([^\n]*) )?<([^<>\n]*)> (-?[0-9]{{1,11}}) ([+-][0-9]{{4
 _ESCAPE_LETTERS, _ESCAPED = "abfnrtv", "\a\b\f\n\r\t\v"
 
 
-def read_dump_files(spark: SparkSession, path: str, repos: DataFrame) -> DataFrame:
+def dump_owner(path: Column) -> Column:
+    """The ``repo_id`` with which the name of a dump file starts."""
+    return F.substring_index(F.substring_index(path, "/", -1), ".", 1).try_cast("long")
+
+
+def read_dump_files(spark: SparkSession, path: str | list[str], repos: DataFrame) -> DataFrame:
     """The dump files of the sources in ``repos`` as a ``git_dumps`` table, with a page for each entry.
 
-    A file that is only named ``<repo_id>.log`` is numbered by the time of its last change.
+    A file that is only named ``<repo_id>.log`` is numbered by the time of its last change. Page numbers do not depend
+    on how the file is split. An entry that was cut off when its file was read gets, once complete, a new number just
+    before its old one, so that the whole entry takes the place of the part.
     """
-    name_parts, changed_at = F.split(source_name(), "[.]"), F.col("_metadata.file_modification_time")
+    changed_at = F.col("_metadata.file_modification_time")
+    given_no = F.get(F.split(source_name(), "[.]"), 1).try_cast("long")
     pages = spark.read.text(path, lineSep="\ncommit ").select(
-        F.get(name_parts, 0).try_cast("long").alias("repo_id"),
-        F.coalesce(F.get(name_parts, 1).try_cast("long"), F.unix_millis(changed_at)).alias("dump_no"),
-        position_in_file().alias("page_no"),
+        dump_owner(source_path()).alias("repo_id"),
+        F.coalesce(given_no, F.unix_millis(changed_at)).alias("dump_no"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
         changed_at.alias("dumped_at"),
-        "value",
+        F.regexp_replace("value", r"\A(?!commit )", "commit ").alias("dump_text"),
     )
-    pages = pages.withColumn("dump_text", F.regexp_replace("value", r"\A(?!commit )", "commit "))
-    return join_skewed(pages, broadcast_if_small(repos), ["repo_id"]).select(*GIT_DUMPS.names)
+    pages, split = materialize(pages), [*DUMP_KEY, "split"]
+    through_split = F.sum(F.count("*")).over(Window.partitionBy(*DUMP_KEY).orderBy("split"))
+    shifts = pages.groupBy(*split).agg((through_split - F.max("row")).alias("shift"))
+    shifts = materialize(shifts.join(repos, "repo_id"))
+    page_no = F.expr("shiftleft(row + shift, 31) - octet_length(dump_text)")
+    return pages.join(broadcast_if_small(shifts), split).withColumn("page_no", page_no).select(*GIT_DUMPS.names)
 
 
 def parse_entries(pages: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
 """Sighting histories in JSON files: one array of records, as earlier tools wrote, or one record per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flawtrail import storage
-from flawtrail.functions.text import has_content, parse_whole_json
+from flawtrail.functions.text import computed_once, parse_whole_json
 from flawtrail.operators.skew import first_per_key, join_skewed, number_rows
-from flawtrail.sources.files import position_in_file, source_path
+from flawtrail.sinks.manifest import RUN_NAME
+from flawtrail.sinks.output_folder import OutputFolder
+from flawtrail.sources.json_records import JSON_SPACE, RECORD_END, cut_records
 from flawtrail.sources.schemas import STORED_SIGHTINGS
 
+READING_ORDER = ["file_name", "file_path", "position"]
+
 # Writers that mix whole numbers with missing values store them as floats, such as -7200.0.
 _TIMEZONES = ("author_timezone", "committer_timezone")
 _RECORD = T.StructType(
@@ -27,16 +33,38 @@ def scan_history_files(spark: SparkSession, folder: str, repos: DataFrame | None
     """The ``*.json`` files under a folder as a ``stored_sightings`` table, and the files that had to be rejected.
 
     A file's form is told from its content, and it is taken whole or not at all: it must be exactly one array of
-    objects, or hold one object on every line that is not blank. Fields are matched by name, and those that a file
-    lacks are null. ``record_id`` follows file name and position. An absent folder is empty.
+    objects, or hold one object on every line that is not blank. Either form is read by many tasks. Fields are matched
+    by name, and those that a file lacks are null. ``record_id`` follows file name and position. An absent folder is
+    empty, and of an output folder of this library only the exports in force are read.
 
-    The parts of an export of this library count as ``<its name>.json``. ``repo_id`` comes from a subfolder
-    ``repo_id=<number>`` or from the record. Where neither has it and ``repos`` is given, a file belongs to the source
-    with the longest ``outfile_basename`` that starts its name.
+    The parts of such an export count as ``<its name>.json``. ``repo_id`` comes from a subfolder ``repo_id=<number>``
+    or from the record. Where neither has it and ``repos`` is given, a file belongs to the source with the longest
+    ``outfile_basename`` that starts its name.
     """
-    if not storage.exists(spark, folder):
-        return storage.empty_table(spark, STORED_SIGHTINGS), storage.empty_table(spark, _REJECTED)
-    readings = _readings(spark, folder)
+    records, rejected = records_at(spark, _paths_in_force(spark, folder), repos)
+    return number_rows(records, READING_ORDER, "record_id")[0].select(*STORED_SIGHTINGS.names), rejected
+
+
+def read_history_files(spark: SparkSession, folder: str, repos: DataFrame | None = None) -> DataFrame:
+    """The records of ``scan_history_files``. A damaged file fails the read, as going on would silently lose history."""
+    records, rejected = scan_history_files(spark, folder, repos)
+    refuse_damaged(rejected)
+    return records
+
+
+def refuse_damaged(rejected: DataFrame) -> None:
+    """Raise an error that names one of the rejected files, if there are any."""
+    if damaged := rejected.first():
+        raise ValueError(f"{damaged.file_path} is neither one JSON array of records nor one record per line.")
+
+
+def records_at(spark: SparkSession, paths: Sequence[str], repos: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The records of the sound files under ``paths``, with the ``READING_ORDER`` columns, and the other files."""
+    if not paths:
+        nothing = storage.empty_table(spark, STORED_SIGHTINGS).withColumnRenamed("record_id", "position")
+        return nothing.withColumn("file_path", F.lit("")), storage.empty_table(spark, _REJECTED)
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    readings = storage.materialize(_parsed(cut_records(reader.text(storage.literal_paths(paths), lineSep=RECORD_END))))
     files = storage.materialize(_judged_files(readings, repos))
     records = (
         join_skewed(readings.where("record IS NOT NULL"), files.where("is_sound"), ["file_path"])
@@ -44,49 +72,36 @@ def scan_history_files(spark: SparkSession, folder: str, repos: DataFrame | None
         .withColumns({name: F.col(name).try_cast("int") for name in _TIMEZONES})
         .withColumn("repo_id", F.coalesce("folder_owner", "repo_id", "name_owner"))
     )
-    records, _ = number_rows(records, ["file_name", "file_path", "piece_no", "record_no"], "record_id")
     rejected = files.where("NOT is_sound").withColumn("repo_id", F.coalesce("folder_owner", "name_owner"))
-    return records.select(*STORED_SIGHTINGS.names), rejected.select(*_REJECTED.names)
+    return records.select(*READING_ORDER, *_RECORD.names), rejected.select(*_REJECTED.names)
 
 
-def read_history_files(spark: SparkSession, folder: str, repos: DataFrame | None = None) -> DataFrame:
-    """The records of ``scan_history_files``. A damaged file fails the read, as going on would silently lose history."""
-    records, rejected = scan_history_files(spark, folder, repos)
-    if damaged := rejected.first():
-        raise ValueError(f"{damaged.file_path} is neither one JSON array of records nor one record per line.")
-    return records
+def _paths_in_force(spark: SparkSession, folder: str) -> list[str]:
+    names = storage.child_names(spark, folder)
+    if not any(map(RUN_NAME.fullmatch, names)):
+        return [folder] if names else []
+    others = [f"{folder}/{name}" for name in names if not (RUN_NAME.fullmatch(name) or name.startswith(("_", ".")))]
+    return others + OutputFolder(spark, folder).piece_paths()
 
 
-def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    """A stored row for each ``record`` of each file, and one that ``is_damaged`` for each text that holds none.
+def _parsed(texts: DataFrame) -> DataFrame:
+    """Each text's ``record``, and whether the text can stand at its place in an array, and in a file of lines."""
+    lead, body, is_first, is_last = map(F.col, ("lead", "body", "is_first", "is_last"))
 
-    Files are cut before every line that opens an object. That cuts line-wise files into records, which any number of
-    tasks can read, and leaves an indented array in one piece. The rare array that it does cut is read again whole.
-    """
-    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
-    columns = source_path().alias("file_path"), "_metadata.file_size", position_in_file().alias("piece_no"), "value"
-    # All pieces but a file's first have lost their opening brace to the cut.
-    restored = F.regexp_replace("value", r"\A(?=\s*+[^\[{])", "{")
-    pieces = reader.text(folder, lineSep="\n{").select(*columns).withColumn("value", restored)
-    readings = storage.materialize(_parsed(pieces))
-    is_cut = F.expr("bool_or(is_array) AND max(piece_no) > min(piece_no) AS is_cut")
-    cut_arrays = readings.groupBy("file_path").agg(is_cut).where("is_cut").select("file_path")
-    if cut_arrays.isEmpty():
-        return readings
-    wholes = reader.text(folder, wholetext=True).select(*columns)
-    reread = _parsed(join_skewed(wholes, cut_arrays, ["file_path"], "left_semi"))
-    return storage.materialize(join_skewed(readings, cut_arrays, ["file_path"], "left_anti").unionByName(reread))
-
-
-def _parsed(pieces: DataFrame) -> DataFrame:
-    text = F.col("value")
-    is_array = text.rlike(r"\A\s*+\[")
-    line_wise = F.transform(F.filter(F.split(text, "\n"), has_content), lambda line: parse_whole_json(line, _RECORD))
-    records = F.when(is_array, parse_whole_json(text, T.ArrayType(_RECORD))).otherwise(line_wise)
-    each = F.posexplode_outer(F.coalesce(records, F.array(F.lit(None)))).alias("record_no", "record")
-    facts = F.octet_length(text).alias("piece_size"), is_array.alias("is_array")
-    parsed = pieces.select("*", *facts).select("*", each).drop("value")
-    return parsed.withColumn("is_damaged", F.expr("record IS NULL AND record_no IS NOT NULL"))
+    def leads_with(*tokens: str) -> Column:
+        return lead.rlike(JSON_SPACE.join([r"\A", *tokens, r"\z"]))
+
+    parsed = (
+        texts.withColumn("lead", F.substring_index("text", "{", 1))
+        .withColumn("body", F.substr("text", F.length(lead) + 1))
+        .withColumn("record", computed_once(parse_whole_json(body, _RECORD)))
+    )
+    has_record, is_tail = F.isnotnull("record"), is_last & (body == "")
+    in_array = F.when(is_first, leads_with(r"\[")).otherwise(leads_with(",")) & has_record & ~is_last
+    ends_array = F.when(is_first, leads_with(r"\[", r"\]")).otherwise(leads_with(r"\]")) & is_tail
+    on_own_line = has_record & ~body.contains("\n") & (is_first | lead.contains("\n"))
+    fits = {"fits_array": in_array | ends_array, "fits_lines": leads_with() & (on_own_line | is_tail)}
+    return parsed.select("file_path", "position", "record", *(fits[name].eqNullSafe(True).alias(name) for name in fits))
 
 
 def _judged_files(readings: DataFrame, repos: DataFrame | None) -> DataFrame:
@@ -94,9 +109,7 @@ def _judged_files(readings: DataFrame, repos: DataFrame | None) -> DataFrame:
     export = F.try_url_decode(F.translate(F.regexp_extract("file_path", _EXPORT_PART, 1), "~", "%"))
     name = F.when(export != "", F.concat(export, F.lit(".json"))).otherwise(F.substring_index("file_path", "/", -1))
     owner = F.regexp_extract("file_path", ".*/repo_id=(-?[0-9]+)/", 1).try_cast("long")
-    # The pieces and the line breaks between them add up to the file only if each got back just what it lost.
-    is_complete = "sum(if(record_no > 0, 0, piece_size + 1)) = max(file_size) + 1"
-    files = readings.groupBy("file_path").agg(F.expr(f"NOT bool_or(is_damaged) AND {is_complete} AS is_sound"))
+    files = readings.groupBy("file_path").agg(F.expr("bool_and(fits_array) OR bool_and(fits_lines) AS is_sound"))
     files = files.withColumns({"file_name": name, "folder_owner": owner})
     if repos is None:
         return files.withColumn("name_owner", F.lit(None).cast("long"))

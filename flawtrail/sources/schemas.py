@@ -114,9 +114,40 @@ FINDINGS = _struct(
     exported_at=_INSTANT,
 )
 TAGS = _struct(repo_id=_LONG, ref_name=_TEXT, hash=_TEXT)
+# How many rows a run added to a source's history, or took from it.
+HISTORY_GROWTH = _struct(repo_id=_LONG, run=_INT, growth=_LONG)
+JOURNAL = _struct(
+    run=_INT,
+    delivery=_INT,
+    repo_id=_LONG,
+    commits_skipped=_LONG,
+    commits_processed=_LONG,
+    commits_matched=_LONG,
+    new_rows=_LONG,
+    old_rows=_LONG,
+    rows_added=_LONG,
+    stored_rows=_LONG,
+    tags_inserted=_LONG,
+    tags_moved=_LONG,
+)
+# An input file that a run has read, once for each source in it that is still waiting to be configured.
+FILE_RECEIPTS = _struct(path=_TEXT, size=_LONG, modified_at=_INSTANT, run=_INT, waiting=_LONG)
 DUMPED_COMMITS = T.StructType([*COMMITS.fields, T.StructField("data_source", _TEXT)])
 # A dump with the commit that HEAD pointed at; the same for the last dump that was mined, which is the marker.
 DUMP_HEADS = _struct(repo_id=_LONG, dump_no=_LONG, hash=_TEXT)
+LOADED_DUMPS = T.StructType([*DUMP_HEADS, *_struct(run=_INT)])
+_PAGE = _struct(repo_id=_LONG, dump_no=_LONG, page_no=_LONG)
+LOADED_PAGES = T.StructType([*_PAGE, *_struct(invalid_entries=_LONG, valid_entries=_LONG)])
+LISTED_ENTRIES = T.StructType([*_PAGE, *_struct(entry_no=_INT, hash=_TEXT, parents=_TEXTS, refs=_TEXTS)])
+# A commit with the place of its first valid entry.
+PLACED_COMMITS = T.StructType([*DUMPED_COMMITS, *_struct(dump_no=_LONG, page_no=_LONG, entry_no=_INT)])
+MINED_MENTIONS = _struct(repo_id=_LONG, dump_no=_LONG, hash=_TEXT, reference=_TEXT, fpath=_TEXT, author_date=_INSTANT)
+PAGE_RECEIPTS = T.StructType(
+    [
+        *_PAGE,
+        *_struct(deliveries=_LONG, invalid_entries=_LONG, new_commits=_LONG, repeated_entries=_LONG, sightings=_LONG),
+    ]
+)
 REJECTED_LINES = _struct(file_path=_TEXT, line=_TEXT, reason=_TEXT, copies=_LONG)
 SHARDED_MENTIONS = _struct(repo_id=_LONG, hash=_TEXT, reference=_TEXT, fpath=_TEXT, reftype=_TEXT, shard=_TEXT)
 BURSTS = _struct(reference=_TEXT, started_at=_INSTANT, ended_at=_INSTANT, commit_count=_LONG)

@@ -39,7 +39,7 @@ class LiveTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch. This is the function for ``foreachBatch``."""
-        last = next(self.folder.complete_runs(), None)
+        last = self.folder.last_run()
         receipt = f"_BATCH_{rows.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}_{batch_id}"
         if last is not None and storage.exists(self.folder.spark, last.path(receipt)):
             # Stateful operators only commit their state when the batch is computed.
@@ -57,7 +57,7 @@ class LiveTable:
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return next(self.folder.complete_runs(), None) is None
+        return self.folder.last_run() is None
 
     def _versions(self, parts: list[str]) -> DataFrame:
         spark = self.folder.spark

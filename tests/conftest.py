@@ -2,9 +2,10 @@ import os
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from flawtrail.session import build_session
-from flawtrail.sinks.output_folder import OutputFolder, Run
+from flawtrail.sinks.output_folder import ADDITION, OutputFolder, Run
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.compare")
@@ -16,7 +17,11 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         # Without its native library, Hadoop starts a chmod process for every local file; vfork makes that cheaper.
-        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
+        # The tables are tiny, so a small young heap and the quick compiler serve best.
+        "spark.driver.extraJavaOptions": (
+            "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC -Xmn384m "
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -73,17 +78,30 @@ def stopped_at(monkeypatch):
     """Run a job that fails when it comes to write a table, and return what its run had written by then."""
 
     def run(table_name: str, job) -> set[str]:
-        write_table, written = Run.write_table, set()
+        path, written = Run.path, set()
 
-        def failing(self, name, rows):
-            if name.startswith(table_name):
-                written.update(self.outputs())
+        def failing(self, name):
+            if name.partition(".")[0] == table_name:
+                written.update(own.removesuffix(ADDITION) for own in self.outputs())
                 raise InterruptedError
-            return write_table(self, name, rows)
+            return path(self, name)
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(Run, "write_table", failing)
+            patch.setattr(Run, "path", failing)
             job()
         return written
 
     return run
+
+
+@pytest.fixture
+def opened(monkeypatch) -> list[str]:
+    """The paths that have been handed to Spark's Parquet reader."""
+    paths, parquet = [], DataFrameReader.parquet
+
+    def noting(self, *own, **options):
+        paths.extend(own)
+        return parquet(self, *own, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    return paths

@@ -1,6 +1,7 @@
 """The command line, from raw files to exports. All input is made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -8,7 +9,7 @@ from flawtrail.cli import main
 from flawtrail.plans.catalog import all_queries
 from flawtrail.sinks.output_folder import OutputFolder
 from tests.compare import rows_of
-from tests.made_up import arrow_table, commit, module, ref, repo
+from tests.made_up import arrow_table, commit, module, ref, repo, write_tables
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -44,6 +45,20 @@ def test_old_history_is_converted_updated_and_rolled_up(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/live/table").count() == 2
 
 
+def test_deliveries_are_mined_accounted_for_remined_and_published(spark, tmp_path, out, capsys):
+    data, arrived = write_tables(tmp_path, repos=[repo(1)], commits=[commit("a", 0, "BID-1")]), tmp_path / "arrived"
+    (arrived / "delivery=7").mkdir(parents=True)
+    pq.write_table(pq.read_table(f"{data}/commits.parquet"), arrived / "delivery=7" / "0.parquet")
+    for command in (f"deliveries {arrived}", "remine", "tag", f"publish --history {out.root}"):
+        main(f"{command} --data {data} --output {out.root}".split())
+    capsys.readouterr()
+    main(f"journal --rows 1 --output {out.root}".split())
+    assert "|2|7|0|1|1|1|0|1|1|1|0|" in capsys.readouterr().out.replace(" ", "")
+    main(f"locate arrays --output {out.root}".split())
+    published = json.loads(Path(capsys.readouterr().out.strip(), "vul_sightings_1.json").read_text())
+    assert [row["reference"] for row in published] == ["BID-1"]
+
+
 def test_an_installation_is_taken_over_and_its_exports_are_located(spark, tmp_path, out, capsys):
     data, old, fetched = tmp_path / "data", tmp_path / "old", tmp_path / "fetched"
     for folder in (data, old, fetched):

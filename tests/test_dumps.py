@@ -1,8 +1,11 @@
 """Git dumps against a line-by-line reader and a run-by-run replay. The dumps built here are made up for the tests."""
 
 import re
+from collections import Counter
 from datetime import UTC, datetime
 from itertools import groupby
+from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +13,14 @@ import pytest
 from flawtrail.jobs import dumps
 from flawtrail.jobs.sightings import export_paths
 from flawtrail.plans.statements import statement
+from flawtrail.sinks.output_folder import OutputFolder
+from flawtrail.sources.schemas import DUMPED_COMMITS
+from flawtrail.streaming.dumps import state_folder, stream_dumps
+from flawtrail.streaming.feeds import Feed
+from flawtrail.streaming.live_table import read_stream_table
 from tests.compare import rows_of, run_sql
-from tests.made_up import day, sha, write_tables
+from tests.made_up import arrow_table, day, repo, sha, write_tables
+from tests.test_streams import crash_before_the_last_commit, deliver
 
 
 def plain_path(text: str) -> str:
@@ -90,17 +99,47 @@ def plain_replay(pages: list[dict]) -> tuple[list[dict], list[tuple]]:
     return [row for commits in known.values() for row in commits.values()], mined
 
 
+@pytest.fixture
+def pages(data_root) -> list[dict]:
+    return arrow_table("git_dumps", pq.read_table(f"{data_root}/sf0.01/git_dumps.parquet").to_pylist()).to_pylist()
+
+
 @pytest.mark.parametrize("calls", [1, 2])
-def test_sample_dumps_give_what_a_replay_gives(spark, table, data_root, out, tmp_path, calls):
-    pages = pq.read_table(f"{data_root}/sf0.01/git_dumps.parquet").to_pylist()
+def test_sample_dumps_give_what_a_replay_gives(table, pages, out, tmp_path, calls):
     if calls == 2:
         firsts = {page["repo_id"]: page["dump_no"] for page in sorted(pages, key=lambda page: -page["dump_no"])}
         early = [page for page in pages if firsts[page["repo_id"]] == page["dump_no"]]
         dumps.refresh(table("git_dumps", early), out.root)
-    history = dumps.refresh(table("git_dumps", pages), out.root)
-
-    commits, mined = plain_replay(table("git_dumps", pages).toArrow().to_pylist())
-    assert out.read_table("commits").orderBy("repo_id", "commit_seq").toArrow().to_pylist() == commits
+    assert_equals_the_replay(dumps.refresh(table("git_dumps", pages), out.root), out, pages, tmp_path)
+
+
+def test_shuffled_pages_leave_what_whole_dumps_leave_and_each_gets_a_receipt(spark, pages, tmp_path):
+    feed, output = Feed(spark, str(tmp_path / "pages"), "git_dumps", files_per_batch=1), str(tmp_path / "live")
+    Path(feed.folder).mkdir()
+    arrivals = Random(0).sample(pages, len(pages)) + pages[::7]
+    deliver(feed, arrivals[: len(pages) // 2])
+    stream_dumps(feed, output)
+    crash_before_the_last_commit(output)
+    deliver(feed, arrivals[len(pages) // 2 :])
+    receipts, state = stream_dumps(feed, output), OutputFolder(spark, state_folder(output))
+    history = dumps.mine_loaded_dumps(spark, state.root)
+    assert_equals_the_replay(history, state, pages, tmp_path)
+
+    deliveries = Counter((page["repo_id"], page["dump_no"], page["page_no"], page["dump_text"]) for page in arrivals)
+    mentions, seen, expected = Counter(rows_of(history, "repo_id", "hash")), set(), []
+    for (*key, text), times in sorted(deliveries.items()):
+        entries = [plain_entry(own) for own in re.split("\n(?=commit )", f"\n{text or ''}")[1:]]
+        new, invalid = {(key[0], own["hash"]) for own in entries if own} - seen, entries.count(None)
+        seen |= new
+        repeated = len(entries) - invalid - len(new)
+        expected.append((*key, times, invalid, len(new), repeated, sum(mentions[own] for own in new)))
+    assert rows_of(receipts) == rows_of(read_stream_table(spark, output)) == expected
+    assert state.read_table("rejected_entries").count() == sum(row[4] for row in expected) > 0
+
+
+def assert_equals_the_replay(history, out, pages, tmp_path):
+    commits, mined = plain_replay(pages)
+    assert out.read_table("commits", DUMPED_COMMITS).orderBy("repo_id", "commit_seq").toArrow().to_pylist() == commits
     mentions = run_sql(statement("commit_mentions"), write_tables(tmp_path, commits=commits))[1]
     dates = {row["hash"]: row["author_date"] for row in commits}
     runs = [(mention[:4], dump_no) for mention in mentions for *key, dump_no in mined if tuple(key) == mention[:2]]
@@ -130,7 +169,7 @@ def test_refresh_survives_a_stop_and_a_forced_push_and_leaves_quiet_sources_alon
         dump(1, entry("q", "BID-5", head=True), repo_id=2),
     ]
     dumps.refresh(table("git_dumps", pages * 2), out.root)
-    quiet = export_paths(spark, out.root)["vul_sightings_2"]
+    quiet = dict(rows_of(export_paths(spark, out.root)))["vul_sightings_2"]
     pages += [dump(2), dump(3, entry("c", "BID-2", "a", head=True)), dump(5, entry("b", "BID-2", "a", head=True))]
     pages += [dump(2, entry("r", "Tidy up", "q", head=True), repo_id=2)]
     pages[0] = dump(1, entry("never read again", "BID-9", head=True))
@@ -138,12 +177,39 @@ def test_refresh_survives_a_stop_and_a_forced_push_and_leaves_quiet_sources_alon
     def refresh():
         return dumps.refresh(table("git_dumps", pages), out.root)
 
-    assert "history.added" in stopped_at("markers", refresh)
+    assert "history" in stopped_at("markers", refresh)
     mined = rows_of(refresh().where("repo_id = 1"), "dump_no", "reference", "hash")
     assert mined == [(1, "BID-1", sha("a")), (1, "BID-2", sha("b")), (3, "BID-2", sha("c"))]
     assert rows_of(out.read_table("tags").where("ref_name = 'BID-2'"), "hash") == [(sha("b"),)]
     assert rows_of(out.read_table("markers")) == [(1, 5, sha("b")), (2, 2, sha("r"))]
     assert rows_of(out.read_table("rejected_entries"), "rejected_text") == [(broken,)]
-    assert export_paths(spark, out.root)["vul_sightings_2"] == quiet
+    assert dict(rows_of(export_paths(spark, out.root)))["vul_sightings_2"] == quiet
     assert refresh().count() == 4
-    assert next(out.complete_runs()).outputs() == {"markers"}
+    assert out.last_run().outputs() == {"markers"}
+
+
+def test_a_late_page_that_moves_the_head_takes_back_what_was_mined_too_early(spark, table, out):
+    early = dump(1, entry("b", "BID-2", "a", head=True), entry("a", "BID-1")) | {"page_no": 5}
+    assert rows_of(dumps.refresh(table("git_dumps", [early]), out.root), "reference") == [("BID-2",)]
+    late = [dump(1, entry("a", "BID-1")), dump(1, entry("z", "Start afresh", head=True)) | {"page_no": 9}]
+    assert dumps.refresh(table("git_dumps", late), out.root).isEmpty()
+    assert out.read_table("tags").isEmpty() and export_paths(spark, out.root).isEmpty()
+    assert rows_of(out.read_table("commits"), "commit_seq", "hash") == [*enumerate(map(sha, "abz"))]
+    receipts = rows_of(dumps.page_receipts(spark, out.root), "page_no", "new_commits", "repeated_entries")
+    assert receipts == [(0, 1, 0), (5, 1, 1), (9, 1, 0)]
+
+
+def test_a_dump_file_that_was_still_growing_is_completed_and_then_left_alone(spark, table, settings, out, tmp_path):
+    log, repos = tmp_path / "logs" / "1.1.log", table("repos", [repo(1)])
+    text = "".join(entry(str(number), f"BID-{number}00", str(number - 1), head=number == 7) for number in range(8))
+    log.parent.mkdir()
+    log.write_text(text[: text.index("BID-400") + 5])
+    dumps.load_dump_files(spark, str(log.parent), repos, out.root)
+    log.write_text(text)
+    with settings({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"}):
+        dumps.load_dump_files(spark, str(log.parent), repos, out.root)
+    loaded = rows_of(out.read_table("commits"), "commit_seq", "msg", "in_main_branch")
+    assert loaded == [(number, f"BID-{number}00", True) for number in range(8)]
+    runs = out.last_run().number
+    dumps.load_dump_files(spark, str(log.parent), repos, out.root)
+    assert out.last_run().number == runs

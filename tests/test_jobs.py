@@ -14,7 +14,7 @@ from flawtrail.operators import audits, history, mining
 from flawtrail.operators.ledger import Batch
 from flawtrail.operators.tags import TagPolicy
 from flawtrail.plans.statements import statement
-from flawtrail.sinks import exports, output_folder
+from flawtrail.sinks import exports, keyed_table, output_folder
 from flawtrail.sinks.exports import read_csv_export, read_json_export
 from flawtrail.sinks.history_store import HistoryStore
 from flawtrail.sources.schemas import SIGHTINGS
@@ -70,21 +70,22 @@ def test_backfill_exports_read_back_intact_and_in_order(spark, awkward_dir, out,
     assert_matches_sql(out.read_table("ledger").select("repo_id", "hash"), scanned, awkward_dir)
 
 
-def test_update_survives_a_stop_and_a_rerun_writes_only_its_ledger_part(spark, awkward_dir, out, stopped_at):
+def test_update_survives_a_stop_and_a_rerun_writes_only_its_journal(spark, awkward_dir, out, stopped_at):
     names = "repos", "commits", "stored_sightings", "scan_ledger", "git_refs"
     repos, commits, stored, ledger, git_refs = read_tables(spark, awkward_dir, *names)
 
     def update():
         return sightings.update(repos, commits, out.root, stored=stored, ledger=ledger, git_refs=git_refs)
 
-    assert stopped_at("ledger", update) == {"imported_files", "history", "history_json", "history_csv", "tags"}
+    histories = {"history", "history_growth", "history_json", "history_csv", "history_exports.pieces"}
+    assert stopped_at("ledger", update) == {"imported_files", *histories, "tags", "journal"}
     assert out.current("history") is None
     tags = f"SELECT repo_id, ref_name, hash FROM ({statement('first_sighting_overwrite')}) WHERE repo_id <> 5"
     for _ in range(2):
         assert_matches_sql(update(), statement("update_sightings"), awkward_dir)
-        assert_matches_sql(out.read_table("tags").where("repo_id <> 5").drop("old_hash", "action"), tags, awkward_dir)
-    assert next(out.complete_runs()).outputs() == {"ledger.added"}
-    assert spark.read.parquet(out.layers("ledger")[0]).isEmpty()
+        assert_matches_sql(out.read_table("tags").where("repo_id <> 5"), tags, awkward_dir)
+    assert out.last_run().outputs() == {"journal.added"}
+    assert len(out.manifest().layers("ledger")) == 1
     assert [Path(run).name for run in out.superseded_runs()] == ["run-00000001"]
 
 
@@ -95,42 +96,45 @@ def test_update_takes_late_commits_and_new_sources_and_leaves_the_others_alone(s
     merged = sightings.update(table("repos", [repo(1), repo(2), repo(3)]), commits, out.root)
     assert rows_of(merged, "hash") == [("a",), ("b",), ("q",), ("x",)]
     assert rows_of(spark.read.parquet(out.layers("history")[0]), "hash") == [("a",), ("x",)]
-    assert rows_of(out.read_table("tags"), "hash", "action") == [("a", "moved"), ("q", "kept"), ("x", "inserted")]
+    assert rows_of(out.read_table("tags"), "hash") == [("a",), ("q",), ("x",)]
+    actions = rows_of(out.read_table("journal"), "repo_id", "tags_moved", "tags_inserted")
+    assert actions == [(1, 1, 0), (2, 0, 1), (3, 0, 0)]
 
-    exports_now = sightings.export_paths(spark, out.root)
+    exports_now = dict(rows_of(sightings.export_paths(spark, out.root)))
     assert [Path(path).parts[-3][-1] for path in exports_now.values()] == ["2", "2", "1"]
     assert [row["hash"] for row in json_rows(exports_now["vul_sightings_1"])] == ["a", "b"]
     obsolete = [path.partition("run-00000001/")[2] for path in out.obsolete_paths()]
     assert obsolete == ["history_csv/name=vul_sightings_1", "history_json/name=vul_sightings_1", "tags"]
 
 
-def test_only_a_bucket_whose_rows_change_or_whose_parts_pile_up_is_rewritten(table, out):
-    store = HistoryStore(out, fold_after=2)
+def test_only_a_file_whose_rows_change_or_whose_layers_pile_up_is_rewritten(table, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FILE_ROWS", 1)
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
+    store, others = HistoryStore(out), [commit(name, 0, "BID-9", repo_id=2) for name in "vwxyz"]
 
     def found(*commits: dict):
         return mining.sightings(table("commits", list(commits)), table("repos", [repo(1), repo(2)]))
 
-    def merged(fresh, older=None) -> set[str]:
+    def files_by_run_after(fresh, older=None) -> dict[int, int]:
         with out.new_run() as run:
             store.merge(run, fresh, older)
-        return run.outputs()
+        return {layer.run: len(layer.files) for layer in out.manifest().layers("history")}
 
-    assert merged(found(commit("a", 0, "BID-1"), commit("x", 0, "BID-9", repo_id=2))) == {"history.added"}
-    assert merged(found(commit("a", 0, "BID-1", branches=["moved"]))) == {"history.replaced"}
-    assert merged(found(commit("b", 1, "BID-2")), older=found(commit("a", 0, "BID-1"))) == {"history.added"}
-    assert merged(found(commit("c", 2, "BID-3"))) == {"history.replaced"}
-    assert dict(rows_of(store.read(), "hash", "branches")) == {"a": ["moved"], **dict.fromkeys("bcx", ["main"])}
-    assert store.read().count() == 4
-    in_force = sorted(Path(path).parts[-3] for (path,) in out.pieces("history").values())
-    assert in_force == ["run-00000001", "run-00000004"]
+    assert files_by_run_after(found(commit("a", 0, "BID-1"), *others)) == {1: 6}
+    assert files_by_run_after(found(commit("a", 0, "BID-1", branches=["moved"]))) == {1: 5, 2: 1}
+    assert files_by_run_after(found(commit("b", 1, "BID-2")), found(commit("a", 0, "BID-1"))) == {1: 5, 2: 1, 3: 1}
+    assert files_by_run_after(found(commit("c", 2, "BID-3"))) == {1: 5, 4: 3}
+    assert dict(rows_of(store.read(), "hash", "branches")) == {"a": ["moved"], **dict.fromkeys("bcvwxyz", ["main"])}
+    assert store.read().count() == 8
+    assert rows_of(store.sizes()) == [(1, 4, 3), (2, 1, 5)]
 
 
-def test_a_ledger_of_many_parts_is_folded(table, out, monkeypatch):
+def test_a_narrow_table_of_many_parts_is_folded(table, out, monkeypatch):
     monkeypatch.setattr(output_folder, "FOLD_AFTER", 2)
     for name in "abcd":
         with out.new_run() as run:
-            run.append_table("ledger", table("scan_ledger", [commit(name, 0)]), fold=True)
-    assert rows_of(Ledger.UPDATE.read(out), "hash") == [(name,) for name in "abcd"]
+            run.append_table("ledger", table("scan_ledger", [commit(name, 0)]), fold=lambda rows: rows)
+    assert rows_of(out.read_table("ledger"), "hash") == [(name,) for name in "abcd"]
     assert len(out.layers("ledger")) == len(out.superseded_runs()) == 2
 
 
