@@ -21,7 +21,8 @@ _WORDINGS = {
         hereby granted. The software is provided] "as is" and the author disclaims all warranties""",
     "all-rights-reserved": "All rights reserved",
     "apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); [you may not use this file except
-        in compliance with the License]. You may obtain a copy of the License at www.[apache.org/licenses/LICENSE-2.0]""",
+        in compliance with the License]. You may obtain a copy of the License at
+        www.[apache.org/licenses/LICENSE-2.0]""",
     "bsd-2-clause": f"{_BSD_CONDITIONS} [distribution. This software is provided]",
     "bsd-3-clause": f"""{_BSD_CONDITIONS} distribution. Neither the name of the copyright holder nor the names of its
         contributors may be used to [endorse or promote products] derived from this software without specific prior
@@ -35,16 +36,16 @@ _WORDINGS = {
         associated documentation files (the "Software"), [to deal in the Software without restriction], including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies
         of the Software""",
-    "mpl-2.0": """This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the
-        MPL was not distributed with this file, You can obtain one""",
+    "mpl-2.0": """This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of
+        the MPL was not distributed with this file, You can obtain one""",
     "unlicense": """This is [free and unencumbered software released into the public domain]. Anyone is free to copy,
         modify, publish, use, compile, sell, or distribute this software""",
     "zlib": """Permission is granted to anyone to use this software for any purpose, including commercial applications,
-        and to [alter it and redistribute it freely], subject to the following restrictions: [The origin of this software
-        must not be misrepresented]""",
+        and to [alter it and redistribute it freely], subject to the following restrictions: [The origin of this
+        software must not be misrepresented]""",
 }
-_GNU_HEADER = """you can redistribute it and/or modify it under the terms of the [GNU {name} License] as published by the
-    Free Software Foundation, either [version {version} of the License]"""
+_GNU_HEADER = """you can redistribute it and/or modify it under the terms of the [GNU {name} License] as published by
+    the Free Software Foundation, either [version {version} of the License]"""
 _GNU_LICENCES = {
     "gpl-2.0": ("General Public", "2"),
     "gpl-3.0": ("General Public", "3"),

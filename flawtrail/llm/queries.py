@@ -149,8 +149,7 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return PairCounts(digested).by_document().selectExpr("* EXCEPT (groups)", "groups AS groups_sha256")
 
 
-def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five hard negatives for five positives of every hundredth vector, with every seventh label moved on as noise."""
-    noisy = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
-    rows = integer_vectors(read_corpus_table(spark, data_dir, "embeddings").withColumn("label", noisy), scale=256)
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """For five positives of every hundredth vector, five rows of other labels that reach 80% of their score."""
+    rows = integer_vectors(embeddings, scale=256)
     return mine_hard_negatives(rows, rows.where("id % 100 = 0"), positives=5, negatives=5, window=(0.8, 1.0))

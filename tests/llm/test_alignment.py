@@ -92,7 +92,8 @@ def as_csr(dense: np.ndarray) -> Csr:
 
 @given(st.integers(0, 6), st.integers(0, 6), st.integers(0, 6), st.integers(0, 99))
 def test_sparse_products_equal_dense_ones(height, inner, width, seed):
-    left, right = (np.random.default_rng(seed + side).integers(-2, 3, (side, inner)).clip(0) for side in (height, width))
+    random = np.random.default_rng(seed)
+    left, right = (random.integers(-2, 3, (side, inner)).clip(0) for side in (height, width))
     result, expected = as_csr(left) @ as_csr(right).transposed(), as_csr(left @ right.T)
     for part in ("offsets", "columns", "values", "width"):
         assert np.array_equal(getattr(result, part), getattr(expected, part))

@@ -62,7 +62,7 @@ def test_the_index_loses_no_match_in_cut_and_edited_notices(spark, min_score, sl
     for template in templates:
         words = re.sub(r"[\[\]]", "", template.text).split()
         for edits in range(1 + len(words) // 8):
-            notice = edited(random, words, edits)[random.randrange(1 + edits) : len(words) - random.randrange(1 + edits)]
+            notice = edited(random, words, edits)[random.randint(0, edits) : len(words) - random.randint(0, edits)]
             texts.append(" ".join(prose(random, random.randrange(3)) + notice + prose(random, random.randrange(3))))
     expected = plain_matches(texts, templates, min_score, slack)
     scanned = scan_licences(documents(spark, [*enumerate(texts)]), templates, min_score, slack).orderBy("doc_id")
@@ -87,7 +87,7 @@ def test_key_phrases_tell_related_licences_apart(spark):
 
 def test_odd_repeated_and_very_long_rows_and_a_score_at_the_threshold(spark):
     templates = [Template("twice", "go go"), Template("tie", "[go] gone"), Template("same", "GO, go!")]
-    rows = [*enumerate(ODD_TEXTS), (None, "go gone"), (7, "gone x go"), (7, "gone x go"), (8, "gone " + "go " * 200_000)]
+    rows = [*enumerate(ODD_TEXTS), (None, "go gone"), *[(7, "gone x go")] * 2, (8, "gone " + "go " * 200_000)]
     scanned = scan_licences(documents(spark, rows), templates, min_score=0.5, slack=0)
     assert rows_of(scanned.selectExpr("doc_id", "n_words", "size(matches)", "array_min(matches.score)")) == [
         (None, 2, 1, 1.0),

@@ -58,7 +58,7 @@ def test_heaps_merge_into_the_exact_result_with_a_hot_label(spark, levels, block
 
 def test_odd_vectors_and_both_ends_of_the_window(spark):
     unusable = [None, [1.0, None], [float("nan")], [float("-inf")]]
-    rows = [(0, [1.0], "a"), (1, [100.0], "a"), (1, [100.0], "a"), (2, [], "a"), (3, [-1.0], "a"), (100, [1.0], "lonely")]
+    rows = [(0, [1.0], "a"), *[(1, [100.0], "a")] * 2, (2, [], "a"), (3, [-1.0], "a"), (100, [1.0], "lonely")]
     rows += [(number, [float(x), 5.0], "b") for number, x in enumerate([79, 80, 100, 101, 0, -1], 10)]
     rows += [(200, [1e9] + [0.5] * 70_000, "c"), (201, [1e9], "c"), (202, [90.0] + [0.25] * 70_000, "c")]
     rows += [(None, [90.0], "b"), (30, [90.0], None), *((number, own, "b") for number, own in enumerate(unusable, 40))]

@@ -145,5 +145,5 @@ def test_token_alignment(spark, data_dir, texts):
 def test_hard_negatives(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = zip(*(column(folder, "embeddings", name) for name in ("vec_id", "embedding", "label")))
-    noisy = [(row_id, vector, label if row_id % 7 else (label + 1) % 10) for row_id, vector, label in rows]
-    assert rows_of(queries.hard_negatives(spark, folder)) == plain_negatives(noisy, 100) != []
+    mined = queries.hard_negatives_of(queries.read_corpus_table(spark, folder, "embeddings"))
+    assert rows_of(mined) == plain_negatives(list(rows), 100) != []
