@@ -3,6 +3,11 @@
 All of them read only the columns that they are told to, so further columns never clash with their own. Ids are
 integers. A null text is an empty text. Rows that agree in id and text are deliveries of one document; rows that
 differ in either are different documents, also where the id is null. An empty table gives an empty result.
+
+No text is ever cut short. One of any length is read by a single task, whose memory grows with the longest text.
+
+Two session settings are touched. Arrow batches are limited to 2 MB from the first use on, unless the session has set a
+limit of its own, and shuffle files are released early for as long as any step is being stored.
 """
 
 import sys

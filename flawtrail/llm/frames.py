@@ -1,8 +1,10 @@
 """Document keys, stored steps and size-checked joins that the corpus operators share."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawtrail.operators.skew import broadcast_if_small, join_skewed
@@ -10,6 +12,8 @@ from flawtrail.storage import materialize
 
 KEY = ["doc", "version"]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LOCK = threading.Lock()
+_storing: dict[SparkSession, tuple[int, str]] = {}
 
 
 def document_key(doc_id: Column, text: Column) -> list[Column]:
@@ -29,13 +33,25 @@ def store(rows: DataFrame) -> DataFrame:
 
     Disk use is then that of the largest step rather than the sum of all, and a lost executor repeats no earlier step.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows.select("*"))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of several threads that store at once, the first notes the session's own setting and the last restores it."""
+    with _LOCK:
+        users, before = _storing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _storing[spark] = users + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        with _LOCK:
+            if users := _storing.pop(spark)[0] - 1:
+                _storing[spark] = users, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def with_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

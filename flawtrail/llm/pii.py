@@ -68,7 +68,8 @@ def find_personal_data(
 
     A span has a ``kind``, ``start`` and ``end`` in code points, a ``chance`` and ``is_certain``; spans are in order of
     start and kind. Certain spans of different kinds may overlap. Of overlapping proposals the likeliest is taken, then
-    the longest. A null text is empty and has no spans; null ids and repeated rows are treated like any other row.
+    the longest, then the earliest. A null text is empty and has no spans, and a very long one is searched whole. Null
+    ids and repeated rows are treated like any other row.
     """
     text = F.coalesce(F.make_valid_utf8(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"))

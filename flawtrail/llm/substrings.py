@@ -34,7 +34,8 @@ def remove_repeats(
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed``, the maximal ``repeats`` as word positions
     (end exclusive) and ``kept_text``, the other words joined by spaces. No occurrence of a repeat is spared.
     ``anchor_words`` affects speed only. A null or empty text has no words, and a shorter one than ``min_words`` loses
-    none. A row that is delivered twice is no repeat of itself, and a null id is returned as it is.
+    none; a very long one is searched whole. A row that is delivered twice is no repeat of itself, and a null id is
+    returned as it is.
     """
     if not 0 < anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")

@@ -1,15 +1,16 @@
 """Personal data. Every address and number here is made up for the tests."""
 
 import re
+from itertools import combinations
 from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flawtrail.llm.pii import find_personal_data, train_span_model
+from flawtrail.llm.pii import _additions, find_personal_data, train_span_model
 from flawtrail.llm.pii_examples import example, starter_examples
-from flawtrail.llm.pii_spans import certain_spans
+from flawtrail.llm.pii_spans import Span, certain_spans
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents
 
@@ -50,6 +51,20 @@ def test_certain_spans_are_those_of_the_plain_patterns(pieces):
     assert certain_spans("".join(pieces)) == plain_spans("".join(pieces))
 
 
+SPANS = st.sampled_from([Span(at, kind, at + size) for at in range(9) for kind in (0, 1) for size in (1, 2, 4)])
+
+
+@given(st.lists(SPANS, max_size=2), st.dictionaries(SPANS, st.sampled_from([0.6, 0.9]), max_size=7))
+def test_of_all_sets_of_disjoint_proposals_that_with_the_best_members_is_added_even_among_ties(certain, chances):
+    covered = {place for span in certain for place in range(span.start, span.end)}
+    useful = [span for span in chances if not covered.issuperset(range(span.start, span.end))]
+    useful.sort(key=lambda span: (-chances[span], -len(range(span.start, span.end)), span.start, span.kind))
+    sets = (own for count in range(len(useful) + 1) for own in combinations(useful, count))
+    disjoint = (own for own in sets if all(a.end <= b.start or b.end <= a.start for a, b in combinations(own, 2)))
+    best = max(disjoint, key=lambda own: [span in own for span in useful])
+    assert [span for span, *_ in _additions("x" * 12, certain, chances)] == list(best)
+
+
 def test_the_model_adds_what_patterns_miss_and_leaves_look_alikes(spark, model):
     expected = {
         "🙂 write to ada [at] mail [dot] org or call (415) 555-0134.": "🙂 write to <EMAIL> or call <PHONE>.",

@@ -1,10 +1,12 @@
 """The pairwise quality ranking. Prose and deliberately spoiled texts are made up for the tests."""
 
 from random import Random
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 
-from flawtrail.llm import quality
+from flawtrail.llm import quality, queries
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
 
@@ -49,6 +51,37 @@ def test_unlabelled_documents_are_classified_in_spite_of_wrong_labels_and_odd_ro
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id, _, accepted in rows if accepted]
 
 
+def test_the_ranker_is_the_bradley_terry_fit_that_plain_gradient_descent_finds(spark):
+    random = Random(2)
+    described = quality.describe(documents(spark, [(grade, spoiled(random, grade / 40)) for grade in range(40)]))
+    pairs = [sorted(random.sample(range(40), 2), reverse=random.random() < 0.2) for _ in range(300)]
+    ranker = quality.fit_ranker(described, frame(spark, pairs, winner=pa.int64(), loser=pa.int64()))
+
+    statistics = np.array([own for _, own in rows_of(described, "doc_id", "statistics")], np.float32)
+    features, (winners, losers) = quality._features(statistics, ranker.knots).astype(float), np.array(pairs).T
+    penalty, weights = 301 * (1e-3 + 2 / (min(len(set(winners)), len(set(losers))) + 1)), np.zeros(features.shape[1])
+    for _ in range(5000):
+        strengths = np.exp(features @ weights)
+        upsets = strengths[losers] / (strengths[winners] + strengths[losers])
+        weights += (upsets @ (features[winners] - features[losers]) - penalty * weights) / 2000
+    assert np.allclose(ranker.strengths(statistics), features @ weights, atol=1e-3)
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
+    random = Random(3)
+    docs = documents(spark, [(number, spoiled(random, 0.8 * (number % 3 == 0))) for number in range(90)])
+
+    def scores(flipped: set[int]) -> list[tuple]:
+        docs.write.parquet(f"{tmp_path}/{len(flipped)}/documents.parquet")
+        verdicts = [(number, int(number % 3 > 0) ^ (number in flipped)) for number in range(90)]
+        labels(spark, verdicts).write.parquet(f"{tmp_path}/{len(flipped)}/labels.parquet")
+        return rows_of(queries.quality_scores(spark, f"{tmp_path}/{len(flipped)}"))
+
+    held_out, honest = {number for number in range(90) if crc32(str(number).encode()) % 4 == 2}, scores(set())
+    assert {row[0] for row in honest if row[1]} == held_out
+    assert scores(held_out) == honest
+
+
 def test_without_both_kinds_of_label_all_is_accepted_and_an_empty_table_stays_empty(spark):
     docs = documents(spark, [(1, "a b"), (2, "$$$")])
     assert rows_of(quality.classify(docs, labels(spark, [(2, 0)])), "accepted") == [(True,), (True,)]
