@@ -19,8 +19,8 @@ from flawtrail.operators.tags import TagPolicy
 from flawtrail.sinks.history_store import HistoryStore
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.files import source_path
-from flawtrail.sources.schemas import COMMITS, TABLES
-from flawtrail.sources.tables import read_table, table_paths
+from flawtrail.sources.schemas import COMMITS
+from flawtrail.sources.tables import read_table, read_table_files, table_paths
 
 _DELIVERY_IN_PATH = r".*/delivery=(-?[0-9]+)/"
 
@@ -55,7 +55,7 @@ def run_deliveries(
             sightings.mine_batch(run, repos, no_commits, stored=stored, ledger=ledger, git_refs=git_refs, export=False)
     for delivery, files in _unread_deliveries(inbox, deliveries_dir, repos):
         with storage.scratch_scope(spark), folder.new_run() as run:
-            commits = _read(files, "commits")
+            commits = storage.read_parts(spark, COMMITS, [path for (path,) in files.select("path").collect()])
             side_by_side(
                 spark,
                 lambda: inbox.acknowledge(run, files, _waiting_sources(commits, repos)),
@@ -76,7 +76,7 @@ def update_from_tables(
     names = "commits", "stored_sightings", "scan_ledger", "git_refs"
     with storage.scratch_scope(spark):
         if (files := inbox.unread(_table_files(spark, data_dir, names), repos)) is not None:
-            commits, stored, ledger, git_refs = _read_each(files, names)
+            commits, stored, ledger, git_refs = _read_each(files, data_dir, names)
             waiting = None if commits is None else _waiting_sources(commits, repos)
             commits = all_commits.limit(0) if commits is None else commits
             inherited = {"stored": stored, "ledger": ledger, "git_refs": git_refs}
@@ -96,7 +96,7 @@ def tag_from_tables(spark: SparkSession, data_dir: str, state_dir: str) -> DataF
     with storage.scratch_scope(spark), folder.new_run() as run:
         if (files := inbox.unread(_table_files(spark, data_dir, names))) is None:
             return tagging.tag_batch(run, no_commits)
-        commits, ledger, git_refs = _read_each(files, names)
+        commits, ledger, git_refs = _read_each(files, data_dir, names)
         new_tags, _ = side_by_side(
             spark,
             lambda: tagging.tag_batch(run, no_commits if commits is None else commits, ledger, git_refs),
@@ -121,17 +121,12 @@ def _table_files(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Da
     return reduce(DataFrame.union, (list_files(spark, located[own]).withColumn("table", F.lit(own)) for own in located))
 
 
-def _read(files: DataFrame, name: str) -> DataFrame:
-    """The listed files as an input table. Their paths are collected, as Spark's driver lists what it reads anyway."""
-    return storage.read_parts(files.sparkSession, TABLES[name], [path for (path,) in files.select("path").collect()])
-
-
-def _read_each(files: DataFrame, names: Sequence[str]) -> list[DataFrame | None]:
-    """Likewise for several tables, with None for one that has no listed file."""
+def _read_each(files: DataFrame, data_dir: str, names: Sequence[str]) -> list[DataFrame | None]:
+    """The listed files of each table; None if it has none. Only paths are collected, as Spark does for any scan."""
     paths = {name: [] for name in names}
     for name, path in files.select("table", "path").collect():
         paths[name].append(path)
-    return [storage.read_parts(files.sparkSession, TABLES[name], own) if own else None for name, own in paths.items()]
+    return [read_table_files(files.sparkSession, data_dir, name, own) if own else None for name, own in paths.items()]
 
 
 def _waiting_sources(commits: DataFrame, repos: DataFrame) -> DataFrame:

@@ -248,7 +248,8 @@ def remine(
     The old rows are the history in ``output_dir`` and any ``stored`` files that it has not taken in yet. Exported
     commits that were processed or have old rows are mined again, and what is found replaces their rows. In the other
     rows of the configured sources, a reference that is an ID takes its normal form. Old rows that are not in the new
-    history are added to ``superseded_sightings`` as they were. The ledger and the tags stay as they are.
+    history are added to ``superseded_sightings`` as they were, and the returned rows are kept as ``remined_sightings``.
+    The ledger and the tags stay as they are.
     """
     folder = OutputFolder(commits.sparkSession, output_dir)
     with scratch_scope(folder.spark), folder.new_run() as run:

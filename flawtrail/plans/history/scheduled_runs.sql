@@ -3,7 +3,8 @@ WITH delivered AS (
     FROM commits SEMI JOIN repos USING (repo_id)
 ),
 fresh AS (
-    SELECT * FROM {{backfill_sightings}} JOIN delivered USING (repo_id, hash) ANTI JOIN scan_ledger USING (repo_id, hash)
+    SELECT * FROM {{backfill_sightings}} JOIN delivered USING (repo_id, hash)
+    ANTI JOIN scan_ledger USING (repo_id, hash)
 ),
 -- Each sighting with the delivery that brought it, or none if it was stored before.
 arrivals AS (

@@ -91,7 +91,7 @@ class KeyedTable:
 
         The ends of all files cut the places into intervals, and one row per interval that is hit is collected.
         """
-        layers, by_key = _with_files(self._layers(), bool), self.key in wanted.columns
+        layers, by_key = [layer for layer in self._layers() if layer.files], self.key in wanted.columns
         if not layers:
             return [], wanted, True
 

@@ -52,21 +52,15 @@ class Manifest:
     @classmethod
     def newest(cls, spark: SparkSession, root: str) -> "Manifest":
         """The manifest of the last finished run in a folder."""
-        path = _last_file(spark, f"{root}/_manifests")
-        if path is None:
-            return cls()
-        content = json.loads(storage.read_text(spark, path))
-
-        def layer(run: int, name: str, files: list | None) -> Layer:
-            return Layer(run, name, None if files is None else tuple(KeyedFile(*own) for own in files))
-
-        return cls(content["run"], {name: [layer(**own) for own in parts] for name, parts in content["outputs"].items()})
+        run = last_finished_run(spark, root)
+        outputs = json.loads(storage.read_text(spark, _manifest_path(root, run))) if run else {}
+        return cls(run, {name: [_parsed_layer(**own) for own in layers] for name, layers in outputs.items()})
 
     def publish(self, spark: SparkSession, root: str) -> None:
         """Put the run into force."""
         outputs = {name: [layer._asdict() for layer in layers] for name, layers in self.outputs.items()}
-        text, draft = json.dumps({"run": self.run, "outputs": outputs}), f"{run_folder(root, self.run)}/_manifest"
-        storage.publish_text(spark, text, draft, manifest_path(root, self.run))
+        draft = f"{run_folder(root, self.run)}/_manifest"
+        storage.publish_text(spark, json.dumps(outputs), draft, _manifest_path(root, self.run))
 
     def layers(self, name: str) -> list[Layer]:
         """The layers of one output; none if it has never been written."""
@@ -82,13 +76,23 @@ def run_folder(root: str, run: int) -> str:
     return f"{root}/run-{run:08d}"
 
 
-def manifest_path(root: str, run: int) -> str:
-    """Where the manifest of a run is filed."""
+def last_finished_run(spark: SparkSession, root: str) -> int:
+    """The number of the newest manifest in a folder, or 0."""
+    return int(_last_digits(spark, f"{root}/_manifests") or 0)
+
+
+def _manifest_path(root: str, run: int) -> str:
     return f"{root}/_manifests/{'/'.join(re.findall('..', f'{run:08d}'))}.json"
 
 
-def _last_file(spark: SparkSession, folder: str) -> str | None:
+def _last_digits(spark: SparkSession, folder: str) -> str | None:
+    """A stop can leave the last subfolder empty, and the search then goes on in the one before it."""
     for name in sorted(filter(_LEVEL_NAME.fullmatch, storage.child_names(spark, folder)), reverse=True):
-        if found := f"{folder}/{name}" if name.endswith(".json") else _last_file(spark, f"{folder}/{name}"):
-            return found
+        further = "" if name.endswith(".json") else _last_digits(spark, f"{folder}/{name}")
+        if further is not None:
+            return name[:2] + further
     return None
+
+
+def _parsed_layer(run: int, name: str, files: list[list] | None) -> Layer:
+    return Layer(run, name, None if files is None else tuple(KeyedFile(*file) for file in files))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from flawtrail import storage
 from flawtrail.operators.skew import first_per_key
-from flawtrail.sinks.manifest import RUN_NAME, Layer, Manifest, run_folder
+from flawtrail.sinks.manifest import RUN_NAME, Layer, Manifest, last_finished_run, run_folder
 
 # Ends the name of an output whose rows add to earlier ones.
 ADDITION = ".added"
@@ -75,10 +75,10 @@ class Run:
     ) -> DataFrame:
         """Write rows that add to those of earlier runs, and return what was written.
 
-        Once a narrow table has too many parts, what ``fold`` makes of all its rows is written instead.
+        Once a narrow table has too many parts, it is written whole instead, with what ``fold`` makes of the old rows.
         """
         if fold and len(self.base.layers(name)) >= FOLD_AFTER:
-            return self.write_table(name, fold(self.earlier.read_table(name, rows.schema).unionByName(rows)))
+            return self.write_table(name, rows.unionByName(fold(self.earlier.read_table(name, rows.schema))))
         return self.write_table(name + ADDITION, rows)
 
     def declare(self, name: str, layers: Sequence[Layer]) -> None:
@@ -132,7 +132,7 @@ class OutputFolder:
         run = Run(self.spark, self.root, number, base)
         storage.create_marker(self.spark, run.path(_STARTED))
         yield run
-        if Manifest.newest(self.spark, self.root).run != base.run:
+        if last_finished_run(self.spark, self.root) != base.run:
             raise RuntimeError(f"Another job has written to {self.root} meanwhile, so run {number} does not count.")
         run.manifest().publish(self.spark, self.root)
 

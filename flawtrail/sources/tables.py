@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.schemas import TABLES
-from flawtrail.storage import exists
+from flawtrail.storage import exists, read_parts
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,6 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
+def read_table_files(spark: SparkSession, data_dir: str, name: str, files: list[str]) -> DataFrame:
+    """Some files of an input table, with any columns that the table's subfolders stand for."""
+    plain = table_path(data_dir, name)
+    is_folder = exists(spark, plain) and not files[0].endswith(table_path("", name))
+    return read_parts(spark, TABLES[name], files, **({"basePath": plain} if is_folder else {}))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]

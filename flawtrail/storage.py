@@ -125,9 +125,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_parts(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+def read_parts(spark: SparkSession, schema: StructType, paths: Sequence[str], **options: str) -> DataFrame:
     """The Parquet files and folders at ``paths`` as one table, which is empty if there are none."""
-    return spark.read.schema(schema).parquet(*literal_paths(paths)) if paths else empty_table(spark, schema)
+    if not paths:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).options(**options).parquet(*literal_paths(paths))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from flawtrail.operators import mining
 from flawtrail.plans.catalog import all_queries
 from tests.compare import rows_of
 from tests.made_up import catalog, change, commit, day, module, naive, record, ref, repo, write_tables
@@ -31,6 +32,28 @@ def test_run_metrics(result):
     assert rows == [(1, 1, 2, 1, 2, 3, 3), (2, 0, 0, 0, 0, 0, 0)]
 
 
+def test_advisory_links(table):
+    links = {
+        "http://www.securityfocus.com/bid/3": "BID-3",
+        "https://www.kb.cert.org/vuls/id/912/": "VU#912",
+        "https://bugs.chromium.org/p/project-zero/issues/detail?id=7&q=": "GPZ-7",
+        "https://code.google.com/p/google-security-research/issues/detail?id=8": "GPZ-8",
+    }
+    linking = commit("a", 0, "BID-4, see SecurityFocus.com/bid/5 or other.example/bid/6", change("x.c", [*links] * 2))
+    resolved = mining.advisory_links(mining.searched_texts(table("commits", [linking] * 2), *mining.COMMIT_KEY))
+    in_file = [(1, "a", "x.c", reference) for reference in sorted(links.values())]
+    assert rows_of(resolved) == [(1, "a", "COMMIT_MSG", "BID-5"), *in_file]
+
+
+def test_exploit_availability_curve(result):
+    commits = [commit("a", 0, "CVE-2020-1 CVE-2020-2 BID-1"), commit("b", 6, "CVE-2020-1 CVE-2020-3 CVE-2020-4")]
+    fetches = [catalog(1, 5, {"m": module("CVE-2020-1", "CVE-2020-3")}), catalog(2, 9.9, {}), catalog(3, 50, "<html>")]
+    commits.append(commit("after the last readable fetch", 10, "CVE-2020-5"))
+    steps = [(0, 4, 1, 0, 0.25), (3, 3, 0, 1, 0.25), (5, 2, 1, 0, 0.625), (9, 1, 0, 1, 0.625)]
+    rows = result("exploit_availability_curve", commits=commits, module_catalogs=fetches)
+    assert rows == [(cohort, *step) for cohort in ("2022", "all") for step in steps]
+
+
 def test_history_reconcile(result):
     held = commit("a", 0, "BID-1", change(None, ["BID-2"]))
     stored = [record(1, held, "BID-2", None), record(2, held, "BID-2", None), record(3, held, "bid-1")]

@@ -91,9 +91,7 @@ def test_a_large_catalog_is_read_in_pages_that_give_what_the_whole_gives(spark,
 def test_published_arrays_read_back_as_the_updated_history(spark, data_root, awkward_dir, tables):
     data_dir = awkward_dir if tables == "awkward" else f"{data_root}/sf0.01"
     published = publish_history_arrays(spark, data_dir)
-    dates = ", ".join(f"strftime({own}_date, '%Y-%m-%dT%H:%M:%SZ') AS {own}_date" for own in ("author", "committer"))
-    expected = f"SELECT * REPLACE ({dates}) FROM ({statement('update_sightings')})"
-    assert_matches_sql(published.drop("file_name", "position"), expected, data_dir)
+    assert_matches_sql(published.drop("file_name", "position"), statement("published_objects"), data_dir)
     rows = rows_of(published, "repo_id", "position", "author_date")
     for repo_id in {row[0] for row in rows}:
         _, positions, times = zip(*(row for row in rows if row[0] == repo_id))

@@ -93,6 +93,11 @@ def test_an_update_opens_only_new_files_and_those_of_a_source_that_was_waiting(s
     assert set(state_files(opened)) == set(out.layers("history"))
 
 
+def test_commits_may_lie_in_a_subfolder_for_each_source(spark, table, out, tmp_path):
+    table("commits", [commit("a", 0, "BID-1")]).write.partitionBy("repo_id").parquet(f"{tmp_path}/commits.parquet")
+    assert rows_of(scheduled.tag_from_tables(spark, str(tmp_path), out.root)) == [(1, "BID-1", "a", 0)]
+
+
 def test_tagging_adds_to_the_tag_table_and_with_nothing_new_opens_none_of_it(spark, out, tmp_path, opened, monkeypatch):
     monkeypatch.setattr(keyed_table, "FILE_ROWS", 20)
     data = tmp_path / "data"

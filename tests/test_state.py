@@ -122,5 +122,6 @@ def test_sizes_and_pieces_survive_the_folding_of_their_tables(spark, table, out,
         with out.new_run() as run:
             HistoryStore(out).merge(run, found)
             run.list_pieces("all", ["text.replaced"], spark.sql(f"SELECT 'id={repo_id}' piece, {version} version"))
+        assert rows_of(HistoryStore(out).growth().where(f"run = {run.number}")) == [(repo_id, run.number, 1)]
     assert rows_of(HistoryStore(out).sizes()) == [(1, 4, 2), (2, 3, 2)]
     assert rows_of(out.pieces("all")) == [("text", "id=1", 6, f"{run.folder}/text.replaced/id=1")]
