@@ -7,8 +7,9 @@ et al. 2020), so a bit count bounds the overlap from above. Long texts saturate
 again by one whose width grows with the set. Only the pairs that pass have their sorted arrays intersected, and a text
 travels once per tile rather than once per pair.
 
-Classes do not need every link. Each node is first tried against one central neighbour, which connects a large group
-of near copies in linear time; the tiles then hold only pairs that are not connected yet.
+Classes do not need every link, and the tiles hold only pairs that are not connected yet. Each node is first tried
+against one central neighbour, and then in rounds against a growing share of each bucket. That connects a large group of
+near copies with a few links per node. A bucket is closed only by a round that has tried all its remaining pairs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +21,7 @@ from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -28,10 +29,17 @@ from flawtrail.graph.components import connected_components, with_root
 from flawtrail.llm.batches import byte_slices, map_batches, map_slices, rows_in
 from flawtrail.llm.frames import KEY, keyed_texts, match_documents, store
 from flawtrail.llm.shingles import RarityOrder, Shingles, overlap, rarity_order
-from flawtrail.operators.skew import broadcast_if_small, join_skewed
+from flawtrail.operators.skew import broadcast_if_small, first_per_key, join_skewed
+from flawtrail.session import shuffle_tasks
 
 TILE_NODES = 256
 BITMAP_BITS = 1024
+# In its first round a node meets about this many others of a bucket, and in each further one so many times more.
+_FIRST_PARTNERS, _WIDENING = 8, 8
+# Until a bucket's last round, only the most promising few of a node's partners are intersected.
+_PROMISING_PARTNERS = 2
+# Two nodes that find a common bucket among this many earlier ones leave their meeting to that.
+_REMEMBERED_BUCKETS = 6
 _NARROWEST_BAND = 1.05
 _SUMMARY = (
     "doc_id long, doc long, version int, size long, digest binary, "
@@ -46,7 +54,7 @@ class JaccardJoin:
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text with fewer than ``shingle_words`` words is
     one shingle. A null or blank text has none and links with nothing. A similarity equal to the threshold links.
-    Making the object indexes the documents; ``tile_nodes`` affects speed and memory only.
+    Very long texts are compared whole. Making the object indexes the documents; ``tile_nodes`` affects speed only.
     """
 
     def __init__(
@@ -94,7 +102,8 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between different sets: ``left_id`` and ``right_id`` as in ``membership``, and ``similarity``."""
-        links = self._verified(self._tile_candidates(self._postings.withColumn("root", F.col("node"))), every=True)
+        apart = self._mixed_buckets(self._placed().withColumn("root", F.col("node")))
+        links = self._verified(self._tile_candidates(apart, F.lit(1.0)), every=True)
         for side in ("left", "right"):
             links = join_skewed(links, self._set_ids().toDF(side, f"{side}_set"), [side])
         return links.selectExpr(
@@ -106,11 +115,20 @@ class JaccardJoin:
     def _set_ids(self) -> DataFrame:
         return self._members.groupBy("node").agg(F.min("doc_id").alias("set_id"))
 
+    def _roots(self) -> DataFrame:
+        """The connected components of all links, from enough of them."""
+        links = self._verified(self._central_candidates()).select("left", "right")
+        roots, placed, partners = connected_components(links), self._placed(), _FIRST_PARTNERS
+        while not placed.isEmpty():
+            mixed = self._mixed_buckets(with_root(placed, roots, "node"))
+            share = F.expr(f"if(outsiders <= {_FIRST_PARTNERS}, 1, least({partners}L / everyone, 1))")
+            links = self._verified(self._tile_candidates(mixed, share)).select("left", "right")
+            roots = roots if links.isEmpty() else connected_components(roots.union(links))
+            placed, partners = mixed.where(share < 1).select(placed.columns), partners * _WIDENING
+        return roots
+
     def _classified(self) -> DataFrame:
-        first_links = self._verified(self._central_candidates()).select("left", "right")
-        postings = store(with_root(self._postings, connected_components(first_links), "node"))
-        other_links = self._verified(self._tile_candidates(postings)).select("left", "right")
-        members = store(with_root(self._members, connected_components(first_links.union(other_links)), "node"))
+        members = store(with_root(self._members, self._roots(), "node"))
         place = F.struct(F.isnull("doc_id").alias("unnamed"), *KEY)
         firsts = members.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min(place).alias("first"))
         return join_skewed(members, firsts, ["root"]).withColumn("is_first", place == F.col("first"))
@@ -134,50 +152,81 @@ class JaccardJoin:
         return store(postings.join(store(shared.drop("early")).hint("shuffle_hash"), "token"))
 
     def _central_candidates(self) -> DataFrame:
-        """Each node with the most central node of its fullest bucket: the one with the fewest rarer shingles."""
-        centres = self._postings.groupBy("token").agg(F.expr("min(struct(size - rest, node)).node AS centre"))
-        choices = (
-            join_skewed(self._postings, centres, ["token"])
-            .where("node <> centre")
-            .groupBy("node", "size")
-            .agg(F.max(F.struct("holders", "centre")).alias("best"))
-            .select("node", "size", "best.*")
-        )
+        """Each node with the most central node of its fullest bucket: the one whose prefix is most widely shared."""
+        centrality, best = F.expr("sum(holders) / size AS centrality"), F.expr("max(struct(holders, token)) AS best")
+        nodes = store(self._postings.groupBy("node", "size").agg(centrality, best).select("*", "best.*").drop("best"))
+        held = join_skewed(self._postings.select("token", "node"), nodes.select("token").distinct(), ["token"])
+        ranked = held.join(nodes.select("node", "centrality"), "node").groupBy("token")
+        centres = ranked.agg(F.expr("max(struct(centrality, node)).node AS centre"))
+        choices = join_skewed(nodes, centres, ["token"]).where("node <> centre")
         others = self._sets.selectExpr("node AS centre", "bitmap AS other_bitmap", "size AS other_size")
-        pairs = choices.join(self._sets.select("node", "bitmap"), "node").join(others, "centre")
+        pairs = join_skewed(choices.join(self._sets.select("node", "bitmap"), "node"), others, ["centre"])
         passed = pairs.where(self._bitmaps_allow())
         tile = F.xxhash64("centre", F.pmod(F.xxhash64("node"), self._blocks("holders")))
         return passed.select(tile.alias("tile"), _end("node", "node", "left"), _end("centre", "centre", "right"))
 
-    def _tile_candidates(self, postings: DataFrame) -> DataFrame:
-        """The pairs from different components that no bound rules out, each in one of the tiles that proposed it."""
-        placed = postings.withColumn("band", F.explode(self._bands())).withColumn("bucket", F.xxhash64("token", "band"))
+    def _placed(self) -> DataFrame:
+        """The postings, once for each ``bucket`` that they belong in."""
+        banded = self._postings.withColumn("band", F.explode(self._bands()))
+        return banded.select(F.xxhash64("token", "band").alias("bucket"), "node", "size", "rest")
+
+    def _mixed_buckets(self, placed: DataFrame) -> DataFrame:
+        """The rows of the buckets that hold several components: ``everyone``, the ``major`` one and its ``outsiders``.
+
+        Of buckets with the same nodes, only the one with the earliest shingle is needed.
+        """
         mixed = (
             placed.groupBy("bucket", "root")
-            .count()
+            .agg(F.count("*").alias("count"), F.expr("bit_xor(xxhash64(node)) AS nodes"), F.sum("rest").alias("rests"))
             .groupBy("bucket")
-            .agg(F.sum("count").alias("everyone"), F.max(F.struct("count", "root")).alias("major"))
-            .selectExpr("bucket", "everyone", "major.root AS major", "everyone - major.count AS outsiders")
+            .agg(
+                F.sum("count").alias("everyone"),
+                F.max(F.struct("count", "root")).alias("major"),
+                F.bit_xor("nodes").alias("nodes"),
+                F.sum("rests").alias("rests"),
+            )
+            .withColumns({"outsiders": F.expr("everyone - major.count"), "major": F.col("major.root")})
             .where("outsiders > 0")
         )
-        rows = store(join_skewed(placed.select("bucket", "node", "root", "size", "rest"), mixed, ["bucket"]))
-        rows = rows.join(self._sets.select("node", "bitmap"), "node")
+        needed = store(first_per_key(mixed, ["nodes"], [-F.col("rests"), "bucket"]).drop("nodes", "rests"))
+        return store(join_skewed(placed, broadcast_if_small(needed), ["bucket"]))
+
+    def _tile_candidates(self, mixed: DataFrame, share: Column) -> DataFrame:
+        """The pairs of an outsider with a ``share`` of its bucket that no bound rules out, each in one of its tiles."""
+        just_before = Window.partitionBy("node").orderBy(F.desc("rest"), "bucket").rowsBetween(-_REMEMBERED_BUCKETS, -1)
+        draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2**53
+        rows = mixed.withColumns(
+            {
+                "earlier": F.collect_list("bucket").over(just_before),
+                "is_last_round": share >= 1,
+                "is_drawn": draw < share,
+                "is_probe": F.expr("root <> major"),
+                "drawn": F.ceil(F.col("everyone") * share),
+            }
+        ).join(self._sets.select("node", "bitmap"), "node")
 
         def dealt(side: DataFrame, own: str, across: str) -> DataFrame:
             """Put each row in one block of its own side, and copy it to every block of the other."""
             side = side.withColumn(across, F.explode(F.sequence(F.lit(0).cast("long"), self._blocks(across) - 1)))
             side = side.withColumn(own, F.pmod(F.xxhash64("node"), self._blocks(own)))
-            tile = F.xxhash64("bucket", "outsiders", "everyone").alias("tile")
-            return side.select(tile, "node", "root", "size", "rest", "bitmap", F.expr("root = major AS is_major"))
-
-        probes = dealt(rows.where("root <> major"), "outsiders", "everyone")
-        others = dealt(rows, "everyone", "outsiders")
+            tile, twice = F.xxhash64("bucket", "outsiders", "drawn"), F.expr("is_probe AND is_drawn AS twice")
+            previous = F.expr("coalesce(try_element_at(earlier, -1), node) AS previous")
+            facts = "node", "root", "size", "rest", "bitmap", "earlier", "is_last_round", previous, twice
+            # Few rows make many comparisons, so the tiles must not be coalesced by their size.
+            return side.select(tile.alias("tile"), *facts).repartition(shuffle_tasks(side.sparkSession), "tile")
+
+        probes = dealt(rows.where("is_probe"), "outsiders", "drawn")
+        others = dealt(rows.where("is_drawn"), "drawn", "outsiders")
         others = others.toDF(*(f"other_{name}" for name in others.columns))
-        meet = F.expr("tile = other_tile AND root <> other_root AND (other_is_major OR node < other_node)")
+        meet = F.expr("tile = other_tile AND previous <> other_previous AND root <> other_root")
+        meet &= F.expr("NOT (twice AND other_twice AND node > other_node)")
         in_reach = self._is_enough(F.least("rest", "other_rest"), F.col("size") + F.col("other_size"))
         ends = _end("node", "root", "left"), _end("other_node", "other_root", "right")
+        promise = F.row_number().over(Window.partitionBy("node").orderBy(_differing_bits(), "other_node"))
         return self._passing_wide_bitmaps(
-            probes.join(others, meet & in_reach & self._bitmaps_allow())
+            probes.join(others, meet & in_reach & self._bitmaps_allow() & ~F.arrays_overlap("earlier", "other_earlier"))
+            .withColumn("promise", promise)
+            .where(f"is_last_round OR promise <= {_PROMISING_PARTNERS}")
             .groupBy(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
             .agg(F.min("tile").alias("tile"))
         )
@@ -220,8 +269,7 @@ class JaccardJoin:
         return F.ceil(F.col(count) / self._tile_nodes)
 
     def _bitmaps_allow(self) -> Column:
-        words = (F.expr(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])") for word in range(BITMAP_BITS // 64))
-        return self._difference_allows(reduce(add, words), F.col("size") + F.col("other_size"))
+        return self._difference_allows(_differing_bits(), F.col("size") + F.col("other_size"))
 
     def _difference_allows(self, differing: Column, both_sizes: Column) -> Column:
         """Whether two sets can reach the threshold if at least this many shingles are in only one of them."""
@@ -242,6 +290,11 @@ class JaccardJoin:
         return store(map_batches(tiles, kernel, ", ".join(f"{name} long" for name in _LINK_COLUMNS)))
 
 
+def _differing_bits() -> Column:
+    words = (F.expr(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])") for word in range(BITMAP_BITS // 64))
+    return reduce(add, words)
+
+
 def _end(node: str, root: str, name: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(root).alias("root")).alias(name)
 

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from flawtrail.llm.jaccard import JaccardJoin
+from flawtrail.storage import materialize
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_of
 
@@ -68,6 +69,7 @@ def compared(monkeypatch) -> list[int]:
     counts, verified = [], JaccardJoin._verified
 
     def counting(self, candidates, every=False):
+        candidates = materialize(candidates)
         counts.append(candidates.count())
         return verified(self, candidates, every)
 
@@ -99,5 +101,23 @@ def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, compared):
     assert sum(compared) < 2 * len(rows)
 
 
+def test_a_group_without_a_centre_costs_a_few_pairs_per_copy_however_large(spark, compared):
+    def pairs_per_copy(copies: int) -> float:
+        random, compared[:] = Random(copies), []
+        changed = [frozenset(random.sample(range(5, 195, 5), 3)) for _ in range(copies)]
+        texts = [[f"c{copy}.{at}" if at in own else f"w{at}" for at in range(200)] for copy, own in enumerate(changed)]
+        # Two copies link exactly if they are changed in two common places, as one pair in sixty is.
+        expected = list(range(copies))
+        for left, right in combinations(range(copies), 2):
+            if len(changed[left] & changed[right]) > 1 and expected[left] != expected[right]:
+                low, high = sorted((expected[left], expected[right]))
+                expected = [low if root == high else root for root in expected]
+        classes = JaccardJoin(documents(spark, [*enumerate(map(" ".join, texts))])).classes()
+        assert rows_of(classes, "doc_id", "component_id") == [*enumerate(expected)]
+        return sum(compared) / copies
+
+    assert pairs_per_copy(2000) < 1.2 * pairs_per_copy(400) < 4
+
+
 def test_an_empty_table(spark):
     assert JaccardJoin(documents(spark, [])).classes().collect() == []
