@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before
 it kept. All but the last return the columns that they were given. An empty table passes through every stage.
+Only ``doc_id`` and ``text`` are needed, and further columns pass through whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,31 +16,49 @@ from flawtrail.storage import scratch_folder, scratch_scope, write_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality ranking rejects. A null text is judged as an empty one, and repeated rows all alike."""
+    """Drop what the quality ranking rejects; documents that tie at the cut-off stay.
+
+    A null text is judged as an empty one, a very long one as a whole, and repeated rows all alike.
+    """
     return quality.without_rejected(docs, quality.classify(docs, training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and one of repeated rows. Null and blank texts all stay."""
+    """Keep the smallest id of each group of near copies, and one of repeated rows.
+
+    A similarity of exactly 0.8 links, and very long texts are compared whole. Null and blank texts all stay.
+    """
     return JaccardJoin(docs, shingle_words=5, threshold=0.8).without_duplicates()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half a benchmark item or more, with their repeated rows. Null and empty texts stay."""
+    """Drop the documents that hold exactly half a benchmark item or more, with their repeated rows.
+
+    Very long texts are searched to their end. Null and empty texts stay.
+    """
     leaks = decontamination.find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"), containment=True)
     return decontamination.without_leaks(docs, leaks)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker, and adjust ``n_chars`` to match. Every row stays, and nulls stay null."""
+    """Replace credentials by a marker, and adjust any ``n_chars`` to match. Any ``source`` serves as the file's path.
+
+    A candidate goes if half the trees or more vote for it, however far into a text. Every row stays, and nulls too.
+    """
     forest, length = secrets.train_forest(starter_findings(spark)), F.coalesce(F.length("text"), F.lit(0))
-    uncounted = docs.withColumn("n_chars", F.col("n_chars") - length)
-    redacted = secrets.redact_secrets(uncounted, forest, path_column="source")
-    return redacted.withColumn("n_chars", F.col("n_chars") + length)
+
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.withColumn("n_chars", F.col("n_chars") + sign * length) if "n_chars" in rows.columns else rows
+
+    path_column = "source" if "source" in docs.columns else None
+    return counted(secrets.redact_secrets(counted(docs, -1), forest, path_column=path_column), 1)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, its ids as 32-bit integers and a digest of what they decode to. A null text has no tokens."""
+    """For every row, repeated ones too, its ids as 32-bit integers and a digest of what they decode to.
+
+    Null and empty texts have no tokens, and very long ones are encoded whole.
+    """
     return bpe.round_trip(docs, standard_vocabulary()).selectExpr(
         "doc_id", "length(packed_ids) DIV 4 AS n_tokens", "packed_ids", "sha2(text, 256) AS decoded_sha256"
     )
