@@ -55,3 +55,11 @@ def test_nulls_and_very_long_texts_stop_no_stage(spark, data_dir, stage):
 def test_an_empty_table_passes_through(spark, data_dir):
     corpus(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_a_whole_run_needs_only_ids_and_texts(spark, data_dir):
+    texts = [CLEAN[0], CLEAN[0], f"{CLEAN[2]} {ITEM}", f"{CLEAN[3]} password=3f9a1c07be52d8846a", *CLEAN[4:], *JUNK]
+    pq.write_table(pa.table({"doc_id": range(80), "text": texts}), f"{data_dir}/documents.parquet")
+    texts[3] = f"{CLEAN[3]} password=<SECRET>"
+    expected = [(number, hashlib.sha256(texts[number].encode()).hexdigest()) for number in (0, *range(3, 60))]
+    assert rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "decoded_sha256") == expected
