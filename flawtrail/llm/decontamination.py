@@ -2,80 +2,82 @@
 
 A document is read through windows as long as the items. The exact weighted similarity of their shingles, Jaccard or
 containment, decides; a shingle weighs as much as it has characters. A window can only pass that test if enough of its
-shingles occur in the benchmark at all, and only with an item of whose rarer shingles it holds one. All other windows
-and pairs are skipped, which changes no result.
+shingles occur in the benchmark at all, and all others are skipped, which changes no result.
 
-Each remaining window gets a 64-bit SimHash of its words (Charikar 2002). If a Hamming radius is asked for, multi-index
-hashing (Norouzi et al. 2012) pairs windows and items instead: fingerprints are cut into blocks, and if two differ in at
-most ``radius`` bits, one block differs in at most ``radius // blocks``.
+Each remaining window gets a 64-bit SimHash of its words (Charikar 2002), and multi-index hashing (Norouzi et al. 2012)
+pairs it with every item within a Hamming radius: fingerprints are cut into blocks, and if two differ in at most
+``radius`` bits, one block differs in at most ``radius // blocks``. That finds whole and lightly edited items. A partial
+quotation can lie at any distance, so a second look-up by rare shingles completes the search. It takes only the windows
+that could still equal or beat what the fingerprints have found.
 """
 
+from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flawtrail.functions.text import computed_once
 from flawtrail.llm.frames import KEY, keyed_texts, match_documents, store
-from flawtrail.operators.skew import broadcast_if_small, join_skewed
+from flawtrail.operators.skew import BROADCAST_ROWS, broadcast_if_small, join_skewed, split_by_keys
+from flawtrail.session import shuffle_tasks
 
 SHINGLE_WORDS = 3
 _BITS = 64
+_ROUNDING = 1e-9
+# A cell is a stretch of ``size`` words of a document, in which windows of that size start.
+_CELL = [*KEY, "size", "cell"]
+# The scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and ideographs.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{323AF}"
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]++|[\p{{L}}\p{{M}}\p{{N}}]"
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = 0.5,
-    radius: int | None = None,
+    radius: int = 14,
     blocks: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_text_column: str = "text",
     containment: bool = False,
+    complete: bool = True,
 ) -> DataFrame:
     """One row per document and item found in it: ``doc_id``, the key, ``item_id``, and its best window.
 
     The window is given by its first word ``start``, its ``similarity`` and its Hamming ``distance``; ties go to the
-    earliest. A window that would run past the end of a text stops there. Words are runs of letters and digits, in
-    lower case. Null texts, and texts and items with fewer words than a shingle, match nothing. Repeated rows of either
-    table count once, and null ids are returned as they are.
+    earliest. A window that would run past the end of a text stops there, and very long texts are searched whole.
+    Words are runs of letters and digits in lower case, or single characters in scripts without spaces. An item with
+    fewer words than a shingle is one shingle, and so is found wherever it stands. Null texts and items, and those
+    without any word, match nothing. Repeated rows of either table count once, and null ids are returned as they are.
 
     Similarity is the shared weight divided by that of the union, so a fragment in running text needs about two thirds
     of an item to reach 0.5. With ``containment`` it is divided by the item's weight, and words around it do not count.
 
-    Every window that reaches ``min_similarity`` counts, unless a ``radius`` also limits its distance. Similarity puts
-    no bound on that distance, so a radius loses matches, above all partial quotations.
+    Every window whose similarity is ``min_similarity`` or more counts. Without ``complete`` it must also lie within
+    the ``radius``, which loses matches, above all partial quotations.
     """
     if not (0 < min_similarity <= 1 and 2 <= blocks <= _BITS):
         raise ValueError("min_similarity must lie in (0, 1], and blocks between 2 and 64")
-    texts = keyed_texts(docs, id_column, text_column)
-    items = keyed_texts(benchmark, item_id_column, item_text_column)
-    items = items.select(F.col("doc_id").alias("item_id"), F.xxhash64(*KEY).alias("item"), _words("text")).distinct()
-    items = items.where(F.size("words") >= SHINGLE_WORDS)
-    items = store(items.select("*", F.size("words").alias("size"), _simhash("words"), _shingles("words")))
-
-    places = store(_possible_windows(texts, items, min_similarity))
-    suspects = texts.join(broadcast_if_small(store(places.select(KEY))), KEY, "left_semi")
-    windows = store(
-        suspects.join(places, KEY)
-        .select("doc_id", *KEY, "places", _words("text"))
-        .select("doc_id", *KEY, "words", F.inline_outer("places"))
-        .withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
-        .select("*", _simhash("words"))
-    )
-    if radius is None:
-        pairs = _sharing_a_rare_shingle(windows, items, min_similarity)
-    else:
-        pairs = _within_radius(windows, items, radius, blocks)
-    item_shingles = items.select("item", "item_id", F.col("shingles").alias("item_shingles"))
-    compared = pairs.join(item_shingles, "item").select("*", _shingles("words"))
-    shared = _weight(F.array_intersect("shingles", "item_shingles"))
-    similarity = shared / _weight(F.col("item_shingles") if containment else F.array_union("shingles", "item_shingles"))
-    best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start")).alias("earliness"), "start", "distance"))
-    leaks = compared.groupBy("doc_id", *KEY, "item_id").agg(best.alias("best"))
-    leaks = leaks.select("doc_id", *KEY, "item_id", "best.start", "best.similarity", "best.distance")
-    return leaks.where(F.col("similarity") >= min_similarity)
+    texts, items = keyed_texts(docs, id_column, text_column), _items(benchmark, item_id_column, item_text_column)
+    cells = store(_possible_cells(texts, items, min_similarity))
+    passages = store(_passages(texts, cells))
+    windows = store(_fingerprinted_windows(cells, passages))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return _scored(pairs, passages, items, containment).where(F.col("similarity") >= min_similarity)
+
+    found = store(verified(_within_radius(windows, items, radius, blocks)))
+    if complete:
+        bars = found.groupBy(*KEY, "item").agg(F.max("similarity").alias("bar"))
+        hopeful = _sharing_a_rare_shingle(cells, items, min_similarity).join(bars, [*KEY, "item"], "left")
+        pairs = windows.join(hopeful, _CELL).withColumn("distance", F.expr("bit_count(simhash ^ item_simhash)"))
+        found = found.union(verified(pairs.where(f"distance > {radius} AND bound + {_ROUNDING} >= coalesce(bar, 0)")))
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"), "start", "distance"))
+    leaks = found.groupBy("doc_id", *KEY, "item_id").agg(best.alias("best"))
+    return leaks.select("doc_id", *KEY, "item_id", "best.start", "best.similarity", "best.distance")
 
 
 def contamination_report(
@@ -97,82 +99,127 @@ def without_leaks(docs: DataFrame, leaks: DataFrame, id_column: str = "doc_id",
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0).alias("words")
-
-
-def _shingle_at(words: str, place: Column) -> Column:
-    return F.concat_ws(" ", *(F.get(words, place + shift) for shift in range(SHINGLE_WORDS)))
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0).alias("words")
 
 
-def _shingles(words: str) -> Column:
-    places = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
-    return F.array_distinct(F.transform(places, lambda place: _shingle_at(words, place))).alias("shingles")
+def _shingles() -> Column:
+    """The distinct shingles of ``words``, which are as long as those of an item of ``size`` words."""
+    width = F.least("size", F.lit(SHINGLE_WORDS))
+    places = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
+    return F.array_distinct(F.transform(places, lambda place: F.array_join(F.slice("words", place, width), " ")))
 
 
 def _weight(shingles: Column) -> Column:
     return F.length(F.array_join(shingles, ""))
 
 
-def _simhash(words: str) -> Column:
+def _window_words() -> Column:
+    return F.expr("slice(words, start - cell * size + 1, size)")
+
+
+def _simhashes(rows: DataFrame, keys: list[str], words: Column) -> DataFrame:
     """Each bit is the majority of that bit in the hashes of the words, in which a word has a vote per character."""
-    votes = f"transform({words}, word -> struct(xxhash64(word) AS hash, bigint(length(word)) AS weight))"
-    balance = "aggregate(votes, 0L, (sum, vote) -> sum + if(getbit(vote.hash, bit) = 1, vote.weight, -vote.weight))"
-    bits = f"aggregate(sequence(0, {_BITS - 1}), 0L, (bits, bit) -> bits | shiftleft(bigint({balance} > 0), bit))"
-    return F.expr(f"transform(array({votes}), votes -> {bits})[0] AS simhash")
+    votes = rows.select(*keys, F.explode(words).alias("word")).selectExpr("*", "xxhash64(word) hash", "length(word) n")
+    ayes = [F.expr(f"sum((shiftright(hash, {bit}) & 1) * n) AS ayes_{bit}") for bit in range(_BITS)]
+    bits = (F.expr(f"shiftleft(bigint(2 * ayes_{bit} > turnout), {bit})") for bit in range(_BITS))
+    counted = votes.groupBy(*keys).agg(F.sum("n").alias("turnout"), *ayes)
+    return counted.select(*keys, reduce(lambda left, right: left.bitwiseOR(right), bits).alias("simhash"))
+
+
+def _items(benchmark: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """A stored row for each ``item`` that has words, with its ``item_id``, ``size``, ``shingles`` and ``simhash``."""
+    items = keyed_texts(benchmark, id_column, text_column)
+    items = items.select(F.col("doc_id").alias("item_id"), F.xxhash64(*KEY).alias("item"), _words("text")).distinct()
+    items = items.withColumn("size", F.size("words")).where("size > 0").withColumn("shingles", _shingles())
+    return store(items.join(_simhashes(items, ["item"], F.col("words")), "item").drop("words"))
+
+
+def _item_shingles(items: DataFrame) -> DataFrame:
+    """The ``hash`` of each item's shingles, with the ``share`` of its weight that each has."""
+    shingles = items.select("*", _weight(F.col("shingles")).alias("total"), F.explode("shingles").alias("shingle"))
+    return shingles.selectExpr("item", "size", "simhash", "xxhash64(shingle) hash", "length(shingle) / total share")
 
 
-def _possible_windows(texts: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
-    """For each document, the ``places`` (``size``, ``start``) of the windows that could pass the exact test.
+def _possible_cells(texts: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
+    """The cells with ``windows`` (``start``, ``bound``) that could pass the exact test, and the ``hashes`` in reach.
 
-    Similarity is at most the share of an item's weight that a window holds. Here each shingle counts with the largest
-    share that it has in any item of the window's size. A window that starts in one cell of ``size`` words ends in the
-    next, so shares are added up per pair of cells first, and no group is longer than two items.
+    Similarity is at most the share of an item's weight that a window holds. In its bound, each shingle counts with the
+    largest share that it has in any item of the window's size. A window that starts in one cell ends in the next, so
+    shares are added up per pair of cells first, and no group is longer than two items.
     """
-    shares = items.select("size", _weight(F.col("shingles")).alias("total"), F.explode("shingles").alias("shingle"))
-    shares = shares.groupBy(F.xxhash64("shingle").alias("hash"), "size")
-    shares = store(shares.agg(F.max(F.length("shingle") / F.col("total")).alias("share")))
-    enough = min_similarity - 1e-9
-    is_inside = f"hit.place - start BETWEEN 0 AND size - {SHINGLE_WORDS}"
-    held = f"aggregate(hits, 0D, (sum, hit) -> sum + if({is_inside}, hit.share, 0))"
-    return (
+    shares = store(_item_shingles(items).groupBy("hash", "size").agg(F.max("share").alias("share")))
+    count, widths = shares.select(F.count("*"), F.collect_set(F.least("size", F.lit(SHINGLE_WORDS)))).first()
+    words = [F.get("words", F.col("place") + shift) for shift in range(SHINGLE_WORDS)]
+    hashes = F.array(*(F.xxhash64(F.concat_ws(" ", *words[:width])) for width in widths or [SHINGLE_WORDS]))
+    shingles = (
         texts.select(*KEY, _words("text"))
         .select(*KEY, "words", F.posexplode_outer("words").alias("place", "word"))
-        .select(*KEY, "place", F.xxhash64(_shingle_at("words", F.col("place"))).alias("hash"))
-        .join(broadcast_if_small(shares), "hash")
-        .withColumn("cell", F.expr("explode(sequence(greatest(int(place DIV size) - 1, 0), int(place DIV size)))"))
-        .groupBy(*KEY, "size", "cell")
-        .agg(F.sum("share").alias("total"), F.collect_set(F.struct("place", "share")).alias("hits"))
+        .select(*KEY, "place", F.explode_outer(hashes).alias("hash"))
+    )
+    if count <= BROADCAST_ROWS:
+        hits = shingles.join(F.broadcast(shares), "hash")
+    else:
+        hits = join_skewed(split_by_keys(shingles, shares.select("hash"))[0], shares, ["hash"])
+    enough = min_similarity - _ROUNDING
+    is_inside = f"hit.place - start BETWEEN 0 AND greatest(size - {SHINGLE_WORDS}, 0)"
+    bound = f"aggregate(hits, 0D, (sum, hit) -> sum + if({is_inside}, hit.share, 0))"
+    windows = f"transform(sequence(cell * size, cell * size + size - 1), start -> struct(start start, {bound} bound))"
+    return (
+        hits.withColumn("cell", F.expr("explode(sequence(greatest(int(place DIV size) - 1, 0), int(place DIV size)))"))
+        .groupBy(*_CELL)
+        .agg(F.sum("share").alias("total"), F.collect_set(F.struct("place", "share", "hash")).alias("hits"))
         .where(F.col("total") >= enough)
-        .withColumn("start", F.expr("explode(sequence(cell * size, cell * size + size - 1))"))
-        .where(F.expr(held) >= enough)
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("size", "start")).alias("places"))
+        .withColumn("windows", computed_once(F.filter(F.expr(windows), lambda window: window.bound >= enough)))
+        .where("size(windows) > 0")
+        .select(*_CELL, "windows", F.col("hits.hash").alias("hashes"))
+    )
+
+
+def _passages(texts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each cell with its ``doc_id`` and the ``words`` that its windows cover. A text is split into words once."""
+    wanted = store(cells.groupBy(*KEY).agg(F.collect_list(F.struct("size", "cell")).alias("cells")))
+    return (
+        texts.join(broadcast_if_small(wanted.select(KEY)), KEY, "left_semi")
+        .join(wanted, KEY)
+        .select("doc_id", *KEY, "cells", _words("text"))
+        .select("doc_id", *KEY, "words", F.inline_outer("cells"))
+        .withColumn("words", F.expr("slice(words, cell * size + 1, 2 * size - 1)"))
     )
 
 
-def _sharing_a_rare_shingle(windows: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
-    """Each window with the ``item`` and ``distance`` of every item of its size that it could be similar to, once.
+def _fingerprinted_windows(cells: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each window's cell, ``start``, ``bound`` and ``simhash``. The cells of one document go to many tasks."""
+    spread = passages.repartition(shuffle_tasks(cells.sparkSession), *_CELL).dropDuplicates(_CELL)
+    windows = spread.join(cells.drop("hashes"), _CELL).select(*_CELL, "words", F.inline("windows"))
+    return _simhashes(windows, [*_CELL, "start", "bound"], _window_words())
+
+
+def _scored(pairs: DataFrame, passages: DataFrame, items: DataFrame, containment: bool) -> DataFrame:
+    """Pairs of a window and an ``item``, with their exact ``similarity``."""
+    wanted = items.select("item", "item_id", F.col("shingles").alias("item_shingles"))
+    compared = join_skewed(pairs.select(*_CELL, "start", "item", "distance").join(passages, _CELL), wanted, ["item"])
+    compared = compared.withColumn("words", _window_words()).withColumn("shingles", _shingles())
+    shared = _weight(F.array_intersect("shingles", "item_shingles"))
+    whole = _weight(F.col("item_shingles") if containment else F.array_union("shingles", "item_shingles"))
+    similarity = computed_once(shared / whole).alias("similarity")
+    return compared.select("doc_id", *KEY, "item", "item_id", "start", "distance", similarity)
+
+
+def _sharing_a_rare_shingle(cells: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
+    """Each cell with the ``item`` and ``item_simhash`` of every item that its windows could be similar to, once.
 
     An item is not indexed by its commonest shingles as long as they weigh less than ``min_similarity`` of it, because a
     similar window must hold one more. So a phrase that many items share does not pair a window with all of them.
     """
-    hashed = F.xxhash64("size", "shingle").alias("hash")
-    shingles = items.select("*", _weight(F.col("shingles")).alias("total"), F.explode("shingles").alias("shingle"))
-    shingles = shingles.select("item", "simhash", "total", hashed, F.length("shingle").alias("weight"))
-    commonest_first = Window.partitionBy("item").orderBy(F.desc("count"), "hash")
+    shingles, commonest_first = _item_shingles(items), Window.partitionBy("item").orderBy(F.desc("count"), "hash")
     index = store(
-        join_skewed(shingles, shingles.groupBy("hash").count(), ["hash"])
-        .withColumn("share", F.sum("weight").over(commonest_first) / F.col("total"))
-        .where(F.col("share") >= min_similarity)
-        .select("hash", "item", F.col("simhash").alias("item_simhash"))
-    )
-    return (
-        windows.select("*", F.explode(_shingles("words")).alias("shingle"))
-        .select("*", hashed)
-        .join(broadcast_if_small(index), "hash")
-        .select(*windows.columns, "item", F.expr("bit_count(simhash ^ item_simhash) AS distance"))
-        .distinct()
+        join_skewed(shingles, shingles.groupBy("size", "hash").count(), ["size", "hash"])
+        .withColumn("share", F.sum("share").over(commonest_first))
+        .where(F.col("share") >= min_similarity - _ROUNDING)
+        .select("size", "hash", "item", F.col("simhash").alias("item_simhash"))
     )
+    held = cells.select(*_CELL, F.explode("hashes").alias("hash"))
+    return join_skewed(held, broadcast_if_small(index), ["size", "hash"]).drop("hash").distinct()
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from corpus_pipeline import drop_contaminated
+from flawtrail.llm import decontamination
 from flawtrail.llm.decontamination import contamination_report, find_leaks, without_leaks
 from flawtrail.llm.queries import benchmark_contamination
 from tests.compare import rows_of
@@ -25,9 +26,10 @@ def simhash(words: list[str]) -> np.ndarray:
     return np.array([len(word) for word in words]) @ (2 * bits - 1) > 0
 
 
-def similarity(left: list[str], right: list[str]) -> float:
-    ours, theirs = ({" ".join(words[at : at + 3]) for at in range(len(words) - 2)} for words in (left, right))
-    return sum(map(len, ours & theirs)) / sum(map(len, ours | theirs))
+def similarity(window: list[str], item: list[str], containment: bool = False) -> float:
+    width = min(len(item), 3)
+    ours, theirs = ({" ".join(own[at : at + width]) for at in range(len(own) - width + 1)} for own in (window, item))
+    return sum(map(len, ours & theirs)) / sum(map(len, theirs if containment else ours | theirs))
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(14, 5), (5, 6)])
@@ -49,14 +51,18 @@ def test_all_windows_within_the_radius_and_the_similarity_are_found(spark, radiu
     docs = documents(spark, [*enumerate(map(" ".join, texts))])
     listed = items(spark, [*enumerate(map(" ".join, benchmark))])
     assert any(distance for *_, distance in expected) and len(expected) < len(texts)
-    assert rows_of(find_leaks(docs, listed, radius=radius, blocks=blocks).drop("doc", "version")) == expected
+    leaks = find_leaks(docs, listed, radius=radius, blocks=blocks, complete=False)
+    assert rows_of(leaks.drop("doc", "version")) == expected
 
 
-@pytest.mark.parametrize("min_similarity", [0.3, 0.5])
-def test_no_similar_window_is_lost_to_its_fingerprint(spark, min_similarity):
+@pytest.mark.parametrize(("min_similarity", "containment"), [(0.3, False), (0.5, False), (0.5, True)])
+def test_no_similar_window_is_lost_to_its_fingerprint(spark, monkeypatch, min_similarity, containment):
+    if min_similarity < 0.5:
+        monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)
     random = Random(5)
     opening = prose(random, 14)
-    benchmark = [prose(random, length) for length in (3, 10, 25, 46)] + [opening + prose(random, 6) for _ in range(3)]
+    benchmark = [prose(random, length) for length in (1, 2, 3, 10, 25, 46)]
+    benchmark += [opening + prose(random, 6) for _ in range(3)]
     texts = [
         prose(random, random.randrange(20)) + item[: len(item) * percent // 100] + prose(random, after)
         for item in benchmark
@@ -67,13 +73,23 @@ def test_no_similar_window_is_lost_to_its_fingerprint(spark, min_similarity):
     for doc_id, words in enumerate(texts):
         for item_id, item in enumerate(benchmark):
             windows = [words[start : start + len(item)] for start in range(len(words))]
-            score, earliness, own = max((similarity(own, item), -start, own) for start, own in enumerate(windows))
+            scored = ((similarity(own, item, containment), -start, own) for start, own in enumerate(windows))
+            score, earliness, own = max(scored, default=(0, 0, []))
             if score >= min_similarity:
                 expected.append((doc_id, item_id, -earliness, score, int((simhash(own) != simhash(item)).sum())))
     docs = documents(spark, [*enumerate(map(" ".join, texts))])
     listed = items(spark, [*enumerate(map(" ".join, benchmark))])
     assert any(distance > 14 for *_, distance in expected)
-    assert rows_of(find_leaks(docs, listed, min_similarity).drop("doc", "version")) == expected
+    assert rows_of(find_leaks(docs, listed, min_similarity, containment=containment).drop("doc", "version")) == expected
+
+
+def test_short_items_and_scripts_without_spaces_are_found_alone_and_in_running_text(spark):
+    benchmark = ["Zugzwang", "Blue whales?", "小明有三个苹果又买了五个一共有几个", "ประเทศไทยมีกี่จังหวัด"]
+    running = ["It is zugzwang now.", "On blue whales and krill", f"题目是{benchmark[2]}请回答", f"ถามว่า{benchmark[3]}ครับ"]
+    clean = ["Zugzwangs", "Blue and grey whales", "小明今天没有去学校", "ประชุมวันนี้"]
+    docs = documents(spark, [*enumerate(benchmark + running + clean)])
+    leaks = find_leaks(docs, items(spark, [*enumerate(benchmark)]), containment=True)
+    assert rows_of(leaks, "doc_id", "item_id", "similarity") == [(number, number % 4, 1.0) for number in range(8)]
 
 
 def test_half_of_an_item_is_found_whatever_surrounds_it(spark, tmp_path):
@@ -102,7 +118,7 @@ def test_odd_rows_are_reported_and_clean_ones_kept_without_python(spark):
     leaked.append((21, " ".join([*prose(random, 200_000), item])))
     clean = [*enumerate(ODD_TEXTS), (20, " ".join(prose(random, 500))), (None, "other")]
     docs = documents(spark, [*leaked, leaked[1], *clean])
-    leaks = find_leaks(docs, items(spark, [(None, item), (None, item), (1, None), (2, ""), (3, "one")]))
+    leaks = find_leaks(docs, items(spark, [(None, item), (None, item), (1, None), (2, ""), (3, "?!")]))
     assert not re.search("Python|Arrow|Pandas", leaks._jdf.queryExecution().executedPlan().toString())
     report = contamination_report(docs, leaks)
     assert rows_of(report.where("contaminated")) == [(doc_id, True, 1, 1.0) for doc_id in (None, 20, 20, 21)]
