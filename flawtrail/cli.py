@@ -22,7 +22,6 @@ from flawtrail.jobs import (
     scheduled,
     shards,
     sightings,
-    tagging,
 )
 from flawtrail.operators import catalogs, history, mining
 from flawtrail.operators.journal import COUNTS
@@ -134,18 +133,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def update(spark: SparkSession, args: Arguments) -> None:
     """Mine unprocessed commits and merge them into the history."""
-    if not args.ingested:
-        scheduled.update_from_tables(spark, args.data, args.output, TagPolicy(args.tags))
-        return
-    sightings.update(
-        read_table(spark, args.data, "repos"),
-        _commits(spark, args),
-        args.output,
-        stored=read_optional_table(spark, args.data, "stored_sightings"),
-        ledger=read_optional_table(spark, args.data, "scan_ledger"),
-        git_refs=read_optional_table(spark, args.data, "git_refs"),
-        policy=TagPolicy(args.tags),
-    )
+    scheduled.update_from_tables(spark, args.data, args.output, TagPolicy(args.tags), args.ingested)
 
 
 def deliveries(spark: SparkSession, args: Arguments) -> None:
@@ -184,15 +172,7 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def tag(spark: SparkSession, args: Arguments) -> None:
     """Tag the first commit that mentions each unknown ID, and list the new IDs."""
-    if not args.ingested:
-        scheduled.tag_from_tables(spark, args.data, args.output)
-        return
-    tagging.tag_new_references(
-        _commits(spark, args),
-        args.output,
-        ledger=read_optional_table(spark, args.data, "scan_ledger"),
-        git_refs=read_optional_table(spark, args.data, "git_refs"),
-    )
+    scheduled.tag_from_tables(spark, args.data, args.output, args.ingested)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
@@ -211,12 +191,13 @@ def rollup(spark: SparkSession, args: Arguments) -> None:
 
 def mine_logs(spark: SparkSession, args: Arguments) -> None:
     """Mine patch logs."""
-    patch_logs.mine_patch_logs(read_table(spark, args.data, "patch_logs"), args.output)
+    patch_logs.mine_patch_logs(read_table(spark, args.data, "patch_logs"), args.output, args.arrays)
 
 
 def report_modules(spark: SparkSession, args: Arguments) -> None:
     """Export the references of exploit modules, and report their CVEs."""
-    modules.report_recent_cves(read_table(spark, args.data, "module_catalogs"), args.output, args.days, args.as_of)
+    snapshots = read_table(spark, args.data, "module_catalogs")
+    modules.report_recent_cves(snapshots, args.output, args.days, args.as_of, args.arrays)
 
 
 def digest(spark: SparkSession, args: Arguments) -> None:
@@ -316,13 +297,15 @@ def _parser() -> argparse.ArgumentParser:
     options = command("rollup", rollup, ["output"]).add_mutually_exclusive_group(required=True)
     options.add_argument("--data", help="roll up the stored sightings of this data folder")
     options.add_argument("--history", help="roll up what the mining runs published in this folder")
-    command("patch-logs", mine_logs)
+    arrays = {"action": "store_true", "help": "export plainly named JSON arrays and CSV files instead of JSON Lines"}
+    command("patch-logs", mine_logs).add_argument("--arrays", **arrays)
     for name, action, days in (("modules", report_modules, catalogs.ALL_TIME), ("digest", digest, catalogs.THIS_WEEK)):
         options = command(name, action)
         periods = f"{catalogs.TODAY} for today, {catalogs.THIS_WEEK} for this week, {catalogs.ALL_TIME} for all"
         options.add_argument("--days", type=int, default=days, help=f"look back this far: {periods}")
         today = datetime.now(UTC).date()
         options.add_argument("--as-of", type=date.fromisoformat, default=today, help="from this day instead of today")
+    commands.choices["modules"].add_argument("--arrays", **arrays)
     command("shard", shard)
     command("train", train).add_argument("model", choices=[models.SILENT_FIX, models.EXPLOIT])
 

@@ -8,15 +8,14 @@ file, and publishing again touches nothing else in the output folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawtrail.operators.history import export_order
 from flawtrail.operators.skew import join_skewed, number_within
-from flawtrail.sinks.exports import writing_tasks
 from flawtrail.sinks.output_folder import REPLACEMENT, OutputFolder
-from flawtrail.sinks.plain_files import write_arrays_and_csv
+from flawtrail.sinks.plain_files import ROWS_PER_ARRAY, write_arrays_and_csv
 from flawtrail.sources.history_files import READING_ORDER, records_at, refuse_damaged
 from flawtrail.sources.schemas import SIGHTINGS
 from flawtrail.storage import materialize_if_any, scratch_scope
 
-ROWS_PER_ARRAY = 200_000
 FIELDS = [name for name in SIGHTINGS.names if name != "repo_id"]
 _NAME = "history_arrays"
 
@@ -40,9 +39,10 @@ def publish_arrays(
     with scratch_scope(spark):
         sources = materialize_if_any(_changed_sources(repos, history, array_folders(spark, output_dir), rows_per_array))
         if sources is not None:
+            rows = join_skewed(history.select(*SIGHTINGS.names), sources, ["repo_id"])
+            name = F.concat("piece", F.lit("/"), F.translate("outfile_basename", "/", "_"))
             with OutputFolder(spark, output_dir).new_run() as run:
-                files = _write(history, sources, run.path(_NAME + REPLACEMENT), rows_per_array)
-                run.write_table("published_arrays", files)
+                write_arrays_and_csv(rows, run.path(_NAME + REPLACEMENT), export_order(), name, FIELDS, rows_per_array)
                 run.list_pieces(_NAME, [_NAME + REPLACEMENT], sources)
     return array_folders(spark, output_dir)
 
@@ -57,23 +57,15 @@ def read_arrays(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _changed_sources(repos: DataFrame, history: DataFrame, published: DataFrame, rows_per_array: int) -> DataFrame:
-    """The sources whose files would differ from the published ones, with their ``size``, ``piece`` and ``version``."""
+    """The sources whose files would differ from the published ones, with their ``piece`` and new ``version``."""
     row_hash = F.xxhash64(F.to_json(F.struct(*FIELDS), {"timeZone": "UTC"})).cast("decimal(28, 0)")
-    contents = history.groupBy("repo_id").agg(F.sum(row_hash).alias("checksum"), F.count("*").alias("size"))
-    version = F.when(F.isnotnull("size"), F.xxhash64("checksum", "outfile_basename", F.lit(rows_per_array)))
+    contents = history.groupBy("repo_id").agg(F.sum(row_hash).alias("checksum"))
+    version = F.when(F.isnotnull("checksum"), F.xxhash64("checksum", "outfile_basename", F.lit(rows_per_array)))
     return (
         repos.select("repo_id", "outfile_basename")
         .join(contents, "repo_id", "left")
         .join(published.selectExpr("repo_id", "version AS published"), "repo_id", "left")
         .withColumns({"version": version, "piece": F.format_string("repo_id=%d", "repo_id")})
         .where("version IS DISTINCT FROM published")
+        .select("repo_id", "outfile_basename", "piece", "version")
     )
-
-
-def _write(history: DataFrame, sources: DataFrame, folder: str, rows_per_array: int) -> DataFrame:
-    rows = join_skewed(history.select(*SIGHTINGS.names), sources, ["repo_id"])
-    order = ["is_undated", "author_date", "reference", "hash", "fpath"]
-    numbered = number_within(rows.withColumn("is_undated", F.isnull("author_date")), ["repo_id"], order, "place")
-    part = F.expr(f"if(size > {rows_per_array}, format_string('.part-%06d', place DIV {rows_per_array} + 1), '')")
-    stem = F.concat("piece", F.lit("/"), F.translate("outfile_basename", "/", "_"), part)
-    return write_arrays_and_csv(numbered, folder, stem, F.col("place"), FIELDS, writing_tasks(numbered))

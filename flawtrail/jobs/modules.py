@@ -10,33 +10,36 @@ from flawtrail.operators import catalogs as ops
 from flawtrail.operators.digest import cve_digest
 from flawtrail.sinks.exports import write_csv, write_json, write_text
 from flawtrail.sinks.output_folder import OutputFolder, Run
+from flawtrail.sinks.plain_files import write_arrays_and_csv
 
 
-def _export(run: Run, catalogs: DataFrame) -> DataFrame:
+def _export(run: Run, catalogs: DataFrame, arrays: bool) -> DataFrame:
     rows = run.write_table("mentions_and_problems", ops.mentions_and_problems(catalogs))
     mentions = rows.where("problem IS NULL").select("catalog_id", "fetched_at", *ops.MENTION_FIELDS)
     problems = rows.where("problem IS NOT NULL").select(*ops.PROBLEM_FIELDS)
     order, catalog = [F.asc_nulls_last("mod_time"), "reference", "path"], F.col("catalog_id").cast("string")
+    write = write_arrays_and_csv if arrays else write_json
     side_by_side(
         run.spark,
-        lambda: write_json(mentions, run.path("module_json"), order, catalog, ops.MENTION_FIELDS),
+        lambda: write(mentions, run.path("module_json"), order, catalog, ops.MENTION_FIELDS),
         lambda: run.write_table("catalog_problems", problems),
         lambda: run.write_table("problem_counts", ops.problem_counts(problems)),
     )
     return mentions
 
 
-def export_module_mentions(catalogs: DataFrame, output_dir: str) -> DataFrame:
+def export_module_mentions(catalogs: DataFrame, output_dir: str, arrays: bool = False) -> DataFrame:
     """Export one row per module and reference, as ``module_json`` per catalog by ``mod_time``; return the rows.
 
     Unreadable catalogs and incomplete records are listed in ``catalog_problems`` and summed in ``problem_counts``.
+    With ``arrays``, a catalog's export is the array ``<catalog_id>.json`` and a CSV file, and not JSON Lines.
     """
     with OutputFolder(catalogs.sparkSession, output_dir).new_run() as run:
-        return _export(run, catalogs).drop("fetched_at")
+        return _export(run, catalogs, arrays).drop("fetched_at")
 
 
 def report_recent_cves(
-    catalogs: DataFrame, output_dir: str, days: int = ops.THIS_WEEK, as_of: date | None = None
+    catalogs: DataFrame, output_dir: str, days: int = ops.THIS_WEEK, as_of: date | None = None, arrays: bool = False
 ) -> DataFrame:
     """Write the full export, then the text ``cve_report`` of each catalog; return the report's fields and values.
 
@@ -44,7 +47,7 @@ def report_recent_cves(
     this week, and 0 or less for all.
     """
     with OutputFolder(catalogs.sparkSession, output_dir).new_run() as run:
-        records = run.write_table("cve_records", ops.report_records(_export(run, catalogs), days, as_of))
+        records = run.write_table("cve_records", ops.report_records(_export(run, catalogs, arrays), days, as_of))
         catalog = F.col("catalog_id").cast("string")
         write_text(records, run.path("cve_report"), ops.report_paragraph(), ["record_no"], catalog)
     return ops.report_lines(records)

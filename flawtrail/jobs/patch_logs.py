@@ -7,13 +7,15 @@ from flawtrail.jobs.steps import side_by_side
 from flawtrail.operators.patch_log import sightings_and_rejects
 from flawtrail.sinks.exports import write_json
 from flawtrail.sinks.output_folder import OutputFolder
+from flawtrail.sinks.plain_files import write_arrays_and_csv
 
 
-def mine_patch_logs(pages: DataFrame, output_dir: str) -> DataFrame:
+def mine_patch_logs(pages: DataFrame, output_dir: str, arrays: bool = False) -> DataFrame:
     """Mine pages of patch logs, from the table or from ``read_patch_dumps``, and return the sightings.
 
     Writes them as the table ``log_sightings`` and as JSON named ``parsed-<origin>`` under ``log_json``. Pieces
     that cannot be mined do not stop the job; they go to ``rejected_pieces`` with their reason and text.
+    With ``arrays``, the JSON is the array ``parsed-<origin>.json`` with a CSV file beside it, and not JSON Lines.
     """
     sightings, rejects = sightings_and_rejects(pages)
     with OutputFolder(pages.sparkSession, output_dir).new_run() as run:
@@ -22,5 +24,6 @@ def mine_patch_logs(pages: DataFrame, output_dir: str) -> DataFrame:
             lambda: run.write_table("log_sightings", sightings),
             lambda: run.write_table("rejected_pieces", rejects),
         )
-        write_json(found, run.path("log_json"), ["commit_hash", "vul_id"], F.concat(F.lit("parsed-"), "origin"))
+        write = write_arrays_and_csv if arrays else write_json
+        write(found, run.path("log_json"), ["commit_hash", "vul_id"], F.concat(F.lit("parsed-"), "origin"))
     return found

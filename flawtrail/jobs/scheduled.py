@@ -3,7 +3,7 @@
 They keep receipts for their input files, so a call with nothing new opens no commit, ledger, history or tag file.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,15 +68,23 @@ def run_deliveries(
 
 
 def update_from_tables(
-    spark: SparkSession, data_dir: str, output_dir: str, policy: TagPolicy = TagPolicy.LATEST_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    policy: TagPolicy = TagPolicy.LATEST_BATCH,
+    commits_dir: str | None = None,
 ) -> DataFrame:
-    """``sightings.update`` over the files of a data folder that no run has read yet. Returns the whole history."""
+    """``sightings.update`` over the files of a data folder that no run has read yet. Returns the whole history.
+
+    The commits may come from another folder, such as the one that ``ingest`` loads them into.
+    """
     folder, repos = OutputFolder(spark, output_dir), read_table(spark, data_dir, "repos")
-    inbox, all_commits = Inbox(folder, Ledger.UPDATE.value), read_table(spark, data_dir, "commits")
-    names = "commits", "stored_sightings", "scan_ledger", "git_refs"
+    homes = {"commits": commits_dir or data_dir}
+    homes |= dict.fromkeys(("stored_sightings", "scan_ledger", "git_refs"), data_dir)
+    inbox, all_commits = Inbox(folder, Ledger.UPDATE.value), read_table(spark, homes["commits"], "commits")
     with storage.scratch_scope(spark):
-        if (files := inbox.unread(_table_files(spark, data_dir, names), repos)) is not None:
-            commits, stored, ledger, git_refs = _read_each(files, data_dir, names)
+        if (files := inbox.unread(_table_files(spark, homes), repos)) is not None:
+            commits, stored, ledger, git_refs = _read_each(files, homes)
             waiting = None if commits is None else _waiting_sources(commits, repos)
             commits = all_commits.limit(0) if commits is None else commits
             inherited = {"stored": stored, "ledger": ledger, "git_refs": git_refs}
@@ -89,14 +97,15 @@ def update_from_tables(
     return HistoryStore(folder).read()
 
 
-def tag_from_tables(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+def tag_from_tables(spark: SparkSession, data_dir: str, state_dir: str, commits_dir: str | None = None) -> DataFrame:
     """``tagging.tag_new_references`` over the files of a data folder that it has not read yet. Returns the new tags."""
-    folder, no_commits = OutputFolder(spark, state_dir), read_table(spark, data_dir, "commits").limit(0)
-    inbox, names = Inbox(folder, Ledger.TAG.value), ("commits", "scan_ledger", "git_refs")
+    homes = {"commits": commits_dir or data_dir, "scan_ledger": data_dir, "git_refs": data_dir}
+    folder, no_commits = OutputFolder(spark, state_dir), read_table(spark, homes["commits"], "commits").limit(0)
+    inbox = Inbox(folder, Ledger.TAG.value)
     with storage.scratch_scope(spark), folder.new_run() as run:
-        if (files := inbox.unread(_table_files(spark, data_dir, names))) is None:
+        if (files := inbox.unread(_table_files(spark, homes))) is None:
             return tagging.tag_batch(run, no_commits)
-        commits, ledger, git_refs = _read_each(files, data_dir, names)
+        commits, ledger, git_refs = _read_each(files, homes)
         new_tags, _ = side_by_side(
             spark,
             lambda: tagging.tag_batch(run, no_commits if commits is None else commits, ledger, git_refs),
@@ -116,17 +125,18 @@ def _unread_deliveries(inbox: Inbox, deliveries_dir: str, repos: DataFrame) -> I
         yield from ((number, files.where(F.col("delivery") == number)) for number in sorted(examples))
 
 
-def _table_files(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
-    located = {name: paths for name in names if (paths := table_paths(spark, data_dir, name))}
+def _table_files(spark: SparkSession, homes: Mapping[str, str]) -> DataFrame:
+    """The files of some tables, each given with its data folder."""
+    located = {name: paths for name, home in homes.items() if (paths := table_paths(spark, home, name))}
     return reduce(DataFrame.union, (list_files(spark, located[own]).withColumn("table", F.lit(own)) for own in located))
 
 
-def _read_each(files: DataFrame, data_dir: str, names: Sequence[str]) -> list[DataFrame | None]:
+def _read_each(files: DataFrame, homes: Mapping[str, str]) -> list[DataFrame | None]:
     """The listed files of each table; None if it has none. Only paths are collected, as Spark does for any scan."""
-    paths = {name: [] for name in names}
+    spark, paths = files.sparkSession, {name: [] for name in homes}
     for name, path in files.select("table", "path").collect():
         paths[name].append(path)
-    return [read_table_files(files.sparkSession, data_dir, name, own) if own else None for name, own in paths.items()]
+    return [read_table_files(spark, homes[name], name, own) if own else None for name, own in paths.items()]
 
 
 def _waiting_sources(commits: DataFrame, repos: DataFrame) -> DataFrame:

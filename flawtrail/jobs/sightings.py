@@ -70,8 +70,7 @@ def renew_exports(run: Run, repos: DataFrame) -> None:
 
 
 def _export(run: Run, table: DataFrame, repos: DataFrame, suffix: str = "") -> None:
-    named, name = history.with_basename(table, repos), F.col("outfile_basename")
-    order = [F.asc_nulls_last("author_date"), "reference", "hash", "fpath"]
+    named, name, order = history.with_basename(table, repos), F.col("outfile_basename"), history.export_order()
     sizes = repos.join(HistoryStore(run.so_far).sizes(), "repo_id")
     pieces = sizes.groupBy(F.concat(F.lit("name="), folder_name(name)).alias("piece"))
     pieces = pieces.agg(F.expr("if(sum(stored_rows) > 0, max(changed_in), NULL) AS version"))

@@ -21,6 +21,11 @@ SIGHTING_IDENTITY = ["hash", *(name for name in SIGHTINGS.names if name not in (
 _IS_OWN_FILE = "startswith(file_name, outfile_basename) AND endswith(file_name, '.json')"
 
 
+def export_order() -> list[Column | str]:
+    """The order of a source's exported sightings."""
+    return [F.asc_nulls_last("author_date"), "reference", "hash", "fpath"]
+
+
 def with_parsed_dates(records: DataFrame) -> DataFrame:
     """Turn every text column named ``*_date`` into instants; unreadable text becomes null."""
     dates = [name for name, data_type in records.dtypes if name.endswith("_date") and data_type == "string"]

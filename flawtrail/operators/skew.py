@@ -127,7 +127,7 @@ def with_running(
     return scanned.where("_is_row").drop("_bucket", "_is_row")
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number all rows 0, 1, 2, ... along a total order, and return them with their count.
 
     Ranges of the order are sorted and numbered in parallel, then stored so that the numbers cannot change.
@@ -142,7 +142,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     return stored.withColumn(name, start + F.col(name) % (1 << _PARTITION_SHIFT)), starts[-1]
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group 0, 1, 2, ... along a total order, however large the group."""
     numbered, _ = number_rows(rows, [*keys, *order], name)
     starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))

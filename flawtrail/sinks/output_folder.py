@@ -9,7 +9,7 @@ which also suits object stores. One job at a time may write to a folder; a run t
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,8 +153,7 @@ class OutputFolder:
 
     def piece_paths(self) -> list[str]:
         """The paths of the pieces in force in all indexes."""
-        indexes = [name.removesuffix(PIECE_INDEX) for name in self.manifest().outputs if name.endswith(PIECE_INDEX)]
-        return [path for index in indexes for (path,) in self.pieces(index).select("path").toLocalIterator()]
+        return [path for index in self._indexes() for (path,) in self.pieces(index).select("path").toLocalIterator()]
 
     def current(self, name: str) -> str | None:
         """The path of the newest whole copy of an output; None if no finished run wrote the output."""
@@ -181,10 +180,13 @@ class OutputFolder:
         This is the only call that walks the folder.
         """
         manifest = self.manifest()
-        in_force = {path for layers in manifest.outputs.values() for own in layers for path in own.paths(self.root)}
-        in_force |= {own.folder(self.root) for layers in manifest.outputs.values() for own in layers if not own.files}
-        in_force |= set(OutputFolder(self.spark, self.root, manifest).piece_paths())
+        state, layers = OutputFolder(self.spark, self.root, manifest), [*chain(*manifest.outputs.values())]
+        in_force = {path for own in layers for path in own.paths(self.root) or [own.folder(self.root)]}
+        in_force.update(state.piece_paths())
         holders = {path.rsplit("/", up)[0] for path in in_force for up in (1, 2)}
+        for index in state._indexes():
+            in_pieces = state.read_table(index + PIECE_INDEX, _PIECES).select("output").distinct().collect()
+            holders.update(state.current(name) for (name,) in in_pieces)
 
         def obsolete_within(path: str) -> Iterator[str]:
             if path in holders:
@@ -201,6 +203,9 @@ class OutputFolder:
         """The whole runs among the ``obsolete_paths``."""
         return [path for path in self.obsolete_paths() if RUN_NAME.fullmatch(path.rpartition("/")[2])]
 
+    def _indexes(self) -> list[str]:
+        return [name.removesuffix(PIECE_INDEX) for name in self.manifest().outputs if name.endswith(PIECE_INDEX)]
+
 
 def _newest_pieces(listed: DataFrame) -> DataFrame:
     return first_per_key(listed, ["output", "piece"], [-F.col("run")]).where("version IS NOT NULL")

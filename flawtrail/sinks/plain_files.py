@@ -20,31 +20,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flawtrail.sinks.exports import CSV_OPTIONS, ISO_SECONDS, csv_cells
-from flawtrail.storage import as_uri
+from flawtrail.operators.skew import join_skewed, number_within
+from flawtrail.sinks.exports import CSV_OPTIONS, ISO_SECONDS, Order, csv_cells, writing_tasks
+from flawtrail.storage import as_uri, materialize
 
 # Tasks receive these functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROWS_PER_ARRAY = 200_000
+
 
 def write_arrays_and_csv(
-    rows: DataFrame, folder: str, stem: Column, position: Column, columns: Sequence[str], tasks: int
+    rows: DataFrame,
+    folder: str,
+    order: Order,
+    named_by: Column,
+    columns: Sequence[str] = (),
+    rows_per_array: int = ROWS_PER_ARRAY,
 ) -> DataFrame:
-    """Write ``<stem>.json`` and ``<stem>.csv`` for each stem when the result, (``stem``, ``rows``), is computed.
+    """Write ``<name>.json`` and ``<name>.csv`` for each name, and return the ``stem`` and ``rows`` of each such pair.
 
-    Both hold the stem's rows in order of ``position``: one array indented by two spaces, and RFC 4180 lines under a
-    header. A stem may name subfolders. One task writes all of its rows, and each file appears whole or not at all.
+    Both hold ``columns`` (all by default) in order: one array indented by two spaces, and RFC 4180 lines under a
+    header. A name may lead through subfolders. One with more than ``rows_per_array`` rows is shared among tasks as
+    ``<name>.part-000001`` and so on. Each file appears whole or not at all.
     """
-    schema = rows.select(*columns).schema
-    formatted = rows.select(
-        stem.alias("stem"),
-        position.alias("position"),
+    schema = rows.select(*columns or rows.columns).schema
+    numbered = number_within(rows.withColumn("_name", named_by), ["_name"], order, "_place")
+    sizes = numbered.groupBy("_name").agg(F.count("*").alias("_size"))
+    part = f"if(_size > {rows_per_array}, format_string('.part-%06d', _place DIV {rows_per_array} + 1), '')"
+    formatted = join_skewed(numbered, sizes, ["_name"]).select(
+        F.expr(f"concat(_name, {part}) AS stem"),
+        "_place",
         indented_object(schema).alias("object"),
         F.to_csv(F.struct(*csv_cells(schema)), CSV_OPTIONS).alias("line"),
     )
-    in_order = formatted.repartition(tasks, "stem").sortWithinPartitions("stem", "position")
+    in_order = formatted.repartition(writing_tasks(numbered), "stem").sortWithinPartitions("stem", "_place")
     uri = re.sub("^s3[an]:", "s3:", as_uri(rows.sparkSession, folder))
-    return in_order.mapInArrow(partial(_write_files, uri=uri, header=",".join(columns)), "stem string, rows long")
+    write = partial(_write_files, uri=uri, header=",".join(schema.names))
+    return materialize(in_order.mapInArrow(write, "stem string, rows long"))
 
 
 def indented_object(schema: T.StructType) -> Column:

@@ -77,11 +77,11 @@ def records_at(spark: SparkSession, paths: Sequence[str], repos: DataFrame | Non
 
 
 def _paths_in_force(spark: SparkSession, folder: str) -> list[str]:
-    names = storage.child_names(spark, folder)
-    if not any(map(RUN_NAME.fullmatch, names)):
+    names, published = storage.child_names(spark, folder), OutputFolder(spark, folder)
+    if not any(map(RUN_NAME.fullmatch, names)) or published.last_run() is None:
         return [folder] if names else []
     others = [f"{folder}/{name}" for name in names if not (RUN_NAME.fullmatch(name) or name.startswith(("_", ".")))]
-    return others + OutputFolder(spark, folder).piece_paths()
+    return others + published.piece_paths()
 
 
 def _parsed(texts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from flawtrail.cli import main
 from flawtrail.jobs import history_arrays, ingest, sightings
 from flawtrail.operators import catalogs, history, mining
 from flawtrail.plans.history.queries import publish_history_arrays
@@ -17,7 +18,7 @@ from flawtrail.sources.history_files import scan_history_files
 from flawtrail.sources.tables import read_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import commit, module, repo
-from tests.test_jobs import is_ordered
+from tests.test_jobs import is_ordered, json_rows
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
 
@@ -137,3 +138,14 @@ def test_publishing_again_shows_no_obsolete_file_and_leaves_the_rest_alone(spark
         (f"vul_sightings_{number}.json", f"BID-{number}") for number in (1, 2, 4)
     ]
     assert {first[1], first[3]} <= set(out.obsolete_paths()) and Path(out.root, "notes.txt").exists()
+
+
+def test_the_log_and_module_jobs_export_the_same_records_as_arrays_on_request(spark, awkward_dir, out):
+    def exported(command: str, name: str) -> Path:
+        main([*command.split(), "--data", awkward_dir, "--output", out.root])
+        return Path(out.current(name))
+
+    for command, name, stem in (("patch-logs", "log_json", "parsed-kit"), ("modules", "module_json", "1")):
+        lines = json_rows(exported(command, name) / f"name={stem}")
+        array = json.loads((exported(f"{command} --arrays", name) / f"{stem}.json").read_bytes())
+        assert sorted(array, key=repr) == sorted(lines, key=repr) != []
