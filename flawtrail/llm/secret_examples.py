@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from flawtrail.llm.secrets import CONTEXT_CHARS, DICTIONARY, literal
 
 # In a form, <a|b> is a choice, <word> a dictionary word, and <hex 8 12> is 8 to 12 random characters of that kind.
-_ASSIGN = """<=| = |: |="| = "|: "|='| = '|": ">"""
+_ASSIGN = """<=| = |: |:    |="| = "|: "|='| = '|": ">"""
 _SECRET_NAME = "<password|PASSWORD|db_password|passwd|pwd|secret|client_secret|token|TOKEN|api_key|apiKey|auth_token>"
 _HARMLESS_NAME = "<commit|sha256|sha1|md5|checksum|digest|hash|uuid|id|request_id|version|etag|revision|integrity>"
 _NAMED_SECRET = _SECRET_NAME + _ASSIGN
+_NAMED_PASSWORD = "<password|DB_PASSWORD|passwd|pwd|pass|passphrase|secret>" + _ASSIGN
+_QUOTED_PASSWORD = """<password|passphrase|PASSPHRASE|secret>< = "|: "|='|": ">"""
+_SYMBOL = "<@|!|#|$|%|&|*|-|_|^|?|;>"
+_KEY_LINE = "<\n|\\n|\r\n|\n    >"
+_KEY_HEAD = f"-----BEGIN <|RSA |EC |OPENSSH |ENCRYPTED |PGP >PRIVATE KEY<|| BLOCK>-----{_KEY_LINE}"
+_KEY_BODY = f"<base64 64 64>{_KEY_LINE}<base64 16 300>"
+_KEY_END = f"{_KEY_LINE}-----END PRIVATE KEY-----"
+_BEFORE_KEY = '<||key: |"private_key": "|data = ">'
 _ANYWHERE = "<||||(|use |value: |key = |id=>"
 
 # (text before, value, text after)
@@ -30,7 +38,14 @@ _SECRET_FORMS = [
     (_ANYWHERE, "<ghp_|gho_|glpat-|sk_live_|sk-|AIza><alnum 20 40>", ""),
     (_ANYWHERE, "xox<b|p>-<digits 10 12>-<alnum 20 24>", ""),
     (_ANYWHERE, "eyJ<alnum 20 33>.eyJ<alnum 30 60>.<alnum 43 43>", ""),
-    ("", "-----BEGIN <|RSA |EC >PRIVATE KEY-----\n<base64 64 64>\n<base64 16 64>\n-----END PRIVATE KEY-----", ""),
+    (_NAMED_PASSWORD, f"<alnum 1 9>{_SYMBOL}<alnum 5 9>", ""),
+    (_NAMED_PASSWORD, f"<alnum 1 6>{_SYMBOL}<letters 3 6><digits 1 2>{_SYMBOL}<alnum 2 6><|!>", ""),
+    (_NAMED_PASSWORD, f"<Word><letters 0 3><digits 1 4>{_SYMBOL}", ""),
+    (_QUOTED_PASSWORD, "<letters 4 8> <letters 3 8> <letters 4 8> <letters 4 8>", '"'),
+    (_QUOTED_PASSWORD, "<upper 0 1><letters 2 7> <alnum 3 8> <letters 3 8><| ><digits 0 3><|!>", '"'),
+    (_BEFORE_KEY, _KEY_HEAD + _KEY_BODY + _KEY_END, ""),
+    (_BEFORE_KEY, _KEY_HEAD + _KEY_BODY, ""),
+    (_BEFORE_KEY, f"{_KEY_HEAD}Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,<HEX 32 32>\n\n{_KEY_BODY}{_KEY_END}", ""),
 ]
 _HARMLESS_FORMS = [
     (_NAMED_SECRET, "<your|my|insert|replace|example|dummy>_<word><|_here>", ""),
@@ -39,6 +54,9 @@ _HARMLESS_FORMS = [
     (_NAMED_SECRET, "<word>.<word><|()|(|[0]>", ""),
     (_SECRET_NAME + ": ", "<letters 6 12><|.>", ""),
     ("<example|sample|dummy|fake>< |_>" + _NAMED_SECRET, "<word>_<word>_<digits 1 5>", ""),
+    (_QUOTED_PASSWORD, "<Enter|Change|Forgot|Confirm|Invalid|Reset|type>< your | the | new | ><password|secret>", '"'),
+    (_QUOTED_PASSWORD, "<Password|The secret|Token> <is required|is too short|must not be empty|has expired>", '"'),
+    ("<email|mail|user|contact|login|from>" + _ASSIGN, "<letters 2 8><|.><digits 0 3>@<letters 4 8>.example", ""),
     (_HARMLESS_NAME + _ASSIGN, "<hex 7 64>", ""),
     (_HARMLESS_NAME + _ASSIGN, "<base64 20 64><|=|==>", ""),
     (_HARMLESS_NAME + " ", "<hex 32 64>", ""),

@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,24 +27,39 @@ DICTIONARY = tuple(
     "update user value version view your".split()
 )
 
+# A key runs to its END line. If it is cut off, it runs over headers and base64, whose line breaks may be escaped.
 _PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[A-Za-z0-9+/=]{16,}+)*+"
-    r"(?:\s++[A-Za-z0-9+/=]*+\s*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+    r"-----BEGIN [A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----(?:(?:[^-]++|-(?!----[A-Z]))*+-----END [A-Z0-9 ]++-----"
+    r"|(?:(?:\s|\\++[nr])*+(?:[A-Za-z-]++: [^\r\n\\]*+|(?:[A-Za-z0-9+/=]|\\/){16,}+))*+)"
 )
+# The first look-behind spares the second, which is dear, before every ordinary word.
+_AFTER_SIGN = r"(?<![\w.,] )(?<=[=:]>?[ \t]{0,32})"
+_CREDENTIAL_NAME = r"""(?i:pass|pwd|secret|token|key|credential)[\w-]{0,12}["'\]]{0,2}[ \t]{0,16}:?[=:]>?[ \t]{0,16}"""
+_URL_PASSWORD = r"""(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/"']{3,256}(?=@)"""
 # A value is neither a URL nor the name in a further assignment, since either may hold a candidate of its own.
-_QUOTED_VALUE = r"""(?<=[=:] ?["'])(?![\w+.-]++://)[^\s"']{6,}+"""
-_BARE_VALUE = r"""(?<=[=:] ?)(?![\w+.-]++(?::|=[^=\s]| =))[^\s"'=:@/,;&][^\s"'@,;&]{5,}+"""
+_NO_URL = r"(?![\w+.-]++://)"
+_QUOTED_CREDENTIAL = "|".join(
+    rf"(?<={quote})(?<={_CREDENTIAL_NAME}{quote}){_NO_URL}(?:(?!-----BEGIN)[^{quote}\\\r\n]|\\.){{6,}}+(?={quote})"
+    for quote in "\"'"
+)
+_QUOTED_VALUE = rf"""(?<=["'])(?<=[=:]>?[ \t]{{0,32}}\\?.){_NO_URL}(?:[^\s"'\\]|\\[^\s"']){{6,}}+"""
+_BARE_VALUE = (
+    rf"""{_AFTER_SIGN}(?![\w+.-]++(?::|=[^=\s]| =))[^\s"'=:>/\\,;&]"""
+    r"""(?:[^\s"',;&]|[,;&](?![\w .-]{1,32}[=:]|[\s"']|$)){5,}+"""
+)
 _TOKEN = (
     r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{16})(?=[A-Za-z+/-]*+[0-9_]|[A-Z+/-]*+[a-z][a-z+/-]*+[A-Z]|A[KS]IA)"
     r"[A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9_-]{10,}+){0,2}+(?:==?(?![^\s\"',;]))?"
 )
-# No candidate starts in the middle of a word; saying so first lets the matcher skip most places at once.
-_CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_PRIVATE_KEY}|{_QUOTED_VALUE}|{_BARE_VALUE}|{_TOKEN})"
+# Only a key can start in the middle of a word; saying so first lets the matcher skip most places at once.
+_VALUE = "|".join([_URL_PASSWORD, _QUOTED_CREDENTIAL, _QUOTED_VALUE, _BARE_VALUE])
+_CANDIDATE = rf"{_PRIVATE_KEY}|(?<![A-Za-z0-9])(?:{_VALUE}|{_TOKEN})"
 
 # Cues in a candidate, in the words around it, and in the path of its document.
 _ISSUER_PREFIX = r"^(?:A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|eyJ|-----BEGIN)"
-_TEMPLATE = r"[<>{}()\[\]]|^[$%]|(.)\1{4}"
-_SECRET_WORDS = "passw|pwd|secret|token|key|auth|bearer|credential"
+_TEMPLATE = r"^[<{\[]|^[$%][{(]?[A-Z_]++\W*$|^[\w.]++[(\[](?:$|.*[)\]]\W?$)|^(?!-----).*([^-])\1{4}"
+_ADDRESS = r"^[\w.+-]++@[\w-]++(?:\.[\w-]++)++\W?$"
+_SECRET_WORDS = "passw|passphrase|(?<![a-z])pass(?![a-z])|pwd|secret|token|key|auth|bearer|credential"
 _HARMLESS_WORDS = r"commit|sha\d*|md5|checksum|digest|hash|uuid|(?<![a-z])id(?![a-z])|version|etag|integrity|revision"
 _SAMPLE_WORDS = "example|sample|dummy|fake|placeholder"
 _SAMPLE_PATH = r"test|example|sample|fixture|docs?/|\.md$|\.lock$"
@@ -75,14 +90,23 @@ def train_forest(
     These are the columns of ``find_secrets`` with an analyst's verdict. Rows without a value or verdict are ignored,
     and other nulls are empty. Without any rows the forest accepts every candidate.
     """
-    columns = ["value", "before", "after", "path"]
-    labelled = findings.select(*columns, "is_secret").where("value <> '' AND is_secret IS NOT NULL").fillna("")
-    sample = labelled.orderBy(F.xxhash64(*columns), "is_secret").limit(max_findings)
-    examples = store(sample.selectExpr(f"{_features(*columns, dictionary)} AS features", "double(is_secret) AS label"))
+    examples = training_examples(findings, max_findings, dictionary)
     if examples.isEmpty():
         return SecretForest(("1",), tuple(dictionary))
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", seed=7)
-    model = learner.fit(examples.withColumn("features", array_to_vector("features")))
+    return compile_forest(learner.fit(examples.withColumn("features", array_to_vector("features"))), dictionary)
+
+
+def training_examples(findings: DataFrame, max_findings: int, dictionary: Sequence[str] = DICTIONARY) -> DataFrame:
+    """A stored sample of labelled findings as (``features``, ``label``)."""
+    columns = ["value", "before", "after", "path"]
+    labelled = findings.select(*columns, "is_secret").where("value <> '' AND is_secret IS NOT NULL").fillna("")
+    sample = labelled.orderBy(F.xxhash64(*columns), "is_secret").limit(max_findings)
+    return store(sample.selectExpr(f"{_features(*columns, dictionary)} AS features", "double(is_secret) AS label"))
+
+
+def compile_forest(model: RandomForestClassificationModel, dictionary: Sequence[str] = DICTIONARY) -> SecretForest:
+    """A forest that MLlib has fitted to ``training_examples``, as SQL."""
     descriptions = (tree.toDebugString.splitlines()[1:] for tree in model.trees)
     return SecretForest(tuple(_tree_sql(iter(lines)) for lines in descriptions), tuple(dictionary))
 
@@ -99,7 +123,7 @@ def find_secrets(
 
     That is the ``value``, the text ``before`` and ``after`` it and the ``path``. With ``min_score`` 0 the result lists
     all candidates, for labelling. Null and empty texts have none, a null path is empty, a null id is returned as it
-    is, and repeated rows count once.
+    is, and repeated rows count once. Very long texts are scanned whole, and a score equal to ``min_score`` counts.
     """
     doc_id, text = F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")
     rows = docs.select(doc_id, text, F.expr(_path(path_column)).alias("path"), *document_key(doc_id, text))
@@ -121,7 +145,7 @@ def redact_secrets(
     text_column: str = "text",
     path_column: str | None = None,
 ) -> DataFrame:
-    """The input rows with each finding replaced by ``marker``. All else stays as it is, null texts included."""
+    """The input rows with all that ``find_secrets`` finds replaced by ``marker``. All else stays, null texts too."""
     pieces = _pieces(_name(text_column), _path(path_column), forest)
     shown = f"piece -> concat(piece.gap, if(piece.score >= {float(min_score)}D, {literal(marker)}, piece.value))"
     return docs.withColumn(text_column, F.expr(f"array_join(transform({pieces}, {shown}), '')"))
@@ -171,17 +195,18 @@ def _features(value: str, before: str, after: str, path: str, dictionary: Sequen
         return f"double({text} RLIKE {literal(pattern)})"
 
     words = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
-    ending = r"[a-z_]{0,4}(?:\W+(?:is|was))?\W{0,8}$"
+    ending = r"[a-z_]{0,4}(?:\W+(?:is|was))?\W*$"
     features = [
         f"length({value})",
         f"regexp_count({value}, '[A-Z]?[a-z]+|[A-Z]+|[0-9]+|.') / length({value})",
-        *map(share, ("[0-9]", "[A-Z]", "[0-9a-fA-F]", "[^A-Za-z0-9]", "[-_/.]", f"(?i){words}")),
+        *map(share, ("[0-9]", "[A-Z]", "[0-9a-fA-F]", "[^A-Za-z0-9]", "[-_/.]", " ", f"(?i){words}")),
         cue(value, _ISSUER_PREFIX),
         cue(value, _TEMPLATE),
+        cue(value, _ADDRESS),
         cue(before, f"(?i)(?:{_SECRET_WORDS}){ending}"),
         cue(before, f"(?i)(?:{_HARMLESS_WORDS}){ending}"),
         cue(before, f"(?i){_SAMPLE_WORDS}"),
-        cue(before, r"[=:]\W{0,4}$"),
+        cue(before, r"[=:]\W*$"),
         cue(after, "^@"),
         cue(path, f"(?i){_SAMPLE_PATH}"),
         cue(path, f"(?i){_SETTINGS_PATH}"),
