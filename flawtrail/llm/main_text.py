@@ -34,7 +34,7 @@ def extract_main_text(
     comments. A page that has no URL, or none of the paths that got ``min_votes`` on its host, keeps its own best
     container. One whose winning paths are all empty keeps it if it is marked as content, else its best ``article`` or
     ``main``, else no text. Null or empty HTML gives empty text and a null path. Repeated rows each vote and each get a
-    row, null ids are returned as they are, and ties between paths go by their hash.
+    row, null ids are returned as they are, and ties between paths go to the larger hash. No page is cut short.
     """
     host = F.nullif(F.lower(F.regexp_extract(url_column, _HOST, 1)), F.lit(""))
     rows = pages.select(

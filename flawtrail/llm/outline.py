@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -29,15 +29,26 @@ _BLOCKS = _CONTAINERS | set(
 )
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _CLOSED_BY |= {"tr": {"tr"}, "p": _BLOCKS - {"br"}}
-# Words in a class, id or role that mark page furniture, content, or a mere state of the element.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe toolbar".split()
+# Elements whose names describe their text and not a part of the page.
+_NEVER_FURNITURE = set("caption code h1 h2 h3 h4 h5 h6 main pre tfoot th thead tr".split())
+# Words in a class, id or role. They mark page furniture, only qualify another word, or mark content or a whole page.
+_DISCUSSION_WORDS = set("comment comments replies".split())
+_FURNITURE_WORDS = _DISCUSSION_WORDS | set(
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "dialog footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "share sidebar social sponsor sponsored subscribe toolbar".split()
 )
-_CONTENT_WORDS = set("article body content entry main post story text".split())
+_QUALIFIERS = set(
+    "area articles bar block bottom box buttons container form global icons inner item items left links list main "
+    "outer overlay panel posts primary reader right secondary section signup site slot stories thread tools top unit "
+    "user widget wrap wrapper".split()
+)
+_STORY_WORDS = set("article entry post story".split())
+_CONTENT_WORDS = _STORY_WORDS | set("body content main text".split())
+_PAGE_WORDS = _CONTENT_WORDS | set("app container layout page site wrap wrapper".split())
 _STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
+_NAME_PENALTY = 0.1
 _LINK_PENALTY = 0.9
 _SHARE_FOR_PARENT = 0.7
 _CONTENT_BONUS = 2.0
@@ -45,7 +56,10 @@ _CONTENT_BONUS = 2.0
 
 @dataclass(eq=False, slots=True)
 class Container:
-    """An element that may hold the main text, or that keeps text out of it. ``path`` hashes its tag-class path."""
+    """An element that may hold the main text, or that keeps text out of it. ``path`` hashes its tag-class path.
+
+    ``credit`` scales its own score and that of all beneath it: 0 for sure furniture, and little for a doubtful name.
+    """
 
     parent: "Container | None"
     tag: str
@@ -53,6 +67,9 @@ class Container:
     path: int
     is_furniture: bool = False
     is_content: bool = False
+    in_story: bool = False
+    credit: float = 1.0
+    may_be_wrapper: bool = False
     article: "Container | None" = None
     weight: float = 0.0
 
@@ -76,6 +93,7 @@ class Outline:
         self._pending: list[str] = []
         self._linked_chars = 0
         self._landmarks: list[Container] = []
+        self._marked: list[Container] = []
         self._read(html)
         self._free_wrappers()
 
@@ -84,18 +102,19 @@ class Outline:
 
         If ``tags`` are given, only containers with one of them compete.
         """
-        hidden = set()
-        for node in self.containers:
-            if node.is_furniture or node.parent in hidden:
-                hidden.add(node)
-        scores = {node: node.weight for node in self.containers if node not in hidden}
+        best = self._highest(tags)
+        return best and (best.article or best)
+
+    def _highest(self, tags: Collection[str] = ()) -> Container | None:
+        scores, credits = {node: node.weight for node in self.containers}, {None: 1.0}
         for node in reversed(scores):
-            if node.parent:
-                scores[node.parent] += _SHARE_FOR_PARENT * scores[node]
-        if tags:
-            scores = {node: score if node.tag in tags else 0 for node, score in scores.items()}
+            if node.parent and not node.is_furniture:
+                scores[node.parent] += _SHARE_FOR_PARENT * node.credit * scores[node]
+        for node in scores:
+            credits[node] = credits[node.parent] * node.credit
+            scores[node] *= credits[node] if not tags or node.tag in tags else 0
         best = max(scores, key=lambda node: scores[node] * (_CONTENT_BONUS if node.is_content else 1))
-        return (best.article or best) if scores[best] else None
+        return best if scores[best] else None
 
     def text(self, chosen: Iterable[Container]) -> str:
         """The blocks inside the chosen containers but outside furniture within them, one per line."""
@@ -131,14 +150,16 @@ class Outline:
         if tag in _VOID or tag in ("html", "head", "body") or tag not in _BLOCKS and attributes.endswith("/"):
             return
         node = self._open[-1][1]
-        if attributes and tag != "a" or tag in _CONTAINERS or tag in _FURNITURE:
+        if attributes and (tag != "a" or "class" in attributes) or tag in _CONTAINERS or tag in _FURNITURE:
             node = self._container(node, tag, attributes)
         is_new = node is not self._open[-1][1]
         if tag == "main" or tag == "h1" and (node.article or self._open_tags["form"]):
             self._landmarks.append(node.article or node)
+        if tag == "h1" or is_new and node.is_content and not node.is_furniture:
+            self._marked.append(node)
         if is_new and tag not in _BLOCKS:
             self._pending.append(None)
-        if is_new or tag in _BLOCKS or self._open_tags[tag]:
+        if is_new or tag in _BLOCKS or tag == "code" or self._open_tags[tag]:
             self._open.append((tag, node))
             self._open_tags[tag] += 1
 
@@ -169,31 +190,67 @@ class Outline:
         """A new container for the element, or its parent if it needs none."""
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         classes = [name for name in values.get("class", "").split() if not name.startswith(_STATE_PREFIXES)]
-        labels = " ".join([*classes, values.get("id", ""), values.get("role", "")])
-        words = {word.lower() for word in _WORD.findall(labels)}
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        names = () if in_code else (*classes, *values.get("role", "").split())
+        own_id = "" if in_code else values.get("id", "")
+        furniture, others = _name_words(names, own_id, parent.in_story)
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        if tag == "header" or "header" in words:
-            is_furniture = not parent.article or not words.isdisjoint(_FURNITURE_WORDS)
-        else:
-            is_furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
-        if not (is_furniture or is_hidden or tag in _CONTAINERS):
+        is_sure = is_hidden or tag in _FURNITURE and not (tag == "header" and parent.in_story)
+        is_furniture = is_sure or bool(furniture) and tag not in _NEVER_FURNITURE
+        if not (is_furniture or tag in _CONTAINERS):
             return parent
         step = _DIGITS.sub("#", ".".join([tag, *sorted(classes or values.get("id", "").split())]))
         path = xxh3_64_intdigest(step.encode(), parent.path) >> 1
-        is_content = tag in ("article", "main") or not words.isdisjoint(_CONTENT_WORDS)
-        node = Container(parent, tag, step, path, is_furniture or is_hidden, is_content)
+        is_landmark = tag in ("article", "main")
+        node = Container(parent, tag, step, path, is_furniture, is_landmark or bool(others & _CONTENT_WORDS))
+        node.in_story = parent.in_story or is_landmark or bool(others & _STORY_WORDS)
+        node.may_be_wrapper = not (is_sure or furniture & _DISCUSSION_WORDS)
+        if is_furniture:
+            node.credit = _NAME_PENALTY if not is_sure and others & _PAGE_WORDS else 0.0
+        elif others & _FURNITURE_WORDS and not is_landmark:
+            node.credit = _NAME_PENALTY
         node.article = node if tag == "article" else parent.article
         self.containers.append(node)
         return node
 
     def _free_wrappers(self) -> None:
-        """A form or a suspiciously named ``div`` around the page's main element or headline is only a wrapper."""
-        seen = set()
-        for node in self._landmarks:
-            while node and node not in seen:
-                seen.add(node)
-                node.is_furniture &= node.tag in _FURNITURE and node.tag != "form"
-                node = node.parent
+        """Layouts name a wrapper after the furniture in it, so nothing around the page's best content is furniture.
+
+        A form or such a ``div`` around the main element or an article's headline is a wrapper in any case. Around other
+        marked content it may be one, if that content wins in spite of the penalty.
+        """
+        for node in _with_ancestors(self._marked):
+            node.credit = node.credit or _NAME_PENALTY * node.may_be_wrapper
+        for node in _with_ancestors(self._landmarks):
+            if node.tag not in _FURNITURE or node.tag == "form":
+                node.is_furniture, node.credit = False, 1.0
+        if any(node.is_furniture and node.credit for node in self.containers):
+            for node in _with_ancestors([self._highest()]):
+                node.is_furniture, node.credit = False, 1.0
+
+
+def _with_ancestors(nodes: Iterable[Container | None]) -> Iterator[Container]:
+    seen = set()
+    for node in nodes:
+        while node and node not in seen:
+            seen.add(node)
+            yield node
+            node = node.parent
+
+
+def _name_words(names: Collection[str], own_id: str, in_story: bool) -> tuple[set[str], set[str]]:
+    """The words of an element's names that stand for furniture, and those of its other names.
+
+    A class is named for its last word that is no qualifier: ``video-ad-slot`` is an advert, ``related-work`` is not.
+    Ids are often made from headings, so they must have no other word. A story's own header belongs to it.
+    """
+    furniture, others = set(), set()
+    for name in (*names, own_id):
+        words = [word for word in map(str.lower, _WORD.findall(name)) if word != "header" or not in_story]
+        telling = [word for word in words if word not in _QUALIFIERS and word not in _CONTENT_WORDS]
+        is_furniture = telling and _FURNITURE_WORDS.issuperset(telling[-1:] if name in names else telling)
+        (furniture if is_furniture else others).update(words)
+    return furniture, others
 
 
 def _decoded(text: str) -> str:

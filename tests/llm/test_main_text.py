@@ -1,5 +1,8 @@
 """Main text by host consensus. All pages and hosts are made up for the tests."""
 
+from collections import Counter
+from random import Random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -45,6 +48,44 @@ def test_blocks_of_one_page(html, text):
     assert own_text(html) == text
 
 
+STORY = "<h2>Title</h2><p>The story itself.</p>"
+LAYOUTS = {
+    f'<div class="site right-sidebar"><article>{STORY}</article><div class="sidebar">{LONG}</div></div>©': "",
+    f'<div class="site right-sidebar"><div>{STORY}</div><div id="sidebar">{LONG}</div></div>': "",
+    f'<article class="post comments-open">{STORY}<ol class="comment-list"><li><article>{LONG}</article></ol>': "",
+    '<div class="content-sidebar-wrap"><div class="post"><h1>Title</h1>The story itself.</div></div>': "",
+    f'<article>{STORY}<h2 id="related-work">Work</h2><section id="social-impact">Impact</section>': "\nWork\nImpact",
+    f'<article>{STORY}<section id="market-share">Share</section><div class="share-buttons">Tweet</div>': "\nShare",
+    "<header>Site</header><main><header><h1>Title</h1></header><p>The story itself.</main>": "",
+    f'<div class="post">{STORY}<pre>x <span class="hljs-comment"># why</span></pre>': "\nx # why",
+    f'<div class="post">{STORY}<table><tr class="header"><th>Name</table></div>': "\nName",
+    f'<article>{STORY}<a class="ad" href="/buy">Buy now</a><a class="more" href="/ad">On</a></article>': "\nOn",
+    f'<div>{STORY}</div><div class="related-posts"><article>A teaser that is longer than the story</article>': "",
+}
+
+
+def test_names_of_furniture_on_wrappers_and_within_the_story_lose_no_text(spark):
+    rows = [(number, f"https://{number}.example/{copy}", html) for number, html in enumerate(LAYOUTS) for copy in "ab"]
+    expected = [(number, f"Title\nThe story itself.{LAYOUTS[html]}") for number, _, html in rows]
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
+def test_the_vote_equals_a_plain_count_with_ties(spark):
+    random, rows = Random(0), []
+    for number in range(150):
+        boxes = [f'<div class="{name}">{name * 9**rank}</div>' for rank, name in enumerate(random.sample("abcde", 3))]
+        rows.append((number, f"https://{min(number % 30, 20)}.example/", "".join(boxes)))
+    outlines, expected, ties = [(url, Outline(html)) for _, url, html in rows], [], 0
+    for number, (url, page) in enumerate(outlines):
+        votes = Counter(other.best().path for own, other in outlines if own == url)
+        winners = [own for own in page.containers if votes[own.path] >= max(2, votes.total() / 5)]
+        chosen = max(winners, key=lambda own: (votes[own.path], own.path), default=page.best())
+        ties += [votes[own.path] for own in winners].count(votes[chosen.path]) > 1
+        expected.append((number, page.text([chosen]), bool(winners)))
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text", "by_consensus") == expected
+    assert ties
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_breaks_the_reader(pieces):
     assert "\n\n" not in own_text("".join(pieces))
