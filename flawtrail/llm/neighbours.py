@@ -5,26 +5,31 @@ scalar: the inner product of the vector and its own code. The inner product of a
 scalar, estimates the cosine without bias, and the scalar also bounds the error. A vector is compared exactly only if
 its upper bound reaches the ``k``-th best exact cosine found so far.
 
-Queries and indexed vectors are both cut into blocks. A task holds one block of each, and passes on ``k`` rows per
-query.
+Queries and codes are both cut into blocks, and a task scans one block of each; no indexed vector travels with them.
+A first scan finds each query's likeliest rows, whose exact cosines set its bar. A second finds the rows whose bounds
+reach a bar. Only the vectors of these survivors are fetched, once for each block of queries that asks for them.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawtrail.llm.batches import cut_bytes, flat_bytes, map_slices, run_starts
 from flawtrail.llm.frames import store
-from flawtrail.operators.skew import broadcast_if_small
+from flawtrail.operators.skew import broadcast_if_small, join_skewed
 from flawtrail.session import shuffle_tasks
 
-# A block holds about this many vector components or code bits, whichever is wider.
+# A block holds about this many vector components or code bits, whichever is wider, or this many bytes of codes.
 BLOCK_VALUES = 1 << 22
+_LIKELIEST_PER_NEIGHBOUR = 4
 _ESTIMATES_AT_ONCE = 1 << 21
+_FOUND = "query_id long, vec_id long, score double"
+_SURVIVORS = "id long, dimensions int, query_block long"
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -65,28 +70,46 @@ def search(
     of another length, and gets fewer rows if there are fewer candidates. Ties go to the smaller id, and a repeated id
     counts once, by its best score. Queries are left out for the same reasons as rows are in ``build_index``.
     """
-    queries = store(_usable(queries, id_column, vector_column))
-    width = F.greatest("dimensions", F.lit(index.code_bits))
-    blocks = [
-        side.groupBy("dimensions").agg(F.ceil(F.count("*") * width / block_values).alias(name))
-        for side, name in ((queries, "query_block"), (index.rows, "index_block"))
-    ]
-    block_counts = broadcast_if_small(store(blocks[0].join(blocks[1], "dimensions")))
-    tile = ["dimensions", "query_block", "index_block"]
-
-    def dealt(side: DataFrame, own: str, across: str):
-        side = side.join(block_counts, "dimensions").withColumn(own, F.pmod(F.xxhash64("id"), own))
-        side = side.withColumn(across, F.expr(f"explode(sequence(0L, {across} - 1))"))
-        return side.repartition(shuffle_tasks(side.sparkSession), *tile).groupBy(*tile)
-
-    def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        return _search_tile(asked, indexed, k, confidence, code_bits, seed)
-
-    code_bits, seed = index.code_bits, index.seed
-    tiles = dealt(queries, "query_block", "index_block").cogroup(dealt(index.rows, "index_block", "query_block"))
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+    rotation = {"code_bits": index.code_bits, "seed": index.seed}
+    share = F.greatest("dimensions", F.lit(index.code_bits)) / block_values
+    queries = _in_blocks(store(_usable(queries, id_column, vector_column)), [], "query_block", share)
+    asking = broadcast_if_small(store(queries.select("dimensions", "query_block").distinct()))
+    codes = _in_blocks(index.rows.drop("vector"), [], "part", share / 8).join(asking, "dimensions")
+
+    def reranked(survivors: DataFrame) -> DataFrame:
+        wanted = store(survivors.select("id", "dimensions", "query_block").distinct())
+        wanted = _in_blocks(wanted, ["query_block"], "part", share)
+        kernel = partial(_search_tile, k=k, confidence=confidence, **rotation)
+        found = _by_tile(queries, wanted.join(index.rows, ["id", "dimensions"]), kernel, _FOUND)
+        return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+
+    count = k * _LIKELIEST_PER_NEIGHBOUR
+    likeliest = _by_tile(queries, codes, partial(_likeliest, count=count, **rotation), _FOUND)
+    places = queries.selectExpr("id AS query_id", "dimensions", "query_block")
+    first = reranked(_ranked(likeliest, count).join(places, "query_id").withColumnRenamed("vec_id", "id"))
+    bars = store(first.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS bar"))
+    kernel = partial(_reaching_a_bar, confidence=confidence, **rotation)
+    return reranked(_by_tile(queries.join(bars, "id", "left"), codes, kernel, _SURVIVORS))
+
+
+def _in_blocks(rows: DataFrame, within: list[str], name: str, share: Column) -> DataFrame:
+    """Add the number ``name`` of each row's block among the rows of its length; a row fills this ``share`` of one."""
+    keys = ["dimensions", *within]
+    counts = broadcast_if_small(store(rows.groupBy(*keys).agg(F.ceil(F.count("*") * share).alias(name))))
+    return join_skewed(rows, counts, keys).withColumn(name, F.pmod(F.xxhash64("id"), name))
+
+
+def _by_tile(queries: DataFrame, rows: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+    """Apply ``kernel`` to each block of queries with each ``part`` of the rows that are meant for it."""
+    tile, tasks = ["dimensions", "query_block", "part"], shuffle_tasks(rows.sparkSession)
+    copies = queries.join(broadcast_if_small(store(rows.select(tile).distinct())), tile[:2])
+    left, right = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in (copies, rows))
+    return left.cogroup(right).applyInArrow(lambda asked, indexed: kernel(asked, indexed), schema)
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -124,16 +147,51 @@ def _encode(batch: pa.RecordBatch, code_bits: int, seed: int) -> dict:
     return {**columns, "code": pa.concat_arrays(codes), "correction": np.concatenate(corrections).astype(np.float32)}
 
 
+def _estimators(indexed: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A column for each code whose product with a rotated query estimates their cosine, and its standard error."""
+    corrections = indexed["correction"].to_numpy()
+    signs = np.unpackbits(flat_bytes(indexed["code"].combine_chunks())[0]).reshape(-1, bits).astype(np.float32) * 2 - 1
+    errors = np.sqrt(np.maximum(1 - corrections**2, 1e-6) / (bits - 1)) / corrections
+    return (signs / (corrections * np.float32(np.sqrt(bits)))[:, None]).T, errors
+
+
+def _scan(asked: pa.Table, codes: pa.Table, code_bits: int, seed: int) -> Iterator[tuple]:
+    """Slices of queries and of codes, with the estimates between them and the codes' errors. Own ids get no chance."""
+    queries, norms = _matrix(asked["vector"].combine_chunks())
+    rotated = (queries / norms[:, None] @ _rotation(queries.shape[1], code_bits, seed)).astype(np.float32)
+    query_ids, ids, bits = asked["id"].to_numpy(), codes["id"].to_numpy(), rotated.shape[1]
+    for part in _slices(len(codes), max(1, _ESTIMATES_AT_ONCE // bits)):
+        estimators, errors = _estimators(codes[part], bits)
+        for rows in _slices(len(asked), max(1, _ESTIMATES_AT_ONCE // len(errors))):
+            yield rows, part, np.where(query_ids[rows, None] != ids[part], rotated[rows] @ estimators, -np.inf), errors
+
+
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, length, step))
+
+
+def _likeliest(asked: pa.Table, codes: pa.Table, count: int, code_bits: int, seed: int) -> pa.Table:
+    query_ids, ids, best = asked["id"].to_numpy(), codes["id"].to_numpy(), {}
+    for rows, part, estimates, _ in _scan(asked, codes, code_bits, seed):
+        top = np.argpartition(estimates, -min(count, estimates.shape[1]))[:, -count:]
+        columns = np.repeat(query_ids[rows], top.shape[1]), ids[part][top], np.take_along_axis(estimates, top, axis=1)
+        found = pa.table([column.ravel() for column in columns], schema=_RESULT)
+        best[rows.start] = _best(pa.concat_tables([found, best.get(rows.start, _RESULT.empty_table())]), count)
+    return pa.concat_tables(best.values())
+
+
+def _reaching_a_bar(asked: pa.Table, codes: pa.Table, confidence: float, code_bits: int, seed: int) -> pa.Table:
+    bars, survives = asked["bar"].fill_null(-np.inf).to_numpy(), np.zeros(len(codes), bool)
+    for rows, part, estimates, errors in _scan(asked, codes, code_bits, seed):
+        survives[part] |= (estimates + confidence * errors >= bars[rows, None]).any(axis=0)
+    return codes.select(["id", "dimensions", "query_block"]).filter(survives)
+
+
 def _search_tile(asked: pa.Table, indexed: pa.Table, k: int, confidence: float, code_bits: int, seed: int) -> pa.Table:
-    if not len(asked) or not len(indexed):
-        return _RESULT.empty_table()
     (queries, query_norms), (vectors, norms) = (_matrix(side["vector"].combine_chunks()) for side in (asked, indexed))
-    query_ids, ids, corrections = asked["id"].to_numpy(), indexed["id"].to_numpy(), indexed["correction"].to_numpy()
+    query_ids, ids = asked["id"].to_numpy(), indexed["id"].to_numpy()
     rotation = _rotation(queries.shape[1], code_bits, seed)
-    bits = rotation.shape[1]
-    signs = np.unpackbits(flat_bytes(indexed["code"].combine_chunks())[0]).reshape(-1, bits).astype(np.float32) * 2 - 1
-    estimators = (signs / (corrections * np.float32(np.sqrt(bits)))[:, None]).T
-    errors = confidence * np.sqrt(np.maximum(1 - corrections**2, 1e-6) / (bits - 1)) / corrections
+    estimators, errors = _estimators(indexed, rotation.shape[1])
 
     def reranked(asking: np.ndarray, found: np.ndarray) -> pa.Table:
         step = max(1, _ESTIMATES_AT_ONCE // queries.shape[1])
@@ -149,7 +207,7 @@ def _search_tile(asked: pa.Table, indexed: pa.Table, k: int, confidence: float,
         likeliest = np.partition(np.where(is_other, estimates, -np.inf), -min(k, len(ids)))[:, -min(k, len(ids))]
         asking, found = np.nonzero(is_other & (estimates >= likeliest[:, None]))
         bars = _kth_scores(reranked(rows[asking], found), query_ids[rows], k)
-        asking, found = np.nonzero(is_other & (estimates + errors >= bars[:, None]))
+        asking, found = np.nonzero(is_other & (estimates + confidence * errors >= bars[:, None]))
         results.append(reranked(rows[asking], found))
     return _best(pa.concat_tables(results), k)
 

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from flawtrail.llm import neighbours
 from flawtrail.llm.neighbours import build_index, search
 from tests.compare import rows_of
 from tests.llm.corpus import frame
@@ -28,6 +29,22 @@ def test_recall_and_exact_scores_over_many_blocks(spark, spread):
     assert all(abs(score - cosines[query, other]) < 1e-12 for query, _, other, score in found)
 
 
+def test_only_codes_are_copied_to_every_block_of_queries(spark, monkeypatch):
+    moved, by_tile = {False: [], True: []}, neighbours._by_tile
+
+    def counting(queries, rows, *others):
+        moved["vector" in rows.columns].append(rows.count())
+        return by_tile(queries, rows, *others)
+
+    monkeypatch.setattr(neighbours, "_by_tile", counting)
+    random = np.random.default_rng(1)
+    points = random.normal(size=(400, 128))[np.arange(4000) // 10] + 0.5 * random.normal(size=(4000, 128))
+    table = vectors(spark, [*enumerate(points)])
+    found = search(build_index(table), table.where("vec_id % 50 = 0"), k=5, block_values=256 * 20)
+    assert found.where("query_id DIV 10 = vec_id DIV 10").count() == 80 * 5
+    assert moved[False] == [4 * len(points)] * 2 and sum(moved[True]) < len(points)
+
+
 def test_unusable_vectors_ties_repeats_and_extreme_values(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1e300, 0.0]), (3, [1e-300, 0.0]), (2, [5.0, 0.0]), (2, [5.0, 0.0]), (4, [-1.0, 0.0]), (5, [1.0])]
