@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from flawtrail.graph.components import connected_components, with_root
@@ -31,6 +32,7 @@ from flawtrail.llm.frames import KEY, keyed_texts, match_documents, store
 from flawtrail.llm.shingles import RarityOrder, Shingles, overlap, rarity_order
 from flawtrail.operators.skew import broadcast_if_small, first_per_key, join_skewed
 from flawtrail.session import shuffle_tasks
+from flawtrail.storage import empty_table
 
 TILE_NODES = 256
 BITMAP_BITS = 1024
@@ -116,15 +118,21 @@ class JaccardJoin:
         return self._members.groupBy("node").agg(F.min("doc_id").alias("set_id"))
 
     def _roots(self) -> DataFrame:
-        """The connected components of all links, from enough of them."""
-        links = self._verified(self._central_candidates()).select("left", "right")
-        roots, placed, partners = connected_components(links), self._placed(), _FIRST_PARTNERS
+        """The connected components of all links, from enough of them.
+
+        If a round connected only a few nodes of a bucket per partner drawn, then all its pairs hold only a few links
+        per node. So the next round may as well be its last.
+        """
+        roots = connected_components(self._verified(self._central_candidates()).select("left", "right"))
+        placed, partners = self._placed().withColumn("were_outside", F.lit(None).cast("long")), _FIRST_PARTNERS
         while not placed.isEmpty():
             mixed = self._mixed_buckets(with_root(placed, roots, "node"))
-            share = F.expr(f"if(outsiders <= {_FIRST_PARTNERS}, 1, least({partners}L / everyone, 1))")
-            links = self._verified(self._tile_candidates(mixed, share)).select("left", "right")
-            roots = roots if links.isEmpty() else connected_components(roots.union(links))
-            placed, partners = mixed.where(share < 1).select(placed.columns), partners * _WIDENING
+            has_few_links = f"outsiders <= {_FIRST_PARTNERS} OR were_outside - outsiders <= {partners // 2}"
+            share = F.expr(f"if({has_few_links}, 1, least({partners}L / everyone, 1))")
+            links = self._verified(self._tile_candidates(mixed, share))
+            roots = roots if links.isEmpty() else _merged(roots, links)
+            placed = mixed.where(share < 1).withColumn("were_outside", F.col("outsiders")).select(placed.columns)
+            partners *= _WIDENING
         return roots
 
     def _classified(self) -> DataFrame:
@@ -284,10 +292,20 @@ class JaccardJoin:
             .agg(F.collect_list("partner").alias("partners"))
             .join(self._sets.select("node", *KEY), "node")
         )
+        schema = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
+        if wanted.isEmpty():
+            return empty_table(wanted.sparkSession, StructType.fromDDL(schema))
         texts = self._texts.join(broadcast_if_small(wanted.select(KEY)), KEY, "left_semi")
         tiles = wanted.join(texts, KEY).drop("doc_id", *KEY).repartition("tile").sortWithinPartitions("tile", "node")
         kernel = partial(_intersect, shingle_words=self._shingle_words, threshold=self._threshold, every=every)
-        return store(map_batches(tiles, kernel, ", ".join(f"{name} long" for name in _LINK_COLUMNS)))
+        return store(map_batches(tiles, kernel, schema))
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links. Only the links between their roots have to be resolved."""
+    ends = with_root(with_root(links, roots, "left").withColumnRenamed("root", "left_root"), roots, "right")
+    moves = connected_components(ends.select("left_root", "root"))
+    return store(with_root(roots.withColumnRenamed("root", "old"), moves, "old").select("node", "root").union(moves))
 
 
 def _differing_bits() -> Column:

@@ -27,7 +27,7 @@ class Encoder:
 
 
 class ByteLevelVocabulary:
-    """A byte-level BPE in the JSON format of the ``tokenizers`` library. Only the driver needs the file."""
+    """A byte-level BPE in the JSON format of the ``tokenizers`` library. Executors do not need the file."""
 
     def __init__(self, path: str):
         self._json = Path(path).read_text(encoding="utf-8")
@@ -53,7 +53,7 @@ class ByteLevelVocabulary:
 
 
 class PieceVocabulary:
-    """A SentencePiece model that puts a space before every text. Only the driver needs the file."""
+    """A SentencePiece model that puts a space before every text. Executors do not need the file."""
 
     def __init__(self, path: str):
         self._model = Path(path).read_bytes()
