@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from flawtrail.graph.components import connected_components, with_root
+from flawtrail.graph.components import TASK_LINKS, connected_components, with_root
 from flawtrail.llm.batches import byte_slices, map_batches, map_slices, rows_in
 from flawtrail.llm.frames import KEY, keyed_texts, match_documents, store
 from flawtrail.llm.shingles import RarityOrder, Shingles, overlap, rarity_order
@@ -123,7 +123,8 @@ class JaccardJoin:
         If a round connected only a few nodes of a bucket per partner drawn, then all its pairs hold only a few links
         per node. So the next round may as well be its last.
         """
-        roots = connected_components(self._verified(self._central_candidates()).select("left", "right"))
+        links = self._verified(self._central_candidates())
+        roots = _components(links.select("left", "right"), links.count())
         placed, partners = self._placed().withColumn("were_outside", F.lit(None).cast("long")), _FIRST_PARTNERS
         while not placed.isEmpty():
             mixed = self._mixed_buckets(with_root(placed, roots, "node"))
@@ -301,10 +302,15 @@ class JaccardJoin:
         return store(map_batches(tiles, kernel, schema))
 
 
+def _components(pairs: DataFrame, count: int) -> DataFrame:
+    """Tiles leave their links in many small files. The fuller a task is, the more passes its own shortening saves."""
+    return connected_components(pairs.coalesce(max(1, ceil(count / TASK_LINKS))))
+
+
 def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     """The components after further links. Only the links between their roots have to be resolved."""
     ends = with_root(with_root(links, roots, "left").withColumnRenamed("root", "left_root"), roots, "right")
-    moves = connected_components(ends.select("left_root", "root"))
+    moves = _components(ends.select("left_root", "root"), links.count())
     return store(with_root(roots.withColumnRenamed("root", "old"), moves, "old").select("node", "root").union(moves))
 
 
