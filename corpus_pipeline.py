@@ -15,11 +15,6 @@ from flawtrail.llm.secret_examples import starter_findings
 from flawtrail.storage import scratch_folder, scratch_scope, write_table
 
 
-def _release_earlier_steps(spark: SparkSession) -> None:
-    """Spark frees the broadcasts and shuffle records of finished steps only after a garbage collection."""
-    spark._jvm.System.gc()
-
-
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality ranking rejects; documents that tie at the cut-off stay.
 
@@ -33,7 +28,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A similarity of exactly 0.8 links, and very long texts are compared whole. Null and blank texts all stay.
     """
-    _release_earlier_steps(spark)
     return JaccardJoin(docs, shingle_words=5, threshold=0.8).without_duplicates()
 
 
@@ -42,7 +36,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Very long texts are searched to their end. Null and empty texts stay.
     """
-    _release_earlier_steps(spark)
     leaks = decontamination.find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"), containment=True)
     return decontamination.without_leaks(docs, leaks)
 
@@ -53,7 +46,6 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A candidate goes if half the trees or more vote for it, however far into a text. Every row stays, and nulls too.
     """
     forest, length = secrets.train_forest(starter_findings(spark)), F.coalesce(F.length("text"), F.lit(0))
-    _release_earlier_steps(spark)
 
     def counted(rows: DataFrame, sign: int) -> DataFrame:
         return rows.withColumn("n_chars", F.col("n_chars") + sign * length) if "n_chars" in rows.columns else rows
@@ -67,7 +59,6 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens, and very long ones are encoded whole.
     """
-    _release_earlier_steps(spark)
     return bpe.round_trip(docs, standard_vocabulary()).selectExpr(
         "doc_id", "length(packed_ids) DIV 4 AS n_tokens", "packed_ids", "sha2(text, 256) AS decoded_sha256"
     )
