@@ -26,12 +26,14 @@ _ANYWHERE = "<||||(|use |value: |key = |id=>"
 _SECRET_FORMS = [
     (_NAMED_SECRET, "<hex 12 64>", ""),
     (_NAMED_SECRET, "<hex 12 24>", ""),
+    ("<secret_key|SECRET_KEY|secret_key_base|SECRET_KEY_BASE|signing_key>" + _ASSIGN, "<hex 64 128>", ""),
     (_NAMED_SECRET, "<HEX 16 40>", ""),
     (_NAMED_SECRET, "<alnum 10 48>", ""),
     (_NAMED_SECRET, "<base64 24 60><|=|==>", ""),
     (_NAMED_SECRET, "<upper 0 1><letters 4 8><digits 1 4><|!|#|*><letters 0 4>", ""),
     (_SECRET_NAME + "< | is | was |! | - >", "<hex 24 48>", ""),
     ("<Authorization: Bearer |Bearer |token >", "<alnum 24 60>", ""),
+    ('<Authorization|authorization|Proxy-Authorization><: |": ">Basic ', "<base64 16 80><|=|==>", ""),
     ("<postgres|mysql|https|amqp>://<word>:", "<alnum 8 24>", "@<word>.example"),
     (_ANYWHERE, "<AKIA|ASIA><upper 16 16>", ""),
     (_ANYWHERE, "<AKIA|ASIA><upper 16 16>", ""),

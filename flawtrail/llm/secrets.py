@@ -59,7 +59,10 @@ _CANDIDATE = rf"{_PRIVATE_KEY}|(?<![A-Za-z0-9])(?:{_VALUE}|{_TOKEN})"
 _ISSUER_PREFIX = r"^(?:A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|eyJ|-----BEGIN)"
 _TEMPLATE = r"^[<{\[]|^[$%][{(]?[A-Z_]++\W*$|^[\w.]++[(\[](?:$|.*[)\]]\W?$)|^(?!-----).*([^-])\1{4}"
 _ADDRESS = r"^[\w.+-]++@[\w-]++(?:\.[\w-]++)++\W?$"
-_SECRET_WORDS = "passw|passphrase|(?<![a-z])pass(?![a-z])|pwd|secret|token|key|auth|bearer|credential"
+_SECRET_WORDS = (
+    "passw|passphrase|(?<![a-z])pass(?![a-z])|pwd|secret|token|key|key_base|auth|bearer|credential"
+    r"|authorization\W+basic"
+)
 _HARMLESS_WORDS = r"commit|sha\d*|md5|checksum|digest|hash|uuid|(?<![a-z])id(?![a-z])|version|etag|integrity|revision"
 _SAMPLE_WORDS = "example|sample|dummy|fake|placeholder"
 _SAMPLE_PATH = r"test|example|sample|fixture|docs?/|\.md$|\.lock$"
