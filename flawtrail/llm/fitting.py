@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_BLOCK_ROWS = 2048
 _NEWTON_STEPS = 25
 _SPLIT_POINTS = 32
 
@@ -12,13 +13,20 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def row_blocks(rows: int) -> list[slice]:
+    """Runs of rows to work on in turn, so that temporary arrays stay far smaller than the sample."""
+    return [slice(start, start + _BLOCK_ROWS) for start in range(0, rows, _BLOCK_ROWS)]
+
+
 def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
     """The weights that minimise logistic loss plus an L2 penalty, by Newton's method. There is no intercept."""
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(features @ weights.astype(features.dtype))
         gradient = features.T @ (chances - targets).astype(features.dtype) + ridge * weights
-        curvature = (features.T * (chances * (1 - chances))) @ features + ridge * np.eye(len(weights))
+        variances, curvature = chances * (1 - chances), ridge * np.eye(len(weights))
+        for block in row_blocks(len(features)):
+            curvature += (features[block].T * variances[block]) @ features[block]
         step = np.linalg.solve(curvature, gradient)
         weights -= step
         if np.abs(step).max() < 1e-4:

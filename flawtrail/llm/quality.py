@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawtrail.llm.batches import Words, flat_bytes, map_slices, offsets_of, run_starts
-from flawtrail.llm.fitting import fit_logistic
+from flawtrail.llm.fitting import fit_logistic, row_blocks
 from flawtrail.llm.frames import KEY, keyed_texts, match_documents, store
 from flawtrail.operators.skew import join_skewed
 
@@ -79,7 +79,9 @@ def fit_ranker(described: DataFrame, preferences: DataFrame, max_pairs: int = MA
     winners, losers = (_matrix(sample[f"{side}_statistics"].combine_chunks()) for side in ("winner", "loser"))
     seen = np.concatenate([winners, losers]) if len(sample) else np.zeros((1, _STATISTICS))
     knots = np.quantile(seen, _KNOT_QUANTILES, axis=0).T.astype(np.float32)
-    differences = _features(winners, knots) - _features(losers, knots)
+    differences = np.empty((len(sample), np.diff(knots).size), np.float32)
+    for block in row_blocks(len(sample)):
+        differences[block] = _features(winners[block], knots) - _features(losers[block], knots)
     # Many pairs among few documents are little evidence, so the penalty goes by the documents on the scarcer side.
     documents = min(len(sample[side].unique()) for side in ("winner", "loser"))
     ridge = (len(sample) + 1) * (1e-3 + 2 / (documents + 1))
