@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawtrail.llm.memory import trim_native_heap
 from flawtrail.operators.skew import broadcast_if_small, join_skewed
 from flawtrail.storage import materialize
 
@@ -29,12 +30,14 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write one step of a job to the shared folder, and have Spark release the shuffle files that led to it.
+    """Write one step of a job to the shared folder, and release the shuffle files and the memory that led to it.
 
     Disk use is then that of the largest step rather than the sum of all, and a lost executor repeats no earlier step.
     """
     with _releasing_shuffles(rows.sparkSession):
-        return materialize(rows.select("*"))
+        stored = materialize(rows.select("*"))
+    trim_native_heap(rows.sparkSession)
+    return stored
 
 
 @contextmanager
