@@ -15,6 +15,8 @@ from flawtrail import storage
 
 RUN_NAME = re.compile("run-([0-9]{8})")
 _LEVEL_NAME = re.compile(r"[0-9]{2}(\.json)?")
+# Versions without manifests ended each run with this file.
+_OLD_END_MARKER = "_COMPLETE"
 
 
 class KeyedFile(NamedTuple):
@@ -51,9 +53,11 @@ class Manifest:
 
     @classmethod
     def newest(cls, spark: SparkSession, root: str) -> "Manifest":
-        """The manifest of the last finished run in a folder."""
-        run = last_finished_run(spark, root)
-        outputs = json.loads(storage.read_text(spark, _manifest_path(root, run))) if run else {}
+        """The manifest of the last finished run in a folder. A folder from before manifests is refused."""
+        if not (run := last_finished_run(spark, root)):
+            _refuse_old_layout(spark, root)
+            return cls()
+        outputs = json.loads(storage.read_text(spark, _manifest_path(root, run)))
         return cls(run, {name: [_parsed_layer(**own) for own in layers] for name, layers in outputs.items()})
 
     def publish(self, spark: SparkSession, root: str) -> None:
@@ -81,6 +85,15 @@ def last_finished_run(spark: SparkSession, root: str) -> int:
     return int(_last_digits(spark, f"{root}/_manifests") or 0)
 
 
+def _refuse_old_layout(spark: SparkSession, root: str) -> None:
+    """Such a folder would read as empty, and after one more run its whole history would be listed as obsolete."""
+    for name in filter(RUN_NAME.fullmatch, storage.child_names(spark, str(root))):
+        if storage.exists(spark, f"{root}/{name}/{_OLD_END_MARKER}"):
+            raise ValueError(
+                f"{root} was written by a version without manifests. Use a new folder; 'restore' takes a history over."
+            )
+
+
 def _manifest_path(root: str, run: int) -> str:
     return f"{root}/_manifests/{'/'.join(re.findall('..', f'{run:08d}'))}.json"
 

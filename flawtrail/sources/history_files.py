@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from flawtrail import storage
 from flawtrail.functions.text import computed_once, parse_whole_json
 from flawtrail.operators.skew import first_per_key, join_skewed, number_rows
-from flawtrail.sinks.manifest import RUN_NAME
+from flawtrail.sinks.manifest import RUN_NAME, last_finished_run
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.json_records import JSON_SPACE, RECORD_END, cut_records
 from flawtrail.sources.schemas import STORED_SIGHTINGS
@@ -78,7 +78,7 @@ def records_at(spark: SparkSession, paths: Sequence[str], repos: DataFrame | Non
 
 def _paths_in_force(spark: SparkSession, folder: str) -> list[str]:
     names, published = storage.child_names(spark, folder), OutputFolder(spark, folder)
-    if not any(map(RUN_NAME.fullmatch, names)) or published.last_run() is None:
+    if not any(map(RUN_NAME.fullmatch, names)) or not last_finished_run(spark, folder):
         return [folder] if names else []
     others = [f"{folder}/{name}" for name in names if not (RUN_NAME.fullmatch(name) or name.startswith(("_", ".")))]
     return others + published.piece_paths()

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from flawtrail import storage
+from flawtrail.jobs import sightings
 from flawtrail.operators import mining
 from flawtrail.sinks import keyed_table, output_folder
 from flawtrail.sinks.history_store import HistoryStore
@@ -55,6 +56,20 @@ def test_a_run_that_stops_before_its_manifest_or_is_overtaken_does_not_count(spa
     assert out.superseded_runs() == [slow.folder]
 
 
+def test_a_folder_from_before_manifests_is_refused_untouched_and_can_be_restored(table, out, tmp_path):
+    old, repos = tmp_path / "old", table("repos", [repo(1, "vul_sightings_kit")])
+    export = old / "run-00000002/history_json/name=vul_sightings_kit"
+    export.mkdir(parents=True)
+    (export / "part-0.json").write_text('{"hash": "a", "reference": "BID-1"}\n')
+    (old / "run-00000002/_COMPLETE").touch()
+    (old / "run-00000001").mkdir()
+    before = set(old.rglob("*"))
+    with pytest.raises(ValueError, match="without manifests"):
+        sightings.update(repos, table("commits", [commit("b", 1, "BID-2")]), str(old))
+    assert rows_of(sightings.restore(repos, str(old), out.root), "repo_id", "reference") == [(1, "BID-1")]
+    assert set(old.rglob("*")) == before
+
+
 def test_a_keyed_table_equals_a_list_under_random_changes_and_needs_no_obsolete_file(table, out, monkeypatch):
     monkeypatch.setattr(keyed_table, "FILE_ROWS", 7)
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
