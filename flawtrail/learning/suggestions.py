@@ -6,16 +6,19 @@ TF-IDF vectors, divided by the root of the subject's number of CVEs, and a CVE s
 words, above all product names, decide. Every word is stored once, however many CVEs it speaks of.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flawtrail.functions.ids import VULNERABILITY_IDS, only_cves
 from flawtrail.functions.text import computed_once, words
+from flawtrail.learning.ranking import rank_tile
 from flawtrail.operators.exploits import MODULE_KEY, current_modules
 from flawtrail.operators.skew import join_skewed
-from flawtrail.storage import materialize
+from flawtrail.storage import materialize, materialize_observed
 
-_DIGITS = 9
+TILE_WORDS = 1_000_000
 
 
 def _cves_in(text: str) -> Column:
@@ -44,38 +47,71 @@ def _word_counts(commits: DataFrame, places: int) -> DataFrame:
     )
 
 
-def _best(products: DataFrame, places: int) -> DataFrame:
-    """The best CVEs for each text, from rows that pair its word ``weight`` with a subject's ``profile``."""
+def _vectors(weighted: DataFrame, key: str, size: str) -> DataFrame:
+    """For each ``key``, its hashed ``words``, commonest first, and their ``weights`` at length 1 / sqrt(``size``)."""
+    terms = F.expr("sort_array(collect_list(struct(holders, xxhash64(word) AS word, weight)), false) AS terms")
+    length = F.expr(f"sqrt(aggregate(terms.weight, 0D, (total, own) -> total + own * own) * {size})")
+    return (
+        weighted.groupBy(key)
+        .agg(terms)
+        .select("*", computed_once(length).alias("length"))
+        .selectExpr(key, "terms.word AS words", "transform(terms.weight, own -> own / length) AS weights")
+    )
+
+
+def _distinct_profiles(profiles: DataFrame, places: int) -> DataFrame:
+    """Subjects with equal profiles always tie, so they become one row with the first of all their ``leaders``."""
+    place = F.dense_rank().over(Window.partitionBy("words", "weights").orderBy("reference"))
+    return (
+        profiles.selectExpr("words", "weights", "explode(subject.leaders) AS reference")
+        .withColumn("place", place)
+        .where(F.col("place") <= places)
+        .groupBy("words", "weights")
+        .agg(F.collect_set("reference").alias("leaders"))
+    )
+
+
+def _best(texts: DataFrame, profiles: DataFrame, places: int, scouts: int, tile_words: int) -> DataFrame:
+    """The best CVEs for each text. Every block of texts meets every shard of profiles, and only winners leave there."""
+    spark = texts.sparkSession
+    texts, (text_words,) = materialize_observed(texts, "coalesce(sum(size(words)), 1)")
+    profiles, (profile_words,) = materialize_observed(profiles, "coalesce(sum(size(words)), 1)")
+    shards = math.ceil(profile_words / tile_words)
+    blocks = max(math.ceil(text_words / tile_words), math.ceil(spark.sparkContext.defaultParallelism / shards))
+    block, shard = f"int(pmod(xxhash64(text_id), {blocks}))", f"int(pmod(xxhash64(words, weights), {shards}))"
+
+    def dealt(rows: DataFrame, first: str, count: int, step: int) -> GroupedData:
+        tiles = F.expr(f"explode(sequence({first}, {first} + {(count - 1) * step}, {step}))")
+        return rows.withColumn("tile", tiles).repartitionById(blocks * shards, "tile").groupBy("tile")
+
+    tiles = dealt(texts, f"{block} * {shards}", shards, 1).cogroup(dealt(profiles, shard, blocks, shards))
+    winners = tiles.applyInArrow(
+        lambda left, right: rank_tile(left, right, places, scouts), "text_id string, reference string, score double"
+    )
     ranking = Window.partitionBy("text_id").orderBy(F.desc("score"), "reference")
     return (
-        products.groupBy("text_id", "subject")
-        .agg(F.expr(f"round(sum(weight * profile), {_DIGITS}) AS score"))
-        .selectExpr("text_id", "score", "explode(subject.leaders) AS reference")
-        .groupBy("text_id", "reference")
+        winners.groupBy("text_id", "reference")
         .agg(F.max("score").alias("score"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
     )
 
 
-def suggest_cves(commits: DataFrame, catalogs: DataFrame, places: int = 3, scouts: int = 5) -> DataFrame:
+def suggest_cves(
+    commits: DataFrame, catalogs: DataFrame, places: int = 3, scouts: int = 5, tile_words: int = TILE_WORDS
+) -> DataFrame:
     """The best CVEs for each current module, by its name and description, among all that share a word with it.
 
-    Modules are not compared with all CVEs. The ``scouts`` subjects that weigh each word most give a module a score that
-    its last place will reach at least. Its commonest words, as long as they cannot add up to that, raise no candidates.
-    This loses nothing, and the candidates are scored in full. Modules with the same text are scored once.
+    Modules are not compared with all CVEs. The first ``scouts`` subjects of each word give a module a score that its
+    last place will reach at least, and subjects that cannot reach it are passed over. This loses nothing, and the
+    others are scored in full. Pairs exist only inside tasks, each of which holds about ``tile_words`` words of either
+    side at most. Modules with the same text are scored once.
     """
     counts = materialize(_word_counts(commits, places))
     subjects = counts.select("subject.id").distinct().count()
-    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    holders = materialize(counts.groupBy("word").agg(F.count("*").alias("holders")))
     weight = F.expr(f"(1 + ln(count)) * pow(ln({subjects + 2} / coalesce(holders, 1)), 2)")
-
-    weighted = join_skewed(counts, holders, ["word"]).select("subject", "word", weight.alias("weight"))
-    lengths = weighted.groupBy("subject").agg(F.expr("sqrt(sum(weight * weight) * subject.size) AS length"))
-    profiles = materialize(
-        join_skewed(weighted, lengths, ["subject"]).selectExpr("subject", "word", "weight / length AS profile")
-    )
-    peaks = profiles.groupBy("word").agg(F.count("*").alias("holders"), F.max("profile").alias("peak"))
+    profiles = _vectors(join_skewed(counts, holders, ["word"]).withColumn("weight", weight), "subject", "subject.size")
 
     modules = (
         current_modules(catalogs, "name", "description")
@@ -84,18 +120,7 @@ def suggest_cves(commits: DataFrame, catalogs: DataFrame, places: int = 3, scout
     )
     texts = modules.select("text_id", "text").distinct()
     terms = texts.select("text_id", F.explode(_wording(F.col("text"))).alias("word")).groupBy("text_id", "word").count()
-    one_text = Window.partitionBy("text_id")
-    vectors = join_skewed(terms, peaks, ["word"], "left")
-    vectors = materialize(vectors.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(one_text))))
-
-    strongest = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("profile"), "subject.id"))
-    scouted = join_skewed(vectors, profiles.withColumn("rank", strongest).where(F.col("rank") <= scouts), ["word"])
-    floors = _best(scouted, places).where(F.col("place") == places).selectExpr("text_id", "score AS floor")
-    so_far = one_text.orderBy(F.desc_nulls_last("holders"), "word")
-    at_most = F.least(F.expr("sum(weight * peak)").over(so_far), F.sqrt(F.expr("sum(weight * weight)").over(so_far)))
-    bounded = vectors.join(floors, "text_id", "left").withColumn("at_most", at_most)
-    telling = bounded.where(f"floor IS NULL OR at_most + 1e-{_DIGITS - 1} >= floor")
-
-    candidates = join_skewed(telling, profiles, ["word"]).select("text_id", "subject").distinct()
-    best = _best(join_skewed(join_skewed(candidates, vectors, ["text_id"]), profiles, ["subject", "word"]), places)
+    vectors = _vectors(join_skewed(terms, holders, ["word"], "left").withColumn("weight", weight), "text_id", "1")
+
+    best = _best(vectors, _distinct_profiles(profiles, places), places, scouts, tile_words)
     return join_skewed(modules, best, ["text_id"]).select(*MODULE_KEY, "place", "reference", "score")

@@ -1,9 +1,12 @@
+import io
 import os
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrameReader
 
+from flawtrail import storage
 from flawtrail.session import build_session
 from flawtrail.sinks.output_folder import ADDITION, OutputFolder, Run
 from tests import made_up
@@ -105,3 +108,20 @@ def opened(monkeypatch) -> list[str]:
 
     monkeypatch.setattr(DataFrameReader, "parquet", noting)
     return paths
+
+
+@pytest.fixture
+def shuffled(monkeypatch, settings):
+    """The rows of each shuffle behind the tables that get stored, when Spark broadcasts nothing of its own accord."""
+    counts, write_table = [], storage.write_table
+
+    def noting(rows, path):
+        rows.collect()
+        with redirect_stdout(io.StringIO()) as plan:
+            rows.explain("formatted")
+        counts.extend(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan.getvalue())))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(storage, "write_table", noting)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield counts

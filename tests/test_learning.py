@@ -13,6 +13,7 @@ from flawtrail.plans.models import queries
 from flawtrail.plans.statements import expand, statement
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.tables import read_table, read_tables
+from flawtrail.storage import materialize
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.made_up import catalog, change, commit, module
 
@@ -128,9 +129,23 @@ def test_skipping_common_words_loses_no_suggestion(table):
     unpruned = rows_of(suggestions.suggest_cves(commits, catalogs, scouts=0))
     assert [row[2] for row in unpruned] == [1, 2, 3] * 40
     assert rows_of(suggestions.suggest_cves(commits, catalogs)) == unpruned
+    assert rows_of(suggestions.suggest_cves(commits, catalogs, scouts=1, tile_words=70)) == unpruned
     assert suggestions.suggest_cves(commits.limit(0), catalogs).isEmpty()
 
 
+def test_words_that_all_share_do_not_shuffle_every_pair_of_module_and_cve(table, shuffled):
+    names = [f"q{first}{second}" for first in "abcdefghij" for second in "abcdefghij"]
+    commits = [commit(name, 0, f"Fix overflow in {name} CVE-2020-{100 + number}") for number, name in enumerate(names)]
+    catalogs = [catalog(1, 0, {name: module(name=name, description="Overflow in it") for name in names})]
+    suggested = materialize(suggestions.suggest_cves(table("commits", commits), table("module_catalogs", catalogs)))
+    assert rows_of(suggested, "module_key", "place", "reference") == [
+        (name, place, f"CVE-2020-{100 + own}")
+        for number, name in enumerate(names)
+        for place, own in zip((1, 2, 3), dict.fromkeys([number, 0, 1, 2]))
+    ]
+    assert max(shuffled) <= 10 * len(names)
+
+
 def test_topics_recover_the_flaw_classes_that_module_keys_name(spark, data_dir, tmp_path):
     assigned = models.discover_topics(read_table(spark, data_dir, "module_catalogs"), str(tmp_path))
     pairs = [(topic, key.rsplit("_", 1)[-1]) for topic, key in rows_of(assigned, "topic", "module_key")]
