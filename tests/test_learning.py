@@ -13,7 +13,7 @@ from flawtrail.plans.models import queries
 from flawtrail.plans.statements import expand, statement
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.tables import read_table, read_tables
-from flawtrail.storage import materialize
+from flawtrail.storage import materialize, materialize_observed
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.made_up import catalog, change, commit, module
 
@@ -92,6 +92,13 @@ def test_held_out_labels_do_not_reach_the_model(spark):
     assert scores("true") == pytest.approx(scores("id % 3 = 1"))
 
 
+def test_a_model_scores_in_a_session_that_has_observed_metrics(spark):
+    columns = "id", "array(string(id % 2)) AS tokens", "'train' AS split", "id % 2 = 0 AS label"
+    rows, _ = materialize_observed(spark.range(60, numPartitions=1).selectExpr(*columns), "count(*)")
+    scores = rows_of(classifier.score(classifier.fit(rows), rows), "id", "score")
+    assert [score > 0.5 for _, score in scores] == [True, False] * 30
+
+
 def test_a_cve_is_described_only_by_its_early_commits_outside_publishers(table):
     catalogs = table("module_catalogs", [catalog(1, 0, None, repo_id=2)])
     early = [commit("a", 0, "Fix CVE-2020-1"), commit("b", 30, "Harden CVE-2020-1")]
