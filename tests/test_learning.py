@@ -99,6 +99,14 @@ def test_a_model_scores_in_a_session_that_has_observed_metrics(spark):
     assert [score > 0.5 for _, score in scores] == [True, False] * 30
 
 
+def test_the_exploit_model_is_trained_in_a_session_that_has_observed_metrics(table, tmp_path):
+    rows = [commit("a", 0, "Fix CVE-2020-1"), commit("b", 0, "Harden CVE-2020-2")]
+    commits, _ = materialize_observed(table("commits", rows), "count(*)")
+    catalogs = table("module_catalogs", [catalog(1, 0, {"a": module("CVE-2020-1")}, repo_id=2)])
+    scores = models.train_exploit_model(commits, catalogs, str(tmp_path)).where("score BETWEEN 0 AND 1")
+    assert rows_of(scores, "reference", "label") == [("CVE-2020-1", True), ("CVE-2020-2", False)]
+
+
 def test_a_cve_is_described_only_by_its_early_commits_outside_publishers(table):
     catalogs = table("module_catalogs", [catalog(1, 0, None, repo_id=2)])
     early = [commit("a", 0, "Fix CVE-2020-1"), commit("b", 30, "Harden CVE-2020-1")]
