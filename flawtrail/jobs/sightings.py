@@ -26,7 +26,7 @@ from flawtrail.operators.ledger import Batch
 from flawtrail.operators.mining import COMMIT_KEY, sightings
 from flawtrail.operators.skew import join_skewed
 from flawtrail.operators.tags import TagPolicy
-from flawtrail.sinks.exports import write_csv, write_json
+from flawtrail.sinks.exports import write_json_and_csv
 from flawtrail.sinks.history_store import HISTORY, HistoryStore
 from flawtrail.sinks.keyed_table import KeyedTable
 from flawtrail.sinks.output_folder import REPLACEMENT, OutputFolder, Run
@@ -77,8 +77,7 @@ def _export(run: Run, table: DataFrame, repos: DataFrame, suffix: str = "") -> N
     as_json, as_csv = f"history_json{suffix}", f"history_csv{suffix}"
     side_by_side(
         run.spark,
-        lambda: write_json(named, run.path(as_json), order, name, SIGHTINGS.names),
-        lambda: write_csv(named, run.path(as_csv), order, name, SIGHTINGS.names),
+        lambda: write_json_and_csv(named, run.path(as_json), run.path(as_csv), order, name, SIGHTINGS.names),
         lambda: run.list_pieces(_EXPORTS, [as_json, as_csv], pieces),
     )
 

@@ -4,19 +4,34 @@ An export is a folder of part files whose names follow the row order, so even th
 written by many tasks. With ``named_by``, each value of that expression gets a subfolder ``name=<value>``.
 """
 
+import csv
+import io
 import math
-from collections.abc import Sequence
-
+import sys
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flawtrail.functions.paths import folder_name
-from flawtrail.storage import PLAIN_LOCAL_FILES
+from flawtrail.storage import PLAIN_LOCAL_FILES, as_uri, create_marker, exists
+
+# Tasks receive these functions by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Order = Sequence[Column | str]
 
 ROWS_PER_FILE = 1_000_000
+BUFFER_BYTES = 1 << 16
 ISO_SECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
 CSV_OPTIONS = {
     **ISO_SECONDS,
@@ -29,6 +44,8 @@ CSV_OPTIONS = {
 
 _MIN_ROWS_PER_TASK = 500
 _NAME = "name"
+# What Spark's writers call the folder of a null or empty name.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def writing_tasks(stored: DataFrame) -> int:
@@ -41,14 +58,17 @@ def writing_tasks(stored: DataFrame) -> int:
     return max(1, min(rows // _MIN_ROWS_PER_TASK, cores), math.ceil(rows / ROWS_PER_FILE))
 
 
-def _ordered_writer(rows: DataFrame, order: Order, named_by: Column | None, columns: Order) -> DataFrameWriter:
-    if named_by is None:
-        return rows.orderBy(*order).select(*columns).write.options(**PLAIN_LOCAL_FILES)
+def _ordered_by_name(rows: DataFrame, order: Order, named_by: Column, columns: Order) -> DataFrame:
     if _NAME in rows.columns:
         raise ValueError(f"Rename the column '{_NAME}': it would clash with the folders of the export.")
     ranges = rows.withColumn(_NAME, folder_name(named_by)).repartitionByRange(writing_tasks(rows), _NAME, *order)
-    in_order = ranges.sortWithinPartitions(_NAME, *order).select(_NAME, *columns)
-    return in_order.write.options(**PLAIN_LOCAL_FILES).partitionBy(_NAME)
+    return ranges.sortWithinPartitions(_NAME, *order).select(_NAME, *columns)
+
+
+def _ordered_writer(rows: DataFrame, order: Order, named_by: Column | None, columns: Order) -> DataFrameWriter:
+    if named_by is None:
+        return rows.orderBy(*order).select(*columns).write.options(**PLAIN_LOCAL_FILES)
+    return _ordered_by_name(rows, order, named_by, columns).write.options(**PLAIN_LOCAL_FILES).partitionBy(_NAME)
 
 
 def _is_list(field: T.StructField) -> bool:
@@ -76,6 +96,56 @@ def write_csv(
     _ordered_writer(rows, order, named_by, cells).options(**CSV_OPTIONS).csv(path)
 
 
+def write_json_and_csv(
+    rows: DataFrame, json_path: str, csv_path: str, order: Order, named_by: Column, columns: Sequence[str] = ()
+) -> None:
+    """``write_json`` and ``write_csv`` of the same rows, for exports with very many names.
+
+    On a mounted disk, Hadoop may start a process for every file and folder, and the driver then moves the folders one
+    by one. So there the rows are sorted once, Spark formats them, and each task writes both kinds of file in place.
+    """
+    spark, paths = rows.sparkSession, {"json": json_path, "csv": csv_path}
+    uris = {kind: as_uri(spark, path) for kind, path in paths.items()}
+    if not all(uri.startswith("file:") for uri in uris.values()):
+        write_json(rows, json_path, order, named_by, columns)
+        write_csv(rows, csv_path, order, named_by, columns)
+        return
+    if taken := [path for path in paths.values() if exists(spark, path)]:
+        raise FileExistsError(f"{taken[0]} already exists.")
+    schema, header = rows.select(*columns or rows.columns).schema, io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(schema.names)
+    lines = [
+        F.to_json(F.struct(*schema.names), {**ISO_SECONDS, "ignoreNullFields": "false"}).cast("binary").alias("json"),
+        F.to_csv(F.struct(*csv_cells(schema)), CSV_OPTIONS).cast("binary").alias("csv"),
+    ]
+    write = partial(_write_parts, uris=uris, headers={"json": b"", "csv": header.getvalue().encode()})
+    _ordered_by_name(rows, order, named_by, lines).mapInArrow(write, f"{_NAME} string").count()
+    for path in paths.values():
+        create_marker(spark, f"{path}/_SUCCESS")
+
+
+def _write_parts(
+    batches: Iterable[pa.RecordBatch], uris: dict[str, str], headers: dict[str, bytes]
+) -> Iterator[pa.RecordBatch]:
+    """A part is hidden until it is whole, and named after its task, so a second attempt replaces it."""
+    roots, task = {kind: FileSystem.from_uri(uri) for kind, uri in uris.items()}, TaskContext.get().partitionId()
+    rows = (row for batch in batches for row in zip(*(batch[own].to_pylist() for own in (_NAME, *uris))))
+    for name, own_rows in groupby(rows, itemgetter(0)):
+        folder, draft, files = f"{_NAME}={name or _NO_NAME}", f"_{uuid.uuid4().hex}", []
+        with ExitStack() as opened:
+            for kind, (system, root) in roots.items():
+                system.create_dir(f"{root}/{folder}")
+                stream = system.open_output_stream(f"{root}/{folder}/{draft}", buffer_size=BUFFER_BYTES)
+                files.append(opened.enter_context(stream))
+                stream.write(headers[kind])
+            for _, *lines in own_rows:
+                for file, line in zip(files, lines):
+                    file.write(line + b"\n")
+        for kind, (system, root) in roots.items():
+            system.move(f"{root}/{folder}/{draft}", f"{root}/{folder}/part-{task:05d}.{kind}")
+        yield pa.record_batch({_NAME: [folder]})
+
+
 def write_text(rows: DataFrame, path: str, line: Column, order: Order, named_by: Column | None = None) -> None:
     """Write the ``line`` of each row, followed by a line feed."""
     _ordered_writer(rows, order, named_by, [line.alias("value")]).text(path)

@@ -337,3 +337,19 @@ def test_a_lookup_reads_one_shard_and_a_rerun_leaves_no_stale_one(spark, table,
     rewritten = shards.write_shards(mining.mentions(others), out.root)
     assert rows_of(shards.shard_summary(rewritten)) == [("VU/12", 1, 1, 1)]
     assert shards.look_up(spark, out.root, "CVE-2020-1").isEmpty()
+
+
+def test_both_exports_share_one_sort_and_equal_what_spark_writes(spark, awkward_dir, out, tmp_path, monkeypatch):
+    sorts = []
+    monkeypatch.setattr(exports, "writing_tasks", lambda rows: sorts.append(rows) or 3)
+    repos, commits = read_tables(spark, awkward_dir, "repos", "commits")
+    named = history.with_basename(sightings.backfill(repos, commits, out.root), repos)
+    assert len(sorts) == 1
+
+    def lines(folder: Path) -> dict[str, list[bytes]]:
+        parts = {own.name: sorted(own.glob("part-*")) for own in folder.glob("name=*")}
+        return {name: sorted({*b"".join(map(Path.read_bytes, own)).split(b"\n")}) for name, own in parts.items()}
+
+    for kind, write in (("json", exports.write_json), ("csv", exports.write_csv)):
+        write(named, str(tmp_path / kind), history.export_order(), F.col("outfile_basename"), SIGHTINGS.names)
+        assert lines(Path(out.current(f"history_{kind}"))) == lines(tmp_path / kind) != {}
