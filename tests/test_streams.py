@@ -12,7 +12,7 @@ from flawtrail.plans.statements import statement
 from flawtrail.plans.streams import queries
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.tables import read_table, read_tables
-from flawtrail.streaming import catalogs, commits
+from flawtrail.streaming import catalogs, commits, feeds
 from flawtrail.streaming.feeds import Feed, replay
 from flawtrail.streaming.live_table import LiveTable, read_stream_table
 from tests import made_up
@@ -157,3 +157,11 @@ def test_replay_streams_a_table_of_many_files_in_place(spark, tmp_path):
         deliver(stored, [commit(str(number), number)])
     replayed = replay(spark, str(tmp_path), "commits")
     assert (replayed.folder, replayed.files_per_batch) == (stored.folder, 2)
+
+
+def test_state_partitions_beyond_the_cores_grow_with_the_root_of_the_rows(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(feeds, "_ROWS_PER_STATE_PARTITION", 1)
+    side = spark.sparkContext.defaultParallelism + 3
+    data_dir = made_up.write_tables(tmp_path, commits=[commit(str(number), 0) for number in range(side * side)])
+    with settings({"spark.sql.shuffle.partitions": str(side * side)}):
+        assert replay(spark, data_dir, "commits").state_partitions == side
