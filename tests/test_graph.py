@@ -17,6 +17,7 @@ from flawtrail.operators.containment import redundant_sources
 from flawtrail.operators.mining import findings
 from flawtrail.plans.statements import statement
 from flawtrail.sources.tables import read_table, read_tables
+from flawtrail.storage import materialize
 from tests import made_up
 from tests.compare import assert_matches_sql, in_order, rows_of, run_sql
 from tests.made_up import change, commit, day, naive, ref
@@ -211,6 +212,19 @@ def test_exact_origins_match_a_walk_through_all_ancestors(spark, data_root, tmp_
     assert any(row[4] for row in expected)
 
 
+def test_lines_that_no_fix_deletes_are_not_shuffled_one_by_one(table, shuffled):
+    lines = [f"line {number}" for number in range(2000)]
+    rows = [
+        commit("made", 0, "Start", change("a", lines, kind="ADD")),
+        commit("tidy", 1, "Tidy up", change("a", [], lines[1:]), parents=["made"]),
+        commit("fix", 2, "BID-1", change("a", [], lines[:1]), parents=["tidy"]),
+    ]
+    commits = table("commits", rows)
+    traced = materialize(blame.line_origins(CommitGraph.of(commits), findings(commits), commits))
+    assert rows_of(traced, "fix_hash", "origin_hash", "line_count") == [("fix", "made", 1)]
+    assert max(shuffled) < 50
+
+
 def maintained_history(repo_id: int, fixes: int) -> list[dict]:
     """A main line, and a maintenance branch that takes each fix in from a topic branch."""
     links = {"root": []}
