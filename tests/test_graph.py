@@ -269,6 +269,18 @@ def test_affected_releases_match_whole_sets_of_ancestors(spark, table):
     assert rows_of(found) == sorted(expected)
 
 
+def test_a_flaw_costs_only_the_releases_between_its_origin_and_its_fix(spark, table, shuffled):
+    size = 630
+    graph = CommitGraph.of(table("commits", [commit(str(seq), seq, parents=[str(seq - 1)]) for seq in range(size)]))
+    git_refs = table("git_refs", [ref("tag", f"v{seq}", str(seq)) for seq in range(size)])
+    traced = [(1, f"BID-{seq}", str(seq - 2), str(seq)) for seq in range(2, size)]
+    traced = spark.createDataFrame(traced, "repo_id long, reference string, origin_hash string, fix_hash string")
+    found = materialize(releases.affected_releases(graph, ChainLabels.of(graph), traced, git_refs))
+    expected = [(1, f"BID-{seq}", 2, f"v{seq - 2}", f"v{seq - 1}", f"v{seq}") for seq in range(2, size)]
+    assert rows_of(found) == sorted(expected)
+    assert max(shuffled) < 4 * size
+
+
 def test_a_fix_is_reverted_by_its_first_descendant_with_the_opposite_change(table):
     fix, undo = change("a.c", ["safe", "safe", None], ["unsafe"]), change("a.c", ["unsafe"], ["safe"])
     rows = [
