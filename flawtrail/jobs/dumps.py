@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawtrail.jobs.inbox import Inbox, list_files
-from flawtrail.jobs.sightings import renew_exports
+from flawtrail.jobs.sightings import exports_are_behind, renew_exports
 from flawtrail.jobs.steps import side_by_side
 from flawtrail.jobs.tagging import tag_table
 from flawtrail.operators import dumps
@@ -74,30 +74,42 @@ def load_dump_files(spark: SparkSession, path: str, repos: DataFrame, state_dir:
                 inbox.acknowledge(run, files)
 
 
-def refresh(pages: DataFrame, state_dir: str, repos: DataFrame | None = None) -> DataFrame:
+def refresh(pages: DataFrame, state_dir: str, repos: DataFrame | None = None, export: bool = True) -> DataFrame:
     """``load_dumps``, and then ``mine_loaded_dumps``."""
     load_dumps(pages, state_dir)
-    return mine_loaded_dumps(pages.sparkSession, state_dir, repos)
+    return mine_loaded_dumps(pages.sparkSession, state_dir, repos, export)
 
 
-def mine_loaded_dumps(spark: SparkSession, state_dir: str, repos: DataFrame | None = None) -> DataFrame:
+def mine_loaded_dumps(
+    spark: SparkSession, state_dir: str, repos: DataFrame | None = None, export: bool = True
+) -> DataFrame:
     """Mine each new or reopened dump from the marker to its head; return the history with each row's ``dump_no``.
 
     A commit counts once HEAD reaches it, and stays in the history if a forced push drops it. Several dumps in one call
     give what they would one by one. Sources that ``repos`` gives no basename export as ``vul_sightings_<repo_id>``.
     The markers are written last, and a run counts only when it is complete, so after a stop just call again.
+    Without ``export``, the exports wait for a later ``export_history``.
     """
     folder = OutputFolder(spark, state_dir)
     with scratch_scope(spark), folder.new_run() as run:
         state, mined_in = _State(run.earlier), run.base.written_in("markers")
         if run.base.written_in("dumps") > mined_in:
             _mine(run, state, materialize(state.dumps.where(F.col("run") > mined_in).drop("run")))
-            renew_exports(run, _named_sources(state.dumps, repos))
+            if export:
+                renew_exports(run, _named_sources(state.dumps, repos))
         run.write_table("markers", dumps.last_heads(state.dumps))
     firsts = _State(folder).mined.read().groupBy(*COMMIT_KEY).agg(F.min("dump_no").alias("dump_no"))
     return HistoryStore(folder).read().join(firsts, COMMIT_KEY, "left").select(*schemas.SIGHTINGS.names, "dump_no")
 
 
+def export_history(spark: SparkSession, state_dir: str, repos: DataFrame | None = None) -> None:
+    """Renew the exports of the sources whose history has changed since. If there are none, nothing is written."""
+    folder = OutputFolder(spark, state_dir)
+    if exports_are_behind(folder):
+        with scratch_scope(spark), folder.new_run() as run:
+            renew_exports(run, _named_sources(_State(run.earlier).dumps, repos))
+
+
 def page_receipts(spark: SparkSession, state_dir: str, sources: DataFrame | None = None) -> DataFrame:
     """What became of each page taken in, for all sources or a table of ``repo_id``.
 

@@ -21,13 +21,14 @@ def stream_dumps(feed: Feed, output_dir: str, repos: DataFrame | None = None) ->
 
     A receipt has the counts of ``dumps.page_receipts`` and the page's number of ``deliveries``. It is corrected when a
     late page turns out to hold a commit first, or a later dump merges a branch. A replayed batch changes nothing.
+    A source's exports are rewritten whole, so they are renewed once, after the last batch.
     """
     table, state_dir = live_table(feed, output_dir, PAGE_RECEIPTS, PAGE_KEY), state_folder(output_dir)
 
     def take_in(pages: DataFrame, batch_id: int) -> None:
         with scratch_scope(feed.spark):
             arrivals = materialize(pages.groupBy(*PAGE_KEY).agg(F.count("*").alias("deliveries")))
-            dumps.refresh(pages, state_dir, repos)
+            dumps.refresh(pages, state_dir, repos, export=False)
             counts = materialize(dumps.page_receipts(pages.sparkSession, state_dir, arrivals.select("repo_id")))
             before = materialize(table.read(only=counts))
             totals = arrivals.union(before.select(arrivals.columns)).groupBy(*PAGE_KEY)
@@ -35,4 +36,5 @@ def stream_dumps(feed: Feed, output_dir: str, repos: DataFrame | None = None) ->
             table.replace(after.select(*PAGE_RECEIPTS.names).subtract(before), batch_id)
 
     drain(feed.read().writeStream.foreachBatch(take_in), feed, output_dir)
+    dumps.export_history(feed.spark, state_dir, repos)
     return table.read()

@@ -213,3 +213,20 @@ def test_a_dump_file_that_was_still_growing_is_completed_and_then_left_alone(spa
     runs = out.last_run().number
     dumps.load_dump_files(spark, str(log.parent), repos, out.root)
     assert out.last_run().number == runs
+
+
+def test_a_stream_exports_once_after_its_batches_and_makes_up_for_a_stop(spark, tmp_path, monkeypatch):
+    feed, output_dir = Feed(spark, str(tmp_path / "pages"), "git_dumps", files_per_batch=1), str(tmp_path / "out")
+    Path(feed.folder).mkdir()
+    people = "author Ada <ada@mail.example> 1 +0000\ncommitter Ada <ada@mail.example> 1 +0000"
+    for number in (1, 2):
+        text = f"commit {sha(str(number))} (HEAD -> refs/heads/main)\n{people}\n\n    Fix BID-{number}\n"
+        row = {**repo(1), "dump_no": number, "page_no": 0, "dumped_at": day(number), "dump_text": text}
+        pq.write_table(arrow_table("git_dumps", [row]), f"{feed.folder}/{number}.parquet")
+    with monkeypatch.context() as patch:
+        patch.setattr(dumps, "renew_exports", lambda *_: None)
+        stream_dumps(feed, output_dir)
+    for _ in range(2):
+        assert rows_of(stream_dumps(feed, output_dir), "dump_no", "sightings") == [(1, 1), (2, 1)]
+        (part,) = Path(state_folder(output_dir)).glob("run-*/history_json*/name=*/part-*")
+        assert sorted(re.findall('"reference":"(.*?)"', part.read_text())) == ["BID-1", "BID-2"]
