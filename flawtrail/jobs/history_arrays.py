@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawtrail.operators.history import export_order
-from flawtrail.operators.skew import join_skewed, number_within
+from flawtrail.operators.skew import broadcast_if_small, join_skewed, number_within
 from flawtrail.sinks.output_folder import REPLACEMENT, OutputFolder
 from flawtrail.sinks.plain_files import ROWS_PER_ARRAY, write_arrays_and_csv
 from flawtrail.sources.history_files import READING_ORDER, records_at, refuse_damaged
@@ -39,7 +39,7 @@ def publish_arrays(
     with scratch_scope(spark):
         sources = materialize_if_any(_changed_sources(repos, history, array_folders(spark, output_dir), rows_per_array))
         if sources is not None:
-            rows = join_skewed(history.select(*SIGHTINGS.names), sources, ["repo_id"])
+            rows = join_skewed(history.select(*SIGHTINGS.names), broadcast_if_small(sources), ["repo_id"])
             name = F.concat("piece", F.lit("/"), F.translate("outfile_basename", "/", "_"))
             with OutputFolder(spark, output_dir).new_run() as run:
                 write_arrays_and_csv(rows, run.path(_NAME + REPLACEMENT), export_order(), name, FIELDS, rows_per_array)

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flawtrail.operators.skew import join_skewed, number_within
-from flawtrail.sinks.exports import CSV_OPTIONS, ISO_SECONDS, Order, csv_cells, writing_tasks
+from flawtrail.operators.skew import number_within
+from flawtrail.sinks.exports import BUFFER_BYTES, CSV_OPTIONS, ISO_SECONDS, Order, csv_cells, writing_tasks
 from flawtrail.storage import as_uri, materialize
 
 # Tasks receive these functions by value, so executors need no copy of the package.
@@ -45,10 +45,9 @@ def write_arrays_and_csv(
     ``<name>.part-000001`` and so on. Each file appears whole or not at all.
     """
     schema = rows.select(*columns or rows.columns).schema
-    numbered = number_within(rows.withColumn("_name", named_by), ["_name"], order, "_place")
-    sizes = numbered.groupBy("_name").agg(F.count("*").alias("_size"))
+    numbered = number_within(rows.withColumn("_name", named_by), ["_name"], order, "_place", _size=F.count("*"))
     part = f"if(_size > {rows_per_array}, format_string('.part-%06d', _place DIV {rows_per_array} + 1), '')"
-    formatted = join_skewed(numbered, sizes, ["_name"]).select(
+    formatted = numbered.select(
         F.expr(f"concat(_name, {part}) AS stem"),
         "_place",
         indented_object(schema).alias("object"),
@@ -82,12 +81,13 @@ def indented_object(schema: T.StructType) -> Column:
 def _write_files(batches: Iterable[pa.RecordBatch], uri: str, header: str) -> Iterator[pa.RecordBatch]:
     """Each attempt of a task writes under names of its own first, so two attempts cannot mix their output."""
     system, root = FileSystem.from_uri(uri)
+    create = partial(system.open_output_stream, buffer_size=BUFFER_BYTES)
     rows = (row for batch in batches for row in zip(*(batch[own].to_pylist() for own in ("stem", "object", "line"))))
     for stem, own_rows in groupby(rows, itemgetter(0)):
         parent = f"{root}/{stem}".rpartition("/")[0]
         draft, count = f"{parent}/_{uuid.uuid4().hex}", 0
         system.create_dir(parent)
-        with system.open_output_stream(f"{draft}-json") as array, system.open_output_stream(f"{draft}-csv") as table:
+        with create(f"{draft}-json") as array, create(f"{draft}-csv") as table:
             table.write(f"{header}\n".encode())
             for count, (_, element, line) in enumerate(own_rows, 1):
                 array.write(f"{'[' if count == 1 else ','}\n{element}".encode())

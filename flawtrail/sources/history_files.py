@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from flawtrail import storage
 from flawtrail.functions.text import computed_once, parse_whole_json
-from flawtrail.operators.skew import first_per_key, join_skewed, number_rows
+from flawtrail.operators.skew import broadcast_if_small, first_per_key, join_skewed, number_rows
+from flawtrail.session import few_listing_tasks
 from flawtrail.sinks.manifest import RUN_NAME, last_finished_run
 from flawtrail.sinks.output_folder import OutputFolder
 from flawtrail.sources.json_records import JSON_SPACE, RECORD_END, cut_records
@@ -64,10 +65,12 @@ def records_at(spark: SparkSession, paths: Sequence[str], repos: DataFrame | Non
         nothing = storage.empty_table(spark, STORED_SIGHTINGS).withColumnRenamed("record_id", "position")
         return nothing.withColumn("file_path", F.lit("")), storage.empty_table(spark, _REJECTED)
     reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
-    readings = storage.materialize(_parsed(cut_records(reader.text(storage.literal_paths(paths), lineSep=RECORD_END))))
+    with few_listing_tasks(spark):
+        text = reader.text(storage.literal_paths(paths), lineSep=RECORD_END)
+    readings = storage.materialize(_parsed(cut_records(text)))
     files = storage.materialize(_judged_files(readings, repos))
     records = (
-        join_skewed(readings.where("record IS NOT NULL"), files.where("is_sound"), ["file_path"])
+        join_skewed(readings.where("record IS NOT NULL"), broadcast_if_small(files.where("is_sound")), ["file_path"])
         .selectExpr("* EXCEPT (record)", "record.*")
         .withColumns({name: F.col(name).try_cast("int") for name in _TIMEZONES})
         .withColumn("repo_id", F.coalesce("folder_owner", "repo_id", "name_owner"))

@@ -149,3 +149,13 @@ def test_the_log_and_module_jobs_export_the_same_records_as_arrays_on_request(sp
         lines = json_rows(exported(command, name) / f"name={stem}")
         array = json.loads((exported(f"{command} --arrays", name) / f"{stem}.json").read_bytes())
         assert sorted(array, key=repr) == sorted(lines, key=repr) != []
+
+
+def test_publishing_shuffles_the_history_only_to_number_it_and_to_fill_the_files(spark, table, out, tmp_path, shuffled):
+    repos = table("repos", [repo(number) for number in range(40)])
+    commits = [commit(str(seq), seq, "BID-1", repo_id=seq % 40) for seq in range(200)]
+    mining.sightings(table("commits", commits), repos).write.parquet(str(tmp_path / "history"))
+    history_arrays.publish_arrays(repos, spark.read.parquet(str(tmp_path / "history")), out.root)
+    assert shuffled.count(200) == 2
+    positions = rows_of(history_arrays.read_arrays(spark, out.root), "repo_id", "position", "author_date")
+    assert [row[:2] for row in positions] == [(number, place) for number in range(40) for place in range(1, 6)]
