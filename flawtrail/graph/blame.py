flaw_origin_commits: follow renames over only what open searches need

Symptom: Every rename on the way to an origin read all writes and ancestry labels again, even for a single open search.
Evidence: On 0.07 GB, the eleven passes after the first read 12,748,870 rows in 276 stages and 953 tasks, and shuffled 31 MB.
Fix: Each pass hands on only the writes and labels that its open searches can need, and commits before a line's earliest write are not searched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1644 -> 1737 s, shuffle 3.43 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.06 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 371 -> 243 MB; at 6 GB of input CPU 5918 -> 5618 s, shuffle 25.45 -> 24.51 GB, spill 0.00 -> 0.00 GB, read 60.10 -> 27.99 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1729 -> 1723 s, shuffle 3.43 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.06 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 371 -> 243 MB.

@@ -94,25 +94,38 @@ def _writes(graph: CommitGraph, commits: DataFrame, deleted: DataFrame) -> DataF
             f"explode(concat({added}, {start})) AS line",
         )
     )
-    wanted, _ = split_by_keys(events, deleted.selectExpr("repo_id", "explode(array(line, NULL)) AS line"))
+    wanted = _concerning(events, deleted)
     return graph.locate(wanted.withColumn("target", F.expr(_WRITE)).drop("path")).drop("hash").distinct()
 
 
+def _concerning(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """At least the events that write one of the ``lines``, or that create or rename a path in its repository."""
+    return split_by_keys(events, lines.selectExpr("repo_id", "explode(array(line, NULL)) AS line"))[0]
+
+
 def _writers(labels: ChainLabels, deleted: DataFrame, writes: DataFrame, size: int) -> DataFrame:
-    """The ``origin`` node of each deleted line that has one. A pass shuffles only the writes and labels it asks for."""
+    """The ``origin`` node of each deleted line that has one.
+
+    The first pass shuffles only the writes and labels it asks for. Each pass hands on only those that the open searches
+    can still need, until they would fit one task and filtering them costs more than it saves.
+    """
     earliest = writes.where("line IS NOT NULL").groupBy("repo_id", "line").agg(F.min("node").alias("earliest"))
     searches = join_skewed(deleted.where("fpath IS NOT NULL").drop("times"), earliest, ["repo_id", "line"])
     searches = searches.withColumns({"path": F.col("fpath"), "bound": F.col("node")}).where("earliest < bound")
     searches, answers, asked = materialize(searches), [], ["target", "node", "bound"]
     is_written, goes_on = "origin >= coalesce(start, 0)", "renamed_from IS NOT NULL AND earliest < start"
+    are_many = True
     while True:
-        questions = searches.selectExpr(f"explode(array({_WRITE}, {_START})) AS target", "node", "bound")
-        offers = materialize(split_by_keys(writes, questions.select("target"))[0])
-        needed = labels.only(questions.select("node").union(offers.select("node")))
+        questions = searches.selectExpr(f"explode(array({_WRITE}, {_START})) AS target", "node", "bound", "earliest")
         if answers:
-            last = needed.last_ancestors_before(questions.distinct(), offers, ["target"], size)
+            # Nothing before the earliest write of a line can change where it came from.
+            questions, offers = questions.groupBy(*asked).agg(F.min("earliest").alias("lowest")), writes
+            last = labels.last_ancestors_before(questions, offers, ["target"], size)
         else:
-            last = needed.last_ancestors(questions.distinct(), offers, ["target"]).withColumn("bound", F.col("node"))
+            offers = materialize(split_by_keys(writes, questions.select("target"))[0])
+            needed = labels.only(questions.select("node").union(offers.select("node")))
+            last = needed.last_ancestors(questions.select(*asked).distinct(), offers, ["target"])
+            last = last.withColumn("bound", F.col("node"))
         last, step = materialize(last), searches
         for answer, target in (("origin", _WRITE), ("start", _START)):
             step = step.withColumn("target", F.expr(target))
@@ -126,3 +139,7 @@ def _writers(labels: ChainLabels, deleted: DataFrame, writes: DataFrame, size: i
             return reduce(DataFrame.union, answers)
         onward = step.where("goes_on").withColumns({"path": F.col("renamed_from"), "bound": F.col("start")})
         searches = onward.select(searches.columns)
+        if are_many:
+            writes, (kept,) = materialize_observed(_concerning(writes, searches), "count(*)")
+            labels = labels.only(searches.select("node").union(writes.select("node")))
+            are_many = kept + going_on > labels.block_nodes

@@ -71,8 +71,11 @@ class ChainLabels:
         """``last_ancestors`` among the nodes below each asker's ``bound``, in a graph of ``size`` nodes.
 
         The numbers below a bound form one aligned range for each of its set bits, and that range becomes one more key.
+        If askers name the ``lowest`` node that matters to them, the ranges wholly below it are not searched.
         """
         spans = f"sequence(0, {size.bit_length()})"
+        if "lowest" in askers.columns:
+            spans = f"filter({spans}, span -> shiftright(bound, span) > shiftright(lowest, span))"
         # All ancestors lie below the asker itself, so the widest range serves for that bound.
         needed = f"if(bound < node, filter({spans}, span -> bit_get(bound, span) = 1), array({size.bit_length()}))"
         asking = askers.select(*keys, "node", "bound", F.explode(F.expr(needed)).alias("span"))

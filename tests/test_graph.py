@@ -4,11 +4,13 @@ import operator
 import random
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
 
+from flawtrail import storage
 from flawtrail.graph import ancestry, blame, centrality, origins, propagation, releases, renames, reverts
 from flawtrail.graph.ancestry import CommitGraph
 from flawtrail.graph.chains import ChainLabels
@@ -225,6 +227,27 @@ def test_lines_that_no_fix_deletes_are_not_shuffled_one_by_one(table, shuffled):
     assert max(shuffled) < 50
 
 
+@pytest.mark.parametrize("block_nodes", [1, propagation.BLOCK_NODES])
+def test_further_renames_do_not_read_all_labels_again(table, monkeypatch, block_nodes):
+    erasing = change("d", [], ["x", "x", "y", "never written", None, " "]), change(None, [], ["x"])
+    rows = [
+        commit("made", 0, None, change("a", ["x", None], kind="ADD"), None),
+        commit("second", 1, "Move", change("b", kind="RENAME", old="a"), parents=["made"]),
+        commit("third", 2, "Move", change("c", ["y"], kind="RENAME", old="b"), parents=["second"]),
+        commit("fourth", 3, "Move", change("d", kind="RENAME", old="c"), change("e", kind="RENAME"), parents=["third"]),
+        commit("fix", 4, "BID-1", *erasing, change("e", [], ["x"]), parents=["fourth"]),
+    ]
+    commits = table("commits", rows * 2)
+    graph = CommitGraph.of(commits)
+    labels = replace(ChainLabels.of(graph), block_nodes=block_nodes)
+    read, write = Counter(), storage.write_table
+    monkeypatch.setattr(storage, "write_table", lambda own, path: read.update(own.inputFiles()) or write(own, path))
+    traced = blame.line_origins(graph, findings(commits), commits, labels)
+    assert rows_of(traced.drop("fixed_at", "introduced_at")) == plain_blame(rows, [(1, "fix", "BID-1")])
+    assert ("made", 2) in rows_of(traced, "origin_hash", "line_count")
+    assert max(read[path] for path in labels.bases.inputFiles()) == 2
+
+
 def maintained_history(repo_id: int, fixes: int) -> list[dict]:
     """A main line, and a maintenance branch that takes each fix in from a topic branch."""
     links = {"root": []}
