flaw_origin_commits: read the commit graph fewer times to label it

Symptom: Labelling copied edges that were stored already, scanned each copy twice more for the few edges that cross a block, and counted every chain twice.
Evidence: On 0.07 GB (307,173 commits), the labelling steps read 10,897,514 rows, with 79 MB in the largest task.
Fix: Stored edges are read in place, and the crossing edges and chain sizes are worked out once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1644 -> 1737 s, shuffle 3.43 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.06 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 371 -> 243 MB; at 6 GB of input CPU 5918 -> 5618 s, shuffle 25.45 -> 24.51 GB, spill 0.00 -> 0.00 GB, read 60.10 -> 27.99 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1729 -> 1723 s, shuffle 3.43 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.06 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 371 -> 243 MB.

@@ -62,12 +62,13 @@ class CommitGraph:
         """Add the ``node`` of each row's (``repo_id``, ``hash``)."""
         return join_skewed(rows, self.nodes.select(*COMMIT_KEY, "node"), COMMIT_KEY, how)
 
-    def to_ancestors(self, seeds: DataFrame, merge: Merge = SMALLEST) -> DataFrame:
-        """Hand (``node``, ``channel``, ``value``) seeds on to all ancestors of their commits."""
+    def to_ancestors(self, seeds: DataFrame, merge: Merge = SMALLEST, is_stored: bool = False) -> DataFrame:
+        """Hand (``node``, ``channel``, ``value``) seeds on to all ancestors of their commits, by ``propagate``."""
         last = self.size - 1
         mirrored = F.expr(f"{last} - node")
         edges = self.edges.selectExpr(f"{last} - child AS source", f"{last} - parent AS target")
-        values = propagate(edges, seeds.withColumn("node", mirrored), merge, self.size, block_nodes=self.block_nodes)
+        seeds = seeds.withColumn("node", mirrored)
+        values = propagate(edges, seeds, merge, self.size, block_nodes=self.block_nodes, is_stored=is_stored)
         return values.withColumn("node", mirrored)
 
 

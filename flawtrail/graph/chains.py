@@ -46,10 +46,11 @@ class ChainLabels:
         seeds = members.selectExpr(f"node + tier * {size}L AS node", "chain AS channel", "node AS value", "tier")
 
         downward = tiers.edges.selectExpr("parent AS source", "child AS target")
-        bases = propagate(downward, seeds, LARGEST, tiers.size, block_nodes=graph.block_nodes)
+        bases = propagate(downward, seeds, LARGEST, tiers.size, block_nodes=graph.block_nodes, is_stored=True)
         # Every commit left in the last tier lies on one of its chains, so its own position is landing enough.
         is_last = F.col("tier") == _LAST_TIER
-        landings = tiers.to_ancestors(seeds.where(~is_last), SMALLEST).union(seeds.where(is_last).drop("tier"))
+        landings = tiers.to_ancestors(seeds.where(~is_last), SMALLEST, is_stored=True)
+        landings = landings.union(seeds.where(is_last).drop("tier"))
         labels = landings.selectExpr("*", "false AS is_base").union(bases.selectExpr("*", "true"))
         columns = f"node % {size} AS node", "channel AS chain", "value AS position", "is_base"
         labels = materialize(labels.selectExpr(*columns))
@@ -120,9 +121,10 @@ class ChainLabels:
 def _chain_members(graph: CommitGraph, long_chain: int) -> DataFrame:
     """(``node``, ``chain``, ``tier``). A commit's chain ends in its newest descendant along first parents."""
     own = graph.nodes.selectExpr("node", "0 AS channel", "node AS value")
-    tips = graph.with_edges(graph.edges.where("is_first")).to_ancestors(own, LARGEST)
+    tips = graph.with_edges(graph.edges.where("is_first")).to_ancestors(own, LARGEST, is_stored=True)
     members = materialize(tips.selectExpr("node", "value AS chain"))
-    chains = members.groupBy("chain").count().join(graph.nodes.selectExpr("node AS chain", "repo_id"), "chain")
+    owners = graph.nodes.selectExpr("node AS chain", "repo_id")
+    chains = materialize(members.groupBy("chain").count().join(owners, "chain"))
     longest = chains.groupBy("repo_id").agg(F.expr("max(struct(count, chain)).chain AS longest"))
     tier = f"CASE WHEN chain = longest THEN 0 WHEN count >= {long_chain} THEN 1 ELSE {_LAST_TIER} END AS tier"
     tiers = join_skewed(chains, longest, ["repo_id"]).selectExpr("chain", tier)

@@ -42,7 +42,13 @@ ANY_BIT = Merge(operator.or_, F.bit_or)
 
 
 def propagate(
-    edges: DataFrame, seeds: DataFrame, merge: Merge, node_count: int, step: int = 0, block_nodes: int = BLOCK_NODES
+    edges: DataFrame,
+    seeds: DataFrame,
+    merge: Merge,
+    node_count: int,
+    step: int = 0,
+    block_nodes: int = BLOCK_NODES,
+    is_stored: bool = False,
 ) -> DataFrame:
     """The merged value at every node that a seed reaches, as (``node``, ``channel``, ``value``).
 
@@ -53,12 +59,13 @@ def propagate(
         node_count: One more than the highest node.
         step: Added to a value on each edge; only with ``LARGEST``, where it gives longest paths.
         block_nodes: The nodes that one task handles at a time.
+        is_stored: Whether edges and seeds come straight from stored tables, and so need no copy to be read again.
     """
     if step and merge is not LARGEST:
         raise ValueError("A step can only be used with LARGEST.")
     edge_rows = edges.selectExpr(f"{EDGE}L AS role", "source AS node", "target AS other", f"{step}L AS value")
     solver = _Solver(merge, node_count, max_rows=block_nodes * _WIDE_BLOCK_FACTOR)
-    return solver.solve(edge_rows.unionByName(_seed_rows(seeds)), block_nodes)
+    return solver.solve(edge_rows.unionByName(_seed_rows(seeds)), block_nodes, is_stored)
 
 
 def _seed_rows(values: DataFrame) -> DataFrame:
@@ -75,11 +82,11 @@ class _Solver:
     node_count: int
     max_rows: int
 
-    def solve(self, rows: DataFrame, width: int) -> DataFrame:
+    def solve(self, rows: DataFrame, width: int, is_stored: bool = True) -> DataFrame:
         if width >= self.node_count:
             return self._sweep(rows, width)
-        rows = materialize(rows)
-        inner, crossing = rows.where(~_crosses(width)), rows.where(_crosses(width))
+        rows = rows if is_stored else materialize(rows)
+        inner, crossing = rows.where(~_crosses(width)), materialize(rows.where(_crosses(width)))
         borders = materialize(self._contract(inner, crossing, width).unionByName(crossing))
         fullest = borders.groupBy(F.expr(f"node div {width}")).count().agg(F.max("count")).first()[0]
         widening = self.max_rows // (fullest or 1)

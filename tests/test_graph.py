@@ -248,6 +248,19 @@ def test_further_renames_do_not_read_all_labels_again(table, monkeypatch, block_
     assert max(read[path] for path in labels.bases.inputFiles()) == 2
 
 
+def test_stored_edges_are_not_copied_and_repeated_ones_change_nothing(spark, monkeypatch):
+    edges, seeds = [(node, node + 1) for node in range(99)] * 2, [(0, 0, 5), (0, 0, 5), (60, 0, 7), (99, 1, 1)]
+    stored = [
+        materialize(spark.createDataFrame(edges, "source long, target long")),
+        materialize(spark.createDataFrame(seeds, "node long, channel long, value long")),
+    ]
+    sizes, write = [], storage.write_table
+    monkeypatch.setattr(storage, "write_table", lambda own, path: sizes.append(own.count()) or write(own, path))
+    values = propagation.propagate(*stored, propagation.LARGEST, 100, block_nodes=25, is_stored=True)
+    assert rows_of(values) == plain_propagation(edges, seeds, max, 0)
+    assert max(sizes) < 25
+
+
 def maintained_history(repo_id: int, fixes: int) -> list[dict]:
     """A main line, and a maintenance branch that takes each fix in from a topic branch."""
     links = {"root": []}
